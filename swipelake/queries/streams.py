@@ -297,7 +297,7 @@ def stream_blocked_card_use(spark: SparkSession, archive: str) -> DataFrame:
     """The live transactions that were made while their card was blocked or closed."""
     _, run, output = _fresh_run(spark, "blocked")
     messages = stream_feed(spark, archive, "topic_messages")
-    updates = read_feed(spark, archive, "card_updates")
+    updates = feed_path(archive, "card_updates")
     alerts.start_blocked_card_alerts(messages, updates, output, run).awaitTermination()
     return alerts.read_blocked_card_alerts(spark, output)
 

@@ -15,6 +15,7 @@ from swipelake.operators.common import union_all
 from swipelake.operators.layers import score_transactions
 from swipelake.operators.messages import alert_messages, encode_messages, valid_messages
 from swipelake.schemas import POSITION, SILVER, TRANSACTION, TRANSACTION_SUMMARY, record
+from swipelake.sources.archive import FEEDS
 from swipelake.sources.filesystem import Location
 from swipelake.sources.topics import StartAt, Topic
 from swipelake.streaming.runtime import BatchLog, RecentRows, StreamRun
@@ -155,14 +156,18 @@ def read_alert_outcomes(spark: SparkSession, output: str) -> DataFrame:
 
 
 def start_blocked_card_alerts(
-    messages: DataFrame, card_updates: DataFrame, output: str, run: StreamRun
+    messages: DataFrame, card_updates_path: str, output: str, run: StreamRun
 ) -> StreamingQuery:
-    """Records live transactions made while their card was blocked or closed, however late they come."""
+    """Records live transactions made while their card was blocked or closed, even late ones.
+
+    The table of card updates is read afresh for each micro-batch, so a new block needs no restart.
+    """
     transactions = valid_messages(messages).select(*POSITION.names, *TRANSACTION_SUMMARY)
 
     def check(batch: DataFrame, batch_id: int) -> None:
         with Workspace(batch.sparkSession, "blocked") as workspace:
-            uses = blocked_card_uses(workspace.store(batch), card_updates)
+            updates = batch.sparkSession.read.schema(FEEDS["card_updates"]).parquet(card_updates_path)
+            uses = blocked_card_uses(workspace.store(batch), updates)
             BatchLog(batch.sparkSession, output, BLOCKED_USE).write(uses, batch_id)
 
     return run.for_each_batch(transactions, check)
