@@ -7,11 +7,10 @@ from swipelake.functions.times import parse_event_time
 from swipelake.schemas import TRANSACTION
 
 CSV_DIALECT = {"sep": ",", "quote": '"', "escape": '"'}
-STANDARD_HEADER = ",".join(TRANSACTION.names)
 
 # Possessive quantifiers keep the matcher from backtracking, whatever the length of a cell.
 _QUOTED_TEXT = r'[^"]*+(?:""[^"]*+)*+'
-_CELL_AND_COMMA = rf'((?:"{_QUOTED_TEXT}"?)?+[^,]*+),'
+_COMMA_AND_CELL = rf',((?:"{_QUOTED_TEXT}"?)?+[^,]*+)'
 _QUOTED_CELL = rf'\A"({_QUOTED_TEXT})"?'
 
 _WHOLE_NUMBER = r"\A[+-]?\d++\z"
@@ -20,7 +19,7 @@ _DECIMAL_NUMBER = r"\A(?:[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?|NaN)\z"
 
 def split_cells(line: Column) -> Column:
     """The unquoted cells of a line, however many it has; an unclosed quote runs to its end."""
-    cells = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_CELL_AND_COMMA), 1)
+    cells = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_COMMA_AND_CELL), 1)
     return F.when(line.contains('"'), F.transform(cells, _unquote)).otherwise(F.split(line, ","))
 
 

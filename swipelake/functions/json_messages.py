@@ -2,13 +2,20 @@
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BooleanType, DoubleType
+from pyspark.sql.types import ArrayType, BooleanType, DoubleType, StringType
 
 from swipelake.functions.cleaning import finite_or_null
 from swipelake.schemas import TRANSACTION, record
 
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_FRAME = record(values=ArrayType(TRANSACTION), closed=BooleanType())
+_STRICT_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "doubtful_text",
+}
+_FRAME = record(values=ArrayType(TRANSACTION), closed=BooleanType(), doubtful_text=StringType())
+
+_JSON_STRING = r'"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u\p{XDigit}{4})*+"'
+_ONLY_SOUND_STRINGS = rf'\A(?:[^"]++|{_JSON_STRING})*+\z'
 
 
 def encode_transaction() -> Column:
@@ -39,5 +46,20 @@ def parse_frame(value: Column) -> Column:
 
 
 def framed_transaction(frame: Column) -> Column:
-    """The transaction in a parsed frame; null unless the message was exactly one JSON object."""
-    return F.when(frame["closed"] & (F.size(frame["values"]) == 1), F.get(frame["values"], 0))
+    """The transaction in a parsed frame; null unless the message was exactly one JSON object.
+
+    The parser skips a broken string just as it skips a field of the wrong type, so the few
+    messages in which it skipped anything get a second look.
+    """
+    has_sound_strings = F.coalesce(frame["doubtful_text"].rlike(_ONLY_SOUND_STRINGS), F.lit(True))
+    is_one_value = frame["closed"] & (F.size(frame["values"]) == 1)
+    return F.when(is_one_value & has_sound_strings, F.get(frame["values"], 0))
+
+
+def may_be_flagged(value: Column) -> Column:
+    """A test on message bytes that every flagged message passes, far cheaper than parsing.
+
+    The field's name could be spelled with escapes of ASCII letters, so any such escape passes too.
+    """
+    text = value.cast("string")
+    return text.rlike(r'"is_high_risk"\s*+:\s*+1') | (text.contains("\\u00") & text.rlike(r"u00[5-7]"))

@@ -1,57 +1,127 @@
-"""Peer groups of cards, by k-means over how the cards are used."""
+"""Peer groups of cards, by k-means over how the cards are used.
 
-from pyspark import StorageLevel
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+K-means often settles in a poor optimum, and the only cure is to start it many times. Doing that on
+all cards would take hundreds of passes, so the starts are tried on a grid that summarises them.
+The best start is then refined on the cards themselves, which usually takes two or three passes.
+"""
+
+import numpy as np
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from swipelake.functions import risk
 from swipelake.workspace import Workspace
 
+AXES = ["count_axis", "amount_axis", "online_axis", "foreign_axis"]
+
 # A spread this small is rounding noise in a measure that is really constant.
 MIN_DEVIATION = 1e-12
 
+# Cells widen away from the mean. With 17 on each axis there are at most 83,521 of them.
+CELLS_PER_DEVIATION = 3
+OUTERMOST_CELL = 8
+
+STARTS = 40
+STEPS_PER_START = 20
+MAX_PASSES = 100
+MAX_MISPLACED_SHARE = 0.01
+
 
-def segment_cards(silver: DataFrame, segments: int = 5, attempts: int = 4) -> DataFrame:
+def segment_cards(silver: DataFrame, segments: int = 5) -> DataFrame:
     """Each card's usage and its ``segment``, numbered from 0.
 
     Count and mean amount enter as logarithms, and all four measures are standardised so that none
-    dominates. K-means can settle in a poor optimum, so the best of several seeded attempts is kept.
+    of them dominates.
     """
-    measures = {
-        "count": F.log("tx_count"),
-        "amount": F.log("avg_amount"),
-        "online": F.col("online_share"),
-        "foreign": F.col("foreign_share"),
-    }
     usage = silver.groupBy("card_id").agg(
         F.count("*").alias("tx_count"),
         F.avg("amount").alias("avg_amount"),
         F.avg(risk.indicator(risk.is_online())).alias("online_share"),
         F.avg(risk.indicator(risk.is_foreign())).alias("foreign_share"),
     )
+    measures = [F.log("tx_count"), F.log("avg_amount"), F.col("online_share"), F.col("foreign_share")]
     cards, moments = Workspace(silver.sparkSession, "segments").store_and_measure(
         usage,
         cards=F.count("*"),
-        means=F.array(*map(F.avg, measures.values())),
-        deviations=F.array(*map(F.stddev_pop, measures.values())),
+        means=F.array(*map(F.avg, measures)),
+        deviations=F.array(*map(F.stddev_pop, measures)),
     )
     if not moments["cards"]:
         return cards.withColumn("segment", F.lit(0))
 
     standardised = [
         (measure - mean) / deviation if deviation > MIN_DEVIATION else F.lit(0.0)
-        for measure, mean, deviation in zip(measures.values(), moments["means"], moments["deviations"])
+        for measure, mean, deviation in zip(measures, moments["means"], moments["deviations"])
+    ]
+    points = cards.withColumns(dict(zip(AXES, standardised)))
+    centres = _refined(points, _best_start(points, segments), segments)
+    return points.select(*cards.columns, _nearest(centres)["segment"].alias("segment"))
+
+
+def _best_start(points: DataFrame, segments: int) -> list[list[float]]:
+    """The centres of the best of many weighted k-means++ runs on the grid cells."""
+    cell = [
+        F.least(
+            F.greatest(F.rint(F.asinh(axis) * CELLS_PER_DEVIATION), F.lit(-OUTERMOST_CELL)),
+            F.lit(OUTERMOST_CELL),
+        )
+        for axis in AXES
     ]
-    points = cards.withColumn("features", array_to_vector(F.array(*standardised)))
-    training = points.select("features").persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        models = [
-            KMeans(k=segments, seed=seed, maxIter=100, tol=0.01, predictionCol="segment").fit(training)
-            for seed in range(attempts)
-        ]
-    finally:
-        training.unpersist()
-    best = min(models, key=lambda model: model.summary.trainingCost)
-    return best.transform(points).drop("features")
+    summary = points.groupBy(*cell).agg(F.count("*"), *map(F.avg, AXES))
+    grid = np.array(sorted(summary.collect()))
+    weights, means = grid[:, len(AXES)], grid[:, len(AXES) + 1 :]
+    draw = np.random.default_rng(0)
+
+    def distances(centres: np.ndarray) -> np.ndarray:
+        return ((means[:, None] - centres) ** 2).sum(axis=2)
+
+    def run() -> np.ndarray:
+        centres, odds = np.empty((0, len(AXES))), weights
+        while len(centres) < segments and odds.any():
+            centres = np.vstack([centres, draw.choice(means, p=odds / odds.sum())])
+            odds = weights * distances(centres).min(axis=1)
+        for _ in range(STEPS_PER_START):
+            nearest = distances(centres).argmin(axis=1)
+            members = (nearest == np.unique(nearest)[:, None]) * weights
+            centres = members @ means / members.sum(axis=1, keepdims=True)
+        return centres
+
+    runs = [run() for _ in range(STARTS)]
+    return sorted(min(runs, key=lambda centres: weights @ distances(centres).min(axis=1)).tolist())
+
+
+def _refined(points: DataFrame, centres: list[list[float]], segments: int) -> list[list[float]]:
+    """Lloyd's algorithm on all cards, until nearly every card is nearest to its segment's mean."""
+    previous = centres
+    for _ in range(MAX_PASSES):
+        groups = (
+            points.select(*AXES, F.inline(F.array(_nearest(centres))))
+            .groupBy("segment")
+            .agg(
+                F.count("*").alias("cards"),
+                F.count_if(F.col("segment") != _nearest(previous)["segment"]).alias("moved"),
+                F.array(*map(F.avg, AXES)).alias("mean"),
+                F.max(F.array("distance", *AXES)).alias("farthest"),
+            )
+            .collect()
+        )
+        means = [group.mean for group in sorted(groups)]
+        distance, *outlier = max(group.farthest for group in groups)
+        if len(groups) < segments and distance > MIN_DEVIATION**2:
+            previous = centres = [*means, outlier]
+            continue
+        moved = sum(group.moved for group in groups) / sum(group.cards for group in groups)
+        if previous is not centres and moved <= MAX_MISPLACED_SHARE:
+            break
+        previous, centres = centres, means
+    return previous
+
+
+def _nearest(centres: list[list[float]]) -> Column:
+    """A struct of the squared ``distance`` to the nearest centre and that centre's ``segment``."""
+    candidates = []
+    for segment, centre in enumerate(centres):
+        gaps = [F.col(axis) - value for axis, value in zip(AXES, centre)]
+        distance = sum(gap * gap for gap in gaps)
+        candidates.append(F.struct(distance.alias("distance"), F.lit(segment).alias("segment")))
+    return F.array_min(F.array(*candidates))

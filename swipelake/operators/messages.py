@@ -6,7 +6,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from swipelake.functions.cleaning import has_event_time, has_keys, has_positive_amount
-from swipelake.functions.json_messages import encode_transaction, framed_transaction, parse_frame
+from swipelake.functions.json_messages import (
+    encode_transaction,
+    framed_transaction,
+    may_be_flagged,
+    parse_frame,
+)
 from swipelake.functions.times import seconds_between
 from swipelake.operators.common import with_column_once
 from swipelake.operators.layers import high_risk_only, raw_to_silver, with_event_time
@@ -24,16 +29,15 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     No message fails the job: an unreadable one has only nulls, and a field of the wrong type
     nulls just its own column.
     """
-    return (
-        with_column_once(messages, "frame", parse_frame(F.col("msg_value")))
-        .withColumn("decoded", framed_transaction(F.col("frame")))
-        .select(*messages.columns, "decoded.*", F.col("decoded").isNotNull().alias("is_readable"))
+    framed = with_column_once(messages, "frame", parse_frame(F.col("msg_value")))
+    return with_column_once(framed, "decoded", framed_transaction(F.col("frame"))).select(
+        *messages.columns, "decoded.*", F.col("decoded").isNotNull().alias("is_readable")
     )
 
 
 def alert_messages(messages: DataFrame) -> DataFrame:
     """The decoded messages that their sender flagged as high risk."""
-    return high_risk_only(decode_messages(messages))
+    return high_risk_only(decode_messages(messages.where(may_be_flagged(F.col("msg_value")))))
 
 
 def valid_messages(messages: DataFrame) -> DataFrame:

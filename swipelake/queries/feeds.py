@@ -6,7 +6,12 @@ from pyspark.sql import functions as F
 from swipelake.operators.layers import high_risk_only, score_transactions
 from swipelake.operators.messages import decode_messages
 from swipelake.plans.ingest import publish_transactions
-from swipelake.queries.inputs import DECODED_MESSAGES, PAYMENT_COLUMNS, TRANSACTION_COLUMNS
+from swipelake.queries.inputs import (
+    DECODED_MESSAGES,
+    PAYMENT_COLUMNS,
+    TRANSACTION_COLUMNS,
+    is_nan_sql,
+)
 from swipelake.schemas import POSITION, TRANSACTION
 from swipelake.sources.archive import read_feed
 from swipelake.sources.csv_files import export_transactions, read_export
@@ -23,7 +28,7 @@ def risk_score_rules(spark: SparkSession, archive: str) -> DataFrame:
 RISK_SCORE_RULES_SQL = f"""
 SELECT {PAYMENT_COLUMNS}, (tenths = 10)::INT AS is_high_risk, tenths / 10 AS risk_score
 FROM (
-    SELECT *, least(10, if(amount > 1000 AND NOT isnan(amount), 4, 0) + if(country = 'US', 0, 3)
+    SELECT *, least(10, if(amount > 1000 AND NOT {is_nan_sql("amount")}, 4, 0) + if(country = 'US', 0, 3)
                         + if(channel = 'ONLINE', 2, 0) + if(anomaly_draw < 0.1, 3, 0)) AS tenths
     FROM unscored_transactions
 )
@@ -47,13 +52,13 @@ def export_raw_csv(spark: SparkSession, archive: str) -> DataFrame:
     return read_export(spark, folder)
 
 
-EXPORT_RAW_CSV_SQL = """
+EXPORT_RAW_CSV_SQL = f"""
 SELECT nullif(transaction_id, '') AS transaction_id, nullif(card_id, '') AS card_id,
        nullif(customer_id, '') AS customer_id, nullif(merchant, '') AS merchant,
-       if(isnan(amount), NULL, amount) AS amount, nullif(currency, '') AS currency,
+       if({is_nan_sql("amount")}, NULL, amount) AS amount, nullif(currency, '') AS currency,
        nullif(country, '') AS country, nullif(channel, '') AS channel,
        nullif(event_time_utc, '') AS event_time_utc, is_high_risk,
-       if(isnan(risk_score), NULL, risk_score) AS risk_score
+       if({is_nan_sql("risk_score")}, NULL, risk_score) AS risk_score
 FROM raw_transactions
 """
 

@@ -42,6 +42,11 @@ def utc_sql(instant: str) -> str:
     return f"make_timestamp(epoch_us({instant}))"
 
 
+def is_nan_sql(number: str) -> str:
+    """SQL for a NaN test. DuckDB folds ``isnan`` to false if Parquet statistics omit the NaNs."""
+    return f"({number}::VARCHAR LIKE '%nan')"
+
+
 def event_time_sql(text: str) -> str:
     """SQL for the UTC timestamp that an ISO-8601 text names, or null."""
     day = r"\d{4}-\d\d-\d\d"
@@ -90,7 +95,7 @@ TRANSACTION_COLUMNS = f"{PAYMENT_COLUMNS}, is_high_risk, risk_score"
 BRONZE_COLUMNS = f"{TRANSACTION_COLUMNS}, event_time_utc_ts"
 SILVER_COLUMNS = f"{BRONZE_COLUMNS}, transaction_date, transaction_hour, risk_level"
 
-BRONZE_RULES = """transaction_id IS NOT NULL AND card_id IS NOT NULL AND NOT isnan(amount)
+BRONZE_RULES = """transaction_id IS NOT NULL AND card_id IS NOT NULL AND NOT {is_nan_sql("amount")}
       AND event_time_utc_ts IS NOT NULL"""
 FLAGGED_COUNT = "count(*) FILTER (is_high_risk = 1)"
 FLAGGED_RATIO = f"((2000 * {FLAGGED_COUNT} + count(*)) // (2 * count(*))) / 1000"
@@ -131,7 +136,7 @@ cells AS (
         nullif(CASE WHEN cell LIKE '"%'
                     THEN replace(regexp_replace(cell, '^"((?:[^"]|"")*)"?', '\1'), '""', '"')
                     ELSE cell END, '')
-        FOR cell IN regexp_extract_all(line_text || ',', '("(?:[^"]|"")*"?[^,]*|[^,]*),', 1)
+        FOR cell IN regexp_extract_all(',' || line_text, ',("(?:[^"]|"")*"?[^,]*|[^,]*)', 1)
     ] AS cells
     FROM raw_csv_lines
 )"""

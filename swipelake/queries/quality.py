@@ -16,6 +16,7 @@ from swipelake.queries.inputs import (
     LIVE_ROWS,
     SILVER_ROWS,
     event_time_sql,
+    is_nan_sql,
     silver_rows,
     utc_sql,
 )
@@ -33,7 +34,7 @@ LAYER_ROW_COUNTS_SQL = f"""
 WITH {GOLD_ROWS},
 raw AS (SELECT *, {event_time_sql("event_time_utc")} AS event_time_utc_ts FROM raw_transactions),
 contents(step, transactions, amount, flagged) AS (
-    SELECT 1, 1, if(isnan(amount), NULL, amount), (is_high_risk = 1)::INT FROM raw
+    SELECT 1, 1, if({is_nan_sql("amount")}, NULL, amount), (is_high_risk = 1)::INT FROM raw
     UNION ALL SELECT 2, 1, amount, (is_high_risk = 1)::INT FROM raw WHERE {BRONZE_RULES}
     UNION ALL SELECT 3, 1, amount, (is_high_risk = 1)::INT FROM silver
     UNION ALL SELECT 4, tx_count, total_amount, high_risk_tx_count FROM gold
@@ -67,10 +68,12 @@ FROM raw_transactions
 _NUMBER_PROFILE = """
 SELECT '{0}', count(*), count(*) - count(x), count(DISTINCT x), NULL, NULL, NULL, NULL,
        min(x), max(x), avg(x)
-FROM (SELECT if(isnan({0}::DOUBLE), NULL, {0}::DOUBLE) AS x FROM raw_transactions)
+FROM (SELECT if({1}, NULL, {0}::DOUBLE) AS x FROM raw_transactions)
 """
 RAW_COLUMN_PROFILE_SQL = "UNION ALL".join(
-    (_TEXT_PROFILE if field.dataType.typeName() == "string" else _NUMBER_PROFILE).format(field.name)
+    (_TEXT_PROFILE if field.dataType.typeName() == "string" else _NUMBER_PROFILE).format(
+        field.name, is_nan_sql(field.name)
+    )
     for field in TRANSACTION
 )
 
@@ -114,7 +117,7 @@ def daily_quality_gate(spark: SparkSession, archive: str) -> DataFrame:
 DAILY_QUALITY_GATE_SQL = f"""
 WITH judged AS (
     SELECT *, transaction_id IS NULL OR card_id IS NULL AS no_key,
-           amount IS NULL OR isnan(amount) OR amount <= 0 AS no_amount,
+           amount IS NULL OR {is_nan_sql("amount")} OR amount <= 0 AS no_amount,
            {event_time_sql("event_time_utc")} IS NULL AS no_time
     FROM raw_transactions
 )

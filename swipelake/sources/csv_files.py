@@ -47,7 +47,7 @@ def _located(text: DataFrame) -> DataFrame:
 def delivery_name(file_path: Column) -> Column:
     """The name under which the file at a URI was delivered."""
     path = _percent_decoded(file_path)
-    pieced = F.regexp_extract(path, r"/file_name=([^/]+)/[^/]+$", 1)
+    pieced = F.regexp_extract(path, r"/file_name=([^/]+)/", 1)
     return F.when(pieced != "", _percent_decoded(pieced)).otherwise(F.substring_index(path, "/", -1))
 
 
@@ -120,9 +120,9 @@ def restore_files(lines: DataFrame, folder: str, lines_per_piece: int = LINES_PE
         .unionByName(headers)
         .repartition("file_name", "piece")
         .sortWithinPartitions("file_name", "piece", "line_no")
-        .select("file_name", "line_text")
+        .drop("line_no")
         .write.mode("append")
-        .partitionBy("file_name")
+        .partitionBy("file_name", "piece")
         .text(folder)
     )
 
