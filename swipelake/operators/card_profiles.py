@@ -7,6 +7,7 @@ from swipelake.operators.breakdowns import with_category
 from swipelake.operators.common import join_summary
 from swipelake.operators.timelines import MAX, MIN, SUM, Timeline, join_as_of
 from swipelake.schemas import TRANSACTION_SUMMARY
+from swipelake.workspace import Workspace
 
 PROFILE = ["customer_id", "home_country", "credit_limit", "card_status"]
 UPDATE_ORDER = ["changed_at", "update_id"]
@@ -68,13 +69,17 @@ def enrich_with_profile(silver: DataFrame, updates: DataFrame, merchants: DataFr
     )
 
 
-def blocked_card_uses(transactions: DataFrame, updates: DataFrame) -> DataFrame:
+def blocked_card_uses(
+    transactions: DataFrame, updates: DataFrame, workspace: Workspace
+) -> DataFrame:
     """The transactions made while their card was blocked or closed, with that status and its time.
 
     Most cards were never blocked, and their transactions are set aside before any sorting.
     """
     ever_blocked = updates.where(F.col("card_status").isin(*UNUSABLE_STATUSES)).select("card_id")
-    suspects = join_summary(transactions, ever_blocked.distinct(), "card_id", "left_semi")
+    suspects = workspace.store(
+        join_summary(transactions, ever_blocked.distinct(), "card_id", "left_semi")
+    )
     relevant = join_summary(updates, suspects.select("card_id").distinct(), "card_id", "left_semi")
     return (
         with_update_in_force(suspects, relevant, "card_status")

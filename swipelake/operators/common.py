@@ -23,7 +23,8 @@ def join_summary(
 
     Adaptive execution splits a skewed join only if both sides come straight from a shuffle. An
     aggregate would feed the join from its own partitions, which leaves all rows of a hot key in
-    one task, so its partitioning is given up first.
+    one task, so its partitioning is given up first. For the same reason the result must not be
+    grouped by the join keys before it is stored or shuffled again.
     """
     return rows.join(summary.hint("rebalance"), keys if isinstance(keys, str) else list(keys), how)
 

@@ -95,9 +95,10 @@ def points_of_compromise(
     visits = silver.where(F.col("merchant").isNotNull())
     return (
         join_summary(visits, first_frauds, "card_id", "left")
-        .groupBy("merchant", "card_id")
+        # Grouping by the bare card would reuse the join's partitions and forbid splitting them.
+        .groupBy(F.struct("merchant", "card_id").alias("visitor"))
         .agg(F.bool_or((lead_time > 0) & (lead_time <= lookback.total_seconds())).alias("exposed"))
-        .groupBy("merchant")
+        .groupBy(F.col("visitor.merchant").alias("merchant"))
         .agg(F.count_if("exposed").alias("exposed_cards"), F.count("*").alias("card_count"))
         .where(F.col("exposed_cards") >= min_exposed_cards)
         .withColumn("exposed_share", F.col("exposed_cards") / F.col("card_count"))

@@ -95,8 +95,8 @@ TRANSACTION_COLUMNS = f"{PAYMENT_COLUMNS}, is_high_risk, risk_score"
 BRONZE_COLUMNS = f"{TRANSACTION_COLUMNS}, event_time_utc_ts"
 SILVER_COLUMNS = f"{BRONZE_COLUMNS}, transaction_date, transaction_hour, risk_level"
 
-BRONZE_RULES = """transaction_id IS NOT NULL AND card_id IS NOT NULL AND NOT {is_nan_sql("amount")}
-      AND event_time_utc_ts IS NOT NULL"""
+BRONZE_RULES = f"""transaction_id IS NOT NULL AND card_id IS NOT NULL
+      AND NOT {is_nan_sql("amount")} AND event_time_utc_ts IS NOT NULL"""
 FLAGGED_COUNT = "count(*) FILTER (is_high_risk = 1)"
 FLAGGED_RATIO = f"((2000 * {FLAGGED_COUNT} + count(*)) // (2 * count(*))) / 1000"
 

@@ -142,7 +142,7 @@ def start_alert_outcomes(
         with Workspace(batch.sparkSession, "outcomes") as workspace:
             batch = workspace.store(batch)
             memory = RecentRows(run, batch, "transaction_id", "seen_at")
-            related = workspace.store(memory.add_and_recall(batch.where(has_id), within, within))
+            related = memory.add_and_recall(batch.where(has_id), within, workspace)
             alerts = union_all([related, batch.where(~has_id)]).where(is_alert).select(*alert_columns)
             outcomes = with_first_chargeback(alerts, related.where(~is_alert), within)
             BatchLog(batch.sparkSession, output, ALERT_OUTCOME).write(outcomes, batch_id)
@@ -167,7 +167,7 @@ def start_blocked_card_alerts(
     def check(batch: DataFrame, batch_id: int) -> None:
         with Workspace(batch.sparkSession, "blocked") as workspace:
             updates = batch.sparkSession.read.schema(FEEDS["card_updates"]).parquet(card_updates_path)
-            uses = blocked_card_uses(workspace.store(batch), updates)
+            uses = blocked_card_uses(batch, updates, workspace)
             BatchLog(batch.sparkSession, output, BLOCKED_USE).write(uses, batch_id)
 
     return run.for_each_batch(transactions, check)

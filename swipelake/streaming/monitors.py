@@ -93,7 +93,7 @@ def start_velocity_alerts(
         with Workspace(batch.sparkSession, "velocity") as workspace:
             batch = workspace.store(batch)
             memory = RecentRows(run, batch, "card_id", "event_time_utc_ts")
-            nearby = workspace.store(memory.add_and_recall(batch, VELOCITY_SPAN, VELOCITY_SPAN))
+            nearby = memory.add_and_recall(batch, VELOCITY_SPAN, workspace)
             alerts = rapid_uses(nearby, VELOCITY_SPAN, min_uses).toDF(*VELOCITY_ALERT.names)
             BatchLog(batch.sparkSession, output, VELOCITY_ALERT).write(alerts, batch_id)
 

@@ -10,10 +10,11 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import DateType, LongType, StructType
 
 from swipelake.functions.times import interval_text, shifted, utc_date
-from swipelake.operators.common import join_summary
+from swipelake.operators.common import join_summary, union_all
 from swipelake.schemas import record
 from swipelake.sources.tables import Table
 from swipelake.sources.topics import Topic
+from swipelake.workspace import Workspace
 
 
 @dataclass(frozen=True)
@@ -97,22 +98,24 @@ class RecentRows:
         schema = record(*like.schema, day=DateType())
         self._table = Table(like.sparkSession, f"{run.checkpoint}/memory", schema, "day")
 
-    def add_and_recall(self, batch: DataFrame, before: timedelta, after: timedelta) -> DataFrame:
-        """Remembers the batch; returns the distinct rows near it in time that share a key with it.
+    def add_and_recall(self, batch: DataFrame, reach: timedelta, workspace: Workspace) -> DataFrame:
+        """Remembers the batch and returns it together with its keys' rows within ``reach`` of it.
 
-        The batch's own rows are among them. Rows that a repeated batch adds twice count once.
+        Equal rows are returned once, which also covers those that a repeated batch adds again.
         """
-        self._table.append(batch.withColumn("day", utc_date(self._time)))
-        reach = batch.groupBy(self._key).agg(
-            shifted(F.min(self._time), -before).alias("_from"),
-            shifted(F.max(self._time), after).alias("_until"),
+        periods = batch.groupBy(self._key).agg(
+            shifted(F.min(self._time), -reach).alias("_from"),
+            shifted(F.max(self._time), reach).alias("_until"),
         )
-        days = reach.select(utc_date("_from").alias("first"), utc_date("_until").alias("last")).distinct()
+        ends = [utc_date(shifted(self._time, step)) for step in (-reach, reach)]
+        days = batch.select(*ends).toDF("first", "last").distinct()
         days = days.select(F.explode(F.sequence("first", "last")).alias("day"))
-        nearby = self._table.read_partitions(self._table.partitions_of(days))
-        return (
-            join_summary(nearby, reach, self._key)
-            .where(F.col(self._time).between(F.col("_from"), F.col("_until")))
-            .select(*batch.columns)
-            .distinct()
-        )
+
+        known = [batch]
+        if self._table.partitions():
+            nearby = self._table.read_partitions(self._table.partitions_of(days))
+            in_period = F.col(self._time).between(F.col("_from"), F.col("_until"))
+            recalled = join_summary(nearby, periods, self._key).where(in_period)
+            known.append(workspace.store(recalled.select(*batch.columns)))
+        self._table.append(batch.withColumn("day", utc_date(self._time)))
+        return union_all(known).distinct()
