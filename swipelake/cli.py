@@ -143,6 +143,12 @@ def merge_late_arrivals(spark, transactions, gold, since):
     maintenance.merge_late_arrivals(silver, gold, since).groupBy("merge_action").count().show()
 
 
+@command
+def repair_gold(spark, silver, gold):
+    """Find the dates on which gold disagrees with silver and recompute them."""
+    _deliver(maintenance.repair_stale_dates(spark, silver, gold).where("is_stale"), None)
+
+
 @command
 def apply_corrections(spark, corrections, silver):
     """Upsert and delete transactions in silver."""
@@ -178,7 +184,8 @@ def score(spark, transactions, output=None):
 @command
 def export_csv(spark, transactions, output):
     """Write transactions as CSV files that build-bronze can read."""
-    print(f"exported {csv_files.export_transactions(spark.read.parquet(transactions), output)} rows")
+    written = csv_files.export_transactions(spark.read.parquet(transactions), output)
+    print(f"exported {written} rows")
 
 
 @command
@@ -272,6 +279,12 @@ def stream_dead_letters(messages, run, output, rejects):
     return loading.start_dead_letter_routing(messages, output, rejects, run)
 
 
+@topic_consumer
+def stream_feed_health(messages, run, output):
+    """Count each hour's unusable, late and flagged messages."""
+    return monitors.start_feed_health(messages, output, run)
+
+
 @topic_consumer
 def stream_merchant_windows(messages, run, output):
     """Track each merchant's traffic and risk over a sliding hour."""

@@ -62,4 +62,5 @@ def may_be_flagged(value: Column) -> Column:
     The field's name could be spelled with escapes of ASCII letters, so any such escape passes too.
     """
     text = value.cast("string")
-    return text.rlike(r'"is_high_risk"\s*+:\s*+1') | (text.contains("\\u00") & text.rlike(r"u00[5-7]"))
+    has_escaped_letter = text.contains("\\u00") & text.rlike(r"u00[5-7]")
+    return text.rlike(r'"is_high_risk"\s*+:\s*+1') | has_escaped_letter

@@ -29,7 +29,7 @@ RISK_LEVELS = ("LOW", "MEDIUM", "HIGH")
 
 
 def is_large_amount() -> Column:
-    """The amount exceeds the rule's limit. Spark orders NaN above all numbers, so it is excluded."""
+    """The amount exceeds the rule's limit and is not NaN, which Spark orders above all numbers."""
     return F.coalesce((F.col("amount") > LARGE_AMOUNT) & ~F.isnan("amount"), F.lit(False))
 
 

@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 MINUTE = timedelta(minutes=1)
 HOUR = timedelta(hours=1)
 DAY = timedelta(days=1)
+HOURS_PER_DAY = 24
+DAYS_PER_WEEK = 7
 
 _ISO_8601 = r"\A\d{4}-\d\d-\d\d(?:[T ]\d\d:\d\d:\d\d(?:\.\d{1,6})?(?:Z|[+-]\d\d:\d\d)?)?\z"
 
@@ -63,6 +65,11 @@ def utc_date(instant: Column | str) -> Column:
     return F.date_from_unix_date(time_slice(instant, DAY).cast("int"))
 
 
+def end_of_day(day: Column | str) -> Column:
+    """The last instant of a UTC date."""
+    return F.timestamp_micros((F.unix_date(day) + 1) * micros(DAY) - 1)
+
+
 def utc_hour(instant: Column | str) -> Column:
     """The UTC hour of an instant, from 0 to 23."""
     return F.pmod(time_slice(instant, HOUR), F.lit(24)).cast("int")

@@ -20,7 +20,7 @@ def score_card_days(gold: DataFrame, threshold: float = ANOMALY_THRESHOLD) -> Da
     Counts and amounts enter as logarithms, which makes the score independent of the currency
     unit. One pass gathers the means and covariances; the score is then a row-wise expression.
     """
-    point = [F.log("tx_count"), F.log("total_amount"), F.log("max_amount"), F.col("high_risk_ratio")]
+    point = [*map(F.log, ("tx_count", "total_amount", "max_amount")), F.col("high_risk_ratio")]
     moments = gold.agg(
         F.array(*(F.zeroifnull(F.avg(x)) for x in point)).alias("means"),
         F.array(*(F.zeroifnull(F.covar_samp(x, y)) for x in point for y in point)).alias("spread"),

@@ -4,7 +4,8 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from swipelake.operators.breakdowns import DAYS_PER_WEEK, with_category
+from swipelake.functions.times import DAYS_PER_WEEK
+from swipelake.operators.merchants import with_category
 from swipelake.workspace import Workspace
 
 MIN_HISTORY_DAYS = 14

@@ -11,12 +11,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from swipelake.functions import risk
-from swipelake.functions.times import utc_date
+from swipelake.functions.times import HOURS_PER_DAY, utc_date
 from swipelake.models.logistic import LogisticModel, Terms, fit_logistic
-from swipelake.operators.card_history import earlier_card_days
+from swipelake.operators.card_history import card_habits, earlier_card_days
 from swipelake.operators.disputes import with_labels
 from swipelake.operators.layers import card_daily_features
-from swipelake.schemas import CARD_DAY
+from swipelake.schemas import CARD_DAY, TRANSACTION_SUMMARY
 from swipelake.workspace import Workspace
 
 AMOUNT_BAND_EDGES = (0, risk.TINY_AMOUNT, 50, 250, 500, risk.LARGE_AMOUNT, 2000, 4000, float("inf"))
@@ -52,7 +52,7 @@ def transaction_terms() -> Terms:
         },
         **{
             f"hour_from_{band * HOURS_PER_BAND}": hour_band == band
-            for band in range(24 // HOURS_PER_BAND)
+            for band in range(HOURS_PER_DAY // HOURS_PER_BAND)
         },
         "online": online,
         "foreign": foreign,
@@ -64,6 +64,7 @@ def transaction_terms() -> Terms:
 
 
 def train_transaction_model(labelled: DataFrame) -> LogisticModel:
+    """A model that needs nothing but the transaction itself, and so suits a stateless stream."""
     return fit_logistic(labelled, transaction_terms(), PENALTY)
 
 
@@ -72,6 +73,37 @@ def with_fraud_probability(silver: DataFrame, model: LogisticModel) -> DataFrame
     return silver.withColumn("fraud_probability", model.probability(transaction_terms()))
 
 
+def habit_terms() -> Terms:
+    """How a transaction departs from its card's habits, and how busy the card usually is.
+
+    The terms are rounded to steps, so that equal training examples can still be merged.
+    """
+
+    def in_steps(value: Column, step: float) -> Column:
+        return F.rint(F.zeroifnull(value) / step) * step
+
+    def novelty(holds: Column, usual_share: str) -> Column:
+        return in_steps(F.when(holds, 1 - F.col(usual_share)), 0.25)
+
+    excess = F.least(F.greatest(F.log("amount") - F.col("usual_log_amount"), F.lit(0)), F.lit(5))
+    return {
+        "amount_above_habit": in_steps(excess, 1.0),
+        "rarely_foreign": novelty(risk.is_foreign(), "usual_foreign_share"),
+        "rarely_online": novelty(risk.is_online(), "usual_online_share"),
+        "usual_activity": in_steps(F.log1p("usual_daily_count"), 0.5),
+    }
+
+
+def predict_transactions(silver: DataFrame, chargebacks: DataFrame, cutoff: datetime) -> DataFrame:
+    """The probability of fraud of each transaction from the cut-off on, learned before it."""
+    habits = Workspace(silver.sparkSession, "habits").store(card_habits(silver))
+    described = silver.join(habits, CARD_DAY, "left")
+    terms = {**transaction_terms(), **habit_terms()}
+    model = fit_logistic(labelled_as_of(described, chargebacks, cutoff), terms, PENALTY)
+    later = described.where(F.col("event_time_utc_ts") >= cutoff)
+    return later.select(*TRANSACTION_SUMMARY, model.probability(terms).alias("fraud_probability"))
+
+
 def card_day_terms() -> Terms:
     """What the card-day model looks at: the day's gold features, and how they depart from habit."""
     earlier = earlier_card_days()
@@ -109,11 +141,12 @@ def predict_card_days(silver: DataFrame, chargebacks: DataFrame, cutoff: datetim
     terms = {name: F.col(name) for name in described}
     is_past = F.col("transaction_date") < utc_date(F.lit(cutoff))
     model = fit_logistic(days.where(is_past), terms, PENALTY)
-    return days.where(~is_past).select(*CARD_DAY, model.probability(terms).alias("fraud_probability"))
+    later = days.where(~is_past)
+    return later.select(*CARD_DAY, model.probability(terms).alias("fraud_probability"))
 
 
 def fit_rule_weights(labelled: DataFrame) -> DataFrame:
-    """Log-odds weights for the risk rule's three known conditions; none if only one class occurs."""
+    """Log-odds weights for the rule's three known conditions; none if only one class occurs."""
     terms = {
         "large_amount": risk.is_large_amount(),
         "foreign_country": risk.is_foreign(),

@@ -52,7 +52,8 @@ class ModelRegistry:
         return sorted(trials, key=lambda trial: trial.version)
 
     def live_version(self) -> int:
-        return max((trial.version for trial in self.trials() if trial.promoted), default=RULE_VERSION)
+        winners = [trial.version for trial in self.trials() if trial.promoted]
+        return max(winners, default=RULE_VERSION)
 
     def probability(self, version: int) -> Column:
         """The fraud probability that a version gives a silver row."""

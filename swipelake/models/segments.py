@@ -39,7 +39,8 @@ def segment_cards(silver: DataFrame, segments: int = 5) -> DataFrame:
         F.avg(risk.indicator(risk.is_online())).alias("online_share"),
         F.avg(risk.indicator(risk.is_foreign())).alias("foreign_share"),
     )
-    measures = [F.log("tx_count"), F.log("avg_amount"), F.col("online_share"), F.col("foreign_share")]
+    shares = [F.col("online_share"), F.col("foreign_share")]
+    measures = [F.log("tx_count"), F.log("avg_amount"), *shares]
     cards, moments = Workspace(silver.sparkSession, "segments").store_and_measure(
         usage,
         cards=F.count("*"),

@@ -5,8 +5,10 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from swipelake.functions.times import seconds_between, shifted
-from swipelake.operators.timelines import join_as_of
+from swipelake.functions.times import seconds_between, shifted, time_slice
+from swipelake.operators.as_of import join_as_of
+from swipelake.operators.common import union_all
+from swipelake.operators.timelines import MIN, Timeline
 from swipelake.workspace import Workspace
 
 CASE_KEY = ["card_id", "opened_at"]
@@ -24,11 +26,24 @@ def as_single_cases(alerts: DataFrame) -> DataFrame:
 
 
 def merge_cases(cases: DataFrame, length: timedelta, workspace: Workspace) -> DataFrame:
-    """Lets a card's earliest case absorb all that open within ``length``, then the next, and so on."""
+    """Lets a card's earliest case absorb all that open within ``length``, and so on from there."""
     pieces = workspace.store(_combined(cases).withColumnRenamed("opened_at", "at"))
-    openings = workspace.store(_openings(pieces.select("card_id", "at"), length, workspace))
-    assigned = join_as_of(pieces, openings.toDF(*CASE_KEY), "card_id", "at", ["opened_at"])
-    return _combined(assigned.withColumn("opened_at", F.col("match.opened_at")))
+    openings = _openings(pieces.select("card_id", "at"), length, workspace).toDF(*CASE_KEY)
+
+    # Openings are a whole length apart, so a slice of that width touches at most two cases.
+    first_slice = time_slice("opened_at", length)
+    covering = openings.withColumn("slice", F.explode(F.array(first_slice, first_slice + 1)))
+    is_inside = (F.col("at") >= F.col("opened_at")) & (F.col("at") < shifted("opened_at", length))
+    sliced = pieces.withColumn("slice", time_slice("at", length))
+    return _combined(sliced.join(covering, ["card_id", "slice"]).where(is_inside))
+
+
+def revise_cases(
+    known: DataFrame, new: DataFrame, length: timedelta, workspace: Workspace
+) -> DataFrame:
+    """Merges new cases into known ones. A known case that gets absorbed remains with no alerts."""
+    emptied = known.select(*CASE_KEY, F.lit(0).cast("long").alias("alert_count"))
+    return _combined(union_all([merge_cases(union_all([known, new]), length, workspace), emptied]))
 
 
 def _combined(cases: DataFrame) -> DataFrame:
@@ -47,20 +62,13 @@ def _openings(instants: DataFrame, length: timedelta, workspace: Workspace) -> D
     Doubling these pointers lets joins walk the chain from the card's first alert, in as many
     steps as the number of its cases has binary digits. A live micro-batch needs at most one.
     """
-    expiry = shifted("at", length)
-    pointers = (
-        join_as_of(instants.withColumn("expiry", expiry), instants, "card_id", "expiry", ["at"], ahead=True)
-        .where(F.col("match").isNotNull())
-        .select("card_id", "at", F.col("match.at").alias("next"))
-    )
     strides = []
-    while True:
-        pointers, size = workspace.store_and_count(pointers)
-        if not size:
-            break
+    pointers, size = workspace.store_and_count(_next_openers(instants, length, workspace))
+    while size:
         strides.append(pointers)
-        pointers = pointers.join(pointers.toDF("card_id", "next", "onward"), ["card_id", "next"]).select(
-            "card_id", "at", F.col("onward").alias("next")
+        twice = pointers.join(pointers.toDF("card_id", "next", "onward"), ["card_id", "next"])
+        pointers, size = workspace.store_and_count(
+            twice.select("card_id", "at", F.col("onward").alias("next"))
         )
 
     openings = instants.groupBy("card_id").agg(F.min("at").alias("at"))
@@ -73,13 +81,27 @@ def _openings(instants: DataFrame, length: timedelta, workspace: Workspace) -> D
     return openings
 
 
-def with_first_chargeback(alerts: DataFrame, chargebacks: DataFrame, within: timedelta) -> DataFrame:
+def _next_openers(instants: DataFrame, length: timedelta, workspace: Workspace) -> DataFrame:
+    """Each instant ``at`` that has one, with its card's ``next`` instant a full length later."""
+    expiries = instants.withColumn("time", shifted("at", length))
+    alerts = instants.withColumnRenamed("at", "time")
+    return (
+        Timeline.of(union_all([expiries, alerts]), "card_id", "time", workspace)
+        .running("next", MIN, F.when(F.col("at").isNull(), F.col("time")), ahead=True)
+        .rows.where(F.col("at").isNotNull() & F.col("next").isNotNull())
+        .select("card_id", "at", "next")
+    )
+
+
+def with_first_chargeback(
+    alerts: DataFrame, chargebacks: DataFrame, within: timedelta, workspace: Workspace
+) -> DataFrame:
     """Adds the earliest chargeback of each alert's transaction that follows it in time, if any."""
     order = ["reported_at", "chargeback_id"]
     disputes = chargebacks.select("transaction_id", *order, "reason")
     in_time = seconds_between("msg_time", "match.reported_at") <= within.total_seconds()
     return (
-        join_as_of(alerts, disputes, "transaction_id", "msg_time", order, ahead=True)
+        join_as_of(alerts, disputes, "transaction_id", "msg_time", order, workspace, ahead=True)
         .withColumn("match", F.when(in_time, F.col("match")))
         .select(*alerts.columns, "match.chargeback_id", "match.reported_at", "match.reason")
     )

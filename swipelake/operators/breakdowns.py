@@ -1,18 +1,10 @@
-"""Spend and risk in silver, broken down by level, place, time, merchant and customer."""
+"""Spend and risk in silver, broken down by level, place, time and customer."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from swipelake.functions import risk
-from swipelake.operators.quantiles import medians
-
-HOURS_PER_DAY = 24
-DAYS_PER_WEEK = 7
-
-
-def with_category(rows: DataFrame, merchants: DataFrame) -> DataFrame:
-    """Adds the directory's ``category`` for the row's merchant, null for an unlisted one."""
-    return rows.join(merchants.select("merchant", "category"), "merchant", "left")
+from swipelake.functions.times import DAYS_PER_WEEK, HOURS_PER_DAY
 
 
 def risk_level_totals(silver: DataFrame, *keys: str) -> DataFrame:
@@ -78,26 +70,6 @@ def weekly_profile(silver: DataFrame) -> DataFrame:
     )
 
 
-def merchant_days(silver: DataFrame, merchants: DataFrame) -> DataFrame:
-    """Daily features for each merchant, with its exact median amount and its category."""
-    keys = ["merchant", "transaction_date"]
-    sales = silver.where(F.col("merchant").isNotNull())
-    totals = sales.groupBy(*keys).agg(
-        F.count_distinct("card_id").alias("card_count"), *risk.volume_measures()
-    )
-    days = totals.join(medians(sales, keys, "amount", "median_amount"), keys)
-    return with_category(days, merchants).select(
-        *keys,
-        "category",
-        "tx_count",
-        "card_count",
-        "total_amount",
-        "median_amount",
-        "high_risk_tx_count",
-        risk.high_risk_ratio().alias("high_risk_ratio"),
-    )
-
-
 def customer_days(silver: DataFrame) -> DataFrame:
     """Daily spend, spread and risk for each customer, across all of their cards."""
     return (

@@ -6,9 +6,11 @@ Windows over a card run on its daily summaries, of which even the busiest card h
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from swipelake.functions.risk import is_foreign, is_online
 from swipelake.functions.times import DAY, HOUR, seconds_between
-from swipelake.operators.timelines import trailing_sums
+from swipelake.operators.trailing import with_trailing_sums
 from swipelake.schemas import CARD_DAY, TRANSACTION_SUMMARY
+from swipelake.workspace import Workspace
 
 
 def card_days_in_order() -> WindowSpec:
@@ -39,10 +41,14 @@ def rolling_features(gold: DataFrame) -> DataFrame:
 
 def velocity_features(silver: DataFrame) -> DataFrame:
     """For each transaction: its card's count and spend in the last hour and the last 24 hours."""
-    moment = ["card_id", "event_time_utc_ts"]
-    measures = {"tx_count": F.lit(1), "amount": F.col("amount")}
-    sums = trailing_sums(silver, *moment, measures, {"1h": HOUR, "24h": DAY})
-    return silver.join(sums, moment).select(
+    return with_trailing_sums(
+        silver.select(*TRANSACTION_SUMMARY),
+        "card_id",
+        "event_time_utc_ts",
+        measures={"tx_count": F.lit(1), "amount": F.col("amount")},
+        spans={"1h": HOUR, "24h": DAY},
+        workspace=Workspace(silver.sparkSession, "velocity"),
+    ).select(
         *TRANSACTION_SUMMARY,
         "tx_count_1h",
         "amount_1h",
@@ -66,6 +72,26 @@ def with_prior_features(silver: DataFrame, gold: DataFrame) -> DataFrame:
     return silver.join(features, CARD_DAY, "left").select(*TRANSACTION_SUMMARY, *prior)
 
 
+def card_habits(silver: DataFrame) -> DataFrame:
+    """For each card-day: how the card was used on earlier dates; all null on its first day."""
+    shares = {
+        "usual_log_amount": F.sum(F.log("amount")),
+        "usual_foreign_share": F.count_if(is_foreign()),
+        "usual_online_share": F.count_if(is_online()),
+    }
+    days = silver.groupBy(*CARD_DAY).agg(
+        F.count("*").alias("rows"), *(total.alias(name) for name, total in shares.items())
+    )
+    earlier = earlier_card_days()
+    rows = F.sum("rows").over(earlier)
+    age = F.datediff("transaction_date", F.min("transaction_date").over(earlier))
+    return days.select(
+        *CARD_DAY,
+        (rows / age).alias("usual_daily_count"),
+        *((F.sum(name).over(earlier) / rows).alias(name) for name in shares),
+    )
+
+
 def spending_history(silver: DataFrame) -> DataFrame:
     """For each card-day: count, mean and sample deviation of the card's amounts on earlier dates.
 
@@ -85,12 +111,12 @@ def spending_history(silver: DataFrame) -> DataFrame:
         }
     )
     count, linear = F.col("history_count"), F.col("linear")
-    variance = F.try_divide(F.greatest(F.col("squared") - linear * linear / count, F.lit(0.0)), count - 1)
+    scatter = F.greatest(F.col("squared") - linear * linear / count, F.lit(0.0))
     return sums.select(
         *CARD_DAY,
         count,
         (F.col("origin") + linear / count).alias("history_mean"),
-        F.sqrt(variance).alias("history_stddev"),
+        F.sqrt(F.try_divide(scatter, count - 1)).alias("history_stddev"),
     )
 
 

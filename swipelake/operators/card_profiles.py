@@ -1,11 +1,13 @@
 """The issuer's change log of cards: history, current state, and the profile at a given time."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from swipelake.operators.breakdowns import with_category
-from swipelake.operators.common import join_summary
-from swipelake.operators.timelines import MAX, MIN, SUM, Timeline, join_as_of
+from swipelake.functions.times import end_of_day
+from swipelake.operators.as_of import join_as_of
+from swipelake.operators.merchants import with_category
+from swipelake.operators.skew import join_summary
+from swipelake.operators.timelines import MAX, MIN, SUM, Timeline
 from swipelake.schemas import TRANSACTION_SUMMARY
 from swipelake.workspace import Workspace
 
@@ -23,7 +25,7 @@ def profile_history(updates: DataFrame) -> DataFrame:
         F.max_by(F.struct(*PROFILE), "update_id").alias("profile")
     )
     versions = (
-        Timeline.of(effective, "card_id", "valid_from")
+        Timeline.of(effective, "card_id", "valid_from", Workspace(updates.sparkSession, "history"))
         .running("previous", MAX, F.struct("valid_from", "profile"), strictly=True)
         .where(~F.col("profile").eqNullSafe(F.col("previous.profile")))
         .running("version_no", SUM, F.lit(1))
@@ -49,16 +51,22 @@ def closed_cards(updates: DataFrame) -> DataFrame:
     )
 
 
-def with_update_in_force(transactions: DataFrame, updates: DataFrame, *columns: str) -> DataFrame:
-    """Adds the struct ``profile``: the given columns of the card's last update at the event time."""
+def with_update_in_force(
+    transactions: DataFrame, updates: DataFrame, columns: list[str], workspace: Workspace
+) -> DataFrame:
+    """Adds the struct ``profile``: those columns of the card's last update at the event time."""
     versions = updates.select("card_id", *UPDATE_ORDER, *columns)
-    matched = join_as_of(transactions, versions, "card_id", "event_time_utc_ts", UPDATE_ORDER)
-    return matched.withColumnRenamed("match", "profile")
+    return join_as_of(
+        transactions, versions, "card_id", "event_time_utc_ts", UPDATE_ORDER, workspace
+    ).withColumnRenamed("match", "profile")
 
 
 def enrich_with_profile(silver: DataFrame, updates: DataFrame, merchants: DataFrame) -> DataFrame:
     """Each transaction with its card's profile at that moment and its merchant's category."""
-    return with_category(with_update_in_force(silver, updates, *PROFILE), merchants).select(
+    workspace = Workspace(silver.sparkSession, "profiles")
+    needed = silver.select(*TRANSACTION_SUMMARY, "customer_id", "country", "merchant")
+    profiled = with_update_in_force(needed, updates, PROFILE, workspace)
+    return with_category(profiled, merchants).select(
         *TRANSACTION_SUMMARY,
         "profile.card_status",
         "profile.home_country",
@@ -69,20 +77,47 @@ def enrich_with_profile(silver: DataFrame, updates: DataFrame, merchants: DataFr
     )
 
 
-def blocked_card_uses(
-    transactions: DataFrame, updates: DataFrame, workspace: Workspace
-) -> DataFrame:
-    """The transactions made while their card was blocked or closed, with that status and its time.
+def limit_breaches(gold: DataFrame, updates: DataFrame) -> DataFrame:
+    """The months in which a card's spend so far exceeded the credit limit in force.
 
-    Most cards were never blocked, and their transactions are set aside before any sorting.
+    Each day with transactions is judged at its end. The amount and the limit returned are those of
+    ``breached_on``, the first such day.
     """
-    ever_blocked = updates.where(F.col("card_status").isin(*UNUSABLE_STATUSES)).select("card_id")
-    suspects = workspace.store(
-        join_summary(transactions, ever_blocked.distinct(), "card_id", "left_semi")
+    month = ["card_id", "month_start"]
+    so_far = F.sum("total_amount").over(Window.partitionBy(*month).orderBy("transaction_date"))
+    days = gold.withColumn("month_start", F.trunc("transaction_date", "month")).select(
+        *month,
+        "transaction_date",
+        so_far.alias("month_amount"),
+        end_of_day("transaction_date").alias("event_time_utc_ts"),
     )
-    relevant = join_summary(updates, suspects.select("card_id").distinct(), "card_id", "left_semi")
+    workspace = Workspace(gold.sparkSession, "limits")
     return (
-        with_update_in_force(suspects, relevant, "card_status")
+        with_update_in_force(days, updates, ["credit_limit"], workspace)
+        .where(F.round("month_amount", 2) > F.col("profile.credit_limit"))
+        .groupBy(*month)
+        .agg(
+            F.min("transaction_date").alias("breached_on"),
+            F.min_by("month_amount", "transaction_date").alias("month_amount"),
+            F.min_by("profile.credit_limit", "transaction_date").alias("credit_limit"),
+            F.count("*").alias("days_over_limit"),
+        )
+    )
+
+
+def blocked_card_uses(
+    transactions: DataFrame, updates: DataFrame, workspace: Workspace
+) -> DataFrame:
+    """The transactions made while their card was blocked or closed, and that status and time."""
+    return (
+        with_update_in_force(transactions, updates, ["card_status"], workspace)
         .where(F.col("profile.card_status").isin(*UNUSABLE_STATUSES))
         .select(*transactions.columns, "profile.card_status", "profile.changed_at")
     )
+
+
+def updates_of_blocked_cards(updates: DataFrame, cards: DataFrame) -> DataFrame:
+    """All updates of those of the given cards that were ever blocked or closed."""
+    ever_blocked = updates.where(F.col("card_status").isin(*UNUSABLE_STATUSES)).select("card_id")
+    suspects = ever_blocked.distinct().join(cards.select("card_id").distinct(), "card_id")
+    return join_summary(updates, suspects, "card_id", "left_semi")

@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from swipelake.functions import risk
-from swipelake.operators.common import join_summary, union_all
+from swipelake.operators.common import union_all
 from swipelake.operators.layers import raw_to_silver, to_silver
 from swipelake.operators.messages import first_message
+from swipelake.operators.skew import join_summary
 from swipelake.schemas import BRONZE, CARD_DAY, SILVER, TRANSACTION
 
 # Two amounts that are closer than half a cent are the same amount.

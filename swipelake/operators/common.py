@@ -1,6 +1,6 @@
-"""Small building blocks that shape physical plans."""
+"""Small building blocks that many operators share."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -16,19 +16,11 @@ def with_column_once(rows: DataFrame, name: str, costly: Column) -> DataFrame:
     return rows.withColumn(name, F.explode(F.array(costly)))
 
 
-def join_summary(
-    rows: DataFrame, summary: DataFrame, keys: str | Sequence[str], how: str = "inner"
-) -> DataFrame:
-    """Joins rows with a table that was just aggregated by the join keys, safely for hot keys.
-
-    Adaptive execution splits a skewed join only if both sides come straight from a shuffle. An
-    aggregate would feed the join from its own partitions, which leaves all rows of a hot key in
-    one task, so its partitioning is given up first. For the same reason the result must not be
-    grouped by the join keys before it is stored or shuffled again.
-    """
-    return rows.join(summary.hint("rebalance"), keys if isinstance(keys, str) else list(keys), how)
-
-
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """All rows of all parts; a column that a part lacks is null in its rows."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
+
+
+def set_fingerprint(*columns: str) -> list[Column]:
+    """The aggregates ``print_0`` and ``print_1``, which identify a group's set of distinct rows."""
+    return [F.bit_xor(F.xxhash64(F.lit(n), *columns)).alias(f"print_{n}") for n in (0, 1)]

@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from swipelake.functions.cleaning import has_amount, has_event_time
 from swipelake.functions.csv_cells import cell_type, is_standard_header, parse_record, split_cells
-from swipelake.operators.common import with_column_once
+from swipelake.operators.common import set_fingerprint, with_column_once
 from swipelake.operators.layers import with_event_time
+from swipelake.operators.skew import join_summary
 from swipelake.schemas import TRANSACTION
 
 REQUIRED_COLUMNS = ["transaction_id", "card_id", "amount", "event_time_utc"]
@@ -36,7 +37,8 @@ def records_by_header(lines: DataFrame, headers: DataFrame) -> DataFrame:
     layouts = headers.withColumn("names", split_cells(F.col("header"))).select(
         "file_path", "file_name", places.alias("places")
     )
-    split = with_column_once(lines.join(layouts, "file_path"), "cells", split_cells(F.col("line_text")))
+    laid_out = lines.join(layouts, "file_path")
+    split = with_column_once(laid_out, "cells", split_cells(F.col("line_text")))
     typed = [
         F.nullif(F.get("cells", F.col("places")[field.name] - 1), F.lit(""))
         .try_cast(field.dataType)
@@ -79,9 +81,10 @@ def infer_column_types(numbered_lines: DataFrame) -> DataFrame:
     reduced to a few rows before the shuffle.
     """
     cell, is_header = F.col("cell"), F.col("line_no") == 1
+    cells = split_cells(F.col("line_text"))
     tallies = (
         numbered_lines.where((F.col("line_text") != "") & (F.col("line_no") >= 1))
-        .select("file_name", "line_no", F.posexplode(split_cells(F.col("line_text"))).alias("at", "cell"))
+        .select("file_name", "line_no", F.posexplode(cells).alias("at", "cell"))
         .where(is_header | (cell != ""))
         .groupBy(
             "file_name",
@@ -102,13 +105,39 @@ def infer_column_types(numbered_lines: DataFrame) -> DataFrame:
         .when(only("timestamp"), "timestamp")
         .otherwise("string")
     )
+    filled = F.when(F.col("kind").isNull(), 0).otherwise(F.col("count"))
     return (
         tallies.groupBy("file_name", "column_position")
         .agg(
             F.max("heading").alias("column_name"),
-            F.sum(F.when(F.col("kind").isNull(), 0).otherwise(F.col("count"))).alias("filled_cells"),
+            F.sum(filled).alias("filled_cells"),
             common_type.alias("inferred_type"),
         )
         .where(F.col("column_name").isNotNull())
         .withColumn("column_name", F.nullif("column_name", F.lit("")))
     )
+
+
+def resent_files(numbered_lines: DataFrame) -> DataFrame:
+    """The files with records that repeat an earlier file line for line, each with its original.
+
+    Files are compared by a 128-bit fingerprint of their numbered lines. It can be aggregated in any
+    order, so only one row for each file is shuffled.
+    """
+    content = ["line_count", "print_0", "print_1"]
+    files = (
+        numbered_lines.groupBy("file_name")
+        .agg(
+            F.max("landed_at").alias("landed_at"),
+            F.count("*").alias("line_count"),
+            *set_fingerprint("line_no", "line_text"),
+        )
+        .where(F.col("line_count") > 1)
+    )
+    first = F.min(F.struct("landed_at", "file_name"))["file_name"]
+    originals = files.groupBy(*content).agg(first.alias("original_file"))
+    return (
+        join_summary(files, originals, content)
+        .where(F.col("file_name") != F.col("original_file"))
+        .select("file_name", "landed_at", "line_count", "original_file")
+    )

@@ -1,5 +1,6 @@
 """Chargebacks as labels: how well the rules find confirmed fraud, and where it concentrates."""
 
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -7,7 +8,9 @@ from pyspark.sql import functions as F
 
 from swipelake.functions import risk
 from swipelake.functions.times import DAY, seconds_between
-from swipelake.operators.common import join_summary
+from swipelake.operators.changes import AMOUNT_TOLERANCE
+from swipelake.operators.skew import join_summary
+from swipelake.workspace import Workspace
 
 FRAUD_REASON = "FRAUD"
 TRAITS = ["merchant", "country", "channel", "amount_band"]
@@ -30,7 +33,7 @@ def fraud_cards(chargebacks: DataFrame) -> DataFrame:
 
 
 def backtest_thresholds(labelled: DataFrame, step_pct: int = 10) -> DataFrame:
-    """Precision and recall of alerting at each threshold of the risk score, from 0 to 100 percent."""
+    """Precision and recall of alerting at each threshold of the risk score, in percent."""
     scores = labelled.groupBy("risk_score").agg(
         F.count("*").alias("rows"),
         F.count_if("is_fraud").alias("frauds"),
@@ -78,6 +81,62 @@ def monthly_dispute_rates(labelled: DataFrame) -> DataFrame:
     )
 
 
+def label_maturity(
+    silver: DataFrame, chargebacks: DataFrame, horizons: Sequence[int] = (3, 7, 14, 28)
+) -> DataFrame:
+    """For each week of transactions: its fraud, and how much was reported within so many days.
+
+    Recent weeks always look clean because their chargebacks are still to come. This shows how long
+    to wait before a week's fraud rate, or a model trained on it, can be trusted.
+    """
+    first_reports = (
+        chargebacks.where(F.col("reason") == FRAUD_REASON)
+        .groupBy("transaction_id")
+        .agg(F.min("reported_at").alias("reported_at"))
+    )
+    delay = seconds_between("event_time_utc_ts", "reported_at")
+    known = [
+        F.count_if(delay <= (days * DAY).total_seconds()).alias(f"reported_in_{days}d")
+        for days in horizons
+    ]
+    return (
+        join_summary(silver, first_reports, "transaction_id", "left")
+        .groupBy(F.trunc("transaction_date", "week").alias("week_start"))
+        .agg(F.count("*").alias("tx_count"), F.count("reported_at").alias("fraud_count"), *known)
+    )
+
+
+def audit_chargebacks(transactions: DataFrame, chargebacks: DataFrame) -> DataFrame:
+    """The chargebacks that contradict the transaction they dispute, with the first ``finding``.
+
+    A transaction may have been delivered in several versions, and a chargeback is only faulted on
+    a point if none of them agrees with it.
+    """
+    versions = transactions.groupBy("transaction_id", "card_id").agg(
+        F.min("event_time_utc_ts").alias("paid_at"), F.max("amount").alias("paid")
+    )
+    disputed = Workspace(transactions.sparkSession, "disputes").store(
+        join_summary(versions, chargebacks.select("transaction_id").distinct(), "transaction_id")
+    )
+    payments = disputed.groupBy("transaction_id").agg(
+        F.min("paid_at").alias("paid_at"), F.max("paid").alias("paid")
+    )
+    payers = disputed.select("transaction_id", "card_id", F.lit(True).alias("is_payer"))
+    finding = (
+        F.when(F.col("paid").isNull(), "NO_TRANSACTION")
+        .when(F.col("card_id").isNotNull() & F.col("is_payer").isNull(), "OTHER_CARD")
+        .when(F.col("reported_at") < F.col("paid_at"), "BEFORE_TRANSACTION")
+        .when(F.col("disputed_amount") - F.col("paid") > AMOUNT_TOLERANCE, "ABOVE_AMOUNT")
+    )
+    columns = ["chargeback_id", "transaction_id", "card_id", "reported_at", "disputed_amount"]
+    return (
+        join_summary(chargebacks.select(*columns).distinct(), payments, "transaction_id", "left")
+        .join(payers, ["transaction_id", "card_id"], "left")
+        .select(*columns, finding.alias("finding"))
+        .where(F.col("finding").isNotNull())
+    )
+
+
 def points_of_compromise(
     silver: DataFrame,
     chargebacks: DataFrame,

@@ -63,11 +63,12 @@ def combine_card_days(parts: DataFrame, *more_measures: Column) -> DataFrame:
     The parts need ``scored_tx_count``, the number of transactions behind ``avg_risk_score``.
     """
     scored = F.col("scored_tx_count")
+    score_total = F.sum(F.col("avg_risk_score") * scored)
     totals = parts.groupBy(*CARD_DAY).agg(
         *risk.summed_volume_measures(),
         F.max("max_amount").alias("max_amount"),
         (F.sum("total_amount") / F.sum("tx_count")).alias("avg_amount"),
-        F.try_divide(F.sum(F.col("avg_risk_score") * scored), F.sum(scored)).alias("avg_risk_score"),
+        F.try_divide(score_total, F.sum(scored)).alias("avg_risk_score"),
         F.max("max_risk_score").alias("max_risk_score"),
         F.sum(scored).alias("scored_tx_count"),
         *more_measures,

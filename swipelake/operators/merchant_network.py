@@ -3,9 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from swipelake.functions.risk import indicator
-from swipelake.operators.common import join_summary, union_all
+from swipelake.operators.common import union_all
 from swipelake.operators.ranking import with_global_rank
+from swipelake.operators.skew import join_summary
 from swipelake.workspace import Workspace
 
 MAX_SOLVER_STEPS = 200
@@ -19,7 +19,7 @@ def merchant_links(silver: DataFrame) -> DataFrame:
     return silver.where(F.col("merchant").isNotNull()).select("card_id", "merchant").distinct()
 
 
-def _as_nodes(cards: DataFrame, merchants: DataFrame, *columns: str) -> DataFrame:
+def _as_nodes(cards: DataFrame, merchants: DataFrame, columns: list[str]) -> DataFrame:
     sides = [("CARD", "card_id", cards), ("MERCHANT", "merchant", merchants)]
     return union_all(
         rows.select(F.lit(kind).alias("node_type"), F.col(key).alias("node_id"), *columns)
@@ -47,7 +47,7 @@ def propagate_risk(
         .groupBy("card_id")
         .agg((F.max("own_risk") + damping * F.avg("risk")).alias("risk"))
     )
-    return _as_nodes(cards, merchants, "risk")
+    return _as_nodes(cards, merchants, ["risk"])
 
 
 def _solve_merchant_risks(
@@ -106,7 +106,8 @@ def fraud_communities(labelled: DataFrame, min_gain: float = 0.002) -> DataFrame
     """Every card and merchant with its community; ``community_rank`` 1 is the most suspicious.
 
     Communities are ranked by a lower confidence bound on the share of their cards with confirmed
-    fraud, so that a lone unlucky card does not outrank a large ring.
+    fraud, so that a lone unlucky card does not outrank a large ring. ``cohesion`` is the share of
+    a community's links that stay inside it, which tells a closed ring from a loose crowd.
     """
     workspace = Workspace(labelled.sparkSession, "communities")
     links, measured = workspace.store_and_measure(
@@ -119,18 +120,21 @@ def fraud_communities(labelled: DataFrame, min_gain: float = 0.002) -> DataFrame
     cards, merchants = _find_communities(links, measured["weight"], min_gain, workspace)
     frauds = links.groupBy("card_id").agg(F.sum("frauds").alias("frauds"))
     members = _as_nodes(
-        cards.join(frauds, "card_id"), merchants.withColumn("frauds", F.lit(0)), "community", "frauds"
+        cards.join(frauds, "card_id").withColumn("inside", F.lit(0.0)),
+        merchants.withColumn("frauds", F.lit(0)),
+        ["community", "frauds", "strength", "inside"],
     )
     communities = members.groupBy("community").agg(
         F.count_if(F.col("node_type") == "CARD").alias("community_cards"),
         F.count_if(F.col("node_type") == "MERCHANT").alias("community_merchants"),
-        F.sum(indicator(F.col("frauds") > 0)).alias("fraud_cards"),
+        (F.sum("inside") / (F.sum("strength") - F.sum("inside"))).alias("cohesion"),
+        F.count_if(F.col("frauds") > 0).alias("fraud_cards"),
         F.sum("frauds").alias("fraud_tx_count"),
     )
-    scored = communities.withColumn(
-        "fraud_score", _lower_confidence_bound(F.col("fraud_cards"), F.col("community_cards"))
-    )
-    ranked = with_global_rank(scored, "community_rank", [F.desc("fraud_score"), "community"], workspace)
+    score = _lower_confidence_bound(F.col("fraud_cards"), F.col("community_cards"))
+    scored = communities.withColumn("fraud_score", score)
+    most_suspicious = [F.desc("fraud_score"), "community"]
+    ranked = with_global_rank(scored, "community_rank", most_suspicious, workspace)
     return members.join(ranked, "community").select(
         "node_type", "node_id", "community_rank", *scored.columns[1:]
     )
@@ -170,13 +174,16 @@ def _best_communities(
     volumes = settled.groupBy("community").agg(F.sum("strength").alias("volume"))
     offers = join_summary(settled, volumes, "community").select(other, "community", "volume")
     surplus = F.col("weight") - F.col("strength") * F.col("volume") / total_weight
+    option = F.struct(
+        F.round(surplus, 9).alias("surplus"), "community", F.col("weight").alias("inside")
+    )
     return (
         links.join(offers, other)
         .groupBy(mover, "community", "volume")
         .agg(F.sum("weight").alias("weight"))
         .join(movers, mover)
         .groupBy(mover, "strength")
-        .agg(F.max(F.struct(F.round(surplus, 9).alias("surplus"), "community")).alias("best"))
+        .agg(F.max(option).alias("best"))
         .select(mover, "strength", "best.*")
     )
 

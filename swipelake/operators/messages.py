@@ -53,13 +53,13 @@ def timely_messages(messages: DataFrame, max_delay: timedelta) -> DataFrame:
 
 
 def first_message(valid: DataFrame) -> Column:
-    """The aggregate that picks, as a struct, the row of a transaction that the broker took first."""
+    """The aggregate that picks a transaction's first message at the broker, as a struct."""
     others = [name for name in valid.columns if name not in (*MESSAGE_ORDER, "transaction_id")]
     return F.min(F.when(F.col("msg_time").isNotNull(), F.struct(*MESSAGE_ORDER, *others)))
 
 
 def with_rejection_reason(messages: DataFrame) -> DataFrame:
-    """The decoded messages with the first ``reason`` why they are unusable, null if they are fine."""
+    """The decoded messages with the first ``reason`` why they are unusable, if there is one."""
     reason = (
         F.when(F.zeroifnull(F.length("msg_value")) == 0, "EMPTY")
         .when(~F.col("is_readable"), "MALFORMED")

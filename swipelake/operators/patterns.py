@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from swipelake.functions.risk import TINY_AMOUNT
-from swipelake.functions.times import HOUR, MINUTE
+from swipelake.functions.times import HOUR, MINUTE, seconds_between
 from swipelake.operators.card_history import card_days_in_order
-from swipelake.operators.timelines import close_successors, trailing_sums, with_session_start
+from swipelake.operators.timelines import close_successors, with_previous, with_session_start
+from swipelake.operators.trailing import with_trailing_sums
 from swipelake.schemas import TRANSACTION_SUMMARY
+from swipelake.workspace import Workspace
 
 USE = ["card_id", "transaction_id", "event_time_utc_ts"]
 
@@ -22,16 +24,17 @@ def country_hops(silver: DataFrame, within: timedelta = 2 * HOUR) -> DataFrame:
         .distinct()
     )
     return (
-        close_successors(visits, ["card_id"], "event_time_utc_ts", "country", within)
-        .where(F.col("country") != F.col("previous_country"))
+        with_previous(visits, "card_id", "event_time_utc_ts", "country")
+        .where(F.col("country") != F.col("previous.country"))
         .select(
             "card_id",
-            F.col("previous_time").alias("from_time"),
-            F.col("previous_country").alias("from_country"),
+            F.col("previous.event_time_utc_ts").alias("from_time"),
+            F.col("previous.country").alias("from_country"),
             F.col("event_time_utc_ts").alias("to_time"),
             F.col("country").alias("to_country"),
-            "gap_seconds",
         )
+        .withColumn("gap_seconds", seconds_between("from_time", "to_time"))
+        .where(F.col("gap_seconds") <= within.total_seconds())
     )
 
 
@@ -91,9 +94,20 @@ def risk_streaks(gold: DataFrame, min_days: int = 2) -> DataFrame:
     )
 
 
-def rapid_uses(uses: DataFrame, span: timedelta, min_uses: int) -> DataFrame:
-    """Of distinct uses, those that make at least ``min_uses`` of their card within ``span``."""
-    moment = ["card_id", "event_time_utc_ts"]
-    counts = trailing_sums(uses, *moment, {"uses": F.lit(1)}, {"in_span": span}, span / 2)
-    rapid = counts.where(F.col("uses_in_span") >= min_uses)
-    return uses.join(rapid, moment).select(*USE, "uses_in_span")
+def rapid_uses(uses: DataFrame, span: timedelta, min_uses: int, workspace: Workspace) -> DataFrame:
+    """The uses that make at least ``min_uses`` of their card within ``span``, with that count.
+
+    ``is_new`` marks the rows that were not judged before, and a use is only returned if one of
+    them counts for it. Equal uses count once.
+    """
+    counted = with_trailing_sums(
+        uses.groupBy(*USE).agg(F.bool_and("is_new").alias("is_new")),
+        "card_id",
+        "event_time_utc_ts",
+        measures={"uses": F.lit(1), "new": F.col("is_new").cast("int")},
+        spans={"in_span": span},
+        workspace=workspace,
+        slice_width=span / 10,
+    )
+    is_rapid = (F.col("uses_in_span") >= min_uses) & (F.col("new_in_span") > 0)
+    return counted.where(is_rapid).select(*USE, "uses_in_span")

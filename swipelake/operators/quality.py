@@ -8,6 +8,7 @@ from pyspark.sql.types import StringType
 
 from swipelake.functions import cleaning, risk
 from swipelake.functions.times import DAY, seconds_between, utc_date
+from swipelake.operators.changes import AMOUNT_TOLERANCE
 from swipelake.operators.common import union_all
 from swipelake.operators.layers import with_event_time
 from swipelake.operators.quantiles import order_statistics, percentile_rank
@@ -18,6 +19,9 @@ SCORE_TOLERANCE = 0.001
 OFFSETS_PER_BLOCK = 1 << 20
 DRIFT_FEATURES = ("risk_level", "channel", "country")
 
+# The relative difference that the order of addition can make to a sum of very many doubles.
+SUMMATION_NOISE = 1e-13
+
 # The share that stands in for an absent bucket, whose logarithm would be infinite.
 MIN_BUCKET_SHARE = 0.0001
 
@@ -62,6 +66,30 @@ def account_for_layers(raw: DataFrame) -> DataFrame:
     return groups.agg(layers.alias("layers")).select(F.inline("layers"))
 
 
+def control_totals(silver: DataFrame, gold: DataFrame) -> DataFrame:
+    """For each date: the transactions, spend and flags that gold lacks, and whether it is stale.
+
+    A negative figure means that gold has too much. Both sides shrink to one row per date inside
+    their scan, so the check costs far less than a rebuild. It cannot see a change that leaves all
+    three totals as they were.
+    """
+    in_silver = silver.groupBy("transaction_date").agg(*risk.volume_measures())
+    in_gold = gold.groupBy("transaction_date").agg(*risk.summed_volume_measures())
+    gaps = {
+        f"missing_{name}": F.zeroifnull(f"silver.{name}") - F.zeroifnull(f"gold.{name}")
+        for name in in_silver.columns[1:]
+    }
+    noise = F.greatest(F.col("silver.total_amount") * SUMMATION_NOISE, F.lit(AMOUNT_TOLERANCE))
+    amount = gaps["missing_total_amount"]
+    gaps["missing_total_amount"] = F.when(F.abs(amount) > noise, F.round(amount, 2)).otherwise(0.0)
+    return (
+        in_silver.alias("silver")
+        .join(in_gold.alias("gold"), "transaction_date", "full")
+        .select("transaction_date", *(gap.alias(name) for name, gap in gaps.items()))
+        .withColumn("is_stale", F.greatest(*(F.col(name) != 0 for name in gaps)))
+    )
+
+
 def profile_columns(rows: DataFrame) -> DataFrame:
     """Gaps, exact distinct counts, ranges and the most frequent value of text and number columns.
 
@@ -212,7 +240,8 @@ def _resent_counts(messages: DataFrame) -> DataFrame:
         .groupBy(F.unhex(F.sha2("msg_value", 256)).alias("digest"), "msg_partition")
         .agg(F.count("*").alias("copies"), F.min("msg_time").alias("msg_time"))
     )
-    is_original = F.row_number().over(Window.partitionBy("digest").orderBy("msg_time", "msg_partition")) == 1
+    in_order = Window.partitionBy("digest").orderBy("msg_time", "msg_partition")
+    is_original = F.row_number().over(in_order) == 1
     return (
         sightings.withColumn("resent", F.col("copies") - risk.indicator(is_original))
         .groupBy("msg_partition")

@@ -21,7 +21,9 @@ def order_statistics(
     Spark's ``percentile`` gathers a group's values in one task. Here a histogram locates the
     narrow bin that holds each rank, and only the distinct values of those bins are sorted.
     """
-    magnitude = F.floor(F.signum(value) * F.log1p(F.abs(value)) * _BINS_PER_LOG_UNIT)
+    # A bin that could be null would give one side of the join below a filter of its own, and the
+    # two sides could no longer share their scan.
+    magnitude = F.zeroifnull(F.floor(F.signum(value) * F.log1p(F.abs(value)) * _BINS_PER_LOG_UNIT))
     counted = rows.groupBy(*keys, value).count().withColumn("bin", magnitude)
 
     group = Window.partitionBy(*keys)

@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from swipelake.functions.risk import is_flagged
-from swipelake.operators.common import join_summary, union_all
+from swipelake.operators.common import union_all
+from swipelake.operators.skew import join_summary
 from swipelake.workspace import Workspace
 
 
@@ -49,7 +50,10 @@ def connected_components(edges: DataFrame, workspace: Workspace) -> DataFrame:
 
 
 def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
-    ends = [F.struct(F.xxhash64(F.lit(seed), end).alias("rank"), F.col(end).alias("id")) for end in "ab"]
+    ends = [
+        F.struct(F.xxhash64(F.lit(seed), end).alias("rank"), F.col(end).alias("id"))
+        for end in ("a", "b")
+    ]
     return (
         edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(*ends).alias("lowest"))
         .groupBy("node")
@@ -58,11 +62,12 @@ def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
 
 
 def _contract(edges: DataFrame, moves: DataFrame) -> DataFrame:
+    ends = ["moved_a", "moved_b"]
     return (
         edges.join(moves.toDF("a", "moved_a"), "a")
         .join(moves.toDF("b", "moved_b"), "b")
         .where(F.col("moved_a") != F.col("moved_b"))
-        .select(F.least("moved_a", "moved_b").alias("a"), F.greatest("moved_a", "moved_b").alias("b"))
+        .select(F.least(*ends).alias("a"), F.greatest(*ends).alias("b"))
         .distinct()
     )
 
@@ -76,7 +81,7 @@ def card_rings(silver: DataFrame) -> DataFrame:
     anchors = links.groupBy("customer_id").agg(F.min("card_id").alias("anchor"))
     anchored = join_summary(links, anchors, "customer_id")
     is_anchor = F.col("card_id") == F.col("anchor")
-    edges = anchored.where(~is_anchor).select(F.col("anchor").alias("a"), F.col("card_id").alias("b"))
+    edges = anchored.where(~is_anchor).select("anchor", "card_id").toDF("a", "b")
     components = connected_components(edges, workspace).withColumnRenamed("node", "card_id")
 
     cards = workspace.store(

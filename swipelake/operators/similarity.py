@@ -6,8 +6,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from swipelake.operators.common import join_summary, union_all
+from swipelake.operators.common import set_fingerprint, union_all
 from swipelake.operators.merchant_network import merchant_links
+from swipelake.operators.skew import join_summary
 from swipelake.workspace import Workspace
 
 HASHES_PER_BAND = 6
@@ -57,10 +58,7 @@ def _profiles_of_cards(links: DataFrame, min_merchants: int) -> DataFrame:
     identity = ["size", "print_0", "print_1"]
     cards = (
         links.groupBy("card_id")
-        .agg(
-            F.count("*").alias("size"),
-            *(F.bit_xor(F.xxhash64(F.lit(n), "merchant")).alias(f"print_{n}") for n in (0, 1)),
-        )
+        .agg(F.count("*").alias("size"), *set_fingerprint("merchant"))
         .where(F.col("size") >= min_merchants)
     )
     firsts = cards.groupBy(*identity).agg(F.min("card_id").alias("profile"))

@@ -70,6 +70,7 @@ def heavy_hitters(rows: DataFrame, columns: Sequence[str], share: float = 0.005)
         rows.agg(F.count("*").alias("rows"), *frequent)
         .unpivot("rows", list(columns), "key_type", "frequent")
         .select("rows", "key_type", F.inline("frequent").alias("key_value", "estimated_count"))
-        .where(F.col("key_value").isNotNull() & (F.col("estimated_count") >= cutoff * F.col("rows")))
+        .where(F.col("key_value").isNotNull())
+        .where(F.col("estimated_count") >= cutoff * F.col("rows"))
         .drop("rows")
     )

@@ -1,22 +1,22 @@
 """Operators over a key's rows in time order that never put all of a hot key into one task.
 
 A plain window partitioned by card sends every row of the busiest card to a single task. These
-operators cut time into slices, work inside each slice, and pass one summary row per slice across
+operators cut time into slices, work inside each slice, and pass one or two rows per slice across
 the cuts. The number of those rows is bounded by the calendar, not by the traffic.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from swipelake.functions.times import MINUTE, micros, seconds_between, shifted, time_slice
-from swipelake.operators.common import union_all
+from swipelake.functions.times import MINUTE, seconds_between, shifted, time_slice
+from swipelake.operators.skew import BusyKeys
+from swipelake.workspace import Workspace
 
 BUSY_KEY_ROWS = 20_000
-MAX_BUSY_KEYS = 10_000
 
 
 @dataclass(frozen=True)
@@ -41,22 +41,17 @@ class Timeline:
     time: str
 
     @classmethod
-    def of(cls, rows: DataFrame, key: str, time: str) -> "Timeline":
-        """Cuts the busiest keys into minutes and leaves every other key in one piece.
-
-        At most ``MAX_BUSY_KEYS`` keys are broadcast. A key that misses that list holds less than
-        that fraction of the rows, and its results are just as exact.
-        """
-        busiest = (
-            rows.groupBy(key)
-            .count()
-            .where(F.col("count") > BUSY_KEY_ROWS)
-            .orderBy(F.desc("count"), key)
-            .limit(MAX_BUSY_KEYS)
-            .select(key, F.lit(True).alias("_busy"))
-        )
+    def of(cls, rows: DataFrame, key: str, time: str, workspace: Workspace) -> "Timeline":
+        """Cuts the busy keys into minutes and leaves every other key in one piece."""
+        marked = BusyKeys.of(rows, key, BUSY_KEY_ROWS, workspace).mark(rows, "_busy")
         minute = F.when(F.col("_busy"), time_slice(time, MINUTE)).otherwise(0)
-        return cls(rows.join(F.broadcast(busiest), key, "left").withColumn("_slice", minute), key, time)
+        return cls(marked.withColumn("_slice", minute), key, time)
+
+    @classmethod
+    def of_busy_keys(cls, rows: DataFrame, key: str, time: str) -> "Timeline":
+        """Cuts every key into minutes."""
+        slicing = {"_busy": F.lit(True), "_slice": time_slice(time, MINUTE)}
+        return cls(rows.withColumns(slicing), key, time)
 
     def running(
         self, name: str, fold: Fold, value: Column, *, ahead: bool = False, strictly: bool = False
@@ -101,35 +96,23 @@ class Timeline:
         return self.sliced.drop("_busy", "_slice")
 
 
-def join_as_of(
-    events: DataFrame,
-    versions: DataFrame,
-    key: str,
-    event_time: str,
-    version_order: Sequence[str],
-    *,
-    ahead: bool = False,
-) -> DataFrame:
-    """Adds to each event, as the struct ``match``, its key's last version not after the event.
+def with_previous(rows: DataFrame, key: str, time: str, *tie_breaks: str) -> DataFrame:
+    """Adds the struct ``previous``: time and tie-breakers of the key's row before, however old.
 
-    ``version_order`` is the versions' time column followed by tie-breakers. With ``ahead`` the
-    match is the first version not before the event. Events and versions are merged along one
-    timeline rather than paired, so the work is linear even if a key has many of both.
+    Most rows find it within their own minute. Only the first and last row of each minute then
+    meet in a window over the whole key.
     """
-    payload = [name for name in versions.columns if name not in (key, *version_order)]
-    instants = events.select(key, event_time).distinct().withColumn("_asked", F.lit(True))
-    fold = MIN if ahead else MAX
-    changes = versions.groupBy(key, F.col(version_order[0]).alias(event_time)).agg(
-        fold.aggregate(F.struct(*version_order, *payload)).alias("_version")
-    )
-    known = F.col(key).isNotNull() & F.col(event_time).isNotNull()
-    matches = (
-        Timeline.of(union_all([instants, changes]).where(known), key, event_time)
-        .running("match", fold, F.col("_version"), ahead=ahead)
-        .rows.where(F.col("_asked") & F.col("match").isNotNull())
-        .select(key, event_time, "match")
+    order = [time, *tie_breaks]
+    before, minute = F.lag(F.struct(*order)), time_slice(time, MINUTE)
+    in_minute = Window.partitionBy(key, minute).orderBy(*order)
+    is_inner = F.col("previous").isNotNull() & F.col("_next").isNotNull()
+    among_edges = Window.partitionBy(key, F.when(is_inner, minute)).orderBy(*order)
+    neighbours = {"previous": before.over(in_minute), "_next": F.lead(time).over(in_minute)}
+    return (
+        rows.withColumns(neighbours)
+        .withColumn("previous", F.coalesce("previous", before.over(among_edges)))
+        .drop("_next")
     )
-    return events.join(matches, [key, event_time], "left")
 
 
 def close_successors(
@@ -137,8 +120,9 @@ def close_successors(
 ) -> DataFrame:
     """The rows whose immediate predecessor under the same keys is at most ``within`` earlier.
 
-    Adds ``previous_time``, ``previous_<tie_break>`` and ``gap_seconds``. Rows near the end of a
-    time slice are copied into the next one, so that one window per slice finds every predecessor.
+    Adds ``previous_<tie_break>`` and ``gap_seconds``. Rows near the end of a time slice are copied
+    into the next one, so that a single window finds every predecessor. The slices grow with
+    ``within``, so for more than a few minutes :func:`with_previous` is the better choice.
     """
     width = within * 4
     own_slice = time_slice(time, width)
@@ -148,11 +132,10 @@ def close_successors(
         rows.withColumn("_slice", F.explode(F.sequence(own_slice, reach)))
         .withColumns(
             {
-                "previous_time": F.lag(time).over(in_order),
                 f"previous_{tie_break}": F.lag(tie_break).over(in_order),
+                "gap_seconds": seconds_between(F.lag(time).over(in_order), time),
             }
         )
-        .withColumn("gap_seconds", seconds_between("previous_time", time))
         .where((F.col("_slice") == own_slice) & (F.col("gap_seconds") <= within.total_seconds()))
         .drop("_slice")
     )
@@ -175,84 +158,3 @@ def with_session_start(rows: DataFrame, key: str, time: str, max_gap: timedelta)
         .select(key, "_slice", "session_start")
     )
     return sliced.join(starts, [key, "_slice"]).drop("_slice")
-
-
-def trailing_sums(
-    rows: DataFrame,
-    key: str,
-    time: str,
-    measures: Mapping[str, Column],
-    spans: Mapping[str, timedelta],
-    slice_width: timedelta = 5 * MINUTE,
-) -> DataFrame:
-    """For each key and instant t: the sum of every measure over (t - span, t], for every span.
-
-    The sums are named ``<measure>_<span>``, and ``previous_time`` is the key's last earlier
-    instant. A span must be a multiple of the slice width. Its window then consists of the head
-    of t's own slice, some whole slices, and the tail of the slice one span back. All three are
-    running sums, so the work is linear where a sliding frame would add up its rows again for
-    every row. Nothing is subtracted, so a huge amount leaves no trace once it is out of reach.
-    """
-    if any(span % slice_width or span < slice_width for span in spans.values()):
-        raise ValueError(f"Every span must be a positive multiple of {slice_width}.")
-    lengths = {label: span // slice_width for label, span in spans.items()}
-    instants = (
-        rows.groupBy(key, time)
-        .agg(*(F.sum(value).alias(name) for name, value in measures.items()))
-        .withColumn("_slice", time_slice(time, slice_width))
-    )
-    whole = _sums_of_whole_slices(instants, key, time, list(measures), lengths)
-
-    # Each instant is also shown to the slices one span later, for which it may lie in the tail.
-    shown = (
-        instants.withColumn("_shift", F.explode(F.lit(sorted({0, *lengths.values()}))))
-        .withColumn("_slice", F.col("_slice") + F.col("_shift"))
-        .join(whole, [key, "_slice"])
-    )
-    offset = F.pmod(F.unix_micros(time), F.lit(micros(slice_width)))
-    in_slice = Window.partitionBy(key, "_slice")
-    head = in_slice.orderBy(offset).rangeBetween(Window.unboundedPreceding, 0)
-    before = in_slice.orderBy(offset).rangeBetween(Window.unboundedPreceding, -1)
-    tail = in_slice.orderBy(-offset).rangeBetween(Window.unboundedPreceding, -1)
-
-    def from_shift(name: str, shift: int) -> Column:
-        return F.when(F.col("_shift") == shift, F.col(name))
-
-    sums = [
-        (
-            F.sum(from_shift(name, 0)).over(head)
-            + F.zeroifnull(f"{name}_{label}")
-            + F.zeroifnull(F.sum(from_shift(name, length)).over(tail))
-        ).alias(f"{name}_{label}")
-        for label, length in lengths.items()
-        for name in measures
-    ]
-    previous = F.coalesce(F.max(from_shift(time, 0)).over(before), "previous_time")
-    return (
-        shown.select(key, time, "_shift", *sums, previous.alias("previous_time"))
-        .where(F.col("_shift") == 0)
-        .drop("_shift")
-    )
-
-
-def _sums_of_whole_slices(
-    instants: DataFrame, key: str, time: str, measures: list[str], lengths: Mapping[str, int]
-) -> DataFrame:
-    """Per slice: the sums of the slices that all its windows cover fully, and the last time before."""
-    in_order = Window.partitionBy(key).orderBy("_slice")
-    covered = [
-        F.sum(name).over(in_order.rangeBetween(1 - length, -1)) if length > 1 else F.lit(0)
-        for length in lengths.values()
-        for name in measures
-    ]
-    names = [f"{name}_{label}" for label in lengths for name in measures]
-    return (
-        instants.groupBy(key, "_slice")
-        .agg(F.max(time).alias(time), *(F.sum(name).alias(name) for name in measures))
-        .select(
-            key,
-            "_slice",
-            F.lag(time).over(in_order).alias("previous_time"),
-            *(total.alias(name) for total, name in zip(covered, names)),
-        )
-    )

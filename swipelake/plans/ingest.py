@@ -42,13 +42,13 @@ def ingest_csv(spark: SparkSession, landing: str, bronze_path: str) -> IngestRes
     Cells are read by position, so a file with any header but the standard one is refused whole
     rather than loaded into the wrong columns.
     """
-    with Workspace(spark, "ingest") as workspace:
-        files = workspace.store(_judged_files(spark, landing, is_standard_header))
-        refused, refused_count = _report_refused(files, bronze_path)
-        records = csv_files.read_records(spark, landing)
-        bronze = bronze_table(spark, bronze_path)
-        rows = bronze.overwrite(to_bronze(records.join(refused.read(), "file_path", "left_anti")))
-    return IngestResult(bronze, rows, refused, refused_count)
+    files = _judged_files(spark, landing, is_standard_header)
+    refused, refused_count = _report_refused(files, bronze_path)
+    records = csv_files.read_records(spark, landing)
+    if refused_count:
+        records = records.join(refused.read(), "file_path", "left_anti")
+    bronze = bronze_table(spark, bronze_path)
+    return IngestResult(bronze, bronze.overwrite(to_bronze(records)), refused, refused_count)
 
 
 def ingest_csv_by_header(spark: SparkSession, landing: str, bronze_path: str) -> IngestResult:
@@ -77,11 +77,13 @@ def _report_refused(files: DataFrame, bronze_path: str) -> tuple[Table, int]:
     refused = files.where(~F.col("is_accepted")).drop("is_accepted")
     report = Table(files.sparkSession, refused_files_path(bronze_path), refused.schema)
     if count := report.overwrite(refused):
-        log.warning("Refused %d file(s) for their header; they are listed in %s.", count, report.path)
+        log.warning("Refused %d file(s) for their header; see %s.", count, report.path)
     return report, count
 
 
-def ingest_with_quarantine(numbered_lines: DataFrame, bronze_path: str, quarantine_path: str) -> Table:
+def ingest_with_quarantine(
+    numbered_lines: DataFrame, bronze_path: str, quarantine_path: str
+) -> Table:
     """Replaces bronze like :func:`ingest_csv` and returns a table of every line it rejected."""
     spark = numbered_lines.sparkSession
     lines = diagnose_lines(numbered_lines)
@@ -100,7 +102,7 @@ def gate_deliveries(
     holding_path: str,
     max_rejected_share: float = MAX_REJECTED_SHARE,
 ) -> DataFrame:
-    """Builds silver from the days of landing that pass the quality gate; returns each day's verdict.
+    """Builds silver from the days of landing that pass the quality gate; returns the verdicts.
 
     A day that fails is kept whole in the holding table, since its clean rows are suspect too.
     """

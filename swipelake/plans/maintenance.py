@@ -14,6 +14,7 @@ from swipelake.functions.times import utc_date
 from swipelake.operators.changes import replacement_rows, winning_corrections
 from swipelake.operators.common import union_all
 from swipelake.operators.layers import card_daily_features
+from swipelake.operators.quality import control_totals
 from swipelake.plans.medallion import Lake
 from swipelake.schemas import CARD_DAY, SILVER, record
 from swipelake.sources.tables import Table, bronze_table, gold_table, silver_table
@@ -28,23 +29,35 @@ ROWS_PER_LOAD_TASK = 2_000_000
 def merge_late_arrivals(silver: DataFrame, gold_path: str, since: datetime) -> DataFrame:
     """Brings gold up to date with the silver rows whose ``landed_at`` is ``since`` or later.
 
-    Only the card-days with such rows are recomputed, from all of their rows, and only their dates
+    The card-days with such rows are recomputed from all of their rows, and only their dates
     are rewritten. As nothing is added onto stored totals, no row can count twice. Returns these
     card-days with their ``merge_action``: UPDATED if they had earlier rows, else INSERTED.
     """
     spark = silver.sparkSession
     gold = gold_table(spark, gold_path).open_for_maintenance()
     workspace = Workspace(spark, "merge")
-    touched = workspace.store(silver.where(F.col("landed_at") >= since).select(*CARD_DAY).distinct())
-    their_rows = silver.where(gold.in_partitions(gold.partitions_of(touched))).join(
-        touched, CARD_DAY, "left_semi"
-    )
-    action = F.when(F.min("landed_at") < since, "UPDATED").otherwise("INSERTED")
-    changes = workspace.store(card_daily_features(their_rows, action.alias("merge_action")))
+    is_new = F.col("landed_at") >= since
+    action = F.when(F.bool_and(is_new), "INSERTED").when(F.bool_or(is_new), "UPDATED")
+    touched_dates = silver.where(gold.in_partitions(gold.partitions_of(silver.where(is_new))))
+    card_days = card_daily_features(touched_dates, action.alias("merge_action"))
+    changes = workspace.store(card_days.where(F.col("merge_action").isNotNull()))
     gold.upsert(changes, CARD_DAY)
     return changes.select(*CARD_DAY, "merge_action")
 
 
+def repair_stale_dates(spark: SparkSession, silver_path: str, gold_path: str) -> DataFrame:
+    """Recomputes the dates of gold whose totals disagree with silver, and returns the comparison.
+
+    This is for when nobody knows which dates late rows, corrections or a failed job have affected.
+    """
+    silver, gold = silver_table(spark, silver_path), gold_table(spark, gold_path)
+    gold.recover()
+    totals = Workspace(spark, "repair").store(control_totals(silver.read(), gold.read()))
+    if stale := gold.partitions_of(totals.where("is_stale")):
+        gold.overwrite_partitions(card_daily_features(silver.read_partitions(stale)), stale)
+    return totals
+
+
 def apply_corrections(corrections: DataFrame, silver_path: str) -> DataFrame:
     """Applies the last correction of each transaction to silver and returns the corrected table.
 
@@ -80,11 +93,12 @@ def compact(table: Table, min_file_bytes: int = MIN_FILE_BYTES) -> DataFrame:
     """
     table = table.open_for_maintenance()
     partition = F.col(table.partition_by).cast("string")
+    files_wanted = F.ceil(F.col("bytes") / (4 * min_file_bytes))
     workspace = Workspace(table.spark, "compaction")
     before = after = workspace.store(table.file_totals())
     while True:
         crowded = after.where(F.col("files") > F.ceil(F.col("bytes") / min_file_bytes))
-        wanted = dict(crowded.select(partition, F.ceil(F.col("bytes") / (4 * min_file_bytes))).collect())
+        wanted = dict(crowded.select(partition, files_wanted).collect())
         if not wanted:
             break
         layout = partial(_spread, group=partition, tasks=wanted)
@@ -128,20 +142,28 @@ def purge_cards(cards: DataFrame, lake: Lake) -> DataFrame:
     }
     workspace = Workspace(spark, "purge")
     cards = workspace.store(cards.select("card_id").distinct())
-    report = cards
+    holdings = workspace.store(
+        union_all(_holdings(table, cards, name) for name, table in layers.items())
+    )
+    partitions = dict(holdings.groupBy("layer").agg(F.collect_set("partition")).collect())
     for name, table in layers.items():
-        rows_per_card = table.read().groupBy("card_id").agg(F.count("*").alias(name))
-        report = report.join(rows_per_card, "card_id", "left")
-    report = workspace.store(report.fillna(0))
-    for table in layers.values():
-        table.delete(cards)
+        if name in partitions:
+            table.delete(cards, partitions[name])
     for table in layers.values():
         _confirm_erased(spark, cards, [table.path, *table.leftover_copies()])
-    return report
+    removed = holdings.groupBy("card_id").pivot("layer", list(layers)).sum("count")
+    return cards.join(removed, "card_id", "left").fillna(0)
+
+
+def _holdings(table: Table, cards: DataFrame, layer: str) -> DataFrame:
+    """How many rows of each of the cards lie in each partition of the table."""
+    partition = F.col(table.partition_by) if table.partition_by else F.lit(None)
+    places = table.read().groupBy("card_id", partition.cast("string").alias("partition")).count()
+    return places.join(cards, "card_id").withColumn("layer", F.lit(layer))
 
 
 def _confirm_erased(spark: SparkSession, cards: DataFrame, folders: list[str]) -> None:
     for folder in folders:
         stored = spark.read.schema(cards.schema).parquet(folder, recursiveFileLookup=True)
-        if not stored.join(cards, "card_id", "left_semi").isEmpty():
-            raise PurgeIncomplete(f"{folder} still holds rows of purged cards.")
+        if remaining := stored.join(cards, "card_id", "left_semi").count():
+            raise PurgeIncomplete(f"{folder} still holds {remaining} row(s) of purged cards.")

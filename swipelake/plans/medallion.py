@@ -52,7 +52,8 @@ class RefreshFailed(RuntimeError):
 
 def build_silver(spark: SparkSession, bronze_path: str, silver_path: str) -> int:
     """Replaces the date-partitioned silver table from bronze and returns its row count."""
-    return silver_table(spark, silver_path).overwrite(to_silver(bronze_table(spark, bronze_path).read()))
+    cleaned = to_silver(bronze_table(spark, bronze_path).read())
+    return silver_table(spark, silver_path).overwrite(cleaned)
 
 
 def build_gold(spark: SparkSession, silver_path: str, gold_path: str) -> int:

@@ -129,6 +129,29 @@ LEFT JOIN merchants USING (merchant)
 """
 
 
+def credit_limit_breaches(spark: SparkSession, archive: str) -> DataFrame:
+    """The months in which a card spent more than the credit limit that it had at the time."""
+    updates = read_feed(spark, archive, "card_updates")
+    return card_profiles.limit_breaches(gold_rows(spark, archive), updates)
+
+
+CREDIT_LIMIT_BREACHES_SQL = f"""
+WITH {GOLD_ROWS}, {EFFECTIVE_UPDATES},
+days AS (
+    SELECT card_id, transaction_date, date_trunc('month', transaction_date)::DATE AS month_start,
+           sum(total_amount) OVER (PARTITION BY card_id, month_start ORDER BY transaction_date)
+               AS so_far
+    FROM gold
+)
+SELECT d.card_id, month_start, min(transaction_date) AS breached_on,
+       arg_min(so_far, transaction_date) AS month_amount,
+       arg_min(credit_limit, transaction_date) AS credit_limit, count(*) AS days_over_limit
+FROM days d ASOF JOIN updates u
+  ON u.card_id = d.card_id AND changed_at < (transaction_date + 1)::TIMESTAMP
+WHERE round(so_far, 2) > u.credit_limit GROUP BY ALL
+"""
+
+
 def card_country_hops(spark: SparkSession, archive: str) -> DataFrame:
     """In-person uses of one card in two countries within two hours, a sign of a clone."""
     return patterns.country_hops(silver_rows(spark, archive))

@@ -3,13 +3,16 @@
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from swipelake.models import anomalies, forecast, fraud, segments
 from swipelake.operators import sketches
-from swipelake.operators.messages import valid_messages
-from swipelake.queries.inputs import LABELLED_ROWS, gold_rows, labelled_rows, silver_rows
-from swipelake.schemas import TRANSACTION_SUMMARY
+from swipelake.queries.inputs import (
+    LABELLED_ROWS,
+    gold_rows,
+    labelled_rows,
+    live_rows,
+    silver_rows,
+)
 from swipelake.sources.archive import read_feed
 
 TRAINING_CUTOFF = datetime(2024, 3, 15, tzinfo=UTC)
@@ -27,19 +30,15 @@ def approx_amount_quantiles(spark: SparkSession, archive: str) -> DataFrame:
 
 def approx_heavy_hitters(spark: SparkSession, archive: str) -> DataFrame:
     """The cards, customers and merchants behind at least half a percent of the live feed."""
-    live = valid_messages(read_feed(spark, archive, "topic_messages"))
-    return sketches.heavy_hitters(live, ["card_id", "customer_id", "merchant"])
+    return sketches.heavy_hitters(live_rows(spark, archive), ["card_id", "customer_id", "merchant"])
 
 
 def transaction_fraud_model(
     spark: SparkSession, archive: str, cutoff: datetime = TRAINING_CUTOFF
 ) -> DataFrame:
     """Learns from what was known at the cut-off and gives each later transaction a probability."""
-    silver = silver_rows(spark, archive)
-    known = fraud.labelled_as_of(silver, read_feed(spark, archive, "chargebacks"), cutoff)
-    later = silver.where(F.col("event_time_utc_ts") >= cutoff)
-    scored = fraud.with_fraud_probability(later, fraud.train_transaction_model(known))
-    return scored.select(*TRANSACTION_SUMMARY, "fraud_probability")
+    chargebacks = read_feed(spark, archive, "chargebacks")
+    return fraud.predict_transactions(silver_rows(spark, archive), chargebacks, cutoff)
 
 
 def card_day_fraud_model(

@@ -28,8 +28,9 @@ def risk_score_rules(spark: SparkSession, archive: str) -> DataFrame:
 RISK_SCORE_RULES_SQL = f"""
 SELECT {PAYMENT_COLUMNS}, (tenths = 10)::INT AS is_high_risk, tenths / 10 AS risk_score
 FROM (
-    SELECT *, least(10, if(amount > 1000 AND NOT {is_nan_sql("amount")}, 4, 0) + if(country = 'US', 0, 3)
-                        + if(channel = 'ONLINE', 2, 0) + if(anomaly_draw < 0.1, 3, 0)) AS tenths
+    SELECT *, least(10, if(amount > 1000 AND NOT {is_nan_sql("amount")}, 4, 0)
+                        + if(country = 'US', 0, 3) + if(channel = 'ONLINE', 2, 0)
+                        + if(anomaly_draw < 0.1, 3, 0)) AS tenths
     FROM unscored_transactions
 )
 """

@@ -3,12 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from swipelake.operators import disputes, merchant_network, rings, similarity
+from swipelake.operators.common import union_all
 from swipelake.queries.inputs import (
     FLAGGED_COUNT,
     LABELLED_ROWS,
+    LIVE_ROWS,
     SILVER_ROWS,
     labelled_rows,
+    live_rows,
     silver_rows,
+    utc_sql,
 )
 from swipelake.sources.archive import read_feed
 
@@ -45,6 +49,50 @@ FROM labelled WHERE merchant IS NOT NULL GROUP BY ALL
 """
 
 
+def fraud_label_maturity(spark: SparkSession, archive: str) -> DataFrame:
+    """How many days each week's fraud took to be reported, to know when its labels are complete."""
+    chargebacks = read_feed(spark, archive, "chargebacks")
+    return disputes.label_maturity(silver_rows(spark, archive), chargebacks)
+
+
+FRAUD_LABEL_MATURITY_SQL = f"""
+WITH {SILVER_ROWS},
+delays AS (
+    SELECT date_trunc('week', transaction_date)::DATE AS week_start,
+           (SELECT min(epoch_us(reported_at)) FROM chargebacks c
+            WHERE c.transaction_id = s.transaction_id AND reason = 'FRAUD')
+               - epoch_us(event_time_utc_ts) AS delay
+    FROM silver s
+)
+SELECT week_start, count(*) AS tx_count, count(delay) AS fraud_count,
+       count(*) FILTER (delay <= 3 * 86400e6) AS reported_in_3d,
+       count(*) FILTER (delay <= 7 * 86400e6) AS reported_in_7d,
+       count(*) FILTER (delay <= 14 * 86400e6) AS reported_in_14d,
+       count(*) FILTER (delay <= 28 * 86400e6) AS reported_in_28d
+FROM delays GROUP BY week_start
+"""
+
+
+def chargeback_audit(spark: SparkSession, archive: str) -> DataFrame:
+    """The chargebacks that fit no transaction of either feed, and so would mislabel or overpay."""
+    both_feeds = union_all([silver_rows(spark, archive), live_rows(spark, archive)])
+    return disputes.audit_chargebacks(both_feeds, read_feed(spark, archive, "chargebacks"))
+
+
+CHARGEBACK_AUDIT_SQL = f"""
+WITH {SILVER_ROWS}, {LIVE_ROWS},
+paid AS (FROM silver UNION ALL BY NAME FROM live),
+disputes AS (SELECT * REPLACE ({utc_sql("reported_at")} AS reported_at) FROM chargebacks)
+SELECT chargeback_id, d.transaction_id, d.card_id, reported_at, disputed_amount,
+       CASE WHEN count(amount) = 0 THEN 'NO_TRANSACTION'
+            WHEN bool_and(d.card_id <> p.card_id) THEN 'OTHER_CARD'
+            WHEN bool_and(reported_at < event_time_utc_ts) THEN 'BEFORE_TRANSACTION'
+            WHEN bool_and(disputed_amount - amount > 0.005) THEN 'ABOVE_AMOUNT' END AS finding
+FROM disputes d LEFT JOIN paid p ON p.transaction_id = d.transaction_id
+GROUP BY ALL HAVING finding IS NOT NULL
+"""
+
+
 def compromised_merchants(spark: SparkSession, archive: str) -> DataFrame:
     """Merchants that many cards visited in the week before their first fraud."""
     chargebacks = read_feed(spark, archive, "chargebacks")

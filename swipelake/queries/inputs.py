@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from swipelake.operators.disputes import with_labels
 from swipelake.operators.layers import card_daily_features, raw_to_silver
+from swipelake.operators.messages import valid_messages
 from swipelake.sources.archive import read_feed
 from swipelake.sources.csv_files import restore_files
 from swipelake.sources.tables import Table, silver_table
@@ -15,11 +16,18 @@ def silver_rows(spark: SparkSession, archive: str) -> DataFrame:
     return raw_to_silver(read_feed(spark, archive, "raw_transactions"))
 
 
+def live_rows(spark: SparkSession, archive: str) -> DataFrame:
+    """The cleaned live feed, with each message's time and position."""
+    return valid_messages(read_feed(spark, archive, "topic_messages"))
+
+
 def gold_rows(spark: SparkSession, archive: str) -> DataFrame:
+    """The daily card features of the batch feed."""
     return card_daily_features(silver_rows(spark, archive))
 
 
 def labelled_rows(spark: SparkSession, archive: str) -> DataFrame:
+    """The cleaned batch feed, labelled by all chargebacks."""
     return with_labels(silver_rows(spark, archive), read_feed(spark, archive, "chargebacks"))
 
 

@@ -85,6 +85,26 @@ FROM gold JOIN actions USING (card_id, transaction_date)
 """
 
 
+def gold_stale_date_repair(
+    spark: SparkSession, archive: str, built_at: datetime = FIRST_BUILD
+) -> DataFrame:
+    """Builds gold from what had landed at ``built_at``, then finds and repairs its stale dates."""
+    workspace = Workspace(spark, "stale-dates")
+    gold = _gold_as_built_at(built_at, silver_rows(spark, archive), workspace)
+    return maintenance.repair_stale_dates(spark, stored_silver(workspace, archive).path, gold.path)
+
+
+GOLD_STALE_DATE_REPAIR_SQL = f"""
+WITH {SILVER_ROWS}
+SELECT transaction_date, count(*) FILTER (is_late) AS missing_tx_count,
+       round(sum(if(is_late, amount, 0)), 2) AS missing_total_amount,
+       count(*) FILTER (is_late AND is_high_risk = 1) AS missing_high_risk_tx_count,
+       bool_or(is_late) AS is_stale
+FROM (SELECT *, landed_at >= TIMESTAMPTZ '2024-03-15 12:00:00Z' AS is_late FROM silver)
+GROUP BY transaction_date
+"""
+
+
 def silver_apply_corrections(spark: SparkSession, archive: str) -> DataFrame:
     """Stores silver, applies the feed of corrections to it, and returns the corrected table."""
     silver = stored_silver(Workspace(spark, "corrected"), archive)

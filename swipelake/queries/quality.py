@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from swipelake.operators import quality
 from swipelake.operators.changes import reconcile_feeds
-from swipelake.operators.csv_lines import infer_column_types
-from swipelake.operators.messages import valid_messages
+from swipelake.operators.csv_lines import infer_column_types, resent_files
 from swipelake.plans.ingest import gate_deliveries
 from swipelake.queries.inputs import (
     BRONZE_RULES,
@@ -17,6 +16,7 @@ from swipelake.queries.inputs import (
     SILVER_ROWS,
     event_time_sql,
     is_nan_sql,
+    live_rows,
     silver_rows,
     utc_sql,
 )
@@ -49,7 +49,7 @@ LEFT JOIN contents USING (step) GROUP BY step, layer
 
 
 def raw_column_profile(spark: SparkSession, archive: str) -> DataFrame:
-    """Gaps, distinct values, ranges and the most frequent value of each column of the batch feed."""
+    """Gaps, distinct values, ranges and the commonest value of each column of the batch feed."""
     raw = read_feed(spark, archive, "raw_transactions")
     return quality.profile_columns(raw.select(*TRANSACTION.names))
 
@@ -107,6 +107,23 @@ FROM headings LEFT JOIN filled USING (file_name, column_position) GROUP BY ALL
 """
 
 
+def csv_resent_files(spark: SparkSession, archive: str) -> DataFrame:
+    """The landed files that repeat an earlier one under a new name, and so count twice."""
+    return resent_files(read_feed(spark, archive, "raw_csv_lines"))
+
+
+CSV_RESENT_FILES_SQL = f"""
+WITH files AS (
+    SELECT file_name, {utc_sql("max(landed_at)")} AS landed_at, count(*) AS line_count,
+           list((line_no, line_text) ORDER BY line_no) AS content
+    FROM raw_csv_lines GROUP BY file_name HAVING line_count > 1
+)
+SELECT file_name, landed_at, line_count,
+       first(file_name) OVER (PARTITION BY content ORDER BY landed_at, file_name) AS original_file
+FROM files QUALIFY original_file <> file_name
+"""
+
+
 def daily_quality_gate(spark: SparkSession, archive: str) -> DataFrame:
     """Loads silver from the days that pass the gate, holds the others, and returns the verdicts."""
     workspace = Workspace(spark, "gated")
@@ -154,8 +171,7 @@ FROM silver WHERE finding IS NOT NULL
 
 def feed_reconciliation(spark: SparkSession, archive: str) -> DataFrame:
     """For each transaction, whether the batch feed and the live feed both have it and agree."""
-    live = valid_messages(read_feed(spark, archive, "topic_messages"))
-    return reconcile_feeds(silver_rows(spark, archive), live)
+    return reconcile_feeds(silver_rows(spark, archive), live_rows(spark, archive))
 
 
 FEED_RECONCILIATION_SQL = f"""

@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from swipelake.operators import breakdowns, reports
+from swipelake.operators import breakdowns, merchants, reports
 from swipelake.plans.medallion import report_on_gold
 from swipelake.queries.inputs import (
     FLAGGED_COUNT,
@@ -20,9 +20,14 @@ from swipelake.sources.tables import date_range, gold_table
 from swipelake.workspace import Workspace
 
 
+def _spend(spark: SparkSession, archive: str) -> DataFrame:
+    """Stands in for gold where its totals are only added up, which saves grouping by card-day."""
+    return silver_rows(spark, archive).withColumnRenamed("amount", "total_amount")
+
+
 def top_cards_by_total_amount(spark: SparkSession, archive: str) -> DataFrame:
     """The ten cards that spent most."""
-    return reports.top_cards_by_total(gold_rows(spark, archive))
+    return reports.top_cards_by_total(_spend(spark, archive))
 
 
 TOP_CARDS_BY_TOTAL_AMOUNT_SQL = f"""
@@ -71,7 +76,7 @@ FROM gold GROUP BY card_id QUALIFY position <= 5
 
 def daily_total_amount_last7(spark: SparkSession, archive: str) -> DataFrame:
     """Spend on each of the seven latest dates that have transactions."""
-    return reports.latest_daily_totals(gold_rows(spark, archive))
+    return reports.latest_daily_totals(_spend(spark, archive))
 
 
 DAILY_TOTAL_AMOUNT_LAST7_SQL = f"""
@@ -139,7 +144,10 @@ FROM silver GROUP BY risk_level
 
 
 def silver_range_risk_levels(
-    spark: SparkSession, archive: str, first: date = date(2024, 2, 26), last: date = date(2024, 3, 3)
+    spark: SparkSession,
+    archive: str,
+    first: date = date(2024, 2, 26),
+    last: date = date(2024, 3, 3),
 ) -> DataFrame:
     """Stores silver and reports its risk levels by day for a range, reading only those dates."""
     silver = stored_silver(Workspace(spark, "range"), archive)
@@ -191,8 +199,8 @@ GROUP BY n
 
 def merchant_daily_risk(spark: SparkSession, archive: str) -> DataFrame:
     """Daily spend and risk features for each merchant, with its category."""
-    merchants = read_feed(spark, archive, "merchants")
-    return breakdowns.merchant_days(silver_rows(spark, archive), merchants)
+    directory = read_feed(spark, archive, "merchants")
+    return merchants.merchant_days(silver_rows(spark, archive), directory)
 
 
 MERCHANT_DAILY_RISK_SQL = f"""
@@ -205,6 +213,54 @@ FROM silver LEFT JOIN merchants USING (merchant) WHERE merchant IS NOT NULL GROU
 """
 
 
+def merchant_traffic_spikes(spark: SparkSession, archive: str) -> DataFrame:
+    """Days on which a merchant's traffic leapt, as when stolen cards are tried or cashed there."""
+    return merchants.traffic_spikes(silver_rows(spark, archive))
+
+
+MERCHANT_TRAFFIC_SPIKES_SQL = f"""
+WITH {SILVER_ROWS},
+days AS (
+    SELECT merchant, transaction_date, count(*) AS tx_count, sum(amount) AS total_amount,
+           {FLAGGED_COUNT} AS high_risk_tx_count
+    FROM silver WHERE merchant IS NOT NULL GROUP BY ALL
+),
+judged AS (
+    SELECT d.*, sum(if(d.transaction_date - p.transaction_date <= 14, p.tx_count, 0)) / 14
+                    AS usual_count
+    FROM days d JOIN days p ON p.merchant = d.merchant AND p.transaction_date < d.transaction_date
+    GROUP BY ALL HAVING max(d.transaction_date - p.transaction_date) >= 14
+)
+SELECT *, (tx_count - usual_count) / sqrt(greatest(usual_count, 1)) AS z_score
+FROM judged WHERE z_score >= 4
+"""
+
+
+def merchant_name_resolution(spark: SparkSession, archive: str) -> DataFrame:
+    """Every spelling of a merchant in the batch feed with the directory entry it stands for."""
+    directory = read_feed(spark, archive, "merchants")
+    return merchants.resolve_names(silver_rows(spark, archive), directory)
+
+
+_PLAIN_NAME = "regexp_replace(trim(lower(merchant), ' '), ' +', ' ', 'g') || ' ' AS plain"
+
+MERCHANT_NAME_RESOLUTION_SQL = f"""
+WITH {SILVER_ROWS},
+spellings AS (
+    SELECT merchant, {_PLAIN_NAME}, count(*) AS tx_count
+    FROM silver WHERE merchant IS NOT NULL GROUP BY ALL
+),
+directory AS (SELECT merchant AS listed_as, {_PLAIN_NAME} FROM merchants)
+SELECT merchant, listed_as,
+       CASE WHEN listed_as IS NULL THEN 'UNLISTED' WHEN listed_as = merchant THEN 'EXACT'
+            WHEN s.plain = d.plain THEN 'RESPELLED' ELSE 'EXTENDED' END AS match,
+       tx_count
+FROM spellings s LEFT JOIN directory d ON starts_with(s.plain, d.plain)
+QUALIFY 1 = row_number() OVER (
+    PARTITION BY merchant ORDER BY listed_as <> merchant, length(d.plain) DESC, listed_as DESC)
+"""
+
+
 def customer_daily_features(spark: SparkSession, archive: str) -> DataFrame:
     """Daily spend, spread and risk features for each customer."""
     return breakdowns.customer_days(silver_rows(spark, archive))

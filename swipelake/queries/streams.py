@@ -97,7 +97,10 @@ FROM alerts
 
 
 def stream_alerts_from_latest(
-    spark: SparkSession, archive: str, start_at: datetime = MID_MARCH, stop_at: datetime = LATE_MARCH
+    spark: SparkSession,
+    archive: str,
+    start_at: datetime = MID_MARCH,
+    stop_at: datetime = LATE_MARCH,
 ) -> DataFrame:
     """The alerts of a job that skips the backlog at its first start, but nothing after a stop."""
     workspace, run, output = _fresh_run(spark, "alerts")
@@ -210,6 +213,29 @@ FROM decoded WHERE reason IS NOT NULL
 """
 
 
+def stream_feed_health(spark: SparkSession, archive: str) -> DataFrame:
+    """Each hour's unusable, late and flagged messages in the live feed, with a restart halfway."""
+    workspace, run, output = _fresh_run(spark, "health")
+    _replay_with_restart(
+        workspace, archive, lambda messages: monitors.start_feed_health(messages, output, run)
+    )
+    return monitors.read_feed_health(spark, output)
+
+
+STREAM_FEED_HEALTH_SQL = f"""
+WITH {LIVE_ROWS},
+delays AS (
+    SELECT msg_partition, msg_offset,
+           (epoch_us(msg_time) - epoch_us(event_time_utc_ts)) / 1e6 AS delay
+    FROM live
+)
+SELECT date_trunc('hour', msg_time) AS hour_start, count(*) AS message_count,
+       count(*) - count(delay) AS unusable_count, count(*) FILTER (delay > 600) AS late_count,
+       {FLAGGED_COUNT} AS high_risk_count, max(delay) AS max_delay_seconds
+FROM decoded LEFT JOIN delays USING (msg_partition, msg_offset) GROUP BY hour_start
+"""
+
+
 def stream_merchant_risk_windows(spark: SparkSession, archive: str) -> DataFrame:
     """Each merchant's traffic and risk over an hour that slides by quarter hours."""
     _, run, output = _fresh_run(spark, "windows")
@@ -342,7 +368,8 @@ def stream_model_refresh(spark: SparkSession, archive: str, periods: int = 3) ->
 
     def score(delivery: DataFrame) -> None:
         topic.restore(delivery)
-        scoring.start_live_model_scoring(topic.stream(spark), registry, output, run).awaitTermination()
+        arrived = topic.stream(spark)
+        scoring.start_live_model_scoring(arrived, registry, output, run).awaitTermination()
 
     def retrain(reported: DataFrame) -> None:
         reported.write.mode("append").parquet(disputes)

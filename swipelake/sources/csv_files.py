@@ -21,13 +21,13 @@ LINES_PER_PIECE = 500_000
 
 
 def read_records(spark: SparkSession, folder: str) -> DataFrame:
-    """Every line as a transaction, by position and in one pass, with the ``file_path`` it is from."""
+    """Every line as a transaction, read by position, with the ``file_path`` it is from."""
     reader = spark.read.schema(TRANSACTION).options(recursiveFileLookup=True, **CSV_DIALECT)
     return reader.csv(folder).select("*", "_metadata.file_path")
 
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Every line as ``line_text``, with its ``file_path`` and the byte at which its split starts."""
+    """Every line as ``line_text``, with its ``file_path`` and the first byte of its split."""
     return _located(spark.read.text(folder, recursiveFileLookup=True))
 
 
@@ -48,7 +48,8 @@ def delivery_name(file_path: Column) -> Column:
     """The name under which the file at a URI was delivered."""
     path = _percent_decoded(file_path)
     pieced = F.regexp_extract(path, r"/file_name=([^/]+)/", 1)
-    return F.when(pieced != "", _percent_decoded(pieced)).otherwise(F.substring_index(path, "/", -1))
+    single_file = F.substring_index(path, "/", -1)
+    return F.when(pieced != "", _percent_decoded(pieced)).otherwise(single_file)
 
 
 def _percent_decoded(text: Column) -> Column:
@@ -105,9 +106,8 @@ def restore_files(lines: DataFrame, folder: str, lines_per_piece: int = LINES_PE
 
     A file can only be written by one task, so a long delivery is restored as several pieces.
     """
-    pieced = lines.select(
-        "file_name", "line_no", "line_text", F.floor(F.col("line_no") / lines_per_piece).alias("piece")
-    )
+    piece = F.floor(F.col("line_no") / lines_per_piece)
+    pieced = lines.select("file_name", "line_no", "line_text", piece.alias("piece"))
     first_lines = lines.where(F.col("line_no") == 1).select("file_name", "line_text")
     headers = (
         pieced.select("file_name", "piece", F.lit(1).alias("line_no"))

@@ -32,7 +32,7 @@ def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
 
 
 def stream_parquet(spark: SparkSession, path: str, schema: StructType, **options: int) -> DataFrame:
-    """Streams a Parquet folder, or a single Parquet file, which Spark only accepts as a pattern."""
+    """Streams a Parquet folder, or a single file, which Spark only accepts as a pattern."""
     if Location(spark, path).is_file():
         path = re.sub(r"(.)$", r"[\1]", path)
     return spark.readStream.schema(schema).options(**options).parquet(path)
@@ -65,14 +65,16 @@ class Table:
         self._folder.make_folder()
         return self
 
-    def open_for_maintenance(self) -> "Table":
+    def open_for_maintenance(self, partitions: Sequence[str] | None = None) -> "Table":
         """The table with its interrupted rewrite finished and with every column its files hold.
 
-        Jobs add columns to the standard layouts, and a rewrite must not lose any of them.
+        Jobs add columns to the standard layouts, and a rewrite must not lose any of them. If only
+        some ``partitions`` will be rewritten, only their files are inspected.
         """
         self.recover()
+        folders = [self.path] if partitions is None else self._folders_of(partitions)
         try:
-            stored = self.spark.read.option("mergeSchema", True).parquet(self.path).schema
+            stored = self.spark.read.option("mergeSchema", True).parquet(*folders).schema
         except AnalysisException as error:
             if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
                 raise
@@ -88,14 +90,13 @@ class Table:
         """The rows of the named partitions. The files of other partitions are not even listed."""
         if not self._folder.exists():
             raise FileNotFoundError(f"There is no table at {self.path}.")
-        wanted = {f"{self.partition_by}={value}" for value in partitions}
-        folders = [f"{self.path}/{name}" for name in self._folder.names() if name in wanted]
+        folders = self._folders_of(partitions)
         return self._scan(*folders) if folders else empty_frame(self.spark, self.schema)
 
     def partitions(self) -> list[str]:
         """The partitions that have a folder, whether or not it holds rows."""
-        prefix = f"{self.partition_by}="
-        return [name.removeprefix(prefix) for name in self._folder.names() if name.startswith(prefix)]
+        prefix, names = f"{self.partition_by}=", self._folder.names()
+        return [name.removeprefix(prefix) for name in names if name.startswith(prefix)]
 
     def in_partitions(self, partitions: Sequence[str]) -> Column:
         """A filter for the named partitions, by which Spark prunes the scan of a like table."""
@@ -167,16 +168,20 @@ class Table:
             kept = self.read_partitions(touched).join(rows, list(keys), "left_anti")
             self.rewrite(kept.unionByName(rows, allowMissingColumns=True), touched)
 
-    def delete(self, keys: DataFrame) -> None:
-        """Removes the rows that match a row of ``keys``, rewriting only partitions that hold one."""
+    def delete(self, keys: DataFrame, partitions: Sequence[str] | None = None) -> None:
+        """Removes the rows that match a row of ``keys``, rewriting only partitions that hold one.
+
+        A caller that already knows these ``partitions`` spares the search for them.
+        """
         self.recover()
-        matches = self.read().join(keys, keys.columns, "left_semi")
         if self.partition_by is None:
-            if not matches.isEmpty():
-                self.rewrite(self.read().join(keys, keys.columns, "left_anti"))
-        elif touched := self.partitions_of(matches):
-            kept = self.read_partitions(touched).join(keys, keys.columns, "left_anti")
-            self.rewrite(kept, touched)
+            self.rewrite(self.read().join(keys, keys.columns, "left_anti"))
+            return
+        if partitions is None:
+            partitions = self.partitions_of(self.read().join(keys, keys.columns, "left_semi"))
+        if partitions:
+            kept = self.read_partitions(partitions).join(keys, keys.columns, "left_anti")
+            self.rewrite(kept, partitions)
 
     def recover(self) -> None:
         """Finishes a rewrite that was cut short. Call it before reading rows for a new rewrite."""
@@ -184,13 +189,17 @@ class Table:
             staging = self._rewrites / name
             if (staging / _STAGED).exists() and not (staging / _SETTLED).exists():
                 self._publish_staged(staging)
-                log.warning("Finished an interrupted rewrite; %s is no longer needed.", staging.path)
+                log.warning("Finished an interrupted rewrite; %s may now be removed.", staging.path)
 
     def leftover_copies(self) -> list[str]:
-        """Folders of rows that interrupted rewrites staged. They are left for a person to remove."""
+        """Folders of rows that interrupted rewrites staged, which a person has to remove."""
         copies = [self._rewrites / name / "rows" for name in self._rewrites.names()]
         return [copy.path for copy in copies if copy.exists()]
 
+    def _folders_of(self, partitions: Iterable[str]) -> list[str]:
+        present = sorted(set(partitions).intersection(self.partitions()))
+        return [f"{self.path}/{self.partition_by}={value}" for value in present]
+
     def _scan(self, *folders: str) -> DataFrame:
         reader = self.spark.read.schema(self.schema).option("basePath", self.path)
         return reader.parquet(*folders).select(*self.schema.names)
@@ -223,7 +232,7 @@ class Table:
         return observation.get
 
     def _balanced(self, rows: DataFrame) -> DataFrame:
-        """Gives a small partition one file and splits a large one over as many tasks as it needs."""
+        """Gives a small partition one file and splits a large one over many tasks."""
         return rows.hint("rebalance", self.partition_by) if self.partition_by else rows
 
 

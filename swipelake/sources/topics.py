@@ -118,7 +118,9 @@ class FolderTopic:
 
     def outgoing(self, messages: DataFrame) -> DataFrame:
         return messages.select(
-            F.lit(self.name).alias("msg_topic"), F.current_timestamp().alias("msg_time"), "msg_value"
+            F.lit(self.name).alias("msg_topic"),
+            F.current_timestamp().alias("msg_time"),
+            "msg_value",
         )
 
     def sink_options(self) -> dict[str, str]:

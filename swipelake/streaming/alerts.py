@@ -8,9 +8,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType, TimestampType
 
-from swipelake.functions.times import DAY, instant_at
-from swipelake.operators.alerts import CASE_KEY, as_single_cases, merge_cases, with_first_chargeback
-from swipelake.operators.card_profiles import blocked_card_uses
+from swipelake.functions.times import DAY
+from swipelake.operators.alerts import (
+    CASE_KEY,
+    as_single_cases,
+    revise_cases,
+    with_first_chargeback,
+)
+from swipelake.operators.card_profiles import blocked_card_uses, updates_of_blocked_cards
 from swipelake.operators.common import union_all
 from swipelake.operators.layers import score_transactions
 from swipelake.operators.messages import alert_messages, encode_messages, valid_messages
@@ -18,7 +23,8 @@ from swipelake.schemas import POSITION, SILVER, TRANSACTION, TRANSACTION_SUMMARY
 from swipelake.sources.archive import FEEDS
 from swipelake.sources.filesystem import Location
 from swipelake.sources.topics import StartAt, Topic
-from swipelake.streaming.runtime import BatchLog, RecentRows, StreamRun
+from swipelake.streaming.logs import BatchLog, DailyLog, last_versions
+from swipelake.streaming.runtime import StreamRun
 from swipelake.workspace import Workspace
 
 ALERT = record(*POSITION, *TRANSACTION, run_no=IntegerType())
@@ -78,6 +84,7 @@ def start_alerts(
 
 
 def read_alerts(spark: SparkSession, output: str) -> DataFrame:
+    """The alerts that :func:`start_alerts` has committed."""
     return spark.read.schema(ALERT).parquet(output)
 
 
@@ -91,29 +98,28 @@ def start_alert_cases(
 ) -> StreamingQuery:
     """Bundles each card's alerts into cases that stay open for ``length`` from their first alert.
 
-    Micro-batches must follow broker time; the order within one does not matter. The only state
-    is the cases that are still open, which are read back from the output.
+    The only state is the recent cases, which are read back from the output. Partitions of the
+    topic may trail each other by less than ``length``: an alert that turns out to precede a case
+    then opens it earlier, and the case is withdrawn under its old opening time.
     """
+    cases = DailyLog(messages.sparkSession, output, CASE, "opened_at").create_if_missing()
 
-    def bundle(batch: DataFrame, batch_id: int) -> None:
-        cases = BatchLog(batch.sparkSession, output, CASE)
-        with Workspace(batch.sparkSession, "cases") as workspace:
-            alerts, seen = workspace.store_and_measure(batch, first=F.min(F.unix_micros("opened_at")))
-            if seen["first"] is None:
-                return
-            still_open = (
-                cases.latest(CASE_KEY, before_batch=batch_id)
-                .where(F.col("opened_at") > instant_at(seen["first"]) - length)
-                .join(alerts.select("card_id").distinct(), "card_id", "left_semi")
-            )
-            cases.write(merge_cases(union_all([still_open, alerts]), length, workspace), batch_id)
+    def bundle(batch: DataFrame, batch_id: int, workspace: Workspace) -> None:
+        alerts, count = workspace.store_and_count(batch)
+        if count:
+            nearby = last_versions(cases.recall(alerts, batch_id, "card_id", length), CASE_KEY)
+            cases.append(revise_cases(_not_withdrawn(nearby), alerts, length, workspace), batch_id)
 
     return run.for_each_batch(as_single_cases(alert_messages(messages)), bundle)
 
 
 def read_alert_cases(spark: SparkSession, output: str) -> DataFrame:
     """All cases as they stand now, open ones included."""
-    return BatchLog(spark, output, CASE).latest(CASE_KEY)
+    return _not_withdrawn(DailyLog(spark, output, CASE, "opened_at").latest(CASE_KEY))
+
+
+def _not_withdrawn(cases: DataFrame) -> DataFrame:
+    return cases.where(F.col("alert_count") > 0)
 
 
 def start_alert_outcomes(
@@ -136,16 +142,19 @@ def start_alert_outcomes(
             chargebacks.select("transaction_id", "chargeback_id", "reported_at", "reason"),
         ]
     ).withColumn("seen_at", F.coalesce("msg_time", "reported_at"))
-    is_alert, has_id = F.col("msg_time").isNotNull(), F.col("transaction_id").isNotNull()
-
-    def match(batch: DataFrame, batch_id: int) -> None:
-        with Workspace(batch.sparkSession, "outcomes") as workspace:
-            batch = workspace.store(batch)
-            memory = RecentRows(run, batch, "transaction_id", "seen_at")
-            related = memory.add_and_recall(batch.where(has_id), within, workspace)
-            alerts = union_all([related, batch.where(~has_id)]).where(is_alert).select(*alert_columns)
-            outcomes = with_first_chargeback(alerts, related.where(~is_alert), within)
-            BatchLog(batch.sparkSession, output, ALERT_OUTCOME).write(outcomes, batch_id)
+    is_alert = F.col("msg_time").isNotNull()
+    spark = messages.sparkSession
+    memory = DailyLog(spark, f"{run.checkpoint}/memory", events.schema, "seen_at")
+    outcomes = BatchLog(spark, output, ALERT_OUTCOME).create_if_missing()
+
+    def match(batch: DataFrame, batch_id: int, workspace: Workspace) -> None:
+        batch = workspace.store(batch)
+        earlier = memory.recall(batch, batch_id, "transaction_id", within)
+        related = union_all([batch, earlier])
+        alerts = related.where(is_alert).select(*alert_columns, F.isnull("batch_id").alias("new"))
+        matched = with_first_chargeback(alerts, related.where(~is_alert), within, workspace)
+        outcomes.write(matched.where(F.col("new") | F.isnotnull("chargeback_id")), batch_id)
+        memory.append(batch, batch_id)
 
     return run.for_each_batch(events, match)
 
@@ -162,16 +171,20 @@ def start_blocked_card_alerts(
 
     The table of card updates is read afresh for each micro-batch, so a new block needs no restart.
     """
+    spark = messages.sparkSession
     transactions = valid_messages(messages).select(*POSITION.names, *TRANSACTION_SUMMARY)
+    uses = BatchLog(spark, output, BLOCKED_USE).create_if_missing()
 
-    def check(batch: DataFrame, batch_id: int) -> None:
-        with Workspace(batch.sparkSession, "blocked") as workspace:
-            updates = batch.sparkSession.read.schema(FEEDS["card_updates"]).parquet(card_updates_path)
-            uses = blocked_card_uses(batch, updates, workspace)
-            BatchLog(batch.sparkSession, output, BLOCKED_USE).write(uses, batch_id)
+    def check(batch: DataFrame, batch_id: int, workspace: Workspace) -> None:
+        batch = workspace.store(batch)
+        updates = spark.read.schema(FEEDS["card_updates"]).parquet(card_updates_path)
+        statuses = updates.select("card_id", "changed_at", "update_id", "card_status")
+        relevant = workspace.store(updates_of_blocked_cards(statuses, batch))
+        uses.write(blocked_card_uses(batch, relevant, workspace), batch_id)
 
     return run.for_each_batch(transactions, check)
 
 
 def read_blocked_card_alerts(spark: SparkSession, output: str) -> DataFrame:
+    """Every use of a blocked or closed card so far."""
     return BatchLog(spark, output, BLOCKED_USE).read()

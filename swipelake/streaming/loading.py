@@ -13,11 +13,21 @@ from swipelake.operators.csv_lines import with_record
 from swipelake.operators.layers import card_daily_features, combine_card_days, to_bronze
 from swipelake.operators.messages import first_message, valid_messages, with_rejection_reason
 from swipelake.plans.ingest import refused_files_path
-from swipelake.schemas import BRONZE, CARD_DAY, GOLD, MESSAGE, MESSAGE_ORDER, POSITION, SILVER, record
+from swipelake.schemas import (
+    BRONZE,
+    CARD_DAY,
+    GOLD,
+    MESSAGE,
+    MESSAGE_ORDER,
+    POSITION,
+    SILVER,
+    record,
+)
 from swipelake.sources import csv_files
 from swipelake.sources.filesystem import Location
-from swipelake.sources.tables import gold_table, silver_table
-from swipelake.streaming.runtime import BatchLog, StreamRun
+from swipelake.sources.tables import Table, gold_table, silver_table
+from swipelake.streaming.logs import BatchLog
+from swipelake.streaming.runtime import StreamRun
 from swipelake.workspace import Workspace
 
 log = logging.getLogger(__name__)
@@ -39,24 +49,25 @@ def start_bronze_loading(
     Files must appear whole, by a move. Those without the standard header are refused and listed
     in a table beside bronze.
     """
+    bronze = BatchLog(spark, bronze_path, LANDED_BRONZE).create_if_missing()
+    report = refused_files_path(bronze_path)
+    is_accepted = is_standard_header(F.col("header"))
 
-    def load(lines: DataFrame, batch_id: int) -> None:
-        session = lines.sparkSession
-        files = csv_files.file_headers(lines)
-        with Workspace(session, "landing") as workspace:
-            refused, count = workspace.store_and_count(files.where(~is_standard_header(F.col("header"))))
-            if count:
-                report = refused_files_path(bronze_path)
-                BatchLog(session, report, refused.schema).write(refused, batch_id)
-                log.warning("Refused %d file(s) for their header; see %s.", count, report)
-            records = to_bronze(with_record(lines.join(refused, "file_path", "left_anti")))
-            named = records.withColumn("file_name", csv_files.delivery_name(F.col("file_path")))
-            BatchLog(session, bronze_path, LANDED_BRONZE).write(named, batch_id)
+    def load(lines: DataFrame, batch_id: int, workspace: Workspace) -> None:
+        files, seen = workspace.store_and_measure(
+            csv_files.file_headers(lines), refused=F.count_if(~is_accepted)
+        )
+        if seen["refused"]:
+            BatchLog(spark, report, files.schema).write(files.where(~is_accepted), batch_id)
+            log.warning("Refused %d file(s) for their header; see %s.", seen["refused"], report)
+        accepted = lines.join(files.where(is_accepted), "file_path")
+        bronze.write(to_bronze(with_record(accepted)), batch_id)
 
     return run.for_each_batch(csv_files.stream_lines(spark, landing), load)
 
 
 def read_landed_bronze(spark: SparkSession, bronze_path: str) -> DataFrame:
+    """The rows that :func:`start_bronze_loading` has loaded, each with the name of its file."""
     return BatchLog(spark, bronze_path, LANDED_BRONZE).read()
 
 
@@ -68,35 +79,48 @@ def start_silver_loading(messages: DataFrame, silver_path: str, run: StreamRun)
     normally just appends. Stored rows are only replaced when a batch is repeated, or when a
     lagging partition delivers a message that is older than the one already loaded.
     """
+    spark = messages.sparkSession
+    silver = silver_table(spark, silver_path, LIVE_SILVER).create_if_missing()
     valid = valid_messages(messages)
     ledger = valid.groupBy("transaction_id").agg(
-        F.min(F.struct(*MESSAGE_ORDER)).alias("first_ever"), F.count("*").alias("copies_ever")
+        F.count("*").alias("copies_ever"),
+        F.min(F.struct(*MESSAGE_ORDER)).alias("first_ever"),
+        F.min("transaction_date").alias("earliest_date"),
+        F.max("transaction_date").alias("latest_date"),
     )
-    silver_table(messages.sparkSession, silver_path).create_if_missing()
 
-    def load(batch: DataFrame, batch_id: int) -> None:
-        session = batch.sparkSession
-        firsts = (
+    def load(batch: DataFrame, batch_id: int, workspace: Workspace) -> None:
+        firsts, seen = workspace.store_and_measure(
             batch.groupBy("transaction_id")
             .agg(
                 first_message(valid).alias("first"),
-                F.min("first_ever").alias("first_ever"),
                 (F.max("copies_ever") > F.count("msg_time")).alias("is_loaded"),
+                *(F.max(name).alias(name) for name in ledger.columns[1:]),
             )
             .select("*", "first.*")
             .where(F.struct(*MESSAGE_ORDER) == F.col("first_ever"))
-            .select(*LIVE_SILVER.names, "is_loaded")
+            .select(*LIVE_SILVER.names, "is_loaded", "earliest_date", "latest_date"),
+            loaded=F.count_if("is_loaded"),
         )
-        silver = silver_table(session, silver_path, LIVE_SILVER)
-        with Workspace(session, "silver") as workspace:
-            firsts, seen = workspace.store_and_measure(firsts, loaded=F.count_if("is_loaded"))
-            if _is_repeated(session, run, batch_id) or seen["loaded"]:
-                silver.open_for_maintenance().delete(firsts.select("transaction_id"))
-            silver.append(firsts)
+        if _is_repeated(spark, run, batch_id):
+            _withdraw(silver, firsts)
+        elif seen["loaded"]:
+            _withdraw(silver, firsts.where("is_loaded"))
+        silver.append(firsts)
 
     return run.for_each_batch(union_all([valid, ledger]), load, mode="update")
 
 
+def _withdraw(silver: Table, transactions: DataFrame) -> None:
+    """Deletes transactions from silver, searching only the dates that their messages spanned."""
+    silver.recover()
+    dates = F.explode(F.sequence("earliest_date", "latest_date")).alias("transaction_date")
+    spanned = silver.read_partitions(silver.partitions_of(transactions.select(dates)))
+    ids = transactions.select("transaction_id")
+    if holding := silver.partitions_of(spanned.join(ids, "transaction_id", "left_semi")):
+        silver.open_for_maintenance(holding).delete(ids, holding)
+
+
 def _is_repeated(spark: SparkSession, run: StreamRun, batch_id: int) -> bool:
     """Notes that a batch is about to write, and tells whether it may have written before."""
     note = Location(spark, run.checkpoint) / "writing"
@@ -109,21 +133,19 @@ def start_gold_loading(messages: DataFrame, gold_path: str, run: StreamRun) -> S
     """Adds each micro-batch of valid messages onto the card-days of a gold table of its own.
 
     The table is the only state, so a message may be arbitrarily late: it just rewrites its date.
-    Each row notes the last batch that it includes, which keeps a repeated batch from counting twice.
+    Each row notes the last batch that it includes, so a repeated batch does not count twice.
     """
-    gold_table(messages.sparkSession, gold_path).create_if_missing()
+    gold = gold_table(messages.sparkSession, gold_path, LIVE_GOLD).create_if_missing()
 
-    def load(batch: DataFrame, batch_id: int) -> None:
-        gold = gold_table(batch.sparkSession, gold_path, LIVE_GOLD)
+    def load(batch: DataFrame, batch_id: int, workspace: Workspace) -> None:
         gold.recover()
-        with Workspace(batch.sparkSession, "gold") as workspace:
-            features = card_daily_features(batch, F.count("risk_score").alias("scored_tx_count"))
-            additions = workspace.store(features.withColumn("batch_id", F.lit(batch_id).cast("long")))
-            if dates := gold.partitions_of(additions):
-                stored = gold.read_partitions(dates)
-                pending = additions.join(stored.where(F.col("batch_id") == batch_id), CARD_DAY, "left_anti")
-                merged = combine_card_days(union_all([stored, pending]), F.max("batch_id").alias("batch_id"))
-                gold.rewrite(merged, dates)
+        features = card_daily_features(batch, F.count("risk_score").alias("scored_tx_count"))
+        additions = workspace.store(features.withColumn("batch_id", F.lit(batch_id).cast("long")))
+        if dates := gold.partitions_of(additions):
+            stored = gold.read_partitions(dates)
+            already_added = stored.where(F.col("batch_id") == batch_id)
+            parts = union_all([stored, additions.join(already_added, CARD_DAY, "left_anti")])
+            gold.rewrite(combine_card_days(parts, F.max("batch_id").alias("batch_id")), dates)
 
     needed = [*CARD_DAY, "amount", "is_high_risk", "risk_score"]
     return run.for_each_batch(valid_messages(messages).select(*needed), load)
@@ -132,19 +154,24 @@ def start_gold_loading(messages: DataFrame, gold_path: str, run: StreamRun) -> S
 def start_dead_letter_routing(
     messages: DataFrame, passed_path: str, dead_letter_path: str, run: StreamRun
 ) -> StreamingQuery:
-    """Writes each message to exactly one table: decoded if it is usable, else untouched with a reason."""
+    """Writes each message to one table: decoded if it is usable, else untouched with a reason."""
+    passed = BatchLog(messages.sparkSession, passed_path, PASSED_MESSAGE).create_if_missing()
+    dead = BatchLog(messages.sparkSession, dead_letter_path, DEAD_LETTER).create_if_missing()
+    is_usable = F.col("reason").isNull()
 
-    def route(batch: DataFrame, batch_id: int) -> None:
-        session, is_usable = batch.sparkSession, F.col("reason").isNull()
+    def route(batch: DataFrame, batch_id: int, _: Workspace) -> None:
         batch.persist()
         try:
-            BatchLog(session, passed_path, PASSED_MESSAGE).write(batch.where(is_usable), batch_id)
-            BatchLog(session, dead_letter_path, DEAD_LETTER).write(batch.where(~is_usable), batch_id)
+            passed.write(batch.where(is_usable), batch_id)
+            dead.write(batch.where(~is_usable), batch_id)
         finally:
             batch.unpersist()
 
-    return run.for_each_batch(with_rejection_reason(messages), route)
+    kept_bytes = F.when(~is_usable, F.col("msg_value"))
+    judged = with_rejection_reason(messages).withColumn("msg_value", kept_bytes)
+    return run.for_each_batch(judged, route)
 
 
 def read_dead_letters(spark: SparkSession, dead_letter_path: str) -> DataFrame:
+    """Every unusable message so far, with the reason."""
     return BatchLog(spark, dead_letter_path, DEAD_LETTER).read()

@@ -1,4 +1,4 @@
-"""Streams that watch event-time windows of the live feed.
+"""Streams that watch time windows of the live feed.
 
 Whether a message is in time is judged by its own broker time, not by when the job happens to read
 it, so the results do not depend on batch boundaries or on how far the job lags behind.
@@ -12,12 +12,13 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DoubleType, LongType, StringType, TimestampType
 
 from swipelake.functions import risk
-from swipelake.functions.times import HOUR, MINUTE, interval_text
+from swipelake.functions.times import DAY, HOUR, MINUTE, interval_text, seconds_between
 from swipelake.operators.common import union_all
-from swipelake.operators.messages import timely_messages
+from swipelake.operators.messages import timely_messages, with_rejection_reason
 from swipelake.operators.patterns import USE, rapid_uses
 from swipelake.schemas import SILVER, record
-from swipelake.streaming.runtime import BatchLog, RecentRows, StreamRun
+from swipelake.streaming.logs import BatchLog, DailyLog
+from swipelake.streaming.runtime import StreamRun
 from swipelake.workspace import Workspace
 
 MAX_DELAY = 10 * MINUTE
@@ -35,6 +36,15 @@ MERCHANT_WINDOW = record(
 
 VELOCITY_ALERT = record(*(SILVER[name] for name in USE), tx_count_10m=LongType())
 
+FEED_HEALTH = record(
+    hour_start=TimestampType(),
+    message_count=LongType(),
+    unusable_count=LongType(),
+    late_count=LongType(),
+    high_risk_count=LongType(),
+    max_delay_seconds=DoubleType(),
+)
+
 
 def start_merchant_windows(
     messages: DataFrame,
@@ -62,17 +72,17 @@ def start_merchant_windows(
         .withWatermark("event_time_utc_ts", patience)
         .where(F.col("event_time_utc_ts").isNull())
     )
+    window = F.window("event_time_utc_ts", interval_text(length), interval_text(slide))
     windows = (
         union_all([sales, broker_clock])
-        .groupBy("merchant", F.window("event_time_utc_ts", interval_text(length), interval_text(slide)))
+        .groupBy("merchant", window)
         .agg(*risk.volume_measures(), F.max("risk_score").alias("max_risk_score"))
         .withColumns({"window_start": F.col("window.start"), "window_end": F.col("window.end")})
     )
-
-    def report(batch: DataFrame, batch_id: int) -> None:
-        BatchLog(batch.sparkSession, output, MERCHANT_WINDOW).write(batch, batch_id)
-
-    return run.for_each_batch(windows, report, mode="update")
+    reports = BatchLog(messages.sparkSession, output, MERCHANT_WINDOW).create_if_missing()
+    return run.for_each_batch(
+        windows, lambda batch, batch_id, _: reports.write(batch, batch_id), mode="update"
+    )
 
 
 def read_merchant_windows(spark: SparkSession, output: str) -> DataFrame:
@@ -88,19 +98,56 @@ def start_velocity_alerts(
     A use that arrives out of order also counts for the uses after it, whose alerts are then raised
     or written again with a higher count. A resent message counts once.
     """
+    spark = messages.sparkSession
+    uses = timely_messages(messages, MAX_DELAY).select(*USE)
+    memory = DailyLog(spark, f"{run.checkpoint}/memory", uses.schema, "event_time_utc_ts")
+    alerts = BatchLog(spark, output, VELOCITY_ALERT).create_if_missing()
 
-    def count(batch: DataFrame, batch_id: int) -> None:
-        with Workspace(batch.sparkSession, "velocity") as workspace:
-            batch = workspace.store(batch)
-            memory = RecentRows(run, batch, "card_id", "event_time_utc_ts")
-            nearby = memory.add_and_recall(batch, VELOCITY_SPAN, workspace)
-            alerts = rapid_uses(nearby, VELOCITY_SPAN, min_uses).toDF(*VELOCITY_ALERT.names)
-            BatchLog(batch.sparkSession, output, VELOCITY_ALERT).write(alerts, batch_id)
+    def count(batch: DataFrame, batch_id: int, workspace: Workspace) -> None:
+        batch = workspace.store(batch)
+        earlier = memory.recall(batch, batch_id, "card_id", VELOCITY_SPAN)
+        nearby = union_all([batch, earlier]).select(*USE, F.isnull("batch_id").alias("is_new"))
+        rapid = rapid_uses(nearby, VELOCITY_SPAN, min_uses, workspace)
+        alerts.write(rapid.toDF(*VELOCITY_ALERT.names), batch_id)
+        memory.append(batch, batch_id)
 
-    return run.for_each_batch(timely_messages(messages, MAX_DELAY).select(*USE), count)
+    return run.for_each_batch(uses, count)
 
 
 def read_velocity_alerts(spark: SparkSession, output: str) -> DataFrame:
-    """Each alerted use once, with the highest count that was seen for it."""
-    alerts = BatchLog(spark, output, VELOCITY_ALERT).read()
-    return alerts.groupBy(*USE).agg(F.max("tx_count_10m").alias("tx_count_10m"))
+    """Each alerted use once, with its count so far."""
+    return BatchLog(spark, output, VELOCITY_ALERT).latest(USE)
+
+
+def start_feed_health(
+    messages: DataFrame, output: str, run: StreamRun, partition_lag: timedelta = DAY
+) -> StreamingQuery:
+    """Counts each hour's unusable, late and flagged messages, to notice when a sender breaks.
+
+    Hours are those of the broker, so unreadable messages have one too. The state is one row for
+    each hour within ``partition_lag`` of the newest message.
+    """
+    is_usable = F.col("reason").isNull()
+    delay = F.when(is_usable, seconds_between("event_time_utc_ts", "msg_time"))
+    hours = (
+        with_rejection_reason(messages)
+        .withWatermark("msg_time", interval_text(partition_lag))
+        .groupBy(F.window("msg_time", interval_text(HOUR)))
+        .agg(
+            F.count("*").alias("message_count"),
+            F.count_if(~is_usable).alias("unusable_count"),
+            F.count_if(delay > MAX_DELAY.total_seconds()).alias("late_count"),
+            F.count_if(risk.is_flagged()).alias("high_risk_count"),
+            F.max(delay).alias("max_delay_seconds"),
+        )
+        .withColumn("hour_start", F.col("window.start"))
+    )
+    reports = BatchLog(messages.sparkSession, output, FEED_HEALTH).create_if_missing()
+    return run.for_each_batch(
+        hours, lambda batch, batch_id, _: reports.write(batch, batch_id), mode="update"
+    )
+
+
+def read_feed_health(spark: SparkSession, output: str) -> DataFrame:
+    """Every hour with messages as it stands now, the current one included."""
+    return BatchLog(spark, output, FEED_HEALTH).latest(["hour_start"])

@@ -1,21 +1,18 @@
-"""How streaming jobs are started, and the sinks that make a repeated micro-batch harmless."""
+"""How streaming jobs are started."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
-from pyspark.sql.types import DateType, LongType, StructType
 
-from swipelake.functions.times import interval_text, shifted, utc_date
-from swipelake.operators.common import join_summary, union_all
-from swipelake.schemas import record
-from swipelake.sources.tables import Table
+from swipelake.functions.times import interval_text
 from swipelake.sources.topics import Topic
 from swipelake.workspace import Workspace
 
+BatchHandler = Callable[[DataFrame, int, Workspace], None]
+
 
 @dataclass(frozen=True)
 class StreamRun:
@@ -46,76 +43,17 @@ class StreamRun:
         return writer.options(**topic.sink_options()).start()
 
     def for_each_batch(
-        self, rows: DataFrame, handle: Callable[[DataFrame, int], None], mode: str = "append"
+        self, rows: DataFrame, handle: BatchHandler, mode: str = "append"
     ) -> StreamingQuery:
-        """Calls ``handle`` for each micro-batch. After a stop, the last one may come again."""
-        return self.writer(rows).outputMode(mode).foreachBatch(handle).start()
-
-
-class BatchLog:
-    """A Parquet table with one folder for each micro-batch, which a repeated batch overwrites.
-
-    A result that changes later is written again rather than updated, so a micro-batch costs only
-    its own rows; :meth:`latest` reads the current state.
-    """
+        """Calls ``handle`` with each micro-batch, its id and a workspace that lasts for the call.
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType):
-        self._columns = schema.names
-        self._table = Table(spark, path, record(*schema, batch_id=LongType()), "batch_id")
-        self._table.create_if_missing()
-
-    def write(self, rows: DataFrame, batch_id: int) -> None:
-        folder = f"{self._table.path}/batch_id={batch_id}"
-        rows.select(*self._columns).write.mode("overwrite").parquet(folder)
-
-    def read(self) -> DataFrame:
-        return self._table.read().drop("batch_id")
-
-    def latest(self, keys: Sequence[str], before_batch: int | None = None) -> DataFrame:
-        """The last row written for each key, optionally as it stood before the given batch."""
-        rows = self._table.read()
-        if before_batch is not None:
-            rows = rows.where(F.col("batch_id") < before_batch)
-        values = F.struct(*(name for name in self._columns if name not in keys))
-        return (
-            rows.groupBy(*keys)
-            .agg(F.max_by(values, "batch_id").alias("values"))
-            .select(*keys, "values.*")
-            .select(*self._columns)
-        )
-
-
-class RecentRows:
-    """A job's memory of the rows it has seen, kept by date in its checkpoint folder.
-
-    Unlike the state store, which holds all state of a key in one task, this memory is a table:
-    the skew-proof batch operators can work on it, and nothing is lost to a watermark. Only the
-    dates around a micro-batch are read, so old dates cost nothing but their storage.
-    """
-
-    def __init__(self, run: StreamRun, like: DataFrame, key: str, time: str):
-        self._key, self._time = key, time
-        schema = record(*like.schema, day=DateType())
-        self._table = Table(like.sparkSession, f"{run.checkpoint}/memory", schema, "day")
+        After a stop, the last batch may come again. The workspace belongs to the session that
+        started the job: in the session of a stateful stream Spark turns adaptive execution off,
+        and with it the splitting of hot keys and the sizing of files.
+        """
 
-    def add_and_recall(self, batch: DataFrame, reach: timedelta, workspace: Workspace) -> DataFrame:
-        """Remembers the batch and returns it together with its keys' rows within ``reach`` of it.
+        def handle_in_workspace(batch: DataFrame, batch_id: int) -> None:
+            with Workspace(rows.sparkSession, "batch") as workspace:
+                handle(batch, batch_id, workspace)
 
-        Equal rows are returned once, which also covers those that a repeated batch adds again.
-        """
-        periods = batch.groupBy(self._key).agg(
-            shifted(F.min(self._time), -reach).alias("_from"),
-            shifted(F.max(self._time), reach).alias("_until"),
-        )
-        ends = [utc_date(shifted(self._time, step)) for step in (-reach, reach)]
-        days = batch.select(*ends).toDF("first", "last").distinct()
-        days = days.select(F.explode(F.sequence("first", "last")).alias("day"))
-
-        known = [batch]
-        if self._table.partitions():
-            nearby = self._table.read_partitions(self._table.partitions_of(days))
-            in_period = F.col(self._time).between(F.col("_from"), F.col("_until"))
-            recalled = join_summary(nearby, periods, self._key).where(in_period)
-            known.append(workspace.store(recalled.select(*batch.columns)))
-        self._table.append(batch.withColumn("day", utc_date(self._time)))
-        return union_all(known).distinct()
+        return self.writer(rows).outputMode(mode).foreachBatch(handle_in_workspace).start()

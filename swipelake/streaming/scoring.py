@@ -15,7 +15,9 @@ from swipelake.models.logistic import LogisticModel
 from swipelake.models.registry import ModelRegistry
 from swipelake.operators.messages import valid_messages
 from swipelake.schemas import POSITION, record
-from swipelake.streaming.runtime import BatchLog, StreamRun
+from swipelake.streaming.logs import BatchLog
+from swipelake.streaming.runtime import StreamRun
+from swipelake.workspace import Workspace
 
 log = logging.getLogger(__name__)
 
@@ -33,6 +35,7 @@ def start_model_scoring(
 
 
 def read_scores(spark: SparkSession, output: str) -> DataFrame:
+    """The scores that :func:`start_model_scoring` has committed."""
     return spark.read.schema(SCORE).parquet(output)
 
 
@@ -40,20 +43,21 @@ def start_live_model_scoring(
     messages: DataFrame, registry_path: str, output: str, run: StreamRun
 ) -> StreamingQuery:
     """Scores each micro-batch with the version that is live then, so a switch needs no restart."""
+    registry = ModelRegistry(messages.sparkSession, registry_path)
+    scores = BatchLog(messages.sparkSession, output, VERSIONED_SCORE).create_if_missing()
 
-    def score(batch: DataFrame, batch_id: int) -> None:
-        registry = ModelRegistry(batch.sparkSession, registry_path)
+    def score(batch: DataFrame, batch_id: int, _: Workspace) -> None:
         version = registry.live_version()
-        scores = batch.withColumns(
+        scored = batch.withColumns(
             {"fraud_probability": registry.probability(version), "model_version": F.lit(version)}
         )
-        BatchLog(batch.sparkSession, output, VERSIONED_SCORE).write(scores, batch_id)
+        scores.write(scored, batch_id)
 
     return run.for_each_batch(valid_messages(messages), score)
 
 
 def read_versioned_scores(spark: SparkSession, output: str, registry_path: str) -> DataFrame:
-    """The scores, each with the holdout results of its version and of the version that it replaced."""
+    """The scores, each with the holdout results of its version and of the one it replaced."""
     results = F.lit(None).cast("struct<holdout_auc: double, replaced_auc: double>")
     for trial in ModelRegistry(spark, registry_path).trials():
         if trial.promoted:
@@ -75,16 +79,17 @@ def start_retraining(
 
     The run's interval sets how often that happens. Silver is read afresh for every trial.
     """
+    spark = chargebacks.sparkSession
+    reports = chargebacks.select("transaction_id", "reported_at", "reason")
+    labels = BatchLog(spark, f"{run.checkpoint}/labels", reports.schema)
+    registry = ModelRegistry(spark, registry_path)
 
-    def retrain(batch: DataFrame, batch_id: int) -> None:
-        session = batch.sparkSession
-        labels = BatchLog(session, f"{run.checkpoint}/labels", batch.schema)
+    def retrain(batch: DataFrame, batch_id: int, _: Workspace) -> None:
         labels.write(batch, batch_id)
         known = labels.read()
         latest = known.agg(F.unix_micros(F.max("reported_at"))).first()[0]
         if latest is not None:
             moment = instant_at(latest) + timedelta(microseconds=1)
-            registry = ModelRegistry(session, registry_path)
-            log.info("%s", registry.challenge(batch_id + 1, read_silver(session), known, moment))
+            log.info("%s", registry.challenge(batch_id + 1, read_silver(spark), known, moment))
 
-    return run.for_each_batch(chargebacks.select("transaction_id", "reported_at", "reason"), retrain)
+    return run.for_each_batch(reports, retrain)

@@ -35,17 +35,23 @@ class Workspace:
 
     def __init__(self, spark: SparkSession, label: str):
         self.spark = spark
-        self._folder = OwnedFolder(Location(spark, shared_folder(spark)), f"swipelake-{label}")
-        self._folder.remove_at_exit()
+        self._label = label
+        self._folder: OwnedFolder | None = None
         self._stored = 0
 
     def __enter__(self) -> "Workspace":
         return self
 
     def __exit__(self, *error: object) -> None:
-        self._folder.remove()
+        if self._folder:
+            self._folder.remove()
 
     def path(self, name: str) -> str:
+        """A path inside the workspace, whose folder is made when it is first needed."""
+        if self._folder is None:
+            shared = Location(self.spark, shared_folder(self.spark))
+            self._folder = OwnedFolder(shared, f"swipelake-{self._label}")
+            self._folder.remove_at_exit()
         return f"{self._folder.path}/{name}"
 
     def store(self, rows: DataFrame) -> DataFrame:
@@ -66,7 +72,7 @@ class Workspace:
 
 
 def observe(rows: DataFrame, /, **measures: Column) -> tuple[DataFrame, Observation]:
-    """Attaches aggregates that are evaluated during the next action instead of in a second scan."""
+    """Attaches aggregates that the next action evaluates, which saves a second scan."""
     observation = Observation()
     named = [measure.alias(name) for name, measure in measures.items()]
     return rows.observe(observation, *named), observation
