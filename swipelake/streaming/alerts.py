@@ -145,6 +145,7 @@ def start_alert_outcomes(
     is_alert = F.col("msg_time").isNotNull()
     spark = messages.sparkSession
     memory = DailyLog(spark, f"{run.checkpoint}/memory", events.schema, "seen_at")
+    memory.create_if_missing()
     outcomes = BatchLog(spark, output, ALERT_OUTCOME).create_if_missing()
 
     def match(batch: DataFrame, batch_id: int, workspace: Workspace) -> None:

@@ -101,6 +101,7 @@ def start_velocity_alerts(
     spark = messages.sparkSession
     uses = timely_messages(messages, MAX_DELAY).select(*USE)
     memory = DailyLog(spark, f"{run.checkpoint}/memory", uses.schema, "event_time_utc_ts")
+    memory.create_if_missing()
     alerts = BatchLog(spark, output, VELOCITY_ALERT).create_if_missing()
 
     def count(batch: DataFrame, batch_id: int, workspace: Workspace) -> None:

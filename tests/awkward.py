@@ -173,6 +173,8 @@ def _csv_lines(draw: random.Random) -> list[dict]:
         "first line lost.csv": [None, *file(standard, 3)],
         "types.csv": ['a,,"c,d",e,f', "1,2147483648,1.5,2024-03-01,", "+2,3,NaN,2024-03-01 10:00:00"],
     }
+    files["resent.csv"] = files["resent again.csv"] = files["odd name + 100%=#1.csv"]
+    files["resent backwards.csv"] = [files["resent.csv"][0], *files["resent.csv"][:0:-1]]
     return [
         {"file_name": name, "line_no": number, "line_text": text, "landed_at": at(days=day)}
         for day, (name, lines) in enumerate(sorted(files.items()))

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from swipelake.functions.times import DAY, HOUR, MINUTE
-from swipelake.operators import timelines
+from swipelake.operators import as_of, skew, timelines, trailing
 from swipelake.operators.alerts import as_single_cases, merge_cases
 from swipelake.operators.card_history import spending_history
 from swipelake.operators.quantiles import medians, order_statistics, percentile_rank
@@ -35,24 +35,27 @@ def events(seed, count=300, step=MINUTE):
     ]
 
 
-@pytest.fixture(params=["no busy key", "busy keys", "more busy keys than the list holds"])
+@pytest.fixture(params=["no busy key", "busy keys", "too many busy keys to broadcast"])
 def busy_keys(request, monkeypatch):
     if request.param != "no busy key":
         monkeypatch.setattr(timelines, "BUSY_KEY_ROWS", 5)
-    if request.param.startswith("more"):
-        monkeypatch.setattr(timelines, "MAX_BUSY_KEYS", 1)
+        monkeypatch.setattr(trailing, "MAX_SLIDING_ROWS", 5)
+        monkeypatch.setattr(as_of, "MAX_LISTED_VERSIONS", 5)
+    if request.param.startswith("too many"):
+        monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", 1)
 
 
 @pytest.mark.parametrize("ahead", [False, True])
-def test_join_as_of(spark, busy_keys, ahead):
+def test_join_as_of(spark, workspace, busy_keys, ahead):
     asked = events(1) + [(None, at(), -1), ("hot", None, -2), ("unknown", at(), -3)]
     versions = events(2, 80) + [(None, at(), 0)]
-    joined = timelines.join_as_of(
+    joined = as_of.join_as_of(
         frame(spark, EVENT, asked),
         frame(spark, "key string, since timestamp, version int", versions),
         "key",
         "time",
         ["since", "version"],
+        workspace,
         ahead=ahead,
     )
 
@@ -92,25 +95,37 @@ def test_session_starts(spark):
     assert_same_rows(found.select("id", "session_start"), expected)
 
 
-def test_trailing_sums(spark, busy_keys):
+def test_the_previous_row_is_found_however_old_it_is(spark):
+    rows = events(7, step=MINUTE / 10)
+    expected, before = [], (None, None, None)
+    for row in sorted(rows):
+        expected.append((row[2], before[2] if before[0] == row[0] else None))
+        before = row
+    found = timelines.with_previous(frame(spark, EVENT, rows), "key", "time", "id")
+    assert_same_rows(found.select("id", "previous.id"), expected)
+
+
+def test_trailing_sums(spark, workspace, busy_keys):
     rows, spans = events(5), {"short": 5 * MINUTE, "middle": 10 * MINUTE, "long": HOUR}
-    sums = timelines.trailing_sums(frame(spark, EVENT, rows), "key", "time", {"ids": F.col("id")}, spans)
-    expected = [
-        (
-            key,
-            time,
-            *(sum(n for k, t, n in rows if k == key and time - span < t <= time) for span in spans.values()),
-            max((t for k, t, _ in rows if k == key and t < time), default=None),
-        )
-        for key, time in {row[:2] for row in rows}
-    ]
-    assert_same_rows(sums, expected)
+    sums = trailing.with_trailing_sums(
+        frame(spark, EVENT, rows), "key", "time", {"ids": F.col("id")}, spans, workspace
+    )
+
+    def described(key, time, number):
+        past = [(t, n) for k, t, n in rows if k == key and t <= time]
+        totals = (sum(n for t, n in past if t > time - span) for span in spans.values())
+        return key, time, number, *totals, max((t for t, _ in past if t < time), default=None)
 
+    assert_same_rows(sums, [described(*row) for row in rows])
 
-def test_a_huge_amount_leaves_no_trace_in_later_sums(spark):
-    amounts = [("k", at(minutes=0), 1e300), ("k", at(minutes=30), 0.01), ("k", at(minutes=61), 0.02)]
-    rows = frame(spark, "key string, time timestamp, amount double", amounts)
-    sums = timelines.trailing_sums(rows, "key", "time", {"spend": F.col("amount")}, {"1h": HOUR})
+
+def test_a_huge_amount_leaves_no_trace_in_later_sums(spark, workspace, busy_keys):
+    amounts = {0: 1e300, 30: 0.01, 61: 0.02, **dict.fromkeys(range(200, 205), 1.0)}
+    payments = [("k", at(minutes=minute), amount) for minute, amount in amounts.items()]
+    rows = frame(spark, "key string, time timestamp, amount double", payments)
+    sums = trailing.with_trailing_sums(
+        rows, "key", "time", {"spend": F.col("amount")}, {"1h": HOUR}, workspace
+    )
     assert dict(rows_of(sums.select("time", "spend_1h")))[at(minutes=61)] == 0.03
 
 
