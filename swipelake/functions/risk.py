@@ -70,6 +70,12 @@ def risk_level(score: Column, medium: float = MEDIUM_SCORE, high: float = HIGH_S
     return F.when(score >= high, "HIGH").when(score >= medium, "MEDIUM").otherwise("LOW")
 
 
+def amount_band() -> Column:
+    """SMALL for a tiny amount, LARGE above the rule's limit, else MIDDLE."""
+    is_tiny = F.col("amount") <= TINY_AMOUNT
+    return F.when(is_tiny, "SMALL").when(is_large_amount(), "LARGE").otherwise("MIDDLE")
+
+
 def indicator(condition: Column) -> Column:
     """1 where the condition holds, 0 where it is false or null."""
     return F.when(condition, 1).otherwise(0)

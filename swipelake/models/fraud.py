@@ -15,6 +15,7 @@ from swipelake.functions.times import HOURS_PER_DAY, utc_date
 from swipelake.models.logistic import LogisticModel, Terms, fit_logistic
 from swipelake.operators.card_history import card_habits, earlier_card_days
 from swipelake.operators.disputes import with_labels
+from swipelake.operators.effectiveness import capture_rates
 from swipelake.operators.layers import card_daily_features
 from swipelake.schemas import CARD_DAY, TRANSACTION_SUMMARY
 from swipelake.workspace import Workspace
@@ -22,6 +23,7 @@ from swipelake.workspace import Workspace
 AMOUNT_BAND_EDGES = (0, risk.TINY_AMOUNT, 50, 250, 500, risk.LARGE_AMOUNT, 2000, 4000, float("inf"))
 HOURS_PER_BAND = 3
 PENALTY = 1e-4
+REASONS = 3
 
 
 def bounded_score(score: Column | str = "risk_score") -> Column:
@@ -47,11 +49,11 @@ def transaction_terms() -> Terms:
     online, foreign, large = risk.is_online(), risk.is_foreign(), risk.is_large_amount()
     return {
         **{
-            f"amount_above_{low:g}": (amount > low) & (amount <= high)
+            f"amount_{low:g}_to_{high:g}": (amount > low) & (amount <= high)
             for low, high in pairwise(AMOUNT_BAND_EDGES)
         },
         **{
-            f"hour_from_{band * HOURS_PER_BAND}": hour_band == band
+            f"hours_{band * HOURS_PER_BAND}_to_{(band + 1) * HOURS_PER_BAND}": hour_band == band
             for band in range(HOURS_PER_DAY // HOURS_PER_BAND)
         },
         "online": online,
@@ -94,14 +96,48 @@ def habit_terms() -> Terms:
     }
 
 
-def predict_transactions(silver: DataFrame, chargebacks: DataFrame, cutoff: datetime) -> DataFrame:
-    """The probability of fraud of each transaction from the cut-off on, learned before it."""
+def habit_model_terms() -> Terms:
+    return {**transaction_terms(), **habit_terms()}
+
+
+def train_habit_model(
+    silver: DataFrame, chargebacks: DataFrame, cutoff: datetime
+) -> tuple[LogisticModel, DataFrame]:
+    """A model of transactions and card habits, learned before the cut-off, and all later rows.
+
+    These rows come with their card's habits and their ``fraud_probability``.
+    """
     habits = Workspace(silver.sparkSession, "habits").store(card_habits(silver))
     described = silver.join(habits, CARD_DAY, "left")
-    terms = {**transaction_terms(), **habit_terms()}
+    terms = habit_model_terms()
     model = fit_logistic(labelled_as_of(described, chargebacks, cutoff), terms, PENALTY)
     later = described.where(F.col("event_time_utc_ts") >= cutoff)
-    return later.select(*TRANSACTION_SUMMARY, model.probability(terms).alias("fraud_probability"))
+    return model, later.withColumn("fraud_probability", model.probability(terms))
+
+
+def predict_transactions(silver: DataFrame, chargebacks: DataFrame, cutoff: datetime) -> DataFrame:
+    """The probability of fraud of each transaction from the cut-off on, learned before it."""
+    _, later = train_habit_model(silver, chargebacks, cutoff)
+    return later.select(*TRANSACTION_SUMMARY, "fraud_probability")
+
+
+def explain_alerts(
+    silver: DataFrame, chargebacks: DataFrame, cutoff: datetime, min_probability: float = 0.1
+) -> DataFrame:
+    """The likely frauds from the cut-off on, each with the terms that weigh most against it."""
+    model, later = train_habit_model(silver, chargebacks, cutoff)
+    alerts = later.where(F.col("fraud_probability") >= min_probability)
+    reasons = [F.get("reasons", n).alias(f"reason_{n + 1}") for n in range(REASONS)]
+    return alerts.withColumn("reasons", model.reasons(habit_model_terms(), REASONS)).select(
+        *TRANSACTION_SUMMARY, "fraud_probability", *reasons
+    )
+
+
+def compare_with_rule(silver: DataFrame, chargebacks: DataFrame, cutoff: datetime) -> DataFrame:
+    """The fraud that the model and the risk rule catch after the cut-off, at equal workloads."""
+    _, later = train_habit_model(silver, chargebacks, cutoff)
+    scores = {"model": F.col("fraud_probability"), "rule": bounded_score()}
+    return capture_rates(with_labels(later, chargebacks), scores)
 
 
 def card_day_terms() -> Terms:

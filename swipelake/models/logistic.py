@@ -31,6 +31,17 @@ class LogisticModel:
         weighted = (weight * terms[name].cast("double") for name, weight in self.weights.items())
         return 1 / (1 + F.exp(-sum(weighted, F.lit(self.intercept))))
 
+    def reasons(self, terms: Terms, count: int) -> Column:
+        """The names of up to ``count`` terms that raise a row's probability most, best first."""
+        if not self.weights:
+            return F.array().cast("array<string>")
+        points = [
+            F.struct((weight * terms[name].cast("double")).alias("points"), F.lit(name).alias("of"))
+            for name, weight in self.weights.items()
+        ]
+        raising = F.filter(F.array(*points), lambda term: term["points"] > 0)
+        return F.slice(F.sort_array(raising, asc=False), 1, count)["of"]
+
     def save(self, spark: SparkSession, path: str) -> None:
         Location(spark, path).write_text(json.dumps(asdict(self), indent=2))
 

@@ -1,19 +1,23 @@
-"""Chargebacks as labels: how well the rules find confirmed fraud, and where it concentrates."""
+"""Chargebacks as labels, and where the fraud that they confirm concentrates."""
 
-from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from swipelake.functions import risk
 from swipelake.functions.times import DAY, seconds_between
 from swipelake.operators.changes import AMOUNT_TOLERANCE
-from swipelake.operators.skew import join_summary
+from swipelake.operators.merchants import with_category
+from swipelake.operators.skew import aggregate_joined, join_summary
 from swipelake.workspace import Workspace
 
 FRAUD_REASON = "FRAUD"
 TRAITS = ["merchant", "country", "channel", "amount_band"]
+SIGNALS = ["category", "country", "channel", "amount_band", "transaction_hour", "risk_level"]
+
+# Added to both counts of a bucket, so that one without fraud still has a finite logarithm.
+PSEUDO_COUNT = 0.5
 
 
 def with_labels(transactions: DataFrame, chargebacks: DataFrame) -> DataFrame:
@@ -32,37 +36,10 @@ def fraud_cards(chargebacks: DataFrame) -> DataFrame:
     return chargebacks.where(F.col("reason") == FRAUD_REASON).select("card_id").distinct()
 
 
-def backtest_thresholds(labelled: DataFrame, step_pct: int = 10) -> DataFrame:
-    """Precision and recall of alerting at each threshold of the risk score, in percent."""
-    scores = labelled.groupBy("risk_score").agg(
-        F.count("*").alias("rows"),
-        F.count_if("is_fraud").alias("frauds"),
-        risk.amount_where(F.col("is_fraud")).alias("fraud_amount"),
-    )
-
-    def outcome(percent: int) -> Column:
-        def flagged(measure: str) -> Column:
-            return F.zeroifnull(F.sum(F.when(F.col("risk_score") >= percent / 100, F.col(measure))))
-
-        return F.struct(
-            F.lit(percent).alias("threshold_pct"),
-            flagged("rows").alias("flagged_count"),
-            flagged("frauds").alias("caught_count"),
-            flagged("fraud_amount").alias("caught_amount"),
-        )
-
-    outcomes = F.array(*(outcome(percent) for percent in range(0, 101, step_pct)))
-    return (
-        scores.agg(outcomes.alias("outcomes"), F.sum("frauds").alias("all_frauds"))
-        .select(F.inline("outcomes"), "all_frauds")
-        .withColumns(
-            {
-                "alert_precision": F.try_divide("caught_count", "flagged_count"),
-                "fraud_recall": F.try_divide("caught_count", "all_frauds"),
-            }
-        )
-        .drop("all_frauds")
-    )
+def first_fraud_reports(chargebacks: DataFrame, key: str) -> DataFrame:
+    """When each transaction or card, as ``key`` chooses, was first reported as fraud."""
+    frauds = chargebacks.where(F.col("reason") == FRAUD_REASON)
+    return frauds.groupBy(key).agg(F.min("reported_at").alias("reported_at"))
 
 
 def monthly_dispute_rates(labelled: DataFrame) -> DataFrame:
@@ -81,31 +58,6 @@ def monthly_dispute_rates(labelled: DataFrame) -> DataFrame:
     )
 
 
-def label_maturity(
-    silver: DataFrame, chargebacks: DataFrame, horizons: Sequence[int] = (3, 7, 14, 28)
-) -> DataFrame:
-    """For each week of transactions: its fraud, and how much was reported within so many days.
-
-    Recent weeks always look clean because their chargebacks are still to come. This shows how long
-    to wait before a week's fraud rate, or a model trained on it, can be trusted.
-    """
-    first_reports = (
-        chargebacks.where(F.col("reason") == FRAUD_REASON)
-        .groupBy("transaction_id")
-        .agg(F.min("reported_at").alias("reported_at"))
-    )
-    delay = seconds_between("event_time_utc_ts", "reported_at")
-    known = [
-        F.count_if(delay <= (days * DAY).total_seconds()).alias(f"reported_in_{days}d")
-        for days in horizons
-    ]
-    return (
-        join_summary(silver, first_reports, "transaction_id", "left")
-        .groupBy(F.trunc("transaction_date", "week").alias("week_start"))
-        .agg(F.count("*").alias("tx_count"), F.count("reported_at").alias("fraud_count"), *known)
-    )
-
-
 def audit_chargebacks(transactions: DataFrame, chargebacks: DataFrame) -> DataFrame:
     """The chargebacks that contradict the transaction they dispute, with the first ``finding``.
 
@@ -151,13 +103,12 @@ def points_of_compromise(
         .agg(F.min("event_time_utc_ts").alias("first_fraud"))
     )
     lead_time = seconds_between("event_time_utc_ts", "first_fraud")
-    visits = silver.where(F.col("merchant").isNotNull())
+    exposed = F.bool_or((lead_time > 0) & (lead_time <= lookback.total_seconds()))
+    sales = silver.where(F.col("merchant").isNotNull())
+    visits = join_summary(sales, first_frauds, "card_id", "left")
     return (
-        join_summary(visits, first_frauds, "card_id", "left")
-        # Grouping by the bare card would reuse the join's partitions and forbid splitting them.
-        .groupBy(F.struct("merchant", "card_id").alias("visitor"))
-        .agg(F.bool_or((lead_time > 0) & (lead_time <= lookback.total_seconds())).alias("exposed"))
-        .groupBy(F.col("visitor.merchant").alias("merchant"))
+        aggregate_joined(visits, ["merchant", "card_id"], exposed.alias("exposed"))
+        .groupBy("merchant")
         .agg(F.count_if("exposed").alias("exposed_cards"), F.count("*").alias("card_count"))
         .where(F.col("exposed_cards") >= min_exposed_cards)
         .withColumn("exposed_share", F.col("exposed_cards") / F.col("card_count"))
@@ -170,13 +121,8 @@ def mine_rules(labelled: DataFrame, min_frauds: int = 10, min_lift: float = 3.0)
     A trait that a rule leaves open is null. Rows are counted by their full set of traits first,
     and only those counts are multiplied out into the rules that cover them.
     """
-    band = (
-        F.when(F.col("amount") <= risk.TINY_AMOUNT, "SMALL")
-        .when(risk.is_large_amount(), "LARGE")
-        .otherwise("MIDDLE")
-    )
     cells = (
-        labelled.withColumn("amount_band", band)
+        labelled.withColumn("amount_band", risk.amount_band())
         .groupBy(*TRAITS)
         .agg(F.count("*").alias("tx_count"), F.count_if("is_fraud").alias("fraud_count"))
     )
@@ -195,3 +141,29 @@ def mine_rules(labelled: DataFrame, min_frauds: int = 10, min_lift: float = 3.0)
         .select(*TRAITS, "tx_count", "fraud_count", lift.alias("lift"))
         .where(F.col("lift") >= min_lift)
     )
+
+
+def weigh_signals(labelled: DataFrame, merchants: DataFrame) -> DataFrame:
+    """The weight of evidence for fraud in each value of each signal, as used in scorecards.
+
+    A weight is the logarithm of the value's share of all fraud over its share of all other rows.
+    ``information_value`` sums a signal up: below 0.02 it is useless, above 0.3 it is strong.
+    """
+    described = with_category(labelled, merchants).withColumn("amount_band", risk.amount_band())
+    frauds, others = F.col("fraud_count"), F.col("tx_count") - F.col("fraud_count")
+    buckets, totals = Workspace(labelled.sparkSession, "signals").store_and_measure(
+        described.groupBy(*(F.col(name).cast("string").alias(name) for name in SIGNALS))
+        .agg(F.count("*").alias("tx_count"), F.count_if("is_fraud").alias("fraud_count"))
+        .unpivot(["tx_count", "fraud_count"], SIGNALS, "signal", "bucket")
+        .groupBy("signal", "bucket")
+        .agg(F.sum("tx_count").alias("tx_count"), F.sum(frauds).alias("fraud_count")),
+        frauds=F.zeroifnull(F.sum(frauds)) / len(SIGNALS),
+        others=F.zeroifnull(F.sum(others)) / len(SIGNALS),
+    )
+    of_fraud = F.try_divide(frauds + PSEUDO_COUNT, F.lit(totals["frauds"]))
+    of_others = F.try_divide(others + PSEUDO_COUNT, F.lit(totals["others"]))
+    weight = F.log(of_fraud / of_others)
+    strengths = buckets.groupBy("signal").agg(
+        F.sum((of_fraud - of_others) * weight).alias("information_value")
+    )
+    return buckets.withColumn("evidence_weight", weight).join(strengths, "signal")

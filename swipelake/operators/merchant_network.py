@@ -1,17 +1,18 @@
-"""The network of cards and the merchants they pay: spreading risk, and finding communities."""
+"""The network of cards and the merchants they pay, and how risk spreads over it."""
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from swipelake.operators import skew
 from swipelake.operators.common import union_all
-from swipelake.operators.ranking import with_global_rank
-from swipelake.operators.skew import join_summary
 from swipelake.workspace import Workspace
 
 MAX_SOLVER_STEPS = 200
 
-# The normal quantile behind the 95% lower confidence bound that communities are ranked by.
-CONFIDENCE_Z = 1.96
+CardMeans = Callable[[DataFrame], DataFrame]
 
 
 def merchant_links(silver: DataFrame) -> DataFrame:
@@ -19,7 +20,8 @@ def merchant_links(silver: DataFrame) -> DataFrame:
     return silver.where(F.col("merchant").isNotNull()).select("card_id", "merchant").distinct()
 
 
-def _as_nodes(cards: DataFrame, merchants: DataFrame, columns: list[str]) -> DataFrame:
+def as_nodes(cards: DataFrame, merchants: DataFrame, columns: list[str]) -> DataFrame:
+    """Cards and merchants in one table, as ``node_type``, ``node_id`` and the given columns."""
     sides = [("CARD", "card_id", cards), ("MERCHANT", "merchant", merchants)]
     return union_all(
         rows.select(F.lit(kind).alias("node_type"), F.col(key).alias("node_id"), *columns)
@@ -38,20 +40,57 @@ def propagate_risk(
     """
     workspace = Workspace(silver.sparkSession, "propagation")
     seeds = fraud_cards.withColumn("own_risk", F.lit(1.0 - damping))
-    links = workspace.store(
-        join_summary(merchant_links(silver), seeds, "card_id", "left").fillna({"own_risk": 0.0})
+    seeded = skew.join_summary(merchant_links(silver), seeds, "card_id", "left")
+    links = workspace.store(seeded.fillna({"own_risk": 0.0}))
+    merchants, measured = workspace.store_and_measure(
+        links.groupBy("merchant").agg(
+            F.count("*").alias("degree"), F.avg("own_risk").alias("residual")
+        ),
+        size=skew.lookup_bytes("merchant"),
     )
-    merchants = _solve_merchant_risks(links, damping, tolerance, workspace)
+    with _card_means(links, measured["size"]) as card_means:
+        merchants = _solve_merchant_risks(merchants, card_means, damping, tolerance, workspace)
     cards = (
         links.join(merchants, "merchant")
         .groupBy("card_id")
         .agg((F.max("own_risk") + damping * F.avg("risk")).alias("risk"))
     )
-    return _as_nodes(cards, merchants, ["risk"])
+    return as_nodes(cards, merchants, ["risk"])
+
+
+@contextmanager
+def _card_means(links: DataFrame, merchant_bytes: int) -> Iterator[CardMeans]:
+    """A function from the merchants' ``residual`` to each link with its card's ``mean`` of them.
+
+    While all merchants fit into a broadcast, the links of any one card fit into a task. The links
+    are then sorted by card once, and no step shuffles them again.
+    """
+
+    def by_joins(values: DataFrame) -> DataFrame:
+        valued = links.join(values, "merchant")
+        means = valued.groupBy("card_id").agg(F.avg("residual").alias("mean"))
+        return skew.join_summary(links, means, "card_id")
+
+    def in_place(values: DataFrame) -> DataFrame:
+        mean = F.avg("residual").over(Window.partitionBy("card_id"))
+        return by_card.join(F.broadcast(values), "merchant").withColumn("mean", mean)
+
+    if merchant_bytes > skew.MAX_BROADCAST_BYTES:
+        yield by_joins
+        return
+    by_card = links.drop("own_risk").repartition("card_id").sortWithinPartitions("card_id").cache()
+    try:
+        yield in_place
+    finally:
+        by_card.unpersist()
 
 
 def _solve_merchant_risks(
-    links: DataFrame, damping: float, tolerance: float, workspace: Workspace
+    merchants: DataFrame,
+    card_means: CardMeans,
+    damping: float,
+    tolerance: float,
+    workspace: Workspace,
 ) -> DataFrame:
     """Solves ``risk - damping * spread(risk) = mean own risk`` by conjugate gradients.
 
@@ -61,15 +100,13 @@ def _solve_merchant_risks(
     """
     degree, residual, image = F.col("degree"), F.col("residual"), F.col("image")
     zeros = dict.fromkeys(("risk", "direction", "direction_image"), F.lit(0.0))
-    state = workspace.store(
-        links.groupBy("merchant")
-        .agg(F.count("*").alias("degree"), F.avg("own_risk").alias("residual"))
-        .withColumns(zeros)
-    )
+    state = merchants.withColumns(zeros)
     last_norm, last_step = float("inf"), 1.0
     for _ in range(MAX_SOLVER_STEPS):
+        at_cards = card_means(state.select("merchant", "residual"))
+        spread = at_cards.groupBy("merchant").agg(F.avg("mean").alias("spread"))
         state, measured = workspace.store_and_measure(
-            state.join(_spread(links, state), "merchant")
+            state.join(spread, "merchant")
             .withColumn("image", residual - damping * F.col("spread"))
             .drop("spread"),
             norm=F.sum(degree * residual * residual),
@@ -94,102 +131,3 @@ def _solve_merchant_risks(
         )
         last_norm, last_step = norm, step
     raise RuntimeError(f"Risk did not settle to {tolerance} in {MAX_SOLVER_STEPS} steps.")
-
-
-def _spread(links: DataFrame, state: DataFrame) -> DataFrame:
-    at_cards = links.join(state, "merchant").groupBy("card_id").agg(F.avg("residual").alias("mean"))
-    back = join_summary(links, at_cards, "card_id")
-    return back.groupBy("merchant").agg(F.avg("mean").alias("spread"))
-
-
-def fraud_communities(labelled: DataFrame, min_gain: float = 0.002) -> DataFrame:
-    """Every card and merchant with its community; ``community_rank`` 1 is the most suspicious.
-
-    Communities are ranked by a lower confidence bound on the share of their cards with confirmed
-    fraud, so that a lone unlucky card does not outrank a large ring. ``cohesion`` is the share of
-    a community's links that stay inside it, which tells a closed ring from a loose crowd.
-    """
-    workspace = Workspace(labelled.sparkSession, "communities")
-    links, measured = workspace.store_and_measure(
-        labelled.where(F.col("merchant").isNotNull())
-        .groupBy("card_id", "merchant")
-        # Repeat visits strengthen a link, but slowly, or the busiest card would decide everything.
-        .agg(F.log1p(F.count("*")).alias("weight"), F.count_if("is_fraud").alias("frauds")),
-        weight=F.zeroifnull(F.sum("weight")),
-    )
-    cards, merchants = _find_communities(links, measured["weight"], min_gain, workspace)
-    frauds = links.groupBy("card_id").agg(F.sum("frauds").alias("frauds"))
-    members = _as_nodes(
-        cards.join(frauds, "card_id").withColumn("inside", F.lit(0.0)),
-        merchants.withColumn("frauds", F.lit(0)),
-        ["community", "frauds", "strength", "inside"],
-    )
-    communities = members.groupBy("community").agg(
-        F.count_if(F.col("node_type") == "CARD").alias("community_cards"),
-        F.count_if(F.col("node_type") == "MERCHANT").alias("community_merchants"),
-        (F.sum("inside") / (F.sum("strength") - F.sum("inside"))).alias("cohesion"),
-        F.count_if(F.col("frauds") > 0).alias("fraud_cards"),
-        F.sum("frauds").alias("fraud_tx_count"),
-    )
-    score = _lower_confidence_bound(F.col("fraud_cards"), F.col("community_cards"))
-    scored = communities.withColumn("fraud_score", score)
-    most_suspicious = [F.desc("fraud_score"), "community"]
-    ranked = with_global_rank(scored, "community_rank", most_suspicious, workspace)
-    return members.join(ranked, "community").select(
-        "node_type", "node_id", "community_rank", *scored.columns[1:]
-    )
-
-
-def _find_communities(
-    links: DataFrame, total_weight: float, min_gain: float, workspace: Workspace
-) -> tuple[DataFrame, DataFrame]:
-    """Raises bipartite modularity by moving cards and merchants in turn (Barber, 2007).
-
-    Every merchant starts alone. With one side fixed, all nodes of the other can choose their best
-    community at the same time and modularity cannot fall, so the search needs no randomness and
-    ends as soon as a sweep gains less than ``min_gain``.
-    """
-    card_strengths, merchant_strengths = (
-        workspace.store(links.groupBy(side).agg(F.sum("weight").alias("strength")))
-        for side in ("card_id", "merchant")
-    )
-    merchants = merchant_strengths.withColumn("community", F.col("merchant"))
-    modularity = 0.0
-    while True:
-        cards = workspace.store(_best_communities(links, card_strengths, merchants, total_weight))
-        merchants, measured = workspace.store_and_measure(
-            _best_communities(links, merchant_strengths, cards, total_weight),
-            modularity=F.zeroifnull(F.try_divide(F.sum("surplus"), F.lit(total_weight))),
-        )
-        if measured["modularity"] - modularity < min_gain:
-            return cards, merchants
-        modularity = measured["modularity"]
-
-
-def _best_communities(
-    links: DataFrame, movers: DataFrame, settled: DataFrame, total_weight: float
-) -> DataFrame:
-    """For each mover, the community to which its links most exceed what chance would give."""
-    mover, other = movers.columns[0], settled.columns[0]
-    volumes = settled.groupBy("community").agg(F.sum("strength").alias("volume"))
-    offers = join_summary(settled, volumes, "community").select(other, "community", "volume")
-    surplus = F.col("weight") - F.col("strength") * F.col("volume") / total_weight
-    option = F.struct(
-        F.round(surplus, 9).alias("surplus"), "community", F.col("weight").alias("inside")
-    )
-    return (
-        links.join(offers, other)
-        .groupBy(mover, "community", "volume")
-        .agg(F.sum("weight").alias("weight"))
-        .join(movers, mover)
-        .groupBy(mover, "strength")
-        .agg(F.max(option).alias("best"))
-        .select(mover, "strength", "best.*")
-    )
-
-
-def _lower_confidence_bound(hits: Column, trials: Column) -> Column:
-    """The lower end of the Wilson score interval of a share; 0 without hits."""
-    z = CONFIDENCE_Z
-    spread = z * F.sqrt(hits * (1 - hits / trials) + z * z / 4)
-    return F.when(hits > 0, (hits + z * z / 2 - spread) / (trials + z * z)).otherwise(0.0)

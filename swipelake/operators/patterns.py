@@ -1,16 +1,16 @@
-"""Sequences of transactions that point to cloned, tested or double-charged cards."""
+"""Sequences of transactions that point to cloned, tested, stolen or double-charged cards."""
 
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from swipelake.functions.risk import TINY_AMOUNT
+from swipelake.functions.risk import LARGE_AMOUNT, TINY_AMOUNT
 from swipelake.functions.times import HOUR, MINUTE, seconds_between
-from swipelake.operators.card_history import card_days_in_order
+from swipelake.operators.card_history import card_days_in_order, earlier_card_days
 from swipelake.operators.timelines import close_successors, with_previous, with_session_start
 from swipelake.operators.trailing import with_trailing_sums
-from swipelake.schemas import TRANSACTION_SUMMARY
+from swipelake.schemas import CARD_DAY, TRANSACTION_SUMMARY
 from swipelake.workspace import Workspace
 
 USE = ["card_id", "transaction_id", "event_time_utc_ts"]
@@ -74,6 +74,48 @@ def double_charges(silver: DataFrame, within: timedelta = MINUTE) -> DataFrame:
     )
 
 
+def split_payments(silver: DataFrame, limit: float = LARGE_AMOUNT) -> DataFrame:
+    """Days on which a card paid one merchant more than ``limit`` in parts that each stay within it.
+
+    Such parts earn no points for their amount under the risk rule. A transaction that was delivered
+    several times is one part, with the greatest of its amounts.
+    """
+    purchase = ["card_id", "merchant", "transaction_date"]
+    return (
+        silver.where(F.col("merchant").isNotNull())
+        .groupBy(*purchase, "transaction_id")
+        .agg(F.max("amount").alias("amount"), F.min("event_time_utc_ts").alias("paid_at"))
+        .where(F.col("amount") <= limit)
+        .groupBy(*purchase)
+        .agg(
+            F.count("*").alias("part_count"),
+            F.sum("amount").alias("total_amount"),
+            F.max("amount").alias("max_amount"),
+            seconds_between(F.min("paid_at"), F.max("paid_at")).alias("span_seconds"),
+        )
+        .where(F.round("total_amount", 2) > limit)
+    )
+
+
+def reactivations(gold: DataFrame, min_idle_days: int = 10, min_factor: float = 2.0) -> DataFrame:
+    """Card-days that end a long silence with a multiple of the card's highest daily spend so far.
+
+    A forgotten card suits a thief, because its owner no longer reads its statements.
+    """
+    last_active = F.lag("transaction_date").over(card_days_in_order())
+    return gold.select(
+        *CARD_DAY,
+        (F.datediff("transaction_date", last_active) - 1).alias("idle_days"),
+        "tx_count",
+        "total_amount",
+        "high_risk_tx_count",
+        F.max("total_amount").over(earlier_card_days()).alias("previous_peak"),
+    ).where(
+        (F.col("idle_days") >= min_idle_days)
+        & (F.round(F.col("total_amount") - min_factor * F.col("previous_peak"), 2) >= 0)
+    )
+
+
 def risk_streaks(gold: DataFrame, min_days: int = 2) -> DataFrame:
     """Runs of consecutive dates on which a card is flagged as high risk."""
     # The date and the row number rise in step within a run, so their difference names the run.

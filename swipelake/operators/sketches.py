@@ -1,15 +1,29 @@
-"""Estimates from mergeable sketches: one pass, and a shuffle that does not grow with the rows."""
+"""Estimates from mergeable sketches: one pass, and a shuffle that does not grow with the rows.
+
+A scan of a million tasks leaves a million sketches for each group, too many for one task to merge.
+So they are merged twice: first within a lane of neighbouring tasks, and then across the lanes.
+"""
 
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
+from swipelake.workspace import Workspace
+
+TASKS_PER_LANE = 1000
+
 # 2^14 retained hashes give a standard error below 0.8%, and exact counts up to that many cards.
 SKETCH_SIZE_LOG2 = 14
-QUANTILE_ACCURACY = 10_000
-TRACKED_VALUES = 10_000
+
+# A KLL sketch of this size places a quantile within 0.04% of its true rank, 99 times in 100.
+QUANTILE_SKETCH_SIZE = 8192
+
+
+def _by_lane(rows: DataFrame, *keys: str) -> GroupedData:
+    lane = F.floor(F.spark_partition_id() / TASKS_PER_LANE)
+    return rows.withColumn("_lane", lane).groupBy("_lane", *keys)
 
 
 def active_cards(silver: DataFrame, spans: Sequence[int] = (1, 7, 30)) -> DataFrame:
@@ -18,6 +32,9 @@ def active_cards(silver: DataFrame, spans: Sequence[int] = (1, 7, 30)) -> DataFr
     Each date is sketched once and its sketch is merged into the dates that follow. Theta sketches
     are used because their union does not depend on the order or the repetition of rows.
     """
+    # Hashing first lets an empty id count, which the sketch would skip.
+    sketch = F.theta_sketch_agg(F.xxhash64("card_id"), SKETCH_SIZE_LOG2)
+    merged = F.theta_union_agg("cards", SKETCH_SIZE_LOG2)
     age = F.col("age")
     estimates = [
         F.theta_sketch_estimate(
@@ -26,12 +43,10 @@ def active_cards(silver: DataFrame, spans: Sequence[int] = (1, 7, 30)) -> DataFr
         for days in spans
     ]
     return (
-        silver.groupBy("transaction_date")
-        .agg(
-            F.count("*").alias("rows"),
-            # Hashing first lets an empty id count, which the sketch would skip.
-            F.theta_sketch_agg(F.xxhash64("card_id"), SKETCH_SIZE_LOG2).alias("cards"),
-        )
+        _by_lane(silver, "transaction_date")
+        .agg(F.count("*").alias("rows"), sketch.alias("cards"))
+        .groupBy("transaction_date")
+        .agg(F.sum("rows").alias("rows"), merged.alias("cards"))
         .withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(max(spans) - 1))))
         .groupBy(F.date_add("transaction_date", age).alias("transaction_date"))
         .agg(F.sum(F.when(age == 0, F.col("rows"))).alias("tx_count"), *estimates)
@@ -40,14 +55,17 @@ def active_cards(silver: DataFrame, spans: Sequence[int] = (1, 7, 30)) -> DataFr
 
 
 def amount_quantiles(silver: DataFrame, percents: Sequence[int] = (50, 95, 99)) -> DataFrame:
-    """Estimated quantiles of the amount by country and channel, within 0.01% of the true rank."""
-    fractions = [percent / 100 for percent in percents]
+    """Estimated quantiles of the amount by country and channel; each is an amount that occurs."""
+    sketch = F.kll_sketch_agg_double("amount", QUANTILE_SKETCH_SIZE)
+    quantiles = F.kll_sketch_get_quantile_double(
+        F.kll_merge_agg_double("amounts", QUANTILE_SKETCH_SIZE),
+        F.lit([percent / 100 for percent in percents]),
+    )
     return (
-        silver.groupBy("country", "channel")
-        .agg(
-            F.count("*").alias("tx_count"),
-            F.percentile_approx("amount", fractions, QUANTILE_ACCURACY).alias("quantiles"),
-        )
+        _by_lane(silver, "country", "channel")
+        .agg(F.count("*").alias("rows"), sketch.alias("amounts"))
+        .groupBy("country", "channel")
+        .agg(F.sum("rows").alias("tx_count"), quantiles.alias("quantiles"))
         .withColumns({f"p{pct}_amount": F.col("quantiles")[at] for at, pct in enumerate(percents)})
         .drop("quantiles")
     )
@@ -56,21 +74,23 @@ def amount_quantiles(silver: DataFrame, percents: Sequence[int] = (50, 95, 99))
 def heavy_hitters(rows: DataFrame, columns: Sequence[str], share: float = 0.005) -> DataFrame:
     """The values of each text column that make up at least ``share`` of the rows.
 
-    Counts are off by less than 0.03% of the rows. Values are reported from three quarters of the
-    share on, so that this error cannot hide one that truly reaches it.
+    A lane passes on every value with a twentieth of that share, so a count is off by at most a
+    tenth of it. Values are reported from three quarters of the share on, so that this error cannot
+    hide one that truly reaches it.
     """
-    cutoff = 0.75 * share
-    most_possible = math.ceil(2 / cutoff)
-    tracked = F.lit(max(TRACKED_VALUES, 10 * most_possible))
+    listed = math.ceil(20 / share)
     frequent = [
-        F.call_function("approx_top_k", F.col(name), F.lit(most_possible), tracked).alias(name)
+        F.call_function("approx_top_k", F.col(name), F.lit(listed), F.lit(4 * listed)).alias(name)
         for name in columns
     ]
+    lanes, measured = Workspace(rows.sparkSession, "heavy-hitters").store_and_measure(
+        _by_lane(rows).agg(F.count("*").alias("rows"), *frequent), rows=F.zeroifnull(F.sum("rows"))
+    )
     return (
-        rows.agg(F.count("*").alias("rows"), *frequent)
-        .unpivot("rows", list(columns), "key_type", "frequent")
-        .select("rows", "key_type", F.inline("frequent").alias("key_value", "estimated_count"))
+        lanes.unpivot([], list(columns), "key_type", "frequent")
+        .select("key_type", F.inline("frequent").alias("key_value", "count"))
         .where(F.col("key_value").isNotNull())
-        .where(F.col("estimated_count") >= cutoff * F.col("rows"))
-        .drop("rows")
+        .groupBy("key_type", "key_value")
+        .agg(F.sum("count").alias("estimated_count"))
+        .where(F.col("estimated_count") >= 0.75 * share * measured["rows"])
     )

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from swipelake.workspace import Workspace
@@ -14,6 +14,11 @@ MAX_BROADCAST_BYTES = 64 * 1024 * 1024
 _ENTRY_BYTES = 64
 
 
+def lookup_bytes(key: str) -> Column:
+    """The aggregate that bounds the size of a broadcast of a text key and a few numbers."""
+    return F.zeroifnull(F.sum(F.octet_length(key) + _ENTRY_BYTES))
+
+
 def join_summary(
     rows: DataFrame, summary: DataFrame, keys: str | Sequence[str], how: str = "inner"
 ) -> DataFrame:
@@ -21,12 +26,22 @@ def join_summary(
 
     Adaptive execution splits a skewed join only if both sides come straight from a shuffle. An
     aggregate would feed the join from its own partitions, which leaves all rows of a hot key in
-    one task, so its partitioning is given up first. For the same reason the result must not be
-    grouped by the join keys before it is stored or shuffled again.
+    one task, so its partitioning is given up first. For the same reason, group the result by the
+    join keys only with :func:`aggregate_joined`.
     """
     return rows.join(summary.hint("rebalance"), keys if isinstance(keys, str) else list(keys), how)
 
 
+def aggregate_joined(joined: DataFrame, keys: Sequence[str], *measures: Column) -> DataFrame:
+    """``groupBy(keys).agg(measures)`` for rows that were just joined by some of these keys.
+
+    Grouping by the bare keys would reuse the partitions of the join, and Spark does not split a hot
+    partition that a later step relies on. Wrapped in a struct, the keys get a shuffle of their own.
+    """
+    grouped = joined.groupBy(F.struct(*keys).alias("_keys")).agg(*measures)
+    return grouped.select("_keys.*", *grouped.columns[1:])
+
+
 @dataclass(frozen=True)
 class BusyKeys:
     """The values of a text key that have too many rows to be handled in one piece.
@@ -44,8 +59,7 @@ class BusyKeys:
         """Counts the rows exactly, so that every other key has at most ``max_rows``."""
         counts = rows.where(F.col(key).isNotNull()).groupBy(key).count()
         values, measured = workspace.store_and_measure(
-            counts.where(F.col("count") > max_rows).select(key),
-            size=F.zeroifnull(F.sum(F.octet_length(key) + _ENTRY_BYTES)),
+            counts.where(F.col("count") > max_rows).select(key), size=lookup_bytes(key)
         )
         return cls(key, values, measured["size"])
 

@@ -230,3 +230,36 @@ SELECT f.card_id, first_date, max(transaction_date) AS last_date, count(*)::INT
 FROM flagged f ASOF JOIN starts s ON s.card_id = f.card_id AND first_date <= transaction_date
 GROUP BY ALL HAVING count(*) >= 2
 """
+
+
+def split_payments(spark: SparkSession, archive: str) -> DataFrame:
+    """Large purchases that were paid in parts small enough to escape the amount rule."""
+    return patterns.split_payments(silver_rows(spark, archive))
+
+
+SPLIT_PAYMENTS_SQL = f"""
+WITH {SILVER_ROWS},
+parts AS (
+    SELECT card_id, merchant, transaction_date, transaction_id, max(amount) AS part,
+           min(epoch_us(event_time_utc_ts)) AS paid_at
+    FROM silver WHERE merchant IS NOT NULL GROUP BY ALL HAVING part <= 1000
+)
+SELECT card_id, merchant, transaction_date, count(*) AS part_count, sum(part) AS total_amount,
+       max(part) AS max_amount, (max(paid_at) - min(paid_at)) / 1e6 AS span_seconds
+FROM parts GROUP BY ALL HAVING total_amount > 1000.005
+"""
+
+
+def dormant_card_reactivations(spark: SparkSession, archive: str) -> DataFrame:
+    """Cards that wake up after ten idle days or more and spend twice as much as ever before."""
+    return patterns.reactivations(gold_rows(spark, archive))
+
+
+DORMANT_CARD_REACTIVATIONS_SQL = f"""
+WITH {GOLD_ROWS}
+SELECT g.card_id, g.transaction_date,
+       (min(g.transaction_date - p.transaction_date) - 1)::INT AS idle_days, g.tx_count,
+       g.total_amount, g.high_risk_tx_count, max(p.total_amount) AS previous_peak
+FROM gold g JOIN gold p ON p.card_id = g.card_id AND p.transaction_date < g.transaction_date
+GROUP BY ALL HAVING idle_days >= 10 AND min(g.total_amount - 2 * p.total_amount) > -0.005
+"""

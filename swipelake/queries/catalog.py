@@ -12,6 +12,7 @@ from swipelake.queries import (
     fraud,
     layers,
     maintenance,
+    networks,
     quality,
     reports,
     streams,
@@ -19,14 +20,14 @@ from swipelake.queries import (
 
 Query = Callable[[SparkSession, str], DataFrame]
 
-_MODULES = (layers, feeds, reports, maintenance, quality, cards, fraud, estimates, streams)
+_BATCH = (layers, feeds, reports, maintenance, quality, cards, fraud, networks, estimates)
 
 
 def all_queries() -> dict[str, Query]:
     """Every public function of a query module, in the order of definition."""
     return {
         name: member
-        for module in _MODULES
+        for module in (*_BATCH, streams)
         for name, member in vars(module).items()
         if inspect.isfunction(member) and member.__module__ == module.__name__ and name[0] != "_"
     }

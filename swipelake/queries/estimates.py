@@ -41,6 +41,22 @@ def transaction_fraud_model(
     return fraud.predict_transactions(silver_rows(spark, archive), chargebacks, cutoff)
 
 
+def fraud_alert_reasons(
+    spark: SparkSession, archive: str, cutoff: datetime = TRAINING_CUTOFF
+) -> DataFrame:
+    """The transactions that the model finds suspicious, with the reasons that an analyst needs."""
+    chargebacks = read_feed(spark, archive, "chargebacks")
+    return fraud.explain_alerts(silver_rows(spark, archive), chargebacks, cutoff)
+
+
+def fraud_capture_rates(
+    spark: SparkSession, archive: str, cutoff: datetime = TRAINING_CUTOFF
+) -> DataFrame:
+    """How much more fraud the model catches than the risk rule, for the same number of reviews."""
+    chargebacks = read_feed(spark, archive, "chargebacks")
+    return fraud.compare_with_rule(silver_rows(spark, archive), chargebacks, cutoff)
+
+
 def card_day_fraud_model(
     spark: SparkSession, archive: str, cutoff: datetime = TRAINING_CUTOFF
 ) -> DataFrame:

@@ -1,11 +1,13 @@
-"""Confirmed fraud: how the rules perform, where it gathers, and how cards are connected to it."""
+"""Confirmed fraud: how the defences perform, where it gathers, and how late it is reported."""
+
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from swipelake.operators import disputes, merchant_network, rings, similarity
+from swipelake.operators import disputes, effectiveness, late_labels
 from swipelake.operators.common import union_all
+from swipelake.queries.cards import EFFECTIVE_UPDATES
 from swipelake.queries.inputs import (
-    FLAGGED_COUNT,
     LABELLED_ROWS,
     LIVE_ROWS,
     SILVER_ROWS,
@@ -14,12 +16,13 @@ from swipelake.queries.inputs import (
     silver_rows,
     utc_sql,
 )
+from swipelake.queries.reports import DAILY_REVIEW_QUEUE_SQL
 from swipelake.sources.archive import read_feed
 
 
 def risk_threshold_backtest(spark: SparkSession, archive: str) -> DataFrame:
     """Precision and recall against confirmed fraud for eleven thresholds of the risk score."""
-    return disputes.backtest_thresholds(labelled_rows(spark, archive))
+    return effectiveness.backtest_thresholds(labelled_rows(spark, archive))
 
 
 RISK_THRESHOLD_BACKTEST_SQL = f"""
@@ -33,6 +36,57 @@ FROM range(0, 101, 10) thresholds(pct) LEFT JOIN labelled ON risk_score >= pct /
 """
 
 
+def review_queue_precision(spark: SparkSession, archive: str) -> DataFrame:
+    """How many cards of each day's review queue had confirmed fraud, and how much it missed."""
+    return effectiveness.queue_precision(labelled_rows(spark, archive))
+
+
+REVIEW_QUEUE_PRECISION_SQL = f"""
+WITH {LABELLED_ROWS},
+queued AS (SELECT card_id, transaction_date, true AS is_queued FROM ({DAILY_REVIEW_QUEUE_SQL}))
+SELECT transaction_date, count(DISTINCT card_id) FILTER (is_queued) AS queued_cards,
+       count(DISTINCT card_id) FILTER (is_fraud) AS fraud_cards,
+       count(DISTINCT card_id) FILTER (is_fraud AND is_queued) AS caught_cards,
+       sum(if(is_fraud, amount, 0)) AS fraud_amount,
+       sum(if(is_fraud AND is_queued, amount, 0)) AS caught_amount,
+       caught_cards / nullif(queued_cards, 0) AS card_precision
+FROM labelled LEFT JOIN queued USING (card_id, transaction_date) GROUP BY transaction_date
+"""
+
+
+def fraud_response_times(spark: SparkSession, archive: str) -> DataFrame:
+    """When each card was stopped after its first fraud report, and what it spent until then."""
+    return effectiveness.response_times(
+        silver_rows(spark, archive),
+        read_feed(spark, archive, "chargebacks"),
+        read_feed(spark, archive, "card_updates"),
+    )
+
+
+FRAUD_RESPONSE_TIMES_SQL = f"""
+WITH {LABELLED_ROWS}, {EFFECTIVE_UPDATES},
+reports AS (
+    SELECT card_id, {utc_sql("min(reported_at)")} AS reported_at
+    FROM chargebacks WHERE reason = 'FRAUD' AND card_id IS NOT NULL GROUP BY card_id
+),
+stops AS (
+    SELECT *, lead(changed_at) OVER (PARTITION BY card_id ORDER BY changed_at) AS lifted_at
+    FROM updates QUALIFY card_status IN ('BLOCKED', 'CLOSED')
+),
+periods AS (
+    SELECT *, (SELECT min(greatest(changed_at, reported_at)) FROM stops s
+               WHERE s.card_id = r.card_id AND ifnull(lifted_at > reported_at, true)) AS stopped_at
+    FROM reports r
+)
+SELECT p.*, count(amount) AS tx_count, coalesce(sum(amount), 0) AS total_amount,
+       count(*) FILTER (is_fraud) AS fraud_count, sum(if(is_fraud, amount, 0)) AS fraud_amount
+FROM periods p LEFT JOIN labelled l
+  ON l.card_id = p.card_id AND event_time_utc_ts > reported_at
+ AND coalesce(event_time_utc_ts < stopped_at, true)
+GROUP BY ALL
+"""
+
+
 def merchant_chargeback_rates(spark: SparkSession, archive: str) -> DataFrame:
     """Each merchant's disputes and fraud by month."""
     return disputes.monthly_dispute_rates(labelled_rows(spark, archive))
@@ -52,7 +106,7 @@ FROM labelled WHERE merchant IS NOT NULL GROUP BY ALL
 def fraud_label_maturity(spark: SparkSession, archive: str) -> DataFrame:
     """How many days each week's fraud took to be reported, to know when its labels are complete."""
     chargebacks = read_feed(spark, archive, "chargebacks")
-    return disputes.label_maturity(silver_rows(spark, archive), chargebacks)
+    return late_labels.label_maturity(silver_rows(spark, archive), chargebacks)
 
 
 FRAUD_LABEL_MATURITY_SQL = f"""
@@ -73,6 +127,65 @@ FROM delays GROUP BY week_start
 """
 
 
+def fraud_count_projection(
+    spark: SparkSession, archive: str, last_day: date = date(2024, 3, 31)
+) -> DataFrame:
+    """Each date's fraud as reported by ``last_day``, and the total to expect in the end."""
+    chargebacks = read_feed(spark, archive, "chargebacks")
+    return late_labels.project_fraud(silver_rows(spark, archive), chargebacks, last_day)
+
+
+REPORTED_ROWS = f"""{SILVER_ROWS},
+reported AS (
+    SELECT *, (SELECT min({utc_sql("reported_at")})::DATE FROM chargebacks c
+               WHERE c.transaction_id = s.transaction_id AND reason = 'FRAUD') AS reported_on
+    FROM silver s
+)"""
+
+FRAUD_COUNT_PROJECTION_SQL = f"""
+WITH {REPORTED_ROWS},
+aged AS (
+    SELECT transaction_date, DATE '2024-03-31' - transaction_date AS age,
+           CASE WHEN reported_on <= '2024-03-31'
+                THEN greatest(reported_on - transaction_date, 0) END AS delay
+    FROM reported WHERE age >= 0
+),
+factors AS (
+    SELECT wait, count(*) FILTER (delay < wait) / count(*) AS factor
+    FROM (SELECT DISTINCT delay AS wait FROM aged) JOIN aged ON wait BETWEEN delay AND age
+    GROUP BY wait
+),
+dates AS (
+    SELECT transaction_date, count(*) AS tx_count, count(delay) AS reported_count,
+           (SELECT coalesce(product(factor), 1) FROM factors WHERE wait > age) AS reported_share
+    FROM aged GROUP BY transaction_date, age
+)
+SELECT *, reported_count / nullif(reported_share, 0) AS projected_count FROM dates
+"""
+
+
+def merchant_known_fraud_rates(spark: SparkSession, archive: str) -> DataFrame:
+    """Each merchant's fraud rate of the last four weeks, as far as it was known on each day."""
+    chargebacks = read_feed(spark, archive, "chargebacks")
+    return late_labels.known_fraud_rates(silver_rows(spark, archive), chargebacks)
+
+
+MERCHANT_KNOWN_FRAUD_RATES_SQL = f"""
+WITH {REPORTED_ROWS},
+days AS (
+    SELECT merchant, transaction_date, count(*) AS tx_count
+    FROM silver WHERE merchant IS NOT NULL GROUP BY ALL
+)
+SELECT d.*, count(r.amount) AS recent_tx_count,
+       count(*) FILTER (reported_on < d.transaction_date) AS known_fraud_count,
+       known_fraud_count / nullif(recent_tx_count, 0) AS known_fraud_rate
+FROM days d LEFT JOIN reported r
+  ON r.merchant = d.merchant AND r.transaction_date < d.transaction_date
+ AND r.transaction_date >= d.transaction_date - 28
+GROUP BY d.merchant, d.transaction_date, d.tx_count
+"""
+
+
 def chargeback_audit(spark: SparkSession, archive: str) -> DataFrame:
     """The chargebacks that fit no transaction of either feed, and so would mislabel or overpay."""
     both_feeds = union_all([silver_rows(spark, archive), live_rows(spark, archive)])
@@ -138,83 +251,31 @@ GROUP BY merchant, country, channel, amount_band HAVING fraud_count >= 10 AND li
 """
 
 
-def card_customer_rings(spark: SparkSession, archive: str) -> DataFrame:
-    """Each card with the ring of cards and customers that shared use ties it to."""
-    return rings.card_rings(silver_rows(spark, archive))
-
+def fraud_signal_strength(spark: SparkSession, archive: str) -> DataFrame:
+    """How strongly each trait of a transaction speaks for or against fraud."""
+    merchants = read_feed(spark, archive, "merchants")
+    return disputes.weigh_signals(labelled_rows(spark, archive), merchants)
 
-CARD_NEIGHBOURS = f"""
-links AS (
-    SELECT card_id, customer_id, {FLAGGED_COUNT} AS flagged
-    FROM silver WHERE card_id <> '' AND customer_id <> '' GROUP BY ALL
-),
-neighbours AS (
-    SELECT DISTINCT a.card_id, b.card_id AS neighbour FROM links a JOIN links b USING (customer_id)
-)"""
 
-CARD_CUSTOMER_RINGS_SQL = f"""
-WITH RECURSIVE {SILVER_ROWS}, {CARD_NEIGHBOURS},
-reach(origin, card_id) AS (
-    SELECT card_id, card_id FROM links
-    UNION
-    SELECT origin, neighbour FROM reach JOIN neighbours USING (card_id)
+FRAUD_SIGNAL_STRENGTH_SQL = f"""
+WITH {LABELLED_ROWS},
+signals AS (
+    SELECT is_fraud,
+           unnest(['category', 'country', 'channel', 'amount_band', 'transaction_hour',
+                   'risk_level']) AS signal,
+           unnest([category, country, channel,
+                   if(amount <= 5, 'SMALL', if(amount > 1000, 'LARGE', 'MIDDLE')),
+                   transaction_hour::VARCHAR, risk_level]) AS bucket
+    FROM labelled LEFT JOIN merchants USING (merchant)
 ),
-members AS (SELECT card_id, min(origin) AS ring_id FROM reach GROUP BY ALL),
-rings AS (
-    SELECT ring_id, count(DISTINCT card_id) AS ring_cards,
-           count(DISTINCT customer_id) AS ring_customers,
-           sum(flagged)::BIGINT AS ring_high_risk_tx_count
-    FROM members JOIN links USING (card_id) GROUP BY ALL
-)
-FROM members JOIN rings USING (ring_id)
-"""
-
-
-def fraud_link_distance(spark: SparkSession, archive: str) -> DataFrame:
-    """How many shared customers separate each card from the nearest card with confirmed fraud."""
-    fraud_cards = disputes.fraud_cards(read_feed(spark, archive, "chargebacks"))
-    return rings.distance_to_fraud(silver_rows(spark, archive), fraud_cards)
-
-
-FRAUD_LINK_DISTANCE_SQL = f"""
-WITH RECURSIVE {SILVER_ROWS}, {CARD_NEIGHBOURS},
-reached(card_id, hops, nearest_fraud_card) USING KEY (card_id) AS (
-    SELECT DISTINCT card_id, 0, card_id FROM links
-    WHERE card_id IN (SELECT card_id FROM chargebacks WHERE reason = 'FRAUD')
-    UNION ALL
-    SELECT neighbour, min(hops) + 1, min(nearest_fraud_card)
-    FROM reached JOIN neighbours USING (card_id)
-    WHERE neighbour NOT IN (SELECT card_id FROM recurring.reached) GROUP BY neighbour
-)
-FROM reached
-"""
-
-
-def fraud_risk_propagation(spark: SparkSession, archive: str) -> DataFrame:
-    """A risk for every card and merchant, spread from the cards with confirmed fraud."""
-    fraud_cards = disputes.fraud_cards(read_feed(spark, archive, "chargebacks"))
-    return merchant_network.propagate_risk(silver_rows(spark, archive), fraud_cards)
-
-
-def card_merchant_communities(spark: SparkSession, archive: str) -> DataFrame:
-    """Every card and merchant with its close-knit community, ranked by confirmed fraud."""
-    return merchant_network.fraud_communities(labelled_rows(spark, archive))
-
-
-def similar_card_pairs(spark: SparkSession, archive: str) -> DataFrame:
-    """Pairs of cards with nearly the same merchants, a sign that one operator runs both."""
-    return similarity.similar_cards(silver_rows(spark, archive))
-
-
-ALL_SIMILAR_PAIRS_SQL = f"""
-WITH {SILVER_ROWS},
-links AS (
-    SELECT *, count(*) OVER (PARTITION BY card_id) AS size
-    FROM (SELECT DISTINCT card_id, merchant FROM silver WHERE merchant IS NOT NULL)
-    QUALIFY size >= 10
+shares AS (
+    SELECT signal, bucket, count(*) AS tx_count, count(*) FILTER (is_fraud) AS fraud_count,
+           (fraud_count + 0.5) / nullif(sum(fraud_count) OVER own, 0) AS of_fraud,
+           (tx_count - fraud_count + 0.5) / nullif(sum(tx_count - fraud_count) OVER own, 0)
+               AS of_others
+    FROM signals GROUP BY signal, bucket WINDOW own AS (PARTITION BY signal)
 )
-SELECT a.card_id AS card_a, b.card_id AS card_b, count(*) AS shared_merchants,
-       count(*) / (a.size + b.size - count(*)) AS similarity
-FROM links a JOIN links b ON a.merchant = b.merchant AND a.card_id < b.card_id
-GROUP BY a.card_id, b.card_id, a.size, b.size HAVING similarity >= 0.7
+SELECT signal, bucket, tx_count, fraud_count, ln(of_fraud / of_others) AS evidence_weight,
+       sum((of_fraud - of_others) * evidence_weight) OVER (PARTITION BY signal) AS information_value
+FROM shares
 """

@@ -4,16 +4,18 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from swipelake.operators import quality
+from swipelake.operators import message_faults, quality
 from swipelake.operators.changes import reconcile_feeds
 from swipelake.operators.csv_lines import infer_column_types, resent_files
 from swipelake.plans.ingest import gate_deliveries
 from swipelake.queries.inputs import (
     BRONZE_RULES,
     CSV_CELLS,
+    DECODED_MESSAGES,
     GOLD_ROWS,
     LIVE_ROWS,
     SILVER_ROWS,
+    TRANSACTION_COLUMNS,
     event_time_sql,
     is_nan_sql,
     live_rows,
@@ -233,6 +235,68 @@ FROM judged GROUP BY msg_partition
 """
 
 
+def message_field_types(spark: SparkSession, archive: str) -> DataFrame:
+    """The fields and JSON types in the live feed, to notice when a sender changes its format."""
+    return message_faults.field_types(read_feed(spark, archive, "topic_messages"))
+
+
+MESSAGE_FIELD_TYPES_SQL = f"""
+WITH {DECODED_MESSAGES},
+fields AS (
+    SELECT msg_time, unnest(json_keys(body)) AS field_name, unnest(json_type(body, '$.*')) AS kind
+    FROM decoded
+),
+seen AS (
+    SELECT field_name,
+           CASE WHEN kind = 'VARCHAR' THEN 'string' WHEN kind LIKE '%BIGINT' THEN 'integer'
+                WHEN kind = 'DOUBLE' THEN 'number' ELSE lower(kind) END AS json_type,
+           count(*) AS message_count, min(msg_time) AS first_seen_at, max(msg_time) AS last_seen_at
+    FROM fields GROUP BY ALL
+)
+SELECT *,
+       CASE WHEN field_name NOT IN regexp_extract_all('{TRANSACTION_COLUMNS}', '[a-z_]+')
+                THEN 'UNKNOWN_FIELD'
+            WHEN json_type = 'null'
+              OR CASE WHEN field_name = 'is_high_risk' THEN json_type = 'integer'
+                      WHEN field_name IN ('amount', 'risk_score')
+                          THEN json_type IN ('integer', 'number')
+                      ELSE json_type = 'string' END THEN 'EXPECTED'
+            ELSE 'WRONG_TYPE' END AS status
+FROM seen
+"""
+
+
+def mistyped_message_repair(spark: SparkSession, archive: str) -> DataFrame:
+    """The live transactions whose amount, score or flag came as the wrong JSON type, repaired."""
+    return message_faults.repair_mistyped(read_feed(spark, archive, "topic_messages"))
+
+
+def _meant_number_sql(field: str) -> str:
+    digits = f"regexp_extract(trim(body ->> '$.{field}', ' '), '^-?[0-9]+([.][0-9]+)?$')"
+    return f"if({field} IS NULL, try_cast({digits} AS DOUBLE), NULL)"
+
+
+MISTYPED_MESSAGE_REPAIR_SQL = f"""
+WITH {DECODED_MESSAGES},
+meant AS (
+    SELECT *, {_meant_number_sql("amount")} AS a, {_meant_number_sql("risk_score")} AS s,
+           if(is_high_risk IS NULL, trim(body ->> '$.is_high_risk', ' '), NULL) AS flag,
+           CASE WHEN flag IN ('1', '1.0', 'true') THEN 1
+                WHEN flag IN ('0', '0.0', 'false') THEN 0 END AS f
+    FROM decoded
+),
+repaired AS (
+    SELECT * REPLACE (ifnull(amount, a) AS amount, ifnull(is_high_risk, f) AS is_high_risk,
+                      ifnull(risk_score, s) AS risk_score)
+    FROM meant
+)
+SELECT msg_partition, msg_offset, {TRANSACTION_COLUMNS},
+       concat_ws(',', if(a IS NULL, NULL, 'amount'), if(f IS NULL, NULL, 'is_high_risk'),
+                 if(s IS NULL, NULL, 'risk_score')) AS repaired_fields
+FROM repaired WHERE repaired_fields <> ''
+"""
+
+
 def risk_score_drift(
     spark: SparkSession,
     archive: str,

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from swipelake.models.fraud import labelled_as_of, train_transaction_model
+from swipelake.plans.medallion import Lake
 from swipelake.queries.cards import EFFECTIVE_UPDATES
 from swipelake.queries.estimates import TRAINING_CUTOFF
 from swipelake.queries.feeds import RISK_SCORE_RULES_SQL
@@ -29,6 +30,7 @@ from swipelake.queries.inputs import (
     silver_rows,
     utc_sql,
 )
+from swipelake.queries.layers import MEDALLION_FULL_REFRESH_SQL
 from swipelake.schemas import TRANSACTION
 from swipelake.sources.archive import feed_path, read_feed, stream_feed
 from swipelake.sources.csv_files import restore_files
@@ -65,6 +67,18 @@ def _replay_with_restart(
         start(topic.stream(spark)).awaitTermination()
 
 
+def _land_with_restart(
+    workspace: Workspace, archive: str, start: Callable[[str], StreamingQuery]
+) -> None:
+    """Runs a job over a folder with the first half of the CSV files, and again with all of them."""
+    landing = workspace.path("landing")
+    lines = read_feed(workspace.spark, archive, "raw_csv_lines")
+    files = workspace.store(lines.groupBy("file_name").agg(F.max("landed_at").alias("landed_at")))
+    for delivery in split_at(files, "landed_at", even_cuts(files, "landed_at", parts=2)):
+        restore_files(lines.join(delivery, "file_name", "left_semi"), landing)
+        start(landing).awaitTermination()
+
+
 def stream_high_risk_alerts(spark: SparkSession, archive: str) -> DataFrame:
     """Consumes the topic from its start and returns the alert raised for each flagged message."""
     _, run, output = _fresh_run(spark, "alerts")
@@ -144,12 +158,9 @@ STREAM_SCORE_AND_ALERT_SQL = f"FROM ({RISK_SCORE_RULES_SQL}) WHERE is_high_risk
 def stream_csv_to_bronze(spark: SparkSession, archive: str) -> DataFrame:
     """Bronze as loaded from the landing folder while the files arrive, with a restart halfway."""
     workspace, run, bronze = _fresh_run(spark, "landing")
-    landing = workspace.path("landing")
-    lines = read_feed(spark, archive, "raw_csv_lines")
-    files = workspace.store(lines.groupBy("file_name").agg(F.max("landed_at").alias("landed_at")))
-    for delivery in split_at(files, "landed_at", even_cuts(files, "landed_at", parts=2)):
-        restore_files(lines.join(delivery, "file_name", "left_semi"), landing)
-        loading.start_bronze_loading(spark, landing, bronze, run).awaitTermination()
+    _land_with_restart(
+        workspace, archive, lambda files: loading.start_bronze_loading(spark, files, bronze, run)
+    )
     return loading.read_landed_bronze(spark, bronze)
 
 
@@ -159,6 +170,19 @@ SELECT file_name, {BRONZE_COLUMNS} FROM timed_records WHERE has_standard_header
 """
 
 
+def stream_lake_refresh(spark: SparkSession, archive: str) -> DataFrame:
+    """Gold of a lake whose three layers follow the landing folder, with a restart halfway."""
+    workspace, run, root = _fresh_run(spark, "lake")
+    lake = Lake.under(root)
+    _land_with_restart(
+        workspace, archive, lambda files: loading.start_lake_loading(spark, files, lake, run)
+    )
+    return gold_table(spark, lake.gold).read()
+
+
+STREAM_LAKE_REFRESH_SQL = MEDALLION_FULL_REFRESH_SQL
+
+
 def stream_messages_to_silver(spark: SparkSession, archive: str) -> DataFrame:
     """Silver as loaded from the live feed, each transaction once, with a restart halfway."""
     workspace, run, silver = _fresh_run(spark, "live-silver")

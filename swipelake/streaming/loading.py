@@ -1,6 +1,7 @@
 """Streams that keep the bronze, silver and gold tables loaded."""
 
 import logging
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,9 +11,10 @@ from pyspark.sql.types import LongType, StringType
 from swipelake.functions.csv_cells import is_standard_header
 from swipelake.operators.common import union_all
 from swipelake.operators.csv_lines import with_record
-from swipelake.operators.layers import card_daily_features, combine_card_days, to_bronze
+from swipelake.operators.layers import card_daily_features, combine_card_days, to_bronze, to_silver
 from swipelake.operators.messages import first_message, valid_messages, with_rejection_reason
 from swipelake.plans.ingest import refused_files_path
+from swipelake.plans.medallion import Lake
 from swipelake.schemas import (
     BRONZE,
     CARD_DAY,
@@ -33,6 +35,7 @@ from swipelake.workspace import Workspace
 log = logging.getLogger(__name__)
 
 LANDED_BRONZE = record(*record(file_name=StringType()), *BRONZE)
+LANDED_SILVER = record(*SILVER, batch_id=LongType())
 LIVE_SILVER = record(*POSITION, *SILVER)
 LIVE_GOLD = record(*GOLD, scored_tx_count=LongType(), batch_id=LongType())
 PASSED_MESSAGE = record(*POSITION, MESSAGE["msg_time"], *BRONZE)
@@ -50,20 +53,20 @@ def start_bronze_loading(
     in a table beside bronze.
     """
     bronze = BatchLog(spark, bronze_path, LANDED_BRONZE).create_if_missing()
-    report = refused_files_path(bronze_path)
-    is_accepted = is_standard_header(F.col("header"))
+    return run.for_each_batch(csv_files.stream_lines(spark, landing), partial(_load_bronze, bronze))
 
-    def load(lines: DataFrame, batch_id: int, workspace: Workspace) -> None:
-        files, seen = workspace.store_and_measure(
-            csv_files.file_headers(lines), refused=F.count_if(~is_accepted)
-        )
-        if seen["refused"]:
-            BatchLog(spark, report, files.schema).write(files.where(~is_accepted), batch_id)
-            log.warning("Refused %d file(s) for their header; see %s.", seen["refused"], report)
-        accepted = lines.join(files.where(is_accepted), "file_path")
-        bronze.write(to_bronze(with_record(accepted)), batch_id)
 
-    return run.for_each_batch(csv_files.stream_lines(spark, landing), load)
+def _load_bronze(bronze: BatchLog, lines: DataFrame, batch_id: int, workspace: Workspace) -> None:
+    is_accepted = is_standard_header(F.col("header"))
+    files, seen = workspace.store_and_measure(
+        csv_files.file_headers(lines), refused=F.count_if(~is_accepted)
+    )
+    if seen["refused"]:
+        report = BatchLog(workspace.spark, refused_files_path(bronze.path), files.schema)
+        report.write(files.where(~is_accepted), batch_id)
+        log.warning("Refused %d file(s) for their header; see %s.", seen["refused"], report.path)
+    accepted = lines.join(files.where(is_accepted), "file_path")
+    bronze.write(to_bronze(with_record(accepted)), batch_id)
 
 
 def read_landed_bronze(spark: SparkSession, bronze_path: str) -> DataFrame:
@@ -71,6 +74,30 @@ def read_landed_bronze(spark: SparkSession, bronze_path: str) -> DataFrame:
     return BatchLog(spark, bronze_path, LANDED_BRONZE).read()
 
 
+def start_lake_loading(
+    spark: SparkSession, landing: str, lake: Lake, run: StreamRun
+) -> StreamingQuery:
+    """Carries each new CSV file through bronze and silver into gold, in a lake of its own.
+
+    The three tables hold the rows that a full refresh would give, but a micro-batch costs only its
+    new files and the gold dates that they touch. Silver rows note their batch, so that a repeated
+    batch can take back what its first attempt appended.
+    """
+    bronze = BatchLog(spark, lake.bronze, LANDED_BRONZE).create_if_missing()
+    silver = silver_table(spark, lake.silver, LANDED_SILVER).create_if_missing()
+    gold = gold_table(spark, lake.gold, LIVE_GOLD).create_if_missing()
+
+    def load(lines: DataFrame, batch_id: int, workspace: Workspace) -> None:
+        _load_bronze(bronze, lines, batch_id, workspace)
+        cleaned = to_silver(bronze.read_batch(batch_id))
+        if _is_repeated(spark, run, batch_id) and (dates := silver.partitions_of(cleaned)):
+            silver.open_for_maintenance(dates).delete(cleaned.select("batch_id").distinct(), dates)
+        silver.append(cleaned)
+        _load_gold(gold, cleaned, batch_id, workspace)
+
+    return run.for_each_batch(csv_files.stream_lines(spark, landing), load)
+
+
 def start_silver_loading(messages: DataFrame, silver_path: str, run: StreamRun) -> StreamingQuery:
     """Loads the first valid message of each transaction into a date-partitioned silver table.
 
@@ -136,19 +163,19 @@ def start_gold_loading(messages: DataFrame, gold_path: str, run: StreamRun) -> S
     Each row notes the last batch that it includes, so a repeated batch does not count twice.
     """
     gold = gold_table(messages.sparkSession, gold_path, LIVE_GOLD).create_if_missing()
-
-    def load(batch: DataFrame, batch_id: int, workspace: Workspace) -> None:
-        gold.recover()
-        features = card_daily_features(batch, F.count("risk_score").alias("scored_tx_count"))
-        additions = workspace.store(features.withColumn("batch_id", F.lit(batch_id).cast("long")))
-        if dates := gold.partitions_of(additions):
-            stored = gold.read_partitions(dates)
-            already_added = stored.where(F.col("batch_id") == batch_id)
-            parts = union_all([stored, additions.join(already_added, CARD_DAY, "left_anti")])
-            gold.rewrite(combine_card_days(parts, F.max("batch_id").alias("batch_id")), dates)
-
     needed = [*CARD_DAY, "amount", "is_high_risk", "risk_score"]
-    return run.for_each_batch(valid_messages(messages).select(*needed), load)
+    return run.for_each_batch(valid_messages(messages).select(*needed), partial(_load_gold, gold))
+
+
+def _load_gold(gold: Table, silver: DataFrame, batch_id: int, workspace: Workspace) -> None:
+    gold.recover()
+    features = card_daily_features(silver, F.count("risk_score").alias("scored_tx_count"))
+    additions = workspace.store(features.withColumn("batch_id", F.lit(batch_id).cast("long")))
+    if dates := gold.partitions_of(additions):
+        stored = gold.read_partitions(dates)
+        already_added = stored.where(F.col("batch_id") == batch_id)
+        parts = union_all([stored, additions.join(already_added, CARD_DAY, "left_anti")])
+        gold.rewrite(combine_card_days(parts, F.max("batch_id").alias("batch_id")), dates)
 
 
 def start_dead_letter_routing(

@@ -28,6 +28,7 @@ class BatchLog:
     """A Parquet table with one folder for each micro-batch, which a repeated batch overwrites."""
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType):
+        self.path = path.rstrip("/")
         self._columns = schema.names
         self._table = Table(spark, path, record(*schema, batch_id=LongType()), "batch_id")
 
@@ -36,12 +37,16 @@ class BatchLog:
         return self
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
-        folder = f"{self._table.path}/batch_id={batch_id}"
+        folder = f"{self.path}/batch_id={batch_id}"
         rows.select(*self._columns).write.mode("overwrite").parquet(folder)
 
     def read(self) -> DataFrame:
         return self._table.read().drop("batch_id")
 
+    def read_batch(self, batch_id: int) -> DataFrame:
+        """The rows of one micro-batch, with its ``batch_id``."""
+        return self._table.read_partitions([str(batch_id)])
+
     def latest(self, keys: Sequence[str]) -> DataFrame:
         return last_versions(self._table.read(), keys)
 

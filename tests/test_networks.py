@@ -8,8 +8,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from swipelake.operators import merchant_network, rings, similarity
-from swipelake.queries import fraud
+from swipelake.operators import merchant_network, rings, similarity, skew
+from swipelake.operators.communities import fraud_communities
+from swipelake.queries import networks
 from swipelake.queries.inputs import LABELLED_ROWS, SILVER_ROWS
 from tests.comparing import assert_same_rows, dicts_of, rows_of, run_sql
 from tests.samples import frame, silver, transaction
@@ -72,7 +73,7 @@ def test_propagated_risk_solves_its_equations(spark, archive):
 
     expected = {("CARD", card): risk for card, risk in zip(cards, card_risk)}
     expected |= {("MERCHANT", shop): risk for shop, risk in zip(shops, to_shops @ card_risk)}
-    found = {row[:2]: row[2] for row in rows_of(fraud.fraud_risk_propagation(spark, archive))}
+    found = {row[:2]: row[2] for row in rows_of(networks.fraud_risk_propagation(spark, archive))}
     assert found == pytest.approx(expected, abs=1e-9, rel=0)
 
 
@@ -94,7 +95,7 @@ def test_planted_communities_are_found_and_ranked_by_fraud(spark):
     pairs += [(f"{group}-card{n}", f"{draw.choice('abcd')}-shop0") for group in "abcd" for n in range(8)]
     pairs += [("no merchant", None)]
     is_fraud = F.col("card_id").rlike("^c-card1|^a-card7$")
-    members = dicts_of(merchant_network.fraud_communities(visits(spark, pairs).withColumn("is_fraud", is_fraud)))
+    members = dicts_of(fraud_communities(visits(spark, pairs).withColumn("is_fraud", is_fraud)))
 
     assert len(members) == 4 * (25 + 10)
     ranks = {(row["node_id"][0], row["community_rank"]) for row in members}
@@ -104,7 +105,7 @@ def test_planted_communities_are_found_and_ranked_by_fraud(spark):
 
 
 def test_community_figures_add_up(spark, archive):
-    members = dicts_of(fraud.card_merchant_communities(spark, archive))
+    members = dicts_of(networks.card_merchant_communities(spark, archive))
     totals = "count(DISTINCT card_id), count(DISTINCT merchant), count(*) FILTER (is_fraud)"
     _, [expected] = run_sql(archive, f"WITH {LABELLED_ROWS} SELECT {totals} FROM labelled WHERE merchant NOT NULL")
     communities = {row["community_rank"]: row for row in members}
@@ -119,8 +120,8 @@ def test_community_figures_add_up(spark, archive):
 
 
 def test_similar_pairs_on_the_sample(spark, large_archive):
-    _, expected = run_sql(large_archive, fraud.ALL_SIMILAR_PAIRS_SQL)
-    found = rows_of(fraud.similar_card_pairs(spark, large_archive))
+    _, expected = run_sql(large_archive, networks.ALL_SIMILAR_PAIRS_SQL)
+    found = rows_of(networks.similar_card_pairs(spark, large_archive))
     assert len(found) == len(set(found)) >= 0.95 * len(expected) > 0
     assert {pair for pair in expected if pair[3] == 1.0} <= set(found) <= set(expected)
 
