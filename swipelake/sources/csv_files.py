@@ -1,7 +1,7 @@
 """Folders of CSV files: the landing folder that feeds bronze, and exports.
 
-A delivery in the landing folder is a single file, or a folder ``file_name=<name>`` of pieces that
-each begin with the delivery's header.
+A delivery in the landing folder is a single file. A long one may instead come as pieces that each
+begin with its header and lie in a folder ``piece=<number>-<name>``.
 """
 
 import logging
@@ -47,7 +47,7 @@ def _located(text: DataFrame) -> DataFrame:
 def delivery_name(file_path: Column) -> Column:
     """The name under which the file at a URI was delivered."""
     path = _percent_decoded(file_path)
-    pieced = F.regexp_extract(path, r"/file_name=([^/]+)/", 1)
+    pieced = F.regexp_extract(path, r"/piece=\d+-([^/]+)/", 1)
     single_file = F.substring_index(path, "/", -1)
     return F.when(pieced != "", _percent_decoded(pieced)).otherwise(single_file)
 
@@ -118,19 +118,21 @@ def restore_files(lines: DataFrame, folder: str, lines_per_piece: int = LINES_PE
     (
         pieced.where(F.col("line_no") > 1)
         .unionByName(headers)
-        .repartition("file_name", "piece")
-        .sortWithinPartitions("file_name", "piece", "line_no")
+        .select(F.concat_ws("-", "piece", "file_name").alias("piece"), "line_no", "line_text")
+        .repartition("piece")
+        .sortWithinPartitions("piece", "line_no")
         .drop("line_no")
         .write.mode("append")
-        .partitionBy("file_name", "piece")
+        .partitionBy("piece")
         .text(folder)
     )
 
 
 def export_transactions(transactions: DataFrame, folder: str) -> int:
-    """Writes the transaction columns as CSV files with headers and returns the number of rows.
+    """Adds the transaction columns to a folder as CSV files with headers; returns the row count.
 
-    Null, NaN and empty text become empty cells; everything else is written exactly.
+    An export is one more delivery, so files already in the folder stay. Null, NaN and empty text
+    become empty cells; everything else is written exactly.
     """
     cells = [
         nan_to_null(field.name).alias(field.name)
@@ -141,7 +143,7 @@ def export_transactions(transactions: DataFrame, folder: str) -> int:
     rows, observation = observe(transactions.select(*cells), rows=F.count("*"))
     rows.write.options(**CSV_DIALECT).csv(
         folder,
-        mode="overwrite",
+        mode="append",
         header=True,
         emptyValue="",
         lineSep="\n",

@@ -92,7 +92,7 @@ def test_quarantine_numbers_lines_across_splits(spark, configured, tmp_path):
 def test_all_ways_of_loading_standard_files_agree(spark, awkward_archive, tmp_path):
     lines, landing = read_feed(spark, awkward_archive, "raw_csv_lines"), str(tmp_path / "landing")
     csv_files.restore_files(lines, landing, lines_per_piece=7)
-    assert len(list((tmp_path / "landing" / "file_name=big.csv").rglob("*.txt"))) == 31
+    assert len(list((tmp_path / "landing").glob("piece=*-big.csv/*.txt"))) == 31
     from_files = ingest.ingest_csv(spark, landing, str(tmp_path / "from_files"))
 
     quarantine = ingest.ingest_with_quarantine(lines, str(tmp_path / "b"), str(tmp_path / "q"))
