@@ -11,6 +11,7 @@ from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
+from swipelake.functions.risk import FRAUD_RATE
 from swipelake.models.fraud import labelled_as_of, train_transaction_model
 from swipelake.operators.card_profiles import closed_cards
 from swipelake.operators.layers import raw_to_silver, score_transactions
@@ -21,7 +22,7 @@ from swipelake.session import build_session
 from swipelake.sources import csv_files
 from swipelake.sources.archive import FEEDS
 from swipelake.sources.tables import silver_table, stream_parquet
-from swipelake.sources.topics import DEFAULT_TOPIC, StartAt, open_topic
+from swipelake.sources.topics import DEFAULT_TOPIC, FolderTopic, StartAt, open_topic
 from swipelake.streaming import alerts, loading, monitors, scoring
 from swipelake.streaming.runtime import StreamRun
 
@@ -47,6 +48,7 @@ OPTIONS: dict[str, dict] = {
     "gold": {"help": "folder of the gold table"},
     "lake": {"help": "folder that holds bronze/, silver/ and gold/"},
     "transactions": {"help": "Parquet table of raw transactions"},
+    "messages": {"help": "Parquet table of archived topic messages"},
     "corrections": {"help": "Parquet table of corrections"},
     "card_updates": {"help": "Parquet table of the issuer's card updates"},
     "chargebacks": {"help": "Parquet table of chargebacks"},
@@ -56,6 +58,9 @@ OPTIONS: dict[str, dict] = {
     "registry": {"help": "folder of the model versions"},
     "archive": {"help": "folder with one Parquet table for each feed"},
     "name": {"help": "a name that list-queries shows", "choices": all_queries(), "metavar": "NAME"},
+    "table": {"help": "folder of any Parquet table"},
+    "rows": {"help": "number of rows to print (default: %(default)s)", "type": int},
+    "fraud_rate": {"help": "flag scores above 1 minus this (default: %(default)s)", "type": float},
     "first": {"help": "first date, as yyyy-mm-dd", "type": date.fromisoformat},
     "last": {"help": "last date, included", "type": date.fromisoformat},
     "since": {"help": "when gold was last brought up to date (UTC by default)", "type": _instant},
@@ -124,6 +129,14 @@ def build_silver_with_gate(spark, transactions, silver, rejects):
     _deliver(ingest.gate_deliveries(spark.read.parquet(transactions), silver, rejects), None)
 
 
+@command
+def build_silver_from_both_feeds(spark, transactions, messages, silver):
+    """Replace silver with the batch feed plus the live transactions that it lacks."""
+    live = FolderTopic(messages).read(spark)
+    loaded = ingest.load_both_feeds(spark.read.parquet(transactions), live, silver)
+    loaded.read().groupBy("feed").count().show()
+
+
 @command
 def build_gold(spark, silver, gold):
     """Replace the daily card features from silver."""
@@ -146,7 +159,8 @@ def merge_late_arrivals(spark, transactions, gold, since):
 @command
 def repair_gold(spark, silver, gold):
     """Find the dates on which gold disagrees with silver and recompute them."""
-    _deliver(maintenance.repair_stale_dates(spark, silver, gold).where("is_stale"), None)
+    compared = maintenance.repair_stale_dates(silver_table(spark, silver).read(), gold)
+    _deliver(compared.where("is_stale"), None)
 
 
 @command
@@ -175,9 +189,17 @@ def reports(spark, gold, output=None):
 
 
 @command
-def score(spark, transactions, output=None):
+def preview(spark, table, rows=PREVIEW_ROWS):
+    """Print the columns and the first rows of a stored table."""
+    stored = spark.read.parquet(table)
+    stored.printSchema()
+    stored.show(rows, truncate=False)
+
+
+@command
+def score(spark, transactions, output=None, fraud_rate=FRAUD_RATE):
     """Give unscored transactions their rule-based score and flag."""
-    scored = score_transactions(spark.read.parquet(transactions))
+    scored = score_transactions(spark.read.parquet(transactions), fraud_rate=fraud_rate)
     _deliver(scored.select(*TRANSACTION.names), output)
 
 
@@ -226,6 +248,13 @@ def stream_bronze(spark, landing, bronze, checkpoint, every=DEFAULT_INTERVAL):
     loading.start_bronze_loading(spark, landing, bronze, run).awaitTermination()
 
 
+@command
+def stream_lake(spark, landing, lake, checkpoint, every=DEFAULT_INTERVAL):
+    """Carry each new CSV file through bronze and silver into gold."""
+    run = StreamRun(checkpoint, every)
+    loading.start_lake_loading(spark, landing, medallion.Lake.under(lake), run).awaitTermination()
+
+
 @command
 def stream_publisher(
     spark, transactions, broker, checkpoint, topic=DEFAULT_TOPIC, every=DEFAULT_INTERVAL

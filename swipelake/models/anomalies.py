@@ -19,9 +19,12 @@ def score_card_days(gold: DataFrame, threshold: float = ANOMALY_THRESHOLD) -> Da
 
     Counts and amounts enter as logarithms, which makes the score independent of the currency
     unit. One pass gathers the means and covariances; the score is then a row-wise expression.
+    A day with an infinite total is infinitely far away, and is kept from spoiling the others.
     """
     point = [*map(F.log, ("tx_count", "total_amount", "max_amount")), F.col("high_risk_ratio")]
-    moments = gold.agg(
+    is_finite = F.col("total_amount") < np.inf
+    finite_days = gold.where(is_finite)
+    moments = finite_days.agg(
         F.array(*(F.zeroifnull(F.avg(x)) for x in point)).alias("means"),
         F.array(*(F.zeroifnull(F.covar_samp(x, y)) for x in point for y in point)).alias("spread"),
     ).first()
@@ -31,7 +34,8 @@ def score_card_days(gold: DataFrame, threshold: float = ANOMALY_THRESHOLD) -> Da
 
     centred = [x - mean for x, mean in zip(point, moments.means)]
     along_axes = (sum(weight * x for weight, x in zip(axis, centred)) for axis in whitening)
-    score = sum((distance * distance for distance in along_axes), F.lit(0.0))
+    squares = sum((distance * distance for distance in along_axes), F.lit(0.0))
+    score = F.when(is_finite, squares).otherwise(np.inf)
     return gold.select(*CARD_DAY, score.alias("anomaly_score")).withColumn(
         "is_anomaly", F.col("anomaly_score") > threshold
     )

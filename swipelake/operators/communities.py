@@ -4,6 +4,8 @@ The search raises bipartite modularity (Barber, 2007): the weight of the links i
 less what chance would put there. It never looks at fraud, which is only used for the ranking.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,16 +17,19 @@ from swipelake.workspace import Workspace
 # The normal quantile behind the 95% lower confidence bound that communities are ranked by.
 CONFIDENCE_Z = 1.96
 
+# From a community's volume to the share of a member's links that it has to hold to be worth it.
+Bar = Callable[[Column], Column]
+
 
 def fraud_communities(
     labelled: DataFrame, resolution: float = 3.0, min_gain: float = 0.003
 ) -> DataFrame:
     """Every card and merchant with its community; ``community_rank`` 1 is the most suspicious.
 
-    Groups only join if they are linked ``resolution`` times as strongly as by chance, which keeps a
-    small ring from dissolving in the crowd around it. Communities are ranked by a lower confidence
-    bound on the share of their cards with confirmed fraud, so that a lone unlucky card does not
-    outrank a large ring. ``cohesion`` is the share of a community's links that stay inside it.
+    The odds that a link stays inside a community must be ``resolution`` times those of chance, so
+    that a small ring does not dissolve in the crowd around it. Communities are ranked by a lower
+    confidence bound on the share of their cards with confirmed fraud, so that a lone unlucky card
+    does not outrank a large ring. ``cohesion`` is the share of a community's links that stay in it.
     """
     workspace = Workspace(labelled.sparkSession, "communities")
     links, measured = workspace.store_and_measure(
@@ -66,7 +71,10 @@ def _search(
     halves of a ring, so whole communities merge between the sweeps. The search ends as soon as a
     sweep gains less than ``min_gain``.
     """
-    chance = resolution / total_weight
+
+    def bar(volume: Column) -> Column:
+        return resolution * volume / (resolution * volume + total_weight - volume)
+
     totals = [F.sum("weight").alias("strength"), F.sum("frauds").alias("frauds")]
     all_cards = workspace.store(links.groupBy("card_id").agg(*totals))
     all_merchants = workspace.store(links.groupBy("merchant").agg(*totals))
@@ -74,16 +82,16 @@ def _search(
     modularity = float("-inf")
     while True:
         ties = _ties(links, "card_id", merchants, "merchant")
-        cards = workspace.store(_best_communities(all_cards, "card_id", ties, chance))
+        cards = workspace.store(_best_communities(all_cards, "card_id", ties, bar))
         ties = workspace.store(_ties(links, "merchant", cards, "card_id"))
         merchants, measured = workspace.store_and_measure(
-            _best_communities(all_merchants, "merchant", ties, chance),
+            _best_communities(all_merchants, "merchant", ties, bar),
             modularity=F.zeroifnull(F.sum("surplus")) / total_weight,
         )
         if measured["modularity"] - modularity < min_gain:
             return cards, merchants
         modularity = measured["modularity"]
-        merchants = workspace.store(_merge_communities(merchants, ties, chance))
+        merchants = workspace.store(_merge_communities(merchants, ties, bar))
 
 
 def _ties(links: DataFrame, key: str, others: DataFrame, other_key: str) -> DataFrame:
@@ -97,9 +105,9 @@ def _ties(links: DataFrame, key: str, others: DataFrame, other_key: str) -> Data
     )
 
 
-def _best_communities(nodes: DataFrame, key: str, ties: DataFrame, chance: float) -> DataFrame:
-    """For each node, the community to which its links most exceed what chance would give."""
-    surplus = F.col("weight") - chance * F.col("strength") * F.col("volume")
+def _best_communities(nodes: DataFrame, key: str, ties: DataFrame, bar: Bar) -> DataFrame:
+    """For each node, the community in which its links clear the bar by the most."""
+    surplus = F.col("weight") - F.col("strength") * bar(F.col("volume"))
     option = F.struct(_level(surplus).alias("surplus"), "community", ties["weight"].alias("inside"))
     return (
         ties.join(nodes, key)
@@ -109,7 +117,7 @@ def _best_communities(nodes: DataFrame, key: str, ties: DataFrame, chance: float
     )
 
 
-def _merge_communities(merchants: DataFrame, ties: DataFrame, chance: float) -> DataFrame:
+def _merge_communities(merchants: DataFrame, ties: DataFrame, bar: Bar) -> DataFrame:
     """Unites the pairs of linked communities that gain by it and are each other's best partner."""
     card_volumes = ties.groupBy("community").agg(F.max("volume").alias("cards"))
     volumes = (
@@ -118,7 +126,8 @@ def _merge_communities(merchants: DataFrame, ties: DataFrame, chance: float) ->
         .join(card_volumes, "community")
     )
     ends = ["community", "home"]
-    expected = F.col("a_cards") * F.col("b_merchants") + F.col("b_cards") * F.col("a_merchants")
+    united = bar(F.col("a_merchants") + F.col("b_merchants"))
+    cost = sum(F.col(f"{end}_cards") * (united - bar(F.col(f"{end}_merchants"))) for end in "ab")
     return (
         ties.join(merchants.select("merchant", F.col("community").alias("home")), "merchant")
         .where(F.col("community") != F.col("home"))
@@ -126,7 +135,7 @@ def _merge_communities(merchants: DataFrame, ties: DataFrame, chance: float) ->
         .agg(F.sum("weight").alias("weight"))
         .join(volumes.toDF("a", "a_merchants", "a_cards"), "a")
         .join(volumes.toDF("b", "b_merchants", "b_cards"), "b")
-        .withColumn("gain", _level(F.col("weight") - chance * expected))
+        .withColumn("gain", _level(F.col("weight") - cost))
         .where(F.col("gain") > 0)
         .transform(_mutual_best_pairs)
         .join(merchants.withColumnRenamed("community", "b"), "b", "right")
@@ -147,7 +156,7 @@ def _mutual_best_pairs(pairs: DataFrame) -> DataFrame:
 
 
 def _level(gain: Column) -> Column:
-    """Rounds off the noise of summation, so that equal gains tie the same way on every run."""
+    """Drops the noise of summation, so that equal gains tie the same way on every run."""
     return F.rint(gain * 1e9) / 1e9
 
 

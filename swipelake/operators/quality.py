@@ -81,7 +81,8 @@ def control_totals(silver: DataFrame, gold: DataFrame) -> DataFrame:
     }
     noise = F.greatest(F.col("silver.total_amount") * SUMMATION_NOISE, F.lit(AMOUNT_TOLERANCE))
     amount = gaps["missing_total_amount"]
-    gaps["missing_total_amount"] = F.when(F.abs(amount) > noise, F.round(amount, 2)).otherwise(0.0)
+    agrees = (F.col("silver.total_amount") == F.col("gold.total_amount")) | (F.abs(amount) < noise)
+    gaps["missing_total_amount"] = F.when(agrees, 0.0).otherwise(F.round(amount, 2))
     return (
         in_silver.alias("silver")
         .join(in_gold.alias("gold"), "transaction_date", "full")

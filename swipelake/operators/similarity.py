@@ -66,10 +66,16 @@ def _profiles_of_cards(links: DataFrame, min_merchants: int) -> DataFrame:
 
 
 def _band_buckets(profile_links: DataFrame, bands: int) -> DataFrame:
-    """One ``bucket`` for each profile and band of its MinHash signature."""
+    """One ``bucket`` for each profile and band of its MinHash signature.
+
+    A profile's links are brought together, a tile at a time, before they are multiplied by the
+    bands. Each task can then reduce them to one row per band before the shuffle.
+    """
+    tile = F.pmod("token", F.ceil(F.col("size") / ROWS_PER_TILE))
     minima = [F.min(F.xxhash64("token", "band", F.lit(row))) for row in range(HASHES_PER_BAND)]
     return (
-        profile_links.withColumn("token", F.xxhash64("merchant"))
+        profile_links.select("profile", "size", F.xxhash64("merchant").alias("token"))
+        .repartition("profile", tile)
         .withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(bands))))
         .groupBy("profile", "size", "band")
         .agg(F.xxhash64(*minima).alias("bucket"))

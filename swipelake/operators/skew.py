@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from swipelake.operators.common import with_column_once
 from swipelake.workspace import Workspace
 
 MAX_BROADCAST_BYTES = 64 * 1024 * 1024
@@ -29,7 +30,17 @@ def join_summary(
     one task, so its partitioning is given up first. For the same reason, group the result by the
     join keys only with :func:`aggregate_joined`.
     """
-    return rows.join(summary.hint("rebalance"), keys if isinstance(keys, str) else list(keys), how)
+    keys = [keys] if isinstance(keys, str) else list(keys)
+    return rows.join(_forget_partitioning(summary, keys[0]), keys, how)
+
+
+def _forget_partitioning(rows: DataFrame, key: str) -> DataFrame:
+    """Replaces the key by a copy that Spark does not know the rows to be partitioned by.
+
+    A round-robin shuffle would do that too, but it deals out rows with float sums differently when
+    a lost task is run again, which loses some rows and repeats others.
+    """
+    return with_column_once(rows, key, F.col(key))
 
 
 def aggregate_joined(joined: DataFrame, keys: Sequence[str], *measures: Column) -> DataFrame:
@@ -74,7 +85,7 @@ class BusyKeys:
         if self.size_in_bytes <= MAX_BROADCAST_BYTES:
             marked = rows.join(F.broadcast(marks), self.key, "left")
         else:
-            marked = rows.join(marks, self.key, "left").hint("rebalance")
+            marked = _forget_partitioning(rows.join(marks, self.key, "left"), self.key)
         return marked.select(*rows.columns, F.col(name).isNotNull().alias(name))
 
     def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -45,16 +45,17 @@ def merge_late_arrivals(silver: DataFrame, gold_path: str, since: datetime) -> D
     return changes.select(*CARD_DAY, "merge_action")
 
 
-def repair_stale_dates(spark: SparkSession, silver_path: str, gold_path: str) -> DataFrame:
+def repair_stale_dates(silver: DataFrame, gold_path: str) -> DataFrame:
     """Recomputes the dates of gold whose totals disagree with silver, and returns the comparison.
 
     This is for when nobody knows which dates late rows, corrections or a failed job have affected.
     """
-    silver, gold = silver_table(spark, silver_path), gold_table(spark, gold_path)
+    gold = gold_table(silver.sparkSession, gold_path)
     gold.recover()
-    totals = Workspace(spark, "repair").store(control_totals(silver.read(), gold.read()))
+    totals = Workspace(silver.sparkSession, "repair").store(control_totals(silver, gold.read()))
     if stale := gold.partitions_of(totals.where("is_stale")):
-        gold.overwrite_partitions(card_daily_features(silver.read_partitions(stale)), stale)
+        features = card_daily_features(silver.where(gold.in_partitions(stale)))
+        gold.overwrite_partitions(features, stale)
     return totals
 
 

@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from swipelake.operators.layers import card_daily_features, to_silver
 from swipelake.operators.reports import TREND_DAYS, standard_reports
@@ -65,13 +66,19 @@ def build_gold(spark: SparkSession, silver_path: str, gold_path: str) -> int:
 def refresh_gold_dates(
     spark: SparkSession, silver_path: str, gold_path: str, first: date, last: date
 ) -> int:
+    """:func:`replace_gold_dates` from stored silver, of which only those dates are even listed."""
+    in_range = silver_table(spark, silver_path).read_partitions(date_range(first, last))
+    return replace_gold_dates(in_range, gold_path, first, last)
+
+
+def replace_gold_dates(silver: DataFrame, gold_path: str, first: date, last: date) -> int:
     """Recomputes gold from ``first`` to ``last``, both included, touching no file of another date.
 
     A gold row depends only on its own date, so within the range this equals a full refresh.
     """
     dates = date_range(first, last)
-    features = card_daily_features(silver_table(spark, silver_path).read_partitions(dates))
-    gold = gold_table(spark, gold_path)
+    features = card_daily_features(silver.where(F.col("transaction_date").between(first, last)))
+    gold = gold_table(silver.sparkSession, gold_path)
     return gold.overwrite_partitions(features, [day for day in gold.partitions() if day in dates])
 
 

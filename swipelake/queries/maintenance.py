@@ -44,10 +44,9 @@ def gold_date_range_refresh(
     built_at: datetime = FIRST_BUILD,
 ) -> DataFrame:
     """Builds gold from what had landed at ``built_at``, then refreshes one range of its dates."""
-    workspace = Workspace(spark, "range-refresh")
-    gold = _gold_as_built_at(built_at, silver_rows(spark, archive), workspace)
-    silver = stored_silver(workspace, archive)
-    medallion.refresh_gold_dates(spark, silver.path, gold.path, first, last)
+    silver = silver_rows(spark, archive)
+    gold = _gold_as_built_at(built_at, silver, Workspace(spark, "range-refresh"))
+    medallion.replace_gold_dates(silver, gold.path, first, last)
     return gold.read()
 
 
@@ -89,9 +88,9 @@ def gold_stale_date_repair(
     spark: SparkSession, archive: str, built_at: datetime = FIRST_BUILD
 ) -> DataFrame:
     """Builds gold from what had landed at ``built_at``, then finds and repairs its stale dates."""
-    workspace = Workspace(spark, "stale-dates")
-    gold = _gold_as_built_at(built_at, silver_rows(spark, archive), workspace)
-    return maintenance.repair_stale_dates(spark, stored_silver(workspace, archive).path, gold.path)
+    silver = silver_rows(spark, archive)
+    gold = _gold_as_built_at(built_at, silver, Workspace(spark, "stale-dates"))
+    return maintenance.repair_stale_dates(silver, gold.path)
 
 
 GOLD_STALE_DATE_REPAIR_SQL = f"""

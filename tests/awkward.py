@@ -171,7 +171,11 @@ def _csv_lines(draw: random.Random) -> list[dict]:
         "no header.csv": [good, *file(standard, 3)],
         "blank first line.csv": ["", *file(standard, 3)],
         "first line lost.csv": [None, *file(standard, 3)],
-        "types.csv": ['a,,"c,d",e,f', "1,2147483648,1.5,2024-03-01,", "+2,3,NaN,2024-03-01 10:00:00"],
+        "types.csv": [
+            'a,,"c,d",e,f',
+            "1,2147483648,1.5,2024-03-01,",
+            "+2,3,NaN,2024-03-01 10:00:00",
+        ],
     }
     files["resent.csv"] = files["resent again.csv"] = files["odd name + 100%=#1.csv"]
     files["resent backwards.csv"] = [files["resent.csv"][0], *files["resent.csv"][:0:-1]]
@@ -217,7 +221,8 @@ def _corrections(draw: random.Random) -> list[dict]:
 
 
 def _chargebacks(draw: random.Random, batch: list[dict]) -> list[dict]:
-    disputed = [(_transaction_id(draw), draw.choice(["DUPLICATE", "fraud", None])) for _ in range(300)]
+    other_reasons = ["DUPLICATE", "fraud", None]
+    disputed = [(_transaction_id(draw), draw.choice(other_reasons)) for _ in range(300)]
     disputed += [
         (row["transaction_id"], "FRAUD")
         for row in batch

@@ -1,8 +1,10 @@
 """Comparing results as multisets of rows, with a tolerance for the last bits of doubles."""
 
+import io
 import math
 import os
 from collections.abc import Iterable
+from contextlib import redirect_stdout
 from datetime import UTC, datetime
 
 import duckdb
@@ -20,6 +22,13 @@ def dicts_of(frame: DataFrame) -> list[dict]:
     return [dict(zip(frame.columns, row)) for row in rows_of(frame)]
 
 
+def plan_of(frame: DataFrame) -> str:
+    """The physical plan as Spark prints it; after an action, the one that really ran."""
+    with redirect_stdout(io.StringIO()) as printed:
+        frame.explain("formatted")
+    return printed.getvalue()
+
+
 def _plain(value: object) -> object:
     if isinstance(value, datetime):
         return value.astimezone(UTC) if value.tzinfo else value.replace(tzinfo=UTC)

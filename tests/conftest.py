@@ -17,6 +17,8 @@ def spark(tmp_path_factory):
     settings = {
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.driver.memory": "4g",
+        # Leaving out checksum files halves the number of small files that the tests write.
+        "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
         "spark.sql.session.timeZone": "America/New_York",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
@@ -42,6 +44,11 @@ def awkward_archive(tmp_path_factory):
     return write_archive(tmp_path_factory.mktemp("awkward"), **awkward_feeds())
 
 
+@pytest.fixture(scope="session")
+def empty_archive(tmp_path_factory):
+    return write_archive(tmp_path_factory.mktemp("empty"))
+
+
 @pytest.fixture(params=["sample_archive", "awkward_archive"])
 def archive(request):
     return request.getfixturevalue(request.param)

@@ -70,7 +70,8 @@ def test_columns_are_matched_by_the_first_of_equal_names(spark, tmp_path):
     )
     (landing / "b.csv").write_text("transaction_id,card_id,Amount,event_time_utc\nT,C,1,2024-03-01")
     result = ingest.ingest_csv_by_header(spark, str(landing), str(tmp_path / "bronze"))
-    loaded = result.bronze.read().select("file_name", "transaction_id", "card_id", "amount", "merchant")
+    columns = ["file_name", "transaction_id", "card_id", "amount", "merchant"]
+    loaded = result.bronze.read().select(*columns)
     assert rows_of(loaded) == [("a.csv", "T9", "C9", 1.5, None)]
     assert rows_of(result.refused_files.read().select("file_name")) == [("b.csv",)]
 
@@ -119,3 +120,9 @@ def test_bronze_reads_an_export(spark, tmp_path):
     result = ingest.ingest_csv(spark, str(tmp_path / "csv"), str(tmp_path / "bronze"))
     columns = TRANSACTION.names
     assert_same_rows(result.bronze.read().select(*columns), raw(spark, rows).select(*columns))
+
+
+def test_an_export_spares_earlier_deliveries(spark, tmp_path):
+    (tmp_path / "earlier.csv").write_text(f"{HEADER}\n{line('earlier')}\n")
+    csv_files.export_transactions(raw(spark, [transaction("later")]), str(tmp_path))
+    assert ids(csv_files.read_export(spark, str(tmp_path))) == ["earlier", "later"]

@@ -35,7 +35,8 @@ def gold(archive):
 
 
 def fraud_ids(archive):
-    return {row["transaction_id"] for row in sql_dicts(archive, "FROM chargebacks WHERE reason = 'FRAUD'")}
+    reports = sql_dicts(archive, "FROM chargebacks WHERE reason = 'FRAUD'")
+    return {row["transaction_id"] for row in reports}
 
 
 def auc(is_fraud, scores):
@@ -53,7 +54,10 @@ def test_active_cards_are_exact_while_few(spark, archive):
 
     assert_same_rows(
         estimates.approx_active_cards(spark, archive),
-        [(day, n, cards(day, 1), cards(day, 7), cards(day, 30)) for day, n in Counter(rows.transaction_date).items()],
+        [
+            (day, count, cards(day, 1), cards(day, 7), cards(day, 30))
+            for day, count in Counter(rows.transaction_date).items()
+        ],
     )
 
 
@@ -64,7 +68,8 @@ def test_many_active_cards_are_close_and_ignore_repeats(spark):
     )
     once = sorted(rows_of(sketches.active_cards(rows).drop("tx_count")))
     assert once[-1][1:] == pytest.approx((100_000, 200_000, 200_000), rel=0.03)
-    assert sorted(rows_of(sketches.active_cards(rows.union(rows).repartition(5)).drop("tx_count"))) == once
+    twice = sketches.active_cards(rows.union(rows).repartition(5))
+    assert sorted(rows_of(twice.drop("tx_count"))) == once
 
 
 def test_amount_quantiles_are_near_their_rank(spark, archive):
@@ -76,7 +81,8 @@ def test_amount_quantiles_are_near_their_rank(spark, archive):
     for country, channel, size, *quantiles in found:
         for share, value in zip((0.5, 0.95, 0.99), quantiles):
             lowest = max(1, math.floor((share - 0.002) * size))
-            assert value in amounts[country, channel][lowest - 1 : math.ceil((share + 0.002) * size) + 1]
+            highest = math.ceil((share + 0.002) * size) + 1
+            assert value in amounts[country, channel][lowest - 1 : highest]
 
 
 def test_heavy_hitters_of_the_live_feed(spark, archive):
@@ -102,12 +108,32 @@ def test_heavy_hitters_among_more_values_than_the_sketch_tracks(spark):
     assert estimate == pytest.approx(3000, abs=600)
 
 
+def test_sketches_of_many_lanes_merge_into_one_answer(spark, monkeypatch):
+    monkeypatch.setattr(sketches, "TASKS_PER_LANE", 2)
+    number = F.col("id")
+    rows = spark.range(0, 200_000, numPartitions=8).select(
+        F.when(number % 200 == 0, "spread").when(number < 1010, "burst").alias("known"),
+        F.coalesce("known", number.cast("string")).alias("card_id"),
+        number.cast("double").alias("amount"),
+        F.lit("US").alias("country"),
+        F.lit("POS").alias("channel"),
+        F.lit(at().date()).alias("transaction_date"),
+    )
+    hitters = {row[1]: row[2] for row in rows_of(sketches.heavy_hitters(rows, ["card_id"]))}
+    assert hitters == pytest.approx({"spread": 1000, "burst": 1004}, abs=100)
+    (quantiles,) = rows_of(sketches.amount_quantiles(rows))
+    assert quantiles[2:] == pytest.approx((200_000, 100_000, 190_000, 198_000), abs=400)
+    (active,) = rows_of(sketches.active_cards(rows, spans=[1]))
+    assert active[1:] == pytest.approx((200_000, 197_998), rel=0.03)
+
+
 def test_transaction_model_beats_the_rule_on_later_events(spark, large_archive):
     later = labelled(large_archive).query("event_time_utc_ts >= @CUTOFF")
     scored = table(estimates.transaction_fraud_model(spark, large_archive))
     is_fraud = scored.transaction_id.isin(fraud_ids(large_archive))
     assert sorted(scored.transaction_id) == sorted(later.transaction_id)
-    assert auc(is_fraud, scored.fraud_probability) > auc(later.is_fraud, later.risk_score.fillna(0)) + 0.05
+    of_rule = auc(later.is_fraud, later.risk_score.fillna(0))
+    assert auc(is_fraud, scored.fraud_probability) > of_rule + 0.05
     assert 0.7 < scored.fraud_probability.mean() / is_fraud.mean() < 1.4
 
 
@@ -116,13 +142,14 @@ def test_card_day_model_beats_the_flag_on_later_days(spark, large_archive):
     days = gold(large_archive).merge(truth.reset_index())
     scored = table(estimates.card_day_fraud_model(spark, large_archive)).merge(days)
     assert len(scored) == (days.transaction_date >= CUTOFF.date()).sum()
-    assert auc(scored.is_fraud, scored.fraud_probability) > auc(scored.is_fraud, scored.is_card_high_risk_day) + 0.1
+    of_flag = auc(scored.is_fraud, scored.is_card_high_risk_day)
+    assert auc(scored.is_fraud, scored.fraud_probability) > of_flag + 0.1
     assert 0.7 < scored.fraud_probability.mean() / scored.is_fraud.mean() < 1.4
 
 
 def test_streamed_scores_beat_the_rule(spark, large_archive):
-    live = f"WITH {LIVE_ROWS} SELECT msg_partition, msg_offset, risk_score FROM live WHERE msg_time >= '2024-03-15'"
-    later = pd.DataFrame(sql_dicts(large_archive, live))
+    live = "SELECT msg_partition, msg_offset, risk_score FROM live WHERE msg_time >= '2024-03-15'"
+    later = pd.DataFrame(sql_dicts(large_archive, f"WITH {LIVE_ROWS} {live}"))
     scored = table(streams.stream_model_scoring(spark, large_archive))
     assert len(scored) == len(later) == len(scored := scored.merge(later))
     is_fraud = scored.transaction_id.isin(fraud_ids(large_archive))
@@ -130,7 +157,8 @@ def test_streamed_scores_beat_the_rule(spark, large_archive):
 
 
 def test_models_know_nothing_of_the_future(spark, awkward_archive):
-    rows, chargebacks = silver_rows(spark, awkward_archive), read_feed(spark, awkward_archive, "chargebacks")
+    rows = silver_rows(spark, awkward_archive)
+    chargebacks = read_feed(spark, awkward_archive, "chargebacks")
     past_chargebacks = chargebacks.where(F.col("reported_at") < CUTOFF)
     first_day = F.col("transaction_date") <= CUTOFF.date()
 
@@ -161,21 +189,24 @@ def test_a_model_without_frauds_gives_a_low_constant_and_survives_saving(spark,
 
 def test_rule_weights_equal_those_of_newtons_method(spark, archive):
     rows = labelled(archive)
-    terms = np.c_[np.ones(len(rows)), rows.amount > 1000, rows.country != "US", rows.channel == "ONLINE"]
+    conditions = [rows.amount > 1000, rows.country != "US", rows.channel == "ONLINE"]
+    terms = np.column_stack([np.ones(len(rows)), *conditions])
     penalty, weights = np.diag([0, 1e-4, 1e-4, 1e-4]), np.zeros(4)
     for _ in range(50):
         predicted = 1 / (1 + np.exp(-terms @ weights))
         gradient = terms.T @ (predicted - rows.is_fraud) / len(rows) + penalty @ weights
         curvature = (terms.T * predicted * (1 - predicted)) @ terms / len(rows) + penalty
         weights -= np.linalg.solve(curvature, gradient)
-    expected = dict(zip(["intercept", "large_amount", "foreign_country", "online_channel"], weights))
-    assert dict(rows_of(estimates.risk_rule_weight_fit(spark, archive))) == pytest.approx(expected, abs=1e-4)
+    names = ["intercept", "large_amount", "foreign_country", "online_channel"]
+    fitted = dict(rows_of(estimates.risk_rule_weight_fit(spark, archive)))
+    assert fitted == pytest.approx(dict(zip(names, weights)), abs=1e-4)
 
 
 def test_segments_are_close_to_the_best_of_many_searches(spark, archive):
     cards = table(estimates.card_segments(spark, archive))
     assert dict(zip(cards.card_id, cards.tx_count)) == Counter(labelled(archive).card_id)
-    points = np.c_[np.log(cards.tx_count), np.log(cards.avg_amount), cards.online_share, cards.foreign_share]
+    shares = cards[["online_share", "foreign_share"]]
+    points = np.c_[np.log(cards.tx_count), np.log(cards.avg_amount), shares]
     points = (points - points.mean(axis=0)) / points.std(axis=0)
 
     def distances(assigned):
@@ -212,7 +243,12 @@ def test_anomaly_scores_are_mahalanobis_distances(spark, archive):
 
 @pytest.mark.parametrize(
     ("amounts", "scores"),
-    [([3.0], [0]), ([0.1] * 7, [0] * 7), ([1.0, 10.0, 100.0], [0, 1, 1]), ([7.0, 70.0, 700.0], [0, 1, 1])],
+    [
+        ([3.0], [0]),
+        ([0.1] * 7, [0] * 7),
+        ([1.0, 10.0, 100.0], [0, 1, 1]),
+        ([7.0, 70.0, 700.0], [0, 1, 1]),
+    ],
 )
 def test_anomaly_scores_ignore_directions_without_variance(spark, amounts, scores):
     rows = [transaction(card_id=f"C{n}", amount=amount) for n, amount in enumerate(amounts)]
@@ -220,6 +256,14 @@ def test_anomaly_scores_ignore_directions_without_variance(spark, amounts, score
     assert sorted(found.anomaly_score) == pytest.approx(scores, abs=1e-9)
 
 
+def test_an_infinite_amount_is_an_anomaly_and_leaves_other_scores_alone(spark):
+    amounts = {"A": 1.0, "B": 9.0, "C": math.inf}
+    rows = [transaction(card_id=card, amount=amount) for card, amount in amounts.items()]
+    scored = anomalies.score_card_days(card_daily_features(silver(spark, rows)))
+    expected = [("A", 0.5, False), ("B", 0.5, False), ("C", math.inf, True)]
+    assert_same_rows(scored.drop("transaction_date"), expected)
+
+
 def test_forecast_equals_a_general_least_squares_fit(spark, archive):
     categories = {row["merchant"]: row["category"] for row in sql_dicts(archive, "FROM merchants")}
     rows = labelled(archive).assign(category=lambda r: r.merchant.map(categories).fillna("unknown"))
@@ -231,7 +275,8 @@ def test_forecast_equals_a_general_least_squares_fit(spark, archive):
     for category in set(rows.category):
         totals = np.bincount(day, rows.amount * (rows.category == category))
         fitted = design[length:] @ np.linalg.lstsq(design[:length], totals)[0]
-        expected |= {(category, first + timedelta(int(length + n))): max(0, y) for n, y in enumerate(fitted)}
+        for ahead, amount in enumerate(fitted):
+            expected[category, first + timedelta(int(length + ahead))] = max(0, amount)
     found = {row[:2]: row[2] for row in rows_of(estimates.category_spend_forecast(spark, archive))}
     assert found == pytest.approx(expected, rel=1e-8)
 

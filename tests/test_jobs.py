@@ -38,14 +38,17 @@ def lake(spark, tmp_path):
     return built
 
 
-def test_a_refresh_stops_at_the_first_failure_and_can_be_repeated(spark, lake, tmp_path, monkeypatch):
+def test_a_refresh_stops_at_the_first_failure_and_can_be_repeated(
+    spark, lake, tmp_path, monkeypatch
+):
     landing = str(tmp_path / "landing")
     export_transactions(raw(spark, ROWS[2:]), landing)
     old_gold = data_files(lake.gold)
     with monkeypatch.context() as patch, pytest.raises(medallion.RefreshFailed) as failure:
         patch.setattr(medallion, "build_silver", fail)
         medallion.refresh_lake(spark, landing, lake)
-    assert [(each.step, each.rows) for each in failure.value.steps] == [("bronze", 3), ("silver", None)]
+    steps = failure.value.steps
+    assert [(each.step, each.rows) for each in steps] == [("bronze", 3), ("silver", None)]
     assert data_files(lake.gold) == old_gold
 
     steps = medallion.refresh_lake(spark, landing, lake)
@@ -62,9 +65,11 @@ def test_a_missing_landing_folder_leaves_bronze_untouched(spark, lake, tmp_path)
 
 def test_a_range_refresh_empties_dates_that_silver_lost(spark, lake):
     outside = data_files(f"{lake.gold}/transaction_date=2024-03-01")
-    silver_table(spark, lake.silver).overwrite(silver(spark, [transaction("C", at(days=2), amount=7.0)]))
+    remaining = silver(spark, [transaction("C", at(days=2), amount=7.0)])
+    silver_table(spark, lake.silver).overwrite(remaining)
+    first, last = date(2024, 3, 2), date(2024, 3, 9)
     for _ in range(2):
-        medallion.refresh_gold_dates(spark, lake.silver, lake.gold, date(2024, 3, 2), date(2024, 3, 9))
+        medallion.refresh_gold_dates(spark, lake.silver, lake.gold, first, last)
     gold = gold_table(spark, lake.gold).read().select("transaction_date", "total_amount")
     assert_same_rows(gold, [(date(2024, 3, 1), 20.0), (date(2024, 3, 3), 7.0)])
     assert outside <= data_files(lake.gold)
@@ -79,16 +84,29 @@ def test_merging_late_rows_twice_equals_a_full_refresh(spark, lake):
     untouched = data_files(f"{lake.gold}/transaction_date=2024-03-03")
     for _ in range(2):
         actions = maintenance.merge_late_arrivals(everything, lake.gold, at(days=9))
-    assert_same_rows(actions, [("C1", date(2024, 3, 1), "UPDATED"), ("C1", date(2024, 3, 2), "INSERTED")])
+    assert_same_rows(
+        actions, [("C1", date(2024, 3, 1), "UPDATED"), ("C1", date(2024, 3, 2), "INSERTED")]
+    )
     assert_same_rows(gold_table(spark, lake.gold).read(), card_daily_features(everything))
     assert untouched <= data_files(lake.gold)
 
 
+def test_a_repair_rewrites_only_the_dates_that_disagree(spark, lake):
+    changed = silver(spark, [*ROWS[:2], transaction("C", at(days=2), amount=math.inf)])
+    untouched = data_files(f"{lake.gold}/transaction_date=2024-03-01")
+    for stale_days in ([(2,), (3,)], []):
+        stale = maintenance.repair_stale_dates(changed, lake.gold).where("is_stale")
+        assert_same_rows(stale.select(F.day("transaction_date")), stale_days)
+    assert_same_rows(gold_table(spark, lake.gold).read(), card_daily_features(changed))
+    assert untouched <= data_files(lake.gold)
+
+
 def test_a_correction_moves_a_row_and_spares_other_dates(spark, lake):
     move = transaction("A", at(days=5), correction_id=1, changed_at=at(), change_type="UPSERT")
     untouched = data_files(f"{lake.silver}/transaction_date=2024-03-02")
+    corrections = feed(spark, "transaction_corrections", [move])
     for _ in range(2):
-        result = maintenance.apply_corrections(feed(spark, "transaction_corrections", [move]), lake.silver)
+        result = maintenance.apply_corrections(corrections, lake.silver)
     assert_same_rows(
         result.select("transaction_id", F.day("transaction_date"), "corrected"),
         [("A", 6, True), ("B", 2, False), ("C", 3, False)],
@@ -98,7 +116,8 @@ def test_a_correction_moves_a_row_and_spares_other_dates(spark, lake):
 
 def test_a_purge_leaves_no_file_with_the_card(spark, lake, tmp_path):
     cards = feed(spark, "card_updates", [{"card_id": "C2"}, {"card_id": "never used"}])
-    assert_same_rows(maintenance.purge_cards(cards, lake), [("C2", 2, 1, 1), ("never used", 0, 0, 0)])
+    removed = maintenance.purge_cards(cards, lake)
+    assert_same_rows(removed, [("C2", 2, 1, 1), ("never used", 0, 0, 0)])
     remaining = spark.read.schema("card_id string").parquet(*map(str, data_files(tmp_path)))
     assert rows_of(remaining) == [("C1",)] * (3 + 3 + 2)
 
@@ -118,8 +137,9 @@ def test_the_gate_holds_back_whole_days(spark, tmp_path):
         return rows + [transaction(None, at(days=number))] * bad
 
     silver_path, holding = str(tmp_path / "silver"), str(tmp_path / "holding")
-    verdicts = ingest.gate_deliveries(raw(spark, day(0, 19, 1) + day(1, 18, 1)), silver_path, holding)
-    assert sorted(rows_of(verdicts.select(F.day("landed_date"), "passed"))) == [(1, True), (2, False)]
+    deliveries = raw(spark, day(0, 19, 1) + day(1, 18, 1))
+    verdicts = ingest.gate_deliveries(deliveries, silver_path, holding)
+    assert_same_rows(verdicts.select(F.day("landed_date"), "passed"), [(1, True), (2, False)])
     assert silver_table(spark, silver_path).read().count() == 19
     assert rows_of(spark.read.parquet(holding).groupBy(F.day("landed_date")).count()) == [(2, 19)]
 
@@ -135,8 +155,12 @@ def test_compaction_query_reports_unchanged_totals(spark, archive):
         assert row["files_after"] == 1
 
 
-def test_a_stopped_compaction_keeps_every_row_and_respects_the_file_size(spark, tmp_path, monkeypatch):
-    rows = [transaction(f"{n**7:x}", landed_at=at(days=n % 40), amount=n + 0.5) for n in range(6000)]
+def test_a_stopped_compaction_keeps_every_row_and_respects_the_file_size(
+    spark, tmp_path, monkeypatch
+):
+    rows = [
+        transaction(f"{n**7:x}", landed_at=at(days=n % 40), amount=n + 0.5) for n in range(6000)
+    ]
     rows += [transaction("alone", at(days=1))]
     table = silver_table(spark, str(tmp_path / "silver"))
     maintenance.append_daily_loads(silver(spark, rows), table.path)

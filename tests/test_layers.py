@@ -85,7 +85,10 @@ def test_risk_rule_truth_table(spark):
         )
         for number, (large, foreign, online, odd) in enumerate(cases)
     ]
-    tenths = [min(10, 4 * large + 3 * abroad + 2 * online + 3 * odd) for large, abroad, online, odd in cases]
+    tenths = [
+        min(10, 4 * large + 3 * foreign + 2 * online + 3 * odd)
+        for large, foreign, online, odd in cases
+    ]
     scored = layers.score_transactions(feed(spark, "unscored_transactions", payments))
     assert sorted(rows_of(scored.select("transaction_id", "risk_score", "is_high_risk"))) == sorted(
         (str(number), points / 10, int(points == 10)) for number, points in enumerate(tenths)
@@ -135,7 +138,8 @@ def test_rankings_ignore_float_noise_and_break_ties_by_card(spark):
         transaction(card_id="A", amount=0.3),
     ]
     gold = layers.card_daily_features(silver(spark, rows))
-    assert [row[:2] for row in sorted(rows_of(reports.top_cards_by_total(gold)))] == [(1, "A"), (2, "B")]
+    top_cards = reports.top_cards_by_total(gold)
+    assert_same_rows(top_cards.select("position", "card_id"), [(1, "A"), (2, "B")])
     assert_same_rows(
         reports.latest_daily_totals(gold), [(1, date(2024, 3, 6), 0.2), (2, date(2024, 3, 1), 0.4)]
     )

@@ -52,7 +52,7 @@ def topic_of(spark, values):
 def decoded(spark, values):
     rows = sorted(dicts_of(decode_messages(topic_of(spark, values))), key=lambda r: r["msg_offset"])
     return [
-        (row["is_readable"], {name: row[name] for name in TRANSACTION.names if row[name] is not None})
+        (row["is_readable"], {key: row[key] for key in TRANSACTION.names if row[key] is not None})
         for row in rows
     ]
 
@@ -66,7 +66,11 @@ def test_a_field_of_the_wrong_type_only_affects_itself(spark):
 
 
 def test_an_alert_is_found_however_its_flag_is_spelled(spark):
-    flagged = [b'{"is_high_risk":1}', b'{"is_high_risk"\n:\t1 }', b'{"is\\u005Fhigh_ris\\u006b": 1}']
+    flagged = [
+        b'{"is_high_risk":1}',
+        b'{"is_high_risk"\n:\t1 }',
+        b'{"is\\u005Fhigh_ris\\u006b": 1}',
+    ]
     others = [b'{"is_high_risk": 10}', b'{"is_high_risk": 1e0}', b'{"a": {"is_high_risk": 1}}']
     alerts = alert_messages(topic_of(spark, flagged + others))
     assert sorted(row["msg_value"] for row in dicts_of(alerts)) == sorted(flagged)
@@ -119,7 +123,9 @@ def test_kafka_options_and_layouts(spark):
     }
     assert topic.sink_options()["topic"] == "transactions"
 
-    connector = "key binary, value binary, topic string, partition int, offset long, timestamp timestamp"
+    connector = (
+        "key binary, value binary, topic string, partition int, offset long, timestamp timestamp"
+    )
     incoming = topic.incoming(frame(spark, connector, [(None, b"{}", "transactions", 3, 9, START)]))
     assert incoming.schema.simpleString() == MESSAGE.simpleString()
     assert rows_of(incoming) == [(3, 9, "transactions", START, None, b"{}")]

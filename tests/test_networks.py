@@ -45,7 +45,8 @@ def test_components_of_a_random_graph_with_a_hub(spark, workspace):
         group.update(dict.fromkeys(merged, merged))
 
     found = {}
-    for node, name in rows_of(rings.connected_components(frame(spark, "a string, b string", edges), workspace)):
+    components = rings.connected_components(frame(spark, "a string, b string", edges), workspace)
+    for node, name in rows_of(components):
         found.setdefault(name, set()).add(node)
     assert set(map(frozenset, found.values())) == set(map(frozenset, group.values()))
 
@@ -59,8 +60,8 @@ def test_distance_along_a_chain_prefers_the_smaller_card_on_a_tie(spark):
 
 
 def test_propagated_risk_solves_its_equations(spark, archive):
-    pairs = f"WITH {SILVER_ROWS} SELECT DISTINCT card_id, merchant FROM silver WHERE merchant NOT NULL"
-    _, links = run_sql(archive, pairs)
+    pairs = "SELECT DISTINCT card_id, merchant FROM silver WHERE merchant NOT NULL"
+    _, links = run_sql(archive, f"WITH {SILVER_ROWS} {pairs}")
     _, named = run_sql(archive, "SELECT card_id FROM chargebacks WHERE reason = 'FRAUD'")
     cards, shops = ({name: n for n, name in enumerate(sorted(set(side)))} for side in zip(*links))
     adjacent = np.zeros((len(cards), len(shops)))
@@ -77,6 +78,14 @@ def test_propagated_risk_solves_its_equations(spark, archive):
     assert found == pytest.approx(expected, abs=1e-9, rel=0)
 
 
+def test_risk_is_the_same_when_the_merchants_are_too_many_to_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", 1)
+    rows = visits(spark, [("C1", "A"), ("C1", "B"), ("C2", "B")])
+    found = merchant_network.propagate_risk(rows, frame(spark, "card_id string", [("C1",)]))
+    risks = dict(rows_of(found.select("node_id", "risk")))
+    assert risks == pytest.approx({"C1": 6 / 7, "C2": 2 / 7, "A": 6 / 7, "B": 4 / 7}, abs=1e-9)
+
+
 @pytest.mark.parametrize(("fraud_cards", "risk"), [([], 0.0), ([("C1",), ("C2",)], 1.0)])
 def test_risk_when_no_card_or_every_card_is_fraud(spark, fraud_cards, risk):
     rows = visits(spark, [("C1", "A"), ("C1", "B"), ("C2", "B")])
@@ -92,7 +101,8 @@ def test_planted_communities_are_found_and_ranked_by_fraud(spark):
         for card in range(25)
         for shop in draw.sample(range(10), 6)
     ]
-    pairs += [(f"{group}-card{n}", f"{draw.choice('abcd')}-shop0") for group in "abcd" for n in range(8)]
+    strays = [f"{group}-card{n}" for group in "abcd" for n in range(8)]
+    pairs += [(card, f"{draw.choice('abcd')}-shop0") for card in strays]
     pairs += [("no merchant", None)]
     is_fraud = F.col("card_id").rlike("^c-card1|^a-card7$")
     members = dicts_of(fraud_communities(visits(spark, pairs).withColumn("is_fraud", is_fraud)))
@@ -104,10 +114,23 @@ def test_planted_communities_are_found_and_ranked_by_fraud(spark):
     assert {rank for _, rank in ranks} == {1, 2, 3, 4}
 
 
+def test_a_ring_that_also_shops_with_the_crowd_is_found_whole(spark):
+    draw = random.Random(3)
+    cards = [f"{kind}{n}" for kind, size in {"ring": 60, "crowd": 900}.items() for n in range(size)]
+    pairs = [(card, f"shop{n}") for card in cards for n in draw.sample(range(150), 5)]
+    pairs += [(card, f"front{n}") for card in cards[:60] for n in draw.sample(range(12), 4)]
+    rows = visits(spark, pairs).withColumn("is_fraud", F.col("merchant").startswith("front"))
+    first = fraud_communities(rows).where(F.col("community_rank") == 1)
+    kinds = Counter(row["node_id"].rstrip("0123456789") for row in dicts_of(first))
+    assert (kinds["ring"], kinds["front"], kinds["crowd"]) == (60, 12, 0)
+
+
 def test_community_figures_add_up(spark, archive):
     members = dicts_of(networks.card_merchant_communities(spark, archive))
     totals = "count(DISTINCT card_id), count(DISTINCT merchant), count(*) FILTER (is_fraud)"
-    _, [expected] = run_sql(archive, f"WITH {LABELLED_ROWS} SELECT {totals} FROM labelled WHERE merchant NOT NULL")
+    _, [expected] = run_sql(
+        archive, f"WITH {LABELLED_ROWS} SELECT {totals} FROM labelled WHERE merchant NOT NULL"
+    )
     communities = {row["community_rank"]: row for row in members}
     in_order = [communities[rank] for rank in range(1, len(communities) + 1)]
     measures = ("community_cards", "community_merchants", "fraud_tx_count")

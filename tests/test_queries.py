@@ -3,9 +3,10 @@
 import pytest
 
 from swipelake.queries.catalog import all_queries, sql_of
-from tests.comparing import assert_same_rows, run_sql
+from tests.comparing import assert_same_rows, plan_of, run_sql
 
 STATED_IN_SQL = {name: query for name, query in all_queries().items() if sql_of(query)}
+UNSCALABLE_STEPS = ["CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"]
 
 
 @pytest.mark.parametrize("query", STATED_IN_SQL.values(), ids=STATED_IN_SQL)
@@ -15,3 +16,10 @@ def test_query_matches_its_sql(spark, archive, query):
     result = query(spark, archive)
     assert result.columns == list(columns)
     assert_same_rows(result, expected)
+    plan = plan_of(result)
+    assert not [step for step in UNSCALABLE_STEPS if step in plan]
+
+
+@pytest.mark.parametrize("name", sorted(all_queries().keys() - STATED_IN_SQL.keys()))
+def test_models_and_estimates_of_no_rows_are_empty(spark, empty_archive, name):
+    assert all_queries()[name](spark, empty_archive).isEmpty()

@@ -8,17 +8,19 @@ from pyspark.sql import functions as F
 
 from swipelake.models.registry import ModelRegistry
 from swipelake.operators.messages import valid_messages
+from swipelake.plans.medallion import Lake, refresh_lake
 from swipelake.queries import streams
 from swipelake.queries.inputs import silver_rows
 from swipelake.schemas import POSITION, TRANSACTION
 from swipelake.sources.archive import FEEDS, feed_path, read_feed
-from swipelake.sources.tables import gold_table, silver_table, stream_parquet
+from swipelake.sources.csv_files import export_transactions
+from swipelake.sources.tables import bronze_table, gold_table, silver_table, stream_parquet
 from swipelake.sources.topics import FolderTopic, StartAt
 from swipelake.streaming import alerts, loading, monitors, scoring
 from swipelake.streaming.replay import split_at
 from swipelake.streaming.runtime import StreamRun
 from tests.comparing import assert_matches_sql, assert_same_rows, dicts_of, rows_of
-from tests.samples import at, data_files, feed, message, transaction
+from tests.samples import at, data_files, feed, message, raw, transaction
 
 # These fall inside bursts of the awkward archive, so windows and cases straddle them.
 CUTS = [at(days=9, seconds=61), at(days=14, seconds=300)]
@@ -55,7 +57,8 @@ class Rig:
 
     def by_partition(self):
         """Deliveries in which whole partitions lag behind the others."""
-        return [self.messages.where(F.col("msg_partition").isin(*each)) for each in ([3], [1, 2], [0])]
+        groups = ([3], [1, 2], [0])
+        return [self.messages.where(F.col("msg_partition").isin(group)) for group in groups]
 
     def check(self, result, sql):
         assert_matches_sql(result, self.archive, sql)
@@ -84,7 +87,8 @@ def test_latest_skips_nothing_after_a_first_start_on_an_empty_topic(spark, rig,
 
 
 def test_silver_keeps_the_first_message_even_if_it_is_read_last(spark, rig):
-    rig.replay(lambda rows: loading.start_silver_loading(rows, rig.output, rig.run), rig.by_partition())
+    deliveries = rig.by_partition()
+    rig.replay(lambda rows: loading.start_silver_loading(rows, rig.output, rig.run), deliveries)
     stored = silver_table(spark, rig.output, loading.LIVE_SILVER).read()
     rig.check(stored, streams.STREAM_MESSAGES_TO_SILVER_SQL)
 
@@ -93,7 +97,8 @@ def test_a_resent_message_rewrites_nothing_in_silver(spark, rig):
     written = []
     for day in (0, 400):
         rig.deliver(message(day, transaction(), at(days=day)))
-        loading.start_silver_loading(rig.topic.stream(spark), rig.output, rig.run).awaitTermination()
+        arrived = rig.topic.stream(spark)
+        loading.start_silver_loading(arrived, rig.output, rig.run).awaitTermination()
         written.append(data_files(rig.output))
     assert written[0] == written[1]
 
@@ -116,13 +121,15 @@ def test_every_message_is_passed_on_or_a_dead_letter(spark, rig):
     rig.replay(lambda rows: loading.start_dead_letter_routing(rows, rig.side, rig.output, rig.run))
     dead = loading.read_dead_letters(spark, rig.output)
     rig.check(dead, streams.STREAM_DEAD_LETTERS_SQL)
-    routed = dead.select(*POSITION.names).union(spark.read.parquet(rig.side).select(*POSITION.names))
+    passed = spark.read.parquet(rig.side)
+    routed = dead.select(*POSITION.names).union(passed.select(*POSITION.names))
     assert_same_rows(routed, rig.messages.select(*POSITION.names))
 
 
 def test_merchant_windows_survive_events_dated_in_the_future(spark, rig):
     rig.replay(lambda rows: monitors.start_merchant_windows(rows, rig.output, rig.run))
-    rig.check(monitors.read_merchant_windows(spark, rig.output), streams.STREAM_MERCHANT_RISK_WINDOWS_SQL)
+    windows = monitors.read_merchant_windows(spark, rig.output)
+    rig.check(windows, streams.STREAM_MERCHANT_RISK_WINDOWS_SQL)
 
 
 def test_merchant_windows_release_their_state(spark, tmp_path, awkward_archive):
@@ -138,7 +145,8 @@ def test_merchant_windows_release_their_state(spark, tmp_path, awkward_archive):
 def test_velocity_alerts(spark, rig, in_order):
     deliveries = None if in_order else rig.by_partition()
     rig.replay(lambda rows: monitors.start_velocity_alerts(rows, rig.output, rig.run), deliveries)
-    rig.check(monitors.read_velocity_alerts(spark, rig.output), streams.STREAM_CARD_VELOCITY_ALERTS_SQL)
+    raised = monitors.read_velocity_alerts(spark, rig.output)
+    rig.check(raised, streams.STREAM_CARD_VELOCITY_ALERTS_SQL)
 
 
 def test_alert_cases(spark, rig):
@@ -146,6 +154,14 @@ def test_alert_cases(spark, rig):
     rig.check(alerts.read_alert_cases(spark, rig.output), streams.STREAM_ALERT_CASES_SQL)
 
 
+def test_an_alert_from_a_lagging_partition_opens_its_case_earlier(spark, rig):
+    for partition, hour in enumerate([5, 3]):
+        rig.deliver(message(0, transaction(is_high_risk=1), at(hours=hour), partition))
+        alerts.start_alert_cases(rig.topic.stream(spark), rig.output, rig.run).awaitTermination()
+    cases = alerts.read_alert_cases(spark, rig.output)
+    assert rows_of(cases) == [("C1", at(hours=3), at(hours=5), 2, 10.0)]
+
+
 @pytest.mark.parametrize("chargeback_order", [1, -1])
 def test_alert_outcomes_whichever_stream_runs_ahead(spark, rig, chargeback_order):
     chargebacks = read_feed(spark, rig.archive, "chargebacks")
@@ -157,13 +173,15 @@ def test_alert_outcomes_whichever_stream_runs_ahead(spark, rig, chargeback_order
         return alerts.start_alert_outcomes(rows, disputes, rig.output, rig.run)
 
     rig.replay(start)
-    rig.check(alerts.read_alert_outcomes(spark, rig.output), streams.STREAM_ALERT_CHARGEBACK_MATCH_SQL)
+    outcomes = alerts.read_alert_outcomes(spark, rig.output)
+    rig.check(outcomes, streams.STREAM_ALERT_CHARGEBACK_MATCH_SQL)
 
 
 def test_blocked_card_alerts(spark, rig):
     updates = feed_path(rig.archive, "card_updates")
     rig.replay(lambda rows: alerts.start_blocked_card_alerts(rows, updates, rig.output, rig.run))
-    rig.check(alerts.read_blocked_card_alerts(spark, rig.output), streams.STREAM_BLOCKED_CARD_USE_SQL)
+    uses = alerts.read_blocked_card_alerts(spark, rig.output)
+    rig.check(uses, streams.STREAM_BLOCKED_CARD_USE_SQL)
 
 
 def test_each_landed_file_reaches_bronze_once(spark, rig):
@@ -179,12 +197,36 @@ def test_each_landed_file_reaches_bronze_once(spark, rig):
     assert rows_of(refused) == [("bad.csv",)]
 
 
+def test_a_streamed_lake_equals_a_full_refresh(spark, rig):
+    streamed, rebuilt = Lake.under(rig.output), Lake.under(rig.side)
+    deliveries = [
+        [transaction("A", risk_score=None), transaction("B", at(days=1))],
+        [transaction("A", risk_score=0.9), transaction("C", at(days=2)), transaction(amount=-1.0)],
+    ]
+    for rows in deliveries:
+        export_transactions(raw(spark, rows), rig.topic.path)
+        loading.start_lake_loading(spark, rig.topic.path, streamed, rig.run).awaitTermination()
+    rig.forget_last_commit()
+    loading.start_lake_loading(spark, rig.topic.path, streamed, rig.run).awaitTermination()
+
+    refresh_lake(spark, rig.topic.path, rebuilt)
+    tables = {"bronze": bronze_table, "silver": silver_table, "gold": gold_table}
+    for layer, table in tables.items():
+        one, other = (table(spark, getattr(lake, layer)).read() for lake in (streamed, rebuilt))
+        assert_same_rows(one, other)
+
+
+def test_feed_health(spark, rig):
+    rig.replay(lambda rows: monitors.start_feed_health(rows, rig.output, rig.run))
+    rig.check(monitors.read_feed_health(spark, rig.output), streams.STREAM_FEED_HEALTH_SQL)
+
+
 def test_only_a_better_model_goes_live_and_scores_like_a_batch(spark, rig, large_archive):
-    rows, chargebacks = silver_rows(spark, large_archive), read_feed(spark, large_archive, "chargebacks")
+    rows = silver_rows(spark, large_archive)
+    chargebacks = read_feed(spark, large_archive, "chargebacks")
     registry, moment = ModelRegistry(spark, rig.side), at(days=20)
-    only_recent = chargebacks.join(
-        rows.where(F.col("event_time_utc_ts") >= moment - timedelta(days=10)), "transaction_id", "left_semi"
-    )
+    recent_rows = rows.where(F.col("event_time_utc_ts") >= moment - timedelta(days=10))
+    only_recent = chargebacks.join(recent_rows, "transaction_id", "left_semi")
     trials = [
         registry.challenge(1, rows, chargebacks.limit(0), moment),
         registry.challenge(2, rows, chargebacks, moment),
@@ -195,7 +237,8 @@ def test_only_a_better_model_goes_live_and_scores_like_a_batch(spark, rig, large
     assert registry.challenge(2, rows, only_recent, moment) == trials[1]
 
     rig.topic.restore(rig.messages)
-    scoring.start_live_model_scoring(rig.topic.stream(spark), rig.side, rig.output, rig.run).awaitTermination()
+    arrived = rig.topic.stream(spark)
+    scoring.start_live_model_scoring(arrived, rig.side, rig.output, rig.run).awaitTermination()
     scores = scoring.read_versioned_scores(spark, rig.output, rig.side)
     assert_same_rows(
         scores.select(*POSITION.names, "fraud_probability", "model_version"),

@@ -55,7 +55,8 @@ def test_replacing_dates_leaves_the_others_alone(spark, table):
 
 def test_reading_dates_opens_only_their_files(table):
     rows = table.read_partitions(date_range(SECOND, date(2024, 4, 1)))
-    assert {Path(name).parent.name for name in rows.inputFiles()} == {f"day={SECOND}", f"day={THIRD}"}
+    opened = {Path(name).parent.name for name in rows.inputFiles()}
+    assert opened == {f"day={SECOND}", f"day={THIRD}"}
     assert rows_of(table.read_partitions(["2030-01-01"])) == []
 
 

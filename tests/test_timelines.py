@@ -28,7 +28,9 @@ def events(seed, count=300, step=MINUTE):
     return [
         (
             draw.choice(["hot", "hot", "hot", "warm", f"cold{draw.randrange(20)}"]),
-            draw.choice(origins) + step * draw.randrange(150) + timedelta(microseconds=draw.randrange(2)),
+            draw.choice(origins)
+            + step * draw.randrange(150)
+            + timedelta(microseconds=draw.randrange(2)),
             number,
         )
         for number in range(count)
@@ -80,7 +82,8 @@ def test_close_successors(spark):
         for before, row in zip(ordered, ordered[1:])
         if before[0] == row[0] and row[1] - before[1] <= 2 * MINUTE
     ]
-    found = timelines.close_successors(frame(spark, EVENT, events(3)), ["key"], "time", "id", 2 * MINUTE)
+    rows = frame(spark, EVENT, events(3))
+    found = timelines.close_successors(rows, ["key"], "time", "id", 2 * MINUTE)
     assert_same_rows(found.select("id", "previous_id", "gap_seconds"), expected)
 
 
@@ -160,14 +163,18 @@ def test_order_statistics(spark):
         "narrow": [1000 + draw.random() / 100 for _ in range(200)],
         "wide": [0.0, *(draw.uniform(-1, 1) * 10 ** draw.randrange(-3, 12) for _ in range(500))],
     }
-    rows = frame(spark, "g string, x double", [(g, x) for g, values in groups.items() for x in values])
+    rows = frame(spark, "g string, x double", [(g, x) for g, xs in groups.items() for x in xs])
     assert_same_rows(
-        medians(rows, ["g"], "x", "median"), [(g, statistics.median(xs)) for g, xs in groups.items()]
+        medians(rows, ["g"], "x", "median"),
+        [(g, statistics.median(xs)) for g, xs in groups.items()],
     )
     percents = (1, 50, 99, 100)
     assert_same_rows(
         order_statistics(rows, ["g"], "x", {f"p{p}": percentile_rank(p) for p in percents}),
-        [(g, *(sorted(xs)[math.ceil(len(xs) * p / 100) - 1] for p in percents)) for g, xs in groups.items()],
+        [
+            (g, *(sorted(xs)[math.ceil(len(xs) * p / 100) - 1] for p in percents))
+            for g, xs in groups.items()
+        ],
     )
 
 
