@@ -69,6 +69,7 @@ OPTIONS: dict[str, dict] = {
     "topic": {"help": "topic name (default: %(default)s)"},
     "checkpoint": {"help": "folder in which the stream keeps its progress"},
     "every": {"help": "seconds between batches, or 'once' to catch up and stop", "type": _interval},
+    "per_batch": {"help": "most Kafka messages, or files of a folder, in one batch", "type": int},
     "start_at": {"help": "where a new stream begins", "type": StartAt, "choices": list(StartAt)},
 }
 
@@ -235,10 +236,11 @@ def stream_alerts(
     topic=DEFAULT_TOPIC,
     start_at=StartAt.EARLIEST,
     every=DEFAULT_INTERVAL,
+    per_batch=None,
 ):
     """Emit every high-risk transaction of a topic as it arrives."""
-    run = StreamRun(checkpoint, every)
-    alerts.start_alerts(spark, open_topic(broker, topic), output, run, start_at).awaitTermination()
+    source, run = open_topic(broker, topic, per_batch), StreamRun(checkpoint, every)
+    alerts.start_alerts(spark, source, output, run, start_at).awaitTermination()
 
 
 @command
@@ -279,8 +281,17 @@ def stream_retraining(spark, chargebacks, silver, registry, checkpoint, every=ti
 def topic_consumer(start: Callable) -> Callable:
     """Makes a subcommand of a function that starts a stream over a topic's ``messages``."""
 
-    def consume(spark, *, broker, checkpoint, topic=DEFAULT_TOPIC, every=DEFAULT_INTERVAL, **own):
-        messages = open_topic(broker, topic).stream(spark)
+    def consume(
+        spark,
+        *,
+        broker,
+        checkpoint,
+        topic=DEFAULT_TOPIC,
+        every=DEFAULT_INTERVAL,
+        per_batch=None,
+        **own,
+    ):
+        messages = open_topic(broker, topic, per_batch).stream(spark)
         start(messages, StreamRun(checkpoint, every), **own).awaitTermination()
 
     session, *shared, _ = inspect.signature(consume).parameters.values()

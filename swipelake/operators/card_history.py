@@ -95,11 +95,15 @@ def card_habits(silver: DataFrame) -> DataFrame:
 def spending_history(silver: DataFrame) -> DataFrame:
     """For each card-day: count, mean and sample deviation of the card's amounts on earlier dates.
 
-    Daily moments are measured from the card's first daily mean before they are added up. Raw sums
-    of squares would cancel each other out for large amounts that barely vary.
+    The day's own ``max_amount`` comes with them. Daily moments are measured from the card's first
+    daily mean before they are added up, because raw sums of squares would cancel each other out
+    for large amounts that barely vary.
     """
     days = silver.groupBy(*CARD_DAY).agg(
-        F.count("*").alias("size"), F.avg("amount").alias("mean"), F.var_pop("amount").alias("var")
+        F.count("*").alias("size"),
+        F.avg("amount").alias("mean"),
+        F.var_pop("amount").alias("var"),
+        F.max("amount").alias("max_amount"),
     )
     earlier = earlier_card_days()
     size, shift = F.col("size"), F.col("mean") - F.col("origin")
@@ -114,6 +118,7 @@ def spending_history(silver: DataFrame) -> DataFrame:
     scatter = F.greatest(F.col("squared") - linear * linear / count, F.lit(0.0))
     return sums.select(
         *CARD_DAY,
+        "max_amount",
         count,
         (F.col("origin") + linear / count).alias("history_mean"),
         F.sqrt(F.try_divide(scatter, count - 1)).alias("history_stddev"),
@@ -123,19 +128,20 @@ def spending_history(silver: DataFrame) -> DataFrame:
 def amount_outliers(
     silver: DataFrame, min_history: int = 10, min_stddev: float = 0.01, min_z_score: float = 3.0
 ) -> DataFrame:
-    """Transactions that lie far above what their card spent on earlier dates."""
-    history = spending_history(silver).where(
+    """Transactions that lie far above what their card spent on earlier dates.
+
+    Only the few card-days whose greatest amount is an outlier are joined back to their rows.
+    """
+
+    def outliers(rows: DataFrame, amount: str) -> DataFrame:
+        z_score = F.try_divide(F.col(amount) - F.col("history_mean"), "history_stddev")
+        is_far = (z_score > min_z_score) & ~F.isnan(z_score)
+        return rows.where(is_far).withColumn("z_score", z_score)
+
+    known = spending_history(silver).where(
         (F.col("history_count") >= min_history) & (F.col("history_stddev") > min_stddev)
     )
-    z_score = (F.col("amount") - F.col("history_mean")) / F.col("history_stddev")
-    return (
-        silver.join(history, CARD_DAY)
-        .select(
-            *TRANSACTION_SUMMARY,
-            "history_count",
-            "history_mean",
-            "history_stddev",
-            z_score.alias("z_score"),
-        )
-        .where((F.col("z_score") > min_z_score) & ~F.isnan("z_score"))
+    days = Workspace(silver.sparkSession, "outliers").store(outliers(known, "max_amount"))
+    return outliers(silver.join(days, CARD_DAY), "amount").select(
+        *TRANSACTION_SUMMARY, "history_count", "history_mean", "history_stddev", "z_score"
     )

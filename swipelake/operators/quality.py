@@ -11,7 +11,7 @@ from swipelake.functions.times import DAY, seconds_between, utc_date
 from swipelake.operators.changes import AMOUNT_TOLERANCE
 from swipelake.operators.common import union_all
 from swipelake.operators.layers import with_event_time
-from swipelake.operators.quantiles import order_statistics, percentile_rank
+from swipelake.operators.quantiles import histogram, order_statistics, percentile_rank
 from swipelake.workspace import Workspace
 
 MAX_REJECTED_SHARE = 0.05
@@ -186,11 +186,14 @@ def arrival_lags(silver: DataFrame) -> DataFrame:
         "late_amount": risk.amount_where(is_late),
     }
     extremes = {"max_lag": F.max(lag), "last_landed_at": F.max("landed_at")}
+    day = ["transaction_date"]
+    measures = [measure.alias(name) for name, measure in (counts | extremes).items()]
+    bins = Workspace(silver.sparkSession, "lags").store(histogram(lags, day, "lag", *measures))
     return (
-        lags.groupBy("transaction_date")
-        .agg(*(measure.alias(name) for name, measure in (counts | extremes).items()))
-        .join(order_statistics(lags, ["transaction_date"], "lag", ranks), "transaction_date")
-        .select("transaction_date", *counts, *ranks, *extremes)
+        bins.groupBy(*day)
+        .agg(*(F.sum(n).alias(n) for n in counts), *(F.max(n).alias(n) for n in extremes))
+        .join(order_statistics(lags, day, "lag", ranks, bins), day)
+        .select(*day, *counts, *ranks, *extremes)
     )
 
 

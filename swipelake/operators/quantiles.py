@@ -1,12 +1,29 @@
-"""Exact order statistics of groups that are too large for one task."""
+"""Exact order statistics of groups that are too large for one task.
+
+Spark's ``percentile`` gathers a group's values in one task. Here a histogram locates the narrow bin
+that holds each rank, and a second pass sorts only the distinct values of those bins. Keys and
+values must not be null.
+"""
 
 from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Bins are about 0.1% wide at every magnitude, so no pass is needed to find the range of values.
-_BINS_PER_LOG_UNIT = 1000
+from swipelake.operators.skew import aggregate_joined
+from swipelake.workspace import Workspace
+
+# Bins are about 1% wide at every magnitude, so no pass is needed to find the range of values.
+_BINS_PER_LOG_UNIT = 100
+
+
+def _bin(value: str) -> Column:
+    return F.floor(F.signum(value) * F.log1p(F.abs(value)) * _BINS_PER_LOG_UNIT).alias("bin")
+
+
+def histogram(rows: DataFrame, keys: Sequence[str], value: str, *measures: Column) -> DataFrame:
+    """The rows ``in_bin`` of each group and ``bin``, and any measures that can share the pass."""
+    return rows.groupBy(*keys, _bin(value)).agg(F.count("*").alias("in_bin"), *measures)
 
 
 def order_statistics(
@@ -14,45 +31,34 @@ def order_statistics(
     keys: Sequence[str],
     value: str,
     ranks: Mapping[str, Callable[[Column], Column]],
+    bins: DataFrame | None = None,
 ) -> DataFrame:
-    """Per group, the values at the given ascending ranks. Keys and values must not be null.
+    """Per group, the values at the given ascending ranks.
 
-    ``ranks`` maps each result column to a function from the group's size to a rank, from 1.
-    Spark's ``percentile`` gathers a group's values in one task. Here a histogram locates the
-    narrow bin that holds each rank, and only the distinct values of those bins are sorted.
+    ``ranks`` maps each result column to a function from the group's size to a rank, from 1. A
+    caller that has the :func:`histogram` of the rows already passes it as ``bins``.
     """
-    # A bin that could be null would give one side of the join below a filter of its own, and the
-    # two sides could no longer share their scan.
-    magnitude = F.zeroifnull(F.floor(F.signum(value) * F.log1p(F.abs(value)) * _BINS_PER_LOG_UNIT))
-    counted = rows.groupBy(*keys, value).count().withColumn("bin", magnitude)
-
     group = Window.partitionBy(*keys)
-    histogram = (
-        counted.groupBy(*keys, "bin")
-        .agg(F.sum("count").alias("in_bin"))
-        .withColumns(
-            {
-                "size": F.sum("in_bin").over(group),
-                "below": F.sum("in_bin").over(group.orderBy("bin")) - F.col("in_bin"),
-            }
-        )
+    size = F.sum("in_bin").over(group)
+    below = F.sum("in_bin").over(group.orderBy("bin")) - F.col("in_bin")
+    # Storing the few bins shows Spark their size in time to spare the rows a shuffle.
+    holding = Workspace(rows.sparkSession, "quantiles").store(
+        (histogram(rows, keys, value) if bins is None else bins)
+        .withColumns({name: rank(size) - below for name, rank in ranks.items()})
+        .where(F.exists(F.array(*ranks), lambda place: place.between(1, F.col("in_bin"))))
+        .select(*keys, "bin", *ranks)
     )
-    wanted = {name: rank(F.col("size")) - F.col("below") for name, rank in ranks.items()}
-    holds_a_rank = F.array_contains(
-        F.array(*(rank.between(1, F.col("in_bin")) for rank in wanted.values())), True
-    )
-
+    near = rows.select(*keys, value, _bin(value)).join(holding, [*keys, "bin"])
     reached = F.sum("count").over(Window.partitionBy(*keys, "bin").orderBy(value))
+    found = [
+        F.min(F.when(F.col(name).between(1, F.col("reached")), F.col(value))).alias(name)
+        for name in ranks
+    ]
     return (
-        counted.join(histogram.where(holds_a_rank), [*keys, "bin"])
+        aggregate_joined(near, near.columns, F.count("*").alias("count"))
         .withColumn("reached", reached)
         .groupBy(*keys)
-        .agg(
-            *(
-                F.min(F.when(rank.between(1, F.col("reached")), F.col(value))).alias(name)
-                for name, rank in wanted.items()
-            )
-        )
+        .agg(*found)
     )
 
 

@@ -3,7 +3,7 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from swipelake.operators.common import set_fingerprint, union_all
@@ -11,10 +11,13 @@ from swipelake.operators.merchant_network import merchant_links
 from swipelake.operators.skew import join_summary
 from swipelake.workspace import Workspace
 
-HASHES_PER_BAND = 6
 MISS_PROBABILITY = 0.002
+MIN_HASHES_PER_BAND = 3
 ROWS_PER_TILE = 1000
 
+# A set's size and a 128-bit mask in which each of its merchants flips one bit.
+_OUTLINE = ["size", "mask_0", "mask_1"]
+
 
 def similar_cards(
     silver: DataFrame, min_similarity: float = 0.7, min_merchants: int = 10
@@ -25,14 +28,20 @@ def similar_cards(
     profiles are compared only if a band of their MinHash signatures agrees, which misses a pair
     right at the threshold with ``MISS_PROBABILITY`` and closer pairs far less often.
     """
+    if not 0 < min_similarity < 1:
+        raise ValueError("The similarity threshold must lie strictly between 0 and 1.")
     workspace = Workspace(silver.sparkSession, "similarity")
     links = workspace.store(merchant_links(silver))
-    members = workspace.store(_profiles_of_cards(links, min_merchants))
-    profiles = members.where(F.col("card_id") == F.col("profile"))
-    profile_links = workspace.store(links.join(profiles, "card_id").drop("card_id"))
+    is_profile = F.col("card_id") == F.col("profile")
+    members, measured = workspace.store_and_measure(
+        _profiles_of_cards(links, min_merchants), profiles=F.count_if(is_profile)
+    )
+    profiles = members.where(is_profile)
+    profile_links = links.join(profiles, "card_id").drop("card_id")
 
-    buckets = workspace.store(_band_buckets(profile_links, band_count(min_similarity)))
-    similar = _verified(_candidates(buckets, min_similarity), profile_links, min_similarity)
+    shape = signature_shape(measured["profiles"], min_similarity)
+    buckets = workspace.store(_band_buckets(profile_links, *shape))
+    similar = _verified(_candidates(buckets, min_similarity), links, min_similarity)
     identical = profiles.select(
         F.col("profile").alias("profile_a"),
         F.col("profile").alias("profile_b"),
@@ -42,69 +51,88 @@ def similar_cards(
     return _card_pairs(workspace.store(union_all([similar, identical])), members)
 
 
-def band_count(min_similarity: float) -> int:
-    """How many bands a pair at the threshold needs to be missed only with ``MISS_PROBABILITY``."""
-    if not 0 < min_similarity < 1:
-        raise ValueError("The similarity threshold must lie strictly between 0 and 1.")
-    return math.ceil(math.log(MISS_PROBABILITY) / math.log1p(-(min_similarity**HASHES_PER_BAND)))
+def signature_shape(profiles: int, min_similarity: float) -> tuple[int, int]:
+    """The number of bands, and of hashes in each, for so many profiles.
+
+    Each further hash makes it about five times rarer that unrelated cards share a bucket. Bands
+    therefore lengthen with the number of profiles, which keeps buckets small where a fixed length
+    would let the comparisons grow with its square. More bands then restore ``MISS_PROBABILITY``.
+    """
+    hashes = max(MIN_HASHES_PER_BAND, math.floor(math.log(profiles + 1, 5)) - 2)
+    return math.ceil(math.log(MISS_PROBABILITY) / math.log1p(-(min_similarity**hashes))), hashes
 
 
 def _profiles_of_cards(links: DataFrame, min_merchants: int) -> DataFrame:
-    """``card_id``, ``size`` and ``profile``: the first card with the same set of merchants.
+    """Each card with the outline of its merchants and its ``profile``: the first card like it.
 
     Sets are told apart by a 128-bit fingerprint that can be aggregated in any order, so no set
     is ever gathered in one place.
     """
+
+    def mask(number: int) -> Column:
+        bit = F.pmod(F.hash(F.lit(number), "merchant"), F.lit(64))
+        flip = F.call_function("shiftleft", F.lit(1).cast("long"), bit)
+        is_own = F.pmod(F.hash("merchant"), F.lit(2)) == number
+        return F.bit_xor(F.when(is_own, flip).otherwise(0)).alias(f"mask_{number}")
+
     identity = ["size", "print_0", "print_1"]
     cards = (
         links.groupBy("card_id")
-        .agg(F.count("*").alias("size"), *set_fingerprint("merchant"))
+        .agg(F.count("*").alias("size"), *set_fingerprint("merchant"), mask(0), mask(1))
         .where(F.col("size") >= min_merchants)
     )
     firsts = cards.groupBy(*identity).agg(F.min("card_id").alias("profile"))
-    return join_summary(cards, firsts, identity).select("card_id", "size", "profile")
+    return join_summary(cards, firsts, identity).select("card_id", "profile", *_OUTLINE)
 
 
-def _band_buckets(profile_links: DataFrame, bands: int) -> DataFrame:
+def _band_buckets(profile_links: DataFrame, bands: int, hashes: int) -> DataFrame:
     """One ``bucket`` for each profile and band of its MinHash signature.
 
     A profile's links are brought together, a tile at a time, before they are multiplied by the
     bands. Each task can then reduce them to one row per band before the shuffle.
     """
     tile = F.pmod("token", F.ceil(F.col("size") / ROWS_PER_TILE))
-    minima = [F.min(F.xxhash64("token", "band", F.lit(row))) for row in range(HASHES_PER_BAND)]
+    minima = [F.min(F.xxhash64("token", "band", F.lit(row))) for row in range(hashes)]
     return (
-        profile_links.select("profile", "size", F.xxhash64("merchant").alias("token"))
+        profile_links.select("profile", *_OUTLINE, F.xxhash64("merchant").alias("token"))
         .repartition("profile", tile)
         .withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(bands))))
-        .groupBy("profile", "size", "band")
+        .groupBy("profile", *_OUTLINE, "band")
         .agg(F.xxhash64(*minima).alias("bucket"))
         .drop("band")
     )
 
 
 def _candidates(buckets: DataFrame, min_similarity: float) -> DataFrame:
-    """Pairs of profiles that share a bucket and whose sizes allow them to be similar."""
+    """Pairs of profiles that share a bucket and whose outlines allow them to be similar.
+
+    Two sets differ in at least as many merchants as their sizes do, or their masks in bits. This
+    bound loses no pair, and it rejects nearly every chance meeting inside the join itself.
+    """
     shared = buckets.groupBy("bucket").count().where(F.col("count") > 1)
     crowd = join_summary(buckets, shared, "bucket")
-    left = crowd.withColumnsRenamed({"profile": "profile_a", "size": "size_a"})
-    right = crowd.withColumnsRenamed({"profile": "profile_b", "size": "size_b"})
-    smaller_first = F.struct("size_a", "profile_a") < F.struct("size_b", "profile_b")
+    left, right = (
+        crowd.withColumnsRenamed({name: f"{name}_{side}" for name in ("profile", *_OUTLINE)})
+        for side in "ab"
+    )
+    flips = sum(F.bit_count(F.col(f"mask_{n}_a").bitwiseXOR(F.col(f"mask_{n}_b"))) for n in (0, 1))
+    unshared = F.greatest(flips, F.abs(F.col("size_a") - F.col("size_b")))
+    both = F.col("size_a") + F.col("size_b")
     return (
         _tiled_join(left, right, ["bucket", "count"], "profile_b")
-        .where(smaller_first & (F.col("size_a") / F.col("size_b") >= min_similarity))
+        .where((both - unshared) / (both + unshared) >= min_similarity)
+        .where(F.col("profile_a") < F.col("profile_b"))
         .select("profile_a", "size_a", "profile_b", "size_b")
         .distinct()
     )
 
 
-def _verified(candidates: DataFrame, profile_links: DataFrame, min_similarity: float) -> DataFrame:
+def _verified(candidates: DataFrame, links: DataFrame, min_similarity: float) -> DataFrame:
     """The candidates that truly reach the threshold, with their exact overlap."""
-    merchants = profile_links.select("profile", "merchant")
     shared = F.col("shared_merchants")
     return (
-        candidates.join(merchants.toDF("profile_a", "merchant"), "profile_a")
-        .join(merchants.toDF("profile_b", "merchant"), ["profile_b", "merchant"], "left_semi")
+        candidates.join(links.toDF("profile_a", "merchant"), "profile_a")
+        .join(links.toDF("profile_b", "merchant"), ["profile_b", "merchant"], "left_semi")
         .groupBy(*candidates.columns)
         .agg(F.count("*").alias("shared_merchants"))
         .withColumn("similarity", shared / (F.col("size_a") + F.col("size_b") - shared))

@@ -137,11 +137,14 @@ class FolderTopic:
         )
 
 
-def open_topic(address: str, name: str = DEFAULT_TOPIC) -> Topic:
-    """The topic at ``kafka://host:port[,host:port...]``; any other address is a folder."""
+def open_topic(address: str, name: str = DEFAULT_TOPIC, per_batch: int | None = None) -> Topic:
+    """The topic at ``kafka://host:port[,host:port...]``; any other address is a folder.
+
+    ``per_batch`` spreads a backlog over micro-batches of that many messages, or files of a folder.
+    """
     if address.startswith("kafka://"):
-        return KafkaTopic(address.removeprefix("kafka://"), name)
-    return FolderTopic(address, name)
+        return KafkaTopic(address.removeprefix("kafka://"), name, per_batch)
+    return FolderTopic(address, name, per_batch)
 
 
 def send(messages: DataFrame, topic: Topic) -> int:

@@ -149,6 +149,13 @@ def test_similar_pairs_on_the_sample(spark, large_archive):
     assert {pair for pair in expected if pair[3] == 1.0} <= set(found) <= set(expected)
 
 
+@pytest.mark.parametrize(("profiles", "hashes"), [(0, 3), (20_000, 4), (2_000_000_000, 11)])
+def test_bands_lengthen_with_the_cards_and_miss_no_more_pairs(profiles, hashes):
+    bands, length = similarity.signature_shape(profiles, 0.7)
+    assert length == hashes
+    assert (1 - 0.7**length) ** bands <= similarity.MISS_PROBABILITY
+
+
 def test_similar_pairs_with_crowds_of_equal_and_nearly_equal_cards(spark, monkeypatch):
     monkeypatch.setattr(similarity, "ROWS_PER_TILE", 4)
     sets = {f"same{n:02}": set(range(20)) for n in range(15)}
