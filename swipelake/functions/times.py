@@ -15,23 +15,27 @@ DAY = timedelta(days=1)
 HOURS_PER_DAY = 24
 DAYS_PER_WEEK = 7
 
-_ISO_8601 = r"\A\d{4}-\d\d-\d\d(?:[T ]\d\d:\d\d:\d\d(?:\.\d{1,6})?(?:Z|[+-]\d\d:\d\d)?)?\z"
+_DATE = r"\d\d\d\d-\d\d-\d\d"
+_CLOCK = r"[T ]\d\d:\d\d:\d\d(?:\.\d{1,6}+)?+"
+_OFFSET = r"(?:[+-]\d\d:\d\d|Z)"
 
 
 def parse_event_time(text: Column) -> Column:
     """The instant that an ISO-8601 text names, or null if it names none.
 
     A time without an offset is UTC, a bare date is midnight and outer spaces are ignored. The
-    pattern keeps out what Spark's lenient cast would also take, such as a bare year.
+    patterns keep out what Spark's lenient cast would also take, such as a bare year.
     """
-    trimmed = F.trim(text)
-    has_offset = F.substring(trimmed, -6, 1).isin("+", "-") | trimmed.endswith("Z")
-    zoned = (
-        F.when(F.octet_length(trimmed) == len("yyyy-mm-dd"), F.concat(trimmed, F.lit("T00:00:00Z")))
-        .when(has_offset, trimmed)
-        .otherwise(F.concat(trimmed, F.lit("Z")))
+
+    def consists_of(*parts: str) -> Column:
+        return text.rlike(rf"\A *+{''.join(parts)} *+\z")
+
+    return (
+        F.when(consists_of(_DATE, _CLOCK, _OFFSET), text)
+        .when(consists_of(_DATE, _CLOCK), F.concat(F.trim(text), F.lit("Z")))
+        .when(consists_of(_DATE), F.concat(F.trim(text), F.lit("T00:00:00Z")))
+        .try_cast("timestamp_ltz")
     )
-    return F.when(trimmed.rlike(_ISO_8601), zoned.try_cast("timestamp_ltz"))
 
 
 def micros(span: timedelta) -> int:

@@ -32,21 +32,22 @@ def connected_components(edges: DataFrame, workspace: Workspace) -> DataFrame:
     constant factor in each pass whatever its shape, so even long chains take logarithmically many
     passes. A component is named after an arbitrary one of its nodes.
     """
-    passes = []
-    edges = workspace.store(edges)
-    for seed in count():
-        passes.append(workspace.store(_lowest_neighbours(edges, seed)))
-        edges, remaining = workspace.store_and_count(_contract(edges, passes[-1]))
-        if not remaining:
-            break
-
-    # Composing the moves from the last and smallest graph backwards keeps the total work linear.
-    composed = passes.pop()
-    for moves in reversed(passes):
-        composed = moves.join(composed.toDF("target", "onward"), "target", "left").select(
-            "node", F.coalesce("onward", "target").alias("target")
-        )
-    return workspace.store(composed.toDF("node", "component"))
+    with Workspace(edges.sparkSession, "contraction") as scratch:
+        passes = []
+        edges = scratch.store(edges)
+        for seed in count():
+            passes.append(scratch.store(_lowest_neighbours(edges, seed)))
+            edges, remaining = scratch.store_and_count(_contract(edges, passes[-1]))
+            if not remaining:
+                break
+
+        # Composing the moves from the last and smallest graph backwards keeps the work linear.
+        composed = passes.pop()
+        for moves in reversed(passes):
+            composed = moves.join(composed.toDF("target", "onward"), "target", "left").select(
+                "node", F.coalesce("onward", "target").alias("target")
+            )
+        return workspace.store(composed.toDF("node", "component"))
 
 
 def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
