@@ -144,6 +144,13 @@ def build_gold(spark, silver, gold):
     print(f"gold: wrote {medallion.build_gold(spark, silver, gold)} rows")
 
 
+@command
+def refresh_silver_dates(spark, bronze, silver, first, last):
+    """Recompute a range of dates in silver and leave the others alone."""
+    written = medallion.refresh_silver_dates(spark, bronze, silver, first, last)
+    print(f"silver: wrote {written} rows")
+
+
 @command
 def refresh_gold_dates(spark, silver, gold, first, last):
     """Recompute a range of dates in gold and leave the others alone."""

@@ -4,7 +4,7 @@ Nothing here consults the session time zone, so results are the same on every ma
 library never has to change the caller's session.
 """
 
-from datetime import UTC, datetime, timedelta
+from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -53,6 +53,11 @@ def instant_at(unix_micros: int) -> datetime:
     return datetime.fromtimestamp(0, UTC) + timedelta(microseconds=unix_micros)
 
 
+def midnight(day: date) -> datetime:
+    """The first instant of a UTC date."""
+    return datetime(day.year, day.month, day.day, tzinfo=UTC)
+
+
 def shifted(instant: Column | str, span: timedelta) -> Column:
     """The instant moved by an exact span; adding an interval would follow daylight saving."""
     return F.timestamp_micros(F.unix_micros(instant) + micros(span))

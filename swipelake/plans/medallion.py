@@ -9,6 +9,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from swipelake.functions.times import DAY, midnight
 from swipelake.operators.layers import card_daily_features, to_silver
 from swipelake.operators.reports import TREND_DAYS, standard_reports
 from swipelake.plans.ingest import ingest_csv
@@ -63,6 +64,20 @@ def build_gold(spark: SparkSession, silver_path: str, gold_path: str) -> int:
     return gold_table(spark, gold_path).overwrite(features)
 
 
+def refresh_silver_dates(
+    spark: SparkSession, bronze_path: str, silver_path: str, first: date, last: date
+) -> int:
+    """Recomputes silver from ``first`` to ``last``, both included, and leaves other dates alone.
+
+    Bronze has no partitions, so the range is put as bounds on the stored event time, by which
+    Parquet skips the row groups of other days.
+    """
+    dates, instant = date_range(first, last), F.col("event_time_utc_ts")
+    in_range = (instant >= midnight(first)) & (instant < midnight(last) + DAY)
+    cleaned = to_silver(bronze_table(spark, bronze_path).read().where(in_range))
+    return silver_table(spark, silver_path).overwrite_partitions(cleaned, dates)
+
+
 def refresh_gold_dates(
     spark: SparkSession, silver_path: str, gold_path: str, first: date, last: date
 ) -> int:
@@ -78,8 +93,7 @@ def replace_gold_dates(silver: DataFrame, gold_path: str, first: date, last: dat
     """
     dates = date_range(first, last)
     features = card_daily_features(silver.where(F.col("transaction_date").between(first, last)))
-    gold = gold_table(silver.sparkSession, gold_path)
-    return gold.overwrite_partitions(features, [day for day in gold.partitions() if day in dates])
+    return gold_table(silver.sparkSession, gold_path).overwrite_partitions(features, dates)
 
 
 def refresh_lake(spark: SparkSession, landing: str, lake: Lake) -> list[StepReport]:

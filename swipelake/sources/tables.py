@@ -134,7 +134,7 @@ class Table:
         computing them again. Use :meth:`rewrite` for rows that do.
         """
         self.recover()
-        return self._publish(rows, partitions)
+        return self._publish(rows, self._present(partitions))
 
     def rewrite(
         self, rows: DataFrame, partitions: Sequence[str] = (), layout: Layout | None = None
@@ -196,9 +196,11 @@ class Table:
         copies = [self._rewrites / name / "rows" for name in self._rewrites.names()]
         return [copy.path for copy in copies if copy.exists()]
 
+    def _present(self, partitions: Iterable[str]) -> list[str]:
+        return sorted(set(partitions).intersection(self.partitions()))
+
     def _folders_of(self, partitions: Iterable[str]) -> list[str]:
-        present = sorted(set(partitions).intersection(self.partitions()))
-        return [f"{self.path}/{self.partition_by}={value}" for value in present]
+        return [f"{self.path}/{self.partition_by}={value}" for value in self._present(partitions)]
 
     def _scan(self, *folders: str) -> DataFrame:
         reader = self.spark.read.schema(self.schema).option("basePath", self.path)

@@ -11,7 +11,7 @@ from swipelake.sources.archive import feed_path
 from swipelake.streaming.alerts import read_alerts
 from swipelake.streaming.monitors import read_feed_health
 from tests.comparing import assert_same_rows, rows_of
-from tests.samples import at, transaction, write_archive
+from tests.samples import at, message, transaction, write_archive
 
 PAYMENTS = [
     transaction("usual", anomaly_draw=0.5),
@@ -19,12 +19,30 @@ PAYMENTS = [
     transaction("abroad", at(days=1), card_id="C2", amount=1500.0, country="DE", anomaly_draw=0.5),
     transaction("refund", amount=-3.0),
 ]
+TOPIC = feed_path("@", "topic_messages")
+FEEDS = {
+    "unscored_transactions": PAYMENTS,
+    "raw_transactions": PAYMENTS,
+    "topic_messages": [
+        *(message(n, transaction(f"live {n}", card_id="C2", is_high_risk=1)) for n in range(5)),
+        message(5, None),
+    ],
+    "transaction_corrections": [
+        {"transaction_id": "usual", "correction_id": 1, "changed_at": at(), "change_type": "DELETE"}
+    ],
+    "chargebacks": [
+        {"chargeback_id": 1, "transaction_id": "live 0", "reported_at": at(), "reason": "FRAUD"}
+    ],
+    "card_updates": [
+        {"update_id": 1, "card_id": "C2", "changed_at": at(), "card_status": "CLOSED"}
+    ],
+}
 
 
 @pytest.fixture
 def run(spark, tmp_path, capsys):
     """Runs a command line in which ``@`` stands for the test's folder; returns what it printed."""
-    write_archive(tmp_path, unscored_transactions=PAYMENTS)
+    write_archive(tmp_path, **FEEDS)
 
     def run_line(line):
         cli.main([word.replace("@", str(tmp_path)) for word in line.split()], spark)
@@ -61,6 +79,64 @@ def test_from_unscored_payments_to_alerts(spark, run, tmp_path):
     assert rows_of(health.select("message_count", "unusable_count")) == [(4, 1)]
 
 
+@pytest.fixture
+def count(spark, tmp_path):
+    return lambda table: spark.read.parquet(str(tmp_path / table)).count()
+
+
+def test_building_and_maintaining_the_layers_one_by_one(run, count):
+    bronze, silver, gold = (f"--{layer} @/lake/{layer}" for layer in ("bronze", "silver", "gold"))
+    feed = "--transactions @/raw_transactions.parquet"
+    corrections = "--corrections @/transaction_corrections.parquet"
+    first_day = "--first 2024-03-01 --last 2024-03-01"
+    run("export-csv --transactions @/scored --output @/landing")
+    for line, layer, rows in [
+        (f"build-bronze-by-header --landing @/landing {bronze}", "bronze", 4),
+        (f"build-bronze-with-quarantine --landing @/landing {bronze} --rejects @/bad", "bronze", 4),
+        (f"build-bronze --landing @/landing {bronze}", "bronze", 4),
+        (f"build-silver-from-both-feeds {feed} --messages {TOPIC} {silver}", "silver", 8),
+        (f"build-silver {bronze} {silver}", "silver", 3),
+        (f"build-silver-with-gate {feed} {silver} --rejects @/held", "silver", 2),
+        (f"build-gold {silver} {gold}", "gold", 2),
+        (f"refresh-silver-dates {bronze} {silver} {first_day}", "silver", 3),
+        (f"merge-late-arrivals {feed} {gold} --since 2024-03-01", "gold", 3),
+        (f"apply-corrections {corrections} {silver}", "silver", 2),
+        (f"compact-silver {silver}", "silver", 2),
+        (f"repair-gold {silver} {gold}", "gold", 2),
+        ("purge-closed-cards --card-updates @/card_updates.parquet --lake @/lake", "gold", 1),
+    ]:
+        run(line)
+        assert count(f"lake/{layer}") == rows, line
+
+
+def test_every_stream_starts_and_writes_its_table(run, count):
+    topic, disputes = f"--broker {TOPIC}", "--chargebacks @/chargebacks.parquet"
+    run("export-csv --transactions @/scored --output @/landing")
+
+    def written_by(job, options, table=""):
+        run(f"stream-{job} {options} @/{job} --checkpoint @/{job}-progress --every once")
+        return count(f"{job}/{table}")
+
+    assert written_by("bronze", "--landing @/landing --bronze") == 4
+    assert written_by("lake", "--landing @/landing --lake", "gold") == 3
+    assert written_by("publisher", "--transactions @/unscored_transactions.parquet --broker") == 4
+    assert written_by("silver", f"{topic} --per-batch 1 --silver") == 5
+    assert written_by("gold", f"{topic} --gold") == 1
+    assert written_by("dead-letters", f"{topic} --output @/passed --rejects") == 1
+    assert written_by("merchant-windows", f"{topic} --output") == 4
+    assert written_by("velocity-alerts", f"{topic} --output") == 5
+    assert written_by("alert-cases", f"{topic} --output") == 1
+    assert written_by("alert-outcomes", f"{topic} {disputes} --output") == 5
+    updates = "--card-updates @/card_updates.parquet"
+    assert written_by("blocked-cards", f"{topic} {updates} --output") == 5
+
+    history = f"--silver @/lake/silver {disputes}"
+    assert "3 transactions" in run(f"train-model {history} --until 2024-04-01 --model @/model.json")
+    assert written_by("scores", f"{topic} --model @/model.json --output") == 5
+    run(f"stream-retraining {history} --registry @/models --checkpoint @/trials --every once")
+    assert written_by("live-scores", f"{topic} --registry @/models --output") == 5
+
+
 def test_a_higher_fraud_rate_flags_more(spark, run, tmp_path):
     unscored = feed_path("@", "unscored_transactions")
     run(f"score --transactions {unscored} --fraud-rate 0.35 --output @/strict")

@@ -75,6 +75,16 @@ def test_a_range_refresh_empties_dates_that_silver_lost(spark, lake):
     assert outside <= data_files(lake.gold)
 
 
+def test_a_range_of_silver_is_refreshed_up_to_its_last_instant(spark, lake):
+    edges = [at(days=days, microseconds=shift) for days in (1, 2) for shift in (-1, 0)]
+    rows = [transaction(f"edge {number}", when) for number, when in enumerate(edges)]
+    bronze_table(spark, lake.bronze).overwrite(to_bronze(raw(spark, rows)))
+    day = date(2024, 3, 2)
+    assert medallion.refresh_silver_dates(spark, lake.bronze, lake.silver, day, day) == 2
+    stored = dicts_of(silver_table(spark, lake.silver).read())
+    assert sorted(row["transaction_id"] for row in stored) == ["A", "A", "C", "edge 1", "edge 2"]
+
+
 def test_merging_late_rows_twice_equals_a_full_refresh(spark, lake):
     late = [
         transaction("E", at(days=0), landed_at=at(days=9), risk_score=0.9),
