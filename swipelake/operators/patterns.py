@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from swipelake.functions.risk import LARGE_AMOUNT, TINY_AMOUNT
 from swipelake.functions.times import HOUR, MINUTE, seconds_between
 from swipelake.operators.card_history import card_days_in_order, earlier_card_days
-from swipelake.operators.timelines import close_successors, with_previous, with_session_start
+from swipelake.operators.timelines import with_previous, with_session_start
 from swipelake.operators.trailing import with_trailing_sums
 from swipelake.schemas import CARD_DAY, TRANSACTION_SUMMARY
 from swipelake.workspace import Workspace
@@ -18,13 +18,11 @@ USE = ["card_id", "transaction_id", "event_time_utc_ts"]
 
 def country_hops(silver: DataFrame, within: timedelta = 2 * HOUR) -> DataFrame:
     """Consecutive in-person uses of a card in two countries, too close in time for travel."""
-    visits = (
-        silver.where((F.col("channel") == "POS") & F.col("country").isNotNull())
-        .select("card_id", "event_time_utc_ts", "country")
-        .distinct()
-    )
+    order = ["event_time_utc_ts", "country"]
+    visits = silver.where((F.col("channel") == "POS") & F.col("country").isNotNull())
+    workspace = Workspace(silver.sparkSession, "hops")
     return (
-        with_previous(visits, "card_id", "event_time_utc_ts", "country")
+        with_previous(visits.select("card_id", *order), ["card_id"], order, workspace)
         .where(F.col("country") != F.col("previous.country"))
         .select(
             "card_id",
@@ -64,13 +62,22 @@ def double_charges(silver: DataFrame, within: timedelta = MINUTE) -> DataFrame:
     A row that was merely delivered twice has the same id and is one charge.
     """
     alike = ["card_id", "merchant", "amount"]
-    charges = (
-        silver.where(F.col("merchant").isNotNull())
-        .groupBy(*alike, "transaction_id")
-        .agg(F.min("event_time_utc_ts").alias("event_time_utc_ts"))
-    )
-    return close_successors(charges, alike, "event_time_utc_ts", "transaction_id", within).select(
-        *TRANSACTION_SUMMARY, "merchant", "previous_transaction_id", "gap_seconds"
+    order = ["event_time_utc_ts", "transaction_id"]
+
+    def as_charges(rows: DataFrame) -> DataFrame:
+        first_seen = F.min("event_time_utc_ts").alias("event_time_utc_ts")
+        return rows.groupBy(*alike, "transaction_id").agg(first_seen)
+
+    sales = silver.where(F.col("merchant").isNotNull()).select(*alike, *order)
+    return (
+        with_previous(sales, alike, order, Workspace(silver.sparkSession, "charges"), as_charges)
+        .select(
+            *TRANSACTION_SUMMARY,
+            "merchant",
+            F.col("previous.transaction_id").alias("previous_transaction_id"),
+            seconds_between("previous.event_time_utc_ts", "event_time_utc_ts").alias("gap_seconds"),
+        )
+        .where(F.col("gap_seconds") <= within.total_seconds())
     )
 
 

@@ -14,16 +14,20 @@ def top_rows(rows: DataFrame, count: int, *order: Column | str) -> DataFrame:
     return rows.orderBy(*order).limit(count).select(position.alias("position"), "*")
 
 
+def in_ranges(rows: DataFrame, order: Sequence[Column | str], workspace: Workspace) -> DataFrame:
+    """Adds ``_range``, which cuts the order into consecutive pieces of about equal size.
+
+    The cuts come from sampling and could differ between two scans, so the rows are stored.
+    """
+    ranged = rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id())
+    return workspace.store(ranged)
+
+
 def with_global_rank(
     rows: DataFrame, name: str, order: Sequence[Column | str], workspace: Workspace
 ) -> DataFrame:
-    """Numbers all rows from 1: each range of the order is numbered alone and then shifted.
-
-    The ranges come from sampling, so they are stored before they are counted.
-    """
-    ranged = workspace.store(
-        rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id())
-    )
+    """Numbers all rows from 1: each range of the order is numbered alone and then shifted."""
+    ranged = in_ranges(rows, order, workspace)
     before = F.sum("count").over(Window.orderBy("_range")) - F.col("count")
     shifts = ranged.groupBy("_range").count().select("_range", before.alias("_before"))
     in_range = F.row_number().over(Window.partitionBy("_range").orderBy(*order))

@@ -1,8 +1,8 @@
 """Operators over a key's rows in time order that never put all of a hot key into one task.
 
 A plain window partitioned by card sends every row of the busiest card to a single task. These
-operators cut time into slices, work inside each slice, and pass one or two rows per slice across
-the cuts. The number of those rows is bounded by the calendar, not by the traffic.
+operators cut a key's rows into slices, work inside each slice, and pass one row per slice across
+the cuts.
 """
 
 from collections.abc import Callable, Sequence
@@ -12,7 +12,9 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from swipelake.functions.times import MINUTE, seconds_between, shifted, time_slice
+from swipelake.functions.times import MINUTE, seconds_between, time_slice
+from swipelake.operators.common import union_all
+from swipelake.operators.ranking import in_ranges
 from swipelake.operators.skew import BusyKeys
 from swipelake.workspace import Workspace
 
@@ -96,48 +98,40 @@ class Timeline:
         return self.sliced.drop("_busy", "_slice")
 
 
-def with_previous(rows: DataFrame, key: str, time: str, *tie_breaks: str) -> DataFrame:
-    """Adds the struct ``previous``: time and tie-breakers of the key's row before, however old.
-
-    Most rows find it within their own minute. Only the first and last row of each minute then
-    meet in a window over the whole key.
-    """
-    order = [time, *tie_breaks]
-    before, minute = F.lag(F.struct(*order)), time_slice(time, MINUTE)
-    in_minute = Window.partitionBy(key, minute).orderBy(*order)
-    is_inner = F.col("previous").isNotNull() & F.col("_next").isNotNull()
-    among_edges = Window.partitionBy(key, F.when(is_inner, minute)).orderBy(*order)
-    neighbours = {"previous": before.over(in_minute), "_next": F.lead(time).over(in_minute)}
-    return (
-        rows.withColumns(neighbours)
-        .withColumn("previous", F.coalesce("previous", before.over(among_edges)))
-        .drop("_next")
-    )
-
-
-def close_successors(
-    rows: DataFrame, keys: Sequence[str], time: str, tie_break: str, within: timedelta
+def with_previous(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    workspace: Workspace,
+    drop_copies: Callable[[DataFrame], DataFrame] = lambda rows: rows.distinct(),
 ) -> DataFrame:
-    """The rows whose immediate predecessor under the same keys is at most ``within`` earlier.
+    """Adds the struct ``previous``: the ``order`` columns of the row before under the same keys.
 
-    Adds ``previous_<tie_break>`` and ``gap_seconds``. Rows near the end of a time slice are copied
-    into the next one, so that a single window finds every predecessor. The slices grow with
-    ``within``, so for more than a few minutes :func:`with_previous` is the better choice.
+    ``drop_copies`` runs first and must leave no two rows that are equal in keys and order. Rows
+    whose first key is quiet need one shuffle for both steps. The others are cut into ranges of
+    equal size, however many share an instant, and each range is lent the last row before it.
     """
-    width = within * 4
-    own_slice = time_slice(time, width)
-    reach = time_slice(shifted(time, within), width)
-    in_order = Window.partitionBy(*keys, "_slice").orderBy(time, tie_break)
-    return (
-        rows.withColumn("_slice", F.explode(F.sequence(own_slice, reach)))
-        .withColumns(
-            {
-                f"previous_{tie_break}": F.lag(tie_break).over(in_order),
-                "gap_seconds": seconds_between(F.lag(time).over(in_order), time),
-            }
-        )
-        .where((F.col("_slice") == own_slice) & (F.col("gap_seconds") <= within.total_seconds()))
-        .drop("_slice")
+    previous = F.lag(F.struct(*order))
+    busy_keys = BusyKeys.of(rows, keys[0], BUSY_KEY_ROWS, workspace)
+    quiet, busy = busy_keys.split(rows)
+    linked = drop_copies(quiet.repartition(keys[0])).withColumn(
+        "previous", previous.over(Window.partitionBy(*keys).orderBy(*order))
+    )
+    if not busy_keys:
+        return linked
+
+    ranged = in_ranges(drop_copies(busy), [*keys, *order], workspace)
+    next_range = F.lead("_range").over(Window.orderBy("_range"))
+    lent = (
+        ranged.groupBy("_range")
+        .agg(F.max(F.struct(*keys, *order)).alias("last"))
+        .select("last.*", next_range.alias("_range"), F.lit(True).alias("_lent"))
+    )
+    return linked.unionByName(
+        union_all([ranged, lent])
+        .withColumn("previous", previous.over(Window.partitionBy(*keys, "_range").orderBy(*order)))
+        .where(F.col("_lent").isNull())
+        .drop("_range", "_lent")
     )
 
 

@@ -105,7 +105,7 @@ def start_velocity_alerts(
     alerts = BatchLog(spark, output, VELOCITY_ALERT).create_if_missing()
 
     def count(batch: DataFrame, batch_id: int, workspace: Workspace) -> None:
-        batch = workspace.store(batch)
+        batch = workspace.store(batch.distinct())
         earlier = memory.recall(batch, batch_id, "card_id", VELOCITY_SPAN)
         nearby = union_all([batch, earlier]).select(*USE, F.isnull("batch_id").alias("is_new"))
         rapid = rapid_uses(nearby, VELOCITY_SPAN, min_uses, workspace)

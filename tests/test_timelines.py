@@ -12,6 +12,7 @@ from swipelake.functions.times import DAY, HOUR, MINUTE
 from swipelake.operators import as_of, skew, timelines, trailing
 from swipelake.operators.alerts import as_single_cases, merge_cases
 from swipelake.operators.card_history import spending_history
+from swipelake.operators.patterns import double_charges
 from swipelake.operators.quantiles import medians, order_statistics, percentile_rank
 from swipelake.operators.ranking import with_global_rank
 from swipelake.queries import cards
@@ -47,6 +48,12 @@ def busy_keys(request, monkeypatch):
         monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", 1)
 
 
+@pytest.fixture
+def many_ranges(configured):
+    with configured({"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        yield
+
+
 @pytest.mark.parametrize("ahead", [False, True])
 def test_join_as_of(spark, workspace, busy_keys, ahead):
     asked = events(1) + [(None, at(), -1), ("hot", None, -2), ("unknown", at(), -3)]
@@ -75,16 +82,14 @@ def test_profile_history_of_busy_cards(spark, awkward_archive, busy_keys):
     assert_matches_sql(history, awkward_archive, cards.CARD_PROFILE_HISTORY_SQL)
 
 
-def test_close_successors(spark):
-    ordered = sorted(events(3))
-    expected = [
-        (row[2], before[2], (row[1] - before[1]).total_seconds())
-        for before, row in zip(ordered, ordered[1:])
-        if before[0] == row[0] and row[1] - before[1] <= 2 * MINUTE
-    ]
-    rows = frame(spark, EVENT, events(3))
-    found = timelines.close_successors(rows, ["key"], "time", "id", 2 * MINUTE)
-    assert_same_rows(found.select("id", "previous_id", "gap_seconds"), expected)
+def test_a_storm_of_retries_is_one_chain_of_double_charges(spark, busy_keys, many_ranges):
+    times = [at()] * 60 + [at(seconds=60), at(seconds=120, microseconds=1)]
+    rows = [transaction(f"T{number:02}", when) for number, when in enumerate(times)]
+    found = double_charges(silver(spark, [*rows, *rows, transaction("other", amount=11.0)]))
+    assert_same_rows(
+        found.select("transaction_id", "previous_transaction_id", "gap_seconds"),
+        [(f"T{n:02}", f"T{n - 1:02}", 60.0 if n == 60 else 0.0) for n in range(1, 61)],
+    )
 
 
 def test_session_starts(spark):
@@ -98,13 +103,14 @@ def test_session_starts(spark):
     assert_same_rows(found.select("id", "session_start"), expected)
 
 
-def test_the_previous_row_is_found_however_old_it_is(spark):
+def test_the_previous_row_is_found_however_old_it_is(spark, workspace, busy_keys, many_ranges):
     rows = events(7, step=MINUTE / 10)
     expected, before = [], (None, None, None)
     for row in sorted(rows):
         expected.append((row[2], before[2] if before[0] == row[0] else None))
         before = row
-    found = timelines.with_previous(frame(spark, EVENT, rows), "key", "time", "id")
+    with_copies = frame(spark, EVENT, rows * 2)
+    found = timelines.with_previous(with_copies, ["key"], ["time", "id"], workspace)
     assert_same_rows(found.select("id", "previous.id"), expected)
 
 
@@ -178,7 +184,6 @@ def test_order_statistics(spark):
     )
 
 
-def test_global_rank_across_ranges(spark, workspace, configured):
-    with configured({"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        ranked = with_global_rank(spark.range(1000), "rank", [F.desc("id")], workspace)
+def test_global_rank_across_ranges(spark, workspace, many_ranges):
+    ranked = with_global_rank(spark.range(1000), "rank", [F.desc("id")], workspace)
     assert_same_rows(ranked, [(n, 1000 - n) for n in range(1000)])
