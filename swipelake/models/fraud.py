@@ -97,6 +97,7 @@ def habit_terms() -> Terms:
 
 
 def habit_model_terms() -> Terms:
+    """What the batch model looks at: the transaction itself and how it suits its card."""
     return {**transaction_terms(), **habit_terms()}
 
 

@@ -46,12 +46,14 @@ class ModelRegistry:
         self._folder = Location(spark, path)
 
     def trials(self) -> list[Trial]:
+        """All finished trials, oldest first."""
         folders = [self._folder / name for name in self._folder.names()]
         complete = [folder for folder in folders if (folder / _COMPLETE).exists()]
         trials = [Trial(**json.loads((folder / _TRIAL).read_text())) for folder in complete]
         return sorted(trials, key=lambda trial: trial.version)
 
     def live_version(self) -> int:
+        """The last version that won its trial."""
         winners = [trial.version for trial in self.trials() if trial.promoted]
         return max(winners, default=RULE_VERSION)
 

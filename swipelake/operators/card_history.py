@@ -14,10 +14,12 @@ from swipelake.workspace import Workspace
 
 
 def card_days_in_order() -> WindowSpec:
+    """A card's days by day number, so that a range frame counts calendar days."""
     return Window.partitionBy("card_id").orderBy(F.unix_date("transaction_date"))
 
 
 def earlier_card_days() -> WindowSpec:
+    """All of a card's days before the current one."""
     return card_days_in_order().rowsBetween(Window.unboundedPreceding, -1)
 
 

@@ -1,30 +1,22 @@
-"""Checks on the feeds: what was dropped, what is wrong, what is late and what has shifted."""
+"""Checks on the feeds: what was dropped, what is wrong and what is late."""
 
-from datetime import date
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from swipelake.functions import cleaning, risk
 from swipelake.functions.times import DAY, seconds_between, utc_date
 from swipelake.operators.changes import AMOUNT_TOLERANCE
-from swipelake.operators.common import union_all
 from swipelake.operators.layers import with_event_time
 from swipelake.operators.quantiles import histogram, order_statistics, percentile_rank
 from swipelake.workspace import Workspace
 
 MAX_REJECTED_SHARE = 0.05
 SCORE_TOLERANCE = 0.001
-OFFSETS_PER_BLOCK = 1 << 20
-DRIFT_FEATURES = ("risk_level", "channel", "country")
 
 # The relative difference that the order of addition can make to a sum of very many doubles.
 SUMMATION_NOISE = 1e-13
 
-# The share that stands in for an absent bucket, whose logarithm would be infinite.
-MIN_BUCKET_SHARE = 0.0001
-
 
 def account_for_layers(raw: DataFrame) -> DataFrame:
     """Rows, transactions, spend and losses of the raw, bronze, silver and gold layers.
@@ -195,89 +187,3 @@ def arrival_lags(silver: DataFrame) -> DataFrame:
         .join(order_statistics(lags, day, "lag", ranks, bins), day)
         .select(*day, *counts, *ranks, *extremes)
     )
-
-
-def audit_offsets(messages: DataFrame) -> DataFrame:
-    """For each partition of a topic: the gaps in its offsets and the messages that were resent."""
-    return (
-        _offset_gaps(messages)
-        .join(_resent_counts(messages), "msg_partition", "left")
-        .fillna(0, ["resent_count"])
-    )
-
-
-def _offset_gaps(messages: DataFrame) -> DataFrame:
-    """Finds gaps inside blocks of offsets, then between the blocks; no task sorts a partition."""
-    offset = F.col("msg_offset")
-    in_block = Window.partitionBy("msg_partition", "block").orderBy(offset)
-    blocks = (
-        messages.withColumn("block", F.call_function("div", offset, F.lit(OFFSETS_PER_BLOCK)))
-        .withColumn("gap", F.zeroifnull(offset - F.lag(offset).over(in_block) - 1))
-        .groupBy("msg_partition", "block")
-        .agg(
-            F.count("*").alias("messages"),
-            F.min(offset).alias("first"),
-            F.max(offset).alias("last"),
-            F.count_if(F.col("gap") > 0).alias("gaps"),
-            F.max("gap").alias("largest"),
-        )
-    )
-    last_before = F.lag("last").over(Window.partitionBy("msg_partition").orderBy("block"))
-    return (
-        blocks.withColumn("gap", F.zeroifnull(F.col("first") - last_before - 1))
-        .groupBy("msg_partition")
-        .agg(
-            F.sum("messages").alias("message_count"),
-            F.min("first").alias("first_offset"),
-            F.max("last").alias("last_offset"),
-            (F.sum("gaps") + F.count_if(F.col("gap") > 0)).alias("gap_count"),
-            (F.max("last") - F.min("first") + 1 - F.sum("messages")).alias("missing_offsets"),
-            F.max(F.greatest("largest", "gap")).alias("largest_gap"),
-        )
-    )
-
-
-def _resent_counts(messages: DataFrame) -> DataFrame:
-    """Compares SHA-256 digests, so that message bodies stay out of the shuffle."""
-    sightings = (
-        messages.where(F.col("msg_value").isNotNull())
-        .groupBy(F.unhex(F.sha2("msg_value", 256)).alias("digest"), "msg_partition")
-        .agg(F.count("*").alias("copies"), F.min("msg_time").alias("msg_time"))
-    )
-    in_order = Window.partitionBy("digest").orderBy("msg_time", "msg_partition")
-    is_original = F.row_number().over(in_order) == 1
-    return (
-        sightings.withColumn("resent", F.col("copies") - risk.indicator(is_original))
-        .groupBy("msg_partition")
-        .agg(F.sum("resent").alias("resent_count"))
-    )
-
-
-def weekly_drift(silver: DataFrame, baseline_first: date, baseline_last: date) -> DataFrame:
-    """The population stability index of each feature in each week after the baseline period."""
-    day = F.col("transaction_date")
-    week = F.when(day > baseline_last, F.trunc(day, "week")).alias("week_start")
-    counts = (
-        silver.where(day >= baseline_first)
-        .groupBy(week, *DRIFT_FEATURES)
-        .count()
-        .unpivot(["week_start", "count"], list(DRIFT_FEATURES), "feature", "bucket")
-    )
-    counts = Workspace(silver.sparkSession, "drift").store(counts)
-    period = ["week_start", "feature"]
-    sizes = counts.groupBy(*period).agg(F.sum("count").alias("tx_count"))
-
-    is_baseline = F.col("week_start").isNull()
-    baseline_size = sizes.where(is_baseline).select("feature", F.col("tx_count").alias("base_size"))
-    weeks = sizes.where(~is_baseline).join(baseline_size, "feature")
-    expected = counts.where(is_baseline).select("feature", "bucket", F.col("count").alias("base"))
-    buckets = (
-        union_all([counts.join(weeks, period), expected.join(weeks, "feature")])
-        .groupBy(*period, "tx_count", "base_size", "bucket")
-        .agg(F.sum("count").alias("count"), F.sum("base").alias("base"))
-    )
-    now = F.greatest(F.col("count") / F.col("tx_count"), F.lit(MIN_BUCKET_SHARE))
-    then = F.greatest(F.col("base") / F.col("base_size"), F.lit(MIN_BUCKET_SHARE))
-    return buckets.groupBy(*period, "tx_count").agg(
-        F.sum((now - then) * F.log(now / then)).alias("psi")
-    )

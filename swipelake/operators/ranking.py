@@ -8,10 +8,19 @@ from pyspark.sql import functions as F
 from swipelake.workspace import Workspace
 
 
-def top_rows(rows: DataFrame, count: int, *order: Column | str) -> DataFrame:
-    """The first ``count`` rows with their ``position``; each task forwards only its own best."""
-    position = F.row_number().over(Window.orderBy(*order))
-    return rows.orderBy(*order).limit(count).select(position.alias("position"), "*")
+def top_rows(rows: DataFrame, count: int, *ascending: Column | str) -> DataFrame:
+    """The first ``count`` rows by the given values, with their ``position`` from 1.
+
+    Each task forwards only its own best rows, and only the winners are gathered to be numbered.
+    """
+    entry = F.struct(F.struct(*ascending).alias("rank"), F.struct(*rows.columns).alias("row"))
+    return (
+        rows.orderBy(*ascending)
+        .limit(count)
+        .agg(F.sort_array(F.collect_list(entry)).alias("winners"))
+        .select(F.posexplode("winners").alias("ahead", "winner"))
+        .select((F.col("ahead") + 1).alias("position"), "winner.row.*")
+    )
 
 
 def in_ranges(rows: DataFrame, order: Sequence[Column | str], workspace: Workspace) -> DataFrame:

@@ -16,12 +16,12 @@ TREND_DAYS = 7
 def top_cards_by_total(gold: DataFrame, count: int = 10) -> DataFrame:
     """The cards with the highest spend over all days."""
     totals = gold.groupBy("card_id").agg(F.sum("total_amount").alias("total_amount_sum"))
-    return top_rows(totals, count, F.round("total_amount_sum", 2).desc(), "card_id")
+    return top_rows(totals, count, -F.round("total_amount_sum", 2), "card_id")
 
 
 def top_card_days(gold: DataFrame, count: int = 10) -> DataFrame:
     """The card-days with the most high-risk transactions."""
-    return top_rows(gold, count, F.desc("high_risk_tx_count"), "card_id", "transaction_date")
+    return top_rows(gold, count, -F.col("high_risk_tx_count"), "card_id", "transaction_date")
 
 
 def day_counts(gold: DataFrame) -> DataFrame:
@@ -32,13 +32,13 @@ def day_counts(gold: DataFrame) -> DataFrame:
 def top_cards_by_ratio(gold: DataFrame, count: int = 5) -> DataFrame:
     """The cards with the highest mean daily high-risk ratio; quiet and busy days weigh the same."""
     means = gold.groupBy("card_id").agg(F.avg("high_risk_ratio").alias("avg_high_risk_ratio"))
-    return top_rows(means, count, F.round("avg_high_risk_ratio", 6).desc(), "card_id")
+    return top_rows(means, count, -F.round("avg_high_risk_ratio", 6), "card_id")
 
 
 def latest_daily_totals(gold: DataFrame, days: int = TREND_DAYS) -> DataFrame:
     """Spend per day on the latest dates that have rows, newest first."""
     totals = gold.groupBy("transaction_date").agg(F.sum("total_amount").alias("daily_total_amount"))
-    return top_rows(totals, days, F.desc("transaction_date"))
+    return top_rows(totals, days, -F.unix_date("transaction_date"))
 
 
 def standard_reports(gold: DataFrame, recent_gold: DataFrame | None = None) -> DataFrame:

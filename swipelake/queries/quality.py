@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from swipelake.operators import message_faults, quality
+from swipelake.operators import drift, message_faults, offsets, quality
 from swipelake.operators.changes import reconcile_feeds
 from swipelake.operators.csv_lines import infer_column_types, resent_files
 from swipelake.plans.ingest import gate_deliveries
@@ -215,7 +215,7 @@ FROM lags GROUP BY transaction_date
 
 def topic_offset_audit(spark: SparkSession, archive: str) -> DataFrame:
     """Lost offsets and resent messages in each partition of the stored topic."""
-    return quality.audit_offsets(read_feed(spark, archive, "topic_messages"))
+    return offsets.audit_offsets(read_feed(spark, archive, "topic_messages"))
 
 
 TOPIC_OFFSET_AUDIT_SQL = """
@@ -304,7 +304,7 @@ def risk_score_drift(
     baseline_last: date = date(2024, 2, 14),
 ) -> DataFrame:
     """How far risk level, channel and country have moved from a baseline period, week by week."""
-    return quality.weekly_drift(silver_rows(spark, archive), baseline_first, baseline_last)
+    return drift.weekly_drift(silver_rows(spark, archive), baseline_first, baseline_last)
 
 
 RISK_SCORE_DRIFT_SQL = f"""

@@ -17,7 +17,8 @@ from swipelake.workspace import Workspace, observe
 
 log = logging.getLogger(__name__)
 
-LINES_PER_PIECE = 500_000
+MIN_PIECE_LINES = 20_000
+MAX_PIECE_LINES = 1_000_000
 
 
 def read_records(spark: SparkSession, folder: str) -> DataFrame:
@@ -101,11 +102,15 @@ def read_numbered_lines(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def restore_files(lines: DataFrame, folder: str, lines_per_piece: int = LINES_PER_PIECE) -> None:
+def restore_files(lines: DataFrame, folder: str, lines_per_piece: int | None = None) -> None:
     """Puts archived, numbered lines back into a landing folder, adding to what it holds.
 
-    A file can only be written by one task, so a long delivery is restored as several pieces.
+    A file can only be written by one task, so a long delivery is restored as several pieces. By
+    default they are small enough to give every core some.
     """
+    if lines_per_piece is None:
+        per_task = lines.count() // (2 * lines.sparkSession.sparkContext.defaultParallelism)
+        lines_per_piece = min(max(per_task, MIN_PIECE_LINES), MAX_PIECE_LINES)
     piece = F.floor(F.col("line_no") / lines_per_piece)
     pieced = lines.select("file_name", "line_no", "line_text", piece.alias("piece"))
     first_lines = lines.where(F.col("line_no") == 1).select("file_name", "line_text")

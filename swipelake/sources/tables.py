@@ -62,6 +62,7 @@ class Table:
         self._rewrites = Location(spark, f"{self.path}.rewrites")
 
     def create_if_missing(self) -> "Table":
+        """Makes the folder, so that the table reads as empty before its first write."""
         self._folder.make_folder()
         return self
 

@@ -41,6 +41,7 @@ class BatchLog:
         rows.select(*self._columns).write.mode("overwrite").parquet(folder)
 
     def read(self) -> DataFrame:
+        """Everything that was written, for a stream whose rows are final."""
         return self._table.read().drop("batch_id")
 
     def read_batch(self, batch_id: int) -> DataFrame:
@@ -48,6 +49,7 @@ class BatchLog:
         return self._table.read_partitions([str(batch_id)])
 
     def latest(self, keys: Sequence[str]) -> DataFrame:
+        """The current version of each key, for a stream that revises its rows."""
         return last_versions(self._table.read(), keys)
 
 
@@ -74,6 +76,7 @@ class DailyLog:
         self._table.append(rows.withColumns(stamps))
 
     def latest(self, keys: Sequence[str]) -> DataFrame:
+        """The current version of each key, for a stream that revises its rows."""
         return last_versions(self._table.read().drop("day"), keys)
 
     def recall(self, batch: DataFrame, batch_id: int, key: str, reach: timedelta) -> DataFrame:

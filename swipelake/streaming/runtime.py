@@ -39,6 +39,7 @@ class StreamRun:
         return self.writer(rows).format("console").option("truncate", False).start()
 
     def to_topic(self, messages: DataFrame, topic: Topic) -> StreamingQuery:
+        """Publishes each ``msg_value``: exactly once to a folder, at least once to Kafka."""
         writer = self.writer(topic.outgoing(messages)).format(topic.sink_format)
         return writer.options(**topic.sink_options()).start()
 

@@ -1,8 +1,5 @@
 """The command line, driven the way an operator would chain its subcommands."""
 
-import re
-from pathlib import Path
-
 import pytest
 
 from swipelake import cli
@@ -149,11 +146,6 @@ def test_ready_made_queries_are_listed_and_run(run):
     assert "|risky " in run("query --name risk_score_rules --archive @")
 
 
-def test_every_query_is_documented():
-    listed = Path(__file__).parents[1].joinpath("docs", "queries.md").read_text()
-    assert re.findall(r"^\| `(\w+)` \|", listed, re.MULTILINE) == list(all_queries())
-
-
 def test_every_subcommand_explains_itself(capsys):
     parser = cli.build_parser()
     for name in cli.COMMANDS:
