@@ -2,16 +2,18 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from swipelake.functions.times import seconds_between, shifted, time_slice
 from swipelake.operators.as_of import join_as_of
 from swipelake.operators.common import union_all
+from swipelake.operators.skew import BusyKeys
 from swipelake.operators.timelines import MIN, Timeline
 from swipelake.workspace import Workspace
 
 CASE_KEY = ["card_id", "opened_at"]
+MAX_LISTED_ALERTS = 5_000
 
 
 def as_single_cases(alerts: DataFrame) -> DataFrame:
@@ -55,15 +57,36 @@ def _combined(cases: DataFrame) -> DataFrame:
 
 
 def _openings(instants: DataFrame, length: timedelta, workspace: Workspace) -> DataFrame:
-    """The instants at which cases open.
+    """The instants ``at`` which cases open. Each opening depends on the one before it."""
+    busy_cards = BusyKeys.of(instants, "card_id", MAX_LISTED_ALERTS, workspace)
+    quiet, busy = busy_cards.split(instants)
+    walked = _openings_by_walking(quiet, length)
+    return walked.union(_openings_by_doubling(busy, length, workspace)) if busy_cards else walked
 
-    Each opening depends on the one before, which invites a loop over a card's alerts in one task.
-    Instead, every alert points to the alert that would open the next case if it opened one itself.
-    Doubling these pointers lets joins walk the chain from the card's first alert, in as many
-    steps as the number of its cases has binary digits. A live micro-batch needs at most one.
+
+def _openings_by_walking(instants: DataFrame, length: timedelta) -> DataFrame:
+    """Goes through the list of each card's alerts, which must be short."""
+
+    def visit(opened: Column, at: Column) -> Column:
+        is_covered = at < shifted(F.try_element_at(opened, F.lit(-1)), length)
+        return F.when(is_covered, opened).otherwise(F.array_append(opened, at))
+
+    none_yet = F.array().cast("array<timestamp_ltz>")
+    alerts = instants.groupBy("card_id").agg(F.sort_array(F.collect_list("at")).alias("alerts"))
+    return alerts.select("card_id", F.explode(F.aggregate("alerts", none_yet, visit)).alias("at"))
+
+
+def _openings_by_doubling(
+    instants: DataFrame, length: timedelta, workspace: Workspace
+) -> DataFrame:
+    """Finds the openings of cards with any number of alerts, never gathering them in one task.
+
+    Every alert points to the alert that would open the next case if it opened one itself. Doubling
+    these pointers lets joins walk the chain from the card's first alert, in as many steps as the
+    number of its cases has binary digits. A live micro-batch needs at most one.
     """
     strides = []
-    pointers, size = workspace.store_and_count(_next_openers(instants, length, workspace))
+    pointers, size = workspace.store_and_count(_next_openers(instants, length))
     while size:
         strides.append(pointers)
         twice = pointers.join(pointers.toDF("card_id", "next", "onward"), ["card_id", "next"])
@@ -81,12 +104,12 @@ def _openings(instants: DataFrame, length: timedelta, workspace: Workspace) -> D
     return openings
 
 
-def _next_openers(instants: DataFrame, length: timedelta, workspace: Workspace) -> DataFrame:
+def _next_openers(instants: DataFrame, length: timedelta) -> DataFrame:
     """Each instant ``at`` that has one, with its card's ``next`` instant a full length later."""
     expiries = instants.withColumn("time", shifted("at", length))
     alerts = instants.withColumnRenamed("at", "time")
     return (
-        Timeline.of(union_all([expiries, alerts]), "card_id", "time", workspace)
+        Timeline.of_busy_keys(union_all([expiries, alerts]), "card_id", "time")
         .running("next", MIN, F.when(F.col("at").isNull(), F.col("time")), ahead=True)
         .rows.where(F.col("at").isNotNull() & F.col("next").isNotNull())
         .select("card_id", "at", "next")

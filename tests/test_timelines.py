@@ -44,6 +44,7 @@ def busy_keys(request, monkeypatch):
         monkeypatch.setattr(timelines, "BUSY_KEY_ROWS", 5)
         monkeypatch.setattr(trailing, "MAX_SLIDING_ROWS", 5)
         monkeypatch.setattr(as_of, "MAX_LISTED_VERSIONS", 5)
+        monkeypatch.setattr("swipelake.operators.alerts.MAX_LISTED_ALERTS", 5)
     if request.param.startswith("too many"):
         monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", 1)
 
