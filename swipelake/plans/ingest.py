@@ -42,9 +42,10 @@ def ingest_csv(spark: SparkSession, landing: str, bronze_path: str) -> IngestRes
     Cells are read by position, so a file with any header but the standard one is refused whole
     rather than loaded into the wrong columns.
     """
+    # The files to load are listed first, so that one that lands meanwhile cannot escape the check.
+    records = csv_files.read_records(spark, landing)
     files = _judged_files(spark, landing, is_standard_header)
     refused, refused_count = _report_refused(files, bronze_path)
-    records = csv_files.read_records(spark, landing)
     if refused_count:
         records = records.join(refused.read(), "file_path", "left_anti")
     bronze = bronze_table(spark, bronze_path)

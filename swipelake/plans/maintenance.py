@@ -133,7 +133,7 @@ def purge_cards(cards: DataFrame, lake: Lake) -> DataFrame:
     """Erases the given cards from all three layers and returns the rows removed for each card.
 
     Afterwards the layers, and any copies that interrupted rewrites left beside them, are searched
-    again; the job fails if a row is found.
+    again. The job fails if a row is found, or if a killed write left files that cannot be searched.
     """
     spark = cards.sparkSession
     layers = {
@@ -152,6 +152,8 @@ def purge_cards(cards: DataFrame, lake: Lake) -> DataFrame:
             table.delete(cards, partitions[name])
     for table in layers.values():
         _confirm_erased(spark, cards, [table.path, *table.leftover_copies()])
+        if abandoned := table.abandoned_writes():
+            raise PurgeIncomplete(f"Remove {', '.join(abandoned)}, which may hold purged cards.")
     removed = holdings.groupBy("card_id").pivot("layer", list(layers)).sum("count")
     return cards.join(removed, "card_id", "left").fillna(0)
 

@@ -13,6 +13,7 @@ from pyspark.sql.types import DoubleType
 from swipelake.functions.cleaning import nan_to_null
 from swipelake.functions.csv_cells import CSV_DIALECT
 from swipelake.schemas import TRANSACTION
+from swipelake.sources.filesystem import ANY_FILE_AGE
 from swipelake.workspace import Workspace, observe
 
 log = logging.getLogger(__name__)
@@ -34,7 +35,7 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_lines(spark: SparkSession, folder: str) -> DataFrame:
     """:func:`read_lines` for the files that appear in a folder; a micro-batch holds whole files."""
-    return _located(spark.readStream.text(folder, recursiveFileLookup=True))
+    return _located(spark.readStream.options(**ANY_FILE_AGE).text(folder, recursiveFileLookup=True))
 
 
 def _located(text: DataFrame) -> DataFrame:

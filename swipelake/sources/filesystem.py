@@ -4,6 +4,9 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+# By default a stream silently skips files that were written a week before the newest one it saw.
+ANY_FILE_AGE = {"maxFileAge": "36500d"}
+
 
 class Location:
     """A file or folder on a Hadoop-compatible file system: local disk, HDFS or an object store."""

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from swipelake.schemas import BRONZE, GOLD, SILVER
-from swipelake.sources.filesystem import Location, OwnedFolder
+from swipelake.sources.filesystem import ANY_FILE_AGE, Location, OwnedFolder
 from swipelake.workspace import observe
 
 log = logging.getLogger(__name__)
@@ -35,7 +35,7 @@ def stream_parquet(spark: SparkSession, path: str, schema: StructType, **options
     """Streams a Parquet folder, or a single file, which Spark only accepts as a pattern."""
     if Location(spark, path).is_file():
         path = re.sub(r"(.)$", r"[\1]", path)
-    return spark.readStream.schema(schema).options(**options).parquet(path)
+    return spark.readStream.schema(schema).options(**ANY_FILE_AGE, **options).parquet(path)
 
 
 def date_range(first: date, last: date) -> list[str]:
@@ -197,6 +197,11 @@ class Table:
         copies = [self._rewrites / name / "rows" for name in self._rewrites.names()]
         return [copy.path for copy in copies if copy.exists()]
 
+    def abandoned_writes(self) -> list[str]:
+        """The hidden work folders of writes that were killed. No scan shows the rows in them."""
+        hidden = (".spark-staging-", "_temporary")
+        return [f"{self.path}/{name}" for name in self._folder.names() if name.startswith(hidden)]
+
     def _present(self, partitions: Iterable[str]) -> list[str]:
         return sorted(set(partitions).intersection(self.partitions()))
 

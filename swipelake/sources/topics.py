@@ -43,11 +43,15 @@ class Topic(Protocol):
 
 @dataclass(frozen=True)
 class KafkaTopic:
-    """A topic on a Kafka cluster. Spark's Kafka connector must be on the class path."""
+    """A topic on a Kafka cluster. Spark's Kafka connector must be on the class path.
+
+    ``max_messages_per_task`` splits a partition with a large backlog over several tasks.
+    """
 
     servers: str
     name: str = DEFAULT_TOPIC
     max_messages_per_batch: int | None = None
+    max_messages_per_task: int = 500_000
 
     sink_format: ClassVar[str] = "kafka"
     skips_backlog: ClassVar[bool] = True
@@ -61,6 +65,7 @@ class KafkaTopic:
             "kafka.bootstrap.servers": self.servers,
             "subscribe": self.name,
             "startingOffsets": StartAt(start_at).value,
+            "maxRecordsPerPartition": str(self.max_messages_per_task),
         }
         if self.max_messages_per_batch:
             options["maxOffsetsPerTrigger"] = str(self.max_messages_per_batch)

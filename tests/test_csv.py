@@ -62,6 +62,21 @@ def test_only_files_that_start_with_the_header_are_loaded(spark, configured, tmp
     assert refused == {"late header.csv", "swapped.csv"}
 
 
+def test_a_file_that_lands_during_the_job_is_not_loaded_unchecked(spark, tmp_path, monkeypatch):
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    (landing / "checked.csv").write_text(f"{HEADER}\n{line('checked')}")
+    file_headers = csv_files.file_headers
+
+    def land_another_file(lines):
+        (landing / "no header.csv").write_text(line("unchecked"))
+        return file_headers(lines)
+
+    monkeypatch.setattr(csv_files, "file_headers", land_another_file)
+    result = ingest.ingest_csv(spark, str(landing), str(tmp_path / "bronze"))
+    assert ids(result.bronze.read()) == ["checked"]
+
+
 def test_columns_are_matched_by_the_first_of_equal_names(spark, tmp_path):
     landing = tmp_path / "landing"
     landing.mkdir()

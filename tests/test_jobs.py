@@ -2,6 +2,7 @@
 
 import math
 from datetime import date
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -141,6 +142,12 @@ def test_a_purge_fails_while_a_stopped_job_keeps_a_copy(spark, lake, monkeypatch
         maintenance.purge_cards(feed(spark, "card_updates", [{"card_id": "C2"}]), lake)
 
 
+def test_a_purge_fails_while_a_killed_write_hides_files(spark, lake):
+    Path(lake.gold, ".spark-staging-1234").mkdir()
+    with pytest.raises(maintenance.PurgeIncomplete, match="spark-staging-1234"):
+        maintenance.purge_cards(feed(spark, "card_updates", [{"card_id": "C9"}]), lake)
+
+
 def test_the_gate_holds_back_whole_days(spark, tmp_path):
     def day(number, good, bad):
         rows = [transaction(f"{number}-{n}", at(days=number)) for n in range(good)]

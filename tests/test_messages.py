@@ -119,6 +119,7 @@ def test_kafka_options_and_layouts(spark):
         "kafka.bootstrap.servers": "a.invalid:9092",
         "subscribe": "transactions",
         "startingOffsets": "latest",
+        "maxRecordsPerPartition": "500000",
         "maxOffsetsPerTrigger": "500",
     }
     assert topic.sink_options()["topic"] == "transactions"

@@ -1,5 +1,6 @@
 """Streams give the same tables whatever the batches, the restarts and the repeated batches."""
 
+import os
 from datetime import timedelta
 from pathlib import Path
 
@@ -197,6 +198,16 @@ def test_each_landed_file_reaches_bronze_once(spark, rig):
     assert rows_of(refused) == [("bad.csv",)]
 
 
+def test_a_file_that_was_written_long_before_it_landed_is_loaded(spark, rig):
+    content = ",".join(TRANSACTION.names) + "\nT1,C1,U1,Shop,5,USD,US,POS,2024-03-01,0,0.0\n"
+    for name, written in {"fresh.csv": at(days=90), "delayed.csv": at()}.items():
+        Path(rig.topic.path, name).write_text(content)
+        os.utime(Path(rig.topic.path, name), (written.timestamp(),) * 2)
+        loading.start_bronze_loading(spark, rig.topic.path, rig.output, rig.run).awaitTermination()
+    loaded = loading.read_landed_bronze(spark, rig.output).select("file_name")
+    assert sorted(rows_of(loaded)) == [("delayed.csv",), ("fresh.csv",)]
+
+
 def test_a_streamed_lake_equals_a_full_refresh(spark, rig):
     streamed, rebuilt = Lake.under(rig.output), Lake.under(rig.side)
     deliveries = [
