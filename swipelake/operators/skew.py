@@ -10,6 +10,7 @@ from swipelake.operators.common import with_column_once
 from swipelake.workspace import Workspace
 
 MAX_BROADCAST_BYTES = 64 * 1024 * 1024
+LOAD_BUCKETS = 1 << 16
 
 # What a key takes in a broadcast hash table on top of its own text.
 _ENTRY_BYTES = 64
@@ -92,3 +93,26 @@ class BusyKeys:
         """The rows of quiet keys, and the rows of busy keys."""
         marked, is_busy = self.mark(rows, "_busy"), F.col("_busy")
         return marked.where(~is_busy).drop("_busy"), marked.where(is_busy).drop("_busy")
+
+
+def split_by_load(
+    rows: DataFrame, keys: Sequence[str], slack: int, workspace: Workspace
+) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of groups that are known to be small, and all other rows if there are any.
+
+    Where most groups are single rows, counting each would cost a full shuffle. So groups are
+    counted together in hash buckets, and are small if their bucket exceeds twice the mean by no
+    more than ``slack`` rows.
+    """
+    bucketed = rows.withColumn("_bucket", F.pmod(F.xxhash64(*keys), F.lit(LOAD_BUCKETS)))
+    loads, measured = workspace.store_and_measure(
+        bucketed.groupBy("_bucket").count(),
+        rows=F.zeroifnull(F.sum("count")),
+        peak=F.zeroifnull(F.max("count")),
+    )
+    limit = 2 * measured["rows"] / LOAD_BUCKETS + slack
+    if measured["peak"] <= limit:
+        return rows, None
+    crowded = loads.where(F.col("count") > limit).select("_bucket")
+    small, other = BusyKeys("_bucket", crowded, LOAD_BUCKETS * _ENTRY_BYTES).split(bucketed)
+    return small.drop("_bucket"), other.drop("_bucket")

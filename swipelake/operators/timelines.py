@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from swipelake.functions.times import MINUTE, seconds_between, time_slice
 from swipelake.operators.common import union_all
 from swipelake.operators.ranking import in_ranges
-from swipelake.operators.skew import BusyKeys
+from swipelake.operators.skew import BusyKeys, split_by_load
 from swipelake.workspace import Workspace
 
 BUSY_KEY_ROWS = 20_000
@@ -107,17 +107,16 @@ def with_previous(
 ) -> DataFrame:
     """Adds the struct ``previous``: the ``order`` columns of the row before under the same keys.
 
-    ``drop_copies`` runs first and must leave no two rows that are equal in keys and order. Rows
-    whose first key is quiet need one shuffle for both steps. The others are cut into ranges of
-    equal size, however many share an instant, and each range is lent the last row before it.
+    ``drop_copies`` runs first and must leave no two rows that are equal in keys and order. Small
+    groups need one shuffle for both steps. Large ones are cut into ranges of equal size, however
+    many rows share an instant, and each range is lent the last row before it.
     """
     previous = F.lag(F.struct(*order))
-    busy_keys = BusyKeys.of(rows, keys[0], BUSY_KEY_ROWS, workspace)
-    quiet, busy = busy_keys.split(rows)
-    linked = drop_copies(quiet.repartition(keys[0])).withColumn(
+    quiet, busy = split_by_load(rows, keys, BUSY_KEY_ROWS, workspace)
+    linked = drop_copies(quiet.repartition(*keys)).withColumn(
         "previous", previous.over(Window.partitionBy(*keys).orderBy(*order))
     )
-    if not busy_keys:
+    if busy is None:
         return linked
 
     ranged = in_ranges(drop_copies(busy), [*keys, *order], workspace)
