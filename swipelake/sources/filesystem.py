@@ -7,6 +7,8 @@ from pyspark.sql import SparkSession
 # By default a stream silently skips files that were written a week before the newest one it saw.
 ANY_FILE_AGE = {"maxFileAge": "36500d"}
 
+_WRITE_BYTES = 1024 * 1024
+
 
 class Location:
     """A file or folder on a Hadoop-compatible file system: local disk, HDFS or an object store."""
@@ -20,6 +22,10 @@ class Location:
     def __truediv__(self, name: str) -> "Location":
         return Location(self.spark, f"{self.path}/{name}")
 
+    def uri(self) -> str:
+        """The path with its file system, so that it means the same to every reader."""
+        return self._fs.makeQualified(self._path).toUri().toString()
+
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
@@ -40,9 +46,13 @@ class Location:
         self.write_text("")
 
     def write_text(self, text: str) -> None:
+        self.write_bytes(text.encode())
+
+    def write_bytes(self, content: bytes | memoryview) -> None:
         stream = self._fs.create(self._path, True)
         try:
-            stream.write(bytearray(text.encode()))
+            for start in range(0, len(content), _WRITE_BYTES):
+                stream.write(bytearray(content[start : start + _WRITE_BYTES]))
         finally:
             stream.close()
 
