@@ -1,0 +1,29 @@
+"""Running totals over a global order, without sending the rows to one task."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from swipelake.operators.ranking import in_ranges
+from swipelake.workspace import Workspace
+
+
+def with_total_before(
+    rows: DataFrame, name: str, amount: str, order: Sequence[str], workspace: Workspace
+) -> tuple[DataFrame, int]:
+    """Adds the sum of ``amount`` over all earlier rows, and returns the sum over all rows too.
+
+    The order is cut into one range for each shuffle partition. Only their sums are brought
+    together, so the table that is broadcast has at most that many rows.
+    """
+    ranged = in_ranges(rows, order, workspace)
+    sums = ranged.groupBy("_range").agg(F.sum(amount).alias("_sum"))
+    shift = F.sum("_sum").over(Window.orderBy("_range")) - F.col("_sum")
+    shifts, measured = workspace.store_and_measure(
+        sums.withColumn("_shift", shift), total=F.zeroifnull(F.sum("_sum"))
+    )
+    so_far = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    before = F.col("_shift") + F.sum(amount).over(so_far) - F.col(amount)
+    shifted = ranged.join(F.broadcast(shifts), "_range")
+    return shifted.select(*rows.columns, before.alias(name)), measured["total"]
