@@ -4,6 +4,8 @@ The folder holds ``documents.parquet`` (``doc_id``, ``text``, ``lang``, ``source
 ``benchmark.parquet`` (``item_id``, ``text``) and ``pages.parquet`` (``page_id``, ``url``).
 """
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -61,6 +63,33 @@ def deduplicated_lines(spark: SparkSession, corpus: str) -> DataFrame:
     return cleaned.select("doc_id", "text", "n_lines", "removed_lines")
 
 
+DEDUPLICATED_LINES_SQL = r"""
+WITH lines AS (
+    SELECT doc_id, unnest(parts) AS line, generate_subscripts(parts, 1) AS n
+    FROM (SELECT doc_id, string_split(text, chr(10)) AS parts FROM documents)
+),
+windows AS (
+    SELECT doc_id, n AS first, lead(n, 2) OVER own AS last,
+           [bare, lead(bare, 1) OVER own, lead(bare, 2) OVER own] AS content
+    FROM (SELECT *, regexp_replace(line, '^[ \t-\r]+|[ \t-\r]+$', '', 'g') AS bare FROM lines)
+    WHERE bare <> '' WINDOW own AS (PARTITION BY doc_id ORDER BY n)
+),
+later AS (
+    FROM windows WHERE last IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY content ORDER BY doc_id, first) > 1
+),
+judged AS (
+    SELECT *, EXISTS (FROM later w WHERE w.doc_id = l.doc_id AND n BETWEEN first AND last) AS gone
+    FROM lines l
+)
+SELECT doc_id,
+       if(count(n) > 0, coalesce(string_agg(line, chr(10) ORDER BY n) FILTER (NOT gone), ''), NULL)
+           AS text,
+       count(n) AS n_lines, count(*) FILTER (gone) AS removed_lines
+FROM documents LEFT JOIN judged USING (doc_id) GROUP BY doc_id
+"""
+
+
 def page_url_verdicts(spark: SparkSession, corpus: str) -> DataFrame:
     """Whether :data:`URL_RULES` allow or block each page. A page that no rule fits is allowed."""
     rules = spark.createDataFrame(URL_RULES, "verdict string, host string, path string")
@@ -68,6 +97,22 @@ def page_url_verdicts(spark: SparkSession, corpus: str) -> DataFrame:
     return judged.select("page_id", "host", "path", "rule", "verdict")
 
 
+PAGE_URL_VERDICTS_SQL = f"""
+WITH rules(verdict, host, path) AS (VALUES {", ".join(map(str, URL_RULES))}),
+urls AS (
+    SELECT page_id,
+           translate(regexp_extract(coalesce(url, ''), '://([^/?#]*)', 1),
+                     '{ascii_uppercase}', '{ascii_lowercase}') AS host,
+           regexp_extract(coalesce(url, ''), '://[^/?#]*([^?#]*)', 1) AS path
+    FROM pages
+)
+SELECT page_id, u.host, u.path, r.host || r.path AS rule, coalesce(r.verdict, 'allow') AS verdict
+FROM urls u LEFT JOIN rules r
+  ON ends_with('.' || u.host, '.' || r.host) AND starts_with(u.path, r.path)
+QUALIFY 1 = row_number() OVER (PARTITION BY page_id ORDER BY length(r.host || r.path) DESC)
+"""
+
+
 def document_quality(spark: SparkSession, corpus: str) -> DataFrame:
     """Each document's length, repetition and perplexity, and whether the rules keep it."""
     judged = judge_quality(read_corpus_table(spark, corpus, "documents"))

@@ -7,6 +7,7 @@ map the same pages. A digest that is found is only believed if the stored text i
 
 import uuid
 from dataclasses import dataclass
+from string import ascii_lowercase, ascii_uppercase
 
 import numpy as np
 import pyarrow as pa
@@ -78,7 +79,7 @@ class DigestIndex:
 
 
 def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> DataFrame:
-    """Every row with the ``host`` and ``path`` of its ``url``, the deciding ``rule`` and ``verdict``.
+    """Every row with the ``host`` and ``path`` of its ``url``, its ``rule`` and its ``verdict``.
 
     ``rules`` has ``host``, ``path`` and ``verdict``. The longest rule that fits wins, then the one
     with the longer host. A rule that is listed with both verdicts blocks. Hosts are compared with
@@ -109,17 +110,14 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> Data
 
 
 def _lower_ascii(text: Column) -> Column:
-    letters = "abcdefghijklmnopqrstuvwxyz"
-    return F.translate(text, letters.upper(), letters)
+    return F.translate(text, ascii_uppercase, ascii_lowercase)
 
 
 def _checked(rules: DataFrame, workspace: Workspace) -> tuple[DataFrame, dict]:
-    host, path = F.col("host"), F.col("path")
-    sound = host.rlike(r"\A[^/?#]+\z") & path.rlike(r"\A(/|\z)") & F.col("verdict").isin(ALLOW, BLOCK)
+    host, path, verdict = F.col("host"), F.coalesce("path", F.lit("")), F.col("verdict")
+    sound = host.rlike(r"\A[^/?#]+\z") & path.rlike(r"\A(/|\z)") & verdict.isin(ALLOW, BLOCK)
     stored, measured = workspace.store_and_measure(
-        rules.select(
-            _lower_ascii(host).alias("host"), F.coalesce(path, F.lit("")).alias("path"), "verdict"
-        ),
+        rules.select(_lower_ascii(host).alias("host"), path.alias("path"), verdict),
         malformed=F.count("*") - F.count_if(sound),
         longest_host=F.zeroifnull(F.max(F.length(host))),
         size=F.zeroifnull(F.sum(2 * (F.octet_length(host) + _ENTRY_BYTES) + F.octet_length(path))),
