@@ -40,8 +40,8 @@ class Matching:
     """When a document counts as holding an item.
 
     Matching windows must cover ``min_tokens`` of the item's tokens, or ``min_coverage`` of them if
-    that is less. Unless that many are copied word for word, ``min_consistency`` of the item's
-    repeated slot values must also be repeated in the document.
+    that is less. ``min_consistency`` of the item's repeated slot values must also be repeated in
+    the document, unless that share of the match is copied word for word, as in a copy with a typo.
     """
 
     window: int = 6
@@ -110,9 +110,9 @@ def _leaks(
 
     needed = F.least(F.lit(matching.min_tokens), F.col("item_tokens") * matching.min_coverage)
     consistent = F.col("slot_consistency") >= matching.min_consistency
-    return _occurrences(hits, matching.window).where(
-        (F.col("copied_tokens") >= needed) | (F.col("matched_tokens") >= needed) & consistent
-    )
+    copied = F.col("copied_tokens") >= F.col("matched_tokens") * matching.min_consistency
+    occurrences = _occurrences(hits, matching.window)
+    return occurrences.where((F.col("matched_tokens") >= needed) & (consistent | copied))
 
 
 def _template_token(token: Column, word: Column) -> Column:
