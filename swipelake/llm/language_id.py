@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from swipelake.llm.arrays import all_matches, expand_ranges, hash_pairs, hash_texts, sorted_by_key
 from swipelake.llm.documents import as_lookup, readable_text
-from swipelake.llm.words import count_words, map_pieces, split_letter_runs
+from swipelake.llm.words import map_pieces, split_letter_runs
 from swipelake.workspace import Workspace
 
 UNDETERMINED = "und"
@@ -52,8 +52,7 @@ def fit_language_model(
     if longest_gram < 1 or not 0 < min_share < 1:
         raise ValueError("N-grams need at least one character, and the share must be from 0 to 1.")
     with Workspace(labelled.sparkSession, "languages") as scratch:
-        usable = labelled.where(F.col("lang").isNotNull())
-        words = scratch.store(count_words(usable, split_letter_runs))
+        words = scratch.store(_count_words(labelled.where(F.col("lang").isNotNull())))
         features = scratch.store(_count_grams(words, longest_gram)).unionByName(
             words.withColumnRenamed("word", "feature").withColumn("order", F.lit(_WORD))
         )
@@ -114,6 +113,17 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     return map_pieces(texts, predict, "lang_pred string, score double", "doc_id")
 
 
+def _count_words(labelled: DataFrame) -> DataFrame:
+    def count(piece: pa.RecordBatch) -> dict:
+        words = split_letter_runs(piece["text"])
+        langs, ids, counts = words.tally(piece["lang"])
+        return {"lang": langs, "word": words.distinct.take(ids), "count": counts}
+
+    texts = labelled.select("lang", readable_text())
+    partial = map_pieces(texts, count, "lang string, word string, count long")
+    return partial.groupBy("lang", "word").agg(F.sum("count").alias("count"))
+
+
 def _count_grams(words: DataFrame, longest: int) -> DataFrame:
     """The n-grams of the space-padded words. The shorter ones are prefixes of the longest."""
     total = F.sum("count").alias("count")

@@ -27,10 +27,10 @@ MIN_BLOCKS_PER_SOURCE = 100
 class Mix:
     """The plan of a mix.
 
-    ``documents`` has a row for each input row: ``doc_id``, ``source``, its ``size`` in words, the
-    ``source_size`` and ``target`` of its source, its ``offset`` in the source's seeded order, and
-    the words ``taken`` from it over all epochs. ``quotas`` has the ``blocks`` that each ``source``
-    gives to each ``shard``, counted on from its ``first_block``.
+    ``documents`` has a row for each input row: its ``key``, ``doc_id`` and ``source``, its ``size``
+    in words, the ``source_size`` and ``target`` of its source, its ``offset`` in the source's
+    seeded order, and the words ``taken`` from it over all epochs. ``quotas`` has the ``blocks``
+    that each ``source`` gives to each ``shard``, counted on from its ``first_block``.
     """
 
     documents: DataFrame

@@ -6,11 +6,11 @@ monotonous in those terms and come out low. Scrambled text comes out high.
 
 A model that had counted a document would know it by heart, the more so if it has many copies. So
 each language is split into two halves, and each half is scored by the model of the other. The half
-is picked by a MinHash of the words, which keeps copies and most near copies together.
+is picked by a MinHash of the word pairs, which keeps copies and most near copies together.
 """
 
 from collections.abc import Callable, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -31,7 +31,7 @@ from swipelake.llm.kneser_ney import (
     pack_grams,
     with_log_probability,
 )
-from swipelake.llm.words import Words, count_words, map_pieces, split_words
+from swipelake.llm.words import Words, map_pieces, split_words
 from swipelake.workspace import Workspace
 
 MAX_BROADCAST_ENTRIES = 6_000_000
@@ -54,28 +54,44 @@ class Measures:
     compute: Callable[[pa.Array, Words], Mapping]
 
 
+@dataclass(frozen=True)
+class _Texts:
+    """A piece's words, their hashes, and each text's model, whose last bit is the half."""
+
+    words: Words
+    hashes: np.ndarray
+    models: np.ndarray
+
+    @classmethod
+    def of(cls, piece: pa.RecordBatch) -> "_Texts":
+        words = split_words(piece["text"])
+        hashes, filled = hash_texts(words.distinct), words.counts() > 0
+        in_text = hashes[words.ids]
+        word_pairs = in_text + np.where(words.positions() > 0, 3 * np.roll(in_text, 1), 0)
+        models = piece["lang_id"].to_numpy() * 2
+        models[filled] += mix(np.minimum.reduceat(word_pairs, words.starts()[filled])) & 1
+        return cls(words, hashes, models)
+
+    def for_scoring(self) -> "_Texts":
+        return replace(self, models=self.models ^ 1)
+
+
 @dataclass(frozen=True)
 class _Encoder:
-    vocabulary: Broadcast
+    vocabularies: Broadcast
     order: int
 
-    def grams(self, piece: pa.RecordBatch, words: Words) -> tuple[np.ndarray, np.ndarray]:
-        """The model that counts each text, whose last bit is the half, and each word's n-gram."""
-        langs, hashes = piece["lang_id"].to_numpy(), hash_texts(words.distinct)
+    def grams(self, texts: _Texts) -> np.ndarray:
+        """The n-gram that ends at each word, in the tokens of its text's model."""
+        words = texts.words
         shapes, tokens = _FIRST_SHAPE + word_shapes(words.distinct), np.empty_like(words.ids)
-        for lang in np.unique(langs):
-            own = (langs == lang)[words.owners]
+        for model in np.unique(texts.models):
+            own = (texts.models == model)[words.owners]
             used = np.flatnonzero(np.bincount(words.ids[own]))
-            table = shapes.copy()
-            probes = hash_pairs(hashes[used], lang)
-            table[used] = look_up(*self.vocabulary.value, probes, shapes[used])
+            table, probes = shapes.copy(), hash_pairs(texts.hashes[used], model)
+            table[used] = look_up(*self.vocabularies.value, probes, shapes[used])
             tokens[own] = table[words.ids[own]]
-
-        starts, filled = words.starts(), words.counts() > 0
-        models = langs * 2
-        models[filled] += mix(np.minimum.reduceat(hashes[words.ids], starts[filled])) & 1
-        positions = np.arange(len(tokens)) - starts[words.owners]
-        return models, pack_grams(tokens, positions, self.order)
+        return pack_grams(tokens, words.positions(), self.order)
 
 
 def language_id() -> Column:
@@ -102,7 +118,7 @@ def corpus_perplexities(
 ) -> DataFrame:
     """For each row: ``key``, ``lang``, ``lang_id``, ``n_words``, ``log_perplexity`` and ``also``.
 
-    A word is common if it makes up at least ``common_share`` of its language's words. The model is
+    A word is common if it makes up at least ``common_share`` of its half's words. The model is
     broadcast as sorted hash arrays if it has at most :data:`MAX_BROADCAST_ENTRIES`. A larger one
     stays a table and is joined, with the same result.
     """
@@ -124,48 +140,56 @@ def corpus_perplexities(
 
 
 def _common_words(texts: DataFrame, share: float) -> tuple[np.ndarray, np.ndarray]:
-    """Sorted hashes of language and word, and their tokens: at most 1 / share in each language."""
+    """Sorted hashes of model and word, and their tokens: at most 1 / share for each model."""
+
+    def count(piece: pa.RecordBatch) -> dict:
+        own = _Texts.of(piece)
+        models, words, counts = own.words.tally(pa.array(own.models))
+        return {"model": models, "word": own.hashes[words], "count": counts}
+
     with Workspace(texts.sparkSession, "vocabulary") as scratch:
-        by_id = texts.select(F.col("lang_id").alias("lang"), "text")
-        counts = scratch.store(count_words(by_id, split_words))
-        totals = as_lookup(counts.groupBy("lang").agg(F.sum("count").alias("total")), scratch)
-        token = F.row_number().over(Window.partitionBy("lang").orderBy("word")) + _FIRST_WORD - 1
+        counts = scratch.store(_summed(texts, count, "word"))
+        totals = as_lookup(counts.groupBy("model").agg(F.sum("count").alias("total")), scratch)
+        token = F.row_number().over(Window.partitionBy("model").orderBy("word")) + _FIRST_WORD - 1
         common = (
-            counts.join(totals, "lang")
+            counts.join(totals, "model")
             .where(F.col("count") >= F.col("total") * share)
-            .select("lang", F.xxhash64("word").alias("word"), token.alias("token"))
+            .select("model", "word", token.alias("token"))
         )
         table = collect_at_most(common, MAX_COMMON_WORDS, "common words of all languages", scratch)
-    langs, words, tokens = (column.to_numpy() for column in table.columns)
-    return sorted_by_key(hash_pairs(words, langs), tokens)
+    models, words, tokens = (column.to_numpy() for column in table.columns)
+    return sorted_by_key(hash_pairs(words, models), tokens)
 
 
 def _count_grams(texts: DataFrame, encoder: _Encoder) -> DataFrame:
     def count(piece: pa.RecordBatch) -> dict:
-        words = split_words(piece["text"])
-        models, grams = encoder.grams(piece, words)
-        table = pa.table({"model": models[words.owners], "gram": grams})
+        own = _Texts.of(piece)
+        table = pa.table({"model": own.models[own.words.owners], "gram": encoder.grams(own)})
         counts = table.group_by(["model", "gram"], use_threads=False).aggregate([([], "count_all")])
-        return {name: counts[name].to_numpy() for name in counts.column_names}
+        models, grams, totals = (counts[name].to_numpy() for name in ("model", "gram", "count_all"))
+        return {"model": models, "gram": grams, "count": totals}
 
-    columns = "model long, gram long, count_all long"
+    return _summed(texts, count, "gram")
+
+
+def _summed(texts: DataFrame, count: Callable[[pa.RecordBatch], dict], what: str) -> DataFrame:
+    columns = f"model long, {what} long, count long"
     partial = map_pieces(texts.select("lang_id", "text"), count, columns)
-    return partial.groupBy("model", "gram").agg(F.sum("count_all").alias("count"))
+    return partial.groupBy("model", what).agg(F.sum("count").alias("count"))
 
 
 def _score_in_tasks(
     texts: DataFrame, encoder: _Encoder, arrays: Broadcast, also: Measures
 ) -> DataFrame:
     def score(piece: pa.RecordBatch) -> dict:
-        words = split_words(piece["text"])
-        models, grams = encoder.grams(piece, words)
+        scored = _Texts.of(piece).for_scoring()
+        words, models, grams = scored.words, scored.models, encoder.grams(scored)
         each = np.zeros(len(grams))
         for model in np.unique(models):
             own = (models == model)[words.owners]
             coded = pa.array(grams[own]).dictionary_encode()
             distinct = coded.dictionary.to_numpy()
-            other_half = np.full(len(distinct), model ^ 1)
-            found = log_probabilities(arrays.value, other_half, distinct, encoder.order)
+            found = log_probabilities(arrays.value, np.array([model]), distinct, encoder.order)
             each[own] = found[coded.indices.to_numpy()]
         scores = {"n_words": words.counts(), "log_probability": words.sum_by_text(each)}
         return scores | also.compute(piece["text"], words)
@@ -178,10 +202,10 @@ def _score_by_joins(
     texts: DataFrame, encoder: _Encoder, weights: DataFrame, also: Measures, workspace: Workspace
 ) -> DataFrame:
     def list_grams(piece: pa.RecordBatch) -> dict:
-        words = split_words(piece["text"])
-        models, grams = encoder.grams(piece, words)
+        scored = _Texts.of(piece).for_scoring()
+        words, grams = scored.words, encoder.grams(scored)
         lists = pa.ListArray.from_arrays(np.append(words.starts(), len(grams)), grams)
-        listed = {"n_words": words.counts(), "model": models ^ 1, "grams": lists}
+        listed = {"n_words": words.counts(), "model": scored.models, "grams": lists}
         return listed | also.compute(piece["text"], words)
 
     columns = f"n_words long, {also.columns}, model long, grams array<long>"

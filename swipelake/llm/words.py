@@ -7,12 +7,10 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from swipelake.llm.arrays import expand_ranges, runs_of_about
-from swipelake.llm.documents import readable_text
 
 # The text that a task works on at a time. Its working arrays take about twenty times as much.
 PIECE_BYTES = 2 * 1024 * 1024
@@ -35,6 +33,17 @@ class Words:
         """The index of each text's first word."""
         return np.searchsorted(self.owners, np.arange(self.texts))
 
+    def positions(self) -> np.ndarray:
+        """The place of each word in its text, from 0."""
+        return np.arange(len(self.ids)) - self.starts()[self.owners]
+
+    def tally(self, groups: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+        """Group, id and count of each distinct word of each group, given each text's group."""
+        coded = groups.dictionary_encode()
+        width, members = len(coded.dictionary), coded.indices.to_numpy()
+        cells, counts = np.unique(self.ids * width + members[self.owners], return_counts=True)
+        return coded.dictionary.take(cells % width), cells // width, counts
+
     def sum_by_text(self, values: np.ndarray) -> np.ndarray:
         """Adds up one value for each word."""
         return np.bincount(self.owners, values, self.texts)
@@ -83,24 +92,3 @@ def map_pieces(
                 yield pa.record_batch({name: piece[name] for name in carried} | typed)
 
     return rows.mapInArrow(apply, schema)
-
-
-def count_words(docs: DataFrame, split: Callable[[pa.Array], Words]) -> DataFrame:
-    """``lang``, ``word`` and ``count`` over all documents, added up in each task first."""
-
-    def count(piece: pa.RecordBatch) -> dict:
-        words = split(piece["text"])
-        langs = piece["lang"].dictionary_encode(null_encoding="encode")
-        width = len(langs.dictionary)
-        cells = words.ids * width + langs.indices.to_numpy()[words.owners]
-        cells, counts = np.unique(cells, return_counts=True)
-        return {
-            "lang": langs.dictionary.take(cells % width),
-            "word": words.distinct.take(cells // width),
-            "count": counts,
-        }
-
-    texts = docs.select("lang", readable_text())
-    lang_type = dict(texts.dtypes)["lang"]
-    partial = map_pieces(texts, count, f"lang {lang_type}, word string, count long")
-    return partial.groupBy("lang", "word").agg(F.sum("count").alias("count"))
