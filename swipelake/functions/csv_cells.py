@@ -2,6 +2,7 @@
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, DoubleType, StringType
 
 from swipelake.functions.times import parse_event_time
 from swipelake.schemas import TRANSACTION
@@ -28,9 +29,15 @@ def _unquote(cell: Column) -> Column:
     return F.when(cell.startswith('"'), inner).otherwise(cell)
 
 
-def parse_record(line: Column) -> Column:
-    """A line in the standard column order as a transaction; unusable cells become null."""
-    return F.from_csv(line, TRANSACTION.simpleString(), CSV_DIALECT)
+def typed_cell(cell: Column, kind: DataType) -> Column:
+    """The cell as a value of a transaction column; null if it is empty or no such value.
+
+    The patterns keep out what Spark's cast would also take, such as ``12d``, ``Inf`` or spaces.
+    """
+    if isinstance(kind, StringType):
+        return F.nullif(cell, F.lit(""))
+    pattern = _DECIMAL_NUMBER if isinstance(kind, DoubleType) else _WHOLE_NUMBER
+    return F.when(cell.rlike(pattern), cell.try_cast(kind))
 
 
 def is_standard_header(line: Column) -> Column:

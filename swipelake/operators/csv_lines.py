@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from swipelake.functions.cleaning import has_amount, has_event_time
-from swipelake.functions.csv_cells import cell_type, is_standard_header, parse_record, split_cells
+from swipelake.functions.csv_cells import cell_type, is_standard_header, split_cells, typed_cell
 from swipelake.operators.common import set_fingerprint, with_column_once
 from swipelake.operators.layers import with_event_time
 from swipelake.operators.skew import join_summary
@@ -19,33 +19,32 @@ def names_required_columns(header: Column) -> Column:
     return F.array_size(missing).eqNullSafe(0)
 
 
-def with_record(lines: DataFrame) -> DataFrame:
-    """Adds the transaction columns, reading each ``line_text`` in the standard column order."""
-    parsed = with_column_once(lines, "record", parse_record(F.col("line_text")))
-    return parsed.select(*lines.columns, "record.*")
+def with_record(lines: DataFrame, places: Column | None = None) -> DataFrame:
+    """Adds the transaction columns from each ``line_text``. Every CSV loader types its cells here.
+
+    ``places`` may hold, for each column in the standard order, the number of its cell from 0.
+    """
+    split = with_column_once(lines, "cells", split_cells(F.col("line_text")))
+    typed = [
+        typed_cell(F.get("cells", at if places is None else places[at]), field.dataType)
+        for at, field in enumerate(TRANSACTION)
+    ]
+    return split.withColumns(dict(zip(TRANSACTION.names, typed))).drop("cells")
 
 
-def records_by_header(lines: DataFrame, headers: DataFrame) -> DataFrame:
+def records_by_header(lines: DataFrame, odd_headers: DataFrame) -> DataFrame:
     """Reads each line by the column names of its own file; a column that a file lacks is null.
 
-    Only files that appear in ``headers`` are read. A header line yields a record too, but its
-    amount is no number, so it never reaches bronze.
+    Files that are not in ``odd_headers`` have the standard one. A header line yields a record too,
+    but its amount is no number, so it never reaches bronze.
     """
-    places = F.struct(
-        *(F.array_position("names", name).cast("int").alias(name) for name in TRANSACTION.names)
+    places = F.array(*(F.array_position("names", name) - 1 for name in TRANSACTION.names))
+    layouts = odd_headers.withColumn("names", split_cells(F.coalesce("header", F.lit("")))).select(
+        "file_path", places.cast("array<int>").alias("places")
     )
-    layouts = headers.withColumn("names", split_cells(F.col("header"))).select(
-        "file_path", "file_name", places.alias("places")
-    )
-    laid_out = lines.join(layouts, "file_path")
-    split = with_column_once(laid_out, "cells", split_cells(F.col("line_text")))
-    typed = [
-        F.nullif(F.get("cells", F.col("places")[field.name] - 1), F.lit(""))
-        .try_cast(field.dataType)
-        .alias(field.name)
-        for field in TRANSACTION
-    ]
-    return split.select("file_name", *typed)
+    standard = F.lit(list(range(len(TRANSACTION))))
+    records = with_record(lines.join(layouts, "file_path", "left"), F.coalesce("places", standard))
+    return records.drop("places")
 
 
 def diagnose_lines(numbered_lines: DataFrame) -> DataFrame:

@@ -1,19 +1,23 @@
 """Jobs that bring transactions in from files and feeds, and that send them on to a topic."""
 
 import logging
-from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from swipelake.functions.csv_cells import is_standard_header
 from swipelake.functions.times import utc_date
 from swipelake.operators.changes import unify_feeds
-from swipelake.operators.csv_lines import diagnose_lines, names_required_columns, records_by_header
+from swipelake.operators.csv_lines import (
+    diagnose_lines,
+    names_required_columns,
+    records_by_header,
+    with_record,
+)
 from swipelake.operators.layers import raw_to_silver, to_bronze
 from swipelake.operators.messages import encode_messages, valid_messages
 from swipelake.operators.quality import MAX_REJECTED_SHARE, judge_deliveries
+from swipelake.schemas import BRONZE
 from swipelake.sources import csv_files
 from swipelake.sources.tables import Table, bronze_table, silver_table
 from swipelake.sources.topics import Topic, send
@@ -43,11 +47,10 @@ def ingest_csv(spark: SparkSession, landing: str, bronze_path: str) -> IngestRes
     rather than loaded into the wrong columns.
     """
     # The files to load are listed first, so that one that lands meanwhile cannot escape the check.
-    records = csv_files.read_records(spark, landing)
-    files = _judged_files(spark, landing, is_standard_header)
-    refused, refused_count = _report_refused(files, bronze_path)
-    if refused_count:
-        records = records.join(refused.read(), "file_path", "left_anti")
+    lines = csv_files.read_lines(spark, landing)
+    odd = csv_files.odd_headers(spark, landing)
+    refused, refused_count = _report_refused(odd, bronze_path)
+    records = with_record(lines.join(odd, "file_path", "left_anti"))
     bronze = bronze_table(spark, bronze_path)
     return IngestResult(bronze, bronze.overwrite(to_bronze(records)), refused, refused_count)
 
@@ -57,26 +60,19 @@ def ingest_csv_by_header(spark: SparkSession, landing: str, bronze_path: str) ->
 
     Only files whose header lacks a column that bronze cannot do without are refused.
     """
-    with Workspace(spark, "ingest") as workspace:
-        files = workspace.store(_judged_files(spark, landing, names_required_columns))
-        refused, refused_count = _report_refused(files, bronze_path)
-        lines = csv_files.read_lines(spark, landing)
-        records = to_bronze(records_by_header(lines, files.where("is_accepted")))
-        bronze = bronze_table(spark, bronze_path, records.schema)
-        rows = bronze.overwrite(records)
-    return IngestResult(bronze, rows, refused, refused_count)
-
-
-def _judged_files(
-    spark: SparkSession, landing: str, accepts: Callable[[Column], Column]
-) -> DataFrame:
-    headers = csv_files.file_headers(csv_files.read_lines(spark, landing))
-    return headers.withColumn("is_accepted", accepts(F.col("header")))
+    lines = csv_files.read_lines(spark, landing)
+    odd = csv_files.odd_headers(spark, landing)
+    incomplete = odd.where(~names_required_columns(F.col("header")))
+    refused, refused_count = _report_refused(incomplete, bronze_path)
+    records = to_bronze(records_by_header(lines, odd)).select(
+        csv_files.delivery_name(F.col("file_path")).alias("file_name"), *BRONZE.names
+    )
+    bronze = bronze_table(spark, bronze_path, records.schema)
+    return IngestResult(bronze, bronze.overwrite(records), refused, refused_count)
 
 
-def _report_refused(files: DataFrame, bronze_path: str) -> tuple[Table, int]:
-    refused = files.where(~F.col("is_accepted")).drop("is_accepted")
-    report = Table(files.sparkSession, refused_files_path(bronze_path), refused.schema)
+def _report_refused(refused: DataFrame, bronze_path: str) -> tuple[Table, int]:
+    report = Table(refused.sparkSession, refused_files_path(bronze_path), refused.schema)
     if count := report.overwrite(refused):
         log.warning("Refused %d file(s) for their header; see %s.", count, report.path)
     return report, count
@@ -86,14 +82,15 @@ def ingest_with_quarantine(
     numbered_lines: DataFrame, bronze_path: str, quarantine_path: str
 ) -> Table:
     """Replaces bronze like :func:`ingest_csv` and returns a table of every line it rejected."""
-    spark = numbered_lines.sparkSession
-    lines = diagnose_lines(numbered_lines)
-    bronze_table(spark, bronze_path).overwrite(lines.where(F.col("reason").isNull()))
-    rejected = lines.where(F.col("reason").isNotNull()).select(
-        "file_name", "line_no", "reason", "line_text"
-    )
-    quarantine = Table(spark, quarantine_path, rejected.schema)
-    log.info("Quarantined %d line(s) in %s.", quarantine.overwrite(rejected), quarantine_path)
+    spark, is_rejected = numbered_lines.sparkSession, F.col("reason").isNotNull()
+    diagnosed = diagnose_lines(numbered_lines)
+    with Workspace(spark, "diagnosis") as workspace:
+        rejected_text = F.when(is_rejected, F.col("line_text"))
+        lines = workspace.store(diagnosed.withColumn("line_text", rejected_text))
+        bronze_table(spark, bronze_path).overwrite(lines.where(~is_rejected))
+        rejected = lines.where(is_rejected).select("file_name", "line_no", "reason", "line_text")
+        quarantine = Table(spark, quarantine_path, rejected.schema)
+        log.info("Quarantined %d line(s) in %s.", quarantine.overwrite(rejected), quarantine_path)
     return quarantine
 
 

@@ -97,6 +97,12 @@ def _json_number_sql(field: str) -> str:
                 THEN try_cast(body ->> '$.{field}' AS DOUBLE) END AS {field}"""
 
 
+def _csv_number_sql(name: str) -> str:
+    cell = f"cells[list_position(names, '{name}')]"
+    pattern = r"^([+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?|NaN)$"
+    return f"try_cast(regexp_extract({cell}, '{pattern}') AS DOUBLE) AS {name}"
+
+
 PAYMENT_COLUMNS = """transaction_id, card_id, customer_id, merchant, amount, currency, country,
        channel, event_time_utc"""
 TRANSACTION_COLUMNS = f"{PAYMENT_COLUMNS}, is_high_risk, risk_score"
@@ -161,14 +167,14 @@ records AS (
            cells[list_position(names, 'card_id')] AS card_id,
            cells[list_position(names, 'customer_id')] AS customer_id,
            cells[list_position(names, 'merchant')] AS merchant,
-           try_cast(cells[list_position(names, 'amount')] AS DOUBLE) AS amount,
+           {_csv_number_sql("amount")},
            cells[list_position(names, 'currency')] AS currency,
            cells[list_position(names, 'country')] AS country,
            cells[list_position(names, 'channel')] AS channel,
            cells[list_position(names, 'event_time_utc')] AS event_time_utc,
            try_cast(regexp_extract(cells[list_position(names, 'is_high_risk')], '^[+-]?[0-9]+$')
                     AS INT) AS is_high_risk,
-           try_cast(cells[list_position(names, 'risk_score')] AS DOUBLE) AS risk_score
+           {_csv_number_sql("risk_score")}
     FROM named_cells
 ),
 timed_records AS (SELECT *, {event_time_sql("event_time_utc")} AS event_time_utc_ts FROM records)"""

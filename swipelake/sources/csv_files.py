@@ -5,13 +5,16 @@ begin with its header and lie in a folder ``piece=<number>-<name>``.
 """
 
 import logging
+import re
+from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType
+from pyspark.sql.types import DoubleType, StringType
 
 from swipelake.functions.cleaning import nan_to_null
-from swipelake.functions.csv_cells import CSV_DIALECT
+from swipelake.functions.csv_cells import CSV_DIALECT, is_standard_header
 from swipelake.schemas import TRANSACTION
 from swipelake.sources.filesystem import ANY_FILE_AGE
 from swipelake.workspace import Workspace, observe
@@ -21,31 +24,43 @@ log = logging.getLogger(__name__)
 MIN_PIECE_LINES = 20_000
 MAX_PIECE_LINES = 1_000_000
 
+_LISTING = "path string, modificationTime timestamp, length long, content binary"
+_ONE_TASK_FOR_EACH_FILE = {
+    "spark.sql.files.maxPartitionBytes": "1t",
+    "spark.sql.files.openCostInBytes": "1t",
+    "spark.sql.files.maxPartitionNum": str(2**31 - 1),
+    # Adaptive execution would drop the observation from the plan if there are no lines at all.
+    "spark.sql.adaptive.enabled": "false",
+}
 
-def read_records(spark: SparkSession, folder: str) -> DataFrame:
-    """Every line as a transaction, read by position, with the ``file_path`` it is from."""
-    reader = spark.read.schema(TRANSACTION).options(recursiveFileLookup=True, **CSV_DIALECT)
-    return reader.csv(folder).select("*", "_metadata.file_path")
 
+class ExportResult(NamedTuple):
+    """The rows written, and those among them that bronze cannot read whole: they span lines."""
 
-def read_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Every line as ``line_text``, with its ``file_path`` and the first byte of its split."""
-    return _located(spark.read.text(folder, recursiveFileLookup=True))
-
-
-def stream_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """:func:`read_lines` for the files that appear in a folder; a micro-batch holds whole files."""
-    return _located(spark.readStream.options(**ANY_FILE_AGE).text(folder, recursiveFileLookup=True))
+    rows: int
+    rows_with_line_breaks: int
 
 
-def _located(text: DataFrame) -> DataFrame:
-    return text.select(
+def read_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """Every line as ``line_text``, with its ``file_path`` and the first byte of its split."""
+    return spark.read.text(paths, recursiveFileLookup=True).select(
         "_metadata.file_path",
         F.col("_metadata.file_block_start").alias("split_start"),
         F.col("value").alias("line_text"),
     )
 
 
+def stream_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``path`` of each file that appears in a folder. The stream itself opens none of them."""
+    reader = spark.readStream.format("binaryFile").schema(_LISTING).options(**ANY_FILE_AGE)
+    return reader.load(folder, recursiveFileLookup=True).select("path")
+
+
+def literal_paths(files: DataFrame) -> list[str]:
+    """The paths of a micro-batch of files, escaped so that no reader takes them for patterns."""
+    return [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", row.path) for row in files.collect()]
+
+
 def delivery_name(file_path: Column) -> Column:
     """The name under which the file at a URI was delivered."""
     path = _percent_decoded(file_path)
@@ -58,26 +73,27 @@ def _percent_decoded(text: Column) -> Column:
     return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
 
 
-def file_headers(lines: DataFrame) -> DataFrame:
-    """``file_path``, ``file_name`` and ``header`` of each file in a scan by :func:`read_lines`.
+def odd_headers(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """``file_path``, ``file_name`` and ``header`` of the files that lack the standard header.
 
-    The header is null if the first line does not mention ``transaction_id``. Blanking all such
-    lines leaves a handful of groups for each file, so the scan needs no sort and shuffles almost
-    nothing.
+    The header is null if the first line does not mention ``transaction_id``. Executors read just
+    that line: a session of its own gives every file one task, a limit ends each task after a row,
+    and the rows are observed before they reach the limit. Like the listing itself, the result has
+    at most one entry for each file.
     """
+    session = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    for name, value in _ONE_TASK_FOR_EACH_FILE.items():
+        session.conf.set(name, value)
     line = F.col("line_text")
-    return (
-        lines.where(F.col("split_start") == 0)
-        .select(
-            "file_path",
-            F.when(line.contains("transaction_id"), line).alias("header"),
-            F.monotonically_increasing_id().alias("read_order"),
-        )
-        .groupBy("file_path", "header")
-        .agg(F.min("read_order").alias("read_order"))
-        .groupBy("file_path")
-        .agg(F.min_by("header", "read_order").alias("header"))
-        .select("file_path", delivery_name(F.col("file_path")).alias("file_name"), "header")
+    entry = F.struct("file_path", F.when(line.contains("transaction_id"), line))
+    lines, observation = observe(
+        read_lines(session, paths), odd=F.collect_set(F.when(~is_standard_header(line), entry))
+    )
+    lines.limit(1).write.format("noop").mode("overwrite").save()
+    found = [{"file_path": path, "header": header} for path, header in observation.get["odd"]]
+    layout = pa.schema({"file_path": pa.string(), "header": pa.string()})
+    return spark.createDataFrame(pa.Table.from_pylist(found, layout)).select(
+        "file_path", delivery_name(F.col("file_path")).alias("file_name"), "header"
     )
 
 
@@ -134,8 +150,8 @@ def restore_files(lines: DataFrame, folder: str, lines_per_piece: int | None = N
     )
 
 
-def export_transactions(transactions: DataFrame, folder: str) -> int:
-    """Adds the transaction columns to a folder as CSV files with headers; returns the row count.
+def export_transactions(transactions: DataFrame, folder: str) -> ExportResult:
+    """Adds the transaction columns to a folder as CSV files with headers.
 
     An export is one more delivery, so files already in the folder stay. Null, NaN and empty text
     become empty cells; everything else is written exactly.
@@ -146,7 +162,12 @@ def export_transactions(transactions: DataFrame, folder: str) -> int:
         else field.name
         for field in TRANSACTION
     ]
-    rows, observation = observe(transactions.select(*cells), rows=F.count("*"))
+    text = F.concat_ws("", *(f.name for f in TRANSACTION if isinstance(f.dataType, StringType)))
+    rows, observation = observe(
+        transactions.select(*cells),
+        rows=F.count("*"),
+        rows_with_line_breaks=F.count_if(text.contains("\n") | text.contains("\r")),
+    )
     rows.write.options(**CSV_DIALECT).csv(
         folder,
         mode="append",
@@ -156,9 +177,9 @@ def export_transactions(transactions: DataFrame, folder: str) -> int:
         ignoreLeadingWhiteSpace=False,
         ignoreTrailingWhiteSpace=False,
     )
-    written = observation.get["rows"]
-    log.info("Exported %d row(s) to %s.", written, folder)
-    return written
+    result = ExportResult(**observation.get)
+    log.info("Exported %d row(s), %d with line breaks, to %s.", *result, folder)
+    return result
 
 
 def read_export(spark: SparkSession, folder: str) -> DataFrame:

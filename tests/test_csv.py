@@ -14,6 +14,7 @@ from swipelake.schemas import TRANSACTION
 from swipelake.sources import csv_files
 from swipelake.sources.archive import read_feed
 from swipelake.sources.tables import bronze_table
+from swipelake.workspace import observe
 from tests.comparing import assert_same_rows, dicts_of, rows_of
 from tests.samples import frame, raw, transaction
 
@@ -66,17 +67,35 @@ def test_a_file_that_lands_during_the_job_is_not_loaded_unchecked(spark, tmp_pat
     landing = tmp_path / "landing"
     landing.mkdir()
     (landing / "checked.csv").write_text(f"{HEADER}\n{line('checked')}")
-    file_headers = csv_files.file_headers
+    odd_headers = csv_files.odd_headers
 
-    def land_another_file(lines):
+    def land_another_file(*arguments):
+        checked = odd_headers(*arguments)
         (landing / "no header.csv").write_text(line("unchecked"))
-        return file_headers(lines)
+        return checked
 
-    monkeypatch.setattr(csv_files, "file_headers", land_another_file)
+    monkeypatch.setattr(csv_files, "odd_headers", land_another_file)
     result = ingest.ingest_csv(spark, str(landing), str(tmp_path / "bronze"))
     assert ids(result.bronze.read()) == ["checked"]
 
 
+def test_checking_headers_reads_one_line_of_each_file(spark, configured, tmp_path, monkeypatch):
+    for name in "abc":
+        (tmp_path / name).write_text("\n".join([HEADER, *map(line, range(1000))]))
+    observations = []
+
+    def count_lines_too(rows, **measures):
+        observed, observation = observe(rows, lines=F.count("*"), **measures)
+        observations.append(observation)
+        return observed, observation
+
+    monkeypatch.setattr(csv_files, "observe", count_lines_too)
+    with configured(TINY_SPLITS):
+        assert csv_files.odd_headers(spark, str(tmp_path)).isEmpty()
+        assert spark.conf.get("spark.sql.files.maxPartitionBytes") == "700"
+    assert [observation.get["lines"] for observation in observations] == [3]
+
+
 def test_columns_are_matched_by_the_first_of_equal_names(spark, tmp_path):
     landing = tmp_path / "landing"
     landing.mkdir()
@@ -108,7 +127,7 @@ def test_quarantine_numbers_lines_across_splits(spark, configured, tmp_path):
 def test_all_ways_of_loading_standard_files_agree(spark, awkward_archive, tmp_path):
     lines, landing = read_feed(spark, awkward_archive, "raw_csv_lines"), str(tmp_path / "landing")
     csv_files.restore_files(lines, landing, lines_per_piece=7)
-    assert len(list((tmp_path / "landing").glob("piece=*-big.csv/*.txt"))) == 31
+    assert len(list((tmp_path / "landing").glob("piece=*-big.csv/*.txt"))) == 32
     from_files = ingest.ingest_csv(spark, landing, str(tmp_path / "from_files"))
 
     quarantine = ingest.ingest_with_quarantine(lines, str(tmp_path / "b"), str(tmp_path / "q"))
@@ -124,7 +143,7 @@ def test_export_returns_every_value_exactly(spark, tmp_path):
     rows = [transaction(text, merchant=text) for text in texts]
     rows += [transaction(amount=amount) for amount in amounts] + [{}]
     source = raw(spark, rows).select(*TRANSACTION.names)
-    assert csv_files.export_transactions(source, str(tmp_path)) == len(rows)
+    assert csv_files.export_transactions(source, str(tmp_path)) == (len(rows), 3)
     returned = rows_of(csv_files.read_export(spark, str(tmp_path)))
     assert sorted(map(repr, returned)) == sorted(map(repr, rows_of(source)))
 
