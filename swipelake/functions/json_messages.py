@@ -1,5 +1,7 @@
 """The wire format of the live feed: one UTF-8 JSON object per transaction."""
 
+import secrets
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, DoubleType, StringType
@@ -12,7 +14,10 @@ _STRICT_JSON = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "doubtful_text",
 }
-_FRAME = record(values=ArrayType(TRANSACTION), closed=BooleanType(), doubtful_text=StringType())
+
+# No sender can know this word, so no message can close the frame early or open another one.
+_SEAL = f"s{secrets.token_hex(8)}"
+_FRAME = record(**{_SEAL: ArrayType(TRANSACTION)}, closed=BooleanType(), doubtful_text=StringType())
 
 _JSON_STRING = r'"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u\p{XDigit}{4})*+"'
 _ONLY_SOUND_STRINGS = rf'\A(?:[^"]++|{_JSON_STRING})*+\z'
@@ -35,13 +40,14 @@ def encode_transaction() -> Column:
 def parse_frame(value: Column) -> Column:
     """Parses message bytes, to be unpacked by :func:`framed_transaction`.
 
-    On its own, ``from_json`` overlooks text after the closing brace, may salvage fields from
-    broken text, and cannot tell ``{}`` from garbage. So the message is parsed inside a frame
-    whose last field is only reached if everything before it was well-formed. One pass then both
-    validates and decodes.
+    On its own, ``from_json`` overlooks text after the closing brace, may salvage fields from broken
+    text, and cannot tell ``{}`` from garbage. So the message is parsed inside a frame, as the first
+    of two values. The second is a seal, which is only found in its place if the whole text before
+    it was one well-formed value. One pass then both validates and decodes.
     """
     text = value.cast("string")
-    framed = F.concat(F.lit('{"values":['), text, F.lit('],"closed":true}'))
+    opening, closing = f'{{"{_SEAL}":[', f',{{"card_id":"{_SEAL}"}}],"closed":true}}'
+    framed = F.concat(F.lit(opening), text, F.lit(closing))
     return F.from_json(F.when(F.is_valid_utf8(text), framed), _FRAME, _STRICT_JSON)
 
 
@@ -52,8 +58,9 @@ def framed_transaction(frame: Column) -> Column:
     messages in which it skipped anything get a second look.
     """
     has_sound_strings = F.coalesce(frame["doubtful_text"].rlike(_ONLY_SOUND_STRINGS), F.lit(True))
-    is_one_value = frame["closed"] & (F.size(frame["values"]) == 1)
-    return F.when(is_one_value & has_sound_strings, F.get(frame["values"], 0))
+    values = frame[_SEAL]
+    is_sealed = frame["closed"] & (F.size(values) == 2) & (F.get(values, 1)["card_id"] == _SEAL)
+    return F.when(is_sealed & has_sound_strings, F.get(values, 0))
 
 
 def may_be_flagged(value: Column) -> Column:

@@ -4,10 +4,13 @@ Both deliver rows in the layout of :data:`swipelake.schemas.MESSAGE` and accept
 ``msg_value``, so no job depends on where its messages live.
 """
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from enum import StrEnum
 from typing import ClassVar, Protocol
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,6 +29,24 @@ class StartAt(StrEnum):
     LATEST = "latest"
 
 
+class ConnectorMissing(RuntimeError):
+    """A job was given a Kafka broker, but Spark was started without the connector."""
+
+
+@contextmanager
+def connector_required(spark: SparkSession) -> Iterator[None]:
+    """Turns Spark's error about an unknown ``kafka`` source into one that says what to add."""
+    try:
+        yield
+    except AnalysisException as error:
+        if "Failed to find data source: kafka" not in str(error):
+            raise
+        package = f"org.apache.spark:spark-sql-kafka-0-10_2.13:{spark.version}"
+        raise ConnectorMissing(
+            f"Spark's Kafka connector is missing. Add it with: spark-submit --packages {package}"
+        ) from None
+
+
 class Topic(Protocol):
     sink_format: ClassVar[str]
     skips_backlog: ClassVar[bool]
@@ -58,7 +79,8 @@ class KafkaTopic:
 
     def stream(self, spark: SparkSession, start_at: StartAt = StartAt.EARLIEST) -> DataFrame:
         reader = spark.readStream.format("kafka").options(**self.source_options(start_at))
-        return self.incoming(reader.load())
+        with connector_required(spark):
+            return self.incoming(reader.load())
 
     def source_options(self, start_at: StartAt) -> dict[str, str]:
         options = {
@@ -155,5 +177,6 @@ def open_topic(address: str, name: str = DEFAULT_TOPIC, per_batch: int | None =
 def send(messages: DataFrame, topic: Topic) -> int:
     """Sends the messages from all executors at once and returns their number, or raises."""
     rows, observation = observe(topic.outgoing(messages), sent=F.count("*"))
-    rows.write.format(topic.sink_format).mode("append").options(**topic.sink_options()).save()
+    with connector_required(messages.sparkSession):
+        rows.write.format(topic.sink_format).mode("append").options(**topic.sink_options()).save()
     return observation.get["sent"]

@@ -5,12 +5,17 @@ import math
 
 import pytest
 
-from swipelake.operators.messages import alert_messages, decode_messages, encode_messages
+from swipelake.operators.messages import (
+    alert_messages,
+    decode_messages,
+    encode_messages,
+    with_rejection_reason,
+)
 from swipelake.plans.ingest import publish_transactions
 from swipelake.queries.feeds import publish_transaction_messages
 from swipelake.schemas import MESSAGE, TRANSACTION
 from swipelake.sources.archive import read_feed
-from swipelake.sources.topics import FolderTopic, KafkaTopic, StartAt, open_topic
+from swipelake.sources.topics import ConnectorMissing, FolderTopic, KafkaTopic, StartAt, open_topic
 from tests.comparing import assert_same_rows, dicts_of, rows_of
 from tests.samples import NAN, START, feed, frame, message, raw, transaction
 
@@ -31,6 +36,11 @@ UNREADABLE = [
     b'{"card_id": "C1", "amount": NaN}',
     b'{"card_id": "C1", "merchant": "bad \\q}',
     b'{"card_id": "C1", "merchant": "\xc3"}',
+    b'{"is_high_risk": 1}],"x":[',
+    b'],"values":[{"is_high_risk": 1}',
+    b'{"is_high_risk": 1}],"closed":true} garbage',
+    b'{"is_high_risk": 1},{"card_id": "guess"}],"closed":true}',
+    b'{"is_high_risk": 1, "x": [1',
 ]
 
 READABLE = {
@@ -61,6 +71,20 @@ def test_anything_but_one_json_object_gives_only_nulls(spark):
     assert decoded(spark, UNREADABLE) == [(False, {})] * len(UNREADABLE)
 
 
+def test_unreadable_messages_raise_no_alert_and_are_dead_letters(spark):
+    messages = topic_of(spark, [value for value in UNREADABLE if value])
+    assert alert_messages(messages).isEmpty()
+    assert set(rows_of(with_rejection_reason(messages).select("reason"))) == {("MALFORMED",)}
+
+
+def test_a_missing_kafka_connector_says_what_to_add(spark):
+    topic = KafkaTopic("broker.invalid:9092")
+    with pytest.raises(ConnectorMissing, match="--packages org.apache.spark:spark-sql-kafka"):
+        topic.stream(spark)
+    with pytest.raises(ConnectorMissing):
+        publish_transactions(raw(spark, [transaction()]), topic)
+
+
 def test_a_field_of_the_wrong_type_only_affects_itself(spark):
     assert decoded(spark, READABLE) == [(True, fields) for fields in READABLE.values()]
 
