@@ -9,7 +9,7 @@ from swipelake.functions.times import seconds_between, shifted, time_slice
 from swipelake.operators.as_of import join_as_of
 from swipelake.operators.common import union_all
 from swipelake.operators.skew import BusyKeys
-from swipelake.operators.timelines import MIN, Timeline
+from swipelake.operators.timelines import MIN, Running, Timeline
 from swipelake.workspace import Workspace
 
 CASE_KEY = ["card_id", "opened_at"]
@@ -40,12 +40,28 @@ def merge_cases(cases: DataFrame, length: timedelta, workspace: Workspace) -> Da
     return _combined(sliced.join(covering, ["card_id", "slice"]).where(is_inside))
 
 
+def earliest_affected(cases: DataFrame, alerts: DataFrame, length: timedelta) -> DataFrame:
+    """For each card with new alerts: the instant ``since`` which its cases may change."""
+    firsts, first = alerts.groupBy("card_id").agg(F.min("msg_time").alias("first")), F.col("first")
+    covers = (F.col("opened_at") <= first) & (first < shifted("opened_at", length))
+    since = F.min(F.when(covers, F.col("opened_at")).otherwise(first))
+    return firsts.join(cases, "card_id", "left").groupBy("card_id").agg(since.alias("since"))
+
+
 def revise_cases(
-    known: DataFrame, new: DataFrame, length: timedelta, workspace: Workspace
+    known: DataFrame,
+    affected: DataFrame,
+    alerts: DataFrame,
+    length: timedelta,
+    workspace: Workspace,
 ) -> DataFrame:
-    """Merges new cases into known ones. A known case that gets absorbed remains with no alerts."""
-    emptied = known.select(*CASE_KEY, F.lit(0).cast("long").alias("alert_count"))
-    return _combined(union_all([merge_cases(union_all([known, new]), length, workspace), emptied]))
+    """The cases of all ``alerts`` since the ``affected`` instants.
+
+    A known case of that time that no longer opens remains with no alerts.
+    """
+    outdated = known.join(affected, "card_id").where(F.col("opened_at") >= F.col("since"))
+    emptied = outdated.select(*CASE_KEY, F.lit(0).cast("long").alias("alert_count"))
+    return _combined(union_all([merge_cases(as_single_cases(alerts), length, workspace), emptied]))
 
 
 def _combined(cases: DataFrame) -> DataFrame:
@@ -86,7 +102,7 @@ def _openings_by_doubling(
     number of its cases has binary digits. A live micro-batch needs at most one.
     """
     strides = []
-    pointers, size = workspace.store_and_count(_next_openers(instants, length))
+    pointers, size = workspace.store_and_count(_next_openers(instants, length, workspace))
     while size:
         strides.append(pointers)
         twice = pointers.join(pointers.toDF("card_id", "next", "onward"), ["card_id", "next"])
@@ -104,13 +120,13 @@ def _openings_by_doubling(
     return openings
 
 
-def _next_openers(instants: DataFrame, length: timedelta) -> DataFrame:
+def _next_openers(instants: DataFrame, length: timedelta, workspace: Workspace) -> DataFrame:
     """Each instant ``at`` that has one, with its card's ``next`` instant a full length later."""
     expiries = instants.withColumn("time", shifted("at", length))
     alerts = instants.withColumnRenamed("at", "time")
     return (
-        Timeline.of_busy_keys(union_all([expiries, alerts]), "card_id", "time")
-        .running("next", MIN, F.when(F.col("at").isNull(), F.col("time")), ahead=True)
+        Timeline.cut(union_all([expiries, alerts]), ["card_id"], ["time"], workspace)
+        .running(next=Running(MIN, F.when(F.col("at").isNull(), F.col("time")), ahead=True))
         .rows.where(F.col("at").isNotNull() & F.col("next").isNotNull())
         .select("card_id", "at", "next")
     )

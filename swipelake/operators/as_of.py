@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from swipelake.operators.common import union_all
 from swipelake.operators.skew import BusyKeys, join_summary
-from swipelake.operators.timelines import MAX, MIN, Timeline
+from swipelake.operators.timelines import MAX, MIN, Running, Timeline
 from swipelake.workspace import Workspace
 
 MAX_LISTED_VERSIONS = 64
@@ -54,18 +54,20 @@ def join_as_of(
     )
     if not long_histories:
         return looked_up
-    merged = _merge(workspace.store(events_of_many), many_versions, key, event_time, ahead)
+    merged = _merge(events_of_many, many_versions, key, event_time, ahead, workspace)
     return looked_up.unionByName(merged)
 
 
-def _merge(events: DataFrame, versions: DataFrame, key: str, time: str, ahead: bool) -> DataFrame:
+def _merge(
+    events: DataFrame, versions: DataFrame, key: str, time: str, ahead: bool, workspace: Workspace
+) -> DataFrame:
     """Matches along one sliced timeline of the versions and the events' distinct instants."""
-    fold = MIN if ahead else MAX
+    events, fold = workspace.store(events), MIN if ahead else MAX
     instants = events.where(_is_placed(key, time)).select(key, time).distinct()
     changes = versions.groupBy(key, time).agg(fold.aggregate("_version").alias("_version"))
     matches = (
-        Timeline.of_busy_keys(union_all([instants, changes]), key, time)
-        .running("match", fold, F.col("_version"), ahead=ahead)
+        Timeline.cut(union_all([instants, changes]), [key], [time], workspace)
+        .running(match=Running(fold, F.col("_version"), ahead=ahead))
         .rows.where(F.col("_version").isNull())
         .drop("_version")
     )

@@ -1,17 +1,28 @@
 """Features from a card's own past. No feature depends on anything after the row it describes.
 
-Windows over a card run on its daily summaries, of which even the busiest card has one per date.
+Plain windows over a card run on its daily summaries, of which even the busiest has one per date.
 """
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from swipelake.functions.risk import is_foreign, is_online
 from swipelake.functions.times import DAY, HOUR, seconds_between
+from swipelake.operators.common import union_all
+from swipelake.operators.timelines import SUM, Running, Timeline, busy_keys_of
 from swipelake.operators.trailing import with_trailing_sums
 from swipelake.schemas import CARD_DAY, TRANSACTION_SUMMARY
 from swipelake.workspace import Workspace
 
+# The names of the counts of a trait's earlier uses, and of its distinct earlier values.
+USES = {
+    "merchant": "merchant_uses",
+    "country": "country_uses",
+    "channel": "channel_uses",
+    "customer_id": "customer_uses",
+}
+KNOWN = {"merchant": "known_merchants", "country": "known_countries"}
+
 
 def card_days_in_order() -> WindowSpec:
     """A card's days by day number, so that a range frame counts calendar days."""
@@ -60,6 +71,46 @@ def velocity_features(silver: DataFrame) -> DataFrame:
     )
 
 
+def first_use_features(silver: DataFrame) -> DataFrame:
+    """Each transaction with its card's earlier uses of its merchant, country, channel and user.
+
+    A count of 0 marks a first use. Only strictly earlier instants count. A busy card's rows are
+    reduced to their distinct uses, whose timeline is cut into ranges.
+    """
+    workspace, order = Workspace(silver.sparkSession, "uses"), [F.unix_micros("event_time_utc_ts")]
+    use = ["card_id", "event_time_utc_ts", "customer_id", "merchant", "country", "channel"]
+    rows = silver.select("transaction_id", *use)
+    busy_cards = busy_keys_of(rows, "card_id", workspace)
+    quiet, busy = busy_cards.split(rows)
+    parts = [_familiarity(Timeline.whole(quiet.withColumn("count", F.lit(1)), ["card_id"], order))]
+    if busy_cards:
+        busy, as_key = workspace.store(busy), F.struct(*use).alias("use")
+        uses = _familiarity(Timeline.cut(busy.groupBy(*use).count(), ["card_id"], order, workspace))
+        parts.append(busy.select("transaction_id", as_key).join(uses.select("*", as_key), "use"))
+    return union_all(parts).select(*rows.columns, "history_count", *USES.values(), *KNOWN.values())
+
+
+def _familiarity(timeline: Timeline) -> DataFrame:
+    earlier = Running(SUM, F.col("count"), strictly=True)
+    for trait, name in USES.items():
+        timeline = timeline.running(trait, **{name: earlier})
+
+    def introduces(trait: str) -> Column:
+        """One of the rows at the instant of a value's first use."""
+        is_first = F.row_number().over(timeline.in_range(trait).orderBy(*timeline.order)) == 1
+        return (F.isnotnull(trait) & F.isnull(USES[trait]) & is_first).cast("int")
+
+    firsts = {f"new_{trait}": introduces(trait) for trait in KNOWN}
+    known = {KNOWN[trait]: Running(SUM, F.col(f"new_{trait}"), strictly=True) for trait in KNOWN}
+    uses = {name: F.when(F.isnotnull(trait), F.zeroifnull(name)) for trait, name in USES.items()}
+    return (
+        timeline.then(lambda rows: rows.withColumns(firsts))
+        .running(history_count=earlier, **known)
+        .rows.withColumns(uses)
+        .fillna(0, ["history_count", *known])
+    )
+
+
 def with_prior_features(silver: DataFrame, gold: DataFrame) -> DataFrame:
     """Each transaction with the features of its card's last active day before its own.
 

@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from swipelake.functions.times import end_of_day
 from swipelake.operators.as_of import join_as_of
+from swipelake.operators.common import union_all
 from swipelake.operators.merchants import with_category
 from swipelake.operators.skew import join_summary
-from swipelake.operators.timelines import MAX, MIN, SUM, Timeline
+from swipelake.operators.timelines import MAX, MIN, SUM, Running, Timeline, busy_keys_of
 from swipelake.schemas import TRANSACTION_SUMMARY
 from swipelake.workspace import Workspace
 
@@ -24,14 +25,23 @@ def profile_history(updates: DataFrame) -> DataFrame:
     effective = updates.groupBy("card_id", F.col("changed_at").alias("valid_from")).agg(
         F.max_by(F.struct(*PROFILE), "update_id").alias("profile")
     )
-    versions = (
-        Timeline.of(effective, "card_id", "valid_from", Workspace(updates.sparkSession, "history"))
-        .running("previous", MAX, F.struct("valid_from", "profile"), strictly=True)
-        .where(~F.col("profile").eqNullSafe(F.col("previous.profile")))
-        .running("version_no", SUM, F.lit(1))
-        .running("valid_to", MIN, F.col("valid_from"), ahead=True, strictly=True)
+    workspace, order = Workspace(updates.sparkSession, "history"), [F.unix_micros("valid_from")]
+    busy_cards = busy_keys_of(effective, "card_id", workspace)
+    quiet, busy = busy_cards.split(effective)
+    timelines = [Timeline.whole(quiet, ["card_id"], order)]
+    if busy_cards:
+        timelines.append(Timeline.cut(busy, ["card_id"], order, workspace))
+    versions = union_all(
+        timeline.running(previous=Running(MAX, F.struct("valid_from", "profile"), strictly=True))
+        .then(lambda rows: rows.where(~F.col("profile").eqNullSafe(F.col("previous.profile"))))
+        .running(
+            version_no=Running(SUM, F.lit(1)),
+            valid_to=Running(MIN, F.col("valid_from"), ahead=True, strictly=True),
+        )
+        .rows
+        for timeline in timelines
     )
-    return versions.rows.select(
+    return versions.select(
         "card_id",
         F.col("version_no").cast("int"),
         "valid_from",
@@ -116,8 +126,7 @@ def blocked_card_uses(
     )
 
 
-def updates_of_blocked_cards(updates: DataFrame, cards: DataFrame) -> DataFrame:
-    """All updates of those of the given cards that were ever blocked or closed."""
+def updates_of_blocked_cards(updates: DataFrame) -> DataFrame:
+    """All updates of the cards that were ever blocked or closed."""
     ever_blocked = updates.where(F.col("card_status").isin(*UNUSABLE_STATUSES)).select("card_id")
-    suspects = ever_blocked.distinct().join(cards.select("card_id").distinct(), "card_id")
-    return join_summary(updates, suspects, "card_id", "left_semi")
+    return join_summary(updates, ever_blocked.distinct(), "card_id", "left_semi")

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from swipelake.functions import risk
 from swipelake.operators.quantiles import medians
+from swipelake.workspace import Workspace
 
 MERCHANT_DAY = ["merchant", "transaction_date"]
 
@@ -51,7 +52,8 @@ def _words(name: str = "merchant") -> Column:
 
 def merchant_days(silver: DataFrame, merchants: DataFrame) -> DataFrame:
     """Daily features for each merchant, with its exact median amount and its category."""
-    sales = silver.where(F.col("merchant").isNotNull())
+    needed = silver.select(*MERCHANT_DAY, "card_id", "amount", "is_high_risk")
+    sales = Workspace(silver.sparkSession, "sales").store(needed.where(F.isnotnull("merchant")))
     totals = sales.groupBy(*MERCHANT_DAY).agg(
         F.count_distinct("card_id").alias("card_count"), *risk.volume_measures()
     )

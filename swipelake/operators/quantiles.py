@@ -11,11 +11,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from swipelake.operators.skew import aggregate_joined
+from swipelake.operators.timelines import SUM, Running, Timeline
 from swipelake.workspace import Workspace
 
 # Bins are about 1% wide at every magnitude, so no pass is needed to find the range of values.
 _BINS_PER_LOG_UNIT = 100
 
+# If a bin holds more rows than this, its values are sorted by many tasks.
+MAX_BIN_ROWS = 1_000_000
+
 
 def _bin(value: str) -> Column:
     return F.floor(F.signum(value) * F.log1p(F.abs(value)) * _BINS_PER_LOG_UNIT).alias("bin")
@@ -42,24 +46,25 @@ def order_statistics(
     size = F.sum("in_bin").over(group)
     below = F.sum("in_bin").over(group.orderBy("bin")) - F.col("in_bin")
     # Storing the few bins shows Spark their size in time to spare the rows a shuffle.
-    holding = Workspace(rows.sparkSession, "quantiles").store(
+    workspace = Workspace(rows.sparkSession, "quantiles")
+    holding, measured = workspace.store_and_measure(
         (histogram(rows, keys, value) if bins is None else bins)
         .withColumns({name: rank(size) - below for name, rank in ranks.items()})
         .where(F.exists(F.array(*ranks), lambda place: place.between(1, F.col("in_bin"))))
-        .select(*keys, "bin", *ranks)
+        .select(*keys, "bin", "in_bin", *ranks),
+        fullest=F.zeroifnull(F.max("in_bin")),
     )
-    near = rows.select(*keys, value, _bin(value)).join(holding, [*keys, "bin"])
-    reached = F.sum("count").over(Window.partitionBy(*keys, "bin").orderBy(value))
+    near = rows.select(*keys, value, _bin(value)).join(holding.drop("in_bin"), [*keys, "bin"])
+    counted = aggregate_joined(near, near.columns, F.count("*").alias("count"))
+    if measured["fullest"] <= MAX_BIN_ROWS:
+        in_order = Timeline.whole(counted, [*keys, "bin"], [value])
+    else:
+        in_order = Timeline.cut(counted, [*keys, "bin"], [value], workspace)
     found = [
         F.min(F.when(F.col(name).between(1, F.col("reached")), F.col(value))).alias(name)
         for name in ranks
     ]
-    return (
-        aggregate_joined(near, near.columns, F.count("*").alias("count"))
-        .withColumn("reached", reached)
-        .groupBy(*keys)
-        .agg(*found)
-    )
+    return in_order.running(reached=Running(SUM, F.col("count"))).rows.groupBy(*keys).agg(*found)
 
 
 def medians(rows: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:

@@ -9,10 +9,10 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from swipelake.functions.times import MINUTE, seconds_between, time_slice
+from swipelake.functions.times import seconds_between, time_slice
 from swipelake.operators.common import union_all
 from swipelake.operators.ranking import in_ranges
 from swipelake.operators.skew import BusyKeys, split_by_load
@@ -34,68 +34,102 @@ MAX = Fold(F.max, F.greatest)
 SUM = Fold(F.sum, lambda left, right: F.coalesce(left + right, left, right))
 
 
+@dataclass(frozen=True)
+class Running:
+    """An aggregate of ``value`` over a key's rows up to each row's place in the order.
+
+    With ``ahead`` it covers the rows from that place on instead. Rows that share the place are all
+    included, unless ``strictly`` leaves them out or ``by_row`` takes them one after the other.
+    """
+
+    fold: Fold
+    value: Column
+    ahead: bool = False
+    strictly: bool = False
+    by_row: bool = False
+
+    def directed(self, *order: Column | str) -> list[Column]:
+        return [F.desc(column) if self.ahead else F.asc(column) for column in order]
+
+
 @dataclass(frozen=True)
 class Timeline:
-    """Rows with a non-null key and time, prepared for running aggregates along each key."""
+    """Rows with non-null keys, prepared for running aggregates along each key.
 
-    sliced: DataFrame
-    key: str
-    time: str
+    An aggregate that runs ``strictly`` needs an order of one integer, such as microseconds.
+    """
 
-    @classmethod
-    def of(cls, rows: DataFrame, key: str, time: str, workspace: Workspace) -> "Timeline":
-        """Cuts the busy keys into minutes and leaves every other key in one piece."""
-        marked = BusyKeys.of(rows, key, BUSY_KEY_ROWS, workspace).mark(rows, "_busy")
-        minute = F.when(F.col("_busy"), time_slice(time, MINUTE)).otherwise(0)
-        return cls(marked.withColumn("_slice", minute), key, time)
+    ranged: DataFrame
+    keys: Sequence[str]
+    order: Sequence[Column | str]
+    workspace: Workspace | None = None
+    is_stored: bool = True
 
     @classmethod
-    def of_busy_keys(cls, rows: DataFrame, key: str, time: str) -> "Timeline":
-        """Cuts every key into minutes."""
-        slicing = {"_busy": F.lit(True), "_slice": time_slice(time, MINUTE)}
-        return cls(rows.withColumns(slicing), key, time)
+    def whole(
+        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]
+    ) -> "Timeline":
+        """For keys that are known to be small: one shuffle serves all aggregates."""
+        return cls(rows.repartition(*keys).withColumn("_range", F.lit(0)), keys, order)
 
-    def running(
-        self, name: str, fold: Fold, value: Column, *, ahead: bool = False, strictly: bool = False
+    @classmethod
+    def cut(
+        cls,
+        rows: DataFrame,
+        keys: Sequence[str],
+        order: Sequence[Column | str],
+        workspace: Workspace,
     ) -> "Timeline":
-        """Adds the aggregate of ``value`` over the key's rows up to each row's instant.
+        """For any keys: cuts the rows into ranges of equal size, however short a time they span."""
+        return cls(in_ranges(rows, [*keys, *order], workspace), keys, order, workspace)
+
+    def in_range(self, *among: str) -> WindowSpec:
+        """The rows of one key and range that agree in the given columns."""
+        return Window.partitionBy(*self.keys, "_range", *among)
+
+    def running(self, *among: str, **aggregates: Running) -> "Timeline":
+        """Adds the aggregates, each over the key's rows that agree in the columns ``among``.
 
-        With ``ahead`` it covers the rows from that instant on instead, and with ``strictly`` it
-        leaves out the rows at the instant itself.
+        The result is not defined for rows with a null in one of these columns.
         """
-        direction = -1 if ahead else 1
-        piece = [self.key, "_slice"]
-        other_slices = (
-            Window.partitionBy(self.key)
-            .orderBy(F.col("_slice") * direction)
-            .rowsBetween(Window.unboundedPreceding, -1)
-        )
-        own_slice = (
-            Window.partitionBy(*piece)
-            .orderBy(F.unix_micros(self.time) * direction)
-            .rangeBetween(Window.unboundedPreceding, -1 if strictly else 0)
-        )
-        carried = (
-            self.sliced.where("_busy")
-            .groupBy(*piece)
-            .agg(fold.aggregate(value).alias("_carried"))
-            .withColumn("_carried", fold.aggregate("_carried").over(other_slices))
-        )
-        total = fold.combine(F.col("_carried"), F.col(name))
-        sliced = (
-            self.sliced.join(carried, piece, "left")
-            .withColumn(name, fold.aggregate(value).over(own_slice))
-            .withColumn(name, total)
-            .drop("_carried")
+
+        def own(running: Running) -> Column:
+            ordered = self.in_range(*among).orderBy(*running.directed(*self.order))
+            between = ordered.rowsBetween if running.by_row else ordered.rangeBetween
+            frame = between(Window.unboundedPreceding, -1 if running.strictly else 0)
+            return running.fold.aggregate(running.value).over(frame)
+
+        if self.workspace is None:
+            totals = {name: own(running) for name, running in aggregates.items()}
+            return replace(self, ranged=self.ranged.withColumns(totals))
+
+        def of_other_ranges(running: Running) -> Column:
+            ordered = Window.partitionBy(*self.keys, *among).orderBy(*running.directed("_range"))
+            of_range = running.fold.aggregate(running.value)
+            before = ordered.rowsBetween(Window.unboundedPreceding, -1)
+            return running.fold.aggregate(of_range).over(before)
+
+        ranged = self.ranged if self.is_stored else self.workspace.store(self.ranged)
+        piece = [*self.keys, "_range", *among]
+        carried = ranged.groupBy(*piece).agg(
+            *(of_other_ranges(running).alias(name) for name, running in aggregates.items())
         )
-        return replace(self, sliced=sliced)
+        totals = {name: run.fold.combine(F.col(name), own(run)) for name, run in aggregates.items()}
+        joined = ranged.join(carried, piece, "left").withColumns(totals)
+        return replace(self, ranged=joined, is_stored=False)
 
-    def where(self, condition: Column) -> "Timeline":
-        return replace(self, sliced=self.sliced.where(condition))
+    def then(self, step: Callable[[DataFrame], DataFrame]) -> "Timeline":
+        """Filters the rows or adds columns."""
+        return replace(self, ranged=step(self.ranged))
 
     @property
     def rows(self) -> DataFrame:
-        return self.sliced.drop("_busy", "_slice")
+        return self.ranged.drop("_range")
+
+
+def busy_keys_of(rows: DataFrame, key: str, workspace: Workspace) -> BusyKeys:
+    """The keys whose timelines have to be cut."""
+    return BusyKeys.of(rows, key, BUSY_KEY_ROWS, workspace)
 
 
 def with_previous(

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from swipelake.functions.times import MINUTE, micros, time_slice
 from swipelake.operators.skew import BusyKeys
+from swipelake.operators.timelines import MAX, SUM, Running, Timeline
 from swipelake.workspace import Workspace
 
 # A sliding frame adds up its rows anew for every row, so it only suits keys with few of them.
@@ -54,7 +55,7 @@ def with_trailing_sums(
         *(F.sum(value).alias(name) for name, value in measures.items())
     )
     lengths = {label: span // slice_width for label, span in spans.items()}
-    sliced = _sliced_sums(instants, key, time, list(measures), lengths, slice_width)
+    sliced = _sliced_sums(instants, key, time, list(measures), lengths, slice_width, workspace)
     return summed.unionByName(busy.join(sliced, [key, time]))
 
 
@@ -65,46 +66,49 @@ def _sliced_sums(
     measures: list[str],
     lengths: Mapping[str, int],
     slice_width: timedelta,
+    workspace: Workspace,
 ) -> DataFrame:
     """The trailing sums of each distinct instant, for spans of the given numbers of slices.
 
     The window of an instant consists of the head of its own slice, some whole slices, and the tail
-    of the slice one span back. Head and tail are running sums, so the work is linear. Nothing is
-    subtracted, so a huge amount leaves no trace once it is out of reach.
+    of the slice one span back. Head and tail are running sums, so the work is linear, and a burst
+    within one slice is spread over many tasks. Nothing is subtracted, so a huge amount leaves no
+    trace once it is out of reach.
     """
     instants = instants.withColumn("_slice", time_slice(time, slice_width))
     whole = _sums_of_whole_slices(instants, key, time, measures, lengths)
 
     # Each instant is also shown to the slices one span later, for which it may lie in the tail.
-    offset = F.pmod(F.unix_micros(time), F.lit(micros(slice_width)))
     shown = (
         instants.withColumn("_shift", F.explode(F.lit(sorted({0, *lengths.values()}))))
         .withColumn("_slice", F.col("_slice") + F.col("_shift"))
         .join(whole, [key, "_slice"])
-        .withColumns({"_forward": offset, "_backward": -offset})
+        .withColumn("_offset", F.pmod(F.unix_micros(time), F.lit(micros(slice_width))))
     )
-    in_slice = Window.partitionBy(key, "_slice")
-    head = in_slice.orderBy("_forward").rangeBetween(Window.unboundedPreceding, 0)
-    before = in_slice.orderBy("_forward").rangeBetween(Window.unboundedPreceding, -1)
-    tail = in_slice.orderBy("_backward").rangeBetween(Window.unboundedPreceding, -1)
 
     def from_shift(name: str, shift: int) -> Column:
         return F.when(F.col("_shift") == shift, F.col(name))
 
+    heads = {f"_head_{name}": Running(SUM, from_shift(name, 0)) for name in measures}
+    tails = {
+        f"_tail_{name}_{label}": Running(SUM, from_shift(name, length), ahead=True, strictly=True)
+        for label, length in lengths.items()
+        for name in measures
+    }
     sums = [
         (
-            F.sum(from_shift(name, 0)).over(head)
+            F.col(f"_head_{name}")
             + F.zeroifnull(f"{name}_{label}")
-            + F.zeroifnull(F.sum(from_shift(name, length)).over(tail))
+            + F.zeroifnull(f"_tail_{name}_{label}")
         ).alias(f"{name}_{label}")
-        for label, length in lengths.items()
+        for label in lengths
         for name in measures
     ]
-    previous = F.coalesce(F.max(from_shift(time, 0)).over(before), "previous_time")
     return (
-        shown.select(key, time, "_shift", *sums, previous.alias("previous_time"))
-        .where(F.col("_shift") == 0)
-        .drop("_shift")
+        Timeline.cut(shown, [key, "_slice"], ["_offset"], workspace)
+        .running(**heads, **tails, _before=Running(MAX, from_shift(time, 0), strictly=True))
+        .rows.where(F.col("_shift") == 0)
+        .select(key, time, *sums, F.coalesce("_before", "previous_time").alias("previous_time"))
     )
 
 

@@ -51,6 +51,29 @@ WINDOW last_hour AS (PARTITION BY card_id ORDER BY t RANGE 3599999999 PRECEDING)
 """
 
 
+def card_first_use_features(spark: SparkSession, archive: str) -> DataFrame:
+    """Each transaction with how familiar its merchant, country, channel and customer are."""
+    return card_history.first_use_features(silver_rows(spark, archive))
+
+
+def _earlier_uses_sql(trait: str) -> str:
+    return f"""CASE WHEN {trait} IS NOT NULL
+        THEN rank() OVER (PARTITION BY card_id, {trait} ORDER BY event_time_utc_ts) - 1 END"""
+
+
+CARD_FIRST_USE_FEATURES_SQL = f"""
+WITH {SILVER_ROWS}
+SELECT transaction_id, card_id, event_time_utc_ts, customer_id, merchant, country, channel,
+       count(*) OVER history AS history_count,
+       {", ".join(f"{_earlier_uses_sql(t)} AS {name}" for t, name in card_history.USES.items())},
+       count(DISTINCT merchant) OVER history AS known_merchants,
+       count(DISTINCT country) OVER history AS known_countries
+FROM silver
+WINDOW history AS (PARTITION BY card_id ORDER BY epoch_us(event_time_utc_ts)
+                   RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+"""
+
+
 def card_amount_outliers(spark: SparkSession, archive: str) -> DataFrame:
     """Transactions more than three standard deviations above their card's earlier amounts."""
     return card_history.amount_outliers(silver_rows(spark, archive))

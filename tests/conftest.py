@@ -29,14 +29,20 @@ def spark(tmp_path_factory):
     return session
 
 
+def _sample(name):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"Set TEST_DATA_DIR to the folder that holds {name}.", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 @pytest.fixture(scope="session")
 def sample_archive():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return _sample("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_archive():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    return _sample("sf0.1")
 
 
 @pytest.fixture(scope="session")
@@ -60,6 +66,19 @@ def workspace(spark):
         yield fresh
 
 
+@pytest.fixture
+def stored_steps(monkeypatch):
+    """The list of all intermediate results that get stored during the test."""
+    steps, store = [], Workspace.store
+
+    def note_and_store(workspace, rows):
+        steps.append(rows)
+        return store(workspace, rows)
+
+    monkeypatch.setattr(Workspace, "store", note_and_store)
+    return steps
+
+
 @pytest.fixture
 def configured(spark):
     """A context manager that changes session settings for the length of a block."""

@@ -10,13 +10,13 @@ UNSCALABLE_STEPS = ["CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPyt
 
 
 @pytest.mark.parametrize("query", STATED_IN_SQL.values(), ids=STATED_IN_SQL)
-def test_query_matches_its_sql(spark, archive, query):
+def test_query_matches_its_sql(spark, archive, stored_steps, query):
     columns, expected = run_sql(archive, sql_of(query))
     assert expected, "an empty result would prove nothing"
     result = query(spark, archive)
     assert result.columns == list(columns)
     assert_same_rows(result, expected)
-    plan = plan_of(result)
+    plan = "".join(map(plan_of, [*stored_steps, result]))
     assert not [step for step in UNSCALABLE_STEPS if step in plan]
 
 

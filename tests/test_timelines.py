@@ -9,13 +9,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from swipelake.functions.times import DAY, HOUR, MINUTE
-from swipelake.operators import as_of, skew, timelines, trailing
+from swipelake.operators import as_of, quantiles, skew, timelines, trailing
 from swipelake.operators.alerts import as_single_cases, merge_cases
 from swipelake.operators.card_history import spending_history
 from swipelake.operators.patterns import double_charges
 from swipelake.operators.quantiles import medians, order_statistics, percentile_rank
 from swipelake.operators.ranking import with_global_rank
 from swipelake.queries import cards
+from swipelake.queries.catalog import all_queries, sql_of
 from tests.comparing import assert_matches_sql, assert_same_rows, dicts_of, rows_of
 from tests.samples import at, frame, silver, transaction
 
@@ -56,7 +57,7 @@ def many_ranges(configured):
 
 
 @pytest.mark.parametrize("ahead", [False, True])
-def test_join_as_of(spark, workspace, busy_keys, ahead):
+def test_join_as_of(spark, workspace, busy_keys, many_ranges, ahead):
     asked = events(1) + [(None, at(), -1), ("hot", None, -2), ("unknown", at(), -3)]
     versions = events(2, 80) + [(None, at(), 0)]
     joined = as_of.join_as_of(
@@ -78,11 +79,40 @@ def test_join_as_of(spark, workspace, busy_keys, ahead):
     assert_same_rows(joined.select("id", "match.version"), [(n, match(k, t)) for k, t, n in asked])
 
 
-def test_profile_history_of_busy_cards(spark, awkward_archive, busy_keys):
+def test_profile_history_of_busy_cards(spark, awkward_archive, busy_keys, many_ranges):
     history = cards.card_profile_history(spark, awkward_archive)
     assert_matches_sql(history, awkward_archive, cards.CARD_PROFILE_HISTORY_SQL)
 
 
+@pytest.mark.parametrize("name", ["card_first_use_features", "fraud_case_timelines"])
+def test_cards_that_span_many_ranges(spark, awkward_archive, monkeypatch, many_ranges, name):
+    monkeypatch.setattr(timelines, "BUSY_KEY_ROWS", 50)
+    query = all_queries()[name]
+    assert_matches_sql(query(spark, awkward_archive), awkward_archive, sql_of(query))
+
+
+def test_a_burst_within_one_minute_is_spread_over_tasks(
+    spark, workspace, monkeypatch, many_ranges, stored_steps
+):
+    monkeypatch.setattr(trailing, "MAX_SLIDING_ROWS", 5)
+    monkeypatch.setattr(quantiles, "MAX_BIN_ROWS", 5)
+    rows = frame(spark, EVENT, [("hot", at(milliseconds=n), n) for n in range(800)])
+
+    ones, spans = {"n": F.lit(1)}, {"1h": HOUR}
+    sums = trailing.with_trailing_sums(rows, "key", "time", ones, spans, workspace)
+    assert sums.where("n_1h = id + 1").count() == 800
+    matched = as_of.join_as_of(rows, rows.where("id % 2 = 0"), "key", "time", ["time"], workspace)
+    assert matched.where("match.id = id - id % 2").count() == 800
+    in_one_bin = rows.withColumn("x", F.col("id") + 10**9)
+    assert rows_of(medians(in_one_bin, ["key"], "x", "median")) == [("hot", 10**9 + 399.5)]
+
+    cut = [step for step in stored_steps if "_range" in step.columns]
+    assert len(cut) == 3
+    for step in cut:
+        sizes = [size for _, size in rows_of(step.groupBy("_range").count())]
+        assert max(sizes) < sum(sizes) / 4
+
+
 def test_a_storm_of_retries_is_one_chain_of_double_charges(spark, busy_keys, many_ranges):
     times = [at()] * 60 + [at(seconds=60), at(seconds=120, microseconds=1)]
     rows = [transaction(f"T{number:02}", when) for number, when in enumerate(times)]
@@ -115,7 +145,7 @@ def test_the_previous_row_is_found_however_old_it_is(spark, workspace, busy_keys
     assert_same_rows(found.select("id", "previous.id"), expected)
 
 
-def test_trailing_sums(spark, workspace, busy_keys):
+def test_trailing_sums(spark, workspace, busy_keys, many_ranges):
     rows, spans = events(5), {"short": 5 * MINUTE, "middle": 10 * MINUTE, "long": HOUR}
     sums = trailing.with_trailing_sums(
         frame(spark, EVENT, rows), "key", "time", {"ids": F.col("id")}, spans, workspace
