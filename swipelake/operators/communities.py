@@ -4,7 +4,7 @@ The search raises bipartite modularity (Barber, 2007): the weight of the links i
 less what chance would put there. It never looks at fraud, which is only used for the ranking.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from swipelake.operators.merchant_network import as_nodes
 from swipelake.operators.ranking import with_global_rank
 from swipelake.operators.skew import join_summary
-from swipelake.workspace import Workspace
+from swipelake.workspace import Workspace, step_workspaces
 
 # The normal quantile behind the 95% lower confidence bound that communities are ranked by.
 CONFIDENCE_Z = 1.96
@@ -32,19 +32,17 @@ def fraud_communities(
     does not outrank a large ring. ``cohesion`` is the share of a community's links that stay in it.
     """
     workspace = Workspace(labelled.sparkSession, "communities")
-    links, measured = workspace.store_and_measure(
-        labelled.where(F.col("merchant").isNotNull())
-        .groupBy("card_id", "merchant")
-        # Repeat visits strengthen a link, but slowly, or the busiest card would decide everything.
-        .agg(F.log1p(F.count("*")).alias("weight"), F.count_if("is_fraud").alias("frauds")),
-        weight=F.coalesce(F.sum("weight"), F.lit(1.0)),
-    )
-    cards, merchants = _search(links, measured["weight"], resolution, min_gain, workspace)
-    members = as_nodes(
-        cards.withColumn("inside", F.lit(0.0)),
-        merchants.withColumn("frauds", F.lit(0)),
-        ["community", "frauds", "strength", "inside"],
-    )
+    with Workspace(labelled.sparkSession, "links") as scratch:
+        links, measured = scratch.store_and_measure(
+            labelled.where(F.col("merchant").isNotNull())
+            .groupBy("card_id", "merchant")
+            # Repeat visits strengthen a link only slowly, or the busiest card would decide it all.
+            .agg(F.log1p(F.count("*")).alias("weight"), F.count_if("is_fraud").alias("frauds")),
+            weight=F.coalesce(F.sum("weight"), F.lit(1.0)),
+        )
+        with step_workspaces(labelled.sparkSession, "sweep") as sweeps:
+            found = _search(links, measured["weight"], resolution, min_gain, scratch, sweeps)
+            members = workspace.store(found)
     communities = members.groupBy("community").agg(
         F.count_if(F.col("node_type") == "CARD").alias("community_cards"),
         F.count_if(F.col("node_type") == "MERCHANT").alias("community_merchants"),
@@ -62,8 +60,13 @@ def fraud_communities(
 
 
 def _search(
-    links: DataFrame, total_weight: float, resolution: float, min_gain: float, workspace: Workspace
-) -> tuple[DataFrame, DataFrame]:
+    links: DataFrame,
+    total_weight: float,
+    resolution: float,
+    min_gain: float,
+    workspace: Workspace,
+    sweeps: Iterator[Workspace],
+) -> DataFrame:
     """The cards and the merchants, each with its ``community`` and the weight ``inside`` it.
 
     Every merchant starts alone. With one side fixed, all nodes of the other can choose their best
@@ -81,17 +84,22 @@ def _search(
     merchants = all_merchants.withColumn("community", F.xxhash64("merchant"))
     modularity = float("-inf")
     while True:
+        sweep = next(sweeps)
         ties = _ties(links, "card_id", merchants, "merchant")
-        cards = workspace.store(_best_communities(all_cards, "card_id", ties, bar))
-        ties = workspace.store(_ties(links, "merchant", cards, "card_id"))
-        merchants, measured = workspace.store_and_measure(
+        cards = sweep.store(_best_communities(all_cards, "card_id", ties, bar))
+        ties = sweep.store(_ties(links, "merchant", cards, "card_id"))
+        merchants, measured = sweep.store_and_measure(
             _best_communities(all_merchants, "merchant", ties, bar),
             modularity=F.zeroifnull(F.sum("surplus")) / total_weight,
         )
         if measured["modularity"] - modularity < min_gain:
-            return cards, merchants
+            return as_nodes(
+                cards.withColumn("inside", F.lit(0.0)),
+                merchants.withColumn("frauds", F.lit(0)),
+                ["community", "frauds", "strength", "inside"],
+            )
         modularity = measured["modularity"]
-        merchants = workspace.store(_merge_communities(merchants, ties, bar))
+        merchants = sweep.store(_merge_communities(merchants, ties, bar))
 
 
 def _ties(links: DataFrame, key: str, others: DataFrame, other_key: str) -> DataFrame:

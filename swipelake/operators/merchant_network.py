@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from swipelake.operators import skew
 from swipelake.operators.common import union_all
-from swipelake.workspace import Workspace
+from swipelake.workspace import Workspace, step_workspaces
 
 MAX_SOLVER_STEPS = 200
 
@@ -48,8 +48,12 @@ def propagate_risk(
         ),
         size=skew.lookup_bytes("merchant"),
     )
-    with _card_means(links, measured["size"]) as card_means:
-        merchants = _solve_merchant_risks(merchants, card_means, damping, tolerance, workspace)
+    with (
+        _card_means(links, measured["size"]) as card_means,
+        step_workspaces(silver.sparkSession, "solver") as steps,
+    ):
+        solved = _solve_merchant_risks(merchants, card_means, damping, tolerance, steps)
+        merchants = workspace.store(solved)
     cards = (
         links.join(merchants, "merchant")
         .groupBy("card_id")
@@ -90,7 +94,7 @@ def _solve_merchant_risks(
     card_means: CardMeans,
     damping: float,
     tolerance: float,
-    workspace: Workspace,
+    steps: Iterator[Workspace],
 ) -> DataFrame:
     """Solves ``risk - damping * spread(risk) = mean own risk`` by conjugate gradients.
 
@@ -105,7 +109,7 @@ def _solve_merchant_risks(
     for _ in range(MAX_SOLVER_STEPS):
         at_cards = card_means(state.select("merchant", "residual"))
         spread = at_cards.groupBy("merchant").agg(F.avg("mean").alias("spread"))
-        state, measured = workspace.store_and_measure(
+        state, measured = next(steps).store_and_measure(
             state.join(spread, "merchant")
             .withColumn("image", residual - damping * F.col("spread"))
             .drop("spread"),

@@ -10,9 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from swipelake.functions.risk import is_flagged
-from swipelake.operators.common import union_all
 from swipelake.operators.skew import join_summary
-from swipelake.workspace import Workspace
+from swipelake.workspace import Workspace, observe
 
 
 def customer_links(silver: DataFrame) -> DataFrame:
@@ -104,25 +103,35 @@ def distance_to_fraud(silver: DataFrame, fraud_cards: DataFrame) -> DataFrame:
     """For each card connected to a fraud card: the fewest shared-customer hops, and to which card.
 
     A breadth-first search from all fraud cards at once, with no limit on the hops. Each step
-    writes only the newly reached cards. Links are undirected, so a neighbour that was seen before
-    can only lie in one of the last two layers.
+    appends the newly reached cards to one table. Links are undirected, so a neighbour that was seen
+    before can only lie in one of the last two layers. The search runs only on the links of shared
+    customers, and sheds those that lie behind it whenever they have become a good part of the rest.
     """
-    workspace = Workspace(silver.sparkSession, "distance")
-    links = workspace.store(customer_links(silver).select("card_id", "customer_id"))
-    nearest = F.min("nearest_fraud_card").alias("nearest_fraud_card")
-
-    sources = links.select("card_id").distinct().join(fraud_cards, "card_id", "left_semi")
-    layers = [workspace.store(sources.withColumn("nearest_fraud_card", F.col("card_id")))]
-    while True:
-        customers = links.join(layers[-1], "card_id").groupBy("customer_id").agg(nearest)
-        neighbours = join_summary(links, customers, "customer_id").groupBy("card_id").agg(nearest)
-        layer, size = workspace.store_and_count(
-            neighbours.join(union_all(layers[-2:]), "card_id", "left_anti")
-        )
-        if not size:
-            break
-        layers.append(layer)
-    return union_all(
-        layer.select("card_id", F.lit(hops).alias("hops"), "nearest_fraud_card")
-        for hops, layer in enumerate(layers)
-    )
+    spark, nearest = silver.sparkSession, F.min("nearest_fraud_card").alias("nearest_fraud_card")
+    path = Workspace(spark, "distance").path("layers")
+
+    def append_layer(cards: DataFrame, hops: int) -> tuple[DataFrame, int]:
+        counted, observation = observe(cards, size=F.count("*"))
+        counted.write.parquet(f"{path}/hops={hops}")
+        layer = spark.read.schema(cards.schema).parquet(f"{path}/hops={hops}")
+        return layer, observation.get["size"]
+
+    with Workspace(spark, "links") as scratch:
+        links = scratch.store(customer_links(silver).select("card_id", "customer_id"))
+        sources = links.select("card_id").distinct().join(fraud_cards, "card_id", "left_semi")
+        frontier, size = append_layer(sources.withColumn("nearest_fraud_card", F.col("card_id")), 0)
+        shared = links.groupBy("customer_id").count().where(F.col("count") > 1)
+        links, kept = scratch.store_and_count(join_summary(links, shared, "customer_id", "semi"))
+
+        before, passed, hops = frontier, 0, 0
+        while size:
+            if 4 * passed > kept:
+                behind = spark.read.parquet(path).where(F.col("hops") < hops)
+                links, kept = scratch.store_and_count(links.join(behind, "card_id", "left_anti"))
+                passed = 0
+            customers = links.join(frontier, "card_id").groupBy("customer_id").agg(nearest)
+            cards = join_summary(links, customers, "customer_id").groupBy("card_id").agg(nearest)
+            unseen = cards.join(before.union(frontier), "card_id", "left_anti")
+            before, passed, hops = frontier, passed + size, hops + 1
+            frontier, size = append_layer(unseen, hops)
+    return spark.read.parquet(path).select("card_id", "hops", "nearest_fraud_card")

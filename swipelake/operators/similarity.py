@@ -1,5 +1,6 @@
 """Pairs of cards that shop at nearly the same merchants, found by MinHash and checked exactly."""
 
+import logging
 import math
 from collections.abc import Sequence
 
@@ -11,8 +12,10 @@ from swipelake.operators.merchant_network import merchant_links
 from swipelake.operators.skew import join_summary
 from swipelake.workspace import Workspace
 
+log = logging.getLogger(__name__)
+
 MISS_PROBABILITY = 0.002
-MIN_HASHES_PER_BAND = 3
+HASHES_PER_BAND = 6
 ROWS_PER_TILE = 1000
 
 # A set's size and a 128-bit mask in which each of its merchants flips one bit.
@@ -20,27 +23,31 @@ _OUTLINE = ["size", "mask_0", "mask_1"]
 
 
 def similar_cards(
-    silver: DataFrame, min_similarity: float = 0.7, min_merchants: int = 10
+    silver: DataFrame,
+    min_similarity: float = 0.7,
+    min_merchants: int = 10,
+    hashes_per_band: int = HASHES_PER_BAND,
 ) -> DataFrame:
     """Pairs of cards whose sets of merchants have at least the given Jaccard similarity.
 
     Cards with equal sets are folded into one profile first and are always reported. Different
     profiles are compared only if a band of their MinHash signatures agrees, which misses a pair
     right at the threshold with ``MISS_PROBABILITY`` and closer pairs far less often.
+
+    Each further hash in a band makes it about five times rarer that unrelated cards share a bucket,
+    and needs more bands. The default suits about a million cards; add one for five times as many.
     """
     if not 0 < min_similarity < 1:
         raise ValueError("The similarity threshold must lie strictly between 0 and 1.")
     workspace = Workspace(silver.sparkSession, "similarity")
     links = workspace.store(merchant_links(silver))
-    is_profile = F.col("card_id") == F.col("profile")
-    members, measured = workspace.store_and_measure(
-        _profiles_of_cards(links, min_merchants), profiles=F.count_if(is_profile)
-    )
-    profiles = members.where(is_profile)
+    members = workspace.store(_profiles_of_cards(links, min_merchants))
+    profiles = members.where(F.col("card_id") == F.col("profile"))
     profile_links = links.join(profiles, "card_id").drop("card_id")
 
-    shape = signature_shape(measured["profiles"], min_similarity)
-    buckets = workspace.store(_band_buckets(profile_links, *shape))
+    bands = bands_needed(hashes_per_band, min_similarity)
+    log.info("Signing merchant sets with %d bands of %d hashes.", bands, hashes_per_band)
+    buckets = workspace.store(_band_buckets(profile_links, bands, hashes_per_band))
     similar = _verified(_candidates(buckets, min_similarity), links, min_similarity)
     identical = profiles.select(
         F.col("profile").alias("profile_a"),
@@ -51,15 +58,9 @@ def similar_cards(
     return _card_pairs(workspace.store(union_all([similar, identical])), members)
 
 
-def signature_shape(profiles: int, min_similarity: float) -> tuple[int, int]:
-    """The number of bands, and of hashes in each, for so many profiles.
-
-    Each further hash makes it about five times rarer that unrelated cards share a bucket. Bands
-    therefore lengthen with the number of profiles, which keeps buckets small where a fixed length
-    would let the comparisons grow with its square. More bands then restore ``MISS_PROBABILITY``.
-    """
-    hashes = max(MIN_HASHES_PER_BAND, math.floor(math.log(profiles + 1, 5)) - 2)
-    return math.ceil(math.log(MISS_PROBABILITY) / math.log1p(-(min_similarity**hashes))), hashes
+def bands_needed(hashes_per_band: int, min_similarity: float) -> int:
+    """The number of bands at which a pair on the threshold is missed with ``MISS_PROBABILITY``."""
+    return math.ceil(math.log(MISS_PROBABILITY) / math.log1p(-(min_similarity**hashes_per_band)))
 
 
 def _profiles_of_cards(links: DataFrame, min_merchants: int) -> DataFrame:

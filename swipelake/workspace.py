@@ -6,6 +6,9 @@ only while they are small.
 """
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from itertools import cycle
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -43,8 +46,13 @@ class Workspace:
         return self
 
     def __exit__(self, *error: object) -> None:
+        self.clear()
+
+    def clear(self) -> None:
+        """Removes the tables stored so far. The workspace can be used again."""
         if self._folder:
             self._folder.remove()
+            self._folder = None
 
     def path(self, name: str) -> str:
         """A path inside the workspace, whose folder is made when it is first needed."""
@@ -71,6 +79,19 @@ class Workspace:
         return stored, measured["rows"]
 
 
+@contextmanager
+def step_workspaces(spark: SparkSession, label: str) -> Iterator[Iterator[Workspace]]:
+    """A workspace for each step of an iteration. Only the tables of the step before are kept."""
+
+    def in_turn(*workspaces: Workspace) -> Iterator[Workspace]:
+        for workspace in cycle(workspaces):
+            workspace.clear()
+            yield workspace
+
+    with Workspace(spark, label) as one, Workspace(spark, label) as other:
+        yield in_turn(one, other)
+
+
 def observe(rows: DataFrame, /, **measures: Column) -> tuple[DataFrame, Observation]:
     """Attaches aggregates that the next action evaluates, which saves a second scan."""
     observation = Observation()

@@ -12,8 +12,8 @@ from swipelake.operators import merchant_network, rings, similarity, skew
 from swipelake.operators.communities import fraud_communities
 from swipelake.queries import networks
 from swipelake.queries.inputs import LABELLED_ROWS, SILVER_ROWS
-from tests.comparing import assert_same_rows, dicts_of, rows_of, run_sql
-from tests.samples import frame, silver, transaction
+from tests.comparing import assert_same_rows, dicts_of, plan_of, rows_of, run_sql
+from tests.samples import data_files, frame, silver, transaction
 
 
 def visits(spark, pairs):
@@ -35,6 +35,25 @@ def test_a_long_sorted_chain_is_one_ring(spark):
     assert_same_rows(found, [(f"C{n:03}", "C000", 300, 301, 0) for n in range(300)])
 
 
+def test_distances_along_a_chain_of_300_cards(spark):
+    sources = [0, 100, 200, 299]
+    frauds = frame(spark, "card_id string", [(f"C{n:03}",) for n in sources])
+    nearest = [min((abs(n - source), f"C{source:03}") for source in sources) for n in range(300)]
+    found = rings.distance_to_fraud(chain(spark, 300), frauds)
+    assert_same_rows(found, [(f"C{n:03}", *route) for n, route in enumerate(nearest)])
+    assert "Union" not in plan_of(found)
+
+
+@pytest.mark.parametrize(
+    "query", [networks.fraud_link_distance, networks.card_merchant_communities]
+)
+def test_a_finished_search_keeps_only_what_its_result_reads(spark, awkward_archive, query):
+    shared = spark.conf.get("spark.checkpoint.dir")
+    before = data_files(shared)
+    read = {name.rpartition("/")[2] for name in query(spark, awkward_archive).inputFiles()}
+    assert {path.name for path in data_files(shared) - before} == read
+
+
 def test_components_of_a_random_graph_with_a_hub(spark, workspace):
     draw = random.Random(1)
     edges = [(f"n{draw.randrange(400)}", f"n{draw.randrange(400)}") for _ in range(200)]
