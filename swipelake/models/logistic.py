@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from swipelake.sources.filesystem import Location
 from swipelake.workspace import Workspace
 
+MAX_ITERATIONS = 500
+
 Terms = Mapping[str, Column]
 
 
@@ -78,8 +80,10 @@ def fit_logistic(
             regParam=penalty,
             standardization=False,
             tol=tolerance,
-            maxIter=500,
+            maxIter=MAX_ITERATIONS,
         ).fit(VectorAssembler(inputCols=list(terms), outputCol="features").transform(examples))
+    if fitted.summary.totalIterations >= MAX_ITERATIONS:
+        raise RuntimeError(f"The weights did not settle in {MAX_ITERATIONS} iterations.")
     weights = dict(zip(terms, fitted.coefficients.toArray().tolist()))
     return LogisticModel(fitted.intercept, weights, rows, frauds)
 

@@ -7,7 +7,8 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from swipelake.functions.times import DAY
+from swipelake.functions.risk import FRAUD_RATE
+from swipelake.functions.times import DAY, instant_at
 from swipelake.models.fraud import (
     bounded_score,
     labelled_as_of,
@@ -18,7 +19,8 @@ from swipelake.models.logistic import LogisticModel, area_under_roc
 from swipelake.sources.filesystem import Location
 from swipelake.workspace import Workspace
 
-# Version 0 is the sender's rule-based score, which is live until a model beats it.
+# Version 0 is the sender's rule-based score, which is live until a model beats it. To read as a
+# probability, it is scaled so that a score of one half stands for the rule's assumed fraud rate.
 RULE_VERSION = 0
 
 _MODEL, _TRIAL, _COMPLETE = "model.json", "trial.json", "_COMPLETE"
@@ -60,7 +62,7 @@ class ModelRegistry:
     def probability(self, version: int) -> Column:
         """The fraud probability that a version gives a silver row."""
         if version == RULE_VERSION:
-            return bounded_score()
+            return bounded_score() * 2 * FRAUD_RATE
         model = LogisticModel.load(self.spark, (self._folder / str(version) / _MODEL).path)
         return model.probability(transaction_terms())
 
@@ -82,7 +84,9 @@ class ModelRegistry:
         if decided := [trial for trial in self.trials() if trial.version == version]:
             return decided[0]
         labelled = labelled_as_of(silver, chargebacks, moment)
-        is_recent = F.col("event_time_utc_ts") >= moment - holdout
+        time = F.col("event_time_utc_ts")
+        latest = silver.where(time < moment).agg(F.unix_micros(F.max(time))).first()[0]
+        is_recent = time >= (moment if latest is None else instant_at(latest)) - holdout
         model = train_transaction_model(labelled.where(~is_recent))
         live_version = self.live_version()
 

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from swipelake.functions import risk
+from swipelake.functions.cleaning import finite_or_null
 from swipelake.workspace import Workspace
 
 AXES = ["count_axis", "amount_axis", "online_axis", "foreign_axis"]
@@ -31,7 +32,7 @@ def segment_cards(silver: DataFrame, segments: int = 5) -> DataFrame:
     """Each card's usage and its ``segment``, numbered from 0.
 
     Count and mean amount enter as logarithms, and all four measures are standardised so that none
-    of them dominates.
+    of them dominates. A card whose mean amount is infinite is placed as if it were average in that.
     """
     usage = silver.groupBy("card_id").agg(
         F.count("*").alias("tx_count"),
@@ -40,18 +41,18 @@ def segment_cards(silver: DataFrame, segments: int = 5) -> DataFrame:
         F.avg(risk.indicator(risk.is_foreign())).alias("foreign_share"),
     )
     shares = [F.col("online_share"), F.col("foreign_share")]
-    measures = [F.log("tx_count"), F.log("avg_amount"), *shares]
+    measures = [F.log("tx_count"), F.log(finite_or_null("avg_amount")), *shares]
     cards, moments = Workspace(silver.sparkSession, "segments").store_and_measure(
         usage,
         cards=F.count("*"),
         means=F.array(*map(F.avg, measures)),
-        deviations=F.array(*map(F.stddev_pop, measures)),
+        deviations=F.array(*(F.zeroifnull(F.stddev_pop(measure)) for measure in measures)),
     )
     if not moments["cards"]:
         return cards.withColumn("segment", F.lit(0))
 
     standardised = [
-        (measure - mean) / deviation if deviation > MIN_DEVIATION else F.lit(0.0)
+        F.zeroifnull((measure - mean) / deviation) if deviation > MIN_DEVIATION else F.lit(0.0)
         for measure, mean, deviation in zip(measures, moments["means"], moments["deviations"])
     ]
     points = cards.withColumns(dict(zip(AXES, standardised)))
@@ -113,9 +114,9 @@ def _refined(points: DataFrame, centres: list[list[float]], segments: int) -> li
             continue
         moved = sum(group.moved for group in groups) / sum(group.cards for group in groups)
         if previous is not centres and moved <= MAX_MISPLACED_SHARE:
-            break
+            return previous
         previous, centres = centres, means
-    return previous
+    raise RuntimeError(f"The segments did not settle in {MAX_PASSES} passes.")
 
 
 def _nearest(centres: list[list[float]]) -> Column:

@@ -43,14 +43,21 @@ def label_maturity(
     )
 
 
-def project_fraud(silver: DataFrame, chargebacks: DataFrame, last_day: date) -> DataFrame:
+def project_fraud(
+    silver: DataFrame, chargebacks: DataFrame, last_day: date | None = None
+) -> DataFrame:
     """For each date up to ``last_day``: the fraud reported by then, and the total to expect.
 
     This is the chain-ladder method of insurers. Older dates show by what factor the reports grow
     with each further day of waiting, and these factors give the ``reported_share`` of a younger
     date. The projection is null where that share is 0. After one pass over the rows, all that
     remains is one row for each day of waiting.
+
+    By default ``last_day`` is the date of the latest transaction or chargeback, so all count.
     """
+    if last_day is None:
+        days = silver.select("transaction_date").union(chargebacks.select(utc_date("reported_at")))
+        last_day = days.agg(F.max("transaction_date")).first()[0] or date.min
     age, delay = F.datediff(F.lit(last_day), "transaction_date"), _days_until_report()
     cells = (
         with_first_report(silver.where(age >= 0), chargebacks)

@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from swipelake.operators import disputes, effectiveness, late_labels
+from swipelake.operators.case_files import case_timelines
 from swipelake.operators.common import union_all
 from swipelake.queries.cards import EFFECTIVE_UPDATES
 from swipelake.queries.inputs import (
@@ -128,9 +129,9 @@ FROM delays GROUP BY week_start
 
 
 def fraud_count_projection(
-    spark: SparkSession, archive: str, last_day: date = date(2024, 3, 31)
+    spark: SparkSession, archive: str, last_day: date | None = None
 ) -> DataFrame:
-    """Each date's fraud as reported by ``last_day``, and the total to expect in the end."""
+    """Each date's fraud as reported so far, or by ``last_day``, and the total to expect."""
     chargebacks = read_feed(spark, archive, "chargebacks")
     return late_labels.project_fraud(silver_rows(spark, archive), chargebacks, last_day)
 
@@ -144,11 +145,15 @@ reported AS (
 
 FRAUD_COUNT_PROJECTION_SQL = f"""
 WITH {REPORTED_ROWS},
+last_day AS (
+    SELECT greatest((SELECT max(transaction_date) FROM silver), max({utc_sql("reported_at")})::DATE)
+    FROM chargebacks
+),
 aged AS (
-    SELECT transaction_date, DATE '2024-03-31' - transaction_date AS age,
-           CASE WHEN reported_on <= '2024-03-31'
+    SELECT transaction_date, (FROM last_day) - transaction_date AS age,
+           CASE WHEN reported_on IS NOT NULL
                 THEN greatest(reported_on - transaction_date, 0) END AS delay
-    FROM reported WHERE age >= 0
+    FROM reported
 ),
 factors AS (
     SELECT wait, count(*) FILTER (delay < wait) / count(*) AS factor
@@ -206,6 +211,39 @@ GROUP BY ALL HAVING finding IS NOT NULL
 """
 
 
+def fraud_case_timelines(spark: SparkSession, archive: str) -> DataFrame:
+    """The profile changes, transactions and disputes of each fraud card, in order."""
+    chargebacks, updates = (read_feed(spark, archive, f) for f in ("chargebacks", "card_updates"))
+    return case_timelines(silver_rows(spark, archive), chargebacks, updates)
+
+
+FRAUD_CASE_TIMELINES_SQL = f"""
+WITH {SILVER_ROWS},
+entries AS (
+    SELECT card_id, {utc_sql("changed_at")} AS entry_time, 1 AS kind, update_id AS source_id,
+           [card_status] AS status
+    FROM card_updates
+    UNION ALL BY NAME
+    SELECT card_id, event_time_utc_ts AS entry_time, 2 AS kind, transaction_id, amount, merchant,
+           country, channel
+    FROM silver
+    UNION ALL BY NAME
+    SELECT DISTINCT card_id, {utc_sql("reported_at")} AS entry_time, 3 AS kind,
+           chargeback_id AS source_id, transaction_id, disputed_amount AS amount, reason
+    FROM chargebacks
+)
+SELECT card_id, row_number() OVER so_far AS position, entry_time,
+       ['PROFILE', 'TRANSACTION', 'CHARGEBACK'][kind] AS entry_type, source_id, transaction_id,
+       amount, merchant, country, channel, reason,
+       (last_value(status IGNORE NULLS) OVER so_far)[1] AS card_status
+FROM entries WHERE card_id IN (SELECT card_id FROM chargebacks WHERE reason = 'FRAUD')
+WINDOW so_far AS (
+    PARTITION BY card_id
+    ORDER BY entry_time, kind, source_id, transaction_id, amount, merchant NULLS FIRST,
+             country NULLS FIRST, channel NULLS FIRST)
+"""
+
+
 def compromised_merchants(spark: SparkSession, archive: str) -> DataFrame:
     """Merchants that many cards visited in the week before their first fraud."""
     chargebacks = read_feed(spark, archive, "chargebacks")

@@ -9,7 +9,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from swipelake.models import anomalies, forecast, fraud, segments
+from swipelake.models import anomalies, forecast, fraud, logistic, segments
 from swipelake.models.logistic import LogisticModel
 from swipelake.operators import sketches
 from swipelake.operators.layers import card_daily_features
@@ -285,3 +285,20 @@ def test_forecast_equals_a_general_least_squares_fit(spark, archive):
 def test_a_forecast_needs_two_weeks(spark, days, forecasts):
     rows = silver(spark, [transaction(), transaction(when=at(days=days - 1))])
     assert forecast.forecast_category_spend(rows, feed(spark, "merchants", [])).count() == forecasts
+
+
+def test_an_infinite_amount_does_not_hide_the_amounts_of_other_cards(spark):
+    rows = [transaction(card_id=f"C{n}", amount=10.0 ** (n % 6)) for n in range(30)]
+    found = segments.segment_cards(silver(spark, [*rows, transaction(amount=math.inf)]))
+    assert {row["segment"] for row in dicts_of(found)} == set(range(5))
+
+
+def test_a_fit_that_has_not_settled_is_an_error(spark, monkeypatch):
+    monkeypatch.setattr(segments, "MAX_PASSES", 1)
+    monkeypatch.setattr(logistic, "MAX_ITERATIONS", 1)
+    rows = silver(spark, [transaction(card_id=f"C{n}", amount=n + 1.0) for n in range(20)])
+    with pytest.raises(RuntimeError, match="did not settle"):
+        segments.segment_cards(rows)
+    labelled = rows.withColumn("is_fraud", F.col("amount") > 15)
+    with pytest.raises(RuntimeError, match="did not settle"):
+        logistic.fit_logistic(labelled, {"amount": F.col("amount")}, penalty=0.01)
