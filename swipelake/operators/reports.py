@@ -41,6 +41,19 @@ def latest_daily_totals(gold: DataFrame, days: int = TREND_DAYS) -> DataFrame:
     return top_rows(totals, days, -F.unix_date("transaction_date"))
 
 
+def numbered_day_counts(gold: DataFrame) -> DataFrame:
+    return top_rows(day_counts(gold), 2, "is_card_high_risk_day")
+
+
+NAMED_REPORTS = {
+    "top_cards_by_total_amount": top_cards_by_total,
+    "top_high_risk_card_days": top_card_days,
+    "high_risk_day_counts": numbered_day_counts,
+    "top_cards_by_avg_high_risk_ratio": top_cards_by_ratio,
+    "daily_total_amount_last7": latest_daily_totals,
+}
+
+
 def standard_reports(gold: DataFrame, recent_gold: DataFrame | None = None) -> DataFrame:
     """The five reports above as one table, each line with its ``report`` and ``report_value``.
 
@@ -51,7 +64,7 @@ def standard_reports(gold: DataFrame, recent_gold: DataFrame | None = None) -> D
     reports = {
         "top_cards": (top_cards_by_total(gold), "total_amount_sum"),
         "top_card_days": (top_card_days(card_days), "high_risk_tx_count"),
-        "day_counts": (top_rows(day_counts(gold), 2, "is_card_high_risk_day"), "card_day_count"),
+        "day_counts": (numbered_day_counts(gold), "card_day_count"),
         "top_ratio_cards": (top_cards_by_ratio(gold), "avg_high_risk_ratio"),
         "daily_trend": (latest_daily_totals(recent_gold), "daily_total_amount"),
     }

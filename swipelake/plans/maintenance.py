@@ -2,7 +2,6 @@
 
 import math
 from collections.abc import Mapping
-from datetime import datetime
 from functools import partial
 from itertools import accumulate
 
@@ -15,7 +14,7 @@ from swipelake.operators.changes import replacement_rows, winning_corrections
 from swipelake.operators.common import union_all
 from swipelake.operators.layers import card_daily_features
 from swipelake.operators.quality import control_totals
-from swipelake.plans.medallion import Lake
+from swipelake.plans.medallion import Lake, is_open_date
 from swipelake.schemas import CARD_DAY, SILVER, record
 from swipelake.sources.tables import Table, bronze_table, gold_table, silver_table
 from swipelake.workspace import Workspace
@@ -26,22 +25,29 @@ MIN_FILE_BYTES = 64 * 1024 * 1024
 ROWS_PER_LOAD_TASK = 2_000_000
 
 
-def merge_late_arrivals(silver: DataFrame, gold_path: str, since: datetime) -> DataFrame:
-    """Brings gold up to date with the silver rows whose ``landed_at`` is ``since`` or later.
+def merge_late_arrivals(arrivals: DataFrame, silver_path: str, gold_path: str) -> DataFrame:
+    """Brings gold up to date with ``arrivals``, the rows that were last added to stored silver.
 
-    The card-days with such rows are recomputed from all of their rows, and only their dates
-    are rewritten. As nothing is added onto stored totals, no row can count twice. Returns these
-    card-days with their ``merge_action``: UPDATED if they had earlier rows, else INSERTED.
+    Their card-days are recomputed from silver, and no other date of either table is even listed.
+    As nothing is added onto stored totals, no row can count twice. Returns these card-days with
+    their ``merge_action``: UPDATED if they had earlier rows, else INSERTED.
     """
-    spark = silver.sparkSession
-    gold = gold_table(spark, gold_path).open_for_maintenance()
-    workspace = Workspace(spark, "merge")
-    is_new = F.col("landed_at") >= since
-    action = F.when(F.bool_and(is_new), "INSERTED").when(F.bool_or(is_new), "UPDATED")
-    touched_dates = silver.where(gold.in_partitions(gold.partitions_of(silver.where(is_new))))
-    card_days = card_daily_features(touched_dates, action.alias("merge_action"))
-    changes = workspace.store(card_days.where(F.col("merge_action").isNotNull()))
-    gold.upsert(changes, CARD_DAY)
+    spark, workspace = arrivals.sparkSession, Workspace(arrivals.sparkSession, "merge")
+    silver = silver_table(spark, silver_path)
+    arrivals = arrivals.where(is_open_date(spark, gold_path))
+    touched = workspace.store(arrivals.groupBy(*CARD_DAY).agg(F.count("*").alias("arrived")))
+    dates = silver.partitions_of(touched)
+    action = F.when(F.col("tx_count") > F.col("arrived"), "UPDATED").otherwise("INSERTED")
+    changes, found = workspace.store_and_measure(
+        card_daily_features(silver.read_partitions(dates))
+        .join(touched, CARD_DAY, "right")
+        .withColumn("merge_action", action),
+        incomplete=F.count_if(F.zeroifnull("tx_count") < F.col("arrived")),
+    )
+    if found["incomplete"]:
+        raise ValueError(f"{silver_path} lacks some of the arrivals. Add them to silver first.")
+    if dates:
+        gold_table(spark, gold_path).open_for_maintenance(dates).upsert(changes, CARD_DAY)
     return changes.select(*CARD_DAY, "merge_action")
 
 
@@ -52,7 +58,9 @@ def repair_stale_dates(silver: DataFrame, gold_path: str) -> DataFrame:
     """
     gold = gold_table(silver.sparkSession, gold_path)
     gold.recover()
-    totals = Workspace(silver.sparkSession, "repair").store(control_totals(silver, gold.read()))
+    is_open = is_open_date(silver.sparkSession, gold_path)
+    compared = control_totals(silver.where(is_open), gold.read().where(is_open))
+    totals = Workspace(silver.sparkSession, "repair").store(compared)
     if stale := gold.partitions_of(totals.where("is_stale")):
         features = card_daily_features(silver.where(gold.in_partitions(stale)))
         gold.overwrite_partitions(features, stale)

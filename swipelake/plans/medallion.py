@@ -6,14 +6,20 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from swipelake.functions.times import DAY, midnight
 from swipelake.operators.layers import card_daily_features, to_silver
-from swipelake.operators.reports import TREND_DAYS, standard_reports
+from swipelake.operators.reports import (
+    NAMED_REPORTS,
+    TREND_DAYS,
+    latest_daily_totals,
+    standard_reports,
+)
 from swipelake.plans.ingest import ingest_csv
-from swipelake.sources.tables import bronze_table, date_range, gold_table, silver_table
+from swipelake.sources.filesystem import Location
+from swipelake.sources.tables import Table, bronze_table, date_range, gold_table, silver_table
 
 log = logging.getLogger(__name__)
 
@@ -58,10 +64,35 @@ def build_silver(spark: SparkSession, bronze_path: str, silver_path: str) -> int
     return silver_table(spark, silver_path).overwrite(cleaned)
 
 
+def close_dates_before(spark: SparkSession, gold_path: str, cutoff: date) -> None:
+    """Notes that silver gives up the dates before ``cutoff``, which gold then has to keep."""
+    (_closings(spark, gold_path) / str(cutoff)).touch()
+
+
+def first_open_date(spark: SparkSession, gold_path: str) -> str:
+    """The first date that jobs may still change in gold; empty if none is closed."""
+    return max(_closings(spark, gold_path).names(), default="")
+
+
+def is_open_date(spark: SparkSession, gold_path: str) -> Column:
+    first = first_open_date(spark, gold_path)
+    return F.col("transaction_date") >= date.fromisoformat(first) if first else F.lit(True)
+
+
+def _closings(spark: SparkSession, gold_path: str) -> Location:
+    return Location(spark, f"{gold_path.rstrip('/')}.closed-before")
+
+
 def build_gold(spark: SparkSession, silver_path: str, gold_path: str) -> int:
-    """Replaces the date-partitioned gold table from silver and returns its row count."""
-    features = card_daily_features(silver_table(spark, silver_path).read())
-    return gold_table(spark, gold_path).overwrite(features)
+    """Replaces the date-partitioned gold table from silver and returns the rows written.
+
+    Dates that retention has closed stay as they are.
+    """
+    gold, silver = gold_table(spark, gold_path), silver_table(spark, silver_path).read()
+    if first := first_open_date(spark, gold_path):
+        features = card_daily_features(silver.where(is_open_date(spark, gold_path)))
+        return gold.overwrite_partitions(features, [d for d in gold.partitions() if d >= first])
+    return gold.overwrite(card_daily_features(silver))
 
 
 def refresh_silver_dates(
@@ -81,19 +112,15 @@ def refresh_silver_dates(
 def refresh_gold_dates(
     spark: SparkSession, silver_path: str, gold_path: str, first: date, last: date
 ) -> int:
-    """:func:`replace_gold_dates` from stored silver, of which only those dates are even listed."""
-    in_range = silver_table(spark, silver_path).read_partitions(date_range(first, last))
-    return replace_gold_dates(in_range, gold_path, first, last)
-
-
-def replace_gold_dates(silver: DataFrame, gold_path: str, first: date, last: date) -> int:
-    """Recomputes gold from ``first`` to ``last``, both included, touching no file of another date.
+    """Recomputes gold from ``first`` to ``last``, both included, listing no file of another date.
 
-    A gold row depends only on its own date, so within the range this equals a full refresh.
+    A gold row depends only on its own date, so within the range this equals a full refresh. Dates
+    that retention has closed stay as they are.
     """
-    dates = date_range(first, last)
-    features = card_daily_features(silver.where(F.col("transaction_date").between(first, last)))
-    return gold_table(silver.sparkSession, gold_path).overwrite_partitions(features, dates)
+    first_open = first_open_date(spark, gold_path)
+    dates = [day for day in date_range(first, last) if day >= first_open]
+    features = card_daily_features(silver_table(spark, silver_path).read_partitions(dates))
+    return gold_table(spark, gold_path).overwrite_partitions(features, dates)
 
 
 def refresh_lake(spark: SparkSession, landing: str, lake: Lake) -> list[StepReport]:
@@ -123,6 +150,14 @@ def refresh_lake(spark: SparkSession, landing: str, lake: Lake) -> list[StepRepo
 def report_on_gold(spark: SparkSession, gold_path: str) -> DataFrame:
     """The five standard reports over the stored gold table; the trend reads only its own dates."""
     gold = gold_table(spark, gold_path)
-    everything = gold.read()
-    recent = gold.read_partitions(gold.partitions_of(everything)[-TREND_DAYS:])
-    return standard_reports(everything, recent)
+    return standard_reports(gold.read(), _latest_dates(gold))
+
+
+def run_report(spark: SparkSession, gold_path: str, name: str) -> DataFrame:
+    """One of :data:`NAMED_REPORTS` over the stored gold table, with all its columns."""
+    gold, report = gold_table(spark, gold_path), NAMED_REPORTS[name]
+    return report(_latest_dates(gold) if report is latest_daily_totals else gold.read())
+
+
+def _latest_dates(gold: Table) -> DataFrame:
+    return gold.read_partitions(gold.partitions_of(gold.read())[-TREND_DAYS:])

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from swipelake.operators.changes import latest_deliveries
-from swipelake.operators.layers import to_bronze
-from swipelake.plans import ingest, medallion
+from swipelake.operators.layers import raw_to_silver, to_bronze
+from swipelake.plans import exports, ingest, medallion
 from swipelake.queries.inputs import (
     BRONZE_COLUMNS,
     BRONZE_RULES,
@@ -15,6 +15,7 @@ from swipelake.queries.inputs import (
     SILVER_ROWS,
     event_time_sql,
     gold_sql,
+    is_nan_sql,
     landing_folder,
     silver_rows,
     silver_sql,
@@ -139,6 +140,40 @@ QUALIFY 1 = row_number() OVER (
 """
 
 
+def silver_amounts_in_usd(spark: SparkSession, archive: str) -> DataFrame:
+    """Writes and returns the multi-currency feed as silver, with each amount in US dollars."""
+    silver = raw_to_silver(read_feed(spark, archive, "multi_currency_transactions"))
+    rates, output = read_feed(spark, archive, "exchange_rates"), Workspace(spark, "usd").path("usd")
+    return exports.convert_to_usd(silver, rates, output).table.read()
+
+
+SILVER_AMOUNTS_IN_USD_SQL = f"""
+WITH rates AS (
+    SELECT currency, rate_date, usd_per_unit AS rate FROM exchange_rates
+    WHERE currency <> 'USD' AND rate > 0 AND rate < 'inf' AND NOT {is_nan_sql("rate")}
+    QUALIFY 1 = row_number() OVER (
+        PARTITION BY currency, rate_date ORDER BY published_at DESC, rate_id DESC)
+),
+dated AS (
+    SELECT *, (SELECT max(r.rate_date) FROM rates r
+               WHERE r.currency = s.currency AND r.rate_date <= s.transaction_date) AS rate_date
+    FROM ({silver_sql("multi_currency_transactions")}) s
+)
+SELECT {SILVER_COLUMNS}, rate_date, if(currency = 'USD', 1, rate) AS usd_per_unit,
+       amount * usd_per_unit AS amount_usd
+FROM dated LEFT JOIN rates USING (currency, rate_date)
+"""
+
+
+def silver_tokenised_export(
+    spark: SparkSession, archive: str, secret: str = "example-secret"
+) -> DataFrame:
+    """Stores silver and returns its export, in which keyed tokens stand for the three ids."""
+    workspace = Workspace(spark, "tokenised")
+    silver = stored_silver(workspace, archive)
+    return exports.export_tokenised(spark, silver.path, workspace.path("export"), secret).read()
+
+
 def gold_card_daily_features(spark: SparkSession, archive: str) -> DataFrame:
     """Stores the batch feed as silver, builds the daily card features from it, and returns gold."""
     workspace = Workspace(spark, "gold")

@@ -9,7 +9,7 @@ from swipelake.functions.risk import volume_measures
 from swipelake.operators.card_profiles import closed_cards
 from swipelake.operators.changes import restated_card_days
 from swipelake.operators.layers import card_daily_features, to_bronze
-from swipelake.plans import maintenance, medallion
+from swipelake.plans import maintenance, medallion, retention
 from swipelake.queries.inputs import (
     BRONZE_RULES,
     FLAGGED_COUNT,
@@ -44,9 +44,10 @@ def gold_date_range_refresh(
     built_at: datetime = FIRST_BUILD,
 ) -> DataFrame:
     """Builds gold from what had landed at ``built_at``, then refreshes one range of its dates."""
-    silver = silver_rows(spark, archive)
-    gold = _gold_as_built_at(built_at, silver, Workspace(spark, "range-refresh"))
-    medallion.replace_gold_dates(silver, gold.path, first, last)
+    workspace = Workspace(spark, "range-refresh")
+    gold = _gold_as_built_at(built_at, silver_rows(spark, archive), workspace)
+    silver = stored_silver(workspace, archive)
+    medallion.refresh_gold_dates(spark, silver.path, gold.path, first, last)
     return gold.read()
 
 
@@ -65,9 +66,10 @@ def gold_late_arrival_merge(
     spark: SparkSession, archive: str, built_at: datetime = FIRST_BUILD
 ) -> DataFrame:
     """Builds gold from what had landed at ``built_at``, then merges in all that landed later."""
-    silver = silver_rows(spark, archive)
-    gold = _gold_as_built_at(built_at, silver, Workspace(spark, "late-merge"))
-    actions = maintenance.merge_late_arrivals(silver, gold.path, built_at)
+    workspace, rows = Workspace(spark, "late-merge"), silver_rows(spark, archive)
+    gold, silver = _gold_as_built_at(built_at, rows, workspace), stored_silver(workspace, archive)
+    arrivals = rows.where(F.col("landed_at") >= built_at)
+    actions = maintenance.merge_late_arrivals(arrivals, silver.path, gold.path)
     return gold.read().join(actions, CARD_DAY, "left").fillna({"merge_action": "KEPT"})
 
 
@@ -166,22 +168,29 @@ FROM silver GROUP BY transaction_date
 """
 
 
-def purge_closed_cards(spark: SparkSession, archive: str) -> DataFrame:
-    """Builds the three layers, erases the closed cards from them, and reports what was removed."""
-    lake = medallion.Lake.under(Workspace(spark, "purged").path("lake"))
+def _built_lake(workspace: Workspace, archive: str) -> medallion.Lake:
+    spark, lake = workspace.spark, medallion.Lake.under(workspace.path("lake"))
     raw = read_feed(spark, archive, "raw_transactions")
     bronze_table(spark, lake.bronze).overwrite(to_bronze(raw))
     medallion.build_silver(spark, lake.bronze, lake.silver)
     medallion.build_gold(spark, lake.silver, lake.gold)
+    return lake
+
+
+def purge_closed_cards(spark: SparkSession, archive: str) -> DataFrame:
+    """Builds the three layers, erases the closed cards from them, and reports what was removed."""
+    lake = _built_lake(Workspace(spark, "purged"), archive)
     return maintenance.purge_cards(closed_cards(read_feed(spark, archive, "card_updates")), lake)
 
 
-PURGE_CLOSED_CARDS_SQL = f"""
-WITH {GOLD_ROWS},
+LAKE_ROWS = f"""{GOLD_ROWS},
 bronze AS (
     FROM (SELECT *, {event_time_sql("event_time_utc")} AS event_time_utc_ts FROM raw_transactions)
     WHERE {BRONZE_RULES}
-),
+)"""
+
+PURGE_CLOSED_CARDS_SQL = f"""
+WITH {LAKE_ROWS},
 latest AS (
     FROM card_updates
     QUALIFY 1 = row_number() OVER (PARTITION BY card_id ORDER BY changed_at DESC, update_id DESC)
@@ -192,3 +201,25 @@ SELECT card_id,
        (SELECT count(*) FROM gold g WHERE g.card_id = c.card_id) AS gold_rows
 FROM latest c WHERE card_status = 'CLOSED'
 """
+
+
+def lake_retention(spark: SparkSession, archive: str, cutoff: date = date(2024, 3, 1)) -> DataFrame:
+    """Builds the three layers, archives what is older than ``cutoff``, and shows where rows lie."""
+    workspace = Workspace(spark, "retention")
+    lake, expired = _built_lake(workspace, archive), workspace.path("expired")
+    retention.apply_retention(spark, lake, expired, cutoff)
+    return retention.holdings(spark, lake, expired)
+
+
+LAKE_RETENTION_SQL = f"""
+WITH {LAKE_ROWS},
+stored(layer, transaction_date, amount, flags) AS (
+    SELECT 'bronze', event_time_utc_ts::DATE, amount, if(is_high_risk = 1, 1, 0) FROM bronze
+    UNION ALL SELECT 'silver', transaction_date, amount, if(is_high_risk = 1, 1, 0) FROM silver
+    UNION ALL SELECT 'gold', transaction_date, total_amount, high_risk_tx_count FROM gold
+)
+SELECT layer, if(layer <> 'gold' AND transaction_date < '2024-03-01', 'ARCHIVE', 'LIVE') AS store,
+       transaction_date, count(*) AS row_count, sum(amount) AS total_amount,
+       sum(flags)::BIGINT AS high_risk_tx_count
+FROM stored GROUP BY ALL
+"""

@@ -3,9 +3,11 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from swipelake.operators import breakdowns, merchants, reports
-from swipelake.plans.medallion import report_on_gold
+from swipelake.operators.common import union_all
+from swipelake.plans.medallion import report_on_gold, run_report
 from swipelake.queries.inputs import (
     FLAGGED_COUNT,
     FLAGGED_RATIO,
@@ -15,6 +17,7 @@ from swipelake.queries.inputs import (
     silver_rows,
     stored_silver,
 )
+from swipelake.schemas import GOLD
 from swipelake.sources.archive import read_feed
 from swipelake.sources.tables import date_range, gold_table
 from swipelake.workspace import Workspace
@@ -114,6 +117,33 @@ FROM ({DAILY_TOTAL_AMOUNT_LAST7_SQL})
 """
 
 
+def gold_report_by_name(spark: SparkSession, archive: str) -> DataFrame:
+    """Stores gold and runs each standard report over that folder alone, with all its columns."""
+    gold = gold_table(spark, Workspace(spark, "reports").path("gold"))
+    gold.overwrite(gold_rows(spark, archive))
+    lines = union_all(
+        run_report(spark, gold.path, name).withColumn("report", F.lit(name))
+        for name in reports.NAMED_REPORTS
+    )
+    leading = ["report", "position", *GOLD.names]
+    return lines.select(*leading, *lines.drop(*leading).columns)
+
+
+GOLD_REPORT_BY_NAME_SQL = f"""
+SELECT 'top_high_risk_card_days' AS report, * FROM ({TOP_HIGH_RISK_CARD_DAYS_SQL})
+UNION ALL BY NAME
+SELECT 'top_cards_by_total_amount' AS report, * FROM ({TOP_CARDS_BY_TOTAL_AMOUNT_SQL})
+UNION ALL BY NAME
+SELECT 'high_risk_day_counts' AS report,
+       row_number() OVER (ORDER BY is_card_high_risk_day)::INT AS position, *
+FROM ({HIGH_RISK_DAY_COUNTS_SQL})
+UNION ALL BY NAME
+SELECT 'top_cards_by_avg_high_risk_ratio' AS report, * FROM ({TOP_CARDS_BY_AVG_HIGH_RISK_RATIO_SQL})
+UNION ALL BY NAME
+SELECT 'daily_total_amount_last7' AS report, * FROM ({DAILY_TOTAL_AMOUNT_LAST7_SQL})
+"""
+
+
 def daily_review_queue(spark: SparkSession, archive: str) -> DataFrame:
     """For each date, the ten flagged cards to review first."""
     return reports.review_queue(gold_rows(spark, archive))

@@ -1,7 +1,7 @@
 """The archive: a folder with one Parquet table per feed, each named ``<feed>.parquet``."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import DoubleType, LongType, StringType, TimestampType
+from pyspark.sql.types import DateType, DoubleType, LongType, StringType, TimestampType
 
 from swipelake.schemas import MESSAGE, PAYMENT, TRANSACTION, record
 from swipelake.sources.tables import stream_parquet
@@ -40,6 +40,14 @@ FEEDS = {
     "merchants": record(
         merchant=StringType(), category=StringType(), merchant_country=StringType()
     ),
+    "multi_currency_transactions": record(*TRANSACTION, landed_at=TimestampType()),
+    "exchange_rates": record(
+        rate_id=LongType(),
+        currency=StringType(),
+        rate_date=DateType(),
+        usd_per_unit=DoubleType(),
+        published_at=TimestampType(),
+    ),
 }
 
 

@@ -22,8 +22,11 @@ class Location:
     def __truediv__(self, name: str) -> "Location":
         return Location(self.spark, f"{self.path}/{name}")
 
-    def uri(self) -> str:
+    def qualified_path(self) -> str:
         """The path with its file system, so that it means the same to every reader."""
+        return self._fs.makeQualified(self._path).toString()
+
+    def uri(self) -> str:
         return self._fs.makeQualified(self._path).toUri().toString()
 
     def exists(self) -> bool:
@@ -32,6 +35,10 @@ class Location:
     def is_file(self) -> bool:
         return self.exists() and self._fs.getFileStatus(self._path).isFile()
 
+    def size(self) -> int:
+        """The bytes of this file, or of all files below this folder; 0 if it is missing."""
+        return self._fs.getContentSummary(self._path).getLength() if self.exists() else 0
+
     def names(self) -> list[str]:
         """The names directly inside this folder; none if the folder is missing."""
         if not self.exists():

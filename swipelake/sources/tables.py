@@ -22,6 +22,7 @@ log = logging.getLogger(__name__)
 
 # Files in the staging folder of a rewrite: what to replace, and markers for the two milestones.
 _PLAN, _STAGED, _SETTLED = "_plan.json", "_STAGED", "_SETTLED"
+_HANDED_OVER = "handed-over"
 
 Layout = Callable[[DataFrame], DataFrame]
 
@@ -103,6 +104,9 @@ class Table:
         """A filter for the named partitions, by which Spark prunes the scan of a like table."""
         return F.col(self.partition_by).cast("string").isin(list(partitions))
 
+    def bytes_in(self, partition: str) -> int:
+        return (self._folder / f"{self.partition_by}={partition}").size()
+
     def file_totals(self) -> DataFrame:
         """The number of data ``files`` and their ``bytes`` in each partition, from the listing."""
         files = self.spark.read.format("binaryFile").load(self.path)
@@ -137,27 +141,37 @@ class Table:
         self.recover()
         return self._publish(rows, self._present(partitions))
 
+    def empty(self, partitions: Iterable[str]) -> None:
+        """Overwrites the partitions with no rows."""
+        for partition in partitions:
+            nothing = empty_frame(self.spark, self.schema).drop(self.partition_by)
+            nothing.write.mode("overwrite").parquet(f"{self.path}/{self.partition_by}={partition}")
+
     def rewrite(
-        self, rows: DataFrame, partitions: Sequence[str] = (), layout: Layout | None = None
+        self,
+        rows: DataFrame,
+        partitions: Sequence[str] | None = (),
+        layout: Layout | None = None,
+        handed_over: "tuple[DataFrame, Table] | None" = None,
     ) -> None:
         """Like :meth:`overwrite_partitions`, for rows that are computed from the table itself.
 
         An overwrite that is cut short loses the very rows it would need for a second attempt. So
         the new content is first staged beside the table, from where :meth:`recover` can finish
-        the job. An unpartitioned table is replaced whole.
+        the job. The table is replaced whole if it is unpartitioned or ``partitions`` is None.
+
+        Rows that are ``handed_over`` replace another table as part of the same rewrite, so that no
+        stop leaves them in both tables, or in neither, for good.
         """
         staging = OwnedFolder(self._rewrites, "rewrite")
         try:
-            rows.select(*self.schema.names).write.parquet((staging / "rows").path)
+            self._stage(staging, rows, partitions)
+            if handed_over:
+                moved, receiver = handed_over
+                receiver._stage(staging / _HANDED_OVER, moved, None)
         except Exception:
             staging.remove()
             raise
-        plan = {
-            "schema": self.schema.jsonValue(),
-            "partition_by": self.partition_by,
-            "partitions": list(partitions),
-        }
-        (staging / _PLAN).write_text(json.dumps(plan))
         (staging / _STAGED).touch()
         self._publish_staged(staging, layout)
         staging.remove()
@@ -194,7 +208,8 @@ class Table:
 
     def leftover_copies(self) -> list[str]:
         """Folders of rows that interrupted rewrites staged, which a person has to remove."""
-        copies = [self._rewrites / name / "rows" for name in self._rewrites.names()]
+        stagings = [self._rewrites / name for name in self._rewrites.names()]
+        copies = [folder / "rows" for own in stagings for folder in (own, own / _HANDED_OVER)]
         return [copy.path for copy in copies if copy.exists()]
 
     def abandoned_writes(self) -> list[str]:
@@ -212,21 +227,35 @@ class Table:
         reader = self.spark.read.schema(self.schema).option("basePath", self.path)
         return reader.parquet(*folders).select(*self.schema.names)
 
+    def _stage(self, folder: Location, rows: DataFrame, partitions: Sequence[str] | None) -> None:
+        rows.select(*self.schema.names).write.parquet((folder / "rows").path)
+        plan = {
+            "path": self._folder.qualified_path(),
+            "schema": self.schema.jsonValue(),
+            "partition_by": self.partition_by,
+            "partitions": None if partitions is None else list(partitions),
+        }
+        (folder / _PLAN).write_text(json.dumps(plan))
+
     def _publish_staged(self, staging: Location, layout: Layout | None = None) -> None:
-        plan = json.loads((staging / _PLAN).read_text())
-        schema = StructType.fromJson(plan["schema"])
-        rows = self.spark.read.schema(schema).parquet((staging / "rows").path)
-        as_staged = Table(self.spark, self.path, schema, plan["partition_by"])
-        as_staged._publish(rows, plan["partitions"], layout)
+        def publish(folder: Location, path: str | None, layout: Layout | None) -> None:
+            plan = json.loads((folder / _PLAN).read_text())
+            schema = StructType.fromJson(plan["schema"])
+            rows = self.spark.read.schema(schema).parquet((folder / "rows").path)
+            as_staged = Table(self.spark, path or plan["path"], schema, plan["partition_by"])
+            as_staged._publish(rows, plan["partitions"], layout)
+
+        if (staging / _HANDED_OVER).exists():
+            publish(staging / _HANDED_OVER, None, None)
+        publish(staging, self.path, layout)
         (staging / _SETTLED).touch()
 
     def _publish(
-        self, rows: DataFrame, partitions: Sequence[str], layout: Layout | None = None
+        self, rows: DataFrame, partitions: Sequence[str] | None, layout: Layout | None = None
     ) -> int:
-        written = self._write(rows, "overwrite", "dynamic", layout)
-        for emptied in set(partitions).difference(written.get("partitions", ())):
-            nothing = empty_frame(self.spark, self.schema).drop(self.partition_by)
-            nothing.write.mode("overwrite").parquet(f"{self.path}/{self.partition_by}={emptied}")
+        scope = "static" if partitions is None else "dynamic"
+        written = self._write(rows, "overwrite", scope, layout)
+        self.empty(set(partitions or ()).difference(written.get("partitions", ())))
         return written["rows"]
 
     def _write(self, rows: DataFrame, mode: str, scope: str, layout: Layout | None = None) -> dict:

@@ -25,6 +25,7 @@ MERCHANTS = ["Corner Shop"] * 4 + [
     "",
     None,
 ]
+CURRENCIES = ["EUR", "EUR", "EUR", "JPY", "USD", "usd", "", None]
 AMOUNTS = [0.01, 1.0, 5.0, 5.0, 5.0, 5.01, 20.0, 20.0, 37.45, 1000.0, 1000.01, 4321.99]
 BAD_AMOUNTS = [None, NAN, 0.0, -5.0, 9.9e11]
 SCORES = [0.0, 0.2, 0.3, 0.39, 0.4, 0.7, 0.8, 0.9, 0.97, 1.0, 1.2, -1.0, None]
@@ -88,6 +89,10 @@ def awkward_feeds() -> dict[str, list[dict]]:
             {"merchant": "", "category": "unknown"},
             {"merchant": "Never Visited", "category": "travel"},
         ],
+        "multi_currency_transactions": [
+            _transaction(draw) | {"currency": draw.choice([*CURRENCIES, "BRL"])} for _ in range(300)
+        ],
+        "exchange_rates": _exchange_rates(draw),
     }
 
 
@@ -160,6 +165,9 @@ def _csv_lines(draw: random.Random) -> list[dict]:
         good.replace("T1", '""'),
         good.replace("Corner Shop", '"cut off, here'),
         good.rsplit(",", 2)[0],
+        *(good.replace("10.0", amount) for amount in ("12d", "12f", "0x1p3", "Inf", "inf", " 7")),
+        good.replace(",0,0.0", ", 1,0.5f"),
+        good + ",x" * 21_000,
     ]
     files = {
         "big.csv": file(standard, 200) + damaged,
@@ -254,3 +262,17 @@ def _card_updates(draw: random.Random) -> list[dict]:
         }
         for number in draw.sample(range(1000), 150)
     ]
+
+
+def _exchange_rates(draw: random.Random) -> list[dict]:
+    rates = [
+        {
+            "rate_id": number,
+            "currency": draw.choice(CURRENCIES),
+            "rate_date": draw.choice([None, *(at(days=day).date() for day in DAYS[2:-3:2])]),
+            "usd_per_unit": draw.choice([draw.uniform(0.01, 2)] * 9 + [None, 0, -1, NAN, math.inf]),
+            "published_at": at(days=draw.randrange(2)),
+        }
+        for number in draw.sample(range(1000), 90)
+    ]
+    return rates + rates[:5]

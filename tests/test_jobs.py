@@ -1,20 +1,24 @@
 """The batch jobs: what they write, what they leave alone, and what a second run does."""
 
+import hmac
 import math
+import re
 from datetime import date
+from itertools import count
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from swipelake.operators.layers import card_daily_features, to_bronze
-from swipelake.plans import ingest, maintenance, medallion
+from swipelake.operators.tokens import TOKEN_COLUMNS, tokenise_ids
+from swipelake.plans import exports, ingest, maintenance, medallion, retention
 from swipelake.queries import maintenance as maintenance_queries
 from swipelake.queries.inputs import silver_rows
 from swipelake.schemas import SILVER
 from swipelake.sources.csv_files import export_transactions
 from swipelake.sources.tables import Table, bronze_table, gold_table, silver_table
-from tests.comparing import assert_matches_sql, assert_same_rows, dicts_of, rows_of
+from tests.comparing import assert_matches_sql, assert_same_rows, dicts_of, plan_of, rows_of
 from tests.samples import at, data_files, feed, raw, silver, transaction
 
 ROWS = [
@@ -93,8 +97,13 @@ def test_merging_late_rows_twice_equals_a_full_refresh(spark, lake):
     ]
     everything = silver(spark, ROWS + late)
     untouched = data_files(f"{lake.gold}/transaction_date=2024-03-03")
+    with pytest.raises(ValueError, match="Add them to silver first"):
+        maintenance.merge_late_arrivals(silver(spark, late), lake.silver, lake.gold)
+    silver_table(spark, lake.silver).append(silver(spark, late))
+    for file in data_files(f"{lake.silver}/transaction_date=2024-03-03"):
+        file.write_text("opening this date would fail")
     for _ in range(2):
-        actions = maintenance.merge_late_arrivals(everything, lake.gold, at(days=9))
+        actions = maintenance.merge_late_arrivals(silver(spark, late), lake.silver, lake.gold)
     assert_same_rows(
         actions, [("C1", date(2024, 3, 1), "UPDATED"), ("C1", date(2024, 3, 2), "INSERTED")]
     )
@@ -148,6 +157,69 @@ def test_a_purge_fails_while_a_killed_write_hides_files(spark, lake):
         maintenance.purge_cards(feed(spark, "card_updates", [{"card_id": "C9"}]), lake)
 
 
+@pytest.mark.parametrize("failing_write", range(4))
+def test_retention_loses_and_repeats_no_row_wherever_it_stops(
+    spark, lake, tmp_path, monkeypatch, failing_write
+):
+    archive, publish, writes = str(tmp_path / "expired"), Table._publish, count()
+    gold = rows_of(gold_table(spark, lake.gold).read())
+
+    def publish_and_stop(*arguments):
+        publish(*arguments)
+        if next(writes) == failing_write:
+            fail()
+
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(Table, "_publish", publish_and_stop)
+        retention.apply_retention(spark, lake, archive, date(2024, 3, 2))
+    for _ in range(2):
+        retention.apply_retention(spark, lake, archive, date(2024, 3, 3))
+    held = retention.holdings(spark, lake, archive).groupBy("layer", "store").sum("row_count")
+    archived = [("bronze", "ARCHIVE", 3), ("silver", "ARCHIVE", 3)]
+    live = [("bronze", "LIVE", 2), ("silver", "LIVE", 1), ("gold", "LIVE", 3)]
+    assert_same_rows(held, archived + live)
+    assert_same_rows(gold_table(spark, lake.gold).read(), gold)
+
+
+def test_archived_dates_outlast_later_jobs(spark, lake, tmp_path):
+    archive, gold = str(tmp_path / "expired"), rows_of(gold_table(spark, lake.gold).read())
+    live = silver_table(spark, lake.silver)
+    retention.apply_retention(spark, lake, archive, date(2024, 3, 2))
+    live.append(silver(spark, [transaction("late")]))
+    medallion.refresh_gold_dates(spark, lake.silver, lake.gold, date(2024, 3, 1), date(2024, 3, 9))
+    maintenance.repair_stale_dates(live.read(), lake.gold)
+    retention.apply_retention(spark, lake, archive, date(2024, 3, 2))
+    assert_same_rows(gold_table(spark, lake.gold).read(), gold)
+    moved = silver(spark, [*ROWS[:2], transaction("late")]).select(*SILVER.names)
+    assert_same_rows(retention.read_archived(spark, archive, "silver"), moved)
+
+
+# The secrets are made up for the test.
+@pytest.mark.parametrize("secret", ["", "k" * 64, "ключ" * 9])
+def test_tokens_are_standard_hmacs_and_plans_do_not_show_the_key(spark, secret):
+    ids = ["C1", "c1", " C1", "", "Ç💳", None]
+    rows = [transaction(each, card_id=each, customer_id=each) for each in ids]
+    tokenised = tokenise_ids(raw(spark, rows), secret)
+
+    def token(column, value):
+        message = f"{column}:{value}".encode()
+        return None if value is None else hmac.digest(secret.encode(), message, "sha256").hex()
+
+    expected = [tuple(token(column, each) for column in TOKEN_COLUMNS) for each in ids]
+    assert_same_rows(tokenised.select(*TOKEN_COLUMNS.values()), expected)
+    assert not TOKEN_COLUMNS.keys() & set(tokenised.columns)
+    assert not re.search("0x[0-9A-F]{128}", plan_of(tokenised))
+
+
+def test_rows_without_an_exchange_rate_are_counted(spark, tmp_path):
+    rows = [transaction(when=at(days=day), currency="EUR") for day in (0, 1, 400)] + [transaction()]
+    rate = {"currency": "EUR", "rate_date": date(2024, 3, 2), "usd_per_unit": 1.5}
+    rates = feed(spark, "exchange_rates", [rate])
+    result = exports.convert_to_usd(silver(spark, rows), rates, str(tmp_path / "usd"))
+    assert (result.rows, result.unconverted) == (4, 1)
+    assert_same_rows(result.table.read().select("amount_usd"), [(None,), (15.0,), (15.0,), (10.0,)])
+
+
 def test_the_gate_holds_back_whole_days(spark, tmp_path):
     def day(number, good, bad):
         rows = [transaction(f"{number}-{n}", at(days=number)) for n in range(good)]
