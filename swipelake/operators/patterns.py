@@ -2,38 +2,71 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from swipelake.functions.risk import LARGE_AMOUNT, TINY_AMOUNT
 from swipelake.functions.times import HOUR, MINUTE, seconds_between
 from swipelake.operators.card_history import card_days_in_order, earlier_card_days
+from swipelake.operators.common import union_all
 from swipelake.operators.timelines import with_previous, with_session_start
 from swipelake.operators.trailing import with_trailing_sums
 from swipelake.schemas import CARD_DAY, TRANSACTION_SUMMARY
 from swipelake.workspace import Workspace
 
 USE = ["card_id", "transaction_id", "event_time_utc_ts"]
+VISIT = ["card_id", "event_time_utc_ts", "country"]
+MIN_TRAVEL_TIME = 2 * HOUR
 
 
-def country_hops(silver: DataFrame, within: timedelta = 2 * HOUR) -> DataFrame:
+def in_person_visits(silver: DataFrame) -> DataFrame:
+    return silver.where((F.col("channel") == "POS") & F.col("country").isNotNull()).select(*VISIT)
+
+
+def country_hops(silver: DataFrame, within: timedelta = MIN_TRAVEL_TIME) -> DataFrame:
     """Consecutive in-person uses of a card in two countries, too close in time for travel."""
-    order = ["event_time_utc_ts", "country"]
-    visits = silver.where((F.col("channel") == "POS") & F.col("country").isNotNull())
     workspace = Workspace(silver.sparkSession, "hops")
-    return (
-        with_previous(visits.select("card_id", *order), ["card_id"], order, workspace)
-        .where(F.col("country") != F.col("previous.country"))
-        .select(
-            "card_id",
-            F.col("previous.event_time_utc_ts").alias("from_time"),
-            F.col("previous.country").alias("from_country"),
-            F.col("event_time_utc_ts").alias("to_time"),
-            F.col("country").alias("to_country"),
-        )
-        .withColumn("gap_seconds", seconds_between("from_time", "to_time"))
-        .where(F.col("gap_seconds") <= within.total_seconds())
+    linked = with_previous(in_person_visits(silver), VISIT[:1], VISIT[1:], workspace)
+    return _as_hops(linked.where(_is_hop(within)))
+
+
+def revised_hops(
+    known: DataFrame, new: DataFrame, within: timedelta, workspace: Workspace
+) -> DataFrame:
+    """The hops from or to a ``new`` visit, given the ``known`` visits within reach of those.
+
+    A known visit that now follows a new one without a hop is returned with nothing before it.
+    """
+    marked = union_all([known, new.withColumn("is_new", F.lit(True))]).fillna({"is_new": False})
+
+    def once(visits: DataFrame) -> DataFrame:
+        return visits.groupBy(*VISIT).agg(F.bool_and("is_new").alias("is_new"))
+
+    linked = with_previous(marked, VISIT[:1], [*VISIT[1:], "is_new"], workspace, once)
+    is_revised = F.when(F.col("is_new"), _is_hop(within)).otherwise(
+        F.col("previous.is_new") & _follows(within)
     )
+    origin = F.when(_is_hop(within), F.col("previous"))
+    return _as_hops(linked.where(is_revised).withColumn("previous", origin))
+
+
+def _follows(within: timedelta) -> Column:
+    gap = seconds_between("previous.event_time_utc_ts", "event_time_utc_ts")
+    return gap <= within.total_seconds()
+
+
+def _is_hop(within: timedelta) -> Column:
+    return _follows(within) & (F.col("country") != F.col("previous.country"))
+
+
+def _as_hops(linked: DataFrame) -> DataFrame:
+    return linked.select(
+        "card_id",
+        F.col("previous.event_time_utc_ts").alias("from_time"),
+        F.col("previous.country").alias("from_country"),
+        F.col("event_time_utc_ts").alias("to_time"),
+        F.col("country").alias("to_country"),
+    ).withColumn("gap_seconds", seconds_between("from_time", "to_time"))
 
 
 def testing_bursts(

@@ -34,9 +34,10 @@ from swipelake.queries.layers import MEDALLION_FULL_REFRESH_SQL
 from swipelake.schemas import TRANSACTION
 from swipelake.sources.archive import feed_path, read_feed, stream_feed
 from swipelake.sources.csv_files import restore_files
-from swipelake.sources.tables import gold_table, silver_table, stream_parquet
+from swipelake.sources.tables import silver_table, stream_parquet
 from swipelake.sources.topics import FolderTopic, StartAt
 from swipelake.streaming import alerts, loading, monitors, scoring
+from swipelake.streaming.gold import LiveGold
 from swipelake.streaming.replay import even_cuts, split_at
 from swipelake.streaming.runtime import StreamRun
 from swipelake.workspace import Workspace
@@ -177,7 +178,7 @@ def stream_lake_refresh(spark: SparkSession, archive: str) -> DataFrame:
     _land_with_restart(
         workspace, archive, lambda files: loading.start_lake_loading(spark, files, lake, run)
     )
-    return gold_table(spark, lake.gold).read()
+    return LiveGold(spark, lake.gold).read()
 
 
 STREAM_LAKE_REFRESH_SQL = MEDALLION_FULL_REFRESH_SQL
@@ -206,7 +207,7 @@ def stream_card_daily_features(spark: SparkSession, archive: str) -> DataFrame:
     _replay_with_restart(
         workspace, archive, lambda messages: loading.start_gold_loading(messages, gold, run)
     )
-    return gold_table(spark, gold).read()
+    return LiveGold(spark, gold).read()
 
 
 STREAM_CARD_DAILY_FEATURES_SQL = f"WITH {LIVE_ROWS} {gold_sql('live')}"
@@ -262,9 +263,10 @@ FROM decoded LEFT JOIN delays USING (msg_partition, msg_offset) GROUP BY hour_st
 
 def stream_merchant_risk_windows(spark: SparkSession, archive: str) -> DataFrame:
     """Each merchant's traffic and risk over an hour that slides by quarter hours."""
-    _, run, output = _fresh_run(spark, "windows")
-    messages = stream_feed(spark, archive, "topic_messages")
-    monitors.start_merchant_windows(messages, output, run).awaitTermination()
+    workspace, run, output = _fresh_run(spark, "windows")
+    _replay_with_restart(
+        workspace, archive, lambda messages: monitors.start_merchant_windows(messages, output, run)
+    )
     return monitors.read_merchant_windows(spark, output)
 
 
@@ -299,6 +301,27 @@ QUALIFY tx_count_10m >= 5
 """
 
 
+def stream_card_country_hops(spark: SparkSession, archive: str) -> DataFrame:
+    """The cloned-card alerts of the live feed, with a restart halfway."""
+    workspace, run, output = _fresh_run(spark, "hops")
+    _replay_with_restart(
+        workspace, archive, lambda messages: monitors.start_country_hops(messages, output, run)
+    )
+    return monitors.read_country_hops(spark, output)
+
+
+STREAM_CARD_COUNTRY_HOPS_SQL = f"""
+WITH {LIVE_ROWS}
+SELECT card_id, lag(event_time_utc_ts) OVER visits AS from_time,
+       lag(country) OVER visits AS from_country, event_time_utc_ts AS to_time,
+       country AS to_country, (epoch_us(to_time) - epoch_us(from_time)) / 1e6 AS gap_seconds
+FROM (SELECT DISTINCT card_id, event_time_utc_ts, country FROM live
+      WHERE channel = 'POS' AND country IS NOT NULL)
+WINDOW visits AS (PARTITION BY card_id ORDER BY event_time_utc_ts, country)
+QUALIFY from_country <> to_country AND gap_seconds <= 7200
+"""
+
+
 def stream_alert_cases(spark: SparkSession, archive: str) -> DataFrame:
     """The live alerts of each card, bundled into cases of 24 hours."""
     _, run, output = _fresh_run(spark, "cases")
@@ -377,10 +400,11 @@ def stream_model_scoring(
 
 
 def stream_model_refresh(spark: SparkSession, archive: str, periods: int = 3) -> DataFrame:
-    """Scores the live feed period by period, with a new model on trial between two periods.
+    """Scores the live feed period by period, with a new model on trial after each period.
 
     Returns every valid message with its probability, the ``model_version`` that was live for it,
-    and the holdout results by which that version replaced the one before.
+    and the holdout results by which that version replaced the one before. The last trial has seen
+    every chargeback; its winner would score the next message.
     """
     workspace, run, output = _fresh_run(spark, "refresh")
     registry, disputes = workspace.path("registry"), workspace.path("chargebacks")
@@ -404,9 +428,8 @@ def stream_model_refresh(spark: SparkSession, archive: str, periods: int = 3) ->
             retraining,
         ).awaitTermination()
 
-    first, *later = split_at(messages, "msg_time", cuts)
-    score(first)
-    for reported, delivery in zip(split_at(chargebacks, "reported_at", cuts), later):
-        retrain(reported)
+    deliveries = split_at(messages, "msg_time", cuts), split_at(chargebacks, "reported_at", cuts)
+    for delivery, reported in zip(*deliveries, strict=True):
         score(delivery)
+        retrain(reported)
     return scoring.read_versioned_scores(spark, output, registry)

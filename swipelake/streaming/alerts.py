@@ -2,21 +2,22 @@
 
 from dataclasses import replace
 from datetime import timedelta
+from functools import lru_cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType, TimestampType
 
-from swipelake.functions.times import DAY
+from swipelake.functions.times import DAY, shifted
 from swipelake.operators.alerts import (
     CASE_KEY,
-    as_single_cases,
+    earliest_affected,
     revise_cases,
     with_first_chargeback,
 )
 from swipelake.operators.card_profiles import blocked_card_uses, updates_of_blocked_cards
-from swipelake.operators.common import union_all
+from swipelake.operators.common import set_fingerprint, union_all
 from swipelake.operators.layers import score_transactions
 from swipelake.operators.messages import alert_messages, encode_messages, valid_messages
 from swipelake.schemas import POSITION, SILVER, TRANSACTION, TRANSACTION_SUMMARY, record
@@ -74,11 +75,12 @@ def start_alerts(
         return how.to_parquet(alerts, output) if output else how.to_console(alerts)
 
     messages = topic.stream(spark, start_at)
-    if run_no == 1 and start_at == StartAt.LATEST and not topic.skips_backlog:
+    is_new = run_no == 1 and not Location(spark, f"{run.checkpoint}/commits/0").exists()
+    if is_new and start_at == StartAt.LATEST and not topic.skips_backlog:
         # A folder has no end to seek to. This marks its files as seen, and as every message has a
         # time, their statistics spare Spark from reading them.
         backlog = messages.where(F.col("msg_time").isNull())
-        start(backlog, replace(run, interval=None)).awaitTermination()
+        start(backlog, replace(run, one_batch=True)).awaitTermination()
     (starts / str(run_no)).touch()
     return start(messages, run)
 
@@ -98,24 +100,35 @@ def start_alert_cases(
 ) -> StreamingQuery:
     """Bundles each card's alerts into cases that stay open for ``length`` from their first alert.
 
-    The only state is the recent cases, which are read back from the output. Partitions of the
-    topic may trail each other by less than ``length``: an alert that turns out to precede a case
-    then opens it earlier, and the case is withdrawn under its old opening time.
+    Alerts are remembered, and a card's cases are rebuilt from the one that its earliest new alert
+    falls into. So an alert may be read any time late: it may move all later openings, and the cases
+    are then withdrawn under their old opening times.
     """
-    cases = DailyLog(messages.sparkSession, output, CASE, "opened_at").create_if_missing()
+    spark = messages.sparkSession
+    alerts = alert_messages(messages).where(F.col("card_id").isNotNull())
+    alerts = alerts.select(*POSITION.names, "card_id", "msg_time", "amount")
+    memory = DailyLog(spark, f"{run.checkpoint}/memory", alerts.schema, "card_id", "msg_time")
+    memory.create_if_missing()
+    cases = DailyLog(spark, output, CASE, *CASE_KEY).create_if_missing()
 
     def bundle(batch: DataFrame, batch_id: int, workspace: Workspace) -> None:
-        alerts, count = workspace.store_and_count(batch)
-        if count:
-            nearby = last_versions(cases.recall(alerts, batch_id, "card_id", length), CASE_KEY)
-            cases.append(revise_cases(_not_withdrawn(nearby), alerts, length, workspace), batch_id)
+        new, count = workspace.store_and_count(batch)
+        if not count:
+            return
+        logged = cases.recall(new, batch_id, shifted("msg_time", -length))
+        known = workspace.store(_not_withdrawn(last_versions(logged, CASE_KEY)))
+        affected = workspace.store(earliest_affected(known, new, length))
+        earlier = memory.recall(affected, batch_id, F.col("since")).distinct()
+        revised = revise_cases(known, affected, union_all([new, earlier]), length, workspace)
+        cases.append(revised, batch_id)
+        memory.append(new, batch_id)
 
-    return run.for_each_batch(as_single_cases(alert_messages(messages)), bundle)
+    return run.for_each_batch(alerts, bundle)
 
 
 def read_alert_cases(spark: SparkSession, output: str) -> DataFrame:
     """All cases as they stand now, open ones included."""
-    return _not_withdrawn(DailyLog(spark, output, CASE, "opened_at").latest(CASE_KEY))
+    return _not_withdrawn(DailyLog(spark, output, CASE, *CASE_KEY).latest(CASE_KEY))
 
 
 def _not_withdrawn(cases: DataFrame) -> DataFrame:
@@ -143,14 +156,16 @@ def start_alert_outcomes(
         ]
     ).withColumn("seen_at", F.coalesce("msg_time", "reported_at"))
     is_alert = F.col("msg_time").isNotNull()
-    spark = messages.sparkSession
-    memory = DailyLog(spark, f"{run.checkpoint}/memory", events.schema, "seen_at")
+    # Only a chargeback looks back, so a batch of fresh alerts opens none of the earlier days.
+    since = F.coalesce("msg_time", shifted("reported_at", -within))
+    spark, key = messages.sparkSession, "transaction_id"
+    memory = DailyLog(spark, f"{run.checkpoint}/memory", events.schema, key, "seen_at")
     memory.create_if_missing()
     outcomes = BatchLog(spark, output, ALERT_OUTCOME).create_if_missing()
 
     def match(batch: DataFrame, batch_id: int, workspace: Workspace) -> None:
         batch = workspace.store(batch)
-        earlier = memory.recall(batch, batch_id, "transaction_id", within)
+        earlier = workspace.store(memory.recall(batch, batch_id, since, shifted(since, within)))
         related = union_all([batch, earlier])
         alerts = related.where(is_alert).select(*alert_columns, F.isnull("batch_id").alias("new"))
         matched = with_first_chargeback(alerts, related.where(~is_alert), within, workspace)
@@ -170,18 +185,26 @@ def start_blocked_card_alerts(
 ) -> StreamingQuery:
     """Records live transactions made while their card was blocked or closed, even late ones.
 
-    The table of card updates is read afresh for each micro-batch, so a new block needs no restart.
+    The history of all cards that were ever blocked is kept between micro-batches. It is rebuilt
+    when the files of the card updates change, so a new block needs no restart.
     """
     spark = messages.sparkSession
     transactions = valid_messages(messages).select(*POSITION.names, *TRANSACTION_SUMMARY)
     uses = BatchLog(spark, output, BLOCKED_USE).create_if_missing()
+    kept = Workspace(spark, "blocked-cards")
 
-    def check(batch: DataFrame, batch_id: int, workspace: Workspace) -> None:
-        batch = workspace.store(batch)
+    @lru_cache(maxsize=1)
+    def history(version: tuple) -> DataFrame:
+        kept.clear()
         updates = spark.read.schema(FEEDS["card_updates"]).parquet(card_updates_path)
         statuses = updates.select("card_id", "changed_at", "update_id", "card_status")
-        relevant = workspace.store(updates_of_blocked_cards(statuses, batch))
-        uses.write(blocked_card_uses(batch, relevant, workspace), batch_id)
+        return kept.store(updates_of_blocked_cards(statuses))
+
+    def check(batch: DataFrame, batch_id: int, workspace: Workspace) -> None:
+        files = spark.read.format("binaryFile").load(card_updates_path)
+        updates = history(files.agg(*set_fingerprint("path", "length", "modificationTime")).first())
+        suspects = workspace.store(batch.join(updates, "card_id", "left_semi"))
+        uses.write(blocked_card_uses(suspects, updates, workspace), batch_id)
 
     return run.for_each_batch(transactions, check)
 

@@ -8,26 +8,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StringType
 
-from swipelake.functions.csv_cells import is_standard_header
 from swipelake.operators.common import union_all
 from swipelake.operators.csv_lines import with_record
-from swipelake.operators.layers import card_daily_features, combine_card_days, to_bronze, to_silver
+from swipelake.operators.layers import to_bronze, to_silver
 from swipelake.operators.messages import first_message, valid_messages, with_rejection_reason
 from swipelake.plans.ingest import refused_files_path
 from swipelake.plans.medallion import Lake
-from swipelake.schemas import (
-    BRONZE,
-    CARD_DAY,
-    GOLD,
-    MESSAGE,
-    MESSAGE_ORDER,
-    POSITION,
-    SILVER,
-    record,
-)
+from swipelake.schemas import BRONZE, CARD_DAY, MESSAGE, MESSAGE_ORDER, POSITION, SILVER, record
 from swipelake.sources import csv_files
 from swipelake.sources.filesystem import Location
-from swipelake.sources.tables import Table, gold_table, silver_table
+from swipelake.sources.tables import Table, silver_table
+from swipelake.streaming.gold import LiveGold
 from swipelake.streaming.logs import BatchLog
 from swipelake.streaming.runtime import StreamRun
 from swipelake.workspace import Workspace
@@ -37,7 +28,6 @@ log = logging.getLogger(__name__)
 LANDED_BRONZE = record(*record(file_name=StringType()), *BRONZE)
 LANDED_SILVER = record(*SILVER, batch_id=LongType())
 LIVE_SILVER = record(*POSITION, *SILVER)
-LIVE_GOLD = record(*GOLD, scored_tx_count=LongType(), batch_id=LongType())
 PASSED_MESSAGE = record(*POSITION, MESSAGE["msg_time"], *BRONZE)
 DEAD_LETTER = record(
     *POSITION, MESSAGE["msg_time"], *record(reason=StringType()), MESSAGE["msg_value"]
@@ -53,20 +43,19 @@ def start_bronze_loading(
     in a table beside bronze.
     """
     bronze = BatchLog(spark, bronze_path, LANDED_BRONZE).create_if_missing()
-    return run.for_each_batch(csv_files.stream_lines(spark, landing), partial(_load_bronze, bronze))
+    return run.for_each_batch(csv_files.stream_files(spark, landing), partial(_load_bronze, bronze))
 
 
-def _load_bronze(bronze: BatchLog, lines: DataFrame, batch_id: int, workspace: Workspace) -> None:
-    is_accepted = is_standard_header(F.col("header"))
-    files, seen = workspace.store_and_measure(
-        csv_files.file_headers(lines), refused=F.count_if(~is_accepted)
-    )
-    if seen["refused"]:
-        report = BatchLog(workspace.spark, refused_files_path(bronze.path), files.schema)
-        report.write(files.where(~is_accepted), batch_id)
-        log.warning("Refused %d file(s) for their header; see %s.", seen["refused"], report.path)
-    accepted = lines.join(files.where(is_accepted), "file_path")
-    bronze.write(to_bronze(with_record(accepted)), batch_id)
+def _load_bronze(bronze: BatchLog, files: DataFrame, batch_id: int, workspace: Workspace) -> None:
+    spark, paths = workspace.spark, csv_files.literal_paths(files)
+    lines, refused = csv_files.read_lines(spark, paths), csv_files.odd_headers(spark, paths)
+    if count := refused.count():
+        report = BatchLog(spark, refused_files_path(bronze.path), refused.schema)
+        report.write(refused, batch_id)
+        log.warning("Refused %d file(s) for their header; see %s.", count, report.path)
+    accepted = lines.join(refused, "file_path", "left_anti")
+    named = accepted.withColumn("file_name", csv_files.delivery_name(F.col("file_path")))
+    bronze.write(to_bronze(with_record(named)), batch_id)
 
 
 def read_landed_bronze(spark: SparkSession, bronze_path: str) -> DataFrame:
@@ -80,22 +69,22 @@ def start_lake_loading(
     """Carries each new CSV file through bronze and silver into gold, in a lake of its own.
 
     The three tables hold the rows that a full refresh would give, but a micro-batch costs only its
-    new files and the gold dates that they touch. Silver rows note their batch, so that a repeated
-    batch can take back what its first attempt appended.
+    new files. Silver rows note their batch, so that a repeated batch can take back what its first
+    attempt appended.
     """
     bronze = BatchLog(spark, lake.bronze, LANDED_BRONZE).create_if_missing()
     silver = silver_table(spark, lake.silver, LANDED_SILVER).create_if_missing()
-    gold = gold_table(spark, lake.gold, LIVE_GOLD).create_if_missing()
+    gold = LiveGold(spark, lake.gold).create_if_missing()
 
-    def load(lines: DataFrame, batch_id: int, workspace: Workspace) -> None:
-        _load_bronze(bronze, lines, batch_id, workspace)
+    def load(files: DataFrame, batch_id: int, workspace: Workspace) -> None:
+        _load_bronze(bronze, files, batch_id, workspace)
         cleaned = to_silver(bronze.read_batch(batch_id))
         if _is_repeated(spark, run, batch_id) and (dates := silver.partitions_of(cleaned)):
             silver.open_for_maintenance(dates).delete(cleaned.select("batch_id").distinct(), dates)
         silver.append(cleaned)
-        _load_gold(gold, cleaned, batch_id, workspace)
+        gold.add(cleaned, batch_id, workspace)
 
-    return run.for_each_batch(csv_files.stream_lines(spark, landing), load)
+    return run.for_each_batch(csv_files.stream_files(spark, landing), load)
 
 
 def start_silver_loading(messages: DataFrame, silver_path: str, run: StreamRun) -> StreamingQuery:
@@ -141,8 +130,13 @@ def start_silver_loading(messages: DataFrame, silver_path: str, run: StreamRun)
 def _withdraw(silver: Table, transactions: DataFrame) -> None:
     """Deletes transactions from silver, searching only the dates that their messages spanned."""
     silver.recover()
-    dates = F.explode(F.sequence("earliest_date", "latest_date")).alias("transaction_date")
-    spanned = silver.read_partitions(silver.partitions_of(transactions.select(dates)))
+    dates = (
+        transactions.select("earliest_date", "latest_date")
+        .distinct()
+        .withColumn("transaction_date", F.explode(F.lit(silver.partitions()).cast("array<date>")))
+        .where(F.col("transaction_date").between(F.col("earliest_date"), F.col("latest_date")))
+    )
+    spanned = silver.read_partitions(silver.partitions_of(dates))
     ids = transactions.select("transaction_id")
     if holding := silver.partitions_of(spanned.join(ids, "transaction_id", "left_semi")):
         silver.open_for_maintenance(holding).delete(ids, holding)
@@ -159,23 +153,12 @@ def _is_repeated(spark: SparkSession, run: StreamRun, batch_id: int) -> bool:
 def start_gold_loading(messages: DataFrame, gold_path: str, run: StreamRun) -> StreamingQuery:
     """Adds each micro-batch of valid messages onto the card-days of a gold table of its own.
 
-    The table is the only state, so a message may be arbitrarily late: it just rewrites its date.
-    Each row notes the last batch that it includes, so a repeated batch does not count twice.
+    The table is the only state, so a message may be arbitrarily late. :class:`LiveGold` reads it
+    with the additions that large dates have not yet taken in.
     """
-    gold = gold_table(messages.sparkSession, gold_path, LIVE_GOLD).create_if_missing()
+    gold = LiveGold(messages.sparkSession, gold_path).create_if_missing()
     needed = [*CARD_DAY, "amount", "is_high_risk", "risk_score"]
-    return run.for_each_batch(valid_messages(messages).select(*needed), partial(_load_gold, gold))
-
-
-def _load_gold(gold: Table, silver: DataFrame, batch_id: int, workspace: Workspace) -> None:
-    gold.recover()
-    features = card_daily_features(silver, F.count("risk_score").alias("scored_tx_count"))
-    additions = workspace.store(features.withColumn("batch_id", F.lit(batch_id).cast("long")))
-    if dates := gold.partitions_of(additions):
-        stored = gold.read_partitions(dates)
-        already_added = stored.where(F.col("batch_id") == batch_id)
-        parts = union_all([stored, additions.join(already_added, CARD_DAY, "left_anti")])
-        gold.rewrite(combine_card_days(parts, F.max("batch_id").alias("batch_id")), dates)
+    return run.for_each_batch(valid_messages(messages).select(*needed), gold.add)
 
 
 def start_dead_letter_routing(

@@ -7,15 +7,21 @@ own rows. Every row carries its ``batch_id``, and the last version of a key is t
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType, StructType
 
-from swipelake.functions.times import shifted, utc_date
+from swipelake.functions.times import end_of_day, shifted, utc_date
 from swipelake.operators.skew import join_summary
 from swipelake.schemas import record
 from swipelake.sources.tables import Table
 
+COMPACT_EVERY = 100
+SMALL_FILE_BYTES = 8 * 1024 * 1024
+MAX_LISTED_KEYS = 200
+
+_BATCH_STAMPS = record(written_in=LongType(), batch_id=LongType())
+
 
 def last_versions(logged: DataFrame, keys: Sequence[str]) -> DataFrame:
     """For each key, the row of the latest batch that wrote it, without the ``batch_id``."""
@@ -30,10 +36,10 @@ class BatchLog:
     def __init__(self, spark: SparkSession, path: str, schema: StructType):
         self.path = path.rstrip("/")
         self._columns = schema.names
-        self._table = Table(spark, path, record(*schema, batch_id=LongType()), "batch_id")
+        self._table = Table(spark, path, record(*schema, *_BATCH_STAMPS), "batch_id")
 
     def create_if_missing(self) -> "BatchLog":
-        self._table.create_if_missing()
+        self._table.create_if_missing().recover()
         return self
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
@@ -41,20 +47,39 @@ class BatchLog:
         rows.select(*self._columns).write.mode("overwrite").parquet(folder)
 
     def read(self) -> DataFrame:
-        """Everything that was written, for a stream whose rows are final."""
-        return self._table.read().drop("batch_id")
+        """Everything that was written, for a stream whose rows are final or are partial sums."""
+        return self._table.read().select(*self._columns)
 
     def read_batch(self, batch_id: int) -> DataFrame:
-        """The rows of one micro-batch, with its ``batch_id``."""
-        return self._table.read_partitions([str(batch_id)])
+        """The rows of the current micro-batch, with its ``batch_id``."""
+        return self._table.read_partitions([str(batch_id)]).drop("written_in")
 
     def latest(self, keys: Sequence[str]) -> DataFrame:
         """The current version of each key, for a stream that revises its rows."""
-        return last_versions(self._table.read(), keys)
+        written_in = F.coalesce("written_in", "batch_id").alias("batch_id")
+        return last_versions(self._table.read().select(*self._columns, written_in), keys)
+
+
+def compact_batches(spark: SparkSession, path: str) -> None:
+    """Merges the folders of a :class:`BatchLog` whose stream is stopped, keeping every row.
+
+    The last batch keeps its folder, since the stream may repeat it. The others move into one, where
+    ``written_in`` tells their batch.
+    """
+    table = Table(spark, path, _BATCH_STAMPS, "batch_id").open_for_maintenance()
+    if table.partition_by != "batch_id":
+        raise ValueError(f"{path} does not have one folder for each micro-batch.")
+    batches = sorted(map(int, table.partitions()))
+    if len(batches) > 2:
+        stamps = {
+            "written_in": F.coalesce("written_in", "batch_id"),
+            "batch_id": F.greatest("batch_id", F.lit(batches[-2])),
+        }
+        table.rewrite(table.read().withColumns(stamps), partitions=None)
 
 
 class DailyLog:
-    """A log by the UTC day of a time column, which a job reads back as its memory.
+    """A log by the UTC day of a time column, which a job reads back by ``key`` as its memory.
 
     The state store holds all state of a key in one task and forgets what a watermark has passed.
     This memory is a table, so the operators that split hot keys can work on it, and a lagging
@@ -62,39 +87,73 @@ class DailyLog:
     appends equal rows again, so readers group by key.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, time: str):
-        self._time = time
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, key: str, time: str):
+        self._key, self._time = key, time
         logged = record(*schema, batch_id=LongType(), day=DateType())
         self._table = Table(spark, path, logged, "day")
 
     def create_if_missing(self) -> "DailyLog":
-        self._table.create_if_missing()
+        self._table.create_if_missing().recover()
         return self
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
+        """Logs the rows. As this may compact the log, use what was recalled from it first."""
         stamps = {"batch_id": F.lit(batch_id).cast("long"), "day": utc_date(self._time)}
         self._table.append(rows.withColumns(stamps))
+        if (batch_id + 1) % COMPACT_EVERY == 0:
+            self.compact()
+
+    def compact(self) -> None:
+        """Merges the small files of all days but the newest, and sorts their rows by key."""
+        crowded = F.col("files") > F.col("bytes") / SMALL_FILE_BYTES + 2
+        newest = max(self._table.partitions(), default=None)
+        days = set(self._table.partitions_of(self._table.file_totals().where(crowded))) - {newest}
+
+        def by_key(rows: DataFrame) -> DataFrame:
+            return rows.hint("rebalance", "day").sortWithinPartitions("day", self._key)
+
+        if days:
+            self._table.rewrite(self._table.read_partitions(days), sorted(days), by_key)
 
     def latest(self, keys: Sequence[str]) -> DataFrame:
         """The current version of each key, for a stream that revises its rows."""
         return last_versions(self._table.read().drop("day"), keys)
 
-    def recall(self, batch: DataFrame, batch_id: int, key: str, reach: timedelta) -> DataFrame:
-        """What earlier batches logged for the batch's keys, within ``reach`` of each key's rows."""
-        if not self._table.partitions():
+    def recall(
+        self, asking: DataFrame, batch_id: int, since: Column, until: Column | None = None
+    ) -> DataFrame:
+        """What earlier batches logged for the key of each asking row, over that row's period.
+
+        Both ends are included, and without ``until`` the period has no end. More rows of these keys
+        may come with them. A few keys are passed to the scan, which then skips sorted row groups.
+        """
+        stored, key, time = self._table.partitions(), self._key, F.col(self._time)
+        if not stored:
             return self._table.read_partitions([]).drop("day")
-        time = F.col(self._time)
-        start, end = shifted(time, -reach), shifted(time, reach)
+        days = F.lit(stored).cast("array<date>")
+        until = end_of_day(F.array_max(days)) if until is None else until
+        periods = asking.select(key, since.alias("_from"), until.alias("_until"))
         earliest_by_day = dict(
-            batch.withColumn("day", F.explode(F.sequence(utc_date(start), utc_date(end))))
+            periods.groupBy(utc_date("_from").alias("first"), utc_date("_until").alias("last"))
+            .agg(F.min(F.unix_micros("_from")).alias("earliest"))
+            .withColumn("day", F.explode(days))
+            .where(F.col("day").between(F.col("first"), F.col("last")))
             .groupBy(F.col("day").cast("string"))
-            .agg(F.min(F.unix_micros(start)))
+            .min("earliest")
             .collect()
         )
         earliest = F.timestamp_micros(F.lit(min(earliest_by_day.values(), default=0)))
         nearby = self._table.read_partitions(earliest_by_day).drop("day")
         nearby = nearby.where((time >= earliest) & (F.col("batch_id") < batch_id))
+        if len(listed := asking.select(key).take(MAX_LISTED_KEYS + 1)) <= MAX_LISTED_KEYS:
+            nearby = nearby.where(F.col(key).isin(list({row[key] for row in listed})))
+
+        spans = periods.groupBy(key).agg(
+            F.min("_from").alias("_from"), F.max("_until").alias("_until")
+        )
+        in_span = time.between(F.col("_from"), F.col("_until"))
+        return join_summary(nearby, spans, key).where(in_span).select(*nearby.columns)
 
-        periods = batch.groupBy(key).agg(F.min(start).alias("_from"), F.max(end).alias("_until"))
-        in_period = time.between(F.col("_from"), F.col("_until"))
-        return join_summary(nearby, periods, key).where(in_period).select(*nearby.columns)
+    def recall_around(self, batch: DataFrame, batch_id: int, reach: timedelta) -> DataFrame:
+        """:meth:`recall` within ``reach`` before and after each row of the batch."""
+        return self.recall(batch, batch_id, shifted(self._time, -reach), shifted(self._time, reach))

@@ -12,10 +12,23 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DoubleType, LongType, StringType, TimestampType
 
 from swipelake.functions import risk
-from swipelake.functions.times import DAY, HOUR, MINUTE, interval_text, seconds_between
+from swipelake.functions.times import (
+    HOUR,
+    MINUTE,
+    interval_text,
+    micros,
+    seconds_between,
+    time_slice,
+)
 from swipelake.operators.common import union_all
-from swipelake.operators.messages import timely_messages, with_rejection_reason
-from swipelake.operators.patterns import USE, rapid_uses
+from swipelake.operators.messages import timely_messages, valid_messages, with_rejection_reason
+from swipelake.operators.patterns import (
+    MIN_TRAVEL_TIME,
+    USE,
+    in_person_visits,
+    rapid_uses,
+    revised_hops,
+)
 from swipelake.schemas import SILVER, record
 from swipelake.streaming.logs import BatchLog, DailyLog
 from swipelake.streaming.runtime import StreamRun
@@ -36,6 +49,15 @@ MERCHANT_WINDOW = record(
 
 VELOCITY_ALERT = record(*(SILVER[name] for name in USE), tx_count_10m=LongType())
 
+COUNTRY_HOP = record(
+    card_id=StringType(),
+    from_time=TimestampType(),
+    from_country=StringType(),
+    to_time=TimestampType(),
+    to_country=StringType(),
+    gap_seconds=DoubleType(),
+)
+
 FEED_HEALTH = record(
     hour_start=TimestampType(),
     message_count=LongType(),
@@ -52,42 +74,32 @@ def start_merchant_windows(
     run: StreamRun,
     length: timedelta = HOUR,
     slide: timedelta = 15 * MINUTE,
-    partition_lag: timedelta = HOUR,
 ) -> StreamingQuery:
-    """Keeps each merchant's traffic and risk over sliding windows, reporting them as they change.
+    """Logs what each micro-batch adds to each merchant's traffic and risk over sliding windows.
 
-    A window's state is released once broker time has passed it by the allowed delay plus
-    ``partition_lag``, the most that one partition of the topic may trail another when read.
+    There is no state and no watermark, so a partition of the topic may lag by any time.
     """
-    patience = interval_text(MAX_DELAY + partition_lag)
-    sales = (
-        timely_messages(messages, MAX_DELAY)
-        .where(F.col("merchant").isNotNull())
-        .withWatermark("event_time_utc_ts", patience)
-    )
-    # One event dated in the future would push an event-time watermark past all honest ones. Spark
-    # goes by the slower of two watermarks, so broker time is added as a second one without rows.
-    broker_clock = (
-        messages.select(F.col("msg_time").alias("event_time_utc_ts"))
-        .withWatermark("event_time_utc_ts", patience)
-        .where(F.col("event_time_utc_ts").isNull())
-    )
+    sales = timely_messages(messages, MAX_DELAY).where(F.col("merchant").isNotNull())
     window = F.window("event_time_utc_ts", interval_text(length), interval_text(slide))
-    windows = (
-        union_all([sales, broker_clock])
-        .groupBy("merchant", window)
-        .agg(*risk.volume_measures(), F.max("risk_score").alias("max_risk_score"))
-        .withColumns({"window_start": F.col("window.start"), "window_end": F.col("window.end")})
-    )
-    reports = BatchLog(messages.sparkSession, output, MERCHANT_WINDOW).create_if_missing()
-    return run.for_each_batch(
-        windows, lambda batch, batch_id, _: reports.write(batch, batch_id), mode="update"
-    )
+    edges = {"window_start": F.col("window.start"), "window_end": F.col("window.end")}
+    parts = BatchLog(messages.sparkSession, output, MERCHANT_WINDOW).create_if_missing()
+
+    def add(batch: DataFrame, batch_id: int, _: Workspace) -> None:
+        sums = batch.groupBy("merchant", window).agg(
+            *risk.volume_measures(), F.max("risk_score").alias("max_risk_score")
+        )
+        parts.write(sums.withColumns(edges), batch_id)
+
+    needed = ["merchant", "event_time_utc_ts", "amount", "is_high_risk", "risk_score"]
+    return run.for_each_batch(sales.select(*needed), add)
 
 
 def read_merchant_windows(spark: SparkSession, output: str) -> DataFrame:
-    """Every window as it stands now, open ones included."""
-    return BatchLog(spark, output, MERCHANT_WINDOW).latest(["merchant", "window_start"])
+    """Every window as it stands now, open ones included. A filter on time reaches the scan."""
+    parts = BatchLog(spark, output, MERCHANT_WINDOW).read()
+    return parts.groupBy("merchant", "window_start", "window_end").agg(
+        *risk.summed_volume_measures(), F.max("max_risk_score").alias("max_risk_score")
+    )
 
 
 def start_velocity_alerts(
@@ -98,15 +110,15 @@ def start_velocity_alerts(
     A use that arrives out of order also counts for the uses after it, whose alerts are then raised
     or written again with a higher count. A resent message counts once.
     """
-    spark = messages.sparkSession
+    spark, time = messages.sparkSession, "event_time_utc_ts"
     uses = timely_messages(messages, MAX_DELAY).select(*USE)
-    memory = DailyLog(spark, f"{run.checkpoint}/memory", uses.schema, "event_time_utc_ts")
+    memory = DailyLog(spark, f"{run.checkpoint}/memory", uses.schema, "card_id", time)
     memory.create_if_missing()
     alerts = BatchLog(spark, output, VELOCITY_ALERT).create_if_missing()
 
     def count(batch: DataFrame, batch_id: int, workspace: Workspace) -> None:
         batch = workspace.store(batch.distinct())
-        earlier = memory.recall(batch, batch_id, "card_id", VELOCITY_SPAN)
+        earlier = memory.recall_around(batch, batch_id, VELOCITY_SPAN)
         nearby = union_all([batch, earlier]).select(*USE, F.isnull("batch_id").alias("is_new"))
         rapid = rapid_uses(nearby, VELOCITY_SPAN, min_uses, workspace)
         alerts.write(rapid.toDF(*VELOCITY_ALERT.names), batch_id)
@@ -120,35 +132,65 @@ def read_velocity_alerts(spark: SparkSession, output: str) -> DataFrame:
     return BatchLog(spark, output, VELOCITY_ALERT).latest(USE)
 
 
-def start_feed_health(
-    messages: DataFrame, output: str, run: StreamRun, partition_lag: timedelta = DAY
+def start_country_hops(
+    messages: DataFrame, output: str, run: StreamRun, within: timedelta = MIN_TRAVEL_TIME
 ) -> StreamingQuery:
+    """Alerts when a card is used in person in two countries ``within`` too short a time.
+
+    A visit may arrive any time late. It is judged together with the visit after it, whose alert is
+    then written again, or withdrawn by a row without ``from_time``.
+    """
+    spark, time = messages.sparkSession, "event_time_utc_ts"
+    visits = in_person_visits(valid_messages(messages))
+    memory = DailyLog(spark, f"{run.checkpoint}/memory", visits.schema, "card_id", time)
+    memory.create_if_missing()
+    alerts = BatchLog(spark, output, COUNTRY_HOP).create_if_missing()
+
+    def judge(batch: DataFrame, batch_id: int, workspace: Workspace) -> None:
+        batch = workspace.store(batch.distinct())
+        known = workspace.store(memory.recall_around(batch, batch_id, within))
+        alerts.write(revised_hops(known, batch, within, workspace), batch_id)
+        memory.append(batch, batch_id)
+
+    return run.for_each_batch(visits, judge)
+
+
+def read_country_hops(spark: SparkSession, output: str) -> DataFrame:
+    """The alerts that stand now."""
+    latest = BatchLog(spark, output, COUNTRY_HOP).latest(["card_id", "to_time", "to_country"])
+    return latest.where(F.col("from_time").isNotNull())
+
+
+def start_feed_health(messages: DataFrame, output: str, run: StreamRun) -> StreamingQuery:
     """Counts each hour's unusable, late and flagged messages, to notice when a sender breaks.
 
-    Hours are those of the broker, so unreadable messages have one too. The state is one row for
-    each hour within ``partition_lag`` of the newest message.
+    Hours are those of the broker, so unreadable messages have one too. Each micro-batch logs its
+    own counts, so a message counts however late it is read.
     """
-    is_usable = F.col("reason").isNull()
-    delay = F.when(is_usable, seconds_between("event_time_utc_ts", "msg_time"))
-    hours = (
-        with_rejection_reason(messages)
-        .withWatermark("msg_time", interval_text(partition_lag))
-        .groupBy(F.window("msg_time", interval_text(HOUR)))
-        .agg(
+    is_usable, delay = F.col("is_usable"), F.col("delay")
+    judged = with_rejection_reason(messages).select(
+        F.timestamp_micros(time_slice("msg_time", HOUR) * micros(HOUR)).alias("hour_start"),
+        F.col("reason").isNull().alias("is_usable"),
+        seconds_between("event_time_utc_ts", "msg_time").alias("delay"),
+        "is_high_risk",
+    )
+    parts = BatchLog(messages.sparkSession, output, FEED_HEALTH).create_if_missing()
+
+    def add(batch: DataFrame, batch_id: int, _: Workspace) -> None:
+        counts = batch.groupBy("hour_start").agg(
             F.count("*").alias("message_count"),
             F.count_if(~is_usable).alias("unusable_count"),
-            F.count_if(delay > MAX_DELAY.total_seconds()).alias("late_count"),
+            F.count_if(is_usable & (delay > MAX_DELAY.total_seconds())).alias("late_count"),
             F.count_if(risk.is_flagged()).alias("high_risk_count"),
-            F.max(delay).alias("max_delay_seconds"),
+            F.max(F.when(is_usable, delay)).alias("max_delay_seconds"),
         )
-        .withColumn("hour_start", F.col("window.start"))
-    )
-    reports = BatchLog(messages.sparkSession, output, FEED_HEALTH).create_if_missing()
-    return run.for_each_batch(
-        hours, lambda batch, batch_id, _: reports.write(batch, batch_id), mode="update"
-    )
+        parts.write(counts, batch_id)
+
+    return run.for_each_batch(judged, add)
 
 
 def read_feed_health(spark: SparkSession, output: str) -> DataFrame:
     """Every hour with messages as it stands now, the current one included."""
-    return BatchLog(spark, output, FEED_HEALTH).latest(["hour_start"])
+    counts = [F.sum(name).alias(name) for name in FEED_HEALTH.names if name.endswith("_count")]
+    hours = BatchLog(spark, output, FEED_HEALTH).read().groupBy("hour_start")
+    return hours.agg(*counts, F.max("max_delay_seconds").alias("max_delay_seconds"))

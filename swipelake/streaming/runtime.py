@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from swipelake.functions.times import interval_text
-from swipelake.sources.topics import Topic
+from swipelake.printing import print_rows
+from swipelake.sources.topics import Topic, connector_required
 from swipelake.workspace import Workspace
 
 BatchHandler = Callable[[DataFrame, int, Workspace], None]
@@ -18,14 +19,18 @@ BatchHandler = Callable[[DataFrame, int, Workspace], None]
 class StreamRun:
     """Where a job keeps its progress, and how often it looks for new input.
 
-    Without an ``interval`` the job processes what has arrived and then stops.
+    Without an ``interval`` the job processes what has arrived and then stops. With ``one_batch``
+    it stops after a single batch: an unfinished one if there is one, else all that has arrived.
     """
 
     checkpoint: str
     interval: timedelta | None = None
+    one_batch: bool = False
 
     def writer(self, rows: DataFrame) -> DataStreamWriter:
         writer = rows.writeStream.option("checkpointLocation", self.checkpoint)
+        if self.one_batch:
+            return writer.trigger(once=True)
         if self.interval is None:
             return writer.trigger(availableNow=True)
         return writer.trigger(processingTime=interval_text(self.interval))
@@ -35,13 +40,14 @@ class StreamRun:
         return self.writer(rows).format("parquet").start(path)
 
     def to_console(self, rows: DataFrame) -> StreamingQuery:
-        """Prints a preview of each micro-batch, values uncut."""
-        return self.writer(rows).format("console").option("truncate", False).start()
+        """Prints every row of each micro-batch, values uncut."""
+        return self.for_each_batch(rows, lambda batch, *_: print_rows(batch))
 
     def to_topic(self, messages: DataFrame, topic: Topic) -> StreamingQuery:
         """Publishes each ``msg_value``: exactly once to a folder, at least once to Kafka."""
         writer = self.writer(topic.outgoing(messages)).format(topic.sink_format)
-        return writer.options(**topic.sink_options()).start()
+        with connector_required(messages.sparkSession):
+            return writer.options(**topic.sink_options()).start()
 
     def for_each_batch(
         self, rows: DataFrame, handle: BatchHandler, mode: str = "append"

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from swipelake.models.registry import ModelRegistry
+from swipelake.operators.layers import card_daily_features
 from swipelake.operators.messages import valid_messages
 from swipelake.plans.medallion import Lake, refresh_lake
 from swipelake.queries import streams
@@ -17,11 +18,12 @@ from swipelake.sources.archive import FEEDS, feed_path, read_feed
 from swipelake.sources.csv_files import export_transactions
 from swipelake.sources.tables import bronze_table, gold_table, silver_table, stream_parquet
 from swipelake.sources.topics import FolderTopic, StartAt
-from swipelake.streaming import alerts, loading, monitors, scoring
+from swipelake.streaming import alerts, loading, logs, monitors, scoring
+from swipelake.streaming.gold import LiveGold
 from swipelake.streaming.replay import split_at
 from swipelake.streaming.runtime import StreamRun
 from tests.comparing import assert_matches_sql, assert_same_rows, dicts_of, rows_of
-from tests.samples import at, data_files, feed, message, raw, transaction
+from tests.samples import at, data_files, feed, message, raw, silver, transaction
 
 # These fall inside bursts of the awkward archive, so windows and cases straddle them.
 CUTS = [at(days=9, seconds=61), at(days=14, seconds=300)]
@@ -87,6 +89,16 @@ def test_latest_skips_nothing_after_a_first_start_on_an_empty_topic(spark, rig,
     assert rows_of(written) == [("while stopped", 2)]
 
 
+def test_a_stop_just_after_skipping_the_backlog_does_not_skip_again(spark, rig):
+    for offset, name in enumerate(["backlog", "while stopped"]):
+        rig.deliver(message(offset, transaction(name, is_high_risk=1)))
+        job = alerts.start_alerts(spark, rig.topic, rig.output, rig.run, StartAt.LATEST)
+        job.awaitTermination()
+        Path(rig.run.checkpoint, "starts", "1").unlink()
+    written = alerts.read_alerts(spark, rig.output).select("transaction_id")
+    assert rows_of(written) == [("while stopped",)]
+
+
 def test_silver_keeps_the_first_message_even_if_it_is_read_last(spark, rig):
     deliveries = rig.by_partition()
     rig.replay(lambda rows: loading.start_silver_loading(rows, rig.output, rig.run), deliveries)
@@ -118,6 +130,26 @@ def test_gold(spark, rig):
     assert rewritten == {"transaction_date=2024-03-03"}
 
 
+def test_a_small_batch_does_not_rewrite_a_large_date(spark, rig, workspace, monkeypatch):
+    monkeypatch.setattr("swipelake.streaming.gold.SMALL_DATE_BYTES", 0)
+    live = LiveGold(spark, rig.output).create_if_missing()
+    many = [transaction(card_id=f"C{n**5}", amount=n + 0.5) for n in range(5000)]
+    few = [transaction(card_id="C1", risk_score=None), transaction(card_id="new")]
+
+    def add(rows, batch_id):
+        before = data_files(rig.output)
+        live.add(silver(spark, rows), batch_id, workspace)
+        return data_files(rig.output) != before
+
+    assert [add(many, 0), add(few, 1), add(few, 1)] == [True, False, False]
+    assert_same_rows(live.read(), card_daily_features(silver(spark, many + few)))
+    assert [add(many, 2), add(few, 3), add(few, 3), add(few, 4)] == [False, True, False, False]
+    live.fold()
+    expected = rows_of(card_daily_features(silver(spark, many * 2 + few * 3)))
+    assert_same_rows(gold_table(spark, rig.output).read(), expected)
+    assert_same_rows(live.read(), expected)
+
+
 def test_every_message_is_passed_on_or_a_dead_letter(spark, rig):
     rig.replay(lambda rows: loading.start_dead_letter_routing(rows, rig.side, rig.output, rig.run))
     dead = loading.read_dead_letters(spark, rig.output)
@@ -127,19 +159,42 @@ def test_every_message_is_passed_on_or_a_dead_letter(spark, rig):
     assert_same_rows(routed, rig.messages.select(*POSITION.names))
 
 
-def test_merchant_windows_survive_events_dated_in_the_future(spark, rig):
-    rig.replay(lambda rows: monitors.start_merchant_windows(rows, rig.output, rig.run))
+@pytest.mark.parametrize("in_order", [True, False])
+def test_merchant_windows(spark, rig, in_order):
+    deliveries = None if in_order else rig.by_partition()
+    rig.replay(lambda rows: monitors.start_merchant_windows(rows, rig.output, rig.run), deliveries)
     windows = monitors.read_merchant_windows(spark, rig.output)
     rig.check(windows, streams.STREAM_MERCHANT_RISK_WINDOWS_SQL)
+    assert not Path(rig.run.checkpoint, "state").exists()
+
+
+def test_country_hops_with_lagging_partitions_and_compacted_logs(spark, rig, monkeypatch):
+    monkeypatch.setattr(logs, "COMPACT_EVERY", 1)
+    deliveries = [rig.messages.where(F.col("msg_partition") == n) for n in (3, 1, 0, 2)]
+
+    def start(rows):
+        if Path(rig.output).exists():
+            logs.compact_batches(spark, rig.output)
+        return monitors.start_country_hops(rows, rig.output, rig.run)
+
+    rig.replay(start, deliveries)
+    logs.compact_batches(spark, rig.output)
+    rig.check(monitors.read_country_hops(spark, rig.output), streams.STREAM_CARD_COUNTRY_HOPS_SQL)
+    assert {path.parent.name for path in data_files(rig.output)} == {"batch_id=2", "batch_id=3"}
+    *closed_days, _ = sorted(Path(rig.run.checkpoint, "memory").glob("day=*"))
+    assert max(len(data_files(day)) for day in closed_days) <= 2
 
 
-def test_merchant_windows_release_their_state(spark, tmp_path, awkward_archive):
-    rig = Rig(spark, tmp_path, awkward_archive)
-    rig.deliver(*(message(day, transaction(when=at(days=day)), at(days=day)) for day in range(10)))
-    query = monitors.start_merchant_windows(rig.topic.stream(spark), rig.output, rig.run)
-    query.awaitTermination()
-    assert monitors.read_merchant_windows(spark, rig.output).count() == 40
-    assert query.lastProgress["stateOperators"][0]["numRowsTotal"] == 4
+def test_a_late_visit_changes_and_withdraws_hops(spark, rig):
+    def visit(minute, country):
+        rig.deliver(message(minute, transaction(when=at(minutes=minute), country=country)))
+        monitors.start_country_hops(rig.topic.stream(spark), rig.output, rig.run).awaitTermination()
+        hops = monitors.read_country_hops(spark, rig.output)
+        return rows_of(hops.select("from_country", "to_country", "gap_seconds"))
+
+    assert visit(60, "DE") == []
+    assert visit(-60, "US") == [("US", "DE", 7200.0)]
+    assert visit(0, "DE") == [("US", "DE", 3600.0)]
 
 
 @pytest.mark.parametrize("in_order", [True, False])
@@ -150,17 +205,21 @@ def test_velocity_alerts(spark, rig, in_order):
     rig.check(raised, streams.STREAM_CARD_VELOCITY_ALERTS_SQL)
 
 
-def test_alert_cases(spark, rig):
-    rig.replay(lambda rows: alerts.start_alert_cases(rows, rig.output, rig.run))
+@pytest.mark.parametrize("in_order", [True, False])
+def test_alert_cases(spark, rig, in_order):
+    deliveries = None if in_order else rig.by_partition()
+    rig.replay(lambda rows: alerts.start_alert_cases(rows, rig.output, rig.run), deliveries)
     rig.check(alerts.read_alert_cases(spark, rig.output), streams.STREAM_ALERT_CASES_SQL)
 
 
-def test_an_alert_from_a_lagging_partition_opens_its_case_earlier(spark, rig):
-    for partition, hour in enumerate([5, 3]):
+def test_a_late_alert_opens_its_case_earlier_and_so_splits_it(spark, rig):
+    for partition, hour in enumerate([2, 24.5, 0]):
         rig.deliver(message(0, transaction(is_high_risk=1), at(hours=hour), partition))
         alerts.start_alert_cases(rig.topic.stream(spark), rig.output, rig.run).awaitTermination()
-    cases = alerts.read_alert_cases(spark, rig.output)
-    assert rows_of(cases) == [("C1", at(hours=3), at(hours=5), 2, 10.0)]
+    assert_same_rows(
+        alerts.read_alert_cases(spark, rig.output),
+        [("C1", at(), at(hours=2), 2, 10.0), ("C1", at(hours=24.5), at(hours=24.5), 1, 10.0)],
+    )
 
 
 @pytest.mark.parametrize("chargeback_order", [1, -1])
@@ -185,15 +244,33 @@ def test_blocked_card_alerts(spark, rig):
     rig.check(uses, streams.STREAM_BLOCKED_CARD_USE_SQL)
 
 
+def test_card_updates_are_read_again_only_when_they_change(spark, rig, stored_steps):
+    for offset, blocked in enumerate(["C2", None, "C1"]):
+        if blocked:
+            update = {"card_id": blocked, "changed_at": at(), "card_status": "BLOCKED"}
+            feed(spark, "card_updates", [update]).write.mode("append").parquet(rig.side)
+        if not offset:
+            running = StreamRun(rig.run.checkpoint, timedelta(0))
+            arrived = rig.topic.stream(spark)
+            job = alerts.start_blocked_card_alerts(arrived, rig.side, rig.output, running)
+        rig.deliver(message(offset, transaction()))
+        job.processAllAvailable()
+    job.stop()
+    assert sum("update_id" in step.columns for step in stored_steps) == 2
+    uses = alerts.read_blocked_card_alerts(spark, rig.output)
+    assert rows_of(uses.select("msg_offset")) == [(2,)]
+
+
 def test_each_landed_file_reaches_bronze_once(spark, rig):
     landing = Path(rig.topic.path)
     content = ",".join(TRANSACTION.names) + "\nT1,C1,U1,Shop,5,USD,US,POS,2024-03-01,0,0.0\n"
-    for name, text in {"a.csv": content, "bad.csv": content[1:], "resent.csv": content}.items():
+    files = {"a[1]*.csv": content, "bad.csv": content[1:], "resent.csv": content, "empty.csv": ""}
+    for name, text in files.items():
         (landing / name).write_text(text)
         loading.start_bronze_loading(spark, str(landing), rig.output, rig.run).awaitTermination()
         rig.forget_last_commit()
     loaded = loading.read_landed_bronze(spark, rig.output).select("file_name")
-    assert sorted(rows_of(loaded)) == [("a.csv",), ("resent.csv",)]
+    assert sorted(rows_of(loaded)) == [("a[1]*.csv",), ("resent.csv",)]
     refused = spark.read.parquet(f"{rig.output}_refused_files").select("file_name")
     assert rows_of(refused) == [("bad.csv",)]
 
@@ -227,8 +304,10 @@ def test_a_streamed_lake_equals_a_full_refresh(spark, rig):
         assert_same_rows(one, other)
 
 
-def test_feed_health(spark, rig):
-    rig.replay(lambda rows: monitors.start_feed_health(rows, rig.output, rig.run))
+@pytest.mark.parametrize("in_order", [True, False])
+def test_feed_health(spark, rig, in_order):
+    deliveries = None if in_order else rig.by_partition()
+    rig.replay(lambda rows: monitors.start_feed_health(rows, rig.output, rig.run), deliveries)
     rig.check(monitors.read_feed_health(spark, rig.output), streams.STREAM_FEED_HEALTH_SQL)
 
 
@@ -257,8 +336,17 @@ def test_only_a_better_model_goes_live_and_scores_like_a_batch(spark, rig, large
     )
 
 
-def test_model_refresh_scores_every_message_once(spark, archive):
+def test_model_refresh_scores_every_message_and_sees_every_chargeback(spark, archive, monkeypatch):
+    challenge, seen = ModelRegistry.challenge, []
+
+    def count_and_challenge(registry, version, rows, chargebacks, moment):
+        seen.append(chargebacks.count())
+        return challenge(registry, version, rows, chargebacks, moment)
+
+    monkeypatch.setattr(ModelRegistry, "challenge", count_and_challenge)
     scores = streams.stream_model_refresh(spark, archive)
+    assert seen[-1] == read_feed(spark, archive, "chargebacks").count()
+    assert scores.where("model_version = 0").agg(F.avg("fraud_probability")).first()[0] < 0.05
     valid = valid_messages(read_feed(spark, archive, "topic_messages"))
     assert_same_rows(scores.select(*POSITION.names), valid.select(*POSITION.names))
     for row in dicts_of(scores):
