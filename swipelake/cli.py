@@ -10,20 +10,26 @@ from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from swipelake.functions.risk import FRAUD_RATE
 from swipelake.models.fraud import labelled_as_of, train_transaction_model
 from swipelake.operators.card_profiles import closed_cards
 from swipelake.operators.layers import raw_to_silver, score_transactions
-from swipelake.plans import ingest, maintenance, medallion
+from swipelake.operators.reports import NAMED_REPORTS
+from swipelake.plans import exports, ingest, maintenance, medallion, retention
+from swipelake.printing import print_rows
 from swipelake.queries.catalog import all_queries
 from swipelake.schemas import TRANSACTION
 from swipelake.session import build_session
 from swipelake.sources import csv_files
 from swipelake.sources.archive import FEEDS
+from swipelake.sources.filesystem import Location
 from swipelake.sources.tables import silver_table, stream_parquet
 from swipelake.sources.topics import DEFAULT_TOPIC, FolderTopic, StartAt, open_topic
 from swipelake.streaming import alerts, loading, monitors, scoring
+from swipelake.streaming.gold import LiveGold
+from swipelake.streaming.logs import compact_batches
 from swipelake.streaming.runtime import StreamRun
 
 PREVIEW_ROWS = 50
@@ -52,6 +58,11 @@ OPTIONS: dict[str, dict] = {
     "corrections": {"help": "Parquet table of corrections"},
     "card_updates": {"help": "Parquet table of the issuer's card updates"},
     "chargebacks": {"help": "Parquet table of chargebacks"},
+    "rates": {"help": "Parquet table of exchange rates"},
+    "secret_file": {"help": "file that holds the secret; a final line break is not part of it"},
+    "expired": {"help": "folder of the archive for transactions past their retention date"},
+    "cutoff": {"help": "first date that stays live", "type": date.fromisoformat},
+    "report": {"help": "name of the report", "choices": list(NAMED_REPORTS)},
     "rejects": {"help": "folder for what the job turns away"},
     "output": {"help": "folder for the result; where optional, the default is to print it"},
     "model": {"help": "file of the saved model"},
@@ -83,13 +94,13 @@ def _deliver(result: DataFrame, output: str | None) -> None:
     if output:
         result.write.parquet(output)
     else:
-        result.show(PREVIEW_ROWS, truncate=False)
+        print_rows(result)
 
 
 def _print_ingest(result: ingest.IngestResult) -> None:
     print(f"bronze: wrote {result.rows} rows, refused {result.refused_count} files")
     if result.refused_count:
-        result.refused_files.read().show(PREVIEW_ROWS, truncate=False)
+        print_rows(result.refused_files.read())
 
 
 @command
@@ -125,9 +136,9 @@ def build_silver(spark, bronze, silver):
 
 
 @command
-def build_silver_with_gate(spark, transactions, silver, rejects):
+def build_silver_with_gate(spark, transactions, silver, rejects, output=None):
     """Replace silver from the days of landing that pass the quality gate; hold back the others."""
-    _deliver(ingest.gate_deliveries(spark.read.parquet(transactions), silver, rejects), None)
+    _deliver(ingest.gate_deliveries(spark.read.parquet(transactions), silver, rejects), output)
 
 
 @command
@@ -158,17 +169,17 @@ def refresh_gold_dates(spark, silver, gold, first, last):
 
 
 @command
-def merge_late_arrivals(spark, transactions, gold, since):
-    """Update the card-days of gold that have newly landed transactions."""
-    silver = raw_to_silver(spark.read.parquet(transactions))
-    maintenance.merge_late_arrivals(silver, gold, since).groupBy("merge_action").count().show()
+def merge_late_arrivals(spark, transactions, silver, gold, since):
+    """Update from silver the card-days of gold that have newly landed transactions."""
+    arrivals = raw_to_silver(spark.read.parquet(transactions).where(F.col("landed_at") >= since))
+    maintenance.merge_late_arrivals(arrivals, silver, gold).groupBy("merge_action").count().show()
 
 
 @command
-def repair_gold(spark, silver, gold):
+def repair_gold(spark, silver, gold, output=None):
     """Find the dates on which gold disagrees with silver and recompute them."""
     compared = maintenance.repair_stale_dates(silver_table(spark, silver).read(), gold)
-    _deliver(compared.where("is_stale"), None)
+    _deliver(compared.where("is_stale"), output)
 
 
 @command
@@ -178,9 +189,29 @@ def apply_corrections(spark, corrections, silver):
 
 
 @command
-def compact_silver(spark, silver):
+def compact_silver(spark, silver, output=None):
     """Merge the small files of silver."""
-    _deliver(maintenance.compact(silver_table(spark, silver)), None)
+    _deliver(maintenance.compact(silver_table(spark, silver)), output)
+
+
+@command
+def compact_stream_output(spark, table):
+    """Merge the folders that a stopped stream wrote for each of its micro-batches."""
+    compact_batches(spark, table)
+
+
+@command
+def fold_gold(spark, gold):
+    """Fold the pending additions of a stopped gold stream into its table."""
+    LiveGold(spark, gold).fold()
+
+
+@command
+def apply_retention(spark, lake, expired, cutoff, output=None):
+    """Move older transactions from bronze and silver to an archive; gold keeps their dates."""
+    layers = medallion.Lake.under(lake)
+    retention.apply_retention(spark, layers, expired, cutoff)
+    _deliver(retention.holdings(spark, layers, expired), output)
 
 
 @command
@@ -196,6 +227,12 @@ def reports(spark, gold, output=None):
     _deliver(medallion.report_on_gold(spark, gold), output)
 
 
+@command
+def report(spark, gold, report, output=None):
+    """Run one standard report over gold, with all its columns."""
+    _deliver(medallion.run_report(spark, gold, report), output)
+
+
 @command
 def preview(spark, table, rows=PREVIEW_ROWS):
     """Print the columns and the first rows of a stored table."""
@@ -215,7 +252,22 @@ def score(spark, transactions, output=None, fraud_rate=FRAUD_RATE):
 def export_csv(spark, transactions, output):
     """Write transactions as CSV files that build-bronze can read."""
     written = csv_files.export_transactions(spark.read.parquet(transactions), output)
-    print(f"exported {written} rows")
+    print(f"exported {written.rows} rows, {written.rows_with_line_breaks} with line breaks")
+
+
+@command
+def export_tokenised(spark, silver, output, secret_file):
+    """Export silver with keyed tokens in place of transaction, card and customer ids."""
+    secret = Location(spark, secret_file).read_text().removesuffix("\n")
+    exports.export_tokenised(spark, silver, output, secret)
+
+
+@command
+def convert_to_usd(spark, silver, rates, output):
+    """Write silver with each amount in US dollars at the rate of its day."""
+    rows = silver_table(spark, silver).read()
+    written = exports.convert_to_usd(rows, spark.read.parquet(rates), output)
+    print(f"wrote {written.rows} rows, {written.unconverted} left unconverted")
 
 
 @command
@@ -344,6 +396,12 @@ def stream_velocity_alerts(messages, run, output):
     return monitors.start_velocity_alerts(messages, output, run)
 
 
+@topic_consumer
+def stream_country_hops(messages, run, output):
+    """Alert when a card is used in person in two countries within two hours."""
+    return monitors.start_country_hops(messages, output, run)
+
+
 @topic_consumer
 def stream_alert_cases(messages, run, output):
     """Bundle each card's alerts into cases of 24 hours."""

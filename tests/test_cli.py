@@ -3,6 +3,7 @@
 import pytest
 
 from swipelake import cli
+from swipelake.operators.messages import alert_messages
 from swipelake.queries.catalog import all_queries
 from swipelake.sources.archive import feed_path
 from swipelake.streaming.alerts import read_alerts
@@ -50,7 +51,8 @@ def run(spark, tmp_path, capsys):
 
 
 def test_from_unscored_payments_to_reports(spark, run, tmp_path):
-    assert run("export-csv --transactions @/scored --output @/landing") == "exported 4 rows\n"
+    exported = run("export-csv --transactions @/scored --output @/landing")
+    assert exported == "exported 4 rows, 0 with line breaks\n"
     steps = run("refresh --landing @/landing --lake @/lake").splitlines()
     written = ["bronze: wrote 4 rows", "silver: wrote 3 rows", "gold: wrote 3 rows"]
     assert [step.split(" in ")[0] for step in steps] == written
@@ -64,6 +66,7 @@ def test_from_unscored_payments_to_reports(spark, run, tmp_path):
     run("reports --gold @/lake/gold --output @/reports")
     top_cards = spark.read.parquet(str(tmp_path / "reports")).where("report = 'top_cards'")
     assert_same_rows(top_cards.select("card_id", "report_value"), [("C1", 2010.0), ("C2", 1500.0)])
+    assert "has_extreme_risk" in run("report --gold @/lake/gold --report top_high_risk_card_days")
 
 
 def test_from_unscored_payments_to_alerts(spark, run, tmp_path):
@@ -76,12 +79,24 @@ def test_from_unscored_payments_to_alerts(spark, run, tmp_path):
     assert rows_of(health.select("message_count", "unusable_count")) == [(4, 1)]
 
 
+def test_every_alert_and_every_row_of_a_report_is_printed(spark, run, sample_archive):
+    topic = feed_path(sample_archive, "topic_messages")
+    printed = run(f"stream-alerts --broker {topic} --checkpoint @/progress --every once")
+    alerts = alert_messages(spark.read.parquet(topic)).count()
+    assert len(printed.strip().splitlines()) - 1 == alerts > 100
+
+    feed = feed_path(sample_archive, "raw_transactions")
+    printed = run(f"build-silver-with-gate --transactions {feed} --silver @/s --rejects @/r")
+    assert printed.count("|2024-") >= 60
+
+
 @pytest.fixture
 def count(spark, tmp_path):
     return lambda table: spark.read.parquet(str(tmp_path / table)).count()
 
 
-def test_building_and_maintaining_the_layers_one_by_one(run, count):
+def test_building_and_maintaining_the_layers_one_by_one(run, count, tmp_path):
+    (tmp_path / "secret").write_text("made up for the test\n")
     bronze, silver, gold = (f"--{layer} @/lake/{layer}" for layer in ("bronze", "silver", "gold"))
     feed = "--transactions @/raw_transactions.parquet"
     corrections = "--corrections @/transaction_corrections.parquet"
@@ -96,11 +111,15 @@ def test_building_and_maintaining_the_layers_one_by_one(run, count):
         (f"build-silver-with-gate {feed} {silver} --rejects @/held", "silver", 2),
         (f"build-gold {silver} {gold}", "gold", 2),
         (f"refresh-silver-dates {bronze} {silver} {first_day}", "silver", 3),
-        (f"merge-late-arrivals {feed} {gold} --since 2024-03-01", "gold", 3),
+        (f"merge-late-arrivals {feed} {silver} {gold} --since 2024-03-01", "gold", 3),
         (f"apply-corrections {corrections} {silver}", "silver", 2),
         (f"compact-silver {silver}", "silver", 2),
         (f"repair-gold {silver} {gold}", "gold", 2),
         ("purge-closed-cards --card-updates @/card_updates.parquet --lake @/lake", "gold", 1),
+        (f"convert-to-usd {silver} --rates @/exchange_rates.parquet --output @/lake/usd", "usd", 1),
+        (f"export-tokenised {silver} --secret-file @/secret --output @/lake/out", "out", 1),
+        ("apply-retention --lake @/lake --expired @/old --cutoff 2024-04-01", "silver", 0),
+        (f"build-gold {silver} {gold}", "gold", 1),
     ]:
         run(line)
         assert count(f"lake/{layer}") == rows, line
@@ -119,6 +138,9 @@ def test_every_stream_starts_and_writes_its_table(run, count):
     assert written_by("publisher", "--transactions @/unscored_transactions.parquet --broker") == 4
     assert written_by("silver", f"{topic} --per-batch 1 --silver") == 5
     assert written_by("gold", f"{topic} --gold") == 1
+    run("fold-gold --gold @/gold")
+    assert written_by("country-hops", f"{topic} --output") == 0
+    run("compact-stream-output --table @/country-hops")
     assert written_by("dead-letters", f"{topic} --output @/passed --rejects") == 1
     assert written_by("merchant-windows", f"{topic} --output") == 4
     assert written_by("velocity-alerts", f"{topic} --output") == 5
@@ -156,5 +178,5 @@ def test_every_subcommand_explains_itself(capsys):
 
 
 def test_a_time_without_an_offset_is_utc():
-    line = "merge-late-arrivals --transactions t --gold g --since 2024-03-15T12:00"
+    line = "merge-late-arrivals --transactions t --silver s --gold g --since 2024-03-15T12:00"
     assert cli.build_parser().parse_args(line.split()).since == at(days=14, hours=12)
