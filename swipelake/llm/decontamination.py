@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 from swipelake.llm.documents import as_lookup, document_key, without
 from swipelake.workspace import Workspace
 
-TOKEN = r"[\p{L}\p{M}]+|[0-9]+(?:[.,][0-9]+){0,8}|[%$€£¥°]"
+TOKEN = r"[\p{L}\p{M}]+|[0-9]+(?:[.,][0-9]+){0,8}|[%$€£¥°+=×÷^]"
 
 # A template token is one of these placeholders, or else the hash of a lower-cased word.
-NUMBER, NAME, UNIT = 1, 2, 3
+SLOTS = NUMBER, NAME, UNIT = 1, 2, 3
 
 NUMBER_WORDS = """
     zero one two three four five six seven eight nine ten eleven twelve thirteen fourteen fifteen
@@ -127,22 +127,19 @@ def _template_token(token: Column, word: Column) -> Column:
     )
 
 
-def _is_slot(template_token: Column) -> Column:
-    return template_token.between(NUMBER, UNIT)
-
-
 def _windows(texts: DataFrame, size: int) -> DataFrame:
     """Replaces ``text`` by its windows: ``start``, ``hash``, ``words`` and ``template``.
 
-    A window that is mostly slots would fit any table of figures or list of names, so it is hashed
-    by its words and only matches a true copy.
+    A window that is all slots, or mostly slots of one type, would fit any table of figures or list
+    of names. It is hashed by its words, so that it only matches a true copy.
     """
     others = [name for name in texts.columns if name != "text"]
     # Upper-casing turns ß into SS, and lower-casing does not turn it back.
     spelled = F.replace("text", F.lit("ß"), F.lit("ss"))
     members = [F.get("template", F.col("start") + offset) for offset in range(size)]
     words, template = (F.slice(name, F.col("start") + 1, size) for name in ("words", "template"))
-    mostly_slots = sum(_is_slot(member).cast("int") for member in members) * 2 > size
+    of_type = [sum((member == slot).cast("int") for member in members) for slot in SLOTS]
+    is_vague = (sum(of_type) == size) | (F.greatest(*of_type) * 2 > size)
     return (
         texts.select(*others, F.regexp_extract_all(spelled, F.lit(TOKEN), 0).alias("tokens"))
         .withColumn("words", F.transform("tokens", lambda token: F.lower(token)))
@@ -153,7 +150,7 @@ def _windows(texts: DataFrame, size: int) -> DataFrame:
         .select(
             *others,
             "start",
-            F.when(mostly_slots, F.xxhash64(words)).otherwise(F.xxhash64(*members)).alias("hash"),
+            F.when(is_vague, F.xxhash64(words)).otherwise(F.xxhash64(*members)).alias("hash"),
             words.alias("words"),
             template.alias("template"),
             F.size("template").alias("tokens"),
@@ -162,11 +159,11 @@ def _windows(texts: DataFrame, size: int) -> DataFrame:
 
 
 def _item_windows(benchmark: DataFrame, size: int) -> DataFrame:
-    """The windows of each item as written, and as they look in a copy that is all in one case."""
+    """The windows of each item as written, and as they look in one case or in title case."""
     spellings = benchmark.select(
         "item_id",
         F.xxhash64("item_id", "text").alias("item"),
-        F.explode(F.array("text", F.lower("text"))).alias("text"),
+        F.explode(F.array("text", F.lower("text"), F.initcap("text"))).alias("text"),
     )
     renamed = {name: f"item_{name}" for name in ("start", "words", "template", "tokens")}
     return _windows(spellings, size).distinct().withColumnsRenamed(renamed)
@@ -193,7 +190,7 @@ def _occurrences(hits: DataFrame, size: int) -> DataFrame:
         return F.size(F.collect_set(F.when(among, value))).cast("long")
 
     position, pair = F.col("item_start") + F.col("offset"), F.col("pair")
-    is_slot = _is_slot(pair.item_template)
+    is_slot = pair.item_template.isin(*SLOTS)
     values = distinct(pair.item_words, is_slot)
     repeats = distinct(position, is_slot) - values
     conflicts = distinct(F.struct(pair.item_words, pair.words), is_slot) - values

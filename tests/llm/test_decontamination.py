@@ -21,6 +21,7 @@ LEAKS = {
     "copy": question(),
     "upper case": question().upper(),
     "lower case without punctuation": question().lower().replace(",", "").replace("?", ""),
+    "title case": question().title(),
     "wrapped": question().replace(" ", "\n  "),
     "other values": question("Zoë", "Ravi", "twelve", "1,200", "miles"),
     "two variants": question("Zoë", n="7") + " " + question("Ravi", "Zoë", n="9"),
@@ -58,6 +59,13 @@ def test_a_slot_only_takes_values_of_its_type(spark):
     assert [found[n]["contaminated"] for n in range(3)] == [True, False, False]
 
 
+def test_a_question_that_is_mostly_slots_of_several_types(spark):
+    item = "Alice ran 5 km in 30 minutes. Bob ran 7 km in 45 minutes. Who was faster?"
+    variant = "Zoë ran 12 miles in 2 hours. Li ran 20 miles in three hours. Who was faster?"
+    found = by_id(find_contamination(numbered(spark, [variant]), benchmark(spark, item)))[0]
+    assert (found["coverage"], found["changed_slots"]) == (1.0, 10)
+
+
 def test_a_run_of_numbers_only_matches_the_same_numbers(spark):
     series, other = (" ".join(str(n * step) for n in range(20)) for step in (3, 7))
     found = by_id(find_contamination(numbered(spark, [series, other]), benchmark(spark, series)))
