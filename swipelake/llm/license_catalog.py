@@ -105,9 +105,13 @@ SENTENCES = {
     "NO_LIABILITY": "in no event (?:shall|will) .{1,200} liable",
 }
 
+# The GNU licences may be granted in a version "or later", by this phrase just after the notice.
+OR_LATER = "(?<=> )(?:of the license )?or(?: at your option)?(?: any)? later"
+OPEN_ENDED_FAMILIES = ("AGPL", "LGPL", "GPL", "GFDL")
+
 
 class Rule(NamedTuple):
-    """A licence holds if these sentences follow each other; ``?`` marks optional ones."""
+    """A licence holds if these sentences follow each other; ``?`` and ``*`` are as in patterns."""
 
     license: str
     category: str

@@ -57,7 +57,10 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
 
 
 def _patterns_and_rules() -> tuple[dict[str, str], list[Rule]]:
-    """Adds to the catalogue a sentence and a rule for the notice of each family and version."""
+    """Adds to the catalogue a sentence and a rule for the notice of each family and version.
+
+    A notice takes in later mentions of its family, such as where to find a copy of the licence.
+    """
     patterns, notices = dict(catalog.SENTENCES), []
     for family in catalog.FAMILIES:
         for version in (*family.versions, ""):
@@ -65,7 +68,12 @@ def _patterns_and_rules() -> tuple[dict[str, str], list[Rule]]:
             number = version.replace(".0", "(?: 0)?").replace(".", " ")
             suffix = f"(?: license)?(?: either)?(?: version)? {number}" if version else ""
             patterns[f"NOTICE_{name}"] = family.pattern + suffix
-            notices.append(Rule(name, family.category, f"NOTICE_{name}"))
+            mentions = f"NOTICE_{family.name}*"
+            if version and family.name in catalog.OPEN_ENDED_FAMILIES:
+                sequence = f"NOTICE_{name} OR_LATER {mentions}"
+                notices.append(Rule(f"{name}-or-later", family.category, sequence))
+            notices.append(Rule(name, family.category, f"NOTICE_{name} {mentions}"))
+    patterns["OR_LATER"] = catalog.OR_LATER
     return patterns, [*catalog.TEXT_RULES, *notices, *catalog.RESERVATION_RULES]
 
 
@@ -88,17 +96,13 @@ def _identify(sentence: Column, patterns: dict[str, str]) -> Column:
 def _apply_rules(sentences: Column, rules: list[Rule]) -> Column:
     """The sequence as text, with ``[licence]`` where a rule matched and ``<identifier>`` elsewhere.
 
-    Any rule may begin with copyright lines. A notice with a version also takes in later mentions of
-    its family, such as where to find a copy of the licence.
+    Any rule may begin with copyright lines.
     """
     preamble = "(?:(?<!<COPYRIGHT>)(?:<COPYRIGHT>)++(?:<RIGHTS_RESERVED>)?)?"
-    families = {f"{f.name}-{version}": f.name for f in catalog.FAMILIES for version in f.versions}
     replacements = {}
     for rule in rules:
-        steps = [step.partition("?") for step in rule.sequence.split()]
-        pattern = "".join(f"(?:<{re.escape(name)}>){optional}" for name, optional, _ in steps)
-        if family := families.get(rule.license):
-            pattern += f"(?:<NOTICE_{family}>)*+"
+        steps = re.findall(r"([^ ?*]+)([?*]?)", rule.sequence)
+        pattern = "".join(f"(?:<{re.escape(name)}>){times}" for name, times in steps)
         replacements[preamble + pattern] = f"[{rule.license}]"
     sequence = F.concat(F.lit("<"), F.array_join(sentences, "><"), F.lit(">"))
     return F.when(F.size(sentences) > 0, _replace_in_turn(sequence, replacements)).otherwise("")

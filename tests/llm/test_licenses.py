@@ -39,10 +39,10 @@ CASES = [
     ("Creative Commons Attribution-Share Alike 3.0 licence", ["CC-BY-SA-3.0"], "copyleft"),
     ("Subject to the Mozilla Public License, v. 2.0.", ["MPL-2.0"], "weak-copyleft"),
     ("SPDX-License-Identifier: MIT OR Apache-2.0", ["MIT", "Apache-2.0"], "permissive"),
-    ("Dual licensed under the MIT license and GPLv2+.", ["MIT", "GPL-2.0"], "copyleft"),
+    ("Dual licensed under the MIT license and GPLv2+.", ["MIT", "GPL-2.0-or-later"], "copyleft"),
     ("This text is dedicated to the public domain.", ["LicenseRef-Public-Domain"], "public-domain"),
-    (GNU.format("", 2), ["GPL-2.0"], "copyleft"),
-    (GNU.format("Lesser ", 2.1), ["LGPL-2.1"], "weak-copyleft"),
+    (GNU.format("", 2), ["GPL-2.0-or-later"], "copyleft"),
+    (GNU.format("Lesser ", 2.1), ["LGPL-2.1-or-later"], "weak-copyleft"),
     (commented(BSD), ["BSD-3-Clause"], "permissive"),
     (commented(BSD[:4] + BSD[5:]), ["BSD-2-Clause"], "permissive"),
     (commented([BSD[3], BSD[2], BSD[1]]), [], "unknown"),
