@@ -5,15 +5,19 @@ All but the last return the columns that they were given. The operators that the
 nulls, empty texts, repeated rows and empty tables are treated.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from swipelake.llm.decontamination import drop_contaminated
 from swipelake.llm.mixing import cycling_weights, plan_mix
 from swipelake.llm.quality import drop_low_quality
 from swipelake.llm.queries import SHARDS, SOURCE_WEIGHTS, read_corpus_table
-from swipelake.llm.sharding import assign_shards
+from swipelake.llm.sharding import assign_shards, write_shards
 from swipelake.llm.simhash import drop_near_duplicates
-from swipelake.workspace import Workspace
+from swipelake.session import build_session
+from swipelake.workspace import Workspace, step_workspaces
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -52,7 +56,21 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The sharded corpus. Each stage is written to the shared folder and read back by the next."""
-    workspace, docs = Workspace(spark, "corpus"), read_corpus_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = workspace.store(stage(spark, docs, sf_dir))
-    return docs
+    *earlier, last = (stage for _, stage in STAGES)
+    docs = read_corpus_table(spark, sf_dir, "documents")
+    with step_workspaces(spark, "stage") as workspaces:
+        for stage in earlier:
+            docs = next(workspaces).store(stage(spark, docs, sf_dir))
+        return Workspace(spark, "corpus").store(last(spark, docs, sf_dir))
+
+
+def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("corpus", help="folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="new folder for the shards")
+    options = parser.parse_args(argv)
+    write_shards(run(spark or build_session("corpus pipeline"), options.corpus), options.output)
+
+
+if __name__ == "__main__":
+    main()
