@@ -27,7 +27,8 @@ def corpus(spark, tmp_path_factory):
 
 
 def test_only_clean_originals_reach_the_shards_in_their_proportions(spark, corpus):
-    rows = dicts_of(corpus_pipeline.run(spark, corpus))
+    corpus_pipeline.main([corpus, f"{corpus}/shards"], spark)
+    rows = dicts_of(spark.read.parquet(f"{corpus}/shards"))
     assert {row["doc_id"] for row in rows} <= set(CLEAN)
     assert all(row["text"] == prose(row["doc_id"], 300) for row in rows)
     assert Counter(row["source"] for row in rows) == {"web": 30, "books": 30}

@@ -12,6 +12,7 @@ import pytest
 
 import swipelake
 from swipelake.llm import queries
+from swipelake.llm.__main__ import main
 from swipelake.sources.archive import feed_path
 from tests.comparing import assert_same_rows, rows_of
 from tests.llm.corpus import by_id
@@ -61,6 +62,12 @@ def test_quality_agrees_with_the_labels(spark, sample_archive):
     assert fmean(kept for quality, kept in rows if quality == 0) < 0.15
 
 
+def test_the_command_line_writes_a_query(spark, sample_archive, docs, tmp_path):
+    main(["document_licenses", sample_archive, str(tmp_path / "out")], spark)
+    found = by_id(spark.read.parquet(str(tmp_path / "out")).where("license = 'MIT'"))
+    assert found.keys() == {n for n, doc in docs.items() if "MIT License" in doc["text"]} != set()
+
+
 def test_workers_need_no_installed_copy_of_the_package(sample_archive, tmp_path):
     script = f"""
 import sys
