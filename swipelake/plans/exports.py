@@ -10,7 +10,7 @@ from swipelake.operators.currencies import with_usd_amounts
 from swipelake.operators.tokens import tokenise_ids
 from swipelake.schemas import SILVER
 from swipelake.sources.tables import Table, silver_table
-from swipelake.workspace import Workspace, observe
+from swipelake.workspace import Workspace
 
 log = logging.getLogger(__name__)
 
@@ -26,13 +26,10 @@ class Conversion(NamedTuple):
 def convert_to_usd(silver: DataFrame, rates: DataFrame, output: str) -> Conversion:
     """Replaces ``output`` with the silver rows and their amounts in dollars, by date."""
     with Workspace(silver.sparkSession, "rates") as workspace:
-        converted, observation = observe(
-            with_usd_amounts(silver.select(*SILVER.names), rates, workspace),
-            unconverted=F.count_if(F.isnull("amount_usd")),
-        )
+        converted = with_usd_amounts(silver.select(*SILVER.names), rates, workspace)
         table = silver_table(silver.sparkSession, output, converted.schema)
         rows = table.overwrite(converted)
-    result = Conversion(table, rows, observation.get["unconverted"] if rows else 0)
+    result = Conversion(table, rows, table.read().where(F.isnull("amount_usd")).count())
     log.info("Wrote %d row(s) to %s, %d without a rate.", rows, output, result.unconverted)
     return result
 
