@@ -20,7 +20,7 @@ _SEAL = f"s{secrets.token_hex(8)}"
 _FRAME = record(**{_SEAL: ArrayType(TRANSACTION)}, closed=BooleanType(), doubtful_text=StringType())
 
 _JSON_STRING = r'"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u\p{XDigit}{4})*+"'
-_ONLY_SOUND_STRINGS = rf'\A(?:[^"]++|{_JSON_STRING})*+\z'
+_ONLY_SOUND_STRINGS = rf"\A(?:[^\"']++|{_JSON_STRING})*+\z"
 
 
 def encode_transaction() -> Column:
@@ -54,13 +54,13 @@ def parse_frame(value: Column) -> Column:
 def framed_transaction(frame: Column) -> Column:
     """The transaction in a parsed frame; null unless the message was exactly one JSON object.
 
-    The parser skips a broken string just as it skips a field of the wrong type, so the few
-    messages in which it skipped anything get a second look.
+    The parser skips a broken string or a stray bracket just as it skips a field of the wrong type,
+    so the few messages in which it skipped anything get a second look.
     """
-    has_sound_strings = F.coalesce(frame["doubtful_text"].rlike(_ONLY_SOUND_STRINGS), F.lit(True))
-    values = frame[_SEAL]
+    values, doubtful = frame[_SEAL], frame["doubtful_text"]
+    is_sound = doubtful.rlike(_ONLY_SOUND_STRINGS) & F.json_object_keys(doubtful).isNotNull()
     is_sealed = frame["closed"] & (F.size(values) == 2) & (F.get(values, 1)["card_id"] == _SEAL)
-    return F.when(is_sealed & has_sound_strings, F.get(values, 0))
+    return F.when(is_sealed & (doubtful.isNull() | is_sound), F.get(values, 0))
 
 
 def may_be_flagged(value: Column) -> Column:

@@ -2,6 +2,7 @@
 
 import json
 import math
+import random
 
 import pytest
 
@@ -77,6 +78,27 @@ def test_unreadable_messages_raise_no_alert_and_are_dead_letters(spark):
     assert set(rows_of(with_rejection_reason(messages).select("reason"))) == {("MALFORMED",)}
 
 
+def test_damaged_messages_are_readable_exactly_if_they_are_still_an_object(spark):
+    draw, pieces = random.Random(0), [*'{}[]",:\\ 1e-', "", "],", '"x":', "null", '"a":[{']
+    whole = json.dumps({"card_id": "C1", "amount": 5.5, "merchant": {"a": [1]}, "is_high_risk": 1})
+
+    def damaged(text):
+        for _ in range(draw.randint(1, 3)):
+            at = draw.randrange(len(text) + 1)
+            text = text[:at] + draw.choice(pieces) + text[at + draw.randrange(2) :]
+        return text.encode()
+
+    def is_object(value):
+        try:
+            return isinstance(json.loads(value), dict)
+        except ValueError:
+            return False
+
+    values = [damaged(whole) for _ in range(20_000)]
+    verdicts = zip(values, decoded(spark, values))
+    assert [value for value, (readable, _) in verdicts if readable != is_object(value)] == []
+
+
 def test_a_missing_kafka_connector_says_what_to_add(spark):
     topic = KafkaTopic("broker.invalid:9092")
     with pytest.raises(ConnectorMissing, match="--packages org.apache.spark:spark-sql-kafka"):

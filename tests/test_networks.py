@@ -168,11 +168,10 @@ def test_similar_pairs_on_the_sample(spark, large_archive):
     assert {pair for pair in expected if pair[3] == 1.0} <= set(found) <= set(expected)
 
 
-@pytest.mark.parametrize(("profiles", "hashes"), [(0, 3), (20_000, 4), (2_000_000_000, 11)])
-def test_bands_lengthen_with_the_cards_and_miss_no_more_pairs(profiles, hashes):
-    bands, length = similarity.signature_shape(profiles, 0.7)
-    assert length == hashes
-    assert (1 - 0.7**length) ** bands <= similarity.MISS_PROBABILITY
+@pytest.mark.parametrize("hashes", [3, similarity.HASHES_PER_BAND, 11])
+def test_longer_bands_miss_no_more_pairs(hashes):
+    bands, missed_by_one = similarity.bands_needed(hashes, 0.7), 1 - 0.7**hashes
+    assert missed_by_one**bands <= similarity.MISS_PROBABILITY < missed_by_one ** (bands - 1)
 
 
 def test_similar_pairs_with_crowds_of_equal_and_nearly_equal_cards(spark, monkeypatch):
