@@ -17,6 +17,7 @@ from swipelake.operators.quality import control_totals
 from swipelake.plans.medallion import Lake, is_open_date
 from swipelake.schemas import CARD_DAY, SILVER, record
 from swipelake.sources.tables import Table, bronze_table, gold_table, silver_table
+from swipelake.streaming.gold import LiveGold
 from swipelake.workspace import Workspace
 
 CORRECTED_SILVER = record(*SILVER, corrected=BooleanType())
@@ -144,6 +145,7 @@ def purge_cards(cards: DataFrame, lake: Lake) -> DataFrame:
     again. The job fails if a row is found, or if a killed write left files that cannot be searched.
     """
     spark = cards.sparkSession
+    LiveGold(spark, lake.gold).fold()
     layers = {
         "bronze_rows": bronze_table(spark, lake.bronze).open_for_maintenance(),
         "silver_rows": silver_table(spark, lake.silver).open_for_maintenance(),

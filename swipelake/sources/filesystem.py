@@ -13,14 +13,18 @@ _WRITE_BYTES = 1024 * 1024
 class Location:
     """A file or folder on a Hadoop-compatible file system: local disk, HDFS or an object store."""
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, parent: "Location | None" = None):
         self.spark = spark
         self.path = path.rstrip("/")
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(self.path)
-        self._fs = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+        if parent:
+            self._path = parent._path.suffix(self.path.removeprefix(parent.path))
+            self._fs = parent._fs
+        else:
+            self._path = spark._jvm.org.apache.hadoop.fs.Path(self.path)
+            self._fs = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
     def __truediv__(self, name: str) -> "Location":
-        return Location(self.spark, f"{self.path}/{name}")
+        return Location(self.spark, f"{self.path}/{name}", self)
 
     def qualified_path(self) -> str:
         """The path with its file system, so that it means the same to every reader."""
@@ -75,7 +79,7 @@ class OwnedFolder(Location):
     """A uniquely named folder made by this process: the only kind of path the library removes."""
 
     def __init__(self, parent: Location, label: str):
-        super().__init__(parent.spark, f"{parent.path}/{label}-{uuid.uuid4().hex}")
+        super().__init__(parent.spark, f"{parent.path}/{label}-{uuid.uuid4().hex}", parent)
         self.make_folder()
 
     def remove(self) -> None:

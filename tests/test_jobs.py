@@ -18,6 +18,7 @@ from swipelake.queries.inputs import silver_rows
 from swipelake.schemas import SILVER
 from swipelake.sources.csv_files import export_transactions
 from swipelake.sources.tables import Table, bronze_table, gold_table, silver_table
+from swipelake.streaming.gold import LiveGold
 from tests.comparing import assert_matches_sql, assert_same_rows, dicts_of, plan_of, rows_of
 from tests.samples import at, data_files, feed, raw, silver, transaction
 
@@ -142,6 +143,15 @@ def test_a_purge_leaves_no_file_with_the_card(spark, lake, tmp_path):
     assert rows_of(remaining) == [("C1",)] * (3 + 3 + 2)
 
 
+def test_a_purge_reaches_rows_that_wait_to_be_folded_into_gold(spark, lake, workspace, monkeypatch):
+    monkeypatch.setattr("swipelake.streaming.gold.SMALL_DATE_BYTES", 0)
+    live = LiveGold(spark, lake.gold).create_if_missing()
+    live.add(silver(spark, [transaction(card_id="C7")]), 0, workspace)
+    removed = maintenance.purge_cards(feed(spark, "card_updates", [{"card_id": "C7"}]), lake)
+    assert rows_of(removed) == [("C7", 0, 0, 1)]
+    assert live.read().where("card_id = 'C7'").isEmpty()
+
+
 def test_a_purge_fails_while_a_stopped_job_keeps_a_copy(spark, lake, monkeypatch):
     table = silver_table(spark, lake.silver)
     with monkeypatch.context() as patch, pytest.raises(OSError):
