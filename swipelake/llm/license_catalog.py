@@ -27,6 +27,9 @@ CUES = (
 # An examined sentence with one of these words is UNKNOWN if no pattern fits it.
 LEGAL_WORDS = "licensed under|license (?:agreement|terms|identifier)|under the .{1,60} license"
 
+# A sentence that names a licence grants it if it has one of these words, or little but the name.
+GRANTING_WORDS = "under|subject to|governed|covered|licensed|identifier|COPYRIGHT"
+
 # Spellings, replaced in this order before punctuation is dropped.
 SPELLINGS = {
     "licenc": "licens",
@@ -70,8 +73,8 @@ FAMILIES = (
     Family(
         "Apache", "permissive", r"apache(?: software)?(?: license|(?= (?:version )?\d))", ("2.0",)
     ),
-    Family("MIT", "permissive", "(?:mit license|(?:under(?: the)?|license(?: identifier)?) mit)"),
-    Family("ISC", "permissive", "(?:isc license|license(?: identifier)? isc)"),
+    Family("MIT", "permissive", "(?:mit license|(?<=under |under the |license |identifier )mit)"),
+    Family("ISC", "permissive", "(?:isc license|(?<=license |identifier )isc)"),
     Family("BSD-3-Clause", "permissive", "(?:bsd 3 clause|(?:3 clause|new|modified) bsd)"),
     Family("BSD-2-Clause", "permissive", "(?:bsd 2 clause|(?:2 clause|simplified) bsd)"),
     Family("BSD", "permissive", "bsd(?: style)? license"),
@@ -86,7 +89,7 @@ FAMILIES = (
 
 # Sentences other than those that name a family, by identifier.
 SENTENCES = {
-    "COPYRIGHT": r"copyright \d{4}",
+    "COPYRIGHT": r"copyright (?:\d{4}|c|copyright)",
     "RIGHTS_RESERVED": "all rights reserved",
     "CONFIDENTIAL": "proprietary and confidential|confidential and proprietary",
     "NO_COPYING": "(?:no part of .{1,80} may|may not) be (?:reproduced|copied) .{0,200}permission",
@@ -107,11 +110,11 @@ SENTENCES = {
 
 # The GNU licences may be granted in a version "or later", by this phrase just after the notice.
 OR_LATER = "(?<=> )(?:of the license )?or(?: at your option)?(?: any)? later"
-OPEN_ENDED_FAMILIES = ("AGPL", "LGPL", "GPL", "GFDL")
+GNU_FAMILIES = ("AGPL", "LGPL", "GPL", "GFDL")
 
 
 class Rule(NamedTuple):
-    """A licence holds if these sentences follow each other; ``?`` and ``*`` are as in patterns."""
+    """A licence holds if these sentences follow each other, with ``|?*`` as in patterns."""
 
     license: str
     category: str

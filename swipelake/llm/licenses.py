@@ -5,6 +5,7 @@ known licence sentences. Ordered rules are then matched against the sequence of
 it is column expressions in one scan, and a text without any cue costs only a substring search.
 """
 
+import json
 import re
 from functools import reduce
 from operator import or_
@@ -16,7 +17,8 @@ from swipelake.llm import license_catalog as catalog
 from swipelake.llm.license_catalog import Rule
 from swipelake.operators.common import with_column_once
 
-UNKNOWN = "UNKNOWN"
+# Identifiers of a legal sentence that is not known, and of one that only talks about a licence.
+UNKNOWN, MENTION = "UNKNOWN", "MENTION"
 
 # Lines are often wrapped inside a sentence, so only a blank line ends one without punctuation.
 _SENTENCE_END = r"(?<!\bv|\bver|\binc|\bltd|\bco)[.!?][\"')\]]?\s|\n[ \t\r*#/;-]*+\n"
@@ -27,7 +29,7 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
     """For each row: ``doc_id``, its ``licenses``, and the ``license`` and ``category`` that bind.
 
     ``licenses`` is in the order of the text. The one that binds is the most restrictive, and of
-    equals the first by name. ``sentences`` lists the identifiers that were recognised, and
+    equals the first. ``sentences`` lists the identifiers that were recognised, and
     ``unmatched`` those that no rule used. Without a licence, the category is ``unknown`` if there
     are such sentences and ``none`` if not.
 
@@ -44,7 +46,7 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
 
     licenses = F.array_distinct(F.regexp_extract_all("matched", F.lit(r"\[(.*?)\]")))
     unmatched = F.regexp_extract_all("matched", F.lit("<(.*?)>"))
-    binding = _most_restrictive(F.col("matched"), rules)
+    binding = _most_restrictive(licenses, rules)
     unlicensed = F.when(F.size(unmatched) > 0, "unknown").otherwise("none")
     return matched.select(
         "doc_id",
@@ -59,20 +61,23 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
 def _patterns_and_rules() -> tuple[dict[str, str], list[Rule]]:
     """Adds to the catalogue a sentence and a rule for the notice of each family and version.
 
-    A notice takes in later mentions of its family, such as where to find a copy of the licence.
+    A notice takes in the mentions that follow it, such as where to find a copy of the licence.
     """
     patterns, notices = dict(catalog.SENTENCES), []
     for family in catalog.FAMILIES:
+        is_gnu = family.name in catalog.GNU_FAMILIES
+        kin = [f"NOTICE_{name}" for name in (catalog.GNU_FAMILIES if is_gnu else [family.name])]
+        mentions = "|".join([*kin, MENTION]) + "*"
         for version in (*family.versions, ""):
             name = f"{family.name}-{version}" if version else family.name
             number = version.replace(".0", "(?: 0)?").replace(".", " ")
             suffix = f"(?: license)?(?: either)?(?: version)? {number}" if version else ""
             patterns[f"NOTICE_{name}"] = family.pattern + suffix
-            mentions = f"NOTICE_{family.name}*"
-            if version and family.name in catalog.OPEN_ENDED_FAMILIES:
+            if version and is_gnu:
                 sequence = f"NOTICE_{name} OR_LATER {mentions}"
                 notices.append(Rule(f"{name}-or-later", family.category, sequence))
-            notices.append(Rule(name, family.category, f"NOTICE_{name} {mentions}"))
+            sequel = mentions if version else f"{MENTION}*"
+            notices.append(Rule(name, family.category, f"NOTICE_{name} {sequel}"))
     patterns["OR_LATER"] = catalog.OR_LATER
     return patterns, [*catalog.TEXT_RULES, *notices, *catalog.RESERVATION_RULES]
 
@@ -89,8 +94,14 @@ def _identify(sentence: Column, patterns: dict[str, str]) -> Column:
     """The identifiers in a sentence, in order. Each phrase is replaced, so it is matched once."""
     normal = _replace_in_turn(sentence, catalog.SPELLINGS | {"[^a-z0-9]+": " ", _DENIAL: ""})
     marks = {rf"\b(?:{pattern})\b": f"<{name}>" for name, pattern in patterns.items()}
-    unknown = {f"^(?!.*<).*?(?:{catalog.LEGAL_WORDS})": f"<{UNKNOWN}>"}
-    return F.regexp_extract_all(_replace_in_turn(normal, marks | unknown), F.lit("<(.*?)>"))
+    doubts = {
+        # A tilde marks a sentence of five or more other words, none of which grants anything.
+        # A name without a version in such a sentence is only a mention.
+        rf"^(?!.*\b(?:{catalog.GRANTING_WORDS})\b)(?:.*?\b[a-z]+\b){{5}}.*": "$0~",
+        "<NOTICE_[^>0-9]*>(?=.*~)": f"<{MENTION}>",
+        f"^(?!.*<).*?(?:{catalog.LEGAL_WORDS})": f"<{UNKNOWN}>",
+    }
+    return F.regexp_extract_all(_replace_in_turn(normal, marks | doubts), F.lit("<(.*?)>"))
 
 
 def _apply_rules(sentences: Column, rules: list[Rule]) -> Column:
@@ -102,20 +113,18 @@ def _apply_rules(sentences: Column, rules: list[Rule]) -> Column:
     replacements = {}
     for rule in rules:
         steps = re.findall(r"([^ ?*]+)([?*]?)", rule.sequence)
-        pattern = "".join(f"(?:<{re.escape(name)}>){times}" for name, times in steps)
+        pattern = "".join(f"(?:<(?:{names})>){times and times + '+'}" for names, times in steps)
         replacements[preamble + pattern] = f"[{rule.license}]"
     sequence = F.concat(F.lit("<"), F.array_join(sentences, "><"), F.lit(">"))
     return F.when(F.size(sentences) > 0, _replace_in_turn(sequence, replacements)).otherwise("")
 
 
-def _most_restrictive(matched: Column, rules: list[Rule]) -> Column:
-    ranked = sorted({(-catalog.CATEGORIES.index(r.category), r.license, r.category) for r in rules})
-    return F.coalesce(
-        *(
-            F.when(
-                matched.contains(f"[{name}]"),
-                F.struct(F.lit(name).alias("license"), F.lit(category).alias("category")),
-            )
-            for _, name, category in ranked
-        )
-    )
+def _most_restrictive(licenses: Column, rules: list[Rule]) -> Column:
+    levels = {rule.license: catalog.CATEGORIES.index(rule.category) for rule in rules}
+    level_of = F.from_json(F.lit(json.dumps(levels)), "map<string, int>")
+
+    def ranked(name: Column, position: Column) -> Column:
+        category = F.get(F.lit(list(catalog.CATEGORIES)), level_of[name]).alias("category")
+        return F.struct(level_of[name], -position, name.alias("license"), category)
+
+    return F.array_max(F.transform(licenses, ranked))

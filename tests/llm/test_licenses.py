@@ -5,7 +5,7 @@ from tests.comparing import plan_of
 from tests.llm.corpus import by_id, numbered, prose
 
 BSD = [
-    "Copyright (c) 2020 Example Ltd. All rights reserved.\n",
+    "Copyright (c) Example Ltd.\nAll rights reserved.\n",
     "Redistribution and use in source and binary forms, with or without\nmodification, are "
     "permitted provided that the following conditions are met:",
     "1. Redistributions of source code must retain the above copyright notice.",
@@ -51,6 +51,8 @@ CASES = [
     (commented(MIT[::-1]), [], "unknown"),
     ("Licensed under the Example Community Terms.", [], "unknown"),
     ("This is not licensed under the GPL but under the MIT License.", ["MIT"], "permissive"),
+    ("Yesterday I read a long essay about the MIT License.", [], "unknown"),
+    ("© 2021 The Example Project and its many friends, CC BY 4.0.", ["CC-BY-4.0"], "permissive"),
     ("She reserved a table and showed her driving licence at MIT.", [], "none"),
     ("Er kam mit der Apache Bahn.", [], "none"),
 ]
