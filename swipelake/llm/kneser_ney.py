@@ -72,11 +72,16 @@ def log_probabilities(
     arrays: tuple[np.ndarray, np.ndarray], models: np.ndarray, grams: np.ndarray, order: int
 ) -> np.ndarray:
     """The log-probability of each n-gram's last token, by binary search in the hash arrays."""
+
+    def weights(grams: np.ndarray, missing: float) -> np.ndarray:
+        # Distinct, sorted probes share most steps of their searches, which then stay in the cache.
+        probes, back = np.unique(hash_pairs(models, grams), return_inverse=True)
+        return look_up(*arrays, probes, missing)[back]
+
     probability = np.full(len(grams), 1 / (TOKENS - 1))
     for length in range(1, order + 1):
         gram = _last(grams, length)
-        probability *= look_up(*arrays, hash_pairs(models, _context(gram)), 1.0)
-        probability += look_up(*arrays, hash_pairs(models, gram), 0.0)
+        probability = weights(gram, 0.0) + weights(_context(gram), 1.0) * probability
     return np.log(probability)
 
 

@@ -34,7 +34,7 @@ from swipelake.llm.kneser_ney import (
 from swipelake.llm.words import Words, map_pieces, split_words
 from swipelake.workspace import Workspace
 
-MAX_BROADCAST_ENTRIES = 6_000_000
+MAX_BROADCAST_ENTRIES = 8_000_000
 MAX_COMMON_WORDS = 2_000_000
 
 # Ordinary punctuation at the end of a word.

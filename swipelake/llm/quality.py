@@ -9,6 +9,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from swipelake.llm.arrays import all_matches
 from swipelake.llm.documents import as_lookup, document_key, unpacked
 from swipelake.llm.perplexity import Measures, corpus_perplexities, language_id
 from swipelake.llm.words import Words
@@ -20,6 +21,8 @@ REPEAT_WINDOW = 3
 # Quartiles are read from a histogram of all log-perplexities, with this many bins to the unit.
 _BINS = 1000
 
+_HASH_FACTOR = np.int64(1_000_003)
+
 
 @dataclass(frozen=True)
 class QualityRules:
@@ -33,7 +36,7 @@ class QualityRules:
     min_words: int = 50
     max_repeat_percent: int = 50
     order: int = 3
-    common_share: float = 1 / 2000
+    common_share: float = 1 / 1000
     fence: float = 3.0
     min_factor: float = 2.5
     min_documents: int = 20
@@ -131,9 +134,18 @@ def _repeated_lines(text: bytes) -> int:
 
 
 def _in_repeated_window(words: Words) -> np.ndarray:
-    """Whether each word is in a window that its text has twice, by exact numbering."""
+    """Whether each word is in a window that its text has twice.
+
+    A hash rules out nearly all windows of ordinary prose, and the rest are numbered exactly.
+    """
     last = REPEAT_WINDOW - 1
     starts = np.flatnonzero(words.owners[:-last] == words.owners[last:])
+    hashes = words.owners[starts]
+    for offset in range(REPEAT_WINDOW):
+        hashes = hashes * _HASH_FACTOR + words.ids[starts + offset]
+    in_order = np.sort(hashes)
+    starts = starts[all_matches(np.unique(in_order[1:][in_order[1:] == in_order[:-1]]), hashes)[0]]
+
     windows = words.owners[starts]
     for offset in range(REPEAT_WINDOW):
         longer = windows.astype(np.int64) * len(words.distinct) + words.ids[starts + offset]
