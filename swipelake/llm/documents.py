@@ -12,7 +12,7 @@ These rules hold for every operator, unless its docstring adds to them.
 """
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from swipelake.workspace import Workspace
@@ -52,6 +52,17 @@ def unpacked(rows: DataFrame, /, *carried: str, **computed: Column) -> DataFrame
     return rows.select(row.alias("row")).select("row.*")
 
 
+def join_numbering_repeats(rows: DataFrame, table: DataFrame, keys: list[str]) -> DataFrame:
+    """Joins a table with one row for each key, and numbers each key's rows as ``repeat``, from 0.
+
+    The keys take the table's exact types first. Otherwise the join would cast them, and the rows
+    would be shuffled a second time in order to be numbered.
+    """
+    typed = rows.withColumns({key: F.col(key).cast(table.schema[key].dataType) for key in keys})
+    number = F.row_number().over(Window.partitionBy(*keys).orderBy(*keys))
+    return typed.join(table, keys).withColumn("repeat", number - 1)
+
+
 def as_lookup(rows: DataFrame, workspace: Workspace, text_bytes: Column | None = None) -> DataFrame:
     """Stores one side of a join, to be broadcast if it measures small and shuffled otherwise.
 

@@ -5,11 +5,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from swipelake.llm.arrays import hash_pairs, mix
-from swipelake.llm.documents import document_key, packed, unpacked
+from swipelake.llm.documents import document_key, join_numbering_repeats, packed, unpacked
 from swipelake.llm.running import with_total_before
 from swipelake.workspace import Workspace
 
@@ -90,11 +90,9 @@ def assign_shards(docs: DataFrame, shards: int, seed: int = 0) -> DataFrame:
         shard, slot = shuffle.place_of(row_numbers.to_numpy())
         return pa.StructArray.from_arrays([shard.astype(np.int32), slot], ["shard", "slot"])
 
-    repeat = F.row_number().over(Window.partitionBy("key").orderBy("key")) - 1
     placed = (
-        packed(docs)
-        .join(firsts.select("key", "first"), "key")
-        .withColumn("row_number", F.col("first") + repeat)
+        join_numbering_repeats(packed(docs), firsts.select("key", "first"), ["key"])
+        .withColumn("row_number", F.col("first") + F.col("repeat"))
         .withColumn("place", place("row_number"))
     )
     return unpacked(placed, "row_number", shard=F.col("place.shard"), slot=F.col("place.slot"))
