@@ -15,7 +15,14 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from swipelake.llm.documents import WORD, as_lookup, document_key, packed, unpacked
+from swipelake.llm.documents import (
+    WORD,
+    as_lookup,
+    document_key,
+    join_numbering_repeats,
+    packed,
+    unpacked,
+)
 from swipelake.llm.running import with_total_before
 from swipelake.workspace import Workspace
 
@@ -68,19 +75,15 @@ class Mix:
         Documents stay whole: the one in which a source's last block ends counts from half its
         words.
         """
-        times = F.zeroifnull(F.round(F.try_divide("taken", "size"))).cast("long")
+        times = F.zeroifnull(F.round(F.try_divide("taken", "size"))).cast("int")
         wanted = self.documents.groupBy("key", _source_key()).agg(
-            F.collect_list(times).alias("times")
+            F.sum(times).alias("times"), F.count("*").alias("repeats")
         )
-        identity = ["key", "source_key"]
-        repeat = F.row_number().over(Window.partitionBy(*identity).orderBy(*identity))
-        rows = (
-            packed(docs)
-            .select("*", _source_key("row.source"))
-            .join(wanted, identity)
-            .select("row", F.element_at("times", repeat).cast("int").alias("times"))
-        )
-        return unpacked(rows.select("row", F.explode(F.array_repeat(F.lit(0), F.col("times")))))
+        keyed = packed(docs).select("*", _source_key("row.source"))
+        rows = join_numbering_repeats(keyed, wanted, ["key", "source_key"])
+        own = _div(F.col("times") + F.col("repeat"), F.col("repeats"))
+        turns = F.array_repeat(F.lit(0), own.cast("int"))
+        return unpacked(rows.select("row", F.explode(turns)))
 
 
 def plan_mix(
