@@ -18,10 +18,15 @@ _WHOLE_NUMBER = r"\A[+-]?\d++\z"
 _DECIMAL_NUMBER = r"\A(?:[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?|NaN)\z"
 
 
-def split_cells(line: Column) -> Column:
-    """The unquoted cells of a line, however many it has; an unclosed quote runs to its end."""
+def written_cells(line: Column) -> Column:
+    """The cells of a line with their quotes, however many; an unclosed quote runs to its end."""
     cells = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_COMMA_AND_CELL), 1)
-    return F.when(line.contains('"'), F.transform(cells, _unquote)).otherwise(F.split(line, ","))
+    return F.when(line.contains('"'), cells).otherwise(F.split(line, ","))
+
+
+def split_cells(line: Column) -> Column:
+    """The unquoted cells of a line."""
+    return F.transform(written_cells(line), _unquote)
 
 
 def _unquote(cell: Column) -> Column:
@@ -29,11 +34,12 @@ def _unquote(cell: Column) -> Column:
     return F.when(cell.startswith('"'), inner).otherwise(cell)
 
 
-def typed_cell(cell: Column, kind: DataType) -> Column:
-    """The cell as a value of a transaction column; null if it is empty or no such value.
+def typed_cell(written: Column, kind: DataType) -> Column:
+    """A written cell as a value of a transaction column; null if it is empty or no such value.
 
     The patterns keep out what Spark's cast would also take, such as ``12d``, ``Inf`` or spaces.
     """
+    cell = _unquote(written)
     if isinstance(kind, StringType):
         return F.nullif(cell, F.lit(""))
     pattern = _DECIMAL_NUMBER if isinstance(kind, DoubleType) else _WHOLE_NUMBER

@@ -4,7 +4,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from swipelake.functions.cleaning import has_amount, has_event_time
-from swipelake.functions.csv_cells import cell_type, is_standard_header, split_cells, typed_cell
+from swipelake.functions.csv_cells import (
+    cell_type,
+    is_standard_header,
+    split_cells,
+    typed_cell,
+    written_cells,
+)
 from swipelake.operators.common import set_fingerprint, with_column_once
 from swipelake.operators.layers import with_event_time
 from swipelake.operators.skew import join_summary
@@ -24,7 +30,7 @@ def with_record(lines: DataFrame, places: Column | None = None) -> DataFrame:
 
     ``places`` may hold, for each column in the standard order, the number of its cell from 0.
     """
-    split = with_column_once(lines, "cells", split_cells(F.col("line_text")))
+    split = with_column_once(lines, "cells", written_cells(F.col("line_text")))
     typed = [
         typed_cell(F.get("cells", at if places is None else places[at]), field.dataType)
         for at, field in enumerate(TRANSACTION)
