@@ -30,7 +30,8 @@ class QualityRules:
 
     On a log scale, a band runs from ``fence`` interquartile ranges below the language's first
     quartile to as many above its third. It reaches at least a factor of ``min_factor`` beyond both,
-    so a uniform corpus does not close it. A language with under ``min_documents`` has no band.
+    so a uniform corpus does not close it. A language has no band until ``min_documents`` of its
+    documents differ in perplexity.
     """
 
     min_words: int = 50
@@ -108,7 +109,7 @@ def _bands(scored: DataFrame, rules: QualityRules) -> DataFrame:
     def quantile(share: float) -> Column:
         return F.min(F.when(F.col("reached") >= share, F.col("bin"))) / _BINS
 
-    first, third, documents = quantile(0.25), quantile(0.75), F.sum("count").alias("documents")
+    first, third, documents = quantile(0.25), quantile(0.75), F.count("*").alias("documents")
     margin = F.greatest((third - first) * rules.fence, F.lit(math.log(rules.min_factor)))
     return (
         histogram.withColumn("reached", reached)

@@ -57,6 +57,7 @@ def test_each_language_has_its_own_band_and_copies_are_not_junk(spark):
     scrambled = " ".join(random.Random(0).sample(chant(0), 60))
     rows += [(900 + n, table.replace("item", f"row{n}"), "ka") for n in range(12)]
     rows += [(950, scrambled, "om"), (960, table, "rare")]
+    rows += [(970 + n, prose(1, lang="ru"), "rare") for n in range(25)]
     docs = documents(spark, rows)
     found = by_id(judge_quality(docs))
 
