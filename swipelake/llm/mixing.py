@@ -15,14 +15,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from swipelake.llm.documents import (
-    WORD,
-    as_lookup,
-    document_key,
-    join_numbering_repeats,
-    packed,
-    unpacked,
-)
+from swipelake.llm.documents import WORD, as_lookup, document_key, packed, unpacked
+from swipelake.llm.repeats import join_numbering_repeats
 from swipelake.llm.running import with_total_before
 from swipelake.workspace import Workspace
 

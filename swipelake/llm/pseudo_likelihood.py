@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from swipelake.llm.arrays import hash_texts, runs_of_about
 from swipelake.llm.documents import readable_text
+from swipelake.llm.repeats import split_off_crowded
 from swipelake.llm.window_network import WindowNetwork
 from swipelake.llm.words import map_pieces, split_words
 from swipelake.workspace import Workspace
@@ -92,11 +93,11 @@ def train_masked_model(
     classes, class_shares, log_shares = _frequency_classes(counts, network.classes)
     weights = network.initial_weights(class_shares, seed)
     shared_classes = encoded.sparkSession.sparkContext.broadcast(classes)
+    examples = _examples(encoded)
     for step in range(epochs * rounds):
         epoch, turn = divmod(step, rounds)
-        drawn = encoded.where(F.col("n_tokens") > 0).select(
-            F.xxhash64(F.lit(seed), F.lit(epoch), "doc_id", "tokens").alias("draw"), "tokens"
-        )
+        draw = F.xxhash64(F.lit(seed), F.lit(epoch), *examples.columns)
+        drawn = examples.select(draw.alias("draw"), "tokens")
         dealt = drawn.where(F.pmod("draw", F.lit(rounds)) == turn).withColumn(
             "group", F.pmod(F.xxhash64("draw"), F.lit(groups))
         )
@@ -127,6 +128,20 @@ def score_encoded(encoded: DataFrame, model: MaskedModel) -> DataFrame:
     ).withColumn("pseudo_perplexity", F.exp(-F.try_divide(total, "n_tokens")))
 
 
+def _examples(encoded: DataFrame) -> DataFrame:
+    """What the draws hash. Numbering a much repeated row spreads it over the groups."""
+    content = ["doc_id", "tokens"]
+    rows = encoded.where(F.col("n_tokens") > 0).select(
+        F.xxhash64(*content).alias("key"), F.struct(*content).alias("row")
+    )
+    counts = rows.groupBy("key").agg(F.count("*").alias("repeats"))
+    quiet, crowded = split_off_crowded(rows, counts, ["key"])
+    examples = quiet.select("row.*")
+    if crowded is None:
+        return examples
+    return examples.unionByName(crowded.select("row.*", "repeat"), allowMissingColumns=True)
+
+
 def _unpack(texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     """All tokens of the packed texts, and the number of the text that each belongs to."""
     lengths = pc.binary_length(texts).to_numpy() // _TOKEN.itemsize

@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from swipelake.llm.arrays import hash_pairs, mix
-from swipelake.llm.documents import document_key, join_numbering_repeats, packed, unpacked
+from swipelake.llm.documents import document_key, packed, unpacked
+from swipelake.llm.repeats import join_numbering_repeats
 from swipelake.llm.running import with_total_before
 from swipelake.workspace import Workspace
 
@@ -75,14 +76,14 @@ def assign_shards(docs: DataFrame, shards: int, seed: int = 0) -> DataFrame:
     so the texts are shuffled once.
 
     Every row gets a place of its own, even with a null or empty text, a null id (numbered last) or
-    as a repeat of another. Rows with the same id are ordered by a hash of their text. An empty
-    table stays empty, and input columns with the three new names are replaced.
+    as a repeat of another. Rows with the same id are ordered by a hash of their text, then of their
+    other columns. An empty table stays empty, and input columns with the new names are replaced.
     """
     if shards < 1:
         raise ValueError("There must be at least one shard.")
     workspace = Workspace(docs.sparkSession, "shards")
-    keys = docs.groupBy(document_key()).count()
-    firsts, rows = with_total_before(keys, "first", "count", ["key"], workspace)
+    keys = docs.groupBy(document_key()).agg(F.count("*").alias("repeats"))
+    firsts, rows = with_total_before(keys, "first", "repeats", ["key"], workspace)
     shuffle = Shuffle(rows, shards, seed)
 
     @F.arrow_udf("shard int, slot long")
@@ -91,7 +92,7 @@ def assign_shards(docs: DataFrame, shards: int, seed: int = 0) -> DataFrame:
         return pa.StructArray.from_arrays([shard.astype(np.int32), slot], ["shard", "slot"])
 
     placed = (
-        join_numbering_repeats(packed(docs), firsts.select("key", "first"), ["key"])
+        join_numbering_repeats(packed(docs), firsts, ["key"])
         .withColumn("row_number", F.col("first") + F.col("repeat"))
         .withColumn("place", place("row_number"))
     )
