@@ -11,76 +11,70 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from swipelake.llm.arrays import all_matches, expand_ranges, hash_pairs, hash_texts, sorted_by_key
-from swipelake.llm.documents import as_lookup, readable_text
+from swipelake.llm.documents import as_lookup, document_key, readable_text
 from swipelake.llm.words import map_pieces, split_letter_runs
+from swipelake.operators.skew import join_summary
 from swipelake.workspace import Workspace
 
 UNDETERMINED = "und"
 
+# An entry takes 16 bytes in the arrays that are sent to every task.
+MAX_BROADCAST_ENTRIES = 4_000_000
+
 # The order that marks a whole word; that of an n-gram is its length.
 _WORD = 0
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """``tables[order]`` holds sorted feature hashes, and for each a language and its gain there.
+    """The stored table ``features`` has ``entries`` rows: a word or n-gram's ``gain`` in a ``lang``.
 
+    A word has the ``order`` 0 and is known by its ``hash``; an n-gram also has its text in ``gram``.
     A gain is a log frequency above the penalty, so features that a language lacks need no entry.
     """
 
     languages: list[str]
-    tables: list[tuple[np.ndarray, np.ndarray, np.ndarray]]
+    longest_gram: int
+    features: DataFrame
+    entries: int
 
 
 def fit_language_model(
-    labelled: DataFrame,
-    *,
-    longest_gram: int = 4,
-    min_share: float = 1e-6,
-    max_entries: int = 2_000_000,
+    labelled: DataFrame, *, longest_gram: int = 4, min_share: float = 1e-6
 ) -> LanguageModel:
     """Counts words and n-grams in every whole ``text`` whose ``lang`` is not null.
 
-    A language knows the features with at least ``min_share`` of its features of that order, and the
-    penalty is a tenth of that share. The model holds the ``max_entries`` with the highest shares,
-    which bounds what is broadcast at 16 bytes each. Rarer words are scored by their n-grams.
+    A language knows all features with at least ``min_share`` of its features of that order, however
+    many other languages there are. The penalty is a tenth of that share.
     """
     if longest_gram < 1 or not 0 < min_share < 1:
         raise ValueError("N-grams need at least one character, and the share must be from 0 to 1.")
-    with Workspace(labelled.sparkSession, "languages") as scratch:
+    share = F.col("count") / F.col("total")
+    with Workspace(labelled.sparkSession, "counts") as scratch:
         words = scratch.store(_count_words(labelled.where(F.col("lang").isNotNull())))
-        features = scratch.store(_count_grams(words, longest_gram)).unionByName(
+        counts = scratch.store(_count_grams(words, "lang", longest_gram)).unionByName(
             words.withColumnRenamed("word", "feature").withColumn("order", F.lit(_WORD))
         )
-        totals = features.groupBy("lang", "order").agg(F.sum("count").alias("total"))
-        known = (
-            features.join(as_lookup(totals, scratch, F.octet_length("lang")), ["lang", "order"])
+        totals = counts.groupBy("lang", "order").agg(F.sum("count").alias("total"))
+        features, measured = Workspace(labelled.sparkSession, "languages").store_and_measure(
+            counts.join(as_lookup(totals, scratch, F.octet_length("lang")), ["lang", "order"])
+            .where(share >= min_share)
             .select(
                 "lang",
                 "order",
                 # A word travels as its hash, so that every row has a bounded size.
                 F.when(F.col("order") != _WORD, F.col("feature")).alias("gram"),
                 F.xxhash64("feature").alias("hash"),
-                (F.col("count") / F.col("total")).alias("share"),
-            )
-            .where(F.col("share") >= min_share)
-            .orderBy(F.desc("share"), "lang", "order", "hash")
-            .limit(max_entries)
-            .toArrow()
+                (F.log(share) - math.log(min_share / 10)).cast("float").alias("gain"),
+            ),
+            languages=F.collect_set("lang"),
+            entries=F.count("*"),
         )
-    languages = sorted(known["lang"].unique().to_pylist())
-    tables = []
-    for order in range(longest_gram + 1):
-        own = known.filter(pc.equal(known["order"], order))
-        hashes = _gram_hashes(own["gram"], order)[1] if order else own["hash"].to_numpy()
-        indexes = pc.index_in(own["lang"], pa.array(languages, pa.string())).to_numpy()
-        gains = np.log(own["share"].to_numpy()) - math.log(min_share / 10)
-        tables.append(sorted_by_key(hashes, indexes, gains.astype(np.float32)))
-    return LanguageModel(languages, tables)
+    return LanguageModel(sorted(measured["languages"]), longest_gram, features, measured["entries"])
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -88,13 +82,20 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     The score is the winner's share, from 0 to 1, of the likelihood of an average word of the text.
     Ties go to the language that sorts first, as for a text in a script that none of them knows.
+    A model above :data:`MAX_BROADCAST_ENTRIES` is joined rather than sent out, with the same result.
 
     A text that is null or has no letter gets ``und`` and 0, as does every text if the model learned
     no language. Rows with null or repeated ids each get a result. An empty table stays empty, and
     other columns are ignored.
     """
+    if model.entries <= MAX_BROADCAST_ENTRIES:
+        return _identify_in_tasks(docs, model)
+    return _identify_by_joins(docs, model)
+
+
+def _identify_in_tasks(docs: DataFrame, model: LanguageModel) -> DataFrame:
     names, width = np.array([*model.languages, UNDETERMINED], object), len(model.languages)
-    tables = docs.sparkSession.sparkContext.broadcast(model.tables)
+    tables = docs.sparkSession.sparkContext.broadcast(_as_arrays(model))
 
     def predict(piece: pa.RecordBatch) -> dict:
         words = split_letter_runs(piece["text"])
@@ -102,8 +103,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
         sums = np.stack([words.sum_by_text(language[words.ids]) for language in gains.T], axis=1)
         means = sums / np.maximum(words.counts(), 1)[:, None]
         shares = 1 / np.exp(means - means.max(axis=1, keepdims=True)).sum(axis=1)
-        has_letter = pc.match_substring_regex(piece["text"], r"\pL").to_numpy(zero_copy_only=False)
-        decided = has_letter & (width > 0)
+        decided = _has_letter(piece["text"]) & (width > 0)
         return {
             "lang_pred": names[np.where(decided, means.argmax(axis=1), width)],
             "score": shares * decided,
@@ -113,6 +113,88 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     return map_pieces(texts, predict, "lang_pred string, score double", "doc_id")
 
 
+def _as_arrays(model: LanguageModel) -> list[tuple[np.ndarray, ...]]:
+    """For each order: sorted feature hashes, and for each a language and its gain there."""
+    known, languages, tables = model.features.toArrow(), pa.array(model.languages, pa.string()), []
+    for order in range(model.longest_gram + 1):
+        own = known.filter(pc.equal(known["order"], order))
+        hashes = _gram_hashes(own["gram"], order)[1] if order else own["hash"].to_numpy()
+        indexes = pc.index_in(own["lang"], languages).to_numpy()
+        tables.append(sorted_by_key(hashes, indexes, own["gain"].to_numpy()))
+    return tables
+
+
+def _identify_by_joins(docs: DataFrame, model: LanguageModel) -> DataFrame:
+    """Each distinct word is scored once. A language without any gain in a text has a mean of 0."""
+
+    def list_words(piece: pa.RecordBatch) -> dict:
+        words = split_letter_runs(piece["text"])
+        offsets = np.append(words.starts(), len(words.ids))
+        lists = pa.ListArray.from_arrays(offsets, words.distinct.take(words.ids))
+        return {"has_letter": _has_letter(piece["text"]), "words": lists}
+
+    workspace, mean = Workspace(docs.sparkSession, "words"), F.col("mean")
+    texts = docs.select(document_key(), readable_text())
+    columns = "has_letter boolean, words array<string>"
+    rows = workspace.store(map_pieces(texts, list_words, columns, "key"))
+    uses = rows.select("key", F.explode("words").alias("word"))
+    gains = workspace.store(_joined_gains(workspace.store(uses.select("word").distinct()), model))
+    sums = (
+        uses.groupBy("key", F.xxhash64("word").alias("hash"))
+        .count()
+        .join(gains, "hash")
+        .groupBy("key", "lang")
+        .agg(F.sum(F.col("count") * F.col("gain")).alias("sum"))
+    )
+    lengths = rows.groupBy("key").agg(F.sum(F.size("words")).alias("length"))
+    likelihoods = F.sum(F.exp(mean)) + len(model.languages) - F.count("*")
+    best = (
+        sums.join(lengths, "key")
+        # Dropping the noise of summation lets equal means tie.
+        .withColumn("mean", F.round(F.col("sum") / F.col("length"), 9))
+        .groupBy("key")
+        .agg(
+            F.min_by("lang", F.struct(-mean, "lang")).alias("lang"),
+            (F.exp(F.max(mean)) / likelihoods).alias("share"),
+        )
+    )
+    lang = F.coalesce("lang", F.lit(model.languages[0]))
+    share = F.coalesce("share", F.lit(1 / len(model.languages)))
+    return join_summary(rows.drop("words"), best, "key", "left").select(
+        "key.doc_id",
+        F.when(F.col("has_letter"), lang).otherwise(UNDETERMINED).alias("lang_pred"),
+        F.when(F.col("has_letter"), share).otherwise(0.0).alias("score"),
+    )
+
+
+def _joined_gains(words: DataFrame, model: LanguageModel) -> DataFrame:
+    """:func:`_word_gains` by joins: the ``hash`` of each word, a ``lang`` and its ``gain`` there."""
+    order, of_word = F.col("order"), Window.partitionBy("hash")
+    whole = model.features.where(order == _WORD).select("hash", "lang", "gain")
+    hashed = words.withColumns({"hash": F.xxhash64("word"), "count": F.lit(1)})
+    grams = _count_grams(hashed.join(whole, "hash", "left_anti"), "hash", model.longest_gram)
+    entries = (
+        model.features.where(order != _WORD)
+        .groupBy(F.col("gram").alias("feature"))
+        .agg(F.collect_list(F.struct("lang", "gain")).alias("by_language"))
+    )
+    weight = F.col("count") / F.sum("count").over(of_word)
+    backed_off = (
+        join_summary(grams, entries, "feature")
+        .withColumn("longest", F.max(order).over(of_word))
+        .where(order == F.col("longest"))
+        .withColumn("weight", weight)
+        .select("hash", "weight", F.inline("by_language"))
+        .groupBy("hash", "lang")
+        .agg(F.sum(F.col("weight") * F.col("gain")).alias("gain"))
+    )
+    return whole.unionByName(backed_off)
+
+
+def _has_letter(texts: pa.Array) -> np.ndarray:
+    return pc.match_substring_regex(texts, r"\pL").to_numpy(zero_copy_only=False)
+
+
 def _count_words(labelled: DataFrame) -> DataFrame:
     def count(piece: pa.RecordBatch) -> dict:
         words = split_letter_runs(piece["text"])
@@ -124,17 +206,17 @@ def _count_words(labelled: DataFrame) -> DataFrame:
     return partial.groupBy("lang", "word").agg(F.sum("count").alias("count"))
 
 
-def _count_grams(words: DataFrame, longest: int) -> DataFrame:
+def _count_grams(words: DataFrame, by: str, longest: int) -> DataFrame:
     """The n-grams of the space-padded words. The shorter ones are prefixes of the longest."""
     total = F.sum("count").alias("count")
     padded = F.concat(F.lit(" "), "word", F.lit(" "))
     at_each_place = F.regexp_extract_all(padded, F.lit(f"(?=(.{{1,{longest}}}))"))
     return (
-        words.select("lang", "count", F.explode(at_each_place).alias("longest"))
-        .groupBy("lang", "longest")
+        words.select(by, "count", F.explode(at_each_place).alias("longest"))
+        .groupBy(by, "longest")
         .agg(total)
         .withColumn("order", F.explode(F.sequence(F.lit(1), F.length("longest"))))
-        .groupBy("lang", "order", F.left("longest", "order").alias("feature"))
+        .groupBy(by, "order", F.left("longest", "order").alias("feature"))
         .agg(total)
         .where(F.col("feature") != " ")
     )

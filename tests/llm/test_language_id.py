@@ -7,11 +7,15 @@ from statistics import fmean
 
 import pytest
 
+from swipelake.llm import language_id
 from swipelake.llm.language_id import fit_language_model, identify_languages
-from tests.llm.corpus import SYLLABLES, by_id, documents, numbered, prose
+from tests.comparing import rows_of
+from tests.llm.corpus import SYLLABLES, by_id, documents, numbered, odd_rows, prose
 
 MIN_SHARE = 1e-3
 TRAINING = [(n, prose(n, 300, lang), lang) for n, lang in enumerate(list(SYLLABLES) * 4)]
+TEXTS = [prose(100 + n, 1 + n, lang) for n, lang in enumerate(list(SYLLABLES) * 5)]
+TEXTS += ["na", "KARITOMUSENALOPI", "qöq", "ka-zu,42да", "漢字", "qqq", "zu " * 9 + "ka " * 99]
 
 
 def features(word, order):
@@ -53,10 +57,8 @@ def model(spark):
 
 
 def test_equals_the_plain_method(spark, model):
-    texts = [prose(100 + n, 1 + n, lang) for n, lang in enumerate(list(SYLLABLES) * 5)]
-    texts += ["na", "KARITOMUSENALOPI", "qöq", "ka-zu,42да", "漢字", "qqq", "zu " * 9 + "ka " * 99]
-    found = by_id(identify_languages(numbered(spark, texts), model))
-    for n, text in enumerate(texts):
+    found = by_id(identify_languages(numbered(spark, TEXTS), model))
+    for n, text in enumerate(TEXTS):
         lang, score = plain_prediction(text)
         assert (found[n]["lang_pred"], found[n]["score"]) == (lang, pytest.approx(score, rel=1e-4))
 
@@ -73,8 +75,10 @@ def test_texts_without_a_letter_are_undetermined(spark, model):
     assert {(row["lang_pred"], row["score"]) for row in by_id(found).values()} == {("und", 0.0)}
 
 
-def test_the_size_of_the_model_is_bounded(spark):
-    small = fit_language_model(documents(spark, TRAINING), max_entries=40)
-    assert sum(len(keys) for keys, _, _ in small.tables) == 40
-    found = identify_languages(numbered(spark, [prose(7, lang="ru")]), small)
-    assert by_id(found)[0]["lang_pred"] == "ru"
+def test_a_model_too_large_to_send_out_gives_the_same_result(spark, model, monkeypatch):
+    docs = numbered(spark, TEXTS).union(documents(spark, [*odd_rows(), (12, "\u0301")]))
+    expected = rows_of(identify_languages(docs, model).sort("doc_id", "score"))
+    monkeypatch.setattr(language_id, "MAX_BROADCAST_ENTRIES", 0)
+    monkeypatch.delattr(language_id, "_as_arrays")
+    joined = rows_of(identify_languages(docs, model).sort("doc_id", "score"))
+    assert joined == [(n, lang, pytest.approx(score, rel=1e-5)) for n, lang, score in expected]
