@@ -1,4 +1,4 @@
-"""Numbering rows in a global order without sending them all to one task."""
+"""Numbering and summing rows in a global order without sending them all to one task."""
 
 from collections.abc import Sequence
 
@@ -43,3 +43,27 @@ def with_global_rank(
     return ranged.join(shifts, "_range").select(
         *rows.columns, (F.col("_before") + in_range).alias(name)
     )
+
+
+def with_totals_before(
+    rows: DataFrame, order: Sequence[str], workspace: Workspace, /, **amounts: str
+) -> tuple[DataFrame, dict[str, int]]:
+    """Adds the sum of each amount over all earlier rows, and returns its sum over all rows too.
+
+    The order is cut into one range for each shuffle partition. Only their sums are brought
+    together, so the table that is broadcast has at most that many rows.
+    """
+    ranged = in_ranges(rows, order, workspace)
+    sums = ranged.groupBy("_range").agg(*(F.sum(of).alias(name) for name, of in amounts.items()))
+    earlier = [(F.sum(n).over(Window.orderBy("_range")) - F.col(n)).alias(n) for n in amounts]
+    shifts, totals = workspace.store_and_measure(
+        sums.withColumn("_shift", F.struct(*earlier)),
+        **{name: F.zeroifnull(F.sum(name)) for name in amounts},
+    )
+    so_far = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    before = [
+        (F.col("_shift")[name] + F.sum(amount).over(so_far) - F.col(amount)).alias(name)
+        for name, amount in amounts.items()
+    ]
+    shifted = ranged.join(F.broadcast(shifts.select("_range", "_shift")), "_range")
+    return shifted.select(*rows.columns, *before), totals
