@@ -6,12 +6,12 @@ Training only sees what was known at its cut-off: earlier events, and chargeback
 from datetime import datetime
 from itertools import pairwise
 
-from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from swipelake.functions import risk
 from swipelake.functions.times import HOURS_PER_DAY, utc_date
+from swipelake.models.isotonic import with_isotonic_rate
 from swipelake.models.logistic import LogisticModel, Terms, fit_logistic
 from swipelake.operators.card_history import card_habits, earlier_card_days
 from swipelake.operators.disputes import with_labels
@@ -198,18 +198,9 @@ def fit_rule_weights(labelled: DataFrame) -> DataFrame:
 
 def calibrate_scores(labelled: DataFrame) -> DataFrame:
     """For each risk score from 0 to 1: the best-fitting fraud probability that never falls."""
-    scores, distinct = Workspace(labelled.sparkSession, "calibration").store_and_count(
+    scores = (
         labelled.where(F.col("risk_score").between(0, risk.MAX_SCORE))
         .groupBy("risk_score")
         .agg(F.count("*").alias("tx_count"), F.count_if("is_fraud").alias("fraud_count"))
-        .withColumn("share", F.col("fraud_count") / F.col("tx_count"))
     )
-    if not distinct:
-        return scores.withColumnRenamed("share", "fraud_probability")
-    regression = IsotonicRegression(
-        featuresCol="risk_score",
-        labelCol="share",
-        weightCol="tx_count",
-        predictionCol="fraud_probability",
-    )
-    return regression.fit(scores).transform(scores).drop("share")
+    return with_isotonic_rate(scores, "fraud_probability", "risk_score", "tx_count", "fraud_count")
