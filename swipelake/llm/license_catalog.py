@@ -87,8 +87,34 @@ FAMILIES = (
     Family("CC0-1.0", "public-domain", "(?:cc0|creative commons zero)"),
 )
 
+# The licences whose whole texts cite other licences: identifier, category and dated title.
+TITLES = (
+    ("AGPL-3.0", "copyleft", "affero general public license version 3 19 november 2007"),
+    ("LGPL-3.0", "weak-copyleft", "lesser general public license version 3 29 june 2007"),
+    ("LGPL-2.1", "weak-copyleft", "lesser general public license version 2 1 february 1999"),
+    ("LGPL-2.0", "weak-copyleft", "library general public license version 2 june 1991"),
+    ("GPL-3.0", "copyleft", "general public license version 3 29 june 2007"),
+    ("GPL-2.0", "copyleft", "general public license version 2 june 1991"),
+    ("GPL-1.0", "copyleft", "general public license version 1 february 1989"),
+    ("GFDL-1.3", "copyleft", "free documentation license version 1 3 3 november 2008"),
+    ("GFDL-1.2", "copyleft", "free documentation license version 1 2 november 2002"),
+)
+
+# The sentences with which the terms of these texts end, or the advice on how to apply them.
+_CLOSINGS = (
+    "in no event unless required by applicable law or agreed to in writing will any",
+    "proxy can decide whether future versions of the gnu lesser general public license",
+    "to sign a copyright disclaimer for the",
+    "(?:lesser|library) general public license instead of this license",
+    "under your choice of free software license such as the gnu general public license",
+)
+
 # Sentences other than those that name a family, by identifier.
 SENTENCES = {
+    **{f"TITLE_{name}": title for name, _, title in TITLES},
+    "CLOSING": "|".join(_CLOSINGS),
+    "MPL_SECONDARY": "secondary license means either .{1,200} any later versions of those licenses",
+    "MPL_PORTIONS": "portions created by .{0,100}are copyright",
     "COPYRIGHT": r"copyright (?:\d{4}|c|copyright)",
     "RIGHTS_RESERVED": "all rights reserved",
     "CONFIDENTIAL": "proprietary and confidential|confidential and proprietary",
@@ -114,7 +140,10 @@ GNU_FAMILIES = ("AGPL", "LGPL", "GPL", "GFDL")
 
 
 class Rule(NamedTuple):
-    """A licence holds if these sentences follow each other, with ``|?*`` as in patterns."""
+    """A licence holds if these sentences follow each other, with ``|?*`` as in patterns.
+
+    ``...`` before a sentence passes over the body of a licence text on the way to it.
+    """
 
     license: str
     category: str
@@ -123,6 +152,13 @@ class Rule(NamedTuple):
 
 # Rules are tried in this order, and each uses up the sentences that it matches.
 TEXT_RULES = (
+    *(Rule(name, category, f"TITLE_{name} ...CLOSING* MENTION*") for name, category, _ in TITLES),
+    Rule("MPL-2.0", "weak-copyleft", "MPL_SECONDARY"),
+    Rule(
+        "MPL-1.1",
+        "weak-copyleft",
+        "NOTICE_MPL-1.1 UNKNOWN|MENTION* MPL_PORTIONS COPYRIGHT? RIGHTS_RESERVED?",
+    ),
     Rule(
         "BSD-4-Clause",
         "permissive",

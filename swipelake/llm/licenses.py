@@ -20,6 +20,9 @@ from swipelake.operators.common import with_column_once
 # Identifiers of a legal sentence that is not known, and of one that only talks about a licence.
 UNKNOWN, MENTION = "UNKNOWN", "MENTION"
 
+# What the body of a licence text may hold without granting or reserving anything of its own.
+_BODY = f"(?:<(?:NOTICE_[^>]*+|OR_LATER|COPYRIGHT|AS_IS|NO_LIABILITY|{MENTION}|{UNKNOWN})>)*+"
+
 # Lines are often wrapped inside a sentence, so only a blank line ends one without punctuation.
 _SENTENCE_END = r"(?<!\bv|\bver|\binc|\bltd|\bco)[.!?][\"')\]]?\s|\n[ \t\r*#/;-]*+\n"
 _DENIAL = r"\b(?:not|never|no longer) (?:be )?(?:licensed|released|covered|under) .*?(?= but |$)"
@@ -112,8 +115,10 @@ def _apply_rules(sentences: Column, rules: list[Rule]) -> Column:
     preamble = "(?:(?<!<COPYRIGHT>)(?:<COPYRIGHT>)++(?:<RIGHTS_RESERVED>)?)?"
     replacements = {}
     for rule in rules:
-        steps = re.findall(r"([^ ?*]+)([?*]?)", rule.sequence)
-        pattern = "".join(f"(?:<(?:{names})>){times and times + '+'}" for names, times in steps)
+        pattern = "".join(
+            f"(?:{gap and _BODY}<(?:{names})>){times and times + '+'}"
+            for gap, names, times in re.findall(r"(\.{3})?([^ ?*]+)([?*]?)", rule.sequence)
+        )
         replacements[preamble + pattern] = f"[{rule.license}]"
     sequence = F.concat(F.lit("<"), F.array_join(sentences, "><"), F.lit(">"))
     return F.when(F.size(sentences) > 0, _replace_in_turn(sequence, replacements)).otherwise("")

@@ -25,6 +25,24 @@ GNU = (
     "the GNU {0}General Public License for more details."
 )
 
+# An abridged whole text. It cites the GPL, and its appendix shows a notice for later versions.
+LGPL = [
+    "GNU LESSER GENERAL PUBLIC LICENSE\n   Version 2.1, February 1999\n",
+    "You may opt to apply the terms of the ordinary GNU General Public License, version 2.",
+    "IN NO EVENT UNLESS REQUIRED BY APPLICABLE LAW OR AGREED TO IN WRITING WILL ANY COPYRIGHT "
+    "HOLDER BE LIABLE TO YOU FOR DAMAGES.",
+    GNU.format("Lesser ", 2.1),
+    'You should also get your employer to sign a "copyright disclaimer" for the library.',
+]
+MPL = (
+    '"Secondary License" means either the GNU General Public License, Version 2.0, the GNU Affero '
+    "General Public License, Version 3.0, or any later versions of those licenses."
+)
+MPL_HEADER = [
+    "The contents of this file are subject to the Mozilla Public License Version 1.1.",
+    "Portions created by Example are Copyright (C) 1999 Example. All Rights Reserved.",
+]
+
 
 def commented(lines):
     return "/*\n * " + "\n".join(lines).replace("\n", "\n * ") + "\n */"
@@ -43,6 +61,11 @@ CASES = [
     ("This text is dedicated to the public domain.", ["LicenseRef-Public-Domain"], "public-domain"),
     (GNU.format("", 2), ["GPL-2.0-or-later"], "copyleft"),
     (GNU.format("Lesser ", 2.1), ["LGPL-2.1-or-later"], "weak-copyleft"),
+    (commented(LGPL), ["LGPL-2.1"], "weak-copyleft"),
+    (commented([*LGPL, "The tools are under the GPLv3."]), ["LGPL-2.1", "GPL-3.0"], "copyleft"),
+    (commented([LGPL[0], "The tools are under the GPLv3."]), ["LGPL-2.1", "GPL-3.0"], "copyleft"),
+    (f"Mozilla Public License Version 2.0\n\n{MPL}", ["MPL-2.0"], "weak-copyleft"),
+    (commented(MPL_HEADER), ["MPL-1.1"], "weak-copyleft"),
     (commented(BSD), ["BSD-3-Clause"], "permissive"),
     (commented(BSD[:4] + BSD[5:]), ["BSD-2-Clause"], "permissive"),
     (commented([BSD[3], BSD[2], BSD[1]]), [], "unknown"),
