@@ -106,7 +106,8 @@ def _leaks(
         words_bytes + matching.window * _WINDOW_TOKEN_BYTES,
     )
     windows = _windows(docs.select(document_key(), "text"), matching.window)
-    hits = windows.select("key", "start", "hash", "words").join(items, "hash")
+    # The repeats of a row have the same hits, which thin out before they meet in one task.
+    hits = windows.select("key", "start", "hash", "words").join(items, "hash").distinct()
 
     needed = F.least(F.lit(matching.min_tokens), F.col("item_tokens") * matching.min_coverage)
     consistent = F.col("slot_consistency") >= matching.min_consistency
