@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from swipelake.llm.documents import WORD, as_lookup, document_key, packed, unpacked
 from swipelake.llm.repeats import join_numbering_repeats
-from swipelake.llm.running import with_total_before
+from swipelake.operators.ranking import with_totals_before
 from swipelake.workspace import Workspace
 
 MAX_BLOCK_WORDS = 1024
@@ -184,7 +184,7 @@ def _lay_out(docs: DataFrame, seed: int, workspace: Workspace) -> DataFrame:
         sized = scratch.store(docs.select(document_key(), _source_key(), size))
         drawn = sized.withColumn("draw", F.xxhash64(F.lit(seed), "key"))
         order = ["source_key", "draw", "key"]
-        laid_out, _ = with_total_before(drawn, "before", "size", order, scratch)
+        laid_out, _ = with_totals_before(drawn, order, scratch, before="size")
         return workspace.store(laid_out.drop("draw"))
 
 

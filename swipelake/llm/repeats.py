@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from swipelake.llm.documents import as_lookup
-from swipelake.llm.running import with_total_before
+from swipelake.operators.ranking import with_totals_before
 from swipelake.workspace import Workspace
 
 # A key with more rows than this is crowded, and is never brought together in one task.
@@ -27,7 +27,7 @@ def join_numbering_repeats(rows: DataFrame, table: DataFrame, keys: list[str]) -
     """
     typed = rows.withColumns({key: F.col(key).cast(table.schema[key].dataType) for key in keys})
     quiet, crowded = split_off_crowded(typed, table, keys)
-    order = F.when(F.col("repeats") > 1, _variant())
+    order = F.when(F.col("repeats") > 1, row_digest())
     number = F.row_number().over(Window.partitionBy(*keys).orderBy(*keys, order))
     numbered = quiet.join(table, keys).withColumn("repeat", number.cast("long") - 1)
     return numbered if crowded is None else numbered.unionByName(crowded)
@@ -36,12 +36,12 @@ def join_numbering_repeats(rows: DataFrame, table: DataFrame, keys: list[str]) -
 def split_off_crowded(
     rows: DataFrame, table: DataFrame, keys: list[str]
 ) -> tuple[DataFrame, DataFrame | None]:
-    """The rows of quiet keys as they are, and those of crowded keys, if any, joined and numbered."""
+    """The rows of quiet keys as they are, and those of any crowded keys joined and numbered."""
     crowded = table.where(F.col("repeats") > MAX_REPEATS)
     if crowded.isEmpty():
         return rows, None
     workspace = Workspace(rows.sparkSession, "repeats")
-    starts, _ = with_total_before(crowded, "start", "repeats", keys, workspace)
+    starts, _ = with_totals_before(crowded, keys, workspace, start="repeats")
     starts = as_lookup(starts, workspace, F.octet_length(F.to_json(F.struct(*keys))))
     numbered = _number_crowded(rows.join(starts, keys), keys, workspace)
     return rows.join(starts, keys, "left_anti"), numbered.select(*table.columns, "row", "repeat")
@@ -50,11 +50,11 @@ def split_off_crowded(
 def _number_crowded(rows: DataFrame, keys: list[str], workspace: Workspace) -> DataFrame:
     """Equal rows shrink to one and a count where they are read. Many tasks then write them out."""
     identity = [*keys, "variant"]
-    variants = rows.groupBy(*rows.drop("row").columns, _variant().alias("variant")).agg(
+    variants = rows.groupBy(*rows.drop("row").columns, row_digest().alias("variant")).agg(
         F.first("row").alias("row"), F.count("*").alias("copies")
     )
     counts = workspace.store(variants.select(*identity, "copies"))
-    offsets, _ = with_total_before(counts, "before", "copies", identity, workspace)
+    offsets, _ = with_totals_before(counts, identity, workspace, before="copies")
 
     first = F.col("before") - F.col("start")
     last = first + F.col("copies") - 1
@@ -70,6 +70,6 @@ def _number_crowded(rows: DataFrame, keys: list[str], workspace: Workspace) -> D
     )
 
 
-def _variant() -> Column:
+def row_digest() -> Column:
     """Tells a key's rows apart. Unlike a plain hash, JSON takes maps and shows what is null."""
     return F.md5(F.to_json(F.col("row").withField("text", F.lit("")), _EXACT))

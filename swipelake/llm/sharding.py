@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from swipelake.llm.arrays import hash_pairs, mix
 from swipelake.llm.documents import document_key, packed, unpacked
 from swipelake.llm.repeats import join_numbering_repeats
-from swipelake.llm.running import with_total_before
+from swipelake.operators.ranking import with_totals_before
 from swipelake.workspace import Workspace
 
 _ROUNDS = 8
@@ -83,8 +83,8 @@ def assign_shards(docs: DataFrame, shards: int, seed: int = 0) -> DataFrame:
         raise ValueError("There must be at least one shard.")
     workspace = Workspace(docs.sparkSession, "shards")
     keys = docs.groupBy(document_key()).agg(F.count("*").alias("repeats"))
-    firsts, rows = with_total_before(keys, "first", "repeats", ["key"], workspace)
-    shuffle = Shuffle(rows, shards, seed)
+    firsts, totals = with_totals_before(keys, ["key"], workspace, first="repeats")
+    shuffle = Shuffle(totals["first"], shards, seed)
 
     @F.arrow_udf("shard int, slot long")
     def place(row_numbers: pa.Array) -> pa.Array:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from swipelake.llm.anchors import spanning_links
 from swipelake.llm.arrays import XXHASH_SEED
 from swipelake.llm.documents import as_lookup, document_key, packed, readable_text, unpacked
+from swipelake.llm.repeats import row_digest
 from swipelake.llm.words import map_pieces
 from swipelake.operators.rings import connected_components
 from swipelake.operators.skew import join_summary
@@ -59,7 +60,8 @@ def drop_near_duplicates(
     """One row, with all its columns, of each component of :func:`near_duplicate_groups`.
 
     The smallest id stays, and among texts with that id the one with the lowest hash. If that row is
-    repeated, it stays once. All null and empty texts together leave one row.
+    repeated, it stays once, and a digest of the other columns picks among its repeats. All null and
+    empty texts together leave one row.
     """
     workspace = Workspace(docs.sparkSession, "originals")
     members, groups = _group(docs, shingle_words, max_distance)
@@ -73,7 +75,8 @@ def drop_near_duplicates(
     kept = packed(docs).join(listed, "key", "left_anti")
     repeated = listed.where(F.col("staying") > 1)
     if not repeated.isEmpty():
-        kept = kept.union(packed(docs).join(repeated, "key", "left_semi").dropDuplicates(["key"]))
+        repeats = packed(docs).join(repeated, "key", "left_semi")
+        kept = kept.union(repeats.groupBy("key").agg(F.min_by("row", row_digest())))
     return unpacked(kept)
 
 

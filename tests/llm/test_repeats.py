@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from swipelake.llm import pseudo_likelihood, repeats
 from swipelake.llm.mixing import cycling_weights, plan_mix
 from swipelake.llm.sharding import assign_shards
+from swipelake.llm.simhash import drop_near_duplicates
 from tests.comparing import assert_same_rows, rows_of
 from tests.llm.corpus import documents, prose
 
@@ -55,6 +56,12 @@ def test_a_mix_is_the_same_with_crowded_rows(spark, monkeypatch):
     assert_same_rows(mix.apply_to(docs), expected)
 
 
+def test_the_repeat_that_survives_deduplication_does_not_depend_on_order(spark):
+    rows = [(1, "same text", "ka", source) for source in ("web", "books", None)]
+    one, other = (rows_of(drop_near_duplicates(documents(spark, r))) for r in (rows, rows[::-1]))
+    assert len(one) == 1 and one == other
+
+
 def test_training_groups_stay_small_and_hold_every_repeat(spark, monkeypatch):
     sizes = []
 
