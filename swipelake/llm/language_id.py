@@ -31,9 +31,9 @@ _WORD = 0
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The stored table ``features`` has ``entries`` rows: a word or n-gram's ``gain`` in a ``lang``.
+    """The table ``features`` has ``entries`` rows: a word or n-gram's ``gain`` in a ``lang``.
 
-    A word has the ``order`` 0 and is known by its ``hash``; an n-gram also has its text in ``gram``.
+    A word has the ``order`` 0 and is known by its ``hash``; an n-gram has its text in ``gram``.
     A gain is a log frequency above the penalty, so features that a language lacks need no entry.
     """
 
@@ -82,7 +82,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     The score is the winner's share, from 0 to 1, of the likelihood of an average word of the text.
     Ties go to the language that sorts first, as for a text in a script that none of them knows.
-    A model above :data:`MAX_BROADCAST_ENTRIES` is joined rather than sent out, with the same result.
+    A model above :data:`MAX_BROADCAST_ENTRIES` is joined, not sent out, with the same result.
 
     A text that is null or has no letter gets ``und`` and 0, as does every text if the model learned
     no language. Rows with null or repeated ids each get a result. An empty table stays empty, and
@@ -168,7 +168,7 @@ def _identify_by_joins(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def _joined_gains(words: DataFrame, model: LanguageModel) -> DataFrame:
-    """:func:`_word_gains` by joins: the ``hash`` of each word, a ``lang`` and its ``gain`` there."""
+    """:func:`_word_gains` by joins: each word's ``hash``, a ``lang`` and its ``gain`` there."""
     order, of_word = F.col("order"), Window.partitionBy("hash")
     whole = model.features.where(order == _WORD).select("hash", "lang", "gain")
     hashed = words.withColumns({"hash": F.xxhash64("word"), "count": F.lit(1)})
