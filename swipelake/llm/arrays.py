@@ -10,6 +10,14 @@ import xxhash
 # The seed of Spark's xxhash64 function.
 XXHASH_SEED = 42
 
+_XXHASH_PRIMES = (
+    0x9E3779B185EBCA87,
+    0xC2B2AE3D27D4EB4F,
+    0x165667B19E3779F9,
+    0x85EBCA77C2B2AE63,
+    0x27D4EB2F165667C5,
+)
+
 
 def hash_texts(texts: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """The XXH64 of each non-null text, equal to what Spark's ``xxhash64`` returns for it."""
@@ -18,6 +26,20 @@ def hash_texts(texts: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return np.fromiter(digests, np.uint64, len(encoded)).view(np.int64)
 
 
+def hash_longs(values: np.ndarray, seeds: np.ndarray | int = XXHASH_SEED) -> np.ndarray:
+    """Spark's ``xxhash64`` of each long. Of several columns, each one's hash seeds the next."""
+
+    def rotated(bits: np.ndarray, by: int) -> np.ndarray:
+        return (bits << by) | (bits >> (64 - by))
+
+    first, second, third, fourth, fifth = _XXHASH_PRIMES
+    bits = rotated(values.astype(np.uint64) * second, 31) * first
+    bits = rotated(bits ^ (np.asarray(seeds).astype(np.uint64) + fifth + 8), 27) * first + fourth
+    bits = (bits ^ (bits >> 33)) * second
+    bits = (bits ^ (bits >> 29)) * third
+    return (bits ^ (bits >> 32)).view(np.int64)
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """Scrambles 64-bit integers one to one, with the finaliser of SplitMix64."""
     bits = values.astype(np.uint64)

@@ -1,109 +1,142 @@
 """Interpolated modified Kneser-Ney n-gram models (Chen and Goodman, 1998), estimated by Spark.
 
-Tokens are numbers from 1 below :data:`TOKENS`, and an n-gram is their digits in that base. With 0
-for its last token it stands for its context. Many models share one table, told apart by ``model``.
-The table holds one weight for each n-gram and each context, such that
+A token is any 64-bit number but 0, such as the hash of a word. An n-gram is listed from its last
+token backwards. Many models share one table, which has an entry under the hash of each model's
+n-grams and contexts, such that
 
-    P(w | h) = weight(h w) + weight(h) * P(w | h without its oldest token)
+    P(w | h) = (mass(h w) + mass(h) * P(w | h without its oldest token)) / total(h)
 
-where a missing n-gram weighs 0 and a missing context 1.
+where a missing n-gram has no mass and a missing context passes the shorter one's probability on.
+The recursion ends in equal shares for all :data:`TOKENS`, so the vocabulary is open.
 """
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from swipelake.llm.arrays import hash_pairs, look_up, sorted_by_key
+from swipelake.llm.arrays import hash_longs, look_up, sorted_by_key
 from swipelake.llm.documents import as_lookup
 from swipelake.operators.common import union_all
 from swipelake.workspace import Workspace
 
-TOKENS = 1 << 12
+TOKENS = 2**64 - 1
 START = 1
 MAX_ORDER = 5
 
 # The customary discounts of counts 1, 2 and above, for counts too sparse to estimate them from.
 FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 
+_ENTRY = np.dtype([("mass", np.float32), ("total", np.float32)])
 
-def pack_grams(tokens: np.ndarray, positions: np.ndarray, order: int) -> np.ndarray:
-    """The n-gram that ends at each token, given its position in its text; padded with START."""
-    return sum(
-        np.where(positions >= back, np.roll(tokens, back), START).astype(np.int64) * TOKENS**back
-        for back in range(order)
+
+def gram_columns(length: int) -> list[str]:
+    """The names of an n-gram's tokens, from the last one backwards."""
+    return [f"token_{back}" for back in range(length)]
+
+
+def list_grams(tokens: np.ndarray, positions: np.ndarray, order: int) -> np.ndarray:
+    """A column for the n-gram that ends at each token, given its position; padded with START."""
+    return np.stack(
+        [np.where(positions >= back, np.roll(tokens, back), START) for back in range(order)]
     )
 
 
+def explode_grams(tokens: Column, order: int) -> Column:
+    """The same as :func:`list_grams` for one text's array of tokens, as a row for each n-gram."""
+    padded = F.concat(F.array_repeat(F.lit(START).cast("long"), order - 1), tokens)
+    shifted = (
+        F.slice(padded, order - back, F.size(tokens)).alias(name)
+        for back, name in enumerate(gram_columns(order))
+    )
+    return F.inline(F.arrays_zip(*shifted))
+
+
 def estimate(counts: DataFrame, order: int, workspace: Workspace) -> DataFrame:
-    """``model``, ``gram`` and ``weight``, from the ``count`` of each n-gram of the highest order.
+    """``length``, ``hash``, ``mass`` and ``total``, from the ``count`` of each longest n-gram.
 
     A shorter n-gram counts the distinct tokens that it follows. Each n-gram keeps its count less a
-    discount, its context gets the discount, and both are divided by the context's total.
+    discount, and its context gets the discount. Only contexts have a total.
     """
-    gram, count = F.col("gram"), F.col("count")
-    levels = [workspace.store(counts)]
+    levels = {order: workspace.store(counts)}
     for length in range(order - 1, 0, -1):
-        levels.append(levels[-1].groupBy("model", _last(gram, length).alias("gram")).count())
-    grams = workspace.store(
-        union_all(level.withColumn("level", F.lit(n)) for n, level in enumerate(levels))
+        shorter = levels[length + 1].groupBy("model", *gram_columns(length)).count()
+        levels[length] = workspace.store(shorter)
+    grams = union_all(
+        level.select("model", F.lit(length).alias("length"), "count", *_hashes(length))
+        for length, level in levels.items()
     )
-    discounts = as_lookup(grams.groupBy("model", "level").agg(_discounts()), workspace)
+    discounts = as_lookup(grams.groupBy("model", "length").agg(_discounts()), workspace)
 
+    count = F.col("count")
     discount = F.element_at("discounts", F.least(count, F.lit(3)).cast("int"))
-    shares = F.create_map(gram, count - discount, _context(gram), discount)
-    total = F.sum("mass").over(Window.partitionBy("model", "context"))
-    return (
-        grams.join(discounts, ["model", "level"])
-        .select("model", _context(gram).alias("context"), F.explode(shares).alias("gram", "mass"))
-        .groupBy("model", "context", "gram")
-        .agg(F.sum("mass").alias("mass"))
-        .select("model", "gram", (F.col("mass") / total).cast("float").alias("weight"))
+    grams = grams.join(discounts, ["model", "length"])
+    kept = grams.select("length", F.col("gram").alias("hash"), (count - discount).alias("mass"))
+    freed = grams.groupBy("length", F.col("context").alias("hash")).agg(
+        F.sum(discount).alias("mass"), F.sum(count).cast("float").alias("total")
     )
+    entries = kept.unionByName(freed, allowMissingColumns=True)
+    return entries.withColumn("mass", F.col("mass").cast("float"))
 
 
 def as_hash_arrays(weights: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """The table as sorted 64-bit hashes and their weights, 12 bytes a row. Check its size first."""
-    table = weights.toArrow()
-    hashes = hash_pairs(table["model"].to_numpy(), table["gram"].to_numpy())
-    return sorted_by_key(hashes, table["weight"].to_numpy())
+    """The table as sorted 64-bit hashes and their entries, 16 bytes a row. Check its size first."""
+    table = weights.drop("length").toArrow()
+    entries = np.empty(len(table), _ENTRY)
+    for name in _ENTRY.names:
+        entries[name] = table[name].to_numpy()
+    return sorted_by_key(table["hash"].to_numpy(), entries)
 
 
 def log_probabilities(
-    arrays: tuple[np.ndarray, np.ndarray], models: np.ndarray, grams: np.ndarray, order: int
-) -> np.ndarray:
-    """The log-probability of each n-gram's last token, by binary search in the hash arrays."""
+    arrays: tuple[np.ndarray, np.ndarray], models: np.ndarray, grams: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The log-probability of each n-gram's last token, and whether the whole n-gram was seen."""
 
-    def weights(grams: np.ndarray, missing: float) -> np.ndarray:
+    def entries(tokens: np.ndarray, history: np.ndarray, missing: tuple) -> np.ndarray:
         # Distinct, sorted probes share most steps of their searches, which then stay in the cache.
-        probes, back = np.unique(hash_pairs(models, grams), return_inverse=True)
-        return look_up(*arrays, probes, missing)[back]
+        probes, back = np.unique(hash_longs(tokens, history), return_inverse=True)
+        return look_up(*arrays, probes, np.array(missing, _ENTRY))[back]
 
-    probability = np.full(len(grams), 1 / (TOKENS - 1))
-    for length in range(1, order + 1):
-        gram = _last(grams, length)
-        probability = weights(gram, 0.0) + weights(_context(gram), 1.0) * probability
-    return np.log(probability)
+    probability, history = np.full(len(models), 1 / TOKENS), hash_longs(models)
+    for back, tokens in enumerate(grams):
+        history = hash_longs(tokens, history) if back else history
+        own = entries(grams[0], history, (0, 0))["mass"]
+        context = entries(np.zeros_like(tokens), history, (1, 1))
+        probability = (own + context["mass"] * probability) / context["total"]
+    return np.log(probability), own > 0
 
 
-def with_log_probability(grams: DataFrame, weights: DataFrame, order: int) -> DataFrame:
+def with_log_probability(
+    grams: DataFrame, weights: DataFrame, order: int, workspace: Workspace
+) -> DataFrame:
     """The same as :func:`log_probabilities` by joins, for a table too large to broadcast."""
-    rows, probability = grams, F.lit(1 / (TOKENS - 1))
+    rows, is_context = grams.withColumn("chance", F.lit(1 / TOKENS)), F.col("total").isNotNull()
+    own = F.coalesce("own", F.lit(0.0))
+    chance = F.coalesce((own + F.col("mass") * F.col("chance")) / F.col("total"), "chance")
     for length in range(1, order + 1):
-        gram = _last(F.col("gram"), length)
-        for name, probe in {f"own_{length}": gram, f"rest_{length}": _context(gram)}.items():
-            entries = weights.withColumnsRenamed({"gram": "probe", "weight": name})
-            rows = rows.withColumn("probe", probe).join(entries, ["model", "probe"], "left")
-        probability *= F.coalesce(f"rest_{length}", F.lit(1.0))
-        probability += F.coalesce(f"own_{length}", F.lit(0.0))
-    return rows.select(*grams.columns, F.log(probability).alias("log_probability"))
-
-
-def _last(gram: Column | np.ndarray, length: int) -> Column | np.ndarray:
-    return gram % TOKENS**length
-
-
-def _context(gram: Column | np.ndarray) -> Column | np.ndarray:
-    return gram - gram % TOKENS
+        level, (gram, context) = weights.where(F.col("length") == length), _hashes(length)
+        known = level.where(~is_context).select("hash", F.col("mass").alias("own"))
+        contexts = level.where(is_context).select("hash", "mass", "total")
+        if length == 1:
+            # All tokens of a model share the empty context, and would meet in one task.
+            contexts = as_lookup(contexts, workspace)
+        rows = (
+            rows.withColumn("hash", gram)
+            .join(known, "hash", "left")
+            .withColumn("hash", context)
+            .join(contexts, "hash", "left")
+            .select(*grams.columns, chance.alias("chance"), (own > 0).alias("seen"))
+        )
+    return rows.select(*grams.columns, F.log("chance").alias("log_probability"), "seen")
+
+
+def _hashes(length: int) -> tuple[Column, Column]:
+    """The columns ``gram`` and ``context``. A context is hashed with 0 for the last token."""
+    last, *history = gram_columns(length)
+    return (
+        F.xxhash64("model", *history, last).alias("gram"),
+        F.xxhash64("model", *history, F.lit(0).cast("long")).alias("context"),
+    )
 
 
 def _discounts() -> Column:

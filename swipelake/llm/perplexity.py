@@ -1,8 +1,10 @@
-"""The perplexity of each document under an n-gram model counted from the corpus itself.
+"""The perplexity of each document under n-gram models counted from the corpus itself.
 
-The model sees the skeleton of a text: the common words of its language as written, and for any
-other word only its shape. Tables, keyword lists, shouting and text in another language are
-monotonous in those terms and come out low. Scrambled text comes out high.
+The word model counts every word as written, however rare, by its 64-bit hash. Invented words and
+scrambled text come out high. It cannot tell a table from prose, because the predictable separators
+make up for the unpredictable cells. So a second model sees the skeleton of a text: the common words
+of its language, and for any other word only its shape. Tables, keyword lists and shouting are
+monotonous in those terms and come out low.
 
 A model that had counted a document would know it by heart, the more so if it has many copies. So
 each language is split into two halves, and each half is scored by the model of the other. The half
@@ -11,12 +13,13 @@ is picked by a MinHash of the word pairs, which keeps copies and most near copie
 
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, replace
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from swipelake.llm.arrays import hash_pairs, hash_texts, look_up, mix, sorted_by_key
@@ -24,11 +27,12 @@ from swipelake.llm.documents import as_lookup, collect_at_most, document_key, re
 from swipelake.llm.kneser_ney import (
     MAX_ORDER,
     START,
-    TOKENS,
     as_hash_arrays,
     estimate,
+    explode_grams,
+    gram_columns,
+    list_grams,
     log_probabilities,
-    pack_grams,
     with_log_probability,
 )
 from swipelake.llm.words import Words, map_pieces, split_words
@@ -41,9 +45,7 @@ MAX_COMMON_WORDS = 2_000_000
 SENTENCE_ENDS = ".?!…。"
 PAUSES = ",;:"
 
-_SHAPES = 32
 _FIRST_SHAPE = START + 1
-_FIRST_WORD = _FIRST_SHAPE + _SHAPES
 
 
 @dataclass(frozen=True)
@@ -78,20 +80,39 @@ class _Texts:
 
 @dataclass(frozen=True)
 class _Encoder:
-    vocabularies: Broadcast
+    """Makes every word a token of its own."""
+
     order: int
 
-    def grams(self, texts: _Texts) -> np.ndarray:
-        """The n-gram that ends at each word, in the tokens of its text's model."""
+    def tokens(self, texts: _Texts) -> np.ndarray:
+        return texts.hashes[texts.words.ids]
+
+    def grams(self, texts: _Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The distinct pairs of model and n-gram, and which of them ends at each word."""
+        models = texts.models[texts.words.owners]
+        grams = list_grams(self.tokens(texts), texts.words.positions(), self.order)
+        coded = pa.array(reduce(hash_pairs, grams, models)).dictionary_encode()
+        uses, examples = coded.indices.to_numpy(), np.empty(len(coded.dictionary), np.intp)
+        examples[uses] = np.arange(len(uses))
+        return models[examples], grams[:, examples], uses
+
+
+@dataclass(frozen=True)
+class _SkeletonEncoder(_Encoder):
+    """Puts its shape for each word that is not common in its text's model."""
+
+    common: Broadcast
+
+    def tokens(self, texts: _Texts) -> np.ndarray:
         words = texts.words
         shapes, tokens = _FIRST_SHAPE + word_shapes(words.distinct), np.empty_like(words.ids)
         for model in np.unique(texts.models):
             own = (texts.models == model)[words.owners]
             used = np.flatnonzero(np.bincount(words.ids[own]))
             table, probes = shapes.copy(), hash_pairs(texts.hashes[used], model)
-            table[used] = look_up(*self.vocabularies.value, probes, shapes[used])
+            table[used] = look_up(*self.common.value, probes, shapes[used])
             tokens[own] = table[words.ids[own]]
-        return pack_grams(tokens, words.positions(), self.order)
+        return tokens
 
 
 def language_id() -> Column:
@@ -116,31 +137,42 @@ def word_shapes(words: pa.Array) -> np.ndarray:
 def corpus_perplexities(
     docs: DataFrame, order: int, common_share: float, also: Measures, workspace: Workspace
 ) -> DataFrame:
-    """For each row: ``key``, ``lang``, ``lang_id``, ``n_words``, ``log_perplexity`` and ``also``.
+    """For each row: ``key``, ``lang``, ``lang_id``, ``n_words``, ``also`` and its scores.
 
-    A word is common if it makes up at least ``common_share`` of its half's words. The model is
-    broadcast as sorted hash arrays if it has at most :data:`MAX_BROADCAST_ENTRIES`. A larger one
-    stays a table and is joined, with the same result.
+    ``log_perplexity`` is that of its words, and ``seen_share`` the share of their n-grams that the
+    other half holds too. In ``skeleton_log_perplexity``, a word is common if it makes up at least
+    ``common_share`` of its half's words. A model is broadcast as sorted hash arrays if it has at
+    most :data:`MAX_BROADCAST_ENTRIES`. A larger one stays a table and is joined, with the same
+    result.
     """
-    if not 1 <= order <= MAX_ORDER or common_share * (TOKENS - _FIRST_WORD) < 1:
-        raise ValueError(f"Use an order up to {MAX_ORDER} and a common share of 1/4000 or more.")
-    context = docs.sparkSession.sparkContext
+    if not 1 <= order <= MAX_ORDER:
+        raise ValueError(f"Use an order from 1 to {MAX_ORDER}.")
     texts = docs.select(document_key(), "lang", language_id(), readable_text())
-    encoder = _Encoder(context.broadcast(_common_words(texts, common_share)), order)
-    with Workspace(docs.sparkSession, "grams") as scratch:
+    common = docs.sparkSession.sparkContext.broadcast(_common_words(texts, common_share))
+    nothing = Measures("", lambda texts, words: {})
+    with Workspace(docs.sparkSession, "skeleton") as scratch:
+        skeletons = as_lookup(
+            _score(texts, _SkeletonEncoder(order, common), nothing, scratch)
+            .groupBy("key", "lang_id")
+            .agg(F.min("log_perplexity").alias("skeleton_log_perplexity")),
+            workspace,
+        )
+    return _score(texts, _Encoder(order), also, workspace).join(skeletons, ["key", "lang_id"])
+
+
+def _score(texts: DataFrame, encoder: _Encoder, also: Measures, workspace: Workspace) -> DataFrame:
+    with Workspace(texts.sparkSession, "grams") as scratch:
         weights, size = workspace.store_and_count(
-            estimate(_count_grams(texts, encoder), order, scratch)
+            estimate(_count_grams(texts, encoder), encoder.order, scratch)
         )
-    if size <= MAX_BROADCAST_ENTRIES:
-        scored = _score_in_tasks(texts, encoder, context.broadcast(as_hash_arrays(weights)), also)
-    else:
-        scored = _score_by_joins(texts, encoder, weights, also, workspace)
-    mean = -F.try_divide("log_probability", "n_words")
-    return scored.withColumn("log_perplexity", mean).drop("log_probability")
+    if size > MAX_BROADCAST_ENTRIES:
+        return _score_by_joins(texts, encoder, weights, also, workspace)
+    arrays = texts.sparkSession.sparkContext.broadcast(as_hash_arrays(weights))
+    return _score_in_tasks(texts, encoder, arrays, also)
 
 
 def _common_words(texts: DataFrame, share: float) -> tuple[np.ndarray, np.ndarray]:
-    """Sorted hashes of model and word, and their tokens: at most 1 / share for each model."""
+    """Sorted hashes of model and word, and the words' own: at most 1 / share for each model."""
 
     def count(piece: pa.RecordBatch) -> dict:
         own = _Texts.of(piece)
@@ -150,73 +182,73 @@ def _common_words(texts: DataFrame, share: float) -> tuple[np.ndarray, np.ndarra
     with Workspace(texts.sparkSession, "vocabulary") as scratch:
         counts = scratch.store(_summed(texts, count, "word"))
         totals = as_lookup(counts.groupBy("model").agg(F.sum("count").alias("total")), scratch)
-        token = F.row_number().over(Window.partitionBy("model").orderBy("word")) + _FIRST_WORD - 1
         common = (
             counts.join(totals, "model")
             .where(F.col("count") >= F.col("total") * share)
-            .select("model", "word", token.alias("token"))
+            .select("model", "word")
         )
         table = collect_at_most(common, MAX_COMMON_WORDS, "common words of all languages", scratch)
-    models, words, tokens = (column.to_numpy() for column in table.columns)
-    return sorted_by_key(hash_pairs(words, models), tokens)
+    models, words = (column.to_numpy() for column in table.columns)
+    return sorted_by_key(hash_pairs(words, models), words)
 
 
 def _count_grams(texts: DataFrame, encoder: _Encoder) -> DataFrame:
+    names = gram_columns(encoder.order)
+
     def count(piece: pa.RecordBatch) -> dict:
-        own = _Texts.of(piece)
-        table = pa.table({"model": own.models[own.words.owners], "gram": encoder.grams(own)})
-        counts = table.group_by(["model", "gram"], use_threads=False).aggregate([([], "count_all")])
-        models, grams, totals = (counts[name].to_numpy() for name in ("model", "gram", "count_all"))
-        return {"model": models, "gram": grams, "count": totals}
+        models, grams, uses = encoder.grams(_Texts.of(piece))
+        return {"model": models, "count": np.bincount(uses)} | dict(zip(names, grams))
 
-    return _summed(texts, count, "gram")
+    return _summed(texts, count, *names)
 
 
-def _summed(texts: DataFrame, count: Callable[[pa.RecordBatch], dict], what: str) -> DataFrame:
-    columns = f"model long, {what} long, count long"
+def _summed(texts: DataFrame, count: Callable[[pa.RecordBatch], dict], *what: str) -> DataFrame:
+    columns = ", ".join(f"{name} long" for name in ("model", *what, "count"))
     partial = map_pieces(texts.select("lang_id", "text"), count, columns)
-    return partial.groupBy("model", what).agg(F.sum("count").alias("count"))
+    return partial.groupBy("model", *what).agg(F.sum("count").alias("count"))
+
+
+def _map_for_scoring(
+    texts: DataFrame, compute: Callable[[_Texts], dict], columns: str, also: Measures
+) -> DataFrame:
+    def measure(piece: pa.RecordBatch) -> dict:
+        scored = _Texts.of(piece).for_scoring()
+        measures = {"n_words": scored.words.counts()} | also.compute(piece["text"], scored.words)
+        return measures | compute(scored)
+
+    added = ", ".join(filter(None, ["n_words long", also.columns, columns]))
+    return map_pieces(texts, measure, added, "key", "lang", "lang_id")
 
 
 def _score_in_tasks(
     texts: DataFrame, encoder: _Encoder, arrays: Broadcast, also: Measures
 ) -> DataFrame:
-    def score(piece: pa.RecordBatch) -> dict:
-        scored = _Texts.of(piece).for_scoring()
-        words, models, grams = scored.words, scored.models, encoder.grams(scored)
-        each = np.zeros(len(grams))
-        for model in np.unique(models):
-            own = (models == model)[words.owners]
-            coded = pa.array(grams[own]).dictionary_encode()
-            distinct = coded.dictionary.to_numpy()
-            found = log_probabilities(arrays.value, np.array([model]), distinct, encoder.order)
-            each[own] = found[coded.indices.to_numpy()]
-        scores = {"n_words": words.counts(), "log_probability": words.sum_by_text(each)}
-        return scores | also.compute(piece["text"], words)
+    def score(scored: _Texts) -> dict:
+        models, grams, uses = encoder.grams(scored)
+        found, seen = log_probabilities(arrays.value, models, grams)
+        sum_by_text = scored.words.sum_by_text
+        return {"log_perplexity": sum_by_text(-found[uses]), "seen_share": sum_by_text(seen[uses])}
 
-    columns = f"n_words long, {also.columns}, log_probability double"
-    return map_pieces(texts, score, columns, "key", "lang", "lang_id")
+    sums = _map_for_scoring(texts, score, "log_perplexity double, seen_share double", also)
+    means = {name: F.try_divide(name, "n_words") for name in ("log_perplexity", "seen_share")}
+    return sums.withColumns(means)
 
 
 def _score_by_joins(
     texts: DataFrame, encoder: _Encoder, weights: DataFrame, also: Measures, workspace: Workspace
 ) -> DataFrame:
-    def list_grams(piece: pa.RecordBatch) -> dict:
-        scored = _Texts.of(piece).for_scoring()
-        words, grams = scored.words, encoder.grams(scored)
-        lists = pa.ListArray.from_arrays(np.append(words.starts(), len(grams)), grams)
-        listed = {"n_words": words.counts(), "model": scored.models, "grams": lists}
-        return listed | also.compute(piece["text"], words)
-
-    columns = f"n_words long, {also.columns}, model long, grams array<long>"
-    rows = workspace.store(map_pieces(texts, list_grams, columns, "key", "lang", "lang_id"))
-    uses = rows.select("key", "model", F.explode("grams").alias("gram"))
-    distinct = uses.select("model", "gram").distinct()
-    found = workspace.store(with_log_probability(distinct, weights, encoder.order))
-    # The mean is the same however often a row is repeated; a sum would not be.
-    means = uses.join(found, ["model", "gram"]).groupBy("key", "model")
-    return (
-        rows.join(means.agg(F.avg("log_probability").alias("mean")), ["key", "model"], "left")
-        .withColumn("log_probability", F.col("mean") * F.col("n_words"))
-        .drop("model", "grams", "mean")
+    def list_tokens(scored: _Texts) -> dict:
+        tokens = encoder.tokens(scored)
+        lists = pa.ListArray.from_arrays(np.append(scored.words.starts(), len(tokens)), tokens)
+        return {"model": scored.models, "tokens": lists}
+
+    listed = _map_for_scoring(texts, list_tokens, "model long, tokens array<long>", also)
+    rows = workspace.store(listed.withColumn("digest", F.col("key.digest")))
+    text = ["digest", "model"]
+    uses = rows.dropDuplicates(text).select(*text, explode_grams(F.col("tokens"), encoder.order))
+    found = with_log_probability(uses, weights, encoder.order, workspace)
+    means = found.groupBy(*text).agg(
+        (-F.avg("log_probability")).alias("log_perplexity"),
+        F.avg(F.col("seen").cast("int")).alias("seen_share"),
     )
+    return rows.drop("tokens").join(means, text, "left").drop(*text)

@@ -21,17 +21,24 @@ REPEAT_WINDOW = 3
 # Quartiles are read from a histogram of all log-perplexities, with this many bins to the unit.
 _BINS = 1000
 
+# A text is taken for a near copy if the other half holds over this share of its n-grams.
+_COPIED_SHARE = 0.5
+
+# What the columns of the word model and of the skeleton model begin with.
+_MODELS = ("", "skeleton_")
+
 _HASH_FACTOR = np.int64(1_000_003)
 
 
 @dataclass(frozen=True)
 class QualityRules:
-    """The base rules, the n-gram model, and the band of perplexities that each language may have.
+    """The base rules, the n-gram models, and the bands of perplexities that a language may have.
 
     On a log scale, a band runs from ``fence`` interquartile ranges below the language's first
     quartile to as many above its third. It reaches at least a factor of ``min_factor`` beyond both,
     so a uniform corpus does not close it. A language has no band until ``min_documents`` of its
-    documents differ in perplexity.
+    documents differ in perplexity. ``common_share`` only says which words the skeleton shows; the
+    word model counts them all.
     """
 
     min_words: int = 50
@@ -51,6 +58,10 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Data
     ``n_repeat_words`` the words in three-word windows that occur more than once. ``base_failed`` is
     the verdict of the base rules. A row is kept if it passes them and its ``perplexity`` lies from
     ``min_perplexity`` to ``max_perplexity``, both included; otherwise ``reason`` says why not.
+    Its ``skeleton_perplexity``, which shows tables and lists, must lie in a band of its own too. A
+    text that shares most of its n-grams with others (``seen_share``) may lie below
+    ``min_perplexity``: the word model knows it by heart, and rejecting it would lose the original
+    together with its near copies.
 
     Null and empty texts count 0 throughout, have no perplexity and are too short. A null language
     is a language of its own. Rows with null or repeated ids each count and get a result. An empty
@@ -79,28 +90,37 @@ def _judge(docs: DataFrame, rules: QualityRules, workspace: Workspace) -> DataFr
         )
     too_short = F.col("n_words") < rules.min_words
     repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words")
+    rows = scored
+    for model in _MODELS:
+        rows = rows.join(as_lookup(_bands(scored, model, rules), workspace), "lang_id", "left")
+    low, low_skeleton = (F.col(f"{m}log_perplexity") < F.col(f"{m}low") for m in _MODELS)
+    high, high_skeleton = (F.col(f"{m}log_perplexity") > F.col(f"{m}high") for m in _MODELS)
     reason = (
         F.when(too_short, "too_short")
         .when(repetitive, "repetitive")
-        .when(F.col("log_perplexity") < F.col("low"), "low_perplexity")
-        .when(F.col("log_perplexity") > F.col("high"), "high_perplexity")
+        .when(low_skeleton | (low & (F.col("seen_share") <= _COPIED_SHARE)), "low_perplexity")
+        .when(high_skeleton | high, "high_perplexity")
     )
-    return scored.join(as_lookup(_bands(scored, rules), workspace), "lang_id", "left").select(
-        *scored.drop("log_perplexity").columns,
+    return rows.select(
+        *scored.drop("log_perplexity", "skeleton_log_perplexity", "seen_share").columns,
         (too_short | repetitive).alias("base_failed"),
         reason.isNull().alias("kept"),
         reason.alias("reason"),
-        F.exp("log_perplexity").alias("perplexity"),
-        F.exp("low").alias("min_perplexity"),
-        F.exp("high").alias("max_perplexity"),
+        *(
+            F.exp(model + log).alias(f"{bound}{model}perplexity")
+            for model in _MODELS
+            for log, bound in (("log_perplexity", ""), ("low", "min_"), ("high", "max_"))
+        ),
+        "seen_share",
     )
 
 
-def _bands(scored: DataFrame, rules: QualityRules) -> DataFrame:
-    """``low`` and ``high`` log-perplexity for each language, from all its documents with words."""
+def _bands(scored: DataFrame, model: str, rules: QualityRules) -> DataFrame:
+    """A model's ``low`` and ``high`` log-perplexity for each language, from all rows with words."""
+    score = F.col(f"{model}log_perplexity")
     histogram = (
-        scored.where(F.col("log_perplexity").isNotNull())
-        .groupBy("lang_id", F.round(F.col("log_perplexity") * _BINS).alias("bin"))
+        scored.where(score.isNotNull())
+        .groupBy("lang_id", F.round(score * _BINS).alias("bin"))
         .count()
     )
     language = Window.partitionBy("lang_id")
@@ -111,11 +131,13 @@ def _bands(scored: DataFrame, rules: QualityRules) -> DataFrame:
 
     first, third, documents = quantile(0.25), quantile(0.75), F.count("*").alias("documents")
     margin = F.greatest((third - first) * rules.fence, F.lit(math.log(rules.min_factor)))
+    low, high = (first - margin).alias(f"{model}low"), (third + margin).alias(f"{model}high")
     return (
         histogram.withColumn("reached", reached)
         .groupBy("lang_id")
-        .agg((first - margin).alias("low"), (third + margin).alias("high"), documents)
+        .agg(low, high, documents)
         .where(F.col("documents") >= rules.min_documents)
+        .drop("documents")
     )
 
 

@@ -28,7 +28,7 @@ def textbook(counts, order):
 
     def probability(gram):
         if not gram:
-            return 1 / (kn.TOKENS - 1)
+            return 1 / kn.TOKENS
         level, discount = levels[len(gram)], discounts(len(gram))
         siblings = [count for other, count in level.items() if other[:-1] == gram[:-1]]
         if not siblings:
@@ -40,10 +40,6 @@ def textbook(counts, order):
     return probability
 
 
-def as_number(gram):
-    return sum(token * kn.TOKENS**back for back, token in enumerate(reversed(gram)))
-
-
 @pytest.mark.parametrize("order, length", [(1, 500), (3, 12), (3, 4000), (5, 4000)])
 def test_equals_the_textbook_and_sums_to_one(spark, workspace, order, length):
     def grams(seed, size):
@@ -51,26 +47,31 @@ def test_equals_the_textbook_and_sums_to_one(spark, workspace, order, length):
         return list(zip(*(tokens[skip:] for skip in range(order))))
 
     counts, probes = Counter(grams(0, length)), sorted(set(grams(1, 150)))
-    rows = [(7, as_number(gram), count) for gram, count in counts.items()]
-    other_model = [(8, number, 5) for _, number, _ in rows[::2]]
-    table = frame(spark, "model long, gram long, count long", rows + other_model)
+    names = kn.gram_columns(order)[::-1]
+    columns = ", ".join(f"{name} long" for name in ("model", *names))
+    rows = [(7, *gram, count) for gram, count in counts.items()]
+    other_model = [(8, *gram, 5) for gram in list(counts)[::2]]
+    table = frame(spark, f"{columns}, count long", rows + other_model)
     weights = workspace.store(kn.estimate(table, order, workspace))
-    arrays, numbers = kn.as_hash_arrays(weights), [as_number(gram) for gram in probes]
+    arrays = kn.as_hash_arrays(weights)
 
     def from_arrays(grams):
-        return kn.log_probabilities(arrays, np.full(len(grams), 7), np.array(grams), order)
+        return kn.log_probabilities(arrays, np.full(len(grams), 7), np.array(grams).T[::-1])
 
     expected = pytest.approx(np.log(list(map(textbook(counts, order), probes))), rel=1e-5)
-    assert from_arrays(numbers) == expected
-    asked = frame(spark, "model long, gram long", [(7, number) for number in numbers])
-    joined = sorted(rows_of(kn.with_log_probability(asked, weights, order)))
-    assert np.array([row[2] for row in joined]) == expected
+    found, seen = from_arrays(probes)
+    assert found == expected
+    asked = frame(spark, columns, [(7, *gram) for gram in probes])
+    joined = sorted(rows_of(kn.with_log_probability(asked, weights, order, workspace)))
+    assert np.array([row[-2] for row in joined]) == expected
+    assert [row[-1] for row in joined] == seen.tolist() == [gram in counts for gram in probes]
 
     for context in (next(iter(counts))[:-1], (999,) * (order - 1)):
-        continuations = [as_number((*context, token)) for token in range(1, kn.TOKENS)]
-        assert np.exp(from_arrays(continuations)).sum() == pytest.approx(1, rel=1e-5)
+        # The last of these tokens is unseen, and stands for all later ones too.
+        each = np.exp(from_arrays([(*context, token) for token in range(1, 4096)])[0])
+        assert each.sum() + each[-1] * float(kn.TOKENS - len(each)) == pytest.approx(1, rel=1e-5)
 
 
 def test_grams_do_not_reach_into_the_text_before():
-    packed = kn.pack_grams(np.array([5, 6, 7, 8]), np.array([0, 1, 2, 0]), 3)
-    assert packed.tolist() == [as_number(g) for g in [(1, 1, 5), (1, 5, 6), (5, 6, 7), (1, 1, 8)]]
+    grams = kn.list_grams(np.array([5, 6, 7, 8]), np.array([0, 1, 2, 0]), 3)
+    assert grams[::-1].T.tolist() == [[1, 1, 5], [1, 5, 6], [5, 6, 7], [1, 1, 8]]

@@ -70,6 +70,29 @@ def test_each_language_has_its_own_band_and_copies_are_not_junk(spark):
     assert_same_rows(drop_low_quality(docs), [r for r in rows_of(docs) if found[r[0]]["kept"]])
 
 
+def test_invented_words_are_rejected_in_an_ordinary_skeleton(spark):
+    texts = [prose(n, 300) for n in range(150)]
+    counts, draw = Counter(" ".join(texts).split()), random.Random(0)
+
+    # Made-up junk: the rarer words get random letters, but keep their case and punctuation.
+    def garbled(word):
+        return re.sub("[a-z]", lambda _: draw.choice("bcdfghjqvwxyz"), word)
+
+    junk = " ".join(word if counts[word] > 30 else garbled(word) for word in texts[0].split())
+    found = by_id(judge_quality(numbered(spark, [*texts, junk])))
+    assert {n: row["reason"] for n, row in found.items() if row["reason"]} == {
+        150: "high_perplexity"
+    }
+
+
+def test_near_copies_that_the_model_knows_by_heart_are_kept(spark):
+    texts = [prose(n, 300) for n in range(150)]
+    texts += [" ".join(text.split()[:80]) for text in texts[:15]]
+    found = by_id(judge_quality(numbered(spark, texts))).values()
+    assert any(row["perplexity"] < row["min_perplexity"] for row in found)
+    assert all(row["kept"] for row in found)
+
+
 def test_a_model_too_large_to_broadcast_gives_the_same_result(spark, monkeypatch):
     docs = documents(spark, odd_rows() + [(100 + n, prose(n)) for n in range(30)])
     broadcast = rows_of(judge_quality(docs))
