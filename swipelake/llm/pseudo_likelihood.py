@@ -1,11 +1,12 @@
 """Scoring documents by masked pseudo-likelihood, with a network trained on the whole corpus.
 
-A token is a lower-cased word, hashed into a vocabulary of fixed size. Corpus counts sort the tokens
-into classes: one for each frequent token, and bands of equal mass for the others. Then
+A token is the 64-bit hash of a lower-cased word. Exact corpus counts sort the tokens into classes:
+one for each frequent token, bands of equal mass for the others, and one for unseen tokens. Then
 
     log P(token | both sides) = log P(class | neighbouring classes) + log P(token | class)
 
-where the network gives the first term and the counts the second.
+where the network gives the first term and the counts the second. The vocabulary is a table with a
+row for each distinct token. It is broadcast while it is small and joined beyond that.
 
 Training is local SGD. The documents are dealt into rounds, and each round into groups of bounded
 size. Every group trains a copy of the network in its own task, and Spark averages the copies.
@@ -18,31 +19,45 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from swipelake.llm.arrays import hash_texts, runs_of_about
+from swipelake.llm.arrays import hash_texts, look_up, runs_of_about, sorted_by_key
 from swipelake.llm.documents import readable_text
 from swipelake.llm.repeats import split_off_crowded
 from swipelake.llm.window_network import WindowNetwork
 from swipelake.llm.words import map_pieces, split_words
+from swipelake.operators.ranking import with_totals_before
 from swipelake.workspace import Workspace
 
-VOCABULARY = 1 << 20
+MAX_BROADCAST_TOKENS = 8_000_000
 GROUP_TOKENS = 1_000_000
 
-_TOKEN = np.dtype("<i4")
+_TOKEN, _CLASS = np.dtype("<i8"), np.dtype("<i4")
+
+
+@dataclass(frozen=True)
+class Vocabulary:
+    """``table`` has ``size`` rows: each ``token``, its ``class`` and its ``log_share`` in that."""
+
+    table: DataFrame
+    size: int
+    class_shares: np.ndarray
+
+    @property
+    def unseen(self) -> tuple[int, float]:
+        """The class and log-share of other tokens, taken to be about as many as the known ones."""
+        return len(self.class_shares) - 1, -math.log(self.size + 1)
 
 
 @dataclass(frozen=True)
 class MaskedModel:
-    """A trained model. Its size is set by :data:`VOCABULARY` and the network, not by the corpus."""
+    """A trained model, with the ``corpus`` that it was trained on in the vocabulary's classes."""
 
     network: WindowNetwork
     weights: np.ndarray
-    token_classes: np.ndarray
-    log_shares_in_class: np.ndarray
+    vocabulary: Vocabulary
+    corpus: DataFrame
 
 
 def score_corpus(docs: DataFrame, **training) -> DataFrame:
@@ -55,8 +70,9 @@ def score_corpus(docs: DataFrame, **training) -> DataFrame:
     repeated ids each count and get a result, and equal texts score alike. An empty table stays
     empty, and other columns are ignored.
     """
-    encoded = Workspace(docs.sparkSession, "tokens").store(encode(docs))
-    return score_encoded(encoded, train_masked_model(encoded, **training))
+    with Workspace(docs.sparkSession, "tokens") as scratch:
+        model = train_masked_model(scratch.store(encode(docs)), **training)
+    return _score(model.corpus, model)
 
 
 def encode(docs: DataFrame) -> DataFrame:
@@ -64,7 +80,7 @@ def encode(docs: DataFrame) -> DataFrame:
 
     def tokenise(piece: pa.RecordBatch) -> dict:
         words = split_words(piece["text"])
-        tokens = (hash_texts(pc.utf8_lower(words.distinct)) % VOCABULARY).astype(_TOKEN)[words.ids]
+        tokens = hash_texts(pc.utf8_lower(words.distinct)).astype(_TOKEN)[words.ids]
         texts = np.split(tokens, words.starts()[1:])
         return {"n_tokens": words.counts(), "tokens": [text.tobytes() for text in texts]}
 
@@ -88,49 +104,50 @@ def train_masked_model(
     """
     if epochs < 0 or rounds < 1:
         raise ValueError("There must be at least one round, and epochs cannot be negative.")
-    counts = _count_tokens(encoded)
-    groups = max(1, math.ceil(counts.sum() / rounds / GROUP_TOKENS))
-    classes, class_shares, log_shares = _frequency_classes(counts, network.classes)
-    weights = network.initial_weights(class_shares, seed)
-    shared_classes = encoded.sparkSession.sparkContext.broadcast(classes)
-    examples = _examples(encoded)
+    workspace = Workspace(encoded.sparkSession, "masked")
+    vocabulary, tokens = _frequency_classes(_count_tokens(encoded), network.classes, workspace)
+    corpus = workspace.store(_classify(encoded, vocabulary))
+    groups = max(1, math.ceil(tokens / rounds / GROUP_TOKENS))
+    weights = network.initial_weights(vocabulary.class_shares, seed)
+    examples = _examples(corpus)
     for step in range(epochs * rounds):
         epoch, turn = divmod(step, rounds)
         draw = F.xxhash64(F.lit(seed), F.lit(epoch), *examples.columns)
-        drawn = examples.select(draw.alias("draw"), "tokens")
+        drawn = examples.select(draw.alias("draw"), "classes")
         dealt = drawn.where(F.pmod("draw", F.lit(rounds)) == turn).withColumn(
             "group", F.pmod(F.xxhash64("draw"), F.lit(groups))
         )
         rate = learning_rate * (1 - step / (epochs * rounds))
-        weights = _train_round(dealt, groups, shared_classes, network, weights, rate)
-    return MaskedModel(network, weights, classes, log_shares)
+        weights = _train_round(dealt, groups, network, weights, rate)
+    return MaskedModel(network, weights, vocabulary, corpus)
 
 
 def score_encoded(encoded: DataFrame, model: MaskedModel) -> DataFrame:
-    """The result of :func:`score_corpus` for any encoded documents, without a shuffle."""
+    """The result of :func:`score_corpus` for any encoded documents."""
+    return _score(_classify(encoded, model.vocabulary), model)
+
+
+def _score(classified: DataFrame, model: MaskedModel) -> DataFrame:
     network, weights = model.network, model.weights
-    tables = encoded.sparkSession.sparkContext.broadcast(
-        (model.token_classes, model.log_shares_in_class)
-    )
 
     @F.arrow_udf("double")
     def log_likelihood(texts: pa.Array) -> pa.Array:
-        (classes, log_shares), sums = tables.value, np.zeros(len(texts))
+        sums = np.zeros(len(texts))
         for run in runs_of_about(GROUP_TOKENS, pc.binary_length(texts).to_numpy()):
-            tokens, owners = _unpack(texts[run])
-            each = network.log_probabilities(weights, classes[tokens], owners) + log_shares[tokens]
+            classes, owners = _unpack(texts[run], _CLASS)
+            each = network.log_probabilities(weights, classes, owners)
             sums[run] = np.bincount(owners, each, run.stop - run.start)
         return pa.array(sums)
 
-    total = F.col("pseudo_log_likelihood")
-    return encoded.select(
-        "doc_id", "n_tokens", log_likelihood("tokens").alias("pseudo_log_likelihood")
-    ).withColumn("pseudo_perplexity", F.exp(-F.try_divide(total, "n_tokens")))
+    total = (log_likelihood("classes") + F.col("log_shares")).alias("pseudo_log_likelihood")
+    mean = F.try_divide("pseudo_log_likelihood", "n_tokens")
+    scored = classified.select("doc_id", "n_tokens", total)
+    return scored.withColumn("pseudo_perplexity", F.exp(-mean))
 
 
 def _examples(encoded: DataFrame) -> DataFrame:
     """What the draws hash. Numbering a much repeated row spreads it over the groups."""
-    content = ["doc_id", "tokens"]
+    content = ["doc_id", "classes"]
     rows = encoded.where(F.col("n_tokens") > 0).select(
         F.xxhash64(*content).alias("key"), F.struct(*content).alias("row")
     )
@@ -142,59 +159,133 @@ def _examples(encoded: DataFrame) -> DataFrame:
     return examples.unionByName(crowded.select("row.*", "repeat"), allowMissingColumns=True)
 
 
-def _unpack(texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
-    """All tokens of the packed texts, and the number of the text that each belongs to."""
-    lengths = pc.binary_length(texts).to_numpy() // _TOKEN.itemsize
-    tokens = np.frombuffer(b"".join(texts.to_pylist()), _TOKEN)
-    return tokens, np.repeat(np.arange(len(texts)), lengths)
+def _unpack(texts: pa.Array | pa.ChunkedArray, kind: np.dtype) -> tuple[np.ndarray, np.ndarray]:
+    """All values of the packed texts, and the number of the text that each belongs to."""
+    lengths = pc.binary_length(texts).to_numpy() // kind.itemsize
+    values = np.frombuffer(b"".join(texts.to_pylist()), kind)
+    return values, np.repeat(np.arange(len(texts)), lengths)
 
 
-def _count_tokens(encoded: DataFrame) -> np.ndarray:
+def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    """Runs of about :data:`GROUP_TOKENS`: their rows, their tokens, and the row of each token."""
+    for batch in batches:
+        for run in runs_of_about(GROUP_TOKENS, batch["n_tokens"].to_numpy()):
+            yield batch[run], *_unpack(batch["tokens"][run], _TOKEN)
+
+
+def _count_tokens(encoded: DataFrame) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(VOCABULARY, np.int64)
-        for batch in batches:
-            for run in runs_of_about(GROUP_TOKENS, batch["n_tokens"].to_numpy()):
-                counts += np.bincount(_unpack(batch["tokens"][run])[0], minlength=VOCABULARY)
-        seen = np.flatnonzero(counts)
-        yield pa.record_batch({"token": seen, "count": counts[seen]})
+        for _, tokens, _ in _pieces(batches):
+            yield pa.record_batch(pc.value_counts(tokens).flatten(), ["token", "count"])
 
     partial = encoded.select("n_tokens", "tokens").mapInArrow(count, "token long, count long")
-    totals = partial.groupBy("token").agg(F.sum("count").alias("count")).toArrow()
-    return np.bincount(totals["token"].to_numpy(), totals["count"].to_numpy(), VOCABULARY)
+    return partial.groupBy("token").agg(F.sum("count").alias("count"))
 
 
-def _frequency_classes(counts: np.ndarray, classes: int) -> tuple[np.ndarray, ...]:
-    """Each token's class, each class's share of all tokens, and each token's log-share in it.
+def _frequency_classes(
+    counts: DataFrame, classes: int, workspace: Workspace
+) -> tuple[Vocabulary, int]:
+    """The vocabulary of the counted tokens, and the sum of their counts.
 
     As in Good-Turing smoothing, the tokens seen once tell how much to set aside for unseen ones.
     """
-    mass = counts + (np.count_nonzero(counts == 1) + 1) / len(counts)
-    by_frequency, own = np.argsort(-mass, kind="stable"), classes // 2
-    rest = mass[by_frequency[own:]]
-    bands = (np.cumsum(rest) - rest) * (classes - own) // rest.sum()
-    assigned = np.empty(len(counts), np.int32)
-    assigned[by_frequency] = np.concatenate([np.arange(own), np.minimum(own + bands, classes - 1)])
-    class_mass = np.bincount(assigned, mass, classes)
-    shares = np.maximum(class_mass / mass.sum(), 1e-12)
-    return assigned, shares, np.log(mass / class_mass[assigned]).astype(np.float32)
+    count, rank, own = F.col("count"), F.col("rank"), classes // 2
+    with Workspace(counts.sparkSession, "counts") as scratch:
+        rows = scratch.store(counts).withColumns({"rarity": -count, "one": F.lit(1)})
+        ranked, totals = with_totals_before(
+            rows, ["rarity", "token"], scratch, rank="one", before="count"
+        )
+        frequent, singles = ranked.agg(
+            F.zeroifnull(F.sum(F.when(rank < own, count))), F.count_if(count == 1)
+        ).first()
+        reached = (F.col("before") - frequent) / max(1, totals["before"] - frequent)
+        assigned = F.when(rank < own, rank).otherwise(own + F.floor(reached * (classes - 1 - own)))
+        classed = ranked.select("token", "count", assigned.cast("int").alias("class"))
+
+        mass = np.zeros(classes)
+        for number, total in classed.groupBy("class").agg(F.sum(count)).collect():
+            mass[number] = total
+        mass[-1] += singles + 1
+        log_share = F.log(count / F.get(F.lit(mass), F.col("class"))).cast("float")
+        table = workspace.store(classed.select("token", "class", log_share.alias("log_share")))
+    shares = np.maximum(mass / mass.sum(), 1e-12)
+    return Vocabulary(table, totals["rank"], shares), totals["before"]
+
+
+def _classify(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """Replaces the tokens by their packed ``classes`` and the sum of their ``log_shares``."""
+    small = vocabulary.size <= MAX_BROADCAST_TOKENS
+    classified = (_classify_in_tasks if small else _classify_by_join)(encoded, vocabulary)
+    return classified.select("doc_id", "n_tokens", "classes", "log_shares")
+
+
+def _classify_in_tasks(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    columns = (column.to_numpy() for column in vocabulary.table.toArrow().columns)
+    arrays = encoded.sparkSession.sparkContext.broadcast(sorted_by_key(*columns))
+    unseen_class, unseen_share = vocabulary.unseen
+
+    def classify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known, known_classes, known_shares = arrays.value
+        for rows, tokens, owners in _pieces(batches):
+            # Distinct, sorted probes keep the steps of their searches in the cache.
+            coded = pa.array(tokens).dictionary_encode()
+            probes, places = np.unique(coded.dictionary.to_numpy(), return_inverse=True)
+            back = places[coded.indices.to_numpy()]
+            classes = look_up(known, known_classes, probes, unseen_class).astype(_CLASS)[back]
+            shares = look_up(known, known_shares, probes, np.float64(unseen_share))[back]
+            texts = np.split(classes, np.cumsum(rows["n_tokens"].to_numpy())[:-1])
+            added = {
+                "classes": pa.array([text.tobytes() for text in texts]),
+                "log_shares": np.bincount(owners, shares, len(rows)).astype(float),
+            }
+            yield pa.record_batch({name: rows[name] for name in ("doc_id", "n_tokens")} | added)
+
+    id_type = encoded.schema["doc_id"].dataType.simpleString()
+    return encoded.mapInArrow(
+        classify, f"doc_id {id_type}, n_tokens long, classes binary, log_shares double"
+    )
+
+
+def _classify_by_join(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    def list_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, tokens, owners in _pieces(batches):
+            digests, places = rows["digest"].take(owners), np.arange(len(tokens))
+            yield pa.record_batch({"digest": digests, "place": places, "token": tokens})
+
+    @F.arrow_udf("binary")
+    def pack(texts: pa.Array) -> pa.Array:
+        packed = [text.values.to_numpy().astype(_CLASS).tobytes() for text in texts]
+        return pa.array(packed, pa.binary())
+
+    rows = encoded.withColumn("digest", F.xxhash64("tokens"))
+    distinct = rows.select("digest", "n_tokens", "tokens").distinct()
+    unseen_class, unseen_share = map(F.lit, vocabulary.unseen)
+    placed = F.struct("place", F.coalesce("class", unseen_class).alias("class"))
+    found = (
+        distinct.mapInArrow(list_tokens, "digest long, place long, token long")
+        .join(vocabulary.table, "token", "left")
+        .groupBy("digest")
+        .agg(
+            F.sort_array(F.collect_list(placed))["class"].alias("classes"),
+            F.sum(F.coalesce("log_share", unseen_share)).alias("log_shares"),
+        )
+        .withColumn("classes", pack("classes"))
+    )
+    joined = rows.join(found, "digest", "left").fillna({"log_shares": 0.0})
+    return joined.withColumn("classes", F.coalesce("classes", F.lit(b"")))
 
 
 def _train_round(
-    dealt: DataFrame,
-    groups: int,
-    classes: Broadcast,
-    network: WindowNetwork,
-    weights: np.ndarray,
-    rate: float,
+    dealt: DataFrame, groups: int, network: WindowNetwork, weights: np.ndarray, rate: float
 ) -> np.ndarray:
     """The mean, weighted by tokens, of the copies that the groups train from ``weights``."""
 
     def train(group: pa.Table) -> pa.Table:
         group = group.sort_by("draw")
-        tokens, owners = _unpack(group["tokens"])
+        classes, owners = _unpack(group["classes"], _CLASS)
         seed = abs(group["draw"][0].as_py())
-        trained = network.train(weights, classes.value[tokens], owners, rate, seed)
-        return pa.table({"tokens": [len(tokens)], "weights": [trained]})
+        trained = network.train(weights, classes, owners, rate, seed)
+        return pa.table({"tokens": [len(classes)], "weights": [trained]})
 
     copies = (
         # Training costs far more than its input's size suggests, so partitions must not be merged.

@@ -4,12 +4,13 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from swipelake.llm import pseudo_likelihood
 from swipelake.llm.pseudo_likelihood import encode, score_encoded, train_masked_model
 from swipelake.llm.window_network import WindowNetwork
-from tests.comparing import rows_of
-from tests.llm.corpus import by_id, numbered
+from tests.comparing import assert_same_rows, rows_of
+from tests.llm.corpus import by_id, documents, numbered, odd_rows, prose
 
 TINY = WindowNetwork(reach=2, side=3, embedding=2, hidden=16)
 
@@ -66,10 +67,32 @@ def test_training_learns_word_order_whatever_the_partitioning(spark, workspace,
     natural, scrambled, unknown = (found[n]["pseudo_perplexity"] for n in range(3))
     assert natural < 3 and 30 < scrambled < unknown
 
-    tokens = np.frombuffer(rows_of(held_out.where("doc_id = 0").select("tokens"))[0][0], "<i4")
-    classes, one_text = model.token_classes[tokens], np.zeros(len(tokens), int)
-    each = model.network.log_probabilities(model.weights, classes, one_text)
-    total = (each + model.log_shares_in_class[tokens]).sum()
+    tokens = np.frombuffer(rows_of(held_out.where("doc_id = 0").select("tokens"))[0][0], "<i8")
+    vocabulary = model.vocabulary.table.toPandas().set_index("token")
+    entries, one_text = vocabulary.loc[tokens], np.zeros(len(tokens), int)
+    each = model.network.log_probabilities(model.weights, entries["class"].to_numpy(), one_text)
+    total = (each + entries["log_share"]).sum()
     assert found[0]["pseudo_log_likelihood"] == pytest.approx(total, rel=1e-5)
-    in_class = np.bincount(model.token_classes, np.exp(model.log_shares_in_class))
+    in_class = np.bincount(vocabulary["class"], np.exp(vocabulary["log_share"]))
     assert in_class == pytest.approx(1, rel=1e-4)
+
+
+def test_each_word_has_its_own_count_whether_broadcast_or_joined(spark, workspace, monkeypatch):
+    words = spark.range(5000).select(F.concat(F.lit("w"), F.col("id").cast("string")).alias("word"))
+    alike = words.groupBy(F.pmod(F.xxhash64("word"), F.lit(2**20))).agg(F.collect_list("word"))
+    frequent, rare = min(sorted(group) for _, group in rows_of(alike) if len(group) == 2)
+    texts = [prose(n) for n in range(20)] + [frequent] * 500 + [rare]
+    encoded = workspace.store(encode(numbered(spark, texts)))
+    model = train_masked_model(encoded, network=TINY, rounds=1)
+
+    asked = encode(documents(spark, [(100, frequent), (101, rare), *odd_rows()]))
+    scored = workspace.store(score_encoded(asked, model))
+    found = by_id(scored)
+    assert found[101]["pseudo_perplexity"] > 100 * found[100]["pseudo_perplexity"]
+    vocabulary = model.vocabulary.table.toPandas()
+    assert len(vocabulary) == len(set(" ".join(texts).lower().split()))
+    in_class = np.bincount(vocabulary["class"], np.exp(vocabulary["log_share"]))
+    assert in_class == pytest.approx([1] * (TINY.classes - 1), rel=1e-4)
+
+    monkeypatch.setattr(pseudo_likelihood, "MAX_BROADCAST_TOKENS", 0)
+    assert_same_rows(score_encoded(asked, model), scored)

@@ -65,7 +65,7 @@ def test_the_repeat_that_survives_deduplication_does_not_depend_on_order(spark):
 def test_training_groups_stay_small_and_hold_every_repeat(spark, monkeypatch):
     sizes = []
 
-    def measure(dealt, groups, classes, network, weights, rate):
+    def measure(dealt, groups, network, weights, rate):
         sizes.extend(size for _, size in rows_of(dealt.groupBy("group").count()))
         return weights
 
