@@ -36,9 +36,10 @@ class QualityRules:
 
     On a log scale, a band runs from ``fence`` interquartile ranges below the language's first
     quartile to as many above its third. It reaches at least a factor of ``min_factor`` beyond both,
-    so a uniform corpus does not close it. A language has no band until ``min_documents`` of its
-    documents differ in perplexity. ``common_share`` only says which words the skeleton shows; the
-    word model counts them all.
+    so a uniform corpus does not close it. The quartiles are those of the distinct texts that pass
+    the base rules, and a language has no band until ``min_documents`` of these differ in
+    perplexity. ``common_share`` only says which words the skeleton shows; the word model counts
+    them all.
     """
 
     min_words: int = 50
@@ -90,9 +91,14 @@ def _judge(docs: DataFrame, rules: QualityRules, workspace: Workspace) -> DataFr
         )
     too_short = F.col("n_words") < rules.min_words
     repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words")
+    votes = workspace.store(
+        scored.where(~(too_short | repetitive))
+        .groupBy("lang_id", "key.digest")
+        .agg(*(F.min(f"{m}log_perplexity").alias(f"{m}log_perplexity") for m in _MODELS))
+    )
     rows = scored
     for model in _MODELS:
-        rows = rows.join(as_lookup(_bands(scored, model, rules), workspace), "lang_id", "left")
+        rows = rows.join(as_lookup(_bands(votes, model, rules), workspace), "lang_id", "left")
     low, low_skeleton = (F.col(f"{m}log_perplexity") < F.col(f"{m}low") for m in _MODELS)
     high, high_skeleton = (F.col(f"{m}log_perplexity") > F.col(f"{m}high") for m in _MODELS)
     reason = (
@@ -115,14 +121,11 @@ def _judge(docs: DataFrame, rules: QualityRules, workspace: Workspace) -> DataFr
     )
 
 
-def _bands(scored: DataFrame, model: str, rules: QualityRules) -> DataFrame:
-    """A model's ``low`` and ``high`` log-perplexity for each language, from all rows with words."""
+def _bands(votes: DataFrame, model: str, rules: QualityRules) -> DataFrame:
+    """A model's ``low`` and ``high`` log-perplexity for each language, from a row for each text."""
     score = F.col(f"{model}log_perplexity")
-    histogram = (
-        scored.where(score.isNotNull())
-        .groupBy("lang_id", F.round(score * _BINS).alias("bin"))
-        .count()
-    )
+    bins = F.round(score * _BINS).alias("bin")
+    histogram = votes.where(score.isNotNull()).groupBy("lang_id", bins).count()
     language = Window.partitionBy("lang_id")
     reached = F.sum("count").over(language.orderBy("bin")) / F.sum("count").over(language)
 

@@ -4,6 +4,8 @@ import random
 import re
 from collections import Counter
 
+import pytest
+
 from swipelake.llm import perplexity, words
 from swipelake.llm.documents import WORD
 from swipelake.llm.quality import drop_low_quality, judge_quality
@@ -93,6 +95,15 @@ def test_near_copies_that_the_model_knows_by_heart_are_kept(spark):
     assert all(row["kept"] for row in found)
 
 
+@pytest.mark.parametrize("crowd", ["copies", "short texts"])
+def test_junk_in_a_third_of_the_rows_does_not_open_the_band(spark, crowd):
+    table = " | ".join(f"item{n}" for n in range(150))
+    junk = [table if crowd == "copies" else f"page{n} | of{n} | all{n}" for n in range(78)]
+    junk += [table.replace("item", f"row{n}") for n in range(5)]
+    kept = drop_low_quality(numbered(spark, [prose(n, 300) for n in range(150)] + junk))
+    assert sorted(by_id(kept)) == list(range(150))
+
+
 def test_a_model_too_large_to_broadcast_gives_the_same_result(spark, monkeypatch):
     docs = documents(spark, odd_rows() + [(100 + n, prose(n)) for n in range(30)])
     broadcast = rows_of(judge_quality(docs))
