@@ -18,12 +18,16 @@ CATEGORIES = (
     "proprietary",
 )
 
-# A sentence is examined if it holds one of these.
+# A sentence is examined if it holds one of these. Every way to fit a pattern below must hold one as
+# it is written, before spellings and punctuation are evened out, so no cue is longer than a word.
 CUES = (
-    "licen|copyright|©|reserved|permission|redistribut|warrant|liable|acknowledg|domain|commons|"
-    "gpl|cc0|cc by|cc-by|released|confidential"
+    "licen|copyright|©|(c)|reserved|permission|redistribut|warrant|liable|acknowledg|domain|"
+    "commons|gpl|gfdl|apache|bsd|cc0|released|confidential|applicable|advertising|endorse|provided"
 ).split("|")
 
+# Cues that lie inside many ordinary words, and count only where no letter touches them.
+WORD_CUES = ("mit", "isc", "mpl", "epl", "cc")
+
 # An examined sentence with one of these words is UNKNOWN if no pattern fits it.
 LEGAL_WORDS = "licensed under|license (?:agreement|terms|identifier)|under the .{1,60} license"
 

@@ -2,7 +2,7 @@
 
 A text is cut into sentences. Those with a legal cue are normalised and mapped to the identifiers of
 known licence sentences. Ordered rules are then matched against the sequence of identifiers. All of
-it is column expressions in one scan, and a text without any cue costs only a substring search.
+it is column expressions in one scan, and a text without any cue costs only the search for one.
 """
 
 import json
@@ -86,7 +86,8 @@ def _patterns_and_rules() -> tuple[dict[str, str], list[Rule]]:
 
 
 def _has_cue(text: Column) -> Column:
-    return reduce(or_, (text.contains(cue) for cue in catalog.CUES))
+    as_word = text.rlike(f"(?<![a-z])(?:{'|'.join(catalog.WORD_CUES)})(?![a-z])")
+    return reduce(or_, (text.contains(cue) for cue in catalog.CUES)) | as_word
 
 
 def _replace_in_turn(text: Column, replacements: dict[str, str]) -> Column:

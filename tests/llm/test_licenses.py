@@ -1,5 +1,9 @@
 """Licences are known by their sentences and their order. Holders and years are made up."""
 
+from pyspark.sql import functions as F
+
+from swipelake.llm import license_catalog as catalog
+from swipelake.llm import licenses
 from swipelake.llm.licenses import scan_licenses
 from tests.comparing import plan_of
 from tests.llm.corpus import by_id, numbered, prose
@@ -90,6 +94,42 @@ def test_notices_and_whole_texts_inside_prose(spark):
     assert "Exchange" not in plan_of(scanned)
 
 
+# The barest wording of each family and sentence of the catalogue, apart from the titles.
+PHRASES = """
+    Distributed under Apache 2.0; Text is available under the GFDL 1.3; Under MIT; identifier: ISC;
+    MPL 2.0; EPL-1.0; AGPL; LGPL; GPLv3; New BSD; BSD-2-Clause; BSD license; CC_BY_NC_ND; CC0;
+    CC–BY–NC–SA; CC  BY-NC; CC/BY/ND; CC\nBY-SA; Creative Commons Attribution; (c) 2020; © 2020;
+    all rights reserved; proprietary and confidential; portions created by us are (c) 1999;
+    secondary license means either this or any later versions of those licenses;
+    in no event unless required by applicable law or agreed to in writing will any;
+    may not be copied without permission; this permission notice shall be included in all copies;
+    permission is hereby granted free of charge to any person obtaining a copy;
+    permission to use copy modify and distribute this software for any;
+    redistribution and use in source and binary forms with or without modification;
+    redistributions of source code must retain; redistributions in binary form must reproduce;
+    all advertising materials mentioning features or use of this software;
+    be used to endorse or promote products derived from this software;
+    permission is granted to anyone to use this software for any purpose;
+    free and unencumbered software released into the public domain; placed in the public domain;
+    provided as is; in no event shall we be liable
+""".split(";")
+
+
+def test_the_cues_hide_nothing_that_the_catalogue_knows(spark, monkeypatch):
+    titles = [title for *_, title in catalog.TITLES]
+    docs = numbered(spark, [*PHRASES, *titles, *(case[0] for case in CASES)])
+    found = by_id(scan_licenses(docs))
+    monkeypatch.setattr(licenses, "_has_cue", lambda text: F.lit(True))
+    assert found == by_id(scan_licenses(docs))
+    assert [found[n]["license"] for n in (0, 1)] == ["Apache-2.0", "GFDL-1.3"]
+
+    met = {name for n in range(len(PHRASES + titles)) for name in found[n]["sentences"]}
+    assert met >= catalog.SENTENCES.keys()
+    for family in catalog.FAMILIES:
+        notice = f"NOTICE_{family.name}"
+        assert met & {notice, *(f"{notice}-{version}" for version in family.versions)}, notice
+
+
 def test_the_evidence_lists_sentences_in_order(spark):
     text = f"{commented(BSD[:4])}\n\nSome parts are licensed under CC BY-ND 4.0. {MIT[1]}"
     assert by_id(scan_licenses(numbered(spark, [text])))[0] == {
