@@ -13,7 +13,15 @@ from pyspark.sql import functions as F
 from swipelake.llm.documents import as_lookup, document_key, without
 from swipelake.workspace import Workspace
 
-TOKEN = r"[\p{L}\p{M}]+|[0-9]+(?:[.,][0-9]+){0,8}|[%$€£¥°+=×÷^]"
+# In scripts that put no spaces between words, each letter is a token, together with its marks.
+_UNSPACED_SCRIPTS = ("Han", "Hiragana", "Katakana", "Thai", "Lao", "Khmer", "Myanmar")
+_UNSPACED = "".join(rf"\p{{Is{script}}}" for script in _UNSPACED_SCRIPTS) + "ーｰ"
+
+# Naming the ASCII letters first spares them the look-ups of their script.
+TOKEN = (
+    rf"[a-zA-Z[\p{{L}}\p{{M}}&&[^{_UNSPACED}]]]+|\p{{L}}\p{{M}}*"
+    r"|[0-9]+(?:[.,][0-9]+){0,8}|[%$€£¥°+=×÷^]"
+)
 
 # A template token is one of these placeholders, or else the hash of a lower-cased word.
 SLOTS = NUMBER, NAME, UNIT = 1, 2, 3
@@ -64,9 +72,10 @@ def find_contamination(
     ``changed_slots``, which is 0 for a plain copy. Letter case and punctuation do not hide a copy.
 
     Null and empty texts are clean, and their match columns are null like those of all clean rows.
-    Items that are null or shorter than a window match nothing. Rows with null or repeated ids are
-    each judged by their own text. An empty corpus stays empty, an empty benchmark leaves every row
-    clean, and other columns are ignored.
+    An item shorter than a window matches wherever all its tokens stand word for word, and one that
+    is null or has no token matches nothing. Rows with null or repeated ids are each judged by their
+    own text. An empty corpus stays empty, an empty benchmark leaves every row clean, and other
+    columns are ignored.
     """
     evidence = ["item_id", "matched_tokens", "coverage", "slot_consistency", "changed_slots"]
     best = F.min(F.struct(-F.col("matched_tokens"), *evidence)).alias("best")
@@ -105,7 +114,11 @@ def _leaks(
         workspace,
         words_bytes + matching.window * _WINDOW_TOKEN_BYTES,
     )
-    windows = _windows(docs.select(document_key(), "text"), matching.window)
+    texts = docs.select(document_key(), "text")
+    windows = _windows(texts, matching.window)
+    short = items.where(F.col("item_tokens") < matching.window).select("item_tokens").distinct()
+    if sizes := sorted(size for (size,) in short.collect()):
+        windows = windows.unionByName(_exact_windows(texts, F.lit(sizes)))
     # The repeats of a row have the same hits, which thin out before they meet in one task.
     hits = windows.select("key", "start", "hash", "words").join(items, "hash").distinct()
 
@@ -128,6 +141,20 @@ def _template_token(token: Column, word: Column) -> Column:
     )
 
 
+def _templates(texts: DataFrame) -> DataFrame:
+    """Replaces ``text`` by its ``words`` and ``template``, on a row for each token's ``start``."""
+    others = [name for name in texts.columns if name != "text"]
+    # Upper-casing turns ß into SS, and lower-casing does not turn it back.
+    spelled = F.replace("text", F.lit("ß"), F.lit("ss"))
+    return (
+        texts.select(*others, F.regexp_extract_all(spelled, F.lit(TOKEN), 0).alias("tokens"))
+        .withColumn("words", F.transform("tokens", lambda token: F.lower(token)))
+        .withColumn("template", F.zip_with("tokens", "words", _template_token))
+        # For an inner generator, Spark would work out the whole template again in a filter.
+        .select("*", F.posexplode_outer("template").alias("start", "first"))
+    )
+
+
 def _windows(texts: DataFrame, size: int) -> DataFrame:
     """Replaces ``text`` by its windows: ``start``, ``hash``, ``words`` and ``template``.
 
@@ -135,18 +162,12 @@ def _windows(texts: DataFrame, size: int) -> DataFrame:
     of names. It is hashed by its words, so that it only matches a true copy.
     """
     others = [name for name in texts.columns if name != "text"]
-    # Upper-casing turns ß into SS, and lower-casing does not turn it back.
-    spelled = F.replace("text", F.lit("ß"), F.lit("ss"))
     members = [F.get("template", F.col("start") + offset) for offset in range(size)]
     words, template = (F.slice(name, F.col("start") + 1, size) for name in ("words", "template"))
     of_type = [sum((member == slot).cast("int") for member in members) for slot in SLOTS]
     is_vague = (sum(of_type) == size) | (F.greatest(*of_type) * 2 > size)
     return (
-        texts.select(*others, F.regexp_extract_all(spelled, F.lit(TOKEN), 0).alias("tokens"))
-        .withColumn("words", F.transform("tokens", lambda token: F.lower(token)))
-        .withColumn("template", F.zip_with("tokens", "words", _template_token))
-        # For an inner generator, Spark would work out the whole template again in a filter.
-        .select("*", F.posexplode_outer("template").alias("start", "first"))
+        _templates(texts)
         .where(F.col("start") + size <= F.size("template"))
         .select(
             *others,
@@ -159,15 +180,38 @@ def _windows(texts: DataFrame, size: int) -> DataFrame:
     )
 
 
+def _exact_windows(texts: DataFrame, sizes: Column) -> DataFrame:
+    """Like :func:`_windows`, but of each of the ``sizes`` and always hashed by their words."""
+    start, size = F.col("start"), F.col("size")
+    words, template = (F.slice(name, start + 1, size) for name in ("words", "template"))
+    return (
+        _templates(texts)
+        .withColumn("size", F.explode_outer(sizes))
+        .where(start + size <= F.size("template"))
+        .select(
+            *texts.drop("text").columns,
+            "start",
+            F.xxhash64(words).alias("hash"),
+            words.alias("words"),
+            template.alias("template"),
+            F.size("template").alias("tokens"),
+        )
+    )
+
+
 def _item_windows(benchmark: DataFrame, size: int) -> DataFrame:
-    """The windows of each item as written, and as they look in one case or in title case."""
+    """The windows of each item as written, and as they look in one case or in title case.
+
+    A shorter item is one exact window: as a template, so few tokens would fit unrelated texts.
+    """
     spellings = benchmark.select(
         "item_id",
         F.xxhash64("item_id", "text").alias("item"),
         F.explode(F.array("text", F.lower("text"), F.initcap("text"))).alias("text"),
     )
     renamed = {name: f"item_{name}" for name in ("start", "words", "template", "tokens")}
-    return _windows(spellings, size).distinct().withColumnsRenamed(renamed)
+    whole = _exact_windows(spellings, F.array(F.size("template"))).where(F.col("tokens") < size)
+    return _windows(spellings, size).unionByName(whole).distinct().withColumnsRenamed(renamed)
 
 
 def _occurrences(hits: DataFrame, size: int) -> DataFrame:

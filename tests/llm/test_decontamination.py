@@ -72,6 +72,23 @@ def test_a_run_of_numbers_only_matches_the_same_numbers(spark):
     assert [found[n]["contaminated"] for n in (0, 1)] == [True, False]
 
 
+def test_an_item_shorter_than_a_window_is_found_word_for_word(spark):
+    items = benchmark(spark, "Who wrote Moby Dick?", "What is 7 + 5?", "Zugzwang", "?!")
+    copies = [f"{prose(0)} WHO WROTE\nMOBY DICK {prose(1)}", f"{prose(2)} what is 7+5", "zugzwang"]
+    others = ["Who wrote Oliver Twist?!", "What is 8 + 5?", "Who wrote Moby"]
+    found = by_id(find_contamination(numbered(spark, copies + others), items))
+    assert [found[n]["item_id"] for n in range(6)] == [0, 1, 2, None, None, None]
+    assert [found[n]["matched_tokens"] for n in range(3)] == [4, 5, 1]
+
+
+def test_items_in_scripts_without_spaces_are_found_inside_a_clause(spark):
+    items = ["世界上最长的河流是哪一条", "いちばん高いタワーはどれですか", "แม่น้ำสายใดยาวที่สุด", "何为道"]
+    texts = [f"{item[-1]}{item}{item[0]}" for item in items] + ["世界上有很多条河流"]
+    found = by_id(find_contamination(numbered(spark, texts), benchmark(spark, *items)))
+    assert [found[n]["item_id"] for n in range(5)] == [0, 1, 2, 3, None]
+    assert {found[n]["coverage"] for n in range(4)} == {1.0}
+
+
 def test_scattered_phrases_do_not_add_up_to_an_item(spark):
     words = question().split()
     pieces = [f"{' '.join(words[at : at + 7])} {prose(at)}" for at in range(0, 28, 7)]
