@@ -4,7 +4,9 @@ from collections.abc import Iterator
 from itertools import pairwise, repeat
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 
 # The seed of Spark's xxhash64 function.
@@ -43,9 +45,12 @@ def hash_longs(values: np.ndarray, seeds: np.ndarray | int = XXHASH_SEED) -> np.
 def mix(values: np.ndarray) -> np.ndarray:
     """Scrambles 64-bit integers one to one, with the finaliser of SplitMix64."""
     bits = values.astype(np.uint64)
-    bits = (bits ^ (bits >> 30)) * np.uint64(0xBF58476D1CE4E5B9)
-    bits = (bits ^ (bits >> 27)) * np.uint64(0x94D049BB133111EB)
-    return (bits ^ (bits >> 31)).view(np.int64)
+    shifted = np.empty_like(bits)
+    for by, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
+        bits ^= np.right_shift(bits, by, out=shifted)
+        bits *= np.uint64(factor)
+    bits ^= np.right_shift(bits, 31, out=shifted)
+    return bits.view(np.int64)
 
 
 def hash_pairs(first: np.ndarray, second: np.ndarray) -> np.ndarray:
@@ -73,6 +78,30 @@ def look_up(keys: np.ndarray, values: np.ndarray, probes: np.ndarray, missing) -
     return np.where(keys[entries] == probes, values[entries], missing)
 
 
+def index_in(keys: np.ndarray, probes: np.ndarray) -> np.ndarray:
+    """The index of each probe among the ``keys``, which may be in any order, or else -1."""
+    return pc.index_in(probes, pa.array(keys)).fill_null(-1).to_numpy()
+
+
+def number_distinct(values: np.ndarray) -> tuple[np.ndarray, int]:
+    """A number from 0 for each value, the same for equal ones, and how many numbers there are."""
+    numbers, distinct = pd.factorize(values, size_hint=1024)
+    return numbers, len(distinct)
+
+
+def number_hashes(hashes: np.ndarray) -> tuple[np.ndarray, int]:
+    """The same by sorting, which is faster for hashes of which most differ."""
+    low = (1 << len(hashes).bit_length()) - 1
+    order = np.sort(hashes & ~low | np.arange(len(hashes))) & low
+    in_order = hashes[order]
+    if (in_order[1:] < in_order[:-1]).any():
+        # Two hashes differ only in the bits that made room for the index.
+        return number_distinct(hashes)
+    numbers = np.zeros_like(order)
+    numbers[order[1:]] = np.cumsum(in_order[1:] != in_order[:-1])
+    return numbers, numbers.max(initial=-1) + 1
+
+
 def sorted_by_key(keys: np.ndarray, *values: np.ndarray) -> tuple[np.ndarray, ...]:
     order = np.argsort(keys, kind="stable")
     return tuple(column[order] for column in (keys, *values))

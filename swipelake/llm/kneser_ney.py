@@ -41,16 +41,6 @@ def list_grams(tokens: np.ndarray, positions: np.ndarray, order: int) -> np.ndar
     )
 
 
-def explode_grams(tokens: Column, order: int) -> Column:
-    """The same as :func:`list_grams` for one text's array of tokens, as a row for each n-gram."""
-    padded = F.concat(F.array_repeat(F.lit(START).cast("long"), order - 1), tokens)
-    shifted = (
-        F.slice(padded, order - back, F.size(tokens)).alias(name)
-        for back, name in enumerate(gram_columns(order))
-    )
-    return F.inline(F.arrays_zip(*shifted))
-
-
 def estimate(counts: DataFrame, order: int, workspace: Workspace) -> DataFrame:
     """``length``, ``hash``, ``mass`` and ``total``, from the ``count`` of each longest n-gram.
 
@@ -65,7 +55,8 @@ def estimate(counts: DataFrame, order: int, workspace: Workspace) -> DataFrame:
         level.select("model", F.lit(length).alias("length"), "count", *_hashes(length))
         for length, level in levels.items()
     )
-    discounts = as_lookup(grams.groupBy("model", "length").agg(_discounts()), workspace)
+    n = {k: F.count_if(F.col("count") == k) for k in (1, 2, 3, 4)}
+    discounts = as_lookup(grams.groupBy("model", "length").agg(discounts_from(n)), workspace)
 
     count = F.col("count")
     discount = F.element_at("discounts", F.least(count, F.lit(3)).cast("int"))
@@ -139,9 +130,8 @@ def _hashes(length: int) -> tuple[Column, Column]:
     )
 
 
-def _discounts() -> Column:
+def discounts_from(n: dict[int, Column]) -> Column:
     """D(k) = k - (k + 1) Y n(k + 1) / n(k), where n(k) n-grams have the count k."""
-    n = {k: F.count_if(F.col("count") == k) for k in (1, 2, 3, 4)}
     y = F.try_divide(n[1], n[1] + 2 * n[2])
     found = F.array(*(k - (k + 1) * y * F.try_divide(n[k + 1], n[k]) for k in (1, 2, 3)))
     usable = (F.least(*n.values()) > 0) & (F.array_min(found) > 0)

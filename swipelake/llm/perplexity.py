@@ -9,11 +9,13 @@ monotonous in those terms and come out low.
 A model that had counted a document would know it by heart, the more so if it has many copies. So
 each language is split into two halves, and each half is scored by the model of the other. The half
 is picked by a MinHash of the word pairs, which keeps copies and most near copies together.
+
+The texts are stored once as blocks of numbered words, which both models read.
 """
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass, replace
-from functools import reduce
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -22,30 +24,36 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from swipelake.llm.arrays import hash_pairs, hash_texts, look_up, mix, sorted_by_key
+from swipelake.llm.arrays import hash_texts, index_in, look_up, mix, number_distinct, sorted_by_key
+from swipelake.llm.cross_scoring import Block, Blocks, cross_scores
 from swipelake.llm.documents import as_lookup, collect_at_most, document_key, readable_text
 from swipelake.llm.kneser_ney import (
     MAX_ORDER,
     START,
     as_hash_arrays,
     estimate,
-    explode_grams,
     gram_columns,
     list_grams,
     log_probabilities,
-    with_log_probability,
 )
+from swipelake.llm.packets import pack, unpack
 from swipelake.llm.words import Words, map_pieces, split_words
-from swipelake.workspace import Workspace
+from swipelake.workspace import Workspace, freed_shuffles
 
 MAX_BROADCAST_ENTRIES = 8_000_000
 MAX_COMMON_WORDS = 2_000_000
 
+# The most frequent words get small numbers, which take less disk. All others keep their hash.
+MAX_NUMBERED_WORDS = 4_000_000
+
 # Ordinary punctuation at the end of a word.
 SENTENCE_ENDS = ".?!…。"
 PAUSES = ",;:"
 
 _FIRST_SHAPE = START + 1
+_FIRST_WORD = _FIRST_SHAPE + 32
+
+_BLOCK = ("_texts", "_tokens", "_shapes")
 
 
 @dataclass(frozen=True)
@@ -74,44 +82,21 @@ class _Texts:
         models[filled] += mix(np.minimum.reduceat(word_pairs, words.starts()[filled])) & 1
         return cls(words, hashes, models)
 
-    def for_scoring(self) -> "_Texts":
-        return replace(self, models=self.models ^ 1)
-
 
 @dataclass(frozen=True)
-class _Encoder:
-    """Makes every word a token of its own."""
+class _Numbering:
+    """The sorted languages, as their even models, and the sorted hashes of the numbered words."""
 
-    order: int
-
-    def tokens(self, texts: _Texts) -> np.ndarray:
-        return texts.hashes[texts.words.ids]
-
-    def grams(self, texts: _Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The distinct pairs of model and n-gram, and which of them ends at each word."""
-        models = texts.models[texts.words.owners]
-        grams = list_grams(self.tokens(texts), texts.words.positions(), self.order)
-        coded = pa.array(reduce(hash_pairs, grams, models)).dictionary_encode()
-        uses, examples = coded.indices.to_numpy(), np.empty(len(coded.dictionary), np.intp)
-        examples[uses] = np.arange(len(uses))
-        return models[examples], grams[:, examples], uses
+    languages: np.ndarray
+    hashes: np.ndarray
+    numbers: np.ndarray
 
+    def models(self, models: np.ndarray) -> np.ndarray:
+        return 2 * np.searchsorted(self.languages, models & ~1) + (models & 1)
 
-@dataclass(frozen=True)
-class _SkeletonEncoder(_Encoder):
-    """Puts its shape for each word that is not common in its text's model."""
-
-    common: Broadcast
-
-    def tokens(self, texts: _Texts) -> np.ndarray:
-        words = texts.words
-        shapes, tokens = _FIRST_SHAPE + word_shapes(words.distinct), np.empty_like(words.ids)
-        for model in np.unique(texts.models):
-            own = (texts.models == model)[words.owners]
-            used = np.flatnonzero(np.bincount(words.ids[own]))
-            table, probes = shapes.copy(), hash_pairs(texts.hashes[used], model)
-            table[used] = look_up(*self.common.value, probes, shapes[used])
-            tokens[own] = table[words.ids[own]]
+    def tokens(self, hashes: np.ndarray) -> np.ndarray:
+        order, tokens = np.argsort(hashes), np.empty_like(hashes)
+        tokens[order] = look_up(self.hashes, self.numbers, hashes[order], hashes[order])
         return tokens
 
 
@@ -137,42 +122,42 @@ def word_shapes(words: pa.Array) -> np.ndarray:
 def corpus_perplexities(
     docs: DataFrame, order: int, common_share: float, also: Measures, workspace: Workspace
 ) -> DataFrame:
-    """For each row: ``key``, ``lang``, ``lang_id``, ``n_words``, ``also`` and its scores.
+    """For each row: ``key``, ``lang_id``, ``lang``, ``n_words``, ``also`` and its scores.
 
     ``log_perplexity`` is that of its words, and ``seen_share`` the share of their n-grams that the
     other half holds too. In ``skeleton_log_perplexity``, a word is common if it makes up at least
-    ``common_share`` of its half's words. A model is broadcast as sorted hash arrays if it has at
-    most :data:`MAX_BROADCAST_ENTRIES`. A larger one stays a table and is joined, with the same
-    result.
+    ``common_share`` of its half's words. A model is broadcast as sorted hash arrays if it is known
+    to have at most :data:`MAX_BROADCAST_ENTRIES`. Any other is never stored whole:
+    :func:`cross_scores` gives the same result.
     """
     if not 1 <= order <= MAX_ORDER:
         raise ValueError(f"Use an order from 1 to {MAX_ORDER}.")
+    spark = docs.sparkSession
     texts = docs.select(document_key(), "lang", language_id(), readable_text())
-    common = docs.sparkSession.sparkContext.broadcast(_common_words(texts, common_share))
-    nothing = Measures("", lambda texts, words: {})
-    with Workspace(docs.sparkSession, "skeleton") as scratch:
-        skeletons = as_lookup(
-            _score(texts, _SkeletonEncoder(order, common), nothing, scratch)
-            .groupBy("key", "lang_id")
-            .agg(F.min("log_perplexity").alias("skeleton_log_perplexity")),
-            workspace,
-        )
-    return _score(texts, _Encoder(order), also, workspace).join(skeletons, ["key", "lang_id"])
-
+    with freed_shuffles(spark), Workspace(spark, "tokens") as scratch:
+        numbering, common, size = _survey_words(texts, common_share)
+        shared = spark.sparkContext.broadcast(vars(numbering))
+        rows = scratch.store(_with_blocks(texts, shared, also))
+        shared.destroy()
+        blocks = rows.where(F.col("_tokens").isNotNull()).select(*_BLOCK)
+        words = Blocks(blocks.drop("_shapes"), _read_words, size, 2 * len(numbering.languages))
+        skeleton_sums = _score_skeletons(replace(words, rows=blocks), common, order, workspace)
+        word_sums = _score_words(words, order, workspace)
+        rows = workspace.store(rows.drop(*_BLOCK))
+    sums = word_sums.join(skeleton_sums.select("text", F.col("surprise").alias("skeleton")), "text")
+    return rows.join(sums.withColumnRenamed("text", "_number"), "_number", "left").select(
+        *rows.drop("_number").columns,
+        F.try_divide("surprise", "n_words").alias("log_perplexity"),
+        F.try_divide("seen", "n_words").alias("seen_share"),
+        F.try_divide("skeleton", "n_words").alias("skeleton_log_perplexity"),
+    )
 
-def _score(texts: DataFrame, encoder: _Encoder, also: Measures, workspace: Workspace) -> DataFrame:
-    with Workspace(texts.sparkSession, "grams") as scratch:
-        weights, size = workspace.store_and_count(
-            estimate(_count_grams(texts, encoder), encoder.order, scratch)
-        )
-    if size > MAX_BROADCAST_ENTRIES:
-        return _score_by_joins(texts, encoder, weights, also, workspace)
-    arrays = texts.sparkSession.sparkContext.broadcast(as_hash_arrays(weights))
-    return _score_in_tasks(texts, encoder, arrays, also)
 
+def _survey_words(texts: DataFrame, share: float) -> tuple[_Numbering, tuple, int]:
+    """The numbering, the model and token of each common word, and the number of all words.
 
-def _common_words(texts: DataFrame, share: float) -> tuple[np.ndarray, np.ndarray]:
-    """Sorted hashes of model and word, and the words' own: at most 1 / share for each model."""
+    A model has at most 1 / share common words.
+    """
 
     def count(piece: pa.RecordBatch) -> dict:
         own = _Texts.of(piece)
@@ -180,75 +165,139 @@ def _common_words(texts: DataFrame, share: float) -> tuple[np.ndarray, np.ndarra
         return {"model": models, "word": own.hashes[words], "count": counts}
 
     with Workspace(texts.sparkSession, "vocabulary") as scratch:
-        counts = scratch.store(_summed(texts, count, "word"))
+
+        def collect(rows: DataFrame, limit: int, what: str) -> list[np.ndarray]:
+            return [part.to_numpy() for part in collect_at_most(rows, limit, what, scratch).columns]
+
+        columns = "model long, word long, count long"
+        tallies = map_pieces(texts.select("lang_id", "text"), count, columns)
+        counts = scratch.store(tallies.groupBy("model", "word").agg(F.sum("count").alias("count")))
         totals = as_lookup(counts.groupBy("model").agg(F.sum("count").alias("total")), scratch)
-        common = (
-            counts.join(totals, "model")
-            .where(F.col("count") >= F.col("total") * share)
-            .select("model", "word")
+        common = counts.join(totals, "model").where(F.col("count") >= F.col("total") * share)
+        owners, words = collect(
+            common.select("model", "word"), MAX_COMMON_WORDS, "common words of all languages"
         )
-        table = collect_at_most(common, MAX_COMMON_WORDS, "common words of all languages", scratch)
-    models, words = (column.to_numpy() for column in table.columns)
-    return sorted_by_key(hash_pairs(words, models), words)
+        models, sizes = collect(totals, MAX_COMMON_WORDS, "halves of languages")
+        frequent = counts.where(F.col("count") >= _least_numbered(counts)).select("word", "count")
+        hashes, uses = collect(frequent, MAX_NUMBERED_WORDS, "numbered words")
+    ranked = pc.unique(hashes[np.argsort(-uses, kind="stable")]).to_numpy()
+    numbers = _FIRST_WORD + np.arange(len(ranked), dtype=np.int32)
+    numbering = _Numbering(np.unique(models & ~1), *sorted_by_key(ranked, numbers))
+    return numbering, (numbering.models(owners), numbering.tokens(words)), int(sizes.sum())
 
 
-def _count_grams(texts: DataFrame, encoder: _Encoder) -> DataFrame:
-    names = gram_columns(encoder.order)
+def _least_numbered(counts: DataFrame) -> int:
+    """The smallest power of two that at most :data:`MAX_NUMBERED_WORDS` counts reach."""
+    sizes, reached = counts.groupBy(F.length(F.bin("count"))).agg(F.count("*")).collect(), 0
+    for bits, size in sorted(sizes, reverse=True):
+        reached += size
+        if reached > MAX_NUMBERED_WORDS:
+            return 1 << bits
+    return 1
 
-    def count(piece: pa.RecordBatch) -> dict:
-        models, grams, uses = encoder.grams(_Texts.of(piece))
-        return {"model": models, "count": np.bincount(uses)} | dict(zip(names, grams))
 
-    return _summed(texts, count, *names)
+def _with_blocks(texts: DataFrame, shared: Broadcast, also: Measures) -> DataFrame:
+    """Each row's ``_number`` and measures. The first row of a piece holds the piece's block."""
 
+    def measure(piece: pa.RecordBatch) -> dict:
+        own, numbering = _Texts.of(piece), _Numbering(**shared.value)
+        words, lengths = own.words, own.words.counts()
+        block = (
+            np.stack([piece["_number"].to_numpy(), numbering.models(own.models), lengths]),
+            numbering.tokens(own.hashes)[None, words.ids],
+            word_shapes(words.distinct)[None, words.ids],
+        )
+        rest = [None] * (len(piece) - 1)
+        packed = {name: [pack(part), *rest] for name, part in zip(_BLOCK, block)}
+        return {"n_words": lengths} | also.compute(piece["text"], words) | packed
 
-def _summed(texts: DataFrame, count: Callable[[pa.RecordBatch], dict], *what: str) -> DataFrame:
-    columns = ", ".join(f"{name} long" for name in ("model", *what, "count"))
-    partial = map_pieces(texts.select("lang_id", "text"), count, columns)
-    return partial.groupBy("model", *what).agg(F.sum("count").alias("count"))
+    added = filter(None, ["n_words long", also.columns, *(f"{name} binary" for name in _BLOCK)])
+    numbered = texts.withColumn("_number", F.monotonically_increasing_id())
+    return map_pieces(numbered, measure, ", ".join(added), "_number", "key", "lang_id", "lang")
 
 
-def _map_for_scoring(
-    texts: DataFrame, compute: Callable[[_Texts], dict], columns: str, also: Measures
-) -> DataFrame:
-    def measure(piece: pa.RecordBatch) -> dict:
-        scored = _Texts.of(piece).for_scoring()
-        measures = {"n_words": scored.words.counts()} | also.compute(piece["text"], scored.words)
-        return measures | compute(scored)
+def _read_words(texts: bytes, tokens: bytes) -> Block:
+    return Block(*unpack(texts), *unpack(tokens))
 
-    added = ", ".join(filter(None, ["n_words long", also.columns, columns]))
-    return map_pieces(texts, measure, added, "key", "lang", "lang_id")
 
+def _read_skeletons(common: Broadcast, other: bool, *packed: bytes) -> Block:
+    """Puts its shape for each word that is not common in its text's half, or in the ``other``."""
+    block, (shapes,) = _read_words(*packed[:2]), unpack(packed[2])
+    models, (owners, words) = block.models ^ other, common.value
+    own = np.isin(owners, models)
+    probes = block.tokens ^ np.repeat(mix(models), block.lengths)
+    is_common = index_in(words[own] ^ mix(owners[own]), probes) >= 0
+    return replace(block, tokens=np.where(is_common, block.tokens, _FIRST_SHAPE + shapes))
 
-def _score_in_tasks(
-    texts: DataFrame, encoder: _Encoder, arrays: Broadcast, also: Measures
-) -> DataFrame:
-    def score(scored: _Texts) -> dict:
-        models, grams, uses = encoder.grams(scored)
-        found, seen = log_probabilities(arrays.value, models, grams)
-        sum_by_text = scored.words.sum_by_text
-        return {"log_perplexity": sum_by_text(-found[uses]), "seen_share": sum_by_text(seen[uses])}
 
-    sums = _map_for_scoring(texts, score, "log_perplexity double, seen_share double", also)
-    means = {name: F.try_divide(name, "n_words") for name in ("log_perplexity", "seen_share")}
-    return sums.withColumns(means)
+def _read_both_skeletons(common: Broadcast, *packed: bytes) -> Block:
+    """Makes each model a language, whose halves are the texts that it scores and that it counts."""
+    scored, counted = (_read_skeletons(common, other, *packed) for other in (True, False))
+    return Block(
+        np.append(scored.texts, ~counted.texts),
+        np.append(2 * (scored.models ^ 1), 2 * counted.models + 1),
+        np.append(scored.lengths, counted.lengths),
+        np.append(scored.tokens, counted.tokens),
+    )
+
 
+def _score_words(words: Blocks, order: int, workspace: Workspace) -> DataFrame:
+    # Each token adds at most one n-gram and one context of each length.
+    if 2 * order * words.tokens > MAX_BROADCAST_ENTRIES:
+        return cross_scores(words, order, workspace)
+    return _score_by_broadcast(words, words, order, workspace)
 
-def _score_by_joins(
-    texts: DataFrame, encoder: _Encoder, weights: DataFrame, also: Measures, workspace: Workspace
-) -> DataFrame:
-    def list_tokens(scored: _Texts) -> dict:
-        tokens = encoder.tokens(scored)
-        lists = pa.ListArray.from_arrays(np.append(scored.words.starts(), len(tokens)), tokens)
-        return {"model": scored.models, "tokens": lists}
-
-    listed = _map_for_scoring(texts, list_tokens, "model long, tokens array<long>", also)
-    rows = workspace.store(listed.withColumn("digest", F.col("key.digest")))
-    text = ["digest", "model"]
-    uses = rows.dropDuplicates(text).select(*text, explode_grams(F.col("tokens"), encoder.order))
-    found = with_log_probability(uses, weights, encoder.order, workspace)
-    means = found.groupBy(*text).agg(
-        (-F.avg("log_probability")).alias("log_perplexity"),
-        F.avg(F.col("seen").cast("int")).alias("seen_share"),
+
+def _score_skeletons(blocks: Blocks, common: tuple, order: int, workspace: Workspace) -> DataFrame:
+    shared = workspace.spark.sparkContext.broadcast(common)
+    counted, scored = (
+        replace(blocks, read=partial(_read_skeletons, shared, other)) for other in (False, True)
     )
-    return rows.drop("tokens").join(means, text, "left").drop(*text)
+    sums = _score_by_broadcast(counted, scored, order, workspace)
+    if sums is not None:
+        return sums
+    read = partial(_read_both_skeletons, shared)
+    both = Blocks(blocks.rows, read, 2 * blocks.tokens, 2 * blocks.models)
+    return cross_scores(both, order, workspace).where(F.col("text") >= 0)
+
+
+def _distinct_grams(block: Block, order: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct pairs of model and n-gram, and which of them ends at each word."""
+    models = np.repeat(block.models, block.lengths)
+    starts = np.repeat(np.cumsum(block.lengths) - block.lengths, block.lengths)
+    grams = list_grams(block.tokens, np.arange(len(starts)) - starts, order)
+    uses, size = number_distinct(reduce(lambda hashes, tokens: mix(hashes) ^ tokens, grams, models))
+    examples = np.empty(size, np.intp)
+    examples[uses] = np.arange(len(uses))
+    return models[examples], grams[:, examples], uses
+
+
+def _score_by_broadcast(
+    counted: Blocks, scored: Blocks, order: int, workspace: Workspace
+) -> DataFrame | None:
+    """What :func:`cross_scores` returns, or nothing if the model turns out too large."""
+    names = ["model", *gram_columns(order)]
+
+    def count(blocks: Iterator[Block]) -> Iterator[pa.Table]:
+        for block in blocks:
+            models, grams, uses = _distinct_grams(block, order)
+            yield pa.table([models, *grams, np.bincount(uses)], [*names, "count"])
+
+    tallies = counted.map(count, ", ".join(f"{name} long" for name in (*names, "count")))
+    counts = tallies.groupBy(*names).agg(F.sum("count").alias("count"))
+    with Workspace(workspace.spark, "grams") as scratch:
+        weights, size = scratch.store_and_count(estimate(counts, order, scratch))
+        if size > MAX_BROADCAST_ENTRIES:
+            return None
+        arrays = workspace.spark.sparkContext.broadcast(as_hash_arrays(weights))
+
+    def score(blocks: Iterator[Block]) -> Iterator[pa.Table]:
+        for block in blocks:
+            models, grams, uses = _distinct_grams(block, order)
+            found, seen = log_probabilities(arrays.value, models ^ 1, grams)
+            filled = block.lengths > 0
+            starts = (np.cumsum(block.lengths) - block.lengths)[filled]
+            sums = (np.add.reduceat(part[uses], starts) for part in (-found, seen.astype(np.int64)))
+            yield pa.table([block.texts[filled], *sums], ["text", "surprise", "seen"])
+
+    return workspace.store(scored.map(score, "text long, surprise double, seen long"))

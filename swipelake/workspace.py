@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from swipelake.sources.filesystem import Location, OwnedFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -92,6 +93,20 @@ def step_workspaces(spark: SparkSession, label: str) -> Iterator[Iterator[Worksp
         yield in_turn(one, other)
 
 
+@contextmanager
+def freed_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Within the block, Spark frees a query's shuffle files as soon as the query has ended.
+
+    Otherwise they stay until the next garbage collection, and those of many steps pile up.
+    """
+    before = spark.conf.get(SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP_SETTING, before)
+
+
 def observe(rows: DataFrame, /, **measures: Column) -> tuple[DataFrame, Observation]:
     """Attaches aggregates that the next action evaluates, which saves a second scan."""
     observation = Observation()

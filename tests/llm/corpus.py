@@ -33,6 +33,11 @@ def prose(seed: int, words: int = 120, lang: str = "ka") -> str:
     return "".join(text).rstrip()
 
 
+def word_salad(seed: int, words: int) -> str:
+    """Equally likely words, so that hardly any n-gram of a corpus occurs twice."""
+    return " ".join(f"word{n}" for n in random.Random(seed).choices(range(20_000), k=words))
+
+
 def documents(spark: SparkSession, rows: list[tuple]) -> DataFrame:
     """Rows of ``doc_id`` and ``text``, optionally followed by ``lang`` and ``source``."""
     filled = [(*row, *("ka", "web")[len(row) - 2 :]) for row in rows]

@@ -1,13 +1,15 @@
 """The corpus pipeline, stage by stage and as a whole."""
 
 from collections import Counter
+from pathlib import Path
 
 import pytest
 
 import corpus_pipeline
 from swipelake.sources.archive import feed_path
+from swipelake.workspace import Workspace, shared_folder
 from tests.comparing import dicts_of, rows_of
-from tests.llm.corpus import benchmark, documents, odd_rows, prose
+from tests.llm.corpus import benchmark, documents, numbered, odd_rows, prose, word_salad
 from tests.llm.test_odd_rows import with_clashing_columns
 
 ITEM = prose(2, 30)
@@ -55,3 +57,21 @@ def test_stages_take_odd_rows_and_empty_tables(spark, corpus, name):
     if name != "sharding":
         assert set(rows) <= set(rows_of(docs))
     assert stage(spark, with_clashing_columns(documents(spark, [])), corpus).collect() == []
+
+
+def test_the_quality_stage_stores_less_than_its_text(spark, monkeypatch):
+    texts = [word_salad(n, 3000) for n in range(500)]
+    folder, store, sizes = Path(shared_folder(spark)), Workspace.store, []
+
+    def note_size():
+        sizes.append(sum(file.stat().st_size for file in folder.rglob("*.parquet")))
+
+    def store_and_note(workspace, rows):
+        stored = store(workspace, rows)
+        note_size()
+        return stored
+
+    note_size()
+    monkeypatch.setattr(Workspace, "store", store_and_note)
+    assert corpus_pipeline.filter_by_quality(spark, numbered(spark, texts), "").count() == 500
+    assert max(sizes) - sizes[0] < sum(map(len, texts))
