@@ -35,14 +35,15 @@ from swipelake.workspace import Workspace, step_workspaces
 GROUP_GRAMS = 1 << 19
 TASK_GROUPS = 16
 
-# A corpus is split into passes of at least so many n-grams. Both numbers are powers of two.
-PASS_GRAMS = 1 << 22
+# A pass costs a few jobs. So from one for so many n-grams, the passes double each time the corpus
+# grows fourfold, up to a power of two at which a pass takes less disk than the blocks.
+PASS_GRAMS = 1 << 20
 MAX_PASSES = 16
 
 MAX_BUSY = 8_000_000
 
-# Counting shuffles less than scoring, so one of its passes covers as much as several of those.
-_COUNTING_SPAN = 4
+# Counting shuffles less than scoring, so one of its passes covers as much as two of those.
+_COUNTING_SPAN = 2
 
 # How often a sample shows what fills a quarter of a group. It decides on routes, never on counts.
 _BUSY_SIGHTINGS = 32
@@ -135,7 +136,7 @@ def cross_scores(blocks: Blocks, order: int, workspace: Workspace) -> DataFrame:
     Call it within :func:`swipelake.workspace.freed_shuffles`, or finished passes stay on disk.
     """
     spark = blocks.rows.sparkSession
-    passes = min(MAX_PASSES, 1 << (blocks.tokens // (2 * PASS_GRAMS)).bit_length())
+    passes = min(MAX_PASSES, 1 << math.isqrt(blocks.tokens // (4 * PASS_GRAMS)).bit_length())
     tasks, span = blocks.tasks(passes), min(passes, _COUNTING_SPAN)
     groups = tasks * max(1, math.ceil(blocks.tokens / (passes * tasks * GROUP_GRAMS)))
     with Workspace(spark, "tallies") as scratch, step_workspaces(spark, "sums") as steps:

@@ -1,16 +1,19 @@
 """The base measures against plain Python, and the perplexity bands on made-up junk."""
 
+import os
 import random
 import re
 from collections import Counter
+from contextlib import suppress
 
 import pytest
 
-from swipelake.llm import perplexity, words
+from swipelake.llm import cross_scoring, perplexity, words
 from swipelake.llm.documents import WORD
 from swipelake.llm.quality import drop_low_quality, judge_quality
+from swipelake.workspace import SHUFFLE_CLEANUP_SETTING, Workspace
 from tests.comparing import assert_same_rows, rows_of
-from tests.llm.corpus import by_id, documents, numbered, odd_rows, prose
+from tests.llm.corpus import by_id, documents, numbered, odd_rows, prose, word_salad
 
 BASE = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"]
 
@@ -109,3 +112,34 @@ def test_a_model_too_large_to_broadcast_gives_the_same_result(spark, monkeypatch
     broadcast = rows_of(judge_quality(docs))
     monkeypatch.setattr(perplexity, "MAX_BROADCAST_ENTRIES", 0)
     assert_same_rows(judge_quality(docs.repartition(3)), broadcast)
+
+
+def test_no_step_holds_shuffle_files_of_half_the_text(spark, monkeypatch, configured):
+    texts = [word_salad(n, 3000) for n in range(500)]
+    manager = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager()
+    folders = [str(folder) for folder in manager.localDirs()]
+    store, known, freed, left = Workspace.store, set(), [0], []
+
+    def new_bytes():
+        total = 0
+        for parent, _, names in (level for folder in folders for level in os.walk(folder)):
+            for name in {name for name in names if name.startswith("shuffle")} - known:
+                known.add(name)
+                with suppress(FileNotFoundError):
+                    total += os.path.getsize(f"{parent}/{name}")
+        return total
+
+    def store_and_note(workspace, rows):
+        is_freed = spark.conf.get(SHUFFLE_CLEANUP_SETTING) == "true"
+        with configured({SHUFFLE_CLEANUP_SETTING: "false"}):
+            stored = store(workspace, rows)
+        (freed if is_freed else left).append(new_bytes())
+        return stored
+
+    new_bytes()
+    monkeypatch.setattr(Workspace, "store", store_and_note)
+    monkeypatch.setattr(cross_scoring, "PASS_GRAMS", 1 << 16)
+    monkeypatch.setattr(cross_scoring, "MAX_PASSES", 4)
+    assert judge_quality(numbered(spark, texts)).where("perplexity > 1").count() == 500
+    assert 0 < max(freed) + sum(left) < sum(map(len, texts)) / 2
+    assert spark.conf.get(SHUFFLE_CLEANUP_SETTING) == "false"
