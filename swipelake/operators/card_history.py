@@ -3,13 +3,15 @@
 Plain windows over a card run on its daily summaries, of which even the busiest has one per date.
 """
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from functools import partial
+
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from swipelake.functions.risk import is_foreign, is_online
 from swipelake.functions.times import DAY, HOUR, seconds_between
 from swipelake.operators.common import union_all
-from swipelake.operators.timelines import SUM, Running, Timeline, busy_keys_of
+from swipelake.operators.timelines import SUM, Running, Timeline, busy_keys_of, tasks_for
 from swipelake.operators.trailing import with_trailing_sums
 from swipelake.schemas import CARD_DAY, TRANSACTION_SUMMARY
 from swipelake.workspace import Workspace
@@ -77,35 +79,41 @@ def first_use_features(silver: DataFrame) -> DataFrame:
     A count of 0 marks a first use. Only strictly earlier instants count. A busy card's rows are
     reduced to their distinct uses, whose timeline is cut into ranges.
     """
-    workspace, order = Workspace(silver.sparkSession, "uses"), [F.unix_micros("event_time_utc_ts")]
+    spark = silver.sparkSession
+    workspace, micros = Workspace(spark, "uses"), {"micros": F.unix_micros("event_time_utc_ts")}
     use = ["card_id", "event_time_utc_ts", "customer_id", "merchant", "country", "channel"]
     rows = silver.select("transaction_id", *use)
     busy_cards = busy_keys_of(rows, "card_id", workspace)
     quiet, busy = busy_cards.split(rows)
-    parts = [_familiarity(Timeline.whole(quiet.withColumn("count", F.lit(1)), ["card_id"], order))]
+    quiet, tasks = quiet.withColumns(micros | {"count": F.lit(1)}), tasks_for(spark, quiet.count())
+    parts = [_familiarity(Timeline.whole(quiet, ["card_id"], ["micros"], tasks))]
     if busy_cards:
-        busy, as_key = workspace.store(busy), F.struct(*use).alias("use")
-        uses = _familiarity(Timeline.cut(busy.groupBy(*use).count(), ["card_id"], order, workspace))
+        busy, size = workspace.store_and_count(busy)
+        uses, tasks = busy.groupBy(*use).count().withColumns(micros), tasks_for(spark, size)
+        uses = _familiarity(Timeline.cut(uses, ["card_id"], ["micros"], workspace, tasks))
+        as_key = F.struct(*use).alias("use")
         parts.append(busy.select("transaction_id", as_key).join(uses.select("*", as_key), "use"))
     return union_all(parts).select(*rows.columns, "history_count", *USES.values(), *KNOWN.values())
 
 
 def _familiarity(timeline: Timeline) -> DataFrame:
+    def mark_first_use(trait: str, rows: DataFrame) -> DataFrame:
+        """Marks one of the rows at the instant of a value's first use."""
+        is_first = F.row_number().over(timeline.in_range(trait).orderBy(*timeline.order)) == 1
+        is_new = F.isnotnull(trait) & F.isnull(USES[trait]) & is_first
+        return rows.withColumn(f"new_{trait}", is_new.cast("int"))
+
     earlier = Running(SUM, F.col("count"), strictly=True)
     for trait, name in USES.items():
         timeline = timeline.running(trait, **{name: earlier})
+        if trait in KNOWN:
+            # At this point the rows are still sorted by the trait.
+            timeline = timeline.then(partial(mark_first_use, trait))
 
-    def introduces(trait: str) -> Column:
-        """One of the rows at the instant of a value's first use."""
-        is_first = F.row_number().over(timeline.in_range(trait).orderBy(*timeline.order)) == 1
-        return (F.isnotnull(trait) & F.isnull(USES[trait]) & is_first).cast("int")
-
-    firsts = {f"new_{trait}": introduces(trait) for trait in KNOWN}
     known = {KNOWN[trait]: Running(SUM, F.col(f"new_{trait}"), strictly=True) for trait in KNOWN}
     uses = {name: F.when(F.isnotnull(trait), F.zeroifnull(name)) for trait, name in USES.items()}
     return (
-        timeline.then(lambda rows: rows.withColumns(firsts))
-        .running(history_count=earlier, **known)
+        timeline.running(history_count=earlier, **known)
         .rows.withColumns(uses)
         .fillna(0, ["history_count", *known])
     )

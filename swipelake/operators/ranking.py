@@ -23,13 +23,16 @@ def top_rows(rows: DataFrame, count: int, *ascending: Column | str) -> DataFrame
     )
 
 
-def in_ranges(rows: DataFrame, order: Sequence[Column | str], workspace: Workspace) -> DataFrame:
+def in_ranges(
+    rows: DataFrame, order: Sequence[Column | str], workspace: Workspace, count: int | None = None
+) -> DataFrame:
     """Adds ``_range``, which cuts the order into consecutive pieces of about equal size.
 
     The cuts come from sampling and could differ between two scans, so the rows are stored.
+    Without a ``count``, Spark chooses the number of pieces.
     """
-    ranged = rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id())
-    return workspace.store(ranged)
+    ranged = rows.repartitionByRange(count, *order) if count else rows.repartitionByRange(*order)
+    return workspace.store(ranged.withColumn("_range", F.spark_partition_id()))
 
 
 def with_global_rank(

@@ -5,11 +5,12 @@ operators cut a key's rows into slices, work inside each slice, and pass one row
 the cuts.
 """
 
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from swipelake.functions.times import seconds_between, time_slice
@@ -19,6 +20,7 @@ from swipelake.operators.skew import BusyKeys, split_by_load
 from swipelake.workspace import Workspace
 
 BUSY_KEY_ROWS = 20_000
+TASK_ROWS = 150_000
 
 
 @dataclass(frozen=True)
@@ -57,6 +59,7 @@ class Timeline:
     """Rows with non-null keys, prepared for running aggregates along each key.
 
     An aggregate that runs ``strictly`` needs an order of one integer, such as microseconds.
+    Unless ``tasks`` says how many tasks share the windows, Spark chooses.
     """
 
     ranged: DataFrame
@@ -64,13 +67,19 @@ class Timeline:
     order: Sequence[Column | str]
     workspace: Workspace | None = None
     is_stored: bool = True
+    tasks: int | None = None
 
     @classmethod
     def whole(
-        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]
+        cls,
+        rows: DataFrame,
+        keys: Sequence[str],
+        order: Sequence[Column | str],
+        tasks: int | None = None,
     ) -> "Timeline":
         """For keys that are known to be small: one shuffle serves all aggregates."""
-        return cls(rows.repartition(*keys).withColumn("_range", F.lit(0)), keys, order)
+        dealt = rows.repartition(tasks, *keys) if tasks else rows.repartition(*keys)
+        return cls(dealt.withColumn("_range", F.lit(0)), keys, order, tasks=tasks)
 
     @classmethod
     def cut(
@@ -79,9 +88,11 @@ class Timeline:
         keys: Sequence[str],
         order: Sequence[Column | str],
         workspace: Workspace,
+        tasks: int | None = None,
     ) -> "Timeline":
         """For any keys: cuts the rows into ranges of equal size, however short a time they span."""
-        return cls(in_ranges(rows, [*keys, *order], workspace), keys, order, workspace)
+        ranged = in_ranges(rows, [*keys, *order], workspace, tasks)
+        return cls(ranged, keys, order, workspace, tasks=tasks)
 
     def in_range(self, *among: str) -> WindowSpec:
         """The rows of one key and range that agree in the given columns."""
@@ -115,6 +126,8 @@ class Timeline:
             *(of_other_ranges(running).alias(name) for name, running in aggregates.items())
         )
         totals = {name: run.fold.combine(F.col(name), own(run)) for name, run in aggregates.items()}
+        if self.tasks:
+            ranged, carried = (side.repartition(self.tasks, *piece) for side in (ranged, carried))
         joined = ranged.join(carried, piece, "left").withColumns(totals)
         return replace(self, ranged=joined, is_stored=False)
 
@@ -127,6 +140,15 @@ class Timeline:
         return self.ranged.drop("_range")
 
 
+def tasks_for(spark: SparkSession, rows: int) -> int:
+    """Enough tasks to use every core, and to give each at most about :data:`TASK_ROWS`.
+
+    Spark sizes tasks by compressed bytes. That makes them too large for a chain of windows in
+    different orders, each of which sorts a copy of the task's rows.
+    """
+    return max(spark.sparkContext.defaultParallelism, math.ceil(rows / TASK_ROWS))
+
+
 def busy_keys_of(rows: DataFrame, key: str, workspace: Workspace) -> BusyKeys:
     """The keys whose timelines have to be cut."""
     return BusyKeys.of(rows, key, BUSY_KEY_ROWS, workspace)

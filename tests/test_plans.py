@@ -5,7 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from swipelake.operators import card_history, disputes, skew
+from swipelake.operators import card_history, disputes, skew, timelines
 from swipelake.operators.layers import card_daily_features, to_silver
 from swipelake.queries import feeds, reports
 from swipelake.queries.inputs import gold_rows, live_rows
@@ -97,3 +97,12 @@ def test_a_hot_key_is_split_over_many_tasks(lopsided, configured, operator, join
         result = operator(lopsided.union(earlier))
         result.toArrow()
         assert steps(result, r"SortMergeJoin\(skew=true") == joins
+
+
+def test_first_uses_are_sorted_in_tasks_of_bounded_size(lopsided, monkeypatch):
+    monkeypatch.setattr(timelines, "TASK_ROWS", 1000)
+    traits = {name: F.substring("merchant", 1, n) for n, name in enumerate(card_history.USES, 1)}
+    uses = card_history.first_use_features(lopsided.where("card_id != 'hot'").withColumns(traits))
+    tasks = uses.withColumn("task", F.spark_partition_id()).toArrow()["task"]
+    assert len(tasks) == 20_000
+    assert max(tasks.value_counts().field("counts").to_pylist()) <= 2000
