@@ -1,10 +1,17 @@
 """Spend and risk in silver, broken down by level, place, time and customer."""
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from swipelake.functions import risk
 from swipelake.functions.times import DAYS_PER_WEEK, HOURS_PER_DAY
+from swipelake.operators.skew import split_by_load
+from swipelake.operators.timelines import tasks_for
+from swipelake.workspace import Workspace
+
+BUSY_DAY_ROWS = 20_000
 
 
 def risk_level_totals(silver: DataFrame, *keys: str) -> DataFrame:
@@ -71,18 +78,28 @@ def weekly_profile(silver: DataFrame) -> DataFrame:
 
 
 def customer_days(silver: DataFrame) -> DataFrame:
-    """Daily spend, spread and risk for each customer, across all of their cards."""
-    return (
-        silver.where(F.col("customer_id").isNotNull())
-        .groupBy("customer_id", "transaction_date")
-        .agg(
+    """Daily spend, spread and risk for each customer, across all of their cards.
+
+    For three distinct counts, Spark makes four rows of each and holds them in the scanning task.
+    So a day that is known to be small is shuffled as it is, and its distinct values are gathered.
+    Only busy days take the costlier form, which spreads them over many tasks.
+    """
+    day = ["customer_id", "transaction_date"]
+
+    def summarise(rows: DataFrame, count_distinct: Callable[[str], Column]) -> DataFrame:
+        return rows.groupBy(*day).agg(
             F.count("*").alias("tx_count"),
             F.sum("amount").alias("total_amount"),
-            F.count_distinct("card_id").alias("card_count"),
-            F.count_distinct("merchant").alias("merchant_count"),
-            F.count_distinct("country").alias("country_count"),
+            count_distinct("card_id").alias("card_count"),
+            count_distinct("merchant").alias("merchant_count"),
+            count_distinct("country").alias("country_count"),
             risk.amount_where(risk.is_online()).alias("online_amount"),
             F.count_if(risk.is_flagged()).alias("high_risk_tx_count"),
             F.max("risk_score").alias("max_risk_score"),
         )
-    )
+
+    known = silver.where(F.col("customer_id").isNotNull())
+    quiet, busy = split_by_load(known, day, BUSY_DAY_ROWS, Workspace(silver.sparkSession, "days"))
+    quiet = quiet.repartition(tasks_for(silver.sparkSession, known.count()), *day)
+    days = summarise(quiet, lambda name: F.size(F.collect_set(name)).cast("long"))
+    return days if busy is None else days.unionByName(summarise(busy, F.count_distinct))

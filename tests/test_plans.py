@@ -5,11 +5,11 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from swipelake.operators import card_history, disputes, skew, timelines
+from swipelake.operators import breakdowns, card_history, disputes, skew, timelines
 from swipelake.operators.layers import card_daily_features, to_silver
 from swipelake.queries import feeds, reports
 from swipelake.queries.inputs import gold_rows, live_rows
-from tests.comparing import plan_of
+from tests.comparing import assert_same_rows, plan_of
 from tests.samples import at
 
 # With these, a few thousand rows are planned as terabytes would be.
@@ -106,3 +106,18 @@ def test_first_uses_are_sorted_in_tasks_of_bounded_size(lopsided, monkeypatch):
     tasks = uses.withColumn("task", F.spark_partition_id()).toArrow()["task"]
     assert len(tasks) == 20_000
     assert max(tasks.value_counts().field("counts").to_pylist()) <= 2000
+
+
+def test_only_busy_customer_days_are_expanded(lopsided, monkeypatch):
+    monkeypatch.setattr(timelines, "TASK_ROWS", 1000)
+    country = F.nullif(F.substring("merchant", 1, 1), F.lit("0"))
+    rows = lopsided.withColumns(
+        {"customer_id": F.col("card_id"), "country": country, "channel": F.lit("ONLINE")}
+    )
+    quiet = breakdowns.customer_days(rows)
+    assert steps(quiet, "Expand") == 0
+    assert quiet.rdd.getNumPartitions() == 30
+    monkeypatch.setattr(breakdowns, "BUSY_DAY_ROWS", 500)
+    split = breakdowns.customer_days(rows)
+    assert steps(split, "Expand") == 1
+    assert_same_rows(split, quiet)
