@@ -1,6 +1,7 @@
 """Numpy helpers for use inside tasks: 64-bit hashing and probing of sorted hash arrays."""
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
 from itertools import pairwise, repeat
 
 import numpy as np
@@ -20,6 +21,14 @@ _XXHASH_PRIMES = (
     0x27D4EB2F165667C5,
 )
 
+# XXH64 reads a text of so many bytes or more in stripes, and a shorter one in a few plain steps.
+_XXHASH_STRIPE = 32
+
+_MAX_SLOT_BITS = 22
+
+# A few arrays of so many numbers fit a processor's own cache together.
+_CACHED = 1 << 14
+
 
 def hash_texts(texts: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """The XXH64 of each non-null text, equal to what Spark's ``xxhash64`` returns for it."""
@@ -28,15 +37,63 @@ def hash_texts(texts: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return np.fromiter(digests, np.uint64, len(encoded)).view(np.int64)
 
 
+def in_slices(count: int) -> Iterator[slice]:
+    """Cuts so many values into slices that stay in the cache over a series of steps."""
+    return (slice(start, start + _CACHED) for start in range(0, count, _CACHED))
+
+
+def joined_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of non-null texts, one after the other, and the bounds between them."""
+    encoded = texts.cast(pa.large_binary())
+    _, offsets, data = encoded.buffers()
+    bounds = np.frombuffer(offsets, np.int64, len(encoded) + 1, 8 * encoded.offset)
+    return np.frombuffer(data, np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
+
+
+def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """:func:`hash_texts` for spans of bytes, without a Python object for each short one."""
+    padded, sizes, hashes = data.tobytes() + bytes(8), ends - starts, np.empty_like(starts)
+    lanes = np.ndarray(len(data) + 1, "<u8", padded, strides=(1,))
+    for part in in_slices(len(starts)):
+        hashes[part] = _hash_short(lanes, starts[part], sizes[part])
+    long = np.flatnonzero(sizes >= _XXHASH_STRIPE)
+    texts = [padded[start:end] for start, end in zip(starts[long].tolist(), ends[long].tolist())]
+    hashes[long] = hash_texts(pa.array(texts, pa.large_binary()))
+    return hashes
+
+
+def _hash_short(lanes: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    first, second, third, _, fifth = _XXHASH_PRIMES
+    bits = sizes.astype(np.uint64) + (XXHASH_SEED + fifth)
+    for read in range(0, _XXHASH_STRIPE - 8, 8):
+        at = np.flatnonzero(sizes >= read + 8)
+        bits[at] = _with_lane(bits[at], lanes[starts[at] + read])
+    rest, at = lanes[starts + (sizes & ~7)], np.flatnonzero(sizes & 4 > 0)
+    bits[at] = _rotated(bits[at] ^ (rest[at] & 0xFFFFFFFF) * first, 23) * second + third
+    rest[at] >>= 32
+    for read in range(3):
+        at = np.flatnonzero(sizes & 3 > read)
+        bits[at] = _rotated(bits[at] ^ (rest[at] >> 8 * read & 0xFF) * fifth, 11) * first
+    return _avalanche(bits)
+
+
 def hash_longs(values: np.ndarray, seeds: np.ndarray | int = XXHASH_SEED) -> np.ndarray:
     """Spark's ``xxhash64`` of each long. Of several columns, each one's hash seeds the next."""
+    bits = np.asarray(seeds).astype(np.uint64) + _XXHASH_PRIMES[-1] + 8
+    return _avalanche(_with_lane(bits, values.astype(np.uint64)))
+
+
+def _rotated(bits: np.ndarray, by: int) -> np.ndarray:
+    return (bits << by) | (bits >> (64 - by))
 
-    def rotated(bits: np.ndarray, by: int) -> np.ndarray:
-        return (bits << by) | (bits >> (64 - by))
 
-    first, second, third, fourth, fifth = _XXHASH_PRIMES
-    bits = rotated(values.astype(np.uint64) * second, 31) * first
-    bits = rotated(bits ^ (np.asarray(seeds).astype(np.uint64) + fifth + 8), 27) * first + fourth
+def _with_lane(bits: np.ndarray, lane: np.ndarray) -> np.ndarray:
+    first, second, _, fourth, _ = _XXHASH_PRIMES
+    return _rotated(bits ^ _rotated(lane * second, 31) * first, 27) * first + fourth
+
+
+def _avalanche(bits: np.ndarray) -> np.ndarray:
+    _, second, third, _, _ = _XXHASH_PRIMES
     bits = (bits ^ (bits >> 33)) * second
     bits = (bits ^ (bits >> 29)) * third
     return (bits ^ (bits >> 32)).view(np.int64)
@@ -57,6 +114,26 @@ def hash_pairs(first: np.ndarray, second: np.ndarray) -> np.ndarray:
     return mix(mix(first) ^ second)
 
 
+def hash_records(lines: Iterable[np.ndarray]) -> np.ndarray:
+    """A multilinear hash of each record, given a line for each field. Use its high bits first."""
+    first, *rest = lines
+    factors = mix(mix(np.arange(1, 2 + len(rest)))) | 1
+    hashes = np.empty(len(first), np.int64)
+    for part in in_slices(len(first)):
+        own = np.multiply(first[part], factors[0], out=hashes[part])
+        for line, factor in zip(rest, factors[1:]):
+            own += line[part] * factor
+    return hashes
+
+
+def spread(hashes: np.ndarray, groups: int) -> np.ndarray:
+    """A number below ``groups`` for each hash, by its high bits."""
+    high = hashes.view(np.uint64) >> 32
+    high *= groups
+    high >>= 32
+    return high.view(np.int64)
+
+
 def expand_ranges(starts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For every member of every range: the number of its range, and the member itself."""
     ranges = np.repeat(np.arange(len(lengths)), lengths)
@@ -83,6 +160,48 @@ def index_in(keys: np.ndarray, probes: np.ndarray) -> np.ndarray:
     return pc.index_in(probes, pa.array(keys)).fill_null(-1).to_numpy()
 
 
+@dataclass(frozen=True)
+class HashIndex:
+    """Sorted, distinct hashes that are probed often, and where those with the same high bits begin.
+
+    Most probes then take two reads instead of a search, and no table is built for them.
+    """
+
+    keys: np.ndarray
+    firsts: np.ndarray
+    shift: int
+
+    @classmethod
+    def of(cls, keys: np.ndarray) -> "HashIndex":
+        bits = min(len(keys).bit_length() + 5, _MAX_SLOT_BITS)
+        lowest = np.arange(1 << bits) << 64 - bits
+        return cls(keys, np.searchsorted(keys, lowest).astype(np.int32), 64 - bits)
+
+    def holds(self, probes: np.ndarray) -> np.ndarray:
+        found = np.empty(len(probes), bool)
+        for part in in_slices(len(probes)):
+            _, found[part] = self._search(probes[part])
+        return found
+
+    def find(self, probes: np.ndarray) -> np.ndarray:
+        """The index of each probe among the keys, or else -1."""
+        indices = np.empty(len(probes), np.intp)
+        for part in in_slices(len(probes)):
+            entries, found = self._search(probes[part])
+            indices[part] = (entries + 1) * found - 1
+        return indices
+
+    def _search(self, probes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        entries = self.firsts.take((probes.view(np.uint64) >> self.shift).view(np.int64))
+        if not len(self.keys):
+            return entries, np.zeros(len(probes), bool)
+        nearest = self.keys.take(entries, mode="clip")
+        later = np.flatnonzero(nearest < probes)
+        entries[later] = np.searchsorted(self.keys, probes[later])
+        nearest[later] = self.keys.take(entries[later], mode="clip")
+        return entries, nearest == probes
+
+
 def number_distinct(values: np.ndarray) -> tuple[np.ndarray, int]:
     """A number from 0 for each value, the same for equal ones, and how many numbers there are."""
     numbers, distinct = pd.factorize(values, size_hint=1024)
@@ -91,15 +210,36 @@ def number_distinct(values: np.ndarray) -> tuple[np.ndarray, int]:
 
 def number_hashes(hashes: np.ndarray) -> tuple[np.ndarray, int]:
     """The same by sorting, which is faster for hashes of which most differ."""
+    order, is_first = line_up(hashes)
+    numbers = np.zeros_like(order)
+    numbers[order[1:]] = np.cumsum(is_first[1:])
+    return numbers, np.count_nonzero(is_first)
+
+
+def line_up(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The order that sorts the hashes, and whether each in that order is the first of its value."""
     low = (1 << len(hashes).bit_length()) - 1
-    order = np.sort(hashes & ~low | np.arange(len(hashes))) & low
-    in_order = hashes[order]
+    order = hashes & ~low
+    order |= np.arange(len(hashes))
+    order.sort()
+    order &= low
+    in_order = hashes.take(order)
     if (in_order[1:] < in_order[:-1]).any():
         # Two hashes differ only in the bits that made room for the index.
-        return number_distinct(hashes)
-    numbers = np.zeros_like(order)
-    numbers[order[1:]] = np.cumsum(in_order[1:] != in_order[:-1])
-    return numbers, numbers.max(initial=-1) + 1
+        in_order, order = sorted_by_key(in_order, order)
+    is_first = np.ones(len(hashes), bool)
+    np.not_equal(in_order[1:], in_order[:-1], out=is_first[1:])
+    return order, is_first
+
+
+def merge_counts(records: np.ndarray) -> np.ndarray:
+    """Adds up the last field of the records that are equal in all others."""
+    numbers, size = number_hashes(hash_records(records[:-1]))
+    examples = np.empty(size, np.intp)
+    examples[numbers] = np.arange(len(numbers))
+    merged = records.take(examples, axis=1)
+    merged[-1] = np.bincount(numbers, records[-1], size)
+    return merged
 
 
 def sorted_by_key(keys: np.ndarray, *values: np.ndarray) -> tuple[np.ndarray, ...]:

@@ -14,7 +14,7 @@ Models are numbered from 0, and the last bit of a model's number is its half.
 """
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -24,9 +24,18 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from swipelake.llm.arrays import index_in, mix, number_distinct, number_hashes
+from swipelake.llm.arrays import (
+    HashIndex,
+    hash_records,
+    in_slices,
+    index_in,
+    line_up,
+    mix,
+    number_distinct,
+    spread,
+)
 from swipelake.llm.documents import collect_at_most
-from swipelake.llm.kneser_ney import START, TOKENS, discounts_from
+from swipelake.llm.kneser_ney import ENTRY, START, TOKENS, discounts_from
 from swipelake.llm.packets import PACKET, deal, gather, in_batches
 from swipelake.operators.common import union_all
 from swipelake.workspace import Workspace, step_workspaces
@@ -58,6 +67,8 @@ _SURPRISE_SPLIT = 1 << 24
 _TALLY_KEYS = ("model", "length", "gram", "shorter", "context", "class")
 _TALLY = (*_TALLY_KEYS, "grams", "count")
 
+_Places = np.ndarray | slice
+
 
 @dataclass(frozen=True)
 class Block:
@@ -80,13 +91,16 @@ class Block:
             line[positions < back] = START
         return records
 
+    def starts(self) -> np.ndarray:
+        """The index of the first token of each text that has any."""
+        return (np.cumsum(self.lengths) - self.lengths)[self.lengths > 0]
+
     def in_pass(self, number: int, passes: int, by_previous: bool) -> np.ndarray:
         """The indices at which the token, or else the one before it, belongs to the pass."""
         chosen = self.tokens.astype(np.uint16) & (passes - 1) == number
         if by_previous:
             chosen = np.roll(chosen, 1)
-            starts = np.cumsum(self.lengths) - self.lengths
-            chosen[starts[self.lengths > 0]] = START % passes == number
+            chosen[self.starts()] = START % passes == number
         return np.flatnonzero(chosen)
 
 
@@ -120,12 +134,10 @@ class Blocks:
 
 @dataclass(frozen=True)
 class _Totals:
-    """What no single group knows. Each array of values ends in a 0, for a key that is missing."""
+    """What no single group knows: the discounts, and values by busy hash and half."""
 
     discounts: np.ndarray
-    grams: np.ndarray
     counts: np.ndarray
-    contexts: np.ndarray
     masses: np.ndarray
     totals: np.ndarray
 
@@ -140,13 +152,17 @@ def cross_scores(blocks: Blocks, order: int, workspace: Workspace) -> DataFrame:
     tasks, span = blocks.tasks(passes), min(passes, _COUNTING_SPAN)
     groups = tasks * max(1, math.ceil(blocks.tokens / (passes * tasks * GROUP_GRAMS)))
     with Workspace(spark, "tallies") as scratch, step_workspaces(spark, "sums") as steps:
-        busy = spark.sparkContext.broadcast(_find_busy(blocks, order, scratch))
+        index = HashIndex.of(_find_busy(blocks, order, scratch))
+        busy = spark.sparkContext.broadcast(vars(index))
         counting = _Passes(order, busy, passes // span, groups * span, blocks.tasks(passes // span))
         tallies = union_all(
             scratch.store(counting.tally(blocks, number)) for number in range(counting.passes)
         )
-        totals = spark.sparkContext.broadcast(vars(_add_up(tallies, blocks.models, order, scratch)))
-        singles = tallies.where(F.col("data").isNotNull()).select("group", "data")
+        known = _add_up(tallies, index, blocks.models, order, scratch)
+        totals = spark.sparkContext.broadcast(vars(known))
+        singles = tallies.where(F.col("data").isNotNull()).select(
+            (F.col("group") / span).cast("int").alias("group"), "data", F.lit(1).alias("single")
+        )
         scoring, sums = _Passes(order, busy, passes, groups, tasks), []
         for number in range(passes):
             added = union_all([*sums, scoring.score(blocks, number, singles, totals)])
@@ -182,7 +198,6 @@ class _Passes:
 
     def score(self, blocks: Blocks, number: int, singles: DataFrame, known: Broadcast) -> DataFrame:
         """Each text's sums over the n-grams whose token before the last belongs to the pass."""
-        singles = singles.withColumns({"group": F.col("group") % self.groups, "single": F.lit(1)})
         rows = union_all([self._grams(blocks, number, by_previous=True), singles])
         rows = self._by_group(rows, lambda own: self._count(own, _Totals(**known.value)), PACKET)
         rows = self._by_group(rows, lambda own: self._weigh(own, _Totals(**known.value)), PACKET)
@@ -200,46 +215,55 @@ class _Passes:
         def send(own: Iterator[Block]) -> Iterator[pa.Table]:
             parts = (b.grams(b.in_pass(number, self.passes, by_previous), self.order) for b in own)
             for records in in_batches(parts, GROUP_GRAMS):
-                routes = self._routes(_gram_hashes(records[1], records[2:]))
+                routes = self._routes(_gram_hash, records[1], records[2:])
                 yield deal(records if by_previous else records[1:], routes)
 
         return blocks.map(send, PACKET, self.tasks)
 
-    def _is_busy(self, hashes: np.ndarray) -> np.ndarray:
-        return index_in(self.busy.value, hashes) >= 0
+    @property
+    def _index(self) -> HashIndex:
+        return HashIndex(**self.busy.value)
 
-    def _routes(self, hashes: list[np.ndarray]) -> np.ndarray:
-        """The group of each record's first hash that is not busy, or any group if all are."""
-        keys, at = hashes[0].copy(), np.flatnonzero(self._is_busy(hashes[0]))
-        for longer in hashes[1:]:
-            keys[at] = longer[at]
-            at = at[self._is_busy(longer[at])]
-        keys[at] += at
-        return keys % self.groups
+    def _routes(self, hash_of: Callable, models: np.ndarray, tokens: np.ndarray) -> np.ndarray:
+        """The group of each record's fewest tokens that are not busy, or any group if all are."""
+        keys = hash_of(models, tokens[:1])
+        at = np.flatnonzero(self._index.holds(keys))
+        for length in range(2, len(tokens) + 1):
+            keys[at] = longer = hash_of(models[at], tokens[:length].take(at, axis=1))
+            at = at[self._index.holds(longer)]
+        keys[at] += mix(at)
+        return spread(keys, self.groups)
 
     def _tally_group(self, packets: pa.Table) -> pa.Table:
-        models, *tokens = gather(packets, 1 + self.order)
-        halves, counted, tables = models & 1, slice(None), []
-        grams = _gram_hashes(models, tokens)
-        contexts = _context_hashes(models, tokens[1:])
+        records, tables = gather(packets, 1 + self.order), []
+        busy = np.empty((len(records), 0), np.int64)
         for level in reversed(range(self.order)):
-            cells, counts, examples = _count_cells(grams, level, halves, counted)
-            is_busy = self._is_busy(grams[level][examples])
-            busy, counted = examples[is_busy], examples[~is_busy]
-            parts = {"gram": grams[level][busy], "count": counts[cells[busy]]}
-            parts |= {"shorter": grams[level - 1][busy]} if level else {}
-            tables.append(_tally_rows(level, models[busy], contexts[level][busy], parts))
-
-            own, around = counts[cells[counted]], contexts[level][counted]
-            classes, around = np.minimum(own, _TOP_CLASS), around * self._is_busy(around)
-            kinds, size = number_distinct(around + models[counted] * (_TOP_CLASS + 1) + classes)
+            records, busy = records[: level + 2], busy[: level + 2]
+            grams = _gram_hash(records[0], records[1:])
+            order, is_first = line_up(grams ^ (records[0] << 63))
+            starts = np.flatnonzero(is_first)
+            examples, counts = order.take(starts), np.diff(starts, append=len(order))
+            is_busy = self._index.holds(grams.take(examples))
+
+            # The ending of a longer busy n-gram gets a row too, even if nothing else ends so.
+            parts = {"count": np.append(np.zeros_like(busy[0]), counts[is_busy])}
+            busy = np.hstack([busy, records[:, examples[is_busy]]])
+            parts["gram"] = _gram_hash(busy[0], busy[1:])
+            parts |= {"shorter": _gram_hash(busy[0], busy[1:-1])} if level else {}
+            tables.append(_tally_rows(level, busy[0], _context_hash(busy[0], busy[2:]), parts))
+
+            records, counts = records.take(examples[~is_busy], axis=1), counts[~is_busy]
+            models, classes = records[0], np.minimum(counts, _TOP_CLASS)
+            around = _context_hash(models, records[2:])
+            around *= self._index.holds(around)
+            kinds, size = number_distinct(around + models * (_TOP_CLASS + 1) + classes)
             first = _examples(kinds, size)
             parts = {"class": classes[first], "grams": np.bincount(kinds)}
-            parts["count"] = np.bincount(kinds, own).astype(np.int64)
-            tables.append(_tally_rows(level, models[counted[first]], around[first], parts))
-        singles = np.stack([tokens[0][counted], models[counted], own])
-        here = np.full(len(counted), packets["group"][0].as_py())
-        tables.append(deal(singles[:, np.lexsort(singles[::-1])], here))
+            parts["count"] = np.bincount(kinds, counts).astype(np.int64)
+            tables.append(_tally_rows(level, models[first], around[first], parts))
+        singles = np.stack([records[1], models, counts])
+        here = np.full(len(counts), packets["group"][0].as_py())
+        tables.append(deal(singles.take(np.argsort(singles[0]), axis=1), here))
         tables.append(pa.table(dict.fromkeys(_TALLY, pa.array([], pa.int64()))))
         return pa.concat_tables(tables, promote_options="default").combine_chunks()
 
@@ -250,70 +274,102 @@ class _Passes:
         bits for each length.
         """
         is_single = pc.is_valid(packets["single"])
-        texts, models, *tokens = gather(packets.filter(pc.invert(is_single)), 2 + self.order)
-        halves, counted, classes, found = models & 1, slice(None), np.zeros_like(models), []
-        grams = _gram_hashes(models, tokens)
+        records = gather(packets.filter(pc.invert(is_single)), 2 + self.order)
+        texts, models, tokens = records[0], records[1], records[2:]
+        halves, found = models.astype(np.uint8) & 1, []
+        classes = np.zeros(len(models), np.uint16)
+        grams = [_gram_hash(models, tokens[: level + 1]) for level in range(self.order)]
         for level in range(self.order - 1, 0, -1):
-            cells, counts, counted = _count_cells(grams, level, halves, counted)
-            classes[counted] |= np.minimum(counts[cells[counted]], 3) << 2 * level
-            found.insert(0, counts[cells ^ 1])
-        words, owners, counts = gather(packets.filter(is_single), 3)
-        listed = _gram_hashes(owners, [words])[0] ^ owners
-        found.insert(0, np.append(counts, 0)[index_in(listed, grams[0] ^ models ^ 1)])
-        at = np.arange(len(models))
+            order, cells, size = _cells(grams[level], halves)
+            counts = np.bincount(cells[self._counted(level, classes, order)], minlength=size)
+            first = _examples(cells, size)
+            own = np.minimum(counts[cells[first]], 3).astype(np.uint16)
+            classes[order[first]] |= own << 2 * level
+            cells ^= 1
+            found.insert(0, np.empty_like(models))
+            found[0][order] = counts[cells]
+        singles = gather(packets.filter(is_single), 3)
+        listed = _gram_hash(singles[1], singles[:1]) ^ (singles[1] & 1)
+        found.insert(0, np.append(singles[2], 0)[index_in(listed ^ 1, grams[0] ^ halves)])
+        at = np.flatnonzero(self._index.holds(grams[0]))
         for hashes, counts in zip(grams, found):
-            at = at[self._is_busy(hashes[at])]
-            counts[at] = known.counts[index_in(known.grams, hashes[at] ^ models[at] ^ 1)]
-        contexts = _context_hashes(models, tokens[1:])
-        routes = self._routes(contexts[1:] or contexts)
-        return deal([texts, models, classes, *found, *tokens[1:]], routes)
+            entries = self._index.find(hashes[at])
+            at, entries = at[entries >= 0], entries[entries >= 0]
+            counts[at] = known.counts[entries, halves[at] ^ 1]
+        routes = self._routes(_context_hash, models, tokens[1:])
+        return deal([texts, models, classes.astype(np.int64), *found, *tokens[1:]], routes)
 
     def _weigh(self, packets: pa.Table, known: _Totals) -> pa.Table:
         """Turns counts into probabilities, and sends their sums on by text."""
-        texts, models, classes, *rest = gather(packets, 2 + 2 * self.order)
-        found, halves, others = rest[: self.order], models & 1, models ^ 1
-        probability = 1 / TOKENS
-        for level, hashes in enumerate(_context_hashes(models, rest[self.order :])):
-            discounts = known.discounts[level].ravel()
-            numbers, size = (number_hashes if level > 1 else number_distinct)(hashes)
-            cells, first = 2 * numbers + halves, _examples(numbers, size)
-            freed = discounts[4 * models + (classes >> 2 * level & 3)]
-            counted = classes >> 2 * level + 2 & 3 > 0 if level < self.order - 1 else None
-            masses, totals = (np.bincount(cells, part, 2 * size) for part in (freed, counted))
-            busy = first[self._is_busy(hashes[first])]
-            for half in (0, 1):
-                entries = index_in(known.contexts, hashes[busy] ^ models[busy] ^ half)
-                masses[cells[busy] ^ half] = known.masses[entries]
-                totals[cells[busy] ^ half] = known.totals[entries]
-            masses, totals = (np.where(totals > 0, part, 1) for part in (masses, totals))
-            own = found[level] - discounts[4 * others + np.minimum(found[level], 3)]
-            mass, total = (_as_stored(part)[cells ^ 1] for part in (masses, totals))
-            probability = (_as_stored(own) + mass * probability) / total
-        surprise = np.rint(-np.log(probability) / _SURPRISE_UNIT).astype(np.int64)
-        sums = _sum_by_text(np.stack([texts, *np.divmod(surprise, _SURPRISE_SPLIT), own > 0]))
+        records = gather(packets, 2 + 2 * self.order)
+        (texts, models, classes), found, history = np.split(records, [3, 3 + self.order])
+        classes, sums = classes.astype(np.uint16), []
+        contexts = [self._contexts(models, classes, history[:n], known) for n in range(self.order)]
+        for part in in_slices(len(texts)):
+            probability, others = 1 / TOKENS, 4 * (models[part] ^ 1)
+            for discounts, counts, weights in zip(known.discounts, found[:, part], contexts):
+                own = counts - discounts.ravel()[others + np.minimum(counts, 3)]
+                mass, total = (weights[name][part].astype(np.float64) for name in ENTRY.names)
+                probability = (_as_stored(own) + mass * probability) / total
+            surprise = np.rint(-np.log(probability) / _SURPRISE_UNIT).astype(np.int64)
+            coarse, fine = surprise // _SURPRISE_SPLIT, surprise & (_SURPRISE_SPLIT - 1)
+            sums.append(_sum_runs([texts[part], coarse, fine, own > 0]))
+        sums = _sum_by_text(np.hstack(sums))
         return deal(sums, mix(sums[0] >> 8) % self.tasks)
 
+    def _contexts(
+        self, models: np.ndarray, classes: np.ndarray, history: np.ndarray, known: _Totals
+    ) -> np.ndarray:
+        """The mass and the total that each record's context has in the other half."""
+        level = len(history)
+        if not level:
+            # The empty context is always busy.
+            entries = self._index.find(_context_hash(np.arange(0, models.max() + 1, 2), []))
+            return _for_other_half(known.masses[entries], known.totals[entries]).take(models)
+        hashes = _context_hash(models, history)
+        kinds = 4 * models.astype(np.int32) + (classes >> 2 * level & 3)
+        find_cells = _cells if level > 1 else _few_cells
+        order, cells, size = find_cells(hashes, models.astype(np.uint8) & 1)
+        masses = np.bincount(cells, known.discounts[level].take(kinds[order]), size).reshape(-1, 2)
+        counted = cells[self._counted(level, classes, order)]
+        totals = np.bincount(counted, minlength=size).reshape(-1, 2)
+        contexts = np.empty(size // 2, np.int64)
+        contexts[cells >> 1] = hashes[order]
+        busy = np.flatnonzero(self._index.holds(contexts))
+        entries = self._index.find(contexts[busy])
+        masses[busy], totals[busy] = known.masses[entries], known.totals[entries]
+        weights = np.empty(len(models), np.int64)
+        weights[order] = _for_other_half(masses, totals).view(np.int64)[cells]
+        return weights.view(ENTRY)
+
+    def _counted(self, level: int, classes: np.ndarray, order: _Places) -> _Places:
+        """The places that count: all for the longest n-grams, else one for each longer one."""
+        if level == self.order - 1:
+            return slice(None)
+        return np.flatnonzero((classes >> 2 * level + 2 & 3 > 0)[order])
+
+
+def _for_other_half(masses: np.ndarray, totals: np.ndarray) -> np.ndarray:
+    """For each cell of context and half, the entry of the other half. It is 1, 1 if unseen."""
+    entries, unseen = np.empty(totals.size, ENTRY), totals == 0
+    for name, part in zip(ENTRY.names, (masses + unseen, totals + unseen)):
+        entries[name][::2], entries[name][1::2] = part[:, 1], part[:, 0]
+    return entries
+
 
 def _as_stored(weights: np.ndarray) -> np.ndarray:
     """Rounds as a stored model does, so that scores do not depend on the way they are computed."""
     return weights.astype(np.float32).astype(np.float64)
 
 
-def _hashes(seeds: np.ndarray, tokens: list[np.ndarray]) -> list[np.ndarray]:
-    hashes = [mix(seeds)]
-    for token in tokens:
-        hashes.append(mix(hashes[-1] ^ token))
-    return hashes
-
-
-def _gram_hashes(models: np.ndarray, tokens: list[np.ndarray]) -> list[np.ndarray]:
-    """The hashes of the n-grams of each length, which are the same in both halves."""
-    return _hashes(models | 1, tokens)[1:]
+def _gram_hash(models: np.ndarray, tokens: Iterable[np.ndarray]) -> np.ndarray:
+    """The hash of each n-gram, which is the same in both halves."""
+    return hash_records([models | 1, *tokens])
 
 
-def _context_hashes(models: np.ndarray, history: list[np.ndarray]) -> list[np.ndarray]:
-    """The same for their contexts, from the empty one on."""
-    return _hashes(~(models | 1), history)
+def _context_hash(models: np.ndarray, history: Iterable[np.ndarray]) -> np.ndarray:
+    """The same for contexts, which may be empty."""
+    return hash_records([~(models | 1), *history])
 
 
 def _examples(numbers: np.ndarray, size: int) -> np.ndarray:
@@ -323,13 +379,18 @@ def _examples(numbers: np.ndarray, size: int) -> np.ndarray:
     return examples[np.flatnonzero(examples >= 0)]
 
 
-def _count_cells(
-    grams: list[np.ndarray], level: int, halves: np.ndarray, counted: np.ndarray | slice
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each record's cell of n-gram and half, the ``counted`` records in each, and one of each."""
-    numbers, size = (number_hashes if level else number_distinct)(grams[level])
-    cells = 2 * numbers + halves
-    return cells, np.bincount(cells[counted], minlength=2 * size), _examples(cells, 2 * size)
+def _cells(hashes: np.ndarray, halves: np.ndarray) -> tuple[np.ndarray, np.ndarray, int]:
+    """The order by hash, the cell of hash and half at each place in it, and the number of cells."""
+    order, is_first = line_up(hashes)
+    cells = np.cumsum(is_first.view(np.uint8) * 2, dtype=np.int64)
+    cells -= 2 - halves[order]
+    return order, cells, 2 * np.count_nonzero(is_first)
+
+
+def _few_cells(hashes: np.ndarray, halves: np.ndarray) -> tuple[slice, np.ndarray, int]:
+    """The same in the given order, which is faster for hashes of which most repeat."""
+    numbers, size = number_distinct(hashes)
+    return slice(None), 2 * numbers + halves, 2 * size
 
 
 def _tally_rows(level: int, models: np.ndarray, contexts: np.ndarray, parts: dict) -> pa.Table:
@@ -337,10 +398,15 @@ def _tally_rows(level: int, models: np.ndarray, contexts: np.ndarray, parts: dic
     return pa.table({"model": models, "length": lengths, "context": contexts} | parts)
 
 
+def _sum_runs(records: Iterable[np.ndarray]) -> np.ndarray:
+    """Adds up the records of a text that follow each other."""
+    texts, *lines = records
+    ends = np.flatnonzero(np.append(texts[1:] != texts[:-1], True))
+    return np.stack([texts[ends], *(np.diff(np.cumsum(line)[ends], prepend=0) for line in lines)])
+
+
 def _sum_by_text(records: np.ndarray) -> np.ndarray:
-    records = records.take(np.argsort(records[0], kind="stable"), axis=1)
-    starts = np.flatnonzero(np.append(True, records[0, 1:] != records[0, :-1]))
-    return np.vstack([records[0, starts], np.add.reduceat(records[1:], starts, axis=1)])
+    return _sum_runs(records.take(np.argsort(records[0], kind="stable"), axis=1))
 
 
 def _text_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -361,16 +427,24 @@ def _find_busy(blocks: Blocks, order: int, workspace: Workspace) -> np.ndarray:
         for block in own:
             draws = np.random.default_rng(block.texts[0]).random(len(block.tokens), np.float32)
             _, models, *tokens = block.grams(np.flatnonzero(draws < share), order)
-            hashes = _gram_hashes(models, tokens) + _context_hashes(models, tokens[1:])[1:]
+            hashes = [_gram_hash(models, tokens[: level + 1]) for level in range(order)]
+            hashes += [_context_hash(models, tokens[1 : level + 1]) for level in range(1, order)]
             yield pa.table({"hash": np.concatenate(hashes)})
 
     sighted = blocks.map(sample, "hash long").groupBy("hash").count()
     busy = sighted.where(F.col("count") >= _BUSY_SIGHTINGS).select("hash")
     hashes = collect_at_most(busy, MAX_BUSY, "very frequent n-grams", workspace)["hash"]
-    return np.union1d(hashes.to_numpy(), _context_hashes(np.arange(blocks.models), [])[0])
+    return np.union1d(hashes.to_numpy(), _context_hash(np.arange(blocks.models), []))
+
 
+def _add_up(
+    tallies: DataFrame, index: HashIndex, models: int, order: int, workspace: Workspace
+) -> _Totals:
+    def by_half(hashes: np.ndarray, owners: np.ndarray, values: np.ndarray) -> np.ndarray:
+        table = np.zeros((len(index.keys), 2), values.dtype)
+        table[index.find(hashes), owners & 1] = values
+        return table
 
-def _add_up(tallies: DataFrame, models: int, order: int, workspace: Workspace) -> _Totals:
     def collect(rows: DataFrame) -> list[np.ndarray]:
         table = collect_at_most(rows, 2 * MAX_BUSY, "counts of very frequent n-grams", workspace)
         return [column.to_numpy() for column in table.columns]
@@ -401,6 +475,6 @@ def _add_up(tallies: DataFrame, models: int, order: int, workspace: Workspace) -
         .agg(*(total.alias(f"sum_{at}") for at, total in enumerate(sums)))
     )
     masses = (discounts[lengths - 1, owners, 1:] * np.transpose(sizes)).sum(axis=1)
-    weights = contexts ^ owners, np.append(masses, 0), np.append(totals, 0)
+    weights = [by_half(contexts, owners, part) for part in (masses, totals)]
     owners, grams, counts = collect(busy.select("model", "gram", "count"))
-    return _Totals(discounts, grams ^ owners, np.append(counts, 0), *weights)
+    return _Totals(discounts, by_half(grams, owners, counts), *weights)

@@ -14,7 +14,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from swipelake.llm.arrays import hash_longs, look_up, sorted_by_key
+from swipelake.llm.arrays import HashIndex, hash_longs, sorted_by_key
 from swipelake.llm.documents import as_lookup
 from swipelake.operators.common import union_all
 from swipelake.workspace import Workspace
@@ -26,7 +26,7 @@ MAX_ORDER = 5
 # The customary discounts of counts 1, 2 and above, for counts too sparse to estimate them from.
 FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 
-_ENTRY = np.dtype([("mass", np.float32), ("total", np.float32)])
+ENTRY = np.dtype([("mass", np.float32), ("total", np.float32)])
 
 
 def gram_columns(length: int) -> list[str]:
@@ -36,9 +36,12 @@ def gram_columns(length: int) -> list[str]:
 
 def list_grams(tokens: np.ndarray, positions: np.ndarray, order: int) -> np.ndarray:
     """A column for the n-gram that ends at each token, given its position; padded with START."""
-    return np.stack(
-        [np.where(positions >= back, np.roll(tokens, back), START) for back in range(order)]
-    )
+    grams, starts = np.empty((order, len(tokens)), tokens.dtype), np.flatnonzero(positions == 0)
+    grams[0] = tokens
+    for back in range(1, order):
+        grams[back, 1:] = grams[back - 1, :-1]
+        grams[back, starts] = START
+    return grams
 
 
 def estimate(counts: DataFrame, order: int, workspace: Workspace) -> DataFrame:
@@ -69,30 +72,33 @@ def estimate(counts: DataFrame, order: int, workspace: Workspace) -> DataFrame:
     return entries.withColumn("mass", F.col("mass").cast("float"))
 
 
-def as_hash_arrays(weights: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """The table as sorted 64-bit hashes and their entries, 16 bytes a row. Check its size first."""
+def as_hash_arrays(weights: DataFrame) -> tuple[dict, np.ndarray]:
+    """The table as indexed hashes and their entries, 16 bytes a row. Check its size first."""
     table = weights.drop("length").toArrow()
-    entries = np.empty(len(table), _ENTRY)
-    for name in _ENTRY.names:
+    entries = np.empty(len(table), ENTRY)
+    for name in ENTRY.names:
         entries[name] = table[name].to_numpy()
-    return sorted_by_key(table["hash"].to_numpy(), entries)
+    hashes, entries = sorted_by_key(table["hash"].to_numpy(), entries)
+    return vars(HashIndex.of(hashes)), entries
 
 
 def log_probabilities(
-    arrays: tuple[np.ndarray, np.ndarray], models: np.ndarray, grams: np.ndarray
+    arrays: tuple[dict, np.ndarray], models: np.ndarray, grams: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
     """The log-probability of each n-gram's last token, and whether the whole n-gram was seen."""
+    index, known = HashIndex(**arrays[0]), arrays[1]
 
     def entries(tokens: np.ndarray, history: np.ndarray, missing: tuple) -> np.ndarray:
-        # Distinct, sorted probes share most steps of their searches, which then stay in the cache.
-        probes, back = np.unique(hash_longs(tokens, history), return_inverse=True)
-        return look_up(*arrays, probes, np.array(missing, _ENTRY))[back]
+        at = index.find(hash_longs(tokens, history))
+        found = known.take(at) if len(known) else np.empty(len(at), ENTRY)
+        found[at < 0] = missing
+        return found
 
     probability, history = np.full(len(models), 1 / TOKENS), hash_longs(models)
     for back, tokens in enumerate(grams):
         history = hash_longs(tokens, history) if back else history
         own = entries(grams[0], history, (0, 0))["mass"]
-        context = entries(np.zeros_like(tokens), history, (1, 1))
+        context = entries(np.zeros(1, np.int64), history, (1, 1))
         probability = (own + context["mass"] * probability) / context["total"]
     return np.log(probability), own > 0
 

@@ -6,57 +6,123 @@ of an int64 matrix, which has a line for each field.
 """
 
 import struct
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 
 PACKET = "group int, data binary"
 
-_HEADER = "<3q"
+# A packet's first value, the numbers of fields and records, and the size before compression.
+_HEADER = "<4q"
+
+# A number from here on, or below 0, is kept whole, and a 0 stands in its place.
+_WIDE = 2**32 - 1
 
 
 def pack(records: np.ndarray) -> bytes:
     """Compresses the records. Small numbers take least, as bytes of equal weight lie together."""
-    wide = np.flatnonzero(records.view(np.uint64) >= 2**32 - 1)
-    narrow = records.astype("<u4", order="C").ravel()
+    return _pack_runs(map(_narrowed, records), np.array([0, records.shape[1]]), [0])[0]
+
+
+def unpack(*packed: bytes) -> np.ndarray:
+    """The records of one or more packs with the same fields, one after the other."""
+    headers = [_header(data) for data in packed]
+    fields, total, start = headers[0][1], sum(header[2] for header in headers), 0
+    planes, used = np.zeros((fields, 4, total), np.uint8), np.zeros((fields, 4), bool)
+    wide = [[] for _ in range(fields)]
+    for data, (_, _, count, size) in zip(packed, headers):
+        body = memoryview(data)[struct.calcsize(_HEADER) :]
+        plain = np.frombuffer(pa.decompress(body, size, "zstd"), np.uint8)
+        own, read = plain[: 4 * fields].view(bool).reshape(fields, 4), 12 * fields
+        for parts, wide_bytes in zip(wide, plain[4 * fields : read].view(np.int64).tolist()):
+            if wide_bytes:
+                parts.append(plain[read : read + wide_bytes])
+                read += wide_bytes
+        planes[own, start : start + count] = plain[read:].reshape(np.count_nonzero(own), count)
+        used |= own
+        start += count
+    records = np.empty((fields, total), np.int64)
+    for line, own, width, parts in zip(records, planes, used.sum(axis=1), wide):
+        *lower, highest = own[: max(width, 1)]
+        narrow = highest.astype(np.min_scalar_type(256 ** len(lower)))
+        for plane in reversed(lower):
+            narrow <<= 8
+            narrow |= plane
+        at = np.flatnonzero(narrow == 0)
+        narrow -= 1
+        line[:] = narrow
+        if parts:
+            line[at] = np.concatenate(parts).view(np.int64)
+    return records
+
+
+def _header(data: bytes) -> tuple[int, ...]:
+    return struct.unpack_from(_HEADER, data)
+
+
+def _narrowed(line: np.ndarray, order: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """In the given order: each number plus 1 in the smallest type that fits, and the wide ones."""
+    top = int(line.view(np.uint64).max(initial=0))
+    fitting = np.minimum(line.view(np.uint64), _WIDE) if top >= _WIDE else line
+    narrow = fitting.astype(np.min_scalar_type(min(top + 1, _WIDE)))
     narrow += 1
-    narrow[wide] = 0
-    plain = narrow.view(np.uint8).reshape(-1, 4).T.copy().tobytes() + records.flat[wide].tobytes()
-    header = struct.pack(_HEADER, *records.shape, len(plain))
-    return header + pa.compress(plain, "zstd", asbytes=True)
+    narrow = narrow if order is None else narrow.take(order)
+    at = np.flatnonzero(narrow == 0)
+    return narrow, line[at if order is None else order[at]]
 
 
-def unpack(data: bytes) -> np.ndarray:
-    fields, count, size = struct.unpack_from(_HEADER, data)
-    body = memoryview(data)[struct.calcsize(_HEADER) :]
-    plain = np.frombuffer(pa.decompress(body, size, "zstd"), np.uint8)
-    planes, wide = np.split(plain, [4 * fields * count])
-    narrow = np.stack(list(planes.reshape(4, -1)), axis=1).view("<u4").ravel()
-    records = np.subtract(narrow, 1, dtype=np.int64)
-    records[np.flatnonzero(narrow == 0)] = wide.view(np.int64)
-    return records.reshape(fields, count)
+def _pack_runs(lines: Iterable[tuple], bounds: np.ndarray, heads: Sequence[int]) -> list[bytes]:
+    """Packs the records between each two bounds. Weights that a field never reaches are left out.
 
+    A pack holds which weights it has, the size of each field's wide numbers, these, and the bytes.
+    """
+    planes, widths, wide, cuts, packed = [], [], [], [], []
+    for narrow, whole in lines:
+        wide.append(whole.tobytes())
+        cuts.append(8 * np.searchsorted(np.flatnonzero(narrow == 0), bounds))
+        widths.append((int(narrow.max(initial=0)).bit_length() + 7) // 8)
+        for _ in range(widths[-1]):
+            planes.append(narrow.astype(np.uint8))
+            narrow >>= 8
+    planes = np.array(planes, np.uint8).reshape(len(planes), bounds[-1])
+    used = (np.arange(4) < np.array(widths)[:, None]).tobytes()
+    runs = zip(heads, pairwise(bounds), pairwise(np.transpose(cuts)))
+    for head, (start, end), (lows, highs) in runs:
+        own = (values[low:high] for values, low, high in zip(wide, lows, highs))
+        plain = b"".join([used, (highs - lows).tobytes(), *own, planes[:, start:end].copy()])
+        header = struct.pack(_HEADER, head, len(widths), end - start, len(plain))
+        packed.append(header + pa.compress(plain, "zstd", asbytes=True))
+    return packed
 
-def deal(records: Iterable[np.ndarray], groups: np.ndarray) -> pa.Table:
+
+def deal(records: Sequence[np.ndarray], groups: np.ndarray) -> pa.Table:
     """A packet for each group that gets records. The first field costs little if it ascends."""
-    sizes = np.bincount(groups)
-    filled = np.flatnonzero(sizes)
-    order = np.argsort(groups.astype(np.min_scalar_type(len(sizes))), kind="stable")
-    lines, data = [line[order] for line in records], []
-    for end, size in zip(np.cumsum(sizes[filled]), sizes[filled]):
-        own = np.array([line[end - size : end] for line in lines])
-        own[0, 1:] = np.diff(own[0])
-        data.append(pack(own))
+    groups = groups.astype(np.min_scalar_type(groups.max(initial=0)))
+    order = np.argsort(groups, kind="stable")
+    groups, steps, is_bound = groups[order], records[0][order], np.ones(len(order) + 1, bool)
+    is_bound[1:-1] = groups[1:] != groups[:-1]
+    bounds = np.flatnonzero(is_bound)
+    filled = groups[bounds[:-1]]
+    heads = steps[bounds[:-1]]
+    steps[1:] = np.diff(steps)
+    steps[bounds[:-1]] = 0
+    lines = [_narrowed(steps), *(_narrowed(line, order) for line in records[1:])]
+    data = _pack_runs(lines, bounds, heads)
     return pa.table({"group": pa.array(filled, pa.int32()), "data": pa.array(data, pa.binary())})
 
 
 def gather(packets: pa.Table, fields: int) -> np.ndarray:
     """The records of all packets, which are lined up by their first value."""
-    parts = sorted((unpack(data.as_py()) for data in packets["data"]), key=lambda part: part[0, 0])
-    for part in parts:
-        np.cumsum(part[0], out=part[0])
-    return np.hstack([np.empty((fields, 0), np.int64), *parts])
+    packed, start = sorted(packets["data"].to_pylist(), key=_header), 0
+    records = unpack(*packed) if packed else np.empty((fields, 0), np.int64)
+    for head, _, count, _ in map(_header, packed):
+        steps = records[0, start : start + count]
+        steps[0] = head
+        np.cumsum(steps, out=steps)
+        start += count
+    return records
 
 
 def in_batches(parts: Iterable[np.ndarray], size: int) -> Iterator[np.ndarray]:

@@ -13,9 +13,10 @@ is picked by a MinHash of the word pairs, which keeps copies and most near copie
 The texts are stored once as blocks of numbered words, which both models read.
 """
 
-from collections.abc import Callable, Iterator, Mapping
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import dataclass, replace
-from functools import partial, reduce
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +25,20 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from swipelake.llm.arrays import hash_texts, index_in, look_up, mix, number_distinct, sorted_by_key
+from swipelake.llm.arrays import (
+    HashIndex,
+    expand_ranges,
+    hash_records,
+    hash_spans,
+    joined_bytes,
+    look_up,
+    merge_counts,
+    mix,
+    number_distinct,
+    runs_of_about,
+    sorted_by_key,
+    spread,
+)
 from swipelake.llm.cross_scoring import Block, Blocks, cross_scores
 from swipelake.llm.documents import as_lookup, collect_at_most, document_key, readable_text
 from swipelake.llm.kneser_ney import (
@@ -36,8 +50,8 @@ from swipelake.llm.kneser_ney import (
     list_grams,
     log_probabilities,
 )
-from swipelake.llm.packets import pack, unpack
-from swipelake.llm.words import Words, map_pieces, split_words
+from swipelake.llm.packets import PACKET, deal, gather, in_batches, pack, unpack
+from swipelake.llm.words import Words, hash_words, in_pieces, map_pieces, split_words
 from swipelake.workspace import Workspace, freed_shuffles
 
 MAX_BROADCAST_ENTRIES = 8_000_000
@@ -53,6 +67,13 @@ PAUSES = ",;:"
 _FIRST_SHAPE = START + 1
 _FIRST_WORD = _FIRST_SHAPE + 32
 
+# The words, and the partial counts of words and of n-grams, that a task adds up at a time.
+_HELD_WORDS = 1 << 22
+_HELD_COUNTS = 1 << 19
+
+# The vocabulary is summed in at least so many groups, one of which a task holds at a time.
+_WORD_GROUPS = 128
+
 _BLOCK = ("_texts", "_tokens", "_shapes")
 
 
@@ -64,25 +85,6 @@ class Measures:
     compute: Callable[[pa.Array, Words], Mapping]
 
 
-@dataclass(frozen=True)
-class _Texts:
-    """A piece's words, their hashes, and each text's model, whose last bit is the half."""
-
-    words: Words
-    hashes: np.ndarray
-    models: np.ndarray
-
-    @classmethod
-    def of(cls, piece: pa.RecordBatch) -> "_Texts":
-        words = split_words(piece["text"])
-        hashes, filled = hash_texts(words.distinct), words.counts() > 0
-        in_text = hashes[words.ids]
-        word_pairs = in_text + np.where(words.positions() > 0, 3 * np.roll(in_text, 1), 0)
-        models = piece["lang_id"].to_numpy() * 2
-        models[filled] += mix(np.minimum.reduceat(word_pairs, words.starts()[filled])) & 1
-        return cls(words, hashes, models)
-
-
 @dataclass(frozen=True)
 class _Numbering:
     """The sorted languages, as their even models, and the sorted hashes of the numbered words."""
@@ -112,11 +114,15 @@ def word_shapes(words: pa.Array) -> np.ndarray:
         return test.to_numpy(zero_copy_only=False)
 
     cases = [holds(test(words)) for test in (pc.utf8_is_lower, pc.utf8_is_title, pc.utf8_is_upper)]
-    last = pc.utf8_slice_codeunits(words, -1)
+    coded = pc.utf8_slice_codeunits(words, -1).dictionary_encode()
+    last = coded.dictionary
     marks = [holds(pc.is_in(last, pa.array(list(signs)))) for signs in (SENTENCE_ENDS, PAUSES)]
-    endings = [holds(pc.utf8_is_alnum(last)), *marks]
-    has_digit = holds(pc.match_substring_regex(words, "[0-9]"))
-    return np.select(cases, [0, 1, 2], 3) + 4 * np.select(endings, [0, 1, 2], 3) + 16 * has_digit
+    endings = np.select([holds(pc.utf8_is_alnum(last)), *marks], [0, 1, 2], 3)
+    shapes = np.select(cases, [0, 1, 2], 3) + 4 * endings[coded.indices.to_numpy()]
+    data, bounds = joined_bytes(words)
+    digits = np.flatnonzero((data >= ord("0")) & (data <= ord("9")))
+    shapes[np.searchsorted(bounds, digits, "right") - 1] |= 16
+    return shapes
 
 
 def corpus_perplexities(
@@ -153,25 +159,28 @@ def corpus_perplexities(
     )
 
 
+def _models(piece: pa.RecordBatch, hashes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Each text's model, whose last bit is the half, from the hashes of all words in order."""
+    filled = np.diff(bounds) > 0
+    word_pairs, starts = 3 * np.roll(hashes, 1), bounds[:-1][filled]
+    word_pairs[starts] = 0
+    word_pairs += hashes
+    models = piece["lang_id"].to_numpy() * 2
+    models[filled] += mix(np.minimum.reduceat(word_pairs, starts)) & 1
+    return models
+
+
 def _survey_words(texts: DataFrame, share: float) -> tuple[_Numbering, tuple, int]:
     """The numbering, the model and token of each common word, and the number of all words.
 
     A model has at most 1 / share common words.
     """
-
-    def count(piece: pa.RecordBatch) -> dict:
-        own = _Texts.of(piece)
-        models, words, counts = own.words.tally(pa.array(own.models))
-        return {"model": models, "word": own.hashes[words], "count": counts}
-
     with Workspace(texts.sparkSession, "vocabulary") as scratch:
 
         def collect(rows: DataFrame, limit: int, what: str) -> list[np.ndarray]:
             return [part.to_numpy() for part in collect_at_most(rows, limit, what, scratch).columns]
 
-        columns = "model long, word long, count long"
-        tallies = map_pieces(texts.select("lang_id", "text"), count, columns)
-        counts = scratch.store(tallies.groupBy("model", "word").agg(F.sum("count").alias("count")))
+        counts = scratch.store(_count_words(texts))
         totals = as_lookup(counts.groupBy("model").agg(F.sum("count").alias("total")), scratch)
         common = counts.join(totals, "model").where(F.col("count") >= F.col("total") * share)
         owners, words = collect(
@@ -186,6 +195,61 @@ def _survey_words(texts: DataFrame, share: float) -> tuple[_Numbering, tuple, in
     return numbering, (numbering.models(owners), numbering.tokens(words)), int(sizes.sum())
 
 
+def _count_words(texts: DataFrame) -> DataFrame:
+    """The ``count`` of each ``model`` and ``word``.
+
+    Most words are rare within a task, so their counts meet in packets before they become rows.
+    """
+    groups = max(_WORD_GROUPS, texts.sparkSession.sparkContext.defaultParallelism)
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for by_model in _words_by_model(in_pieces(batches)):
+            tallies = (np.unique(np.hstack(own), return_counts=True) for own in by_model.values())
+            words, counts = zip(*tallies)
+            models, words = np.repeat(list(by_model), list(map(len, words))), np.hstack(words)
+            yield from deal([models, words, np.hstack(counts)], spread(words, groups)).to_batches()
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.empty((3, 0), np.int64)
+        for batch in batches:
+            for run in runs_of_about(8 * _HELD_COUNTS, pc.binary_length(batch["data"]).to_numpy()):
+                sums = merge_counts(np.hstack([sums, gather(batch[run], 3)]))
+        yield pa.record_batch(list(sums), ["model", "word", "count"])
+
+    packets = texts.select("lang_id", "text").mapInArrow(send, PACKET)
+    return packets.groupBy("group").applyInArrow(add_up, "model long, word long, count long")
+
+
+def _words_by_model(pieces: Iterator[pa.RecordBatch]) -> Iterator[dict[int, list[np.ndarray]]]:
+    """The word hashes of each model's texts, about :data:`_HELD_WORDS` of them at a time."""
+    held, size = defaultdict(list), 0
+    for piece in pieces:
+        hashes, bounds = hash_words(piece["text"])
+        models = _models(piece, hashes, bounds)
+        order = np.argsort(models, kind="stable")
+        lengths = np.diff(bounds)[order]
+        distinct, firsts = np.unique(models[order], return_index=True)
+        in_order = hashes[expand_ranges(bounds[order], lengths)[1]]
+        for model, own in zip(distinct, np.split(in_order, np.cumsum(lengths)[firsts[1:] - 1])):
+            held[model].append(own)
+        size += len(hashes)
+        if size >= _HELD_WORDS:
+            yield held
+            held, size = defaultdict(list), 0
+    if size:
+        yield held
+
+
+def _merged(parts: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
+    """Adds up the counts of equal records, as far as that goes in bounded memory."""
+    held = []
+    for records in in_batches(parts, _HELD_COUNTS):
+        held = [merge_counts(np.hstack([*held, records]))]
+        if held[0].shape[1] >= _HELD_COUNTS:
+            yield held.pop()
+    yield from held
+
+
 def _least_numbered(counts: DataFrame) -> int:
     """The smallest power of two that at most :data:`MAX_NUMBERED_WORDS` counts reach."""
     sizes, reached = counts.groupBy(F.length(F.bin("count"))).agg(F.count("*")).collect(), 0
@@ -200,11 +264,14 @@ def _with_blocks(texts: DataFrame, shared: Broadcast, also: Measures) -> DataFra
     """Each row's ``_number`` and measures. The first row of a piece holds the piece's block."""
 
     def measure(piece: pa.RecordBatch) -> dict:
-        own, numbering = _Texts.of(piece), _Numbering(**shared.value)
-        words, lengths = own.words, own.words.counts()
+        words, numbering = split_words(piece["text"]), _Numbering(**shared.value)
+        data, edges = joined_bytes(words.distinct)
+        hashes = hash_spans(data, edges[:-1], edges[1:])
+        bounds = np.append(words.starts(), len(words.ids))
+        models, lengths = _models(piece, hashes[words.ids], bounds), np.diff(bounds)
         block = (
-            np.stack([piece["_number"].to_numpy(), numbering.models(own.models), lengths]),
-            numbering.tokens(own.hashes)[None, words.ids],
+            np.stack([piece["_number"].to_numpy(), numbering.models(models), lengths]),
+            numbering.tokens(hashes)[None, words.ids],
             word_shapes(words.distinct)[None, words.ids],
         )
         rest = [None] * (len(piece) - 1)
@@ -225,8 +292,8 @@ def _read_skeletons(common: Broadcast, other: bool, *packed: bytes) -> Block:
     block, (shapes,) = _read_words(*packed[:2]), unpack(packed[2])
     models, (owners, words) = block.models ^ other, common.value
     own = np.isin(owners, models)
-    probes = block.tokens ^ np.repeat(mix(models), block.lengths)
-    is_common = index_in(words[own] ^ mix(owners[own]), probes) >= 0
+    index = HashIndex.of(np.sort(hash_records([owners[own], words[own]])))
+    is_common = index.holds(hash_records([np.repeat(models, block.lengths), block.tokens]))
     return replace(block, tokens=np.where(is_common, block.tokens, _FIRST_SHAPE + shapes))
 
 
@@ -266,10 +333,10 @@ def _distinct_grams(block: Block, order: int) -> tuple[np.ndarray, np.ndarray, n
     models = np.repeat(block.models, block.lengths)
     starts = np.repeat(np.cumsum(block.lengths) - block.lengths, block.lengths)
     grams = list_grams(block.tokens, np.arange(len(starts)) - starts, order)
-    uses, size = number_distinct(reduce(lambda hashes, tokens: mix(hashes) ^ tokens, grams, models))
+    uses, size = number_distinct(hash_records([models, *grams]))
     examples = np.empty(size, np.intp)
     examples[uses] = np.arange(len(uses))
-    return models[examples], grams[:, examples], uses
+    return models[examples], grams.take(examples, axis=1), uses
 
 
 def _score_by_broadcast(
@@ -278,10 +345,13 @@ def _score_by_broadcast(
     """What :func:`cross_scores` returns, or nothing if the model turns out too large."""
     names = ["model", *gram_columns(order)]
 
+    def tally(block: Block) -> np.ndarray:
+        models, grams, uses = _distinct_grams(block, order)
+        return np.vstack([models, grams, np.bincount(uses)])
+
     def count(blocks: Iterator[Block]) -> Iterator[pa.Table]:
-        for block in blocks:
-            models, grams, uses = _distinct_grams(block, order)
-            yield pa.table([models, *grams, np.bincount(uses)], [*names, "count"])
+        for records in _merged(map(tally, blocks)):
+            yield pa.table(list(records), [*names, "count"])
 
     tallies = counted.map(count, ", ".join(f"{name} long" for name in (*names, "count")))
     counts = tallies.groupBy(*names).agg(F.sum("count").alias("count"))
@@ -295,8 +365,7 @@ def _score_by_broadcast(
         for block in blocks:
             models, grams, uses = _distinct_grams(block, order)
             found, seen = log_probabilities(arrays.value, models ^ 1, grams)
-            filled = block.lengths > 0
-            starts = (np.cumsum(block.lengths) - block.lengths)[filled]
+            filled, starts = block.lengths > 0, block.starts()
             sums = (np.add.reduceat(part[uses], starts) for part in (-found, seen.astype(np.int64)))
             yield pa.table([block.texts[filled], *sums], ["text", "surprise", "seen"])
 

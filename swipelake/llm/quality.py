@@ -9,7 +9,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from swipelake.llm.arrays import all_matches
+from swipelake.llm.arrays import HashIndex, hash_records
 from swipelake.llm.documents import as_lookup, document_key, unpacked
 from swipelake.llm.perplexity import Measures, corpus_perplexities, language_id
 from swipelake.llm.words import Words
@@ -27,8 +27,6 @@ _COPIED_SHARE = 0.5
 # What the columns of the word model and of the skeleton model begin with.
 _MODELS = ("", "skeleton_")
 
-_HASH_FACTOR = np.int64(1_000_003)
-
 
 @dataclass(frozen=True)
 class QualityRules:
@@ -165,12 +163,11 @@ def _in_repeated_window(words: Words) -> np.ndarray:
     A hash rules out nearly all windows of ordinary prose, and the rest are numbered exactly.
     """
     last = REPEAT_WINDOW - 1
-    starts = np.flatnonzero(words.owners[:-last] == words.owners[last:])
-    hashes = words.owners[starts]
-    for offset in range(REPEAT_WINDOW):
-        hashes = hashes * _HASH_FACTOR + words.ids[starts + offset]
+    owners = words.owners[last:].astype(np.int64)
+    hashes = hash_records([owners, *(words.ids[n:][: len(owners)] for n in range(REPEAT_WINDOW))])
     in_order = np.sort(hashes)
-    starts = starts[all_matches(np.unique(in_order[1:][in_order[1:] == in_order[:-1]]), hashes)[0]]
+    twice = HashIndex.of(np.unique(in_order[1:][in_order[1:] == in_order[:-1]]))
+    starts = np.flatnonzero(twice.holds(hashes) & (words.owners[:-last] == owners))
 
     windows = words.owners[starts]
     for offset in range(REPEAT_WINDOW):

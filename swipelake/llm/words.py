@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from swipelake.llm.arrays import expand_ranges, runs_of_about
+from swipelake.llm.arrays import expand_ranges, hash_spans, joined_bytes, runs_of_about
 
 # The text that a task works on at a time. Its working arrays take about twenty times as much.
 PIECE_BYTES = 2 * 1024 * 1024
@@ -63,6 +63,17 @@ def split_words(texts: pa.Array) -> Words:
     return _from_lists(pc.ascii_split_whitespace(texts))
 
 
+def hash_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The XXH64 of each of those words in order, and the bounds between the words of the texts."""
+    data, bounds = joined_bytes(texts)
+    data = np.insert(data, bounds, ord(" "))
+    is_space = (data == ord(" ")) | ((data >= ord("\t")) & (data <= ord("\r")))
+    edges = np.flatnonzero(is_space[1:] != is_space[:-1])
+    starts, ends = edges[::2].copy(), edges[1::2]
+    firsts = np.searchsorted(starts, bounds + np.arange(len(bounds)))
+    return hash_spans(data[1:], starts, ends), firsts
+
+
 def split_letter_runs(texts: pa.Array) -> Words:
     """The lower-cased runs of letters. The pattern runs once for each distinct word."""
     words = split_words(texts)
@@ -71,6 +82,13 @@ def split_letter_runs(texts: pa.Array) -> Words:
     return Words(runs.distinct, runs.ids[run], words.owners[word], words.texts)
 
 
+def in_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Cuts batches into pieces of about :data:`PIECE_BYTES` of the non-null column ``text``."""
+    for batch in batches:
+        for run in runs_of_about(PIECE_BYTES, pc.binary_length(batch["text"]).to_numpy()):
+            yield batch[run]
+
+
 def map_pieces(
     rows: DataFrame, compute: Callable[[pa.RecordBatch], Mapping], columns: str, *carried: str
 ) -> DataFrame:
@@ -84,11 +102,9 @@ def map_pieces(
     types = {field.name: field.type for field in to_arrow_schema(added)}
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for run in runs_of_about(PIECE_BYTES, pc.binary_length(batch["text"]).to_numpy()):
-                piece = batch[run]
-                computed = compute(piece)
-                typed = {name: pa.array(computed[name]).cast(kind) for name, kind in types.items()}
-                yield pa.record_batch({name: piece[name] for name in carried} | typed)
+        for piece in in_pieces(batches):
+            computed = compute(piece)
+            typed = {name: pa.array(computed[name]).cast(kind) for name, kind in types.items()}
+            yield pa.record_batch({name: piece[name] for name in carried} | typed)
 
     return rows.mapInArrow(apply, schema)

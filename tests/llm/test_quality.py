@@ -5,10 +5,12 @@ import random
 import re
 from collections import Counter
 from contextlib import suppress
+from types import SimpleNamespace
 
 import pytest
+import xxhash
 
-from swipelake.llm import cross_scoring, perplexity, words
+from swipelake.llm import arrays, cross_scoring, perplexity, words
 from swipelake.llm.documents import WORD
 from swipelake.llm.quality import drop_low_quality, judge_quality
 from swipelake.workspace import SHUFFLE_CLEANUP_SETTING, Workspace
@@ -143,3 +145,13 @@ def test_no_step_holds_shuffle_files_of_half_the_text(spark, monkeypatch, config
     assert judge_quality(numbered(spark, texts)).where("perplexity > 1").count() == 500
     assert 0 < max(freed) + sum(left) < sum(map(len, texts)) / 2
     assert spark.conf.get(SHUFFLE_CLEANUP_SETTING) == "false"
+
+
+def test_only_long_words_are_hashed_one_by_one(spark, monkeypatch):
+    def digest(word, seed):
+        assert len(word) >= 32
+        return xxhash.xxh64_intdigest(word, seed)
+
+    monkeypatch.setattr(arrays, "xxhash", SimpleNamespace(xxh64_intdigest=digest))
+    texts = [f"{prose(n)} {'long' * 8}" for n in range(30)]
+    assert judge_quality(numbered(spark, texts)).where("perplexity > 1").count() == 30
